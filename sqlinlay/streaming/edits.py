@@ -1,0 +1,109 @@
+"""Streams that follow the commits to query files: format, sync, sessions and validation."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sqlinlay.distributed.skew import rows_in_groups
+from sqlinlay.operators import formatting, layout, matching, revisions, runs, sync
+from sqlinlay.operators.uploads import with_query_location
+from sqlinlay.plans.incremental import keep_latest, keep_once
+from sqlinlay.sources.scratch import materialize
+from sqlinlay.sources.store import Draft, Store
+from sqlinlay.streaming.runner import StreamJob
+
+
+def format_edits(
+    feed: DataFrame, store: Store, formatter: formatting.Formatter | None = None
+) -> StreamJob:
+    """Format each saved revision once, into ``formatted``; list those that fail in ``failures``."""
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        outcomes = formatting.format_queries(batch, formatter).drop("sql_text")
+        written = draft.upsert("formatted", outcomes, ["revision_id"])
+        failed = written.filter(F.col("status") == "failed")
+        draft.upsert("failures", failed.select("revision_id", "query_path", "error"), ["revision_id"])
+
+    saves = feed.filter(~F.col("is_delete")).select("revision_id", "query_path", "sql_text")
+    return StreamJob(saves.dropDuplicates(["revision_id"]), store, apply)
+
+
+def sync_edits(feed: DataFrame, queries: DataFrame, files: DataFrame, store: Store) -> StreamJob:
+    """Keep the sync ``outcomes`` of the current query files, and the ``patched_models``.
+
+    The models stand still, so the first batch indexes them once and syncs everything. A later
+    batch syncs only the files it revises and their rivals for the same model files. Patches
+    always start from the stored model text, and are withdrawn when they no longer apply.
+    """
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        deciding = keep_latest(draft, "last_revisions", batch, ["query_path"], revisions.REVISION_ORDER)
+        current = revisions.apply_revisions(queries, draft.read("last_revisions"))
+        revised = deciding.select("query_path")
+        if draft.has("links"):
+            links, contested = _relink(draft, deciding)
+        else:
+            model_dirs = draft.write("model_dirs", layout.model_dirs(files))
+            index = draft.write("model_index", matching.model_index(files, model_dirs))
+            links = draft.write("links", matching.link_to_index(current, index, model_dirs))
+            contested = links.select("path").dropna().distinct()
+
+        outcomes = sync.sync_links(links, current, files).join(
+            draft.read("last_revisions").select("query_path", "revision_id"), "query_path", "left"
+        )
+        judged = revised.union(links.select("query_path")).distinct()
+        outcomes = draft.replace_groups("outcomes", outcomes, judged)
+        draft.replace_groups("patched_models", sync.updates(outcomes), contested)
+
+    return StreamJob(feed, store, apply)
+
+
+def edit_sessions(feed: DataFrame, store: Store) -> StreamJob:
+    """Keep ``sessions``. An author's are rebuilt per report, as a late commit can join two."""
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        added = keep_once(draft, "commits", batch, "revision_id")
+        touched = added.select("author_id", "report").distinct()
+        commits = rows_in_groups(draft.read("commits"), touched, by="revision_id")
+        draft.replace_groups("sessions", revisions.edit_sessions(commits), touched)
+
+    authored = feed.dropna(subset="author_id")
+    narrow = authored.select("revision_id", "author_id", "report", "query_path", "committed_at")
+    return StreamJob(narrow, store, apply)
+
+
+def edit_validation(revision_feed: DataFrame, run_feed: DataFrame, store: Store) -> StreamJob:
+    """Keep ``verdicts``: for each saved revision, how the first refresh after it went.
+
+    A stream-to-stream join could report an unchecked edit only behind a watermark and could never
+    take that back. Both feeds are logged instead, and the files a batch touches are judged again.
+    """
+    edits = revision_feed.filter(~F.col("is_delete")).select("query_path", *revisions.REVISION_ORDER)
+    checks = runs.decided(run_feed).select("query_path", *runs.RUN_ORDER, "outcome")
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        new_edits = keep_once(draft, "edits", batch.select(edits.columns).dropna(), "revision_id")
+        new_checks = keep_once(draft, "checks", batch.select(checks.columns).dropna(), "run_id")
+        touched = new_edits.select("query_path").union(new_checks.select("query_path")).distinct()
+        verdicts = runs.validate_edits(
+            rows_in_groups(draft.read("edits"), touched, by="revision_id"),
+            rows_in_groups(draft.read("checks"), touched, by="run_id"),
+        )
+        draft.replace_groups("verdicts", verdicts, touched)
+
+    return StreamJob(edits.unionByName(checks, allowMissingColumns=True), store, apply)
+
+
+def _relink(draft: Draft, deciding: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Update ``links`` for revised files; return those to judge again, and their model files."""
+    revised = deciding.select("query_path")
+    saved = with_query_location(deciding.filter(~F.col("is_delete")))
+    stored = draft.read("links")
+    fresh = draft.replace_groups(
+        "links",
+        matching.link_to_index(saved, draft.read("model_index"), draft.read("model_dirs")),
+        revised,
+    )
+    outdated = stored.join(revised, "query_path", "left_semi")
+    contested = materialize(fresh.unionByName(outdated).select("path").dropna().distinct())
+    rivals = rows_in_groups(stored.join(revised, "query_path", "left_anti"), contested, by="query_path")
+    return materialize(fresh.unionByName(rivals)), contested
