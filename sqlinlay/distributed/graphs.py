@@ -1,8 +1,7 @@
 """Graph searches as repeated joins.
 
 Chains are shortened by a constant factor in each pass, so their length costs only its logarithm.
-Every pass is written to the shared scratch folder, and the test for the end is measured during
-that write. There is no limit on the number of passes.
+Every pass is written to the shared scratch folder, and there is no limit on their number.
 """
 
 from collections.abc import Callable, Iterator

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sqlinlay.functions.text import ColumnOrName, find_all, let, record, substitute
+from sqlinlay.functions.text import ColumnOrName, built_once, find_all, let, record, substitute
 
 # The parameters that say where a model connects to.
 URL = "url"
@@ -12,6 +12,7 @@ DATABASE = "database"
 _LITERAL = r'"(?:[^"\n]++|"")*+"'
 
 
+@built_once
 def parameters(text: ColumnOrName) -> Column:
     """One ``(name, value, n_declared)`` per declared name.
 
@@ -38,6 +39,7 @@ def values(text: ColumnOrName) -> Column:
     return F.map_from_entries(F.transform(parameters(text), lambda p: F.struct(p["name"], p.value)))
 
 
+@built_once
 def connection_template(text: ColumnOrName) -> Column:
     """The text cut around its two connection literals, for :func:`fill_connection`.
 

@@ -17,6 +17,7 @@ from sqlinlay.functions.text import (
     SPACE_CHARS,
     WORD,
     ColumnOrName,
+    built_once,
     column,
     find_all,
     let,
@@ -45,6 +46,7 @@ def has_call(text: ColumnOrName) -> Column:
     return column(text).contains(CALL_NAME)
 
 
+@built_once
 def call_sites(text: ColumnOrName) -> Column:
     """One ``(call_idx, status, offset, argument)`` per occurrence of the call's name.
 
@@ -72,6 +74,7 @@ def call_sites(text: ColumnOrName) -> Column:
     )
 
 
+@built_once
 def calls(text: ColumnOrName) -> Column:
     """Every call as ``(call_idx, status, offset, arg_len, sql_text, placeholders)``.
 
@@ -94,11 +97,13 @@ def calls(text: ColumnOrName) -> Column:
     return F.transform(call_sites(text), decoded)
 
 
+@built_once
 def calls_with_sql(text: ColumnOrName) -> Column:
     """Those of :func:`calls` that hold SQL, in order."""
     return F.filter(calls(text), lambda call: call.sql_text.isNotNull())
 
 
+@built_once
 def only_call(text: ColumnOrName) -> Column:
     """The text's one call with SQL; null if it has none or several."""
     return let(calls_with_sql(text), lambda found: F.when(F.size(found) == 1, found[0]))
@@ -110,6 +115,7 @@ def argument_position(text: ColumnOrName, call_idx: Column, offset: Column) -> C
     return F.length(before) + offset + (len(CALL_NAME) + 1)
 
 
+@built_once
 def decode(argument: ColumnOrName) -> Column:
     """A string expression as ``(sql_text, placeholders)``."""
 
@@ -131,6 +137,7 @@ def is_fenced(text: ColumnOrName) -> Column:
     return column(text).rlike(FENCE)
 
 
+@built_once
 def string_body(sql: ColumnOrName, expressions: ColumnOrName | None = None) -> Column:
     """SQL as the inside of a model string: quotes doubled and placeholders concatenated in.
 
@@ -153,6 +160,7 @@ def string_body(sql: ColumnOrName, expressions: ColumnOrName | None = None) -> C
     return unix_newlines(F.array_join(pieces, ""))
 
 
+@built_once
 def inline_string(body: ColumnOrName) -> Column:
     """A :func:`string_body` on one line, without trailing white space and with escaped breaks."""
     blank = rf"[{SPACE}&&[^\n]]"
@@ -160,6 +168,7 @@ def inline_string(body: ColumnOrName) -> Column:
     return _wrap(f'"{LINE_ESCAPE}', substitute(trimmed, {"\n": LINE_ESCAPE}), f'{LINE_ESCAPE}"')
 
 
+@built_once
 def fenced_string(body: ColumnOrName) -> Column:
     """A :func:`string_body` as indented lines between quotes that stand on lines of their own."""
     lines = substitute(_drop_final_newline(body), {"\n": f"\n{FENCE_INDENT}"})

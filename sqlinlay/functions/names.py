@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sqlinlay.functions import paths
-from sqlinlay.functions.text import SPACE, WORD, WORD_CHARS, ColumnOrName, find_all
+from sqlinlay.functions.text import SPACE, WORD, WORD_CHARS, ColumnOrName, built_once, find_all
 
 # What introduces an object's name in model text, and the name that follows it.
 NAME_MARKERS = (f"table{SPACE}+", f"query{SPACE}+", f"name:{SPACE}*")
@@ -27,6 +27,7 @@ def query_key(query_file: ColumnOrName) -> Column:
     return name_key(paths.stem(query_file))
 
 
+@built_once
 def aliases(path: ColumnOrName, text: ColumnOrName) -> Column:
     """The distinct, non-empty keys of a model file's stem and of every name it declares."""
     declared = (find_all(text, f"(?i)(?<!{WORD}){mark}{MARKED_NAME}", 1) for mark in NAME_MARKERS)

@@ -15,6 +15,7 @@ from sqlinlay.functions.text import (
     WORD,
     WORD_CHARS,
     ColumnOrName,
+    built_once,
     count_where,
     digest,
     find_all,
@@ -52,6 +53,7 @@ _UP_TO_SOURCE = (
 )
 
 
+@built_once
 def canonical(sql: ColumnOrName) -> Column:
     """A form for comparison that ignores layout and case outside quotes and placeholders.
 
@@ -93,6 +95,7 @@ def is_read(sql: ColumnOrName) -> Column:
     return first_word(sql).isin(*READ_WORDS)
 
 
+@built_once
 def house_style(sql: ColumnOrName) -> Column:
     """Keywords in capitals, clauses on new lines and one final LF; null if a quote stays open."""
     keywords = INLINE_KEYWORDS + CLAUSE_KEYWORDS
@@ -117,6 +120,7 @@ def house_style(sql: ColumnOrName) -> Column:
     )
 
 
+@built_once
 def fill_placeholders(sql: ColumnOrName, values: ColumnOrName) -> Column:
     """``(bound_sql, n_bound, n_unbound)`` after inserting a map's non-null values verbatim."""
 
@@ -143,6 +147,7 @@ def row_count_query(sql: ColumnOrName) -> Column:
     return F.concat(F.lit("SELECT count(*) FROM (\n"), inner, F.lit("\n) AS refreshed"))
 
 
+@built_once
 def sources(sql: ColumnOrName) -> Column:
     """The canonical names after FROM and JOIN, repeats kept, less those the query defines."""
     named = F.transform(F.array_remove(find_all(sql, _UP_TO_SOURCE, 1), ""), canonical)

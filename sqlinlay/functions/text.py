@@ -1,8 +1,9 @@
 """Character classes and small building blocks shared by the other expressions."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -17,6 +18,19 @@ WORD = f"[{WORD_CHARS}]"
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse a large expression over named columns: building it takes hundreds of calls to the JVM."""
+    cached = lru_cache(maxsize=32)(lambda _context, *names: build(*names))
+
+    @wraps(build)
+    def reuse(*columns: ColumnOrName) -> Column:
+        if all(isinstance(each, str) for each in columns):
+            return cached(SparkSession.active().sparkContext, *columns)
+        return build(*columns)
+
+    return reuse
+
+
 def column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value

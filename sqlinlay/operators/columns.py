@@ -19,9 +19,10 @@ from sqlinlay.sources.scratch import materialize, materialize_and_measure
 
 # SQL's own words: those that start a clause, those that are or end a value, those that connect
 # values, and the fields of EXTRACT.
-CLAUSE_WORDS = (
+SET_WORDS = "union intersect except".split()
+CLAUSE_WORDS = SET_WORDS + (
     "with select from join on using where group having window qualify order limit offset fetch "
-    "union intersect except insert update delete values"
+    "insert update delete values"
 ).split()
 VALUE_WORDS = "end null true false current_date current_time current_timestamp".split()
 CONNECTING_WORDS = (
@@ -40,7 +41,7 @@ def column_lineage(catalog: DataFrame) -> DataFrame:
     ``position`` counts the select items from 1. A column that is computed from no other, such as
     a constant or ``count(*)``, has one row with a null ``source``.
     """
-    feeds = materialize(_feeds(materialize(_items(_placed_tokens(catalog)))))
+    feeds = materialize(_feeds(materialize(_items(_placed(_tokens(catalog))))))
     output = ["query", "position", "output_column"]
     has_source = F.col("source").isNotNull()
     return (
@@ -49,11 +50,41 @@ def column_lineage(catalog: DataFrame) -> DataFrame:
         .agg(F.bool_or("certain").alias("certain"))
         .withColumn("is_fed", F.bool_or(has_source).over(Window.partitionBy(*output)))
         .filter(has_source | ~F.col("is_fed"))
-        .select("query.*", "position", "output_column", "source", "source_column", "certain")
+        .select("query.root", "query.fingerprint", *output[1:], "source", "source_column", "certain")
     )
 
 
-def _placed_tokens(catalog: DataFrame) -> DataFrame:
+def _tokens(catalog: DataFrame) -> DataFrame:
+    """Each query's tokens, with their position ``at``, their neighbours and their ``depth``.
+
+    On a parenthesis, ``holds`` says what the pair encloses: a ``block``, one ``branch`` of a set
+    operation, or a mere ``value``.
+    """
+    pattern = rf"{COMMENT}|((?:{SINGLE_QUOTED})++|{DOTTED_NAME}(?:\.\*)?|::|{NON_SPACE})"
+    words = F.array_remove(find_all(sql_text.canonical("sql_text"), pattern, 1), "")
+    operator = F.when(F.col("previous") == "all", F.col("earlier")).otherwise(F.col("previous"))
+    holds = (
+        F.when(~F.col("next").isin("select", "with"), "value")
+        .when(operator.isin(")", *SET_WORDS), "branch")
+        .otherwise("block")
+    )
+    return (
+        catalog.select(F.struct("fingerprint", "root").alias("query"), "sql_text")
+        .repartition(task_count(catalog.sparkSession), "query")
+        .select("query", F.posexplode(words).alias("at", "token"))
+        .withColumns(
+            {
+                "earlier": F.lag("token", 2, "").over(_in_order()),
+                "previous": F.lag("token", 1, "").over(_in_order()),
+                "next": F.lead("token", 1, "").over(_in_order()),
+                "depth": _nesting(F.lit(True)),
+            }
+        )
+        .withColumn("holds", _latest(F.when(F.col("token") == "(", holds), "depth"))
+    )
+
+
+def _placed(tokens: DataFrame) -> DataFrame:
     """Tokens with their ``block``, ``clause``, ``branch`` (its SELECT) and ``item`` (of a list).
 
     Blocks, branches and items are named by the position where they start. The parentheses around
@@ -61,37 +92,26 @@ def _placed_tokens(catalog: DataFrame) -> DataFrame:
     marks the tokens outside any further parentheses of their block.
     """
     token, at, top = F.col("token"), F.col("at"), F.col("top")
-    opens, closes = token == "(", token == ")"
-
-    def nesting(counted: Column) -> Column:
-        step = F.when(counted & opens, 1).when(counted & closes, -1).otherwise(0)
-        return F.sum(step).over(_in_order()) - (counted & opens).cast("int")
-
-    pattern = rf"{COMMENT}|((?:{SINGLE_QUOTED})++|{DOTTED_NAME}(?:\.\*)?|::|{NON_SPACE})"
-    words = F.array_remove(find_all(sql_text.canonical("sql_text"), pattern, 1), "")
-    opens_block = F.when(opens, F.col("next").isin("select", "with"))
-    starts_block = (F.col("previous") == "(") & token.isin("select", "with")
+    of_block = F.col("holds").eqNullSafe("block")
+    inner = F.when(of_block & (token == "("), at)
+    start = F.when(F.col("opened").isNotNull(), F.struct("opened", "depth"))
     in_phrase = F.concat_ws(" ", "previous", token).isin("distinct from", "within group")
     starts_clause = top & token.isin(CLAUSE_WORDS) & ~in_phrase
     return (
-        catalog.select(F.struct("root", "fingerprint").alias("query"), "sql_text")
-        .repartition(task_count(catalog.sparkSession), "query")
-        .select("query", F.posexplode(words).alias("at", "token"))
+        tokens.filter(~(token.isin("(", ")") & F.col("holds").eqNullSafe("branch")))
         .withColumns(
             {
-                "previous": F.lag(token, 1, "").over(_in_order()),
-                "next": F.lead(token, 1, "").over(_in_order()),
-                "depth": nesting(F.lit(True)),
+                "inner": inner,
+                "opened": F.lag(inner).over(_in_order()),
+                "depth": _nesting(F.lit(True)),
+                "level": _nesting(of_block),
             }
         )
-        .withColumn("of_block", F.coalesce(_latest(opens_block, "depth"), F.lit(False)))
-        .withColumn("level", nesting(F.col("of_block")))
-        .withColumn("start", _latest(F.when(starts_block, F.struct(at, "depth")), "level"))
+        .withColumn("start", _latest(start, "level"))
         .withColumns(
             {
-                "block": F.coalesce(F.col("start.at") - 1, F.lit(_OUTER_BLOCK)),
+                "block": F.coalesce("start.opened", F.lit(_OUTER_BLOCK)),
                 "top": F.col("depth") == F.zeroifnull("start.depth"),
-                "inner": F.when(opens & F.col("of_block"), at),
             }
         )
         .withColumns(
@@ -106,63 +126,71 @@ def _placed_tokens(catalog: DataFrame) -> DataFrame:
 
 def _items(tokens: DataFrame) -> DataFrame:
     """One row per select item, relation or common table expression, and per other clause."""
-    token, previous, at, top = F.col("token"), F.col("previous"), F.col("at"), F.col("top")
+    token, previous, following = F.col("token"), F.col("previous"), F.col("next")
+    at, top, clause = F.col("at"), F.col("top"), F.col("clause")
     connecting = CLAUSE_WORDS + CONNECTING_WORDS
     is_name = token.rlike(r'\A(?:[\p{L}_"]|\{\{)') & ~token.isin(connecting + VALUE_WORDS)
-    follows_value = previous.rlike(rf"[{WORD_CHARS}'\")}}]\z") & ~previous.isin(connecting)
+    follows_value = previous.rlike(f"[{WORD_CHARS}'\")}}]\\z") & ~previous.isin(connecting)
     is_alias = is_name & ((previous == "as") | follows_value)
     is_other_name = (
-        (F.col("next") == "(")
-        | F.col("next").startswith("'")
+        (following == "(")
+        | following.startswith("'")
         | previous.isin("::", "over")
-        | (token.isin(DATE_FIELDS) & (previous == "(") & (F.col("next") == "from"))
+        | (token.isin(DATE_FIELDS) & (previous == "(") & (following == "from"))
         | (token.startswith("{{") & token.endswith("}}"))
-        | (F.concat_ws(" ", token, "next") == "current row")
+        | ((token == "current") & (following == "row"))
     )
-    is_star = token.endswith(".*") | ((token == "*") & previous.isin("select", "distinct", "all", ","))
-    is_column = (is_name & ~is_alias & ~is_other_name) | (top & is_star)
-    is_content = top & (at != F.col("item")) & ~token.isin("distinct", "all", "recursive", "lateral")
+    starts_item = previous.isin("select", "distinct", "all", ",")
+    is_star = top & starts_item & ((token == "*") | token.endswith(".*"))
+    is_column = (is_name & ~is_alias & ~is_other_name) | is_star
+    is_modifier = token.isin("distinct", "all", "recursive", "lateral")
+    is_content = (at != F.col("item")) & ~is_modifier
     # After a join's condition, a comma goes on with the list of relations.
-    resumes_from = F.col("clause").isin("on", "using") & (F.min_by(token, at) == ",")
+    resumes_from = clause.isin("on", "using") & (F.min_by(token, at) == ",")
+    listed = F.when(is_name & ~top & clause.isin("with", "from", "join"), F.struct(at, token))
+    per_block = Window.partitionBy("query", "block")
     return (
         tokens.groupBy("query", "block", "branch", "item", "clause")
         .agg(
-            (F.col("clause").isin("from", "join") | resumes_from).alias("is_relation"),
+            (clause.isin("from", "join") | resumes_from).alias("is_relation"),
             F.min_by(F.when(is_name, token), F.when(is_content, at)).alias("head"),
             F.min_by(token, F.when(top & is_alias, at)).alias("first_alias"),
             F.max_by(F.when(is_alias, token), at).alias("last_alias"),
             F.count_if(is_content).alias("n_tokens"),
-            F.collect_set(F.when(is_column, token)).alias("columns"),
+            F.collect_set(F.when((clause == "select") & is_column, token)).alias("columns"),
+            F.sort_array(F.collect_list(listed)).token.alias("column_list"),
             F.collect_set("inner").alias("inners"),
             F.bool_or(token == "recursive").alias("recursive"),
             F.max(at).alias("end"),
         )
         .withColumns(
             {
-                "block_end": F.max("end").over(Window.partitionBy("query", "block")),
-                "recursive": F.bool_or("recursive").over(Window.partitionBy("query", "block")),
+                "block_end": F.max("end").over(per_block),
+                "recursive": F.bool_or("recursive").over(per_block),
             }
         )
+        .filter(F.col("is_relation") | clause.isin("with", "select"))
     )
 
 
 def _relations(items: DataFrame) -> DataFrame:
-    """``(query, from_branch, alias)`` with the ``source`` table or the ``inner`` block it reads."""
+    """``(from_query, from_branch, alias)`` with the ``source`` table or ``inner`` block read."""
     definitions = items.filter(F.col("clause") == "with").select(
         "query",
         "head",
-        F.get("inners", 0).alias("defined"),
+        F.array_min("inners").alias("defined"),
         F.when(F.col("recursive"), F.col("item")).otherwise(F.col("end")).alias("visible_from"),
         F.col("block_end").alias("visible_to"),
     )
     visible = F.col("item").between(F.col("visible_from"), F.col("visible_to"))
+    nearest_definition = F.max(F.when(visible, F.col("defined")))
     return (
         items.filter("is_relation")
         .join(definitions, ["query", "head"], "left")
         .groupBy("query", "branch", "item", "head", "first_alias", "inners")
-        .agg(F.coalesce(F.max(F.when(visible, F.col("defined"))), F.array_min("inners")).alias("inner"))
+        .agg(F.coalesce(nearest_definition, F.array_min("inners")).alias("inner"))
         .select(
-            "query",
+            F.col("query").alias("from_query"),
             F.col("branch").alias("from_branch"),
             F.coalesce("first_alias", _part("head", -1)).alias("alias"),
             F.when(F.col("inner").isNull(), F.col("head")).alias("source"),
@@ -171,19 +199,33 @@ def _relations(items: DataFrame) -> DataFrame:
     )
 
 
-def _feeds(items: DataFrame) -> DataFrame:
-    """What each output ``name`` of each ``block`` reads: a ``column`` of ``source`` or ``inner``."""
+def _outputs(items: DataFrame) -> DataFrame:
+    """Select items with their ``position``, their ``name`` and, on a ``*``, the block's ``names``.
+
+    A name comes from the block's column list, or else from the first branch of a set operation.
+    """
+    column_lists = items.filter(F.size("column_list") > 0).select(
+        "query", F.array_min("inners").alias("block"), "column_list"
+    )
     lone_column = F.when(F.col("n_tokens") == 1, _part(F.get("columns", 0), -1))
-    first_branch = Window.partitionBy("query", "block", "position").orderBy("branch")
-    outputs = (
+    own_name = F.coalesce("last_alias", lone_column)
+    listed_name = F.when(~own_name.eqNullSafe("*"), F.try_element_at("column_list", "position"))
+    per_block, per_branch = (Window.partitionBy("query", scope) for scope in ("block", "branch"))
+    per_position = Window.partitionBy("query", "block", "position").orderBy("branch")
+    return (
         items.filter(F.col("clause") == "select")
+        .drop("column_list")
         .repartition("query")
-        .withColumn("position", F.rank().over(Window.partitionBy("query", "branch").orderBy("item")))
-        .withColumn("name", F.first(F.coalesce("last_alias", lone_column)).over(first_branch))
-        .withColumn("names", F.collect_set("name").over(Window.partitionBy("query", "block")))
-        .withColumn("names", F.when(F.col("name") == "*", F.col("names")))
+        .join(column_lists, ["query", "block"], "left")
+        .withColumn("position", F.rank().over(per_branch.orderBy("item")))
+        .withColumn("name", F.first(F.coalesce(listed_name, own_name)).over(per_position))
+        .withColumn("names", F.when(F.col("name") == "*", F.collect_set("name").over(per_block)))
     )
-    identity = ["query", "block", "position", "name", "names"]
+
+
+def _feeds(items: DataFrame) -> DataFrame:
+    """What each output ``name`` of each ``block`` reads: a ``column`` of ``source`` or ``inner``."""
+    outputs, identity = _outputs(items), ["query", "block", "position", "name", "names"]
     subqueries = outputs.select(
         *identity, F.explode("inners").alias("inner"), F.lit("*").alias("column")
     )
@@ -191,12 +233,12 @@ def _feeds(items: DataFrame) -> DataFrame:
     # An unqualified column may come from any relation of its own SELECT. A qualifier that is not
     # among those belongs to an enclosing query.
     uses = outputs.select(*identity, "branch", "item", F.explode_outer("columns").alias("use"))
-    qualifier, own = _part("use", -2), F.col("branch") == F.col("from_branch")
+    qualifier, own = F.col("qualifier"), F.col("branch") == F.col("from_branch")
     fits = F.col("use").isNotNull() & F.nvl2(qualifier, qualifier == F.col("alias"), own)
-    relations = _relations(items).withColumnRenamed("query", "from_query")
     per_use = Window.partitionBy("query", "item", "use")
     columns = (
-        uses.join(relations, (F.col("query") == F.col("from_query")) & fits, "left")
+        uses.withColumn("qualifier", _part("use", -2))
+        .join(_relations(items), (F.col("query") == F.col("from_query")) & fits, "left")
         .withColumn("nearness", F.rank().over(per_use.orderBy(own.desc())))
         .filter(F.col("nearness") == 1)
         .select(
@@ -214,36 +256,43 @@ def _traced(feeds: DataFrame) -> DataFrame:
     """The outer block's outputs, followed until they reach a table or nothing."""
     wanted, name, output = F.col("wanted"), F.col("name"), F.col("output_column")
     column = F.when(name == "*", wanted).otherwise(F.col("column"))
+    certain = F.col("certain") & (~F.col("ambiguous") | (column == "*"))
+    passes_through = (name == "*") & ~F.array_contains("names", wanted)
+    provides = (wanted == "*") | (name == wanted) | passes_through
+    same_block = (F.col("query") == F.col("in_query")) & (F.col("in_block") == F.col("block"))
 
-    def step(frontier: DataFrame) -> DataFrame:
-        return frontier.select(
+    def followed(matches: DataFrame) -> DataFrame:
+        return matches.select(
             "query",
             F.coalesce("output_position", "position").alias("position"),
-            F.when(output == "*", name).otherwise(output).alias("output_column"),
+            F.when(output == "*", F.nvl2("block", name, output)).otherwise(output),
             "source",
             "inner",
-            column.alias("column"),
-            F.coalesce(F.col("certain") & (~F.col("ambiguous") | (column == "*")), F.lit(False)).alias("certain"),
-        )
+            column,
+            F.coalesce(certain, F.lit(False)),
+        ).toDF("query", "position", "output_column", "source", "inner", "column", "certain")
 
     everything = {"output_position": None, "output_column": "*", "wanted": "*", "certain": True}
     start = feeds.filter(F.col("block") == _OUTER_BLOCK)
-    reached = step(start.withColumns({key: F.lit(value) for key, value in everything.items()}))
-    provides = (wanted == "*") | (name == wanted) | ((name == "*") & ~F.array_contains("names", wanted))
-    same_block = (F.col("query") == F.col("in_query")) & (F.col("in_block") == F.col("block"))
-    seen = reached.limit(0)
+    reached = followed(start.withColumns({key: F.lit(value) for key, value in everything.items()}))
+    below, seen = feeds.withColumnRenamed("query", "in_query"), reached.limit(0)
     while True:
         reached, measured = materialize_and_measure(reached, n_open=F.count("inner"))
         seen = seen.union(reached)
         if not measured["n_open"]:
             return seen.filter(F.col("inner").isNull())
-        waiting = reached.dropna(subset="inner").drop("source")
-        waiting = waiting.withColumnsRenamed(
+        waiting = reached.dropna(subset="inner").withColumnsRenamed(
             {"position": "output_position", "inner": "in_block", "column": "wanted"}
         )
-        below = feeds.withColumnRenamed("query", "in_query")
+        matches = waiting.drop("source").join(below, same_block & provides, "left")
         # Leaving out what was seen ends the search in a recursive common table expression.
-        reached = step(waiting.join(below, same_block & provides, "left")).subtract(seen)
+        reached = followed(matches).subtract(seen.dropna(subset="inner"))
+
+
+def _nesting(counted: Column) -> Column:
+    """How many of the counted parentheses enclose a token; a pair does not enclose itself."""
+    opens, closes = (counted & (F.col("token") == mark) for mark in "()")
+    return F.sum(opens.cast("int") - closes.cast("int")).over(_in_order()) - opens.cast("int")
 
 
 def _in_order(*keys: str) -> WindowSpec:

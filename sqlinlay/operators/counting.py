@@ -35,7 +35,7 @@ def add_up_with_total(key: str, *marked: DataFrame) -> DataFrame:
     counted = stacked.rollup(key).agg(scope, *_counts(stacked, key))
     return (
         counted.filter(F.col(key).isNotNull() | (F.col("scope") == TOTAL))
-        .fillna({key: ""})
+        .fillna("", subset=key)
         .select("scope", *stacked.columns)
     )
 

@@ -36,7 +36,7 @@ def unmatched_queries(queries: DataFrame, files: DataFrame) -> DataFrame:
 
 def competing_queries(queries: DataFrame, files: DataFrame) -> DataFrame:
     """Readable query files that share a model file: which one wins, and whose edits are lost."""
-    aimed = matching.link_queries(queries, files).dropna(subset=["path", "query_form"])
+    aimed = matching.link_queries(queries, files).dropna(subset="path")
     grouped = with_group_values(
         aimed,
         ["path"],

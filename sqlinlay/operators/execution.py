@@ -19,6 +19,7 @@ from sqlinlay.functions import declarations, sql_text
 from sqlinlay.functions.sql_text import COMMENT, PLACEHOLDER
 from sqlinlay.operators.parameters import with_parameters
 from sqlinlay.session import task_count
+from sqlinlay.sources.storage import literal_path
 
 # Opens a DB-API connection, given a request's url and database name.
 Connect = Callable[[str, str], Any]
@@ -27,7 +28,12 @@ CONNECTIONS_PER_DATABASE = 16
 
 # In Spark's dialect both kinds of quote delimit text, and a backslash escapes the next character.
 _LITERAL = r"""(?:'(?:[^'\\]|\\.)*+')++|(?:"(?:[^"\\]|\\.)*+")++"""
-_BINDABLE = re.compile(f"{COMMENT}|`[^`]*+`|({_LITERAL})|({PLACEHOLDER})", re.DOTALL)
+_BINDABLE = re.compile(
+    rf"{COMMENT}|`[^`]*+`"
+    rf"|(?:(?P<type>date|timestamp(?:_ntz)?)\s*+)?(?P<literal>{_LITERAL})"
+    rf"|(?P<word>(?:[\w.]|{PLACEHOLDER})++)",
+    re.DOTALL | re.IGNORECASE,
+)
 
 
 class MissingValueError(KeyError):
@@ -45,7 +51,7 @@ def warehouse_session(spark: SparkSession, folder: str, tables: Collection[str])
         if spark.conf.isModifiable(key):
             session.conf.set(key, value)
     for name in tables:
-        session.read.parquet(f"{folder}/{name}.parquet").createTempView(name)
+        session.read.parquet(literal_path(f"{folder}/{name}.parquet")).createTempView(name)
     return session
 
 
@@ -68,30 +74,34 @@ def run_query(
     """Run a query with ``{{name}}`` placeholders over the session's tables.
 
     Values are passed as parameters and never become SQL, whether a placeholder is bare, quoted or
-    inside a longer literal. Those named in ``identifiers`` stand for a table or column.
+    inside a longer literal. Those named in ``identifiers`` are all or part of a table's or a
+    column's name.
     """
     args: dict[str, Any] = {}
 
-    def marker(placeholder: str, may_be_identifier: bool) -> str:
-        name = placeholder[2:-2].strip()
+    def marker(slot: re.Match) -> str:
+        name, parameter = slot[0][2:-2].strip(), f"p{len(args)}"
         if name not in values:
             raise MissingValueError(name)
-        parameter = f"p{len(args)}"
         args[parameter] = values[name]
-        is_identifier = may_be_identifier and name in identifiers
-        return f" IDENTIFIER(:{parameter}) " if is_identifier else f" :{parameter} "
+        return f" :{parameter} "
 
-    def bound(match: re.Match) -> str:
-        literal, placeholder = match.groups()
-        if placeholder:
-            return marker(placeholder, may_be_identifier=True)
-        if not literal or not re.search(PLACEHOLDER, literal):
-            return match[0]
+    def concatenated(literal: str) -> str:
         quote = literal[0]
-        joint = quote + ", string({}), " + quote
-        parts = re.sub(PLACEHOLDER, lambda slot: joint.format(marker(slot[0], False)), literal)
+        parts = re.sub(PLACEHOLDER, lambda at: f"{quote}, string({marker(at)}), {quote}", literal)
         return f" concat({parts})"
 
+    def bound(match: re.Match) -> str:
+        literal, word = match["literal"], match["word"]
+        names = {slot[2:-2].strip() for slot in re.findall(PLACEHOLDER, literal or word or "")}
+        if not names:
+            return match[0]
+        if literal:
+            return f" CAST({concatenated(literal)} AS {match['type'] or 'string'})"
+        if names.isdisjoint(identifiers):
+            return re.sub(PLACEHOLDER, marker, word)
+        return " IDENTIFIER(" + concatenated(f"'{word}'") + ")"
+
     return read_only_sql(spark, _BINDABLE.sub(bound, sql), args)
 
 

@@ -123,7 +123,7 @@ def link_to_index(queries: DataFrame, index: DataFrame, model_dirs: DataFrame) -
     """Links: one narrow row per query file, with all that sync decides by.
 
     ``query_form`` and ``model_form`` are digests of canonical SQL; the former is null for an
-    unreadable file. ``path``, ``n_calls`` and ``model_form`` are null without a match.
+    unreadable file. ``path``, ``n_calls`` and ``model_form`` are null then and without a match.
     """
     digested = on_all_cores(queries).select(
         "query_path",
@@ -133,13 +133,14 @@ def link_to_index(queries: DataFrame, index: DataFrame, model_dirs: DataFrame) -
         sql_text.form_digest("sql_text").alias("query_form"),
     )
     matched = with_match(with_has_model(digested, model_dirs, by="query_path"), index)
+    readable = F.col("query_form").isNotNull()
     return matched.select(
         "query_path",
         "report",
         "report_dir",
         (is_direct() & F.col("has_model")).alias("syncable"),
         "query_form",
-        "path",
-        "model.n_calls",
-        F.col("model.form").alias("model_form"),
+        F.when(readable, F.col("path")).alias("path"),
+        F.when(readable, F.col("model.n_calls")).alias("n_calls"),
+        F.when(readable, F.col("model.form")).alias("model_form"),
     )

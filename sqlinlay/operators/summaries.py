@@ -16,29 +16,14 @@ from sqlinlay.operators.sync import sync_queries
 from sqlinlay.sources.scratch import materialize
 
 
-def format_marks(formatted: DataFrame, key: str) -> DataFrame:
-    """What formatting counts, as :func:`counting.marks`. A failure counts as checked."""
-    status = F.col("status")
-    return marks(
-        formatted,
-        key,
-        n_checked=F.lit(True),
-        n_formatted=status == "changed",
-        n_format_failed=status == "failed",
-    )
+def format_counts(formatted: DataFrame) -> DataFrame:
+    """Checked, changed and failed files per report and in total. A failure counts as checked."""
+    return add_up_with_total("report", _format_marks(formatted, "report"))
 
 
-def sync_marks(outcomes: DataFrame, key: str) -> DataFrame:
-    """What sync counts, as :func:`counting.marks`."""
-    status = F.col("status")
-    return marks(
-        outcomes,
-        key,
-        n_updated=status == "updated",
-        n_unchanged=status == "unchanged",
-        n_unmatched=status == "unmatched",
-        n_skipped=~status.isin("updated", "unchanged", "unmatched"),
-    )
+def sync_counts(outcomes: DataFrame) -> DataFrame:
+    """Sync outcomes per ``report_dir`` and in total."""
+    return add_up_with_total("report_dir", _sync_marks(outcomes, "report_dir"))
 
 
 def stage_counts(
@@ -49,8 +34,8 @@ def stage_counts(
         "report",
         marks(files, "report"),
         marks(extracted, "report", n_extracted=F.lit(True)),
-        format_marks(formatted, "report"),
-        sync_marks(outcomes, "report"),
+        _format_marks(formatted, "report"),
+        _sync_marks(outcomes, "report"),
     )
 
 
@@ -83,3 +68,26 @@ def release_readiness(queries: DataFrame, files: DataFrame, runs: DataFrame) ->
     ready = reduce(add, map(F.col, problems)) == 0
     counts = tally("report", n_files=files, **problems).filter(F.col("n_files") > 0)
     return counts.select("report", *problems, ready.alias("ready"))
+
+
+def _format_marks(formatted: DataFrame, key: str) -> DataFrame:
+    status = F.col("status")
+    return marks(
+        formatted,
+        key,
+        n_checked=F.lit(True),
+        n_formatted=status == "changed",
+        n_format_failed=status == "failed",
+    )
+
+
+def _sync_marks(outcomes: DataFrame, key: str) -> DataFrame:
+    status = F.col("status")
+    return marks(
+        outcomes,
+        key,
+        n_updated=status == "updated",
+        n_unchanged=status == "unchanged",
+        n_unmatched=status == "unmatched",
+        n_skipped=~status.isin("updated", "unchanged", "unmatched"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import on_all_cores, with_fields
 from sqlinlay.distributed.skew import with_group_values
-from sqlinlay.functions import formula, sql_text
+from sqlinlay.functions import formula, paths, sql_text
 from sqlinlay.functions.text import record
 from sqlinlay.operators.calls import files_with_calls
 from sqlinlay.operators.layout import model_files
@@ -28,8 +28,8 @@ def sync_links(links: DataFrame, queries: DataFrame, files: DataFrame) -> DataFr
 
     Of several readable query files aimed at one model file, the greatest path wins.
     """
-    winner = F.max(F.when(F.col("query_form").isNotNull(), F.col("query_path")))
-    judged = with_group_values(links, ["path"], by="query_path", winner=winner).withColumn(
+    ranked = with_group_values(links, ["path"], by="query_path", winner=F.max("query_path"))
+    judged = ranked.withColumn(
         "status",
         F.when(~F.col("syncable"), "not_syncable")
         .when(F.col("query_form").isNull(), "unreadable")
@@ -56,7 +56,7 @@ def sync_links(links: DataFrame, queries: DataFrame, files: DataFrame) -> DataFr
 def updates(outcomes: DataFrame) -> DataFrame:
     """``(path, report, query_path, new_text)`` for each model file that sync rewrites."""
     updated = outcomes.filter(F.col("status") == "updated")
-    return updated.select("path", "report", "query_path", "new_text")
+    return updated.select("path", paths.report_of("path").alias("report"), "query_path", "new_text")
 
 
 def apply_updates(files: DataFrame, updated: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def apply_updates(files: DataFrame, updated: DataFrame) -> DataFrame:
 
 def comparable_links(links: DataFrame) -> DataFrame:
     """The links from a readable query file to a model file with exactly one call with SQL."""
-    return links.filter(F.col("query_form").isNotNull() & (F.col("n_calls") == 1))
+    return links.filter(F.col("n_calls") == 1)
 
 
 def drifted_links(links: DataFrame) -> DataFrame:

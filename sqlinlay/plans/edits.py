@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.operators import formatting, lineage, sync
-from sqlinlay.operators.counting import add_up_with_total
-from sqlinlay.operators.summaries import format_marks, sync_marks
+from sqlinlay.operators.summaries import format_counts, sync_counts
 from sqlinlay.sources.scratch import materialize
 from sqlinlay.sources.store import Store, Version
 from sqlinlay.sources.tables import select_report
@@ -33,7 +32,7 @@ def format_queries(
         draft.export("query_files", changed.select("query_path", "new_sql"))
         draft.write_all(
             failures=outcomes.filter(F.col("status") == "failed").select("query_path", "error"),
-            counts=add_up_with_total("report", format_marks(outcomes, "report")),
+            counts=format_counts(outcomes),
         )
     return draft
 
@@ -49,7 +48,7 @@ def sync_queries(
     with store.commit() as draft:
         outcomes = draft.write("outcomes", sync.sync_queries(queries, files))
         draft.export("model_files", sync.updates(outcomes).select("path", "new_text"))
-        draft.write("counts", add_up_with_total("report_dir", sync_marks(outcomes, "report_dir")))
+        draft.write("counts", sync_counts(outcomes))
     return draft
 
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from sqlinlay.functions import paths
 from sqlinlay.functions.text import unix_newlines
-from sqlinlay.operators import catalog, formatting, layout, publishing, summaries, sync, uploads
+from sqlinlay.operators import catalog, layout, publishing, summaries, sync, uploads
 from sqlinlay.operators.calls import extract_calls, malformed_calls
+from sqlinlay.operators.formatting import Formatter, format_queries
 from sqlinlay.sources import tree
 from sqlinlay.sources.scratch import materialize
-from sqlinlay.sources.store import Store, Version
+from sqlinlay.sources.store import Draft, Store, Version
 
 
 def unpack_uploads(uploaded: DataFrame, store: Store) -> Version:
@@ -45,70 +46,107 @@ def read_reports(
     return uploads.as_query_files(raw), materialize(uploads.as_report_files(raw))
 
 
+def extract_folder_tree(folder: str, store: Store, report: str | None = None) -> Version:
+    """Write the tree ``reports``: the folder with freshly extracted query files.
+
+    Also writes the ``catalog``, ``malformed_calls`` and ``name_conflicts``.
+    """
+    queries, files = read_reports(store.spark, folder, report)
+    with store.commit() as draft:
+        published = materialize(_publish(draft, queries, files, report))
+        written = published.filter(F.col("origin") == "written").select("query_path", "sql_text")
+        _export_tree(draft, folder, _without_stale(files, queries, published), written)
+    return draft
+
+
+def format_folder_tree(
+    folder: str, store: Store, report: str | None = None, formatter: Formatter | None = None
+) -> Version:
+    """Write the tree ``reports``: the folder with its query files formatted.
+
+    Also writes each query file's ``outcomes`` and the ``counts`` per report.
+    """
+    queries, files = read_reports(store.spark, folder, report)
+    with store.commit() as draft:
+        outcomes = draft.write("outcomes", format_queries(queries, formatter).drop("sql_text"))
+        changed = outcomes.filter(F.col("status") == "changed").select("query_path", "new_sql")
+        _export_tree(draft, folder, files, changed)
+        draft.write("counts", summaries.format_counts(outcomes))
+    return draft
+
+
 def sync_folder_tree(folder: str, store: Store, report: str | None = None) -> Version:
     """Write the tree ``reports``: the folder after a sync, every other file byte for byte.
 
-    Also writes each query file's ``outcomes``.
+    Also writes each query file's ``outcomes`` and the ``counts`` per ``report_dir``.
     """
     queries, files = read_reports(store.spark, folder, report)
     with store.commit() as draft:
         outcomes = draft.write("outcomes", sync.sync_queries(queries, files))
-        new_texts = sync.updates(outcomes).select("path", "new_text")
-        draft.export("reports", _overlay(files, new_texts), copy_from=folder)
+        _export_tree(draft, folder, files, sync.updates(outcomes).select("path", "new_text"))
+        draft.write("counts", summaries.sync_counts(outcomes))
     return draft
 
 
 def setup_reports(
-    folder: str,
-    store: Store,
-    report: str | None = None,
-    formatter: formatting.Formatter | None = None,
+    folder: str, store: Store, report: str | None = None, formatter: Formatter | None = None
 ) -> Version:
-    """Extract, format and sync the reports of a folder, and write the result as the tree ``reports``.
+    """Extract, format and sync a folder of reports, and write the result as the tree ``reports``.
 
     ``query_files`` says what happened to each of those. ``malformed_calls``, ``name_conflicts``
     and ``format_failures`` list the problems, and ``counts`` has each stage's numbers.
     """
     queries, files = read_reports(store.spark, folder, report)
-    calls = materialize(extract_calls(files))
-    extracted = materialize(catalog.deduplicate(catalog.rooted_reads(calls, files)))
-    published = publishing.publish_query_files(
-        queries, extracted, publishing.output_folders(extracted, files)
-    )
-    read_back = published.withColumns(
-        {"published_sql": F.col("sql_text"), "sql_text": unix_newlines("sql_text")}
-    )
-    formatted = materialize(formatting.format_queries(read_back, formatter))
-    current = formatted.withColumn("sql_text", F.col("new_sql"))
-    outcomes = materialize(sync.sync_queries(current, files))
-
-    new_sql = F.when(F.col("status") == "changed", F.col("new_sql")).when(
-        F.col("origin") == "written", F.col("published_sql")
-    )
-    new_texts = sync.updates(outcomes).select("path", "new_text")
-    new_texts = new_texts.union(formatted.select("query_path", new_sql)).dropna()
-    stale = queries.join(formatted, "query_path", "left_anti").select("query_path").toDF("path")
-    synced = outcomes.select("query_path", F.col("status").alias("sync_status"), "path")
     with store.commit() as draft:
-        remaining = files.join(stale, "path", "left_anti")
-        draft.export("reports", _overlay(remaining, new_texts), copy_from=folder)
+        read_back = _publish(draft, queries, files, report).withColumns(
+            {"published_sql": F.col("sql_text"), "sql_text": unix_newlines("sql_text")}
+        )
+        formatted = materialize(format_queries(read_back, formatter))
+        current = formatted.withColumn("sql_text", F.col("new_sql"))
+        outcomes = materialize(sync.sync_queries(current, files))
+
+        new_sql = F.when(F.col("status") == "changed", F.col("new_sql")).when(
+            F.col("origin") == "written", F.col("published_sql")
+        )
+        new_texts = sync.updates(outcomes).select("path", "new_text")
+        new_texts = new_texts.union(formatted.select("query_path", new_sql)).dropna()
+        _export_tree(draft, folder, _without_stale(files, queries, formatted), new_texts)
+
+        described = current.select(
+            "query_path", "origin", "sql_text", F.col("status").alias("format_status")
+        )
+        synced = outcomes.select("query_path", F.col("status").alias("sync_status"), "path")
         draft.write_all(
-            query_files=current.select(
-                "query_path", "origin", "sql_text", F.col("status").alias("format_status")
-            ).join(synced, "query_path"),
-            malformed_calls=malformed_calls(calls),
-            name_conflicts=catalog.conflicting_queries(extracted),
+            query_files=described.join(synced, "query_path"),
             format_failures=formatted.select("query_path", "error").dropna(),
-            counts=summaries.stage_counts(files, extracted, formatted, outcomes),
+            counts=summaries.stage_counts(files, draft.read("catalog"), formatted, outcomes),
         )
     return draft
 
 
-def _overlay(files: DataFrame, new_texts: DataFrame) -> DataFrame:
-    """Export rows for a whole tree: ``(path, new_text)`` where given, and a copy of all else."""
-    path = F.concat("path", F.when(F.col("is_dir"), "/").otherwise(""))
-    return (
-        files.select("path", "is_dir")
-        .join(new_texts.withColumn("is_dir", F.lit(False)), ["path", "is_dir"], "full")
-        .select(path, "new_text", F.col("new_text").isNotNull().alias("rewritten"))
+def _publish(draft: Draft, queries: DataFrame, files: DataFrame, report: str | None) -> DataFrame:
+    """Extract into the draft, and return the query files that exist afterwards."""
+    if report is not None:
+        files = catalog.files_of_reports(materialize(catalog.look_up_reports(files, files)), files)
+    calls = materialize(extract_calls(files))
+    extracted = draft.write("catalog", catalog.deduplicate(catalog.rooted_reads(calls, files)))
+    draft.write_all(
+        malformed_calls=malformed_calls(calls),
+        name_conflicts=catalog.conflicting_queries(extracted),
     )
+    folders = publishing.output_folders(extracted, files)
+    return publishing.publish_query_files(queries, extracted, folders)
+
+
+def _without_stale(files: DataFrame, queries: DataFrame, published: DataFrame) -> DataFrame:
+    stale = queries.join(published, "query_path", "left_anti").select("query_path").toDF("path")
+    return files.join(stale, "path", "left_anti")
+
+
+def _export_tree(draft: Draft, folder: str, files: DataFrame, new_texts: DataFrame) -> None:
+    """Write ``new_texts``, rows of a path and a text, and copy the rest of ``files``."""
+    texts = new_texts.toDF("path", "new_text").withColumn("is_dir", F.lit(False))
+    merged = files.select("path", "is_dir").join(texts, ["path", "is_dir"], "full")
+    path = F.concat("path", F.when(F.col("is_dir"), "/").otherwise(""))
+    rewritten = F.col("new_text").isNotNull().alias("rewritten")
+    draft.export("reports", merged.select(path, "new_text", rewritten), copy_from=folder)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from sqlinlay.operators import execution, tenants
 from sqlinlay.operators.catalog import extract_catalog
-from sqlinlay.operators.counting import add_up, marks
+from sqlinlay.operators.counting import add_up_with_total, marks
 from sqlinlay.operators.parameters import bind_parameters
 from sqlinlay.session import run_concurrently
 from sqlinlay.sources.scratch import materialize
@@ -71,7 +71,7 @@ def refresh_all_tenants(
             n_with_parameters=has_parameters,
             n_with_parameters_ok=has_parameters & works,
         )
-        draft.write_all(counts=add_up("target_id", counted), rejected=tenants.rejected(screened))
+        draft.write_all(counts=add_up_with_total("target_id", counted), rejected=tenants.rejected(screened))
     return draft
 
 

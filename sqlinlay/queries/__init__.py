@@ -4,3 +4,29 @@
 a temporary store in the shared scratch folder. To keep its outputs, call it from
 :mod:`sqlinlay.plans`, :mod:`sqlinlay.streaming` or :mod:`sqlinlay.learning` with a store of your own.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from sqlinlay.queries import (
+    deployment,
+    editing,
+    extraction,
+    folders,
+    history,
+    insight,
+    live,
+    predictions,
+)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All queries under the names of their functions."""
+    return {
+        name: function
+        for module in (extraction, editing, folders, deployment, insight, history, live, predictions)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

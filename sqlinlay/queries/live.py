@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sqlinlay.sources.store import Store
 from sqlinlay.sources.tables import Tables
-from sqlinlay.streaming import edits, models, operations
+from sqlinlay.streaming import commits, models, operations
 
 
 def stream_upload_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +28,14 @@ def stream_model_sql_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_format_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved revision, formatted once in the house style."""
-    job = edits.format_edits(Tables(spark, data_dir).feed("query_revisions"), Store.temporary(spark))
+    job = commits.format_edits(Tables(spark, data_dir).feed("query_revisions"), Store.temporary(spark))
     return job.catch_up().read("formatted").drop("error")
 
 
 def stream_sync_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sync outcomes of the query files, as their revisions leave them."""
     tables, store = Tables(spark, data_dir), Store.temporary(spark)
-    job = edits.sync_edits(tables.feed("query_revisions"), tables.queries, tables.files, store)
+    job = commits.sync_edits(tables.feed("query_revisions"), tables.queries, tables.files, store)
     outcomes = job.catch_up().read("outcomes")
     return outcomes.select("query_path", "revision_id", "path", "status", "new_text")
 
@@ -43,13 +43,13 @@ def stream_sync_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's commits to a report, grouped into editing sessions."""
     feed = Tables(spark, data_dir).feed("query_revisions")
-    return edits.edit_sessions(feed, Store.temporary(spark)).catch_up().read("sessions")
+    return commits.edit_sessions(feed, Store.temporary(spark)).catch_up().read("sessions")
 
 
 def stream_edit_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which edits a refresh checked within a day, and with what outcome."""
     tables, store = Tables(spark, data_dir), Store.temporary(spark)
-    job = edits.edit_validation(tables.feed("query_revisions"), tables.feed("refresh_runs"), store)
+    job = commits.edit_validation(tables.feed("query_revisions"), tables.feed("refresh_runs"), store)
     return job.catch_up().read("verdicts")
 
 

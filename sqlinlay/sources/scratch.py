@@ -6,9 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from sqlinlay.sources.storage import Folder
+from sqlinlay.sources.storage import Folder, literal_path
 
 _run_folders: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -28,14 +28,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """:func:`materialize`, also returning aggregates that were taken during the write."""
-    observation = Observation()
+    """:func:`materialize`, also returning aggregates over the whole written table."""
+    written = materialize(rows)
     named = (measure.alias(name) for name, measure in measures.items())
-    return materialize(rows.observe(observation, *named)), observation.get
+    return written, written.agg(*named).first().asDict()
 
 
 @contextmanager

@@ -1,8 +1,15 @@
 """Small folder operations, on the same Hadoop file systems that Spark writes tables to."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(location: str) -> str:
+    """A location in a form that Spark's readers do not take for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
+
+
 class Folder:
     """A folder on any storage that the session can reach."""
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from sqlinlay.session import run_concurrently
 from sqlinlay.sources import tree
 from sqlinlay.sources.scratch import scratch_path
-from sqlinlay.sources.storage import Folder
+from sqlinlay.sources.storage import Folder, literal_path
 
 MANIFEST = "_manifest.json"
 
@@ -62,9 +62,9 @@ class Version:
     def _visible(self, name: str, layers: list[dict]) -> DataFrame:
         """The rows of consecutive layers that no later one among them hides."""
         table = self._tables[name]
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+        schema = StructType.fromJson(table["schema"])
         parts = [
-            reader.parquet(f"{self._location}/{layer['path']}").withColumn("_layer", F.lit(index))
+            self._read_parquet(layer["path"], schema).withColumn("_layer", F.lit(index))
             for index, layer in enumerate(layers)
         ]
         rows = reduce(DataFrame.union, parts)
@@ -75,6 +75,9 @@ class Version:
             rows = rows.alias("old").join(hiding.alias("new"), hidden, "left_anti")
         return rows.drop("_layer")
 
+    def _read_parquet(self, path: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(literal_path(f"{self._location}/{path}"))
+
 
 class Draft(Version):
     """A version being written. It reads its own writes; nobody else sees them yet.
@@ -143,8 +146,7 @@ class Draft(Version):
         table["layers"].append({"path": path, "generation": 0})
         self._tables[name] = table
         self._merge_layers(name)
-        written = self.spark.read.schema(rows.schema).parquet(f"{self._location}/{path}")
-        return written.filter(_IS_DATA).drop(_IS_DATA, _HIDES)
+        return self._read_parquet(path, rows.schema).filter(_IS_DATA).drop(_IS_DATA, _HIDES)
 
     def _write_parquet(self, name: str, rows: DataFrame) -> str:
         self._n_writes[name] += 1

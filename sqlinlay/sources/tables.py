@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sqlinlay.sources.storage import literal_path
+
 FILES_PER_BATCH = 10_000
 
 SCHEMAS = {
@@ -55,13 +57,14 @@ class Tables:
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        path = literal_path(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def feed(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as a stream of the Parquet files that it has and that it gains later."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         # As a glob the path may name a single file; otherwise Spark streams only from folders.
-        glob = f"{self.folder}/{{{name}.parquet}}"
+        glob = f"{literal_path(self.folder)}/{{{name}.parquet}}"
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(glob)
 
     @property

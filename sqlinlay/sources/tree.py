@@ -161,7 +161,11 @@ def _write(
             for chunk in chunks:
                 n_bytes += file.write(chunk)
                 md5.update(chunk)
-        filesystem.move(unfinished, f"{folder}/{path}")
+        try:
+            filesystem.move(unfinished, f"{folder}/{path}")
+        except OSError:
+            filesystem.delete_file(unfinished)
+            raise
         return {"n_bytes": n_bytes, "content_md5": md5.hexdigest()}
 
     schema = pa.schema({"n_bytes": pa.int64(), "content_md5": pa.string(), "error": pa.string()})
