@@ -3,11 +3,13 @@
 A call looks like ``Value.NativeQuery(source, "SELECT ... " & name & " ...", options)``. Its SQL
 is the second argument, and each operand that is not a literal shows as ``{{name}}``.
 
-Regular expressions cannot count brackets, so they only cut text into pieces and a fold over the
-pieces keeps the depth. All repetitions are possessive: texts of any length use no stack.
+One regular expression reads the usual call, whose brackets nest only a few levels deep. Any other
+is cut into pieces, and a fold over those counts its brackets. Every repeated group is possessive,
+so texts of any length use no stack.
 """
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,10 +37,16 @@ FENCE = f"(?i)source{SPACE}*={SPACE}*```"
 FENCE_INDENT = "\t\t\t\t"
 VARIABLE = f"[A-Za-z_]{WORD}*"
 
+_SHALLOW_DEPTH = 4
+
 _STRING = '"[^"]*+"'
 _BRACKETS = r"()\[\]{}"
-_UP_TO_MARK = rf'\A[^(]*+\(|\G(?!\A)(?:[^",{_BRACKETS}]++|{_STRING})*+[,{_BRACKETS}]'
-_UP_TO_OPERAND = rf'(?:(?:{_STRING})++|[^"&{SPACE_CHARS}](?:[^"&]++|{_STRING})*+)[&{SPACE_CHARS}]*+'
+_SHALLOW_GROUP = reduce(
+    lambda inner, _: rf'[(\[{{](?:[^"{_BRACKETS}]++|{_STRING}|{inner})*+[)\]}}]',
+    range(_SHALLOW_DEPTH),
+    "(?!)",
+)
+_SHALLOW_ARGUMENT = f'(?:{_STRING}|[^",{_BRACKETS}]++|{_SHALLOW_GROUP})*+'
 
 
 def has_call(text: ColumnOrName) -> Column:
@@ -48,30 +56,24 @@ def has_call(text: ColumnOrName) -> Column:
 
 @built_once
 def call_sites(text: ColumnOrName) -> Column:
-    """One ``(call_idx, status, offset, argument)`` per occurrence of the call's name.
+    """One ``(status, offset, argument, call_idx)`` per occurrence of the call's name.
 
     ``status`` is ``found``, ``no_argument`` or ``malformed``. For a found call, ``argument`` is
     the untrimmed second argument, which starts ``offset`` characters after the name.
     """
+    name, head = re.escape(CALL_NAME), rf"[^(]*+\({_SHALLOW_ARGUMENT},"
+    shallow = F.zip_with(
+        find_all(text, f"{name}(?=({head})|)", 1),
+        find_all(text, f"{name}(?={head}({_SHALLOW_ARGUMENT})[,)]|)", 1),
+        lambda before, argument: F.when(argument != "", _site("found", F.length(before), argument)),
+    )
 
-    def site(segments: Column, segment: Column, index: Column) -> Column:
-        # A call nearly always ends before the next one starts. Reading on only when it does not
-        # keeps the work linear in files with thousands of calls.
-        rest = F.array_join(F.slice(segments, index + 1, F.size(segments)), CALL_NAME)
-        cut_off = _argument(F.lit("malformed"), F.lit(None), F.lit(None))
-        found = F.coalesce(_second_argument(segment), let(rest, _second_argument), cut_off)
-        return let(
-            found,
-            lambda call: record(
-                call_idx=index, status=call.status, offset=call.offset, argument=call.argument
-            ),
-        )
+    def numbered(site: Column, index: Column) -> Column:
+        tail = F.substr(text, argument_position(text, index, F.lit(0)))
+        found = F.coalesce(site, let(tail, _site_by_counting))
+        return let(found, lambda fields: fields.withField("call_idx", index))
 
-    after_each_name = F.filter(F.split(text, re.escape(CALL_NAME)), lambda _, index: index > 0)
-    return let(
-        after_each_name,
-        lambda segments: F.transform(segments, lambda part, index: site(segments, part, index)),
-    )
+    return F.transform(shallow, numbered)
 
 
 @built_once
@@ -149,10 +151,11 @@ def string_body(sql: ColumnOrName, expressions: ColumnOrName | None = None) -> C
         others = F.filter(expressions, lambda source: ~source.rlike(rf"\A{VARIABLE}\z"))
         quoted = F.transform(others, lambda source: F.regexp_replace(source, r"\p{Punct}", r"\\$0"))
         operand = F.concat_ws("|", operand, F.array_distinct(quoted))
-    stretch = _wrap(rf"(?s)(.*?)(?:\{{\{{{SPACE}*+(", operand, rf"){SPACE}*+\}}\}}|\z)")
+    slot = _wrap(rf"\{{\{{{SPACE}*+(", operand, rf"){SPACE}*+\}}\}}")
+    stretch = F.concat(_wrap("((?:[^{]++|(?!", slot, r")\{)*+)"), _wrap("(?:", slot, ")?"))
     pieces = F.zip_with(
         F.regexp_extract_all(sql, stretch, 1),
-        F.regexp_extract_all(sql, stretch, 2),
+        F.regexp_extract_all(sql, stretch, 3),
         lambda literal, source: F.concat_ws(
             "", substitute(literal, {'"': '""'}), F.when(source != "", _wrap('" & ', source, ' & "'))
         ),
@@ -164,7 +167,7 @@ def string_body(sql: ColumnOrName, expressions: ColumnOrName | None = None) -> C
 def inline_string(body: ColumnOrName) -> Column:
     """A :func:`string_body` on one line, without trailing white space and with escaped breaks."""
     blank = rf"[{SPACE}&&[^\n]]"
-    trimmed = F.regexp_replace(_drop_final_newline(body), rf"(?md)(?<!{blank}){blank}++$", "")
+    trimmed = F.regexp_replace(_drop_final_newline(body), f"(?md){blank}(?<!{blank}.){blank}*+$", "")
     return _wrap(f'"{LINE_ESCAPE}', substitute(trimmed, {"\n": LINE_ESCAPE}), f'{LINE_ESCAPE}"')
 
 
@@ -176,8 +179,12 @@ def fenced_string(body: ColumnOrName) -> Column:
     return _wrap('"\n', F.concat(indent, lines), f'\n{FENCE_INDENT}"')
 
 
-def _second_argument(tail: Column) -> Column:
-    """``(status, offset, argument)`` for the text after a call's name; null if it ends first."""
+def _site(status: str, offset: Column | None = None, argument: Column | None = None) -> Column:
+    return record(status=F.lit(status), offset=F.lit(offset), argument=F.lit(argument))
+
+
+def _site_by_counting(tail: Column) -> Column:
+    """The site of any call, from the text after its name."""
 
     def step(state: Column, piece: Column) -> Column:
         opens, comma = piece.mark.isin("(", "[", "{"), piece.mark == ","
@@ -191,46 +198,46 @@ def _second_argument(tail: Column) -> Column:
         return F.when(state.closer.isNull(), moved).otherwise(state)
 
     def finish(state: Column) -> Column:
+        closed = state.closer.isin(",", ")")
         argument = tail.substr(state.start + 1, state.end - state.start - 1)
         return (
-            F.when(state.closer.isNull(), None)
-            .when(state.closer.isin("]", "}"), _argument(F.lit("malformed"), nothing, nothing))
-            .when(state.start.isNull(), _argument(F.lit("no_argument"), nothing, nothing))
-            .otherwise(_argument(F.lit("found"), state.start, argument))
+            F.when(closed & state.start.isNull(), _site("no_argument"))
+            .when(closed, _site("found", state.start, argument))
+            .otherwise(_site("malformed"))
         )
 
-    nothing = F.lit(None)
     pieces = F.transform(
-        find_all(tail, _UP_TO_MARK),
+        find_all(tail, rf'\A[^(]*+\(|\G(?!\A)(?:[^",{_BRACKETS}]++|{_STRING})*+[,{_BRACKETS}]'),
         lambda piece: record(mark=F.substring(piece, -1, 1), width=F.length(piece)),
     )
-    initial = record(
-        depth=F.lit(0), start=nothing.cast("int"), end=F.lit(0), closer=nothing.cast("string")
-    )
+    zero, unknown = F.lit(0), F.lit(None)
+    initial = record(depth=zero, start=unknown.cast("int"), end=zero, closer=unknown.cast("string"))
     return F.aggregate(pieces, initial, step, finish)
 
 
-def _argument(status: Column, offset: Column, argument: Column) -> Column:
-    return record(status=status, offset=offset.cast("int"), argument=argument.cast("string"))
-
-
 def _operands(argument: ColumnOrName) -> Column:
     """The trimmed operands of a concatenation; an ``&`` inside brackets separates nothing."""
+    term = f'[^"&{_BRACKETS}{SPACE_CHARS}]++|{_STRING}|{_SHALLOW_GROUP}'
+    shallow = find_all(argument, f"(?:{_STRING})++|(?:{term})(?:{SPACE}*+(?:{term}))*+")
+    is_deep = ~column(argument).rlike(rf"\A{_SHALLOW_ARGUMENT}\z")
+    return F.when(is_deep, _operands_by_counting(argument)).otherwise(shallow)
 
-    def measured(piece: Column) -> Column:
-        brackets = F.regexp_replace(piece, f'{_STRING}|[^"{_BRACKETS}]++', "")
-        opened = let(brackets, lambda b: 2 * F.length(F.translate(b, ")]}", "")) - F.length(b))
-        return record(text=piece, opened=F.when(piece.startswith('"'), 0).otherwise(opened))
 
+def _operands_by_counting(argument: ColumnOrName) -> Column:
     def step(state: Column, piece: Column) -> Column:
-        depth, pending = state.depth + piece.opened, F.concat(state.pending, piece.text)
-        operand = F.regexp_extract(pending, f"(?s).*[^&{SPACE_CHARS}]", 0)
-        return F.when(depth > 0, record(done=state.done, pending=pending, depth=depth)).otherwise(
-            record(done=F.concat(state.done, F.array(operand)), pending=F.lit(""), depth=depth)
+        brackets = F.regexp_replace(piece, f'{_STRING}|[^"{_BRACKETS}]++', "")
+        depth = state.depth + 2 * F.length(F.translate(brackets, ")]}", "")) - F.length(brackets)
+        pending = F.concat(state.pending, piece)
+        done = F.concat(state.done, find_all(pending, f"(?s)\\A.*[^&{SPACE_CHARS}]"))
+        return let(
+            depth,
+            lambda now: F.when(now > 0, record(done=state.done, pending=pending, depth=now))
+            .otherwise(record(done=done, pending=F.lit(""), depth=now)),
         )
 
+    up_to_ampersand = f'(?:{_STRING})++|[^"&{SPACE_CHARS}](?:[^"&]++|{_STRING})*+'
+    pieces = find_all(argument, f"(?:{up_to_ampersand})[&{SPACE_CHARS}]*+")
     initial = record(done=F.array().cast("array<string>"), pending=F.lit(""), depth=F.lit(0))
-    pieces = F.transform(find_all(argument, _UP_TO_OPERAND), measured)
     return F.aggregate(pieces, initial, step, lambda state: state.done)
 
 

@@ -4,10 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sqlinlay.functions import paths
-from sqlinlay.functions.text import SPACE, WORD, WORD_CHARS, ColumnOrName, built_once, find_all
-
-# What introduces an object's name in model text, and the name that follows it.
-NAME_MARKERS = (f"table{SPACE}+", f"query{SPACE}+", f"name:{SPACE}*")
+from sqlinlay.functions.text import (
+    SPACE,
+    WORD,
+    WORD_CHARS,
+    ColumnOrName,
+    built_once,
+    find_all,
+    substitute,
+)
+
+# The words that introduce an object's name in model text, with the spacing that each needs.
+NAME_MARKERS = {"table": f"{SPACE}+", "query": f"{SPACE}+", "name:": f"{SPACE}*"}
 MARKED_NAME = r"""['"]?([^'">\r\n]+)"""
 
 
@@ -30,7 +38,13 @@ def query_key(query_file: ColumnOrName) -> Column:
 @built_once
 def aliases(path: ColumnOrName, text: ColumnOrName) -> Column:
     """The distinct, non-empty keys of a model file's stem and of every name it declares."""
-    declared = (find_all(text, f"(?i)(?<!{WORD}){mark}{MARKED_NAME}", 1) for mark in NAME_MARKERS)
+    # Searching lower-cased text for a literal is several times faster than ignoring case. U+0130
+    # alone would turn into something that ends in no letter, so it gets a spelling that does.
+    lowered = F.lower(substitute(text, {"\u0130": "i\u0131"}))
+    declared = (
+        find_all(lowered, f"{marker}(?<!{WORD}{marker}){spacing}{MARKED_NAME}", 1)
+        for marker, spacing in NAME_MARKERS.items()
+    )
     names = F.array_distinct(F.concat(F.array(paths.stem(path)), *declared))
     return F.array_remove(F.array_distinct(F.transform(names, name_key)), "")
 

@@ -16,6 +16,7 @@ from sqlinlay.functions.text import (
     WORD_CHARS,
     ColumnOrName,
     built_once,
+    column,
     count_where,
     digest,
     find_all,
@@ -45,10 +46,10 @@ DOTTED_NAME = rf"{NAME_PART}(?:\.{NAME_PART})*+"
 
 _OPENERS = "'\"{/-"
 _GAP = f"(?:{SPACE}++|{COMMENT})*+"
-_SOURCE_KEYWORD = f"(?i:from|join)(?!{WORD})"
+_SOURCE_KEYWORD = f"(?i:from|join)(?<!{WORD}....)(?!{WORD})"
 # Text up to and including the next FROM or JOIN; group 1 looks ahead at the name after it.
 _UP_TO_SOURCE = (
-    f"(?:{NOT_PLAIN}|(?!{_SOURCE_KEYWORD}){WORD}++|[^{WORD_CHARS}])*+"
+    f"(?:[^fFjJ{_OPENERS}]++|{NOT_PLAIN}|(?!{_SOURCE_KEYWORD}).)*+"
     f"(?:{_SOURCE_KEYWORD}{_GAP}(?=({DOTTED_NAME})|))?"
 )
 
@@ -61,8 +62,9 @@ def canonical(sql: ColumnOrName) -> Column:
     """
 
     def squeezed(text: Column) -> Column:
-        spaced = F.regexp_replace(F.lower(text), f"{SPACE}++", " ")
-        return F.regexp_replace(spaced, f" ?([{TIGHT_PUNCTUATION}]) ?", "$1")
+        tight = f"[{TIGHT_PUNCTUATION}]"
+        spaced = F.regexp_replace(F.lower(text), f"{SPACE}+", " ")
+        return F.regexp_replace(spaced, f" (?:(?={tight})|(?<={tight} ))", "")
 
     def reduced(piece: Column) -> Column:
         padding = rf"(?<=\A\{{\{{){SPACE}++|{SPACE}++(?=\}}\}}\z)"
@@ -103,7 +105,7 @@ def house_style(sql: ColumnOrName) -> Column:
     clause = f"(?i:{'|'.join(CLAUSE_KEYWORDS)})(?!{WORD})"
 
     def styled(piece: Column) -> Column:
-        broken = F.regexp_replace(piece, f"(?<!{SPACE}){SPACE}++(?={clause})", "\n")
+        broken = F.regexp_replace(piece, f"(?s){SPACE}(?<!{SPACE}.){SPACE}*+(?={clause})", "\n")
         runs = F.transform(
             find_all(broken, f"{keyword}|(?:[^{WORD_CHARS}]++|(?!{keyword}){WORD}++)++"),
             lambda run: F.when(F.lower(run).isin(*keywords), F.upper(run)).otherwise(run),
@@ -216,4 +218,5 @@ def _defined_names(sql: ColumnOrName) -> Column:
     """The canonical names that stand before ``AS (``, as common table expressions do."""
     definition = rf"({NAME_PART})(?={_GAP}(?i:as){_GAP}\()"
     found = find_all(sql, f"(?:(?!{definition})(?:{WORD}++|{NOT_PLAIN}|(?s:.)))*+({NAME_PART})?", 2)
-    return F.transform(F.array_remove(found, ""), canonical)
+    may_define = column(sql).rlike(rf"(?i:as){_GAP}\(")
+    return F.when(may_define, F.transform(F.array_remove(found, ""), canonical)).otherwise(F.array())

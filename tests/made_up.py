@@ -23,6 +23,7 @@ FORMULA_FRAGMENTS = [
     *['"SELECT 1"', '"a ""b"" (,"', '""', '"#(lf)x#(tab)#(cr,lf)"', '"', "F(x)", 'G(a & "&", b)'],
     *[" & ", " & ", "&", " ", "\n", "\xa0", "p", "😀", "L{0}", "[a=1,b=2]", "//", '\\"'],
     *[",", ", null)", ", null)", ")", ")", "(", "[", "]", "{", "}"],
+    'D((([{(a & ")", b)}] & c)))',
 ]
 PARAMETER_FRAGMENTS = [
     *['expression url = "host"', 'expression database = "db"', '\texpression  p="a""b"'] * 3,
@@ -31,7 +32,7 @@ PARAMETER_FRAGMENTS = [
     *["\n"] * 14,
 ]
 NAME_FRAGMENTS = [
-    *["table", "Table ", "QUERY\n", "name:", "name: ", "stable ", "étable ", " ", "\n", "\r"],
+    *["table", "Table ", "QUERY\n", "name:", "name: ", "stable ", "étable ", "İ", " ", "\n", "\r"],
     *["'", '"', ">", "Lane Mix", "a_2", "_٣", "b", "売上", "K", "-"],
 ]
 
