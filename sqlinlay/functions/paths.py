@@ -83,10 +83,3 @@ def report_dir_of_root(root: ColumnOrName) -> Column:
 def query_path_in(report_dir: ColumnOrName, query_file: ColumnOrName) -> Column:
     """The path of a file that lies directly in the ``queries`` folder of ``report_dir``."""
     return child(report_dir, F.concat(F.lit(f"{QUERIES_FOLDER}/"), query_file))
-
-
-def revealed_root(path: ColumnOrName) -> Column:
-    """The outermost folder above the path that the path itself shows to be a root, or null."""
-    named = rf"[^/]*\Q{NAMED_MODEL_SUFFIX}\E(?=/)"
-    holder = rf"[^/]++(?=/(?:{PLAIN_MODEL_FOLDER}|{TABLES_FOLDER})(?:/|\z))"
-    return F.regexp_substr(path, F.lit(rf"\A(?:[^/]++/)*?(?:{holder}|{named})"))

@@ -1,0 +1,29 @@
+"""The queries that SQL can state agree with DuckDB."""
+
+from pathlib import Path
+
+import duckdb
+import pytest
+
+from sqlinlay import queries
+from sqlinlay.queries import sql
+from tests.support import assert_rows
+
+
+def duckdb_rows(name, folder):
+    database = duckdb.connect()
+    for table in Path(folder).glob("*.parquet"):
+        database.read_parquet(str(table)).create_view(table.stem)
+    return database.sql(sql.statement(name)).fetchall()
+
+
+@pytest.mark.parametrize("name", [name for name in sql.names() if name != "run_query"])
+def test_query_matches_its_statement(spark, data_dir, name):
+    assert_rows(queries.by_name()[name](spark, data_dir), duckdb_rows(name, data_dir))
+
+
+def test_the_query_with_placeholders_matches_its_statement(spark, samples):
+    folder = str(samples / "sf0.01")
+    rows = queries.deployment.run_query(spark, folder).collect()
+    wanted = {row[:3]: row[3] for row in duckdb_rows("run_query", folder)}
+    assert {row[:3]: row.amount for row in rows} == pytest.approx(wanted)
