@@ -21,11 +21,9 @@ _ENDLESS = 2**60
 def chain_ends(pointers: DataFrame) -> DataFrame:
     """Follow ``(node, target)`` rows, one per node, up to a target that points nowhere.
 
-    Returns ``(node, target, steps)`` with that last target. Nodes that lead into a cycle have no row.
+    Returns ``(node, target, steps)`` with that last target, and no row for a node behind a cycle.
     """
-    chains = materialize(
-        pointers.select("node", "target", _steps(1), F.lit(False).alias("ended"))
-    )
+    chains = materialize(pointers.select("node", "target", _steps(1), F.lit(False).alias("ended")))
     n_open = None
     while True:
         onward = chains.toDF("target", "next_target", "next_steps", "next_ended")
@@ -40,6 +38,7 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
         chains, measured = materialize_and_measure(
             unfinished.union(chains.filter("ended")), n_open=F.count_if(~F.col("ended"))
         )
+        # While any open chain has an end, each pass reaches at least one.
         if measured["n_open"] in (0, n_open):
             return chains.filter("ended").drop("ended")
         n_open = measured["n_open"]
@@ -49,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for undirected edges, given as two columns.
 
     A component is named by its lowest node, which itself has no row. Each pass hangs every node
-    on its lowest neighbour and contracts the resulting trees.
+    on its lowest neighbour and merges each of the resulting trees into one node.
     """
 
     def relabelled(rows: DataFrame, name: str, merges: DataFrame) -> DataFrame:
@@ -59,11 +58,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("high", "low")
     passes = []
     while True:
-        ordered = edges.select(F.greatest("high", "low"), F.least("high", "low")).toDF("high", "low")
-        edges, measured = materialize_and_measure(
-            ordered.filter("high != low").distinct(), n_edges=F.count("*")
-        )
-        if not measured["n_edges"]:
+        ordered = edges.select(F.greatest("high", "low"), F.least("high", "low"))
+        edges = materialize(ordered.toDF("high", "low").filter("high != low").distinct())
+        if edges.isEmpty():
             break
         lowest = edges.groupBy("high").agg(F.min("low")).toDF("node", "target")
         merges = chain_ends(lowest).select("node", F.col("target").alias("component"))

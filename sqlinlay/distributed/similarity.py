@@ -27,7 +27,7 @@ BLOCK_SIZE = 1000
 
 
 def similar_pairs(sets: DataFrame, threshold: float, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """``(id_a, id_b, similarity)`` with ``id_a < id_b`` for every pair at or above the threshold."""
+    """``(id_a, id_b, similarity)`` with ``id_a < id_b`` for all pairs from the threshold up."""
     least = _exact(threshold)
     postings, _ = _postings(sets, least)
     return _verified(_candidates(_in_blocks(postings, block_size), least), sets, least)
@@ -109,7 +109,7 @@ def _postings(sets: DataFrame, least: Fraction) -> tuple[DataFrame, int]:
 
 def _bit(word: int) -> Column:
     """The token's bit if it falls into this word of the bitmap."""
-    return F.expr(f"IF(pmod(shiftright(token, 6), {BITMAP_WORDS}) = {word}, 1L << (token & 63), 0L)")
+    return F.expr(f"IF(pmod(token >> 6, {BITMAP_WORDS}) = {word}, 1L << (token & 63), 0L)")
 
 
 def _in_blocks(

@@ -55,7 +55,7 @@ def with_group_values(
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row by ``order``, nulls first. Every task reduces its rows before the shuffle."""
+    """Each key's last row by ``order``, nulls first. Tasks reduce their rows before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
     last = F.max_by(F.struct(*others), F.struct(*order)).alias("last")
     return rows.groupBy(*keys).agg(last).select(*keys, "last.*").select(rows.columns)

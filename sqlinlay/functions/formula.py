@@ -153,13 +153,13 @@ def string_body(sql: ColumnOrName, expressions: ColumnOrName | None = None) -> C
         operand = F.concat_ws("|", operand, F.array_distinct(quoted))
     slot = _wrap(rf"\{{\{{{SPACE}*+(", operand, rf"){SPACE}*+\}}\}}")
     stretch = F.concat(_wrap("((?:[^{]++|(?!", slot, r")\{)*+)"), _wrap("(?:", slot, ")?"))
-    pieces = F.zip_with(
-        F.regexp_extract_all(sql, stretch, 1),
-        F.regexp_extract_all(sql, stretch, 3),
-        lambda literal, source: F.concat_ws(
-            "", substitute(literal, {'"': '""'}), F.when(source != "", _wrap('" & ', source, ' & "'))
-        ),
-    )
+
+    def spelled(literal: Column, source: Column) -> Column:
+        inserted = F.when(source != "", _wrap('" & ', source, ' & "'))
+        return F.concat_ws("", substitute(literal, {'"': '""'}), inserted)
+
+    # Group 1 of a stretch is the text before a placeholder, and group 3 the placeholder's source.
+    pieces = F.zip_with(*(F.regexp_extract_all(sql, stretch, group) for group in (1, 3)), spelled)
     return unix_newlines(F.array_join(pieces, ""))
 
 
@@ -167,7 +167,8 @@ def string_body(sql: ColumnOrName, expressions: ColumnOrName | None = None) -> C
 def inline_string(body: ColumnOrName) -> Column:
     """A :func:`string_body` on one line, without trailing white space and with escaped breaks."""
     blank = rf"[{SPACE}&&[^\n]]"
-    trimmed = F.regexp_replace(_drop_final_newline(body), f"(?md){blank}(?<!{blank}.){blank}*+$", "")
+    trailing = f"(?md){blank}(?<!{blank}.){blank}*+$"
+    trimmed = F.regexp_replace(_drop_final_newline(body), trailing, "")
     return _wrap(f'"{LINE_ESCAPE}', substitute(trimmed, {"\n": LINE_ESCAPE}), f'{LINE_ESCAPE}"')
 
 

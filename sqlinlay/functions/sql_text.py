@@ -159,7 +159,7 @@ def sources(sql: ColumnOrName) -> Column:
 
 
 def rename_sources(sql: ColumnOrName, renames: Mapping[str, str]) -> Column:
-    """``(new_sql, n_replaced)`` after giving each of :func:`sources` its new name, if it has one."""
+    """``(new_sql, n_replaced)`` after renaming those :func:`sources` that have a new name."""
     old_names = F.transform(F.lit(list(renames)).cast("array<string>"), canonical)
     new_names = F.map_from_arrays(old_names, F.lit(list(renames.values())).cast("array<string>"))
 
@@ -219,4 +219,5 @@ def _defined_names(sql: ColumnOrName) -> Column:
     definition = rf"({NAME_PART})(?={_GAP}(?i:as){_GAP}\()"
     found = find_all(sql, f"(?:(?!{definition})(?:{WORD}++|{NOT_PLAIN}|(?s:.)))*+({NAME_PART})?", 2)
     may_define = column(sql).rlike(rf"(?i:as){_GAP}\(")
-    return F.when(may_define, F.transform(F.array_remove(found, ""), canonical)).otherwise(F.array())
+    names = F.transform(F.array_remove(found, ""), canonical)
+    return F.when(may_define, names).otherwise(F.array())

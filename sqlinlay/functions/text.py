@@ -19,7 +19,7 @@ _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Reuse a large expression over named columns: building it takes hundreds of calls to the JVM."""
+    """Reuse a large expression over named columns; building it takes hundreds of JVM calls."""
     cached = lru_cache(maxsize=32)(lambda _context, *names: build(*names))
 
     @wraps(build)

@@ -6,24 +6,35 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sqlinlay.sources.scratch import materialize_and_measure
+
 # The ridge penalty in units of examples, so that it fades as the training set grows.
 PENALTY = 5.0
 MAX_ITERATIONS = 50
 
-# Scores closer than 1 / SCORE_STEPS count as tied when the quality is measured.
+# Quality is measured on a histogram of the scores, so its one window sees at most this many rows.
 SCORE_STEPS = 10_000
 
 
-def fit_classifier(examples: DataFrame, featurizer: Transformer, blank: dict[str, Column]) -> PipelineModel:
-    """A logistic regression on ``label``.
+def fit_classifier(
+    examples: DataFrame, featurizer: Transformer, blank: dict[str, Column]
+) -> PipelineModel:
+    """A logistic regression on ``label``, with equal examples merged into one weighted row.
 
     Two examples with the ``blank`` inputs, one of each class, are added as a prior. The model is
     thus defined even where the examples lack a class.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).toDF("label").withColumns(blank)
-    training = examples.select(prior.columns).union(prior)
+    training, measured = materialize_and_measure(
+        examples.select(prior.columns).union(prior).groupBy(prior.columns).count(),
+        n_examples=F.sum("count"),
+    )
     regression = LogisticRegression(
-        regParam=PENALTY / training.count(), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+        weightCol="count",
+        regParam=PENALTY / measured["n_examples"],
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=1e-4,
     )
     return Pipeline(stages=[featurizer, regression]).fit(training)
 

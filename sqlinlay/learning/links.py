@@ -31,24 +31,25 @@ def predict_query_links(
 
     Writes ``scores``, their ``quality`` on the reviews that were answered, and the ``model``.
     """
-    examples = materialize(with_features(reviews, queries, files))
-    is_past = F.col("proposed_at") < moment(cutoff)
-    answered = examples.filter(is_past).dropna(subset="accepted")
-    model = fit_classifier(
-        answered.withColumn("label", F.col("accepted").cast("long")),
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        blank=dict.fromkeys(FEATURES, F.lit(0.0)),
-    )
+    is_past, accepted = F.col("proposed_at") < moment(cutoff), F.col("accepted")
     with store.commit() as draft:
+        examples = materialize(with_features(reviews, queries, files))
+        answered = examples.filter(is_past & accepted.isNotNull())
+        model = fit_classifier(
+            answered.withColumn("label", accepted.cast("long")),
+            VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+            blank=dict.fromkeys(FEATURES, F.lit(0.0)),
+        )
         model.save(draft.new_tree("model"))
         scores = draft.write("scores", score(model, examples.filter(~is_past)))
-        draft.write("quality", ranking_quality(scores, "score", F.col("accepted")))
+        draft.attach(quality=ranking_quality(scores, "score", accepted))
     return draft
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Put ``score``, the chance of acceptance, in place of the columns of :func:`with_features`."""
-    return model.transform(examples).select(*examples.drop(*FEATURES).columns, chance().alias("score"))
+    scored = model.transform(examples).select(*examples.columns, chance().alias("score"))
+    return scored.drop(*FEATURES)
 
 
 def with_features(pairs: DataFrame, queries: DataFrame, files: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def with_features(pairs: DataFrame, queries: DataFrame, files: DataFrame) -> Dat
         "sql_similarity": F.size(F.array_intersect("query_tokens", "model_tokens"))
         / F.greatest(F.size(F.array_union("query_tokens", "model_tokens")), F.lit(1)),
     }
-    return described.select(*pairs.columns, *(features[f].cast("double").alias(f) for f in FEATURES))
+    numbers = (features[name].cast("double").alias(name) for name in FEATURES)
+    return described.select(*pairs.columns, *numbers)
 
 
 def _shingles(sql: Column) -> Column:

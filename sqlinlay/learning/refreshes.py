@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sqlinlay.distributed.evaluation import on_all_cores
 from sqlinlay.distributed.timeline import moment
 from sqlinlay.functions import formula, sql_text
-from sqlinlay.functions.text import SPACE, WORD, find_all
+from sqlinlay.functions.text import SPACE, find_all
 from sqlinlay.learning.classifier import PENALTY, chance, fit_classifier, ranking_quality
 from sqlinlay.operators.runs import decided, has_usable_duration
 from sqlinlay.sources.scratch import materialize
@@ -23,10 +23,7 @@ from sqlinlay.sources.store import Store, Version
 N_FEATURES = 1024
 
 # The words that tell how much work a query is.
-STRUCTURE_WORDS = (
-    "select", "distinct", "with", "join", "where", "and", "or", "like",
-    "group", "having", "over", "order", "limit", "union",
-)
+STRUCTURE_WORDS = "select|distinct|with|join|where|and|or|like|group|having|over|order|limit|union"
 
 # ln(1 + ms) for about 300 years, which keeps any prediction finite.
 _LONGEST = 30.0
@@ -39,17 +36,17 @@ def predict_refresh_failure(
 
     Writes ``predictions``, their ``quality`` and the ``model``.
     """
-    examples = materialize(with_traits(runs.distinct(), queries))
     is_past, failed = F.col("started_at") < moment(cutoff), F.col("outcome") == "failed"
-    model = fit_classifier(
-        decided(examples.filter(is_past)).withColumn("label", failed.cast("long")),
-        _hasher(),
-        blank={"traits": F.array().cast("array<string>")},
-    )
     with store.commit() as draft:
+        examples = materialize(with_traits(runs.distinct(), queries))
+        model = fit_classifier(
+            decided(examples.filter(is_past)).withColumn("label", failed.cast("long")),
+            _hasher(),
+            blank={"traits": F.array().cast("array<string>")},
+        )
         model.save(draft.new_tree("model"))
         predictions = draft.write("predictions", with_risk(model, examples.filter(~is_past)))
-        draft.write("quality", ranking_quality(decided(predictions), "risk", failed))
+        draft.attach(quality=ranking_quality(decided(predictions), "risk", failed))
     return draft
 
 
@@ -61,18 +58,11 @@ def predict_refresh_duration(
     Writes ``predictions``, the ``model``, and in ``quality`` the mean absolute error of the log
     duration beside that of always predicting the training median.
     """
-    examples = materialize(with_traits(runs.distinct(), queries))
     is_past, label = F.col("started_at") < moment(cutoff), F.log1p("duration_ms")
-    training = examples.filter(is_past & has_usable_duration()).select("traits", label.alias("label"))
-    n_examples, median = training.agg(
-        F.count("*"), F.zeroifnull(F.percentile_approx("label", 0.5))
-    ).first()
-    prior = store.spark.range(1, numPartitions=1).select(F.array(), F.lit(median))
-    regression = LinearRegression(
-        regParam=PENALTY / (n_examples + 1), standardization=False, solver="normal"
-    )
-    model = Pipeline(stages=[_hasher(), regression]).fit(training.union(prior))
     with store.commit() as draft:
+        examples = materialize(with_traits(runs.distinct(), queries))
+        timed = examples.filter(is_past & has_usable_duration())
+        model, median = _fit_regression(timed.select("traits", label.alias("label")))
         model.save(draft.new_tree("model"))
         predictions = draft.write("predictions", with_duration(model, examples.filter(~is_past)))
         quality = predictions.filter(has_usable_duration()).agg(
@@ -80,44 +70,60 @@ def predict_refresh_duration(
             F.avg(F.abs(F.log1p("predicted_ms") - label)).alias("error"),
             F.avg(F.abs(median - label)).alias("median_error"),
         )
-        draft.write("quality", quality)
+        draft.attach(quality=quality)
     return draft
 
 
 def with_risk(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Put ``risk``, the chance of failing, in place of ``traits``."""
-    return model.transform(examples).select(*examples.drop("traits").columns, chance().alias("risk"))
+    risk = chance().alias("risk")
+    return model.transform(examples).select(*examples.columns, risk).drop("traits")
 
 
 def with_duration(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Put ``predicted_ms`` in place of ``traits``."""
     bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LONGEST))
     predicted_ms = F.expm1(bounded).alias("predicted_ms")
-    return model.transform(examples).select(*examples.drop("traits").columns, predicted_ms)
+    return model.transform(examples).select(*examples.columns, predicted_ms).drop("traits")
 
 
 def with_traits(runs: DataFrame, queries: DataFrame) -> DataFrame:
     """Add ``traits``, a bag of words about each run's environment and its query's SQL."""
+    described = on_all_cores(queries).select("query_path", _sql_traits("sql_text").alias("traits"))
+    traits = F.concat(F.coalesce("traits", F.lit(["no SQL"])), _tagged("env", F.array("env")))
+    return runs.join(described, "query_path", "left").withColumn("traits", F.sort_array(traits))
 
-    def tagged(tag: str, words: Column) -> Column:
-        return F.transform(words, lambda word: F.concat(F.lit(f"{tag}:"), word))
 
-    qualified = F.filter(sql_text.sources("sql_text"), lambda name: name.contains("."))
+def _sql_traits(sql: str) -> Column:
+    """A query's structure words, the schemas it reads, its kinds of placeholder and its size."""
+    qualified = F.filter(sql_text.sources(sql), lambda name: name.contains("."))
+    schemas = F.transform(qualified, lambda name: F.substring_index(name, ".", 1))
     plain_name = rf"\A\{{\{{{SPACE}*+{formula.VARIABLE}{SPACE}*+\}}\}}"
-    sql_traits = F.concat(
-        find_all(F.lower("sql_text"), f"(?<!{WORD})(?:{'|'.join(STRUCTURE_WORDS)})(?!{WORD})"),
-        tagged("schema", F.array_distinct(F.transform(qualified, lambda n: F.substring_index(n, ".", 1)))),
-        F.array_distinct(
-            F.transform(
-                find_all("sql_text", sql_text.PLACEHOLDER),
-                lambda slot: F.when(slot.rlike(plain_name), "parameter").otherwise("expression"),
-            )
-        ),
-        tagged("size", F.array(F.ceil(F.log2(F.length("sql_text") + 1)).cast("string"))),
+    placeholders = F.transform(
+        find_all(sql, sql_text.PLACEHOLDER),
+        lambda slot: F.when(slot.rlike(plain_name), "parameter").otherwise("expression"),
+    )
+    return F.concat(
+        find_all(F.lower(sql), rf"\b(?:{STRUCTURE_WORDS})\b"),
+        _tagged("schema", schemas),
+        _tagged("placeholder", placeholders),
+        _tagged("size", F.array(F.ceil(F.log2(F.length(sql) + 1)).cast("string"))),
+    )
+
+
+def _tagged(tag: str, words: Column) -> Column:
+    return F.transform(F.array_distinct(words), lambda word: F.concat(F.lit(f"{tag}:"), word))
+
+
+def _fit_regression(training: DataFrame) -> tuple[PipelineModel, float]:
+    """A ridge regression on ``label``, and the median label, which also serves as its prior."""
+    median_label = F.zeroifnull(F.percentile_approx("label", 0.5))
+    n_examples, median = training.agg(F.count("*"), median_label).first()
+    prior = training.sparkSession.range(1, numPartitions=1).select(F.array(), F.lit(median))
+    regression = LinearRegression(
+        regParam=PENALTY / (n_examples + 1), standardization=False, solver="normal"
     )
-    described = on_all_cores(queries).select("query_path", sql_traits.alias("traits"))
-    traits = F.concat(F.coalesce("traits", F.lit(["no SQL"])), tagged("env", F.array("env")))
-    return runs.join(described, "query_path", "left").withColumn("traits", traits)
+    return Pipeline(stages=[_hasher(), regression]).fit(training.union(prior)), median
 
 
 def _hasher() -> HashingTF:

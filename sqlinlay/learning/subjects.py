@@ -22,24 +22,29 @@ N_FEATURES = 1 << 14
 def cluster_queries(queries: DataFrame, store: Store, n_clusters: int = N_CLUSTERS) -> Version:
     """Run k-means on the files' unit-length vectors of inverse document frequencies.
 
-    Writes ``assignments``, each cluster's size and telling terms as ``clusters``, and the ``model``.
+    Writes ``assignments``, the ``model``, and ``clusters`` with each one's size and telling terms.
     """
-    documents = materialize(with_terms(queries))
+    with store.commit() as draft:
+        documents = materialize(with_terms(queries))
+        model = fit(documents, n_clusters)
+        model.save(draft.new_tree("model"))
+        assignments = draft.write("assignments", assign(model, documents))
+        draft.attach(clusters=describe_clusters(assignments))
+    return draft
+
+
+def fit(documents: DataFrame, n_clusters: int = N_CLUSTERS) -> PipelineModel:
+    """The term weights and cluster centres for rows of :func:`with_terms`."""
     training = documents.filter(F.size("terms") > 0)
     if training.isEmpty():
-        training = store.spark.range(1).select(F.array().cast("array<string>").alias("terms"))
+        training = documents.sparkSession.sql("SELECT CAST(array() AS array<string>) AS terms")
     stages = [
         HashingTF(inputCol="terms", outputCol="present", numFeatures=N_FEATURES, binary=True),
         IDF(inputCol="present", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
         KMeans(k=n_clusters, seed=SEED, maxIter=50, tol=1e-3),
     ]
-    model = Pipeline(stages=stages).fit(training)
-    with store.commit() as draft:
-        model.save(draft.new_tree("model"))
-        assignments = draft.write("assignments", assign(model, documents))
-        draft.write("clusters", describe_clusters(assignments))
-    return draft
+    return Pipeline(stages=stages).fit(training)
 
 
 def with_terms(queries: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def assign(model: PipelineModel, documents: DataFrame) -> DataFrame:
 
 
 def describe_clusters(assignments: DataFrame) -> DataFrame:
-    """``(cluster, n_files, terms)``, with the terms that are most common in it and rare elsewhere."""
+    """``(cluster, n_files, terms)``, with the terms that are common in it and rare elsewhere."""
     clustered = assignments.dropna(subset="cluster")
     n_files = F.col("n_files")
     share = n_files / F.sum(n_files).over(Window.partitionBy("term"))

@@ -84,14 +84,15 @@ def name_conflicts(catalog: DataFrame) -> DataFrame:
     ``paths`` is one text per conflict, for people to read. The jobs use
     :func:`conflicting_queries`, whose rows stay small however many files clash.
     """
-    in_order = F.sort_array(F.transform(F.collect_set("path"), lambda p: paths.components(p)))
+    in_order = F.sort_array(F.transform(F.collect_set("path"), paths.components))
+    listing = F.array_join(F.transform(in_order, lambda parts: F.array_join(parts, "/")), "\n")
     return (
         catalog.groupBy("report_dir", "query_file")
         .agg(
             F.count("*").alias("n_queries"),
             F.size(F.collect_set("path")).cast("long").alias("n_files"),
             F.size(F.collect_set("root")).cast("long").alias("n_roots"),
-            F.array_join(F.transform(in_order, lambda p: F.array_join(p, "/")), "\n").alias("paths"),
+            listing.alias("paths"),
         )
         .filter(F.col("n_queries") > 1)
     )

@@ -50,7 +50,7 @@ def column_lineage(catalog: DataFrame) -> DataFrame:
         .agg(F.bool_or("certain").alias("certain"))
         .withColumn("is_fed", F.bool_or(has_source).over(Window.partitionBy(*output)))
         .filter(has_source | ~F.col("is_fed"))
-        .select("query.root", "query.fingerprint", *output[1:], "source", "source_column", "certain")
+        .select("query.*", "position", "output_column", "source", "source_column", "certain")
     )
 
 
@@ -69,7 +69,7 @@ def _tokens(catalog: DataFrame) -> DataFrame:
         .otherwise("block")
     )
     return (
-        catalog.select(F.struct("fingerprint", "root").alias("query"), "sql_text")
+        catalog.select(F.struct("root", "fingerprint").alias("query"), "sql_text")
         .repartition(task_count(catalog.sparkSession), "query")
         .select("query", F.posexplode(words).alias("at", "token"))
         .withColumns(
@@ -224,7 +224,7 @@ def _outputs(items: DataFrame) -> DataFrame:
 
 
 def _feeds(items: DataFrame) -> DataFrame:
-    """What each output ``name`` of each ``block`` reads: a ``column`` of ``source`` or ``inner``."""
+    """What each output of each ``block`` reads: a ``column`` of ``source`` or ``inner``."""
     outputs, identity = _outputs(items), ["query", "block", "position", "name", "names"]
     subqueries = outputs.select(
         *identity, F.explode("inners").alias("inner"), F.lit("*").alias("column")

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sqlinlay.distributed.evaluation import with_fields
 from sqlinlay.distributed.skew import spread_join, with_group_values
 from sqlinlay.functions import names, paths, sql_text
+from sqlinlay.functions.text import record
 from sqlinlay.operators import catalog, layout, matching
 from sqlinlay.operators.calls import extract_calls
 from sqlinlay.sources.scratch import materialize
@@ -16,19 +18,18 @@ def unmatched_queries(queries: DataFrame, files: DataFrame) -> DataFrame:
         F.col("syncable") & F.col("query_form").isNotNull() & F.col("path").isNull()
     )
     searched_dirs = unmatched.select("report_dir").distinct()
+    calls = layout.with_folders_above(extract_calls(files), searched_dirs, listing=files)
+    form = record(query_form=sql_text.form_digest("sql_text"))
+    key = ["report_dir", "query_form"]
     holders = (
-        layout.with_folders_above(extract_calls(files), searched_dirs, listing=files)
-        .select(
-            F.explode("above").alias("report_dir"),
-            sql_text.form_digest("sql_text").alias("query_form"),
-            "path",
-        )
+        with_fields(calls.dropna(subset="above"), form)
+        .select(F.explode("above").alias("report_dir"), "query_form", "path")
         .distinct()
-        .groupBy("report_dir", "query_form")
+        .groupBy(key)
         .agg(F.count("*").alias("n_same_sql"), paths.first_path("path").alias("same_sql_path"))
     )
     return (
-        spread_join(unmatched, holders, ["report_dir", "query_form"], "left", by="query_path", ways=2)
+        spread_join(unmatched, holders, key, "left", by="query_path", ways=2)
         .select("query_path", "report_dir", "n_same_sql", "same_sql_path")
         .fillna({"n_same_sql": 0})
     )
@@ -64,12 +65,13 @@ def uncovered_models(queries: DataFrame, files: DataFrame) -> DataFrame:
         .distinct()
     )
     taken = queries.select(F.col("query_path").alias("expected_path"), F.lit(True).alias("taken"))
+    expected_path = paths.query_path_in("report_dir", names.query_file_name("path"))
     uncovered = (
         reads.groupBy("path", "report_dir")
         .agg(F.count("*").alias("n_reads"))
         .join(matching.match_queries(queries, files).select("path").distinct(), "path", "left_anti")
         .join(survivors, "path", "left")
-        .withColumn("expected_path", paths.query_path_in("report_dir", names.query_file_name("path")))
+        .withColumn("expected_path", expected_path)
         .join(taken, "expected_path", "left")
     )
     reason = (

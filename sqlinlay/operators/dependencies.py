@@ -58,10 +58,9 @@ def _tables(files: DataFrame) -> DataFrame:
     models = layout.model_files(files).withColumn("stem", paths.stem("path"))
     # A mention ends at the next quote, unless some stem holds quotes itself.
     most_quotes = models.agg(F.max(F.regexp_count("stem", F.lit('"')))).first()[0] or 0
-    mentions = (
-        find_all("text", f'#(?="((?:[^"]*+"){{{n}}}[^"]*+)")', 1) for n in range(most_quotes + 1)
-    )
-    described = models.select("path", "stem", F.array_distinct(F.concat(*mentions)).alias("mentions"))
+    patterns = (f'#(?="((?:[^"]*+"){{{n}}}[^"]*+)")' for n in range(most_quotes + 1))
+    found = F.concat(*(find_all("text", pattern, 1) for pattern in patterns))
+    described = models.withColumn("mentions", F.coalesce(F.array_distinct(found), F.array()))
     rooted = layout.with_root(described, layout.all_roots(files)).dropna(subset="root")
     return materialize(rooted.select("path", "root", "stem", "mentions"))
 
@@ -73,8 +72,8 @@ def _needs(tables: DataFrame) -> DataFrame:
     node of that stem. If there are several, they need each other: the node points at itself.
     """
     own_stem = F.col("name") == F.col("stem")
-    upper = F.coalesce(F.array_contains("mentions", F.col("stem")), F.lit(False))
-    names = F.array_union(F.array("stem"), F.coalesce("mentions", F.array()))
+    upper = F.array_contains("mentions", F.col("stem"))
+    names = F.array_union(F.array("stem"), "mentions")
     counted = with_group_values(
         tables.select("path", "root", "stem", upper.alias("upper"), F.explode(names).alias("name")),
         ["root", "name"],

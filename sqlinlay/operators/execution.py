@@ -45,7 +45,7 @@ class NotAQueryError(ValueError):
 
 
 def warehouse_session(spark: SparkSession, folder: str, tables: Collection[str]) -> SparkSession:
-    """A separate session with the caller's settings, where SQL can name a folder's Parquet tables."""
+    """A separate session with the caller's settings, in which SQL can name these tables."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(key):

@@ -109,8 +109,9 @@ def _markers(files: DataFrame) -> DataFrame:
         .when(name == paths.PLAIN_MODEL_FOLDER, "plain")
         .when((name == outer) & (prefix(2) == F.concat(prefix(1), F.lit(f"/{inner}"))), "tables")
     )
+    steps = F.posexplode(paths.components("path")).alias("depth", "name")
     return (
-        files.select("path", "is_dir", F.posexplode(paths.components("path")).alias("depth", "name"))
+        files.select("path", "is_dir", steps)
         .select(
             prefix(0).alias("holder"),
             prefix(1).alias("entry"),

@@ -67,6 +67,7 @@ def combine_summaries(summaries: DataFrame) -> DataFrame:
 
 
 def estimate_reach(summaries: DataFrame) -> DataFrame:
+    """The estimated numbers of distinct forms and reports that read each source."""
     return summaries.select(
         "source",
         "n_queries",

@@ -16,11 +16,12 @@ BROKEN = ("missing", "wrong_case", "not_text")
 
 
 def is_parameter_file() -> Column:
+    """Whether a row of report files is where a named model declares its parameters."""
     return ~F.col("is_dir") & F.col("path").endswith(paths.PARAMETER_FILE_SUFFIX)
 
 
 def parameter_files(files: DataFrame) -> DataFrame:
-    """``(path, report, root, text)`` for the file of each named model that holds its parameters."""
+    """``(path, report, root, text)`` for each parameter file, those of nested models included."""
     root = paths.parent(paths.parent("path"))
     return files.filter(is_parameter_file()).select("path", "report", root.alias("root"), "text")
 
@@ -34,7 +35,8 @@ def model_parameters(files: DataFrame) -> DataFrame:
 
 def with_parameters(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Add ``parameters``, the map of each row's ``root``; null without a parameter file."""
-    declared = parameter_files(files).select("root", declarations.values("text").alias("parameters"))
+    values = declarations.values("text").alias("parameters")
+    declared = parameter_files(files).select("root", values)
     return spread_join(rows, declared, ["root"], "left", by="path")
 
 

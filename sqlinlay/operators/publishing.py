@@ -58,6 +58,6 @@ def preview_extract(queries: DataFrame, published: DataFrame) -> DataFrame:
         .when(sql_text.canonical("old_sql") == sql_text.canonical("sql_text"), "layout_lost")
         .otherwise("edit_lost")
     )
-    return old.join(published, "query_path", "full").select(
-        "query_path", F.coalesce("report_dir", "old_dir").alias("report_dir"), change.alias("change")
-    )
+    report_dir = F.coalesce("report_dir", "old_dir").alias("report_dir")
+    compared = old.join(published, "query_path", "full")
+    return compared.select("query_path", report_dir, change.alias("change"))

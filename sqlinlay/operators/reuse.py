@@ -12,7 +12,7 @@ from sqlinlay.functions.text import record, stripped_lines
 from sqlinlay.operators.matching import is_direct
 from sqlinlay.sources.scratch import materialize
 
-NEAR_COPY_SIMILARITY = 0.8
+MIN_SIMILARITY = 0.8
 
 
 def shared_queries(catalog: DataFrame) -> DataFrame:
@@ -72,12 +72,12 @@ def report_families(catalog: DataFrame) -> DataFrame:
     return sized.select("report", F.col("component").alias("family"), "family_size")
 
 
-def near_duplicate_queries(catalog: DataFrame, threshold: float = NEAR_COPY_SIMILARITY) -> DataFrame:
+def near_duplicate_queries(catalog: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """All pairs of canonical forms whose three-token shingles mostly agree."""
     return similar_pairs(_shingled_forms(catalog), threshold).toDF("md5_a", "md5_b", "similarity")
 
 
-def near_duplicate_groups(catalog: DataFrame, threshold: float = NEAR_COPY_SIMILARITY) -> DataFrame:
+def near_duplicate_groups(catalog: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """Each canonical form with the most used form of its group of near copies."""
     forms = _shingled_forms(catalog)
     groups = with_group_values(

@@ -124,18 +124,18 @@ def merge_three_ways(versions: DataFrame) -> DataFrame:
     def hunk(start: Column, end: Column) -> Column:
         base, query, model = (_between(f"{side}_keys", start[side], end[side]) for side in sides)
 
-        def text(side: str, with_next: int = 0) -> Column:
-            return F.array_join(_between(side, start[side], end[side] + with_next), "")
+        def text(side: str, with_anchor: bool = False) -> Column:
+            return F.array_join(_between(side, start[side], end[side] + int(with_anchor)), "")
 
-        next_token = F.array_join(F.slice("query", end.query + 1, 1), "")
-        shown = (strip(text(side)) for side in ("query", "base", "model"))
-        settled = F.when((model == base) | (model == query), text("query", with_next=1)).when(
-            query == base, text("model", with_next=1)
-        )
-        return record(
-            text=F.coalesce(settled, F.concat(F.format_string(CONFLICT_LAYOUT, *shown), next_token)),
-            conflicts=settled.isNull(),
+        # The anchor comes from the side that wins, so that the spacing before it fits.
+        settled = F.coalesce(
+            F.when((model == base) | (model == query), text("query", with_anchor=True)),
+            F.when(query == base, text("model", with_anchor=True)),
         )
+        shown = (strip(text(side)) for side in ("query", "base", "model"))
+        anchor = F.slice("query", end.query + 1, 1)
+        marked = F.concat_ws("", F.format_string(CONFLICT_LAYOUT, *shown), anchor)
+        return record(text=F.coalesce(settled, marked), conflicts=settled.isNull())
 
     merged = let(
         _hunks("base", {"query": "in_query", "model": "in_model"}, hunk),
@@ -150,8 +150,8 @@ def merge_three_ways(versions: DataFrame) -> DataFrame:
     )
 
 
-def _hunks(base: str, aligned: dict[str, str], render: Callable[[Column, Column], Column]) -> Column:
-    """Render each stretch between two anchors, the elements of ``base`` that all lists keep.
+def _hunks(base: str, aligned: dict[str, str], hunk: Callable[[Column, Column], Column]) -> Column:
+    """``hunk`` for each two consecutive anchors, the elements of ``base`` that all lists keep.
 
     ``aligned`` maps each other list to its :func:`partners`. An anchor is a struct of its index in
     every list; one more lies before their start and one after their end.
@@ -164,7 +164,7 @@ def _hunks(base: str, aligned: dict[str, str], render: Callable[[Column, Column]
     anchors = F.filter(places, lambda p: reduce(and_, (p[name].isNotNull() for name in aligned)))
     first = F.array(record(**{name: F.lit(-1) for name in lists}))
     last = F.array(record(**{name: F.size(name) for name in lists}))
-    return let(anchors, lambda kept: F.zip_with(F.concat(first, kept), F.concat(kept, last), render))
+    return let(anchors, lambda kept: F.zip_with(F.concat(first, kept), F.concat(kept, last), hunk))
 
 
 def _between(array: str, start: Column, end: Column) -> Column:

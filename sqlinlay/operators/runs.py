@@ -22,6 +22,7 @@ def decided(runs: DataFrame) -> DataFrame:
 
 
 def has_usable_duration() -> Column:
+    """Whether a run's duration says how long its query takes."""
     return (F.col("outcome") == "ok") & (F.col("duration_ms") >= 0)
 
 
@@ -57,12 +58,13 @@ def blame_failed_refreshes(runs: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def validate_edits(edits: DataFrame, runs: DataFrame, within: timedelta = CHECK_WITHIN) -> DataFrame:
+def validate_edits(
+    revisions: DataFrame, runs: DataFrame, within: timedelta = CHECK_WITHIN
+) -> DataFrame:
     """Each revision's ``verdict``: the outcome of the first decided run that follows it in time."""
     checks = decided(runs).select("query_path", F.struct(*RUN_ORDER, "outcome").alias("check"))
-    followed = with_nearest_event(
-        edits.select("query_path", *REVISION_ORDER), checks, ["query_path"], "committed_at", later=True
-    )
+    edits = revisions.select("query_path", *REVISION_ORDER)
+    followed = with_nearest_event(edits, checks, ["query_path"], "committed_at", later=True)
     in_time = F.col("check.started_at") - F.col("committed_at") <= F.lit(within)
     return followed.select(
         "revision_id",

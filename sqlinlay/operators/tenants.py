@@ -29,10 +29,12 @@ def screen_targets(targets: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def accepted(screened: DataFrame) -> DataFrame:
+    """The requests that can be served, superseded ones included."""
     return screened.filter(F.col("reason").isNull()).drop("reason")
 
 
 def rejected(screened: DataFrame) -> DataFrame:
+    """The requests that cannot be served, with their ``reason``."""
     return screened.filter(F.col("reason").isNotNull())
 
 
@@ -135,7 +137,7 @@ def audit_connections(requests: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _retargeted(settings: DataFrame, requests: DataFrame) -> DataFrame:
-    """Pair parameter files with their report's requests. Each file is parsed once, before the join."""
+    """Pair parameter files with their report's requests, parsing each file only once."""
     templates = with_fields(settings, record(template=declarations.connection_template("text")))
     filled = declarations.fill_connection(F.col("template"), F.col("url"), F.col("db_name"))
     pairs = spread_join(templates, requests, ["report"], by="path")

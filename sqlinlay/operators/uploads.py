@@ -22,6 +22,7 @@ def received_files(uploads: DataFrame) -> DataFrame:
 
 
 def failed_transfers(uploads: DataFrame) -> DataFrame:
+    """The uploads that came without content."""
     return uploads.filter(F.col("content").isNull()).drop("content")
 
 
@@ -42,9 +43,10 @@ def as_report_files(raw: DataFrame) -> DataFrame:
 
 
 def as_query_files(raw: DataFrame) -> DataFrame:
-    """The raw files that are query files. One bad byte makes ``sql_text`` null: SQL is not guessed."""
+    """The raw files that are query files. SQL is never guessed: one bad byte makes it null."""
     queries = raw.filter(~F.col("is_dir") & paths.is_query_file("path")).select(
-        F.col("path").alias("query_path"), unix_newlines(decode_strictly("content")).alias("sql_text")
+        F.col("path").alias("query_path"),
+        unix_newlines(decode_strictly("content")).alias("sql_text"),
     )
     return with_query_location(queries).select(
         "query_path", "report", "report_dir", "query_file", is_direct().alias("direct"), "sql_text"

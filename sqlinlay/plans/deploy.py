@@ -17,52 +17,53 @@ def single_request(spark: SparkSession, report: str, env: str, url: str, db_name
 
 def validate_targets(targets: DataFrame, files: DataFrame, store: Store) -> Version:
     """Merge a batch of requests into ``active``, and write the batch's ``statuses``."""
-    screened = materialize(tenants.screen_targets(targets, files))
     with store.commit() as draft:
+        screened = materialize(tenants.screen_targets(targets, files))
         record_requests(draft, screened)
-        draft.write("statuses", tenants.target_statuses(screened, draft.read("active")))
+        draft.attach(statuses=tenants.target_statuses(screened, draft.read("active")))
     return draft
 
 
-def record_requests(draft: Draft, screened: DataFrame) -> DataFrame:
-    """Update ``rejected`` and ``active``, and return the requests that became active."""
-    draft.upsert("rejected", tenants.rejected(screened), ["target_id"])
-    accepted = tenants.accepted(screened)
-    return keep_latest(draft, "active", accepted, tenants.DEPLOYMENT, tenants.REQUEST_ORDER)
-
-
 def retarget_parameters(targets: DataFrame, files: DataFrame, store: Store) -> Version:
     """Write each active request's ``parameter_files``, as a table and as ``<target_id>/<path>``."""
-    screened = materialize(tenants.screen_targets(targets, files))
     with store.commit() as draft:
-        draft.write_all(
-            parameter_files=tenants.retarget_parameters(tenants.active_targets(screened), files),
-            rejected=tenants.rejected(screened),
-        )
-        draft.export("parameter_files", _in_own_folder(draft.read("parameter_files")))
+        retargeted = tenants.retarget_parameters(requests_to_serve(draft, targets, files), files)
+        draft.export("parameter_files", _in_own_folder(draft.write("parameter_files", retargeted)))
     return draft
 
 
-def onboard_tenants(targets: DataFrame, queries: DataFrame, files: DataFrame, store: Store) -> Version:
-    """Write the files in which each active request's synced, retargeted copy of its report differs.
+def onboard_tenants(
+    targets: DataFrame, queries: DataFrame, files: DataFrame, store: Store
+) -> Version:
+    """Write the files in which each request's synced, retargeted copy of its report differs.
 
     ``changed_files`` is a table and a tree of ``<target_id>/<path>``. ``unset_parameters`` lists
     the parameter files that could not be pointed at the tenant.
     """
-    screened = materialize(tenants.screen_targets(targets, files))
-    updated = materialize(sync.updates(sync.sync_queries(queries, files)))
-    copies = tenants.tenant_copies(tenants.active_targets(screened), files, updated)
     with store.commit() as draft:
-        draft.write_all(
-            changed_files=copies.dropna(subset="change").drop("unset"),
-            unset_parameters=copies.filter("unset").select("target_id", "path"),
-            rejected=tenants.rejected(screened),
-        )
-        draft.export("changed_files", _in_own_folder(draft.read("changed_files")))
+        updated = materialize(sync.updates(sync.sync_queries(queries, files)))
+        copies = tenants.tenant_copies(requests_to_serve(draft, targets, files), files, updated)
+        changed = draft.write("changed_files", copies.dropna(subset="change").drop("unset"))
+        draft.export("changed_files", _in_own_folder(changed))
+        draft.attach(unset_parameters=copies.filter("unset").select("target_id", "path"))
     return draft
 
 
+def requests_to_serve(draft: Draft, targets: DataFrame, files: DataFrame) -> DataFrame:
+    """The active ones of these requests. Those that cannot be served become ``rejected``."""
+    screened = materialize(tenants.screen_targets(targets, files))
+    draft.attach(rejected=tenants.rejected(screened))
+    return tenants.active_targets(screened)
+
+
+def record_requests(draft: Draft, screened: DataFrame) -> DataFrame:
+    """Add a batch to the stored ``rejected`` and ``active``; return those that became active."""
+    draft.upsert("rejected", tenants.rejected(screened), ["target_id"])
+    accepted = tenants.accepted(screened)
+    return keep_latest(draft, "active", accepted, tenants.DEPLOYMENT, tenants.REQUEST_ORDER)
+
+
 def _in_own_folder(rows: DataFrame) -> DataFrame:
-    """Folders are named by id, since hand-typed environment and database names are no safe paths."""
+    """Folders are named by id, as hand-typed environment and database names are no safe paths."""
     path = F.concat_ws("/", F.col("target_id").cast("string"), "path")
     return rows.dropna(subset="new_text").select(path, "new_text")

@@ -30,7 +30,7 @@ def format_queries(
         )
         changed = outcomes.filter(F.col("status") == "changed")
         draft.export("query_files", changed.select("query_path", "new_sql"))
-        draft.write_all(
+        draft.attach(
             failures=outcomes.filter(F.col("status") == "failed").select("query_path", "error"),
             counts=format_counts(outcomes),
         )
@@ -48,14 +48,14 @@ def sync_queries(
     with store.commit() as draft:
         outcomes = draft.write("outcomes", sync.sync_queries(queries, files))
         draft.export("model_files", sync.updates(outcomes).select("path", "new_text"))
-        draft.write("counts", sync_counts(outcomes))
+        draft.attach(counts=sync_counts(outcomes))
     return draft
 
 
 def write_synced_models(queries: DataFrame, files: DataFrame, store: Store) -> Version:
     """Write all model files after a sync as the table ``model_files``, the rewritten as a tree."""
-    updated = sync.updates(sync.sync_queries(queries, files))
     with store.commit() as draft:
+        updated = sync.updates(sync.sync_queries(queries, files))
         merged = draft.write("model_files", sync.apply_updates(files, updated))
         draft.export("model_files", merged.filter("rewritten").select("path", "text"))
     return draft
@@ -69,13 +69,12 @@ def rename_source_tables(
     Writes the ``edits`` with their sync status, the tree ``query_files`` with the edited files,
     and the tree ``model_files`` with the files that those update.
     """
-    edits = materialize(lineage.rename_sources(queries, renames))
-    edited = queries.join(edits, "query_path", "left").withColumn(
-        "sql_text", F.coalesce("new_sql", "sql_text")
-    )
-    outcomes = sync.sync_queries(edited, files).join(edits, "query_path")
     with store.commit() as draft:
-        outcomes = draft.write("edits", outcomes)
+        edits = materialize(lineage.rename_sources(queries, renames))
+        edited = queries.join(edits, "query_path", "left").withColumn(
+            "sql_text", F.coalesce("new_sql", "sql_text")
+        )
+        outcomes = draft.write("edits", sync.sync_queries(edited, files).join(edits, "query_path"))
         draft.export("query_files", edits.select("query_path", "new_sql"))
         draft.export("model_files", sync.updates(outcomes).select("path", "new_text"))
     return draft

@@ -10,7 +10,7 @@ from sqlinlay.operators.counting import add_up_with_total, marks, tally
 from sqlinlay.operators.events import catalog_changes
 from sqlinlay.plans.ingest import record_events, start_files
 from sqlinlay.sources.scratch import materialize
-from sqlinlay.sources.store import Store, Version
+from sqlinlay.sources.store import Draft, Store, Version
 from sqlinlay.sources.tables import select_report
 
 
@@ -20,22 +20,12 @@ def extract_catalog(files: DataFrame, store: Store, report: str | None = None) -
     Also writes this run's ``malformed_calls``, ``name_conflicts`` and ``counts`` per root.
     """
     [files] = select_report(report, files)
-    calls = materialize(extract_calls(files))
-    extracted = catalog.deduplicate(catalog.rooted_reads(calls, files))
     with store.commit() as draft:
-        if report is None:
-            extracted = draft.write("catalog", extracted)
-        else:
-            extracted = draft.replace_groups("catalog", extracted, files.select("report").distinct())
-        draft.write_all(
-            malformed_calls=malformed_calls(calls),
-            name_conflicts=catalog.conflicting_queries(extracted),
-            counts=add_up_with_total(
-                "root",
-                marks(layout.outermost_roots(files), "root"),
-                marks(extracted, "root", n_queries=F.lit(True)),
-            ),
-        )
+        reports = None if report is None else files.select("report").distinct()
+        extracted = record_catalog(draft, files, reports)
+        roots = marks(layout.outermost_roots(files), "root")
+        queries = marks(extracted, "root", n_queries=F.lit(True))
+        draft.attach(counts=add_up_with_total("root", roots, queries))
     return draft
 
 
@@ -48,27 +38,45 @@ def extract_named_reports(names: DataFrame | str, files: DataFrame, store: Store
     if isinstance(names, str):
         [files] = select_report(names, files)
         names = files
-    reports = materialize(catalog.look_up_reports(names, files))
-    chosen = materialize(catalog.files_of_reports(reports, files))
     with store.commit() as draft:
-        found = reports.filter("found").select("report")
-        extracted = draft.replace_groups("catalog", catalog.extract_catalog(chosen), found)
+        reports = materialize(catalog.look_up_reports(names, files))
+        chosen = materialize(catalog.files_of_reports(reports, files))
+        extracted = record_catalog(draft, chosen, reports.filter("found").select("report"))
+        file_names = extracted.groupBy("report", "report_dir", "query_file").count()
         counts = tally(
             "report",
-            n_names=reports,
             n_roots=layout.outermost_roots(chosen),
             n_queries=extracted,
-            n_conflicts=extracted.groupBy("report", "report_dir", "query_file").count().filter("count > 1"),
+            n_conflicts=file_names.filter(F.col("count") > 1),
         )
-        described = reports.join(counts.drop("n_names"), "report")
-        draft.write("reports", described.withColumn("error", F.when(~F.col("found"), "unknown report")))
+        error = F.when(~F.col("found"), "unknown report")
+        described = reports.join(counts, "report", "left").fillna(0).withColumn("error", error)
+        draft.attach(reports=described)
     return draft
 
 
+def record_catalog(draft: Draft, files: DataFrame, reports: DataFrame | None = None) -> DataFrame:
+    """Extract ``files`` in place of these reports' rows of ``catalog``, or of all; return the rows.
+
+    The problems that were met become ``malformed_calls`` and ``name_conflicts``.
+    """
+    calls = materialize(extract_calls(files).drop("placeholders"))
+    extracted = catalog.deduplicate(catalog.rooted_reads(calls, files))
+    if reports is None:
+        extracted = draft.write("catalog", extracted)
+    else:
+        extracted = draft.replace_groups("catalog", extracted, reports)
+    draft.attach(
+        malformed_calls=malformed_calls(calls),
+        name_conflicts=catalog.conflicting_queries(extracted),
+    )
+    return extracted
+
+
 def start_catalog(files: DataFrame, store: Store) -> Version:
     """Store ``files`` and their ``catalog`` as the starting point for :func:`update_catalog`."""
     with store.commit() as draft:
-        draft.write_all(files=start_files(files), catalog=catalog.extract_catalog(files))
+        draft.attach(files=start_files(files), catalog=catalog.extract_catalog(files))
     return draft
 
 
@@ -82,7 +90,7 @@ def update_catalog(events: DataFrame, store: Store) -> Version:
         old = rows_in_groups(draft.read("catalog"), reports, by="path")
         touched = materialize(rows_in_groups(draft.read("files"), reports, by="path"))
         new = draft.replace_groups("catalog", catalog.extract_catalog(touched), reports)
-        draft.write("changes", catalog_changes(old, new))
+        draft.attach(changes=catalog_changes(old, new))
     return draft
 
 
@@ -95,15 +103,13 @@ def publish_query_files(
     lists the folders that keep their old files because names clash.
     """
     queries, files = select_report(report, queries, files)
-    extracted = materialize(catalog.extract_catalog(files))
-    folders = materialize(publishing.output_folders(extracted, files))
     with store.commit() as draft:
-        draft.write_all(
-            query_files=publishing.publish_query_files(queries, extracted, folders),
-            held_back=folders.filter(F.col("n_conflicts") > 0),
-        )
-        readable = draft.read("query_files").dropna(subset="sql_text")
+        extracted = materialize(catalog.extract_catalog(files))
+        folders = materialize(publishing.output_folders(extracted, files))
+        published = publishing.publish_query_files(queries, extracted, folders)
+        readable = draft.write("query_files", published).dropna(subset="sql_text")
         draft.export("query_files", readable.select("query_path", "sql_text"))
+        draft.attach(held_back=folders.filter(F.col("n_conflicts") > 0))
     return draft
 
 
@@ -112,13 +118,13 @@ def extend_source_reach(extracted: DataFrame, batch: str, store: Store) -> Versi
 
     Earlier batches are not read again. A ``batch`` name that was already added changes nothing.
     """
-    latest = store.latest()
-    if latest.has("batches") and not latest.read("batches").filter(F.col("batch") == batch).isEmpty():
+    latest, name = store.latest(), store.spark.sql("SELECT :name AS batch", {"name": batch})
+    if latest.has("batches") and not latest.read("batches").intersect(name).isEmpty():
         return latest
     summaries = lineage.reach_summaries(extracted)
     with store.commit() as draft:
         if draft.has("summaries"):
             summaries = lineage.combine_summaries(draft.read("summaries").union(summaries))
         draft.write("summaries", summaries)
-        draft.append("batches", store.spark.sql("SELECT :name AS batch", {"name": batch}))
+        draft.append("batches", name)
     return draft

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from sqlinlay.functions import paths
 from sqlinlay.functions.text import unix_newlines
 from sqlinlay.operators import catalog, layout, publishing, summaries, sync, uploads
-from sqlinlay.operators.calls import extract_calls, malformed_calls
 from sqlinlay.operators.formatting import Formatter, format_queries
+from sqlinlay.plans.extract import record_catalog
 from sqlinlay.sources import tree
 from sqlinlay.sources.scratch import materialize
 from sqlinlay.sources.store import Draft, Store, Version
@@ -32,8 +32,9 @@ def scan_query_files(folder: str, store: Store, report: str | None = None) -> Ve
     """Land the query files beneath a folder as ``query_files``, and list the ``undecodable``."""
     entries = tree.list_entries(store.spark, folder, report).filter(paths.is_query_file("path"))
     with store.commit() as draft:
-        queries = draft.write("query_files", uploads.as_query_files(tree.read_files(entries, folder)))
-        draft.write("undecodable", queries.filter(F.col("sql_text").isNull()).select("query_path"))
+        raw = tree.read_files(entries, folder)
+        queries = draft.write("query_files", uploads.as_query_files(raw))
+        draft.attach(undecodable=queries.filter(F.col("sql_text").isNull()).select("query_path"))
     return draft
 
 
@@ -71,7 +72,7 @@ def format_folder_tree(
         outcomes = draft.write("outcomes", format_queries(queries, formatter).drop("sql_text"))
         changed = outcomes.filter(F.col("status") == "changed").select("query_path", "new_sql")
         _export_tree(draft, folder, files, changed)
-        draft.write("counts", summaries.format_counts(outcomes))
+        draft.attach(counts=summaries.format_counts(outcomes))
     return draft
 
 
@@ -84,7 +85,7 @@ def sync_folder_tree(folder: str, store: Store, report: str | None = None) -> Ve
     with store.commit() as draft:
         outcomes = draft.write("outcomes", sync.sync_queries(queries, files))
         _export_tree(draft, folder, files, sync.updates(outcomes).select("path", "new_text"))
-        draft.write("counts", summaries.sync_counts(outcomes))
+        draft.attach(counts=summaries.sync_counts(outcomes))
     return draft
 
 
@@ -116,7 +117,7 @@ def setup_reports(
             "query_path", "origin", "sql_text", F.col("status").alias("format_status")
         )
         synced = outcomes.select("query_path", F.col("status").alias("sync_status"), "path")
-        draft.write_all(
+        draft.attach(
             query_files=described.join(synced, "query_path"),
             format_failures=formatted.select("query_path", "error").dropna(),
             counts=summaries.stage_counts(files, draft.read("catalog"), formatted, outcomes),
@@ -128,12 +129,7 @@ def _publish(draft: Draft, queries: DataFrame, files: DataFrame, report: str | N
     """Extract into the draft, and return the query files that exist afterwards."""
     if report is not None:
         files = catalog.files_of_reports(materialize(catalog.look_up_reports(files, files)), files)
-    calls = materialize(extract_calls(files))
-    extracted = draft.write("catalog", catalog.deduplicate(catalog.rooted_reads(calls, files)))
-    draft.write_all(
-        malformed_calls=malformed_calls(calls),
-        name_conflicts=catalog.conflicting_queries(extracted),
-    )
+    extracted = record_catalog(draft, files)
     folders = publishing.output_folders(extracted, files)
     return publishing.publish_query_files(queries, extracted, folders)
 

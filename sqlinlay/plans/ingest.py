@@ -11,20 +11,18 @@ from sqlinlay.sources.store import Draft, Store, Version
 
 
 def merge_uploads(files: DataFrame, uploaded: DataFrame, store: Store) -> Version:
-    """Write the merged ``model_files``, the ``actions`` that led there, and ``failed_transfers``."""
+    """Write the merged ``model_files``, each path's ``actions`` and the ``failed_transfers``."""
     with store.commit() as draft:
         actions = draft.write("actions", uploads.merge_uploads(files, uploaded))
-        draft.write_all(
-            model_files=actions.filter(F.col("action") != "deleted").select(
-                "path", paths.report_of("path").alias("report"), F.lit(False).alias("is_dir"), "text"
-            ),
-            failed_transfers=uploads.failed_transfers(uploaded),
+        merged = actions.filter(F.col("action") != "deleted").select(
+            "path", paths.report_of("path").alias("report"), F.lit(False).alias("is_dir"), "text"
         )
+        draft.attach(model_files=merged, failed_transfers=uploads.failed_transfers(uploaded))
     return draft
 
 
 def apply_file_events(files: DataFrame, events: DataFrame, store: Store) -> Version:
-    """Apply a batch of events to the table ``files``, which a new store first fills from ``files``."""
+    """Apply a batch of events to the stored ``files``. A new store starts from those given."""
     with store.commit() as draft:
         if not draft.has("files"):
             draft.write("files", start_files(files))

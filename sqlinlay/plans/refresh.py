@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sqlinlay.operators import execution, tenants
+from sqlinlay.operators import execution
 from sqlinlay.operators.catalog import extract_catalog
 from sqlinlay.operators.counting import add_up_with_total, marks
 from sqlinlay.operators.parameters import bind_parameters
+from sqlinlay.plans.deploy import requests_to_serve
 from sqlinlay.session import run_concurrently
 from sqlinlay.sources.scratch import materialize
 from sqlinlay.sources.store import Draft, Store, Version
@@ -34,17 +35,14 @@ def refresh_report(files: DataFrame, report: str, warehouse: SparkSession, store
     nothing else, are fetched to submit them.
     """
     [files] = select_report(report, files)
-    bound = materialize(bind_parameters(extract_catalog(files), files))
-    unbound = bound.filter(F.col("n_unbound") > 0).withColumn("status", F.lit("unbound"))
-    runnable = bound.filter(F.col("n_unbound") == 0).select(
-        "root",
-        "fingerprint",
-        "query_file",
-        "bound_sql",
-        F.concat(F.lit("result_"), F.md5(F.concat("root", "fingerprint"))).alias("result"),
-    )
+    result = F.concat(F.lit("result_"), F.md5(F.concat("root", "fingerprint"))).alias("result")
     with store.commit() as draft:
+        bound = materialize(bind_parameters(extract_catalog(files), files))
+        unbound = bound.filter(F.col("n_unbound") > 0).withColumn("status", F.lit("unbound"))
         draft.write("outcomes", unbound.to(StructType.fromDDL(_OUTCOME)))
+        runnable = bound.filter(F.col("n_unbound") == 0).select(
+            "root", "fingerprint", "query_file", "bound_sql", result
+        )
         for some in batched(runnable.toLocalIterator(), QUERIES_PER_STEP):
             outcomes = run_concurrently(warehouse, partial(_attempt, warehouse, draft), some)
             draft.append("outcomes", store.spark.createDataFrame(outcomes, _OUTCOME))
@@ -58,9 +56,9 @@ def refresh_all_tenants(
 
     Writes the ``outcomes`` per request and query, the ``counts`` per request, and ``rejected``.
     """
-    screened = materialize(tenants.screen_targets(targets, files))
-    queries = execution.tenant_queries(tenants.active_targets(screened), extract_catalog(files), files)
     with store.commit() as draft:
+        requests = requests_to_serve(draft, targets, files)
+        queries = execution.tenant_queries(requests, extract_catalog(files), files)
         outcomes = draft.write("outcomes", execution.run_on_tenants(queries, connect))
         works, has_parameters = F.col("status") == "ok", F.col("n_bound") + F.col("n_unbound") > 0
         counted = marks(
@@ -71,7 +69,7 @@ def refresh_all_tenants(
             n_with_parameters=has_parameters,
             n_with_parameters_ok=has_parameters & works,
         )
-        draft.write_all(counts=add_up_with_total("target_id", counted), rejected=tenants.rejected(screened))
+        draft.attach(counts=add_up_with_total("target_id", counted))
     return draft
 
 

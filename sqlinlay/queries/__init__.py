@@ -1,8 +1,8 @@
 """Every job and analysis as a function of ``(spark, data_dir)`` that returns its result table.
 
 ``data_dir`` holds the input tables (see :mod:`sqlinlay.sources.tables`). A job runs in full, into
-a temporary store in the shared scratch folder. To keep its outputs, call it from
-:mod:`sqlinlay.plans`, :mod:`sqlinlay.streaming` or :mod:`sqlinlay.learning` with a store of your own.
+a temporary store in the shared scratch folder. To keep its outputs, call the job itself, in
+:mod:`sqlinlay.plans`, :mod:`sqlinlay.streaming` or :mod:`sqlinlay.learning`, with your own store.
 """
 
 import inspect
@@ -24,9 +24,10 @@ from sqlinlay.queries import (
 
 def by_name() -> dict[str, Callable[..., DataFrame]]:
     """All queries under the names of their functions."""
+    modules = extraction, editing, folders, deployment, insight, history, live, predictions
     return {
         name: function
-        for module in (extraction, editing, folders, deployment, insight, history, live, predictions)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -14,9 +14,7 @@ from sqlinlay.sources.tables import Tables
 
 # The report that is refreshed unless another is named, and the tables its SQL may read.
 DEFAULT_REPORT = "Trade Overview"
-WAREHOUSE_TABLES = (
-    "region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events",
-)
+WAREHOUSE_TABLES = "region nation customer supplier part orders lineitem events".split()
 
 ORDER_LINES_QUERY = """
 WITH picked AS (
@@ -84,7 +82,7 @@ def release_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_report(spark: SparkSession, data_dir: str, report: str = DEFAULT_REPORT) -> DataFrame:
-    """Run each of a report's queries over the warehouse tables: which execute, with how many rows."""
+    """Run a report's queries over the warehouse tables: which execute, with how many rows."""
     warehouse = execution.warehouse_session(spark, data_dir, WAREHOUSE_TABLES)
     files = Tables(spark, data_dir).files
     done = refresh.refresh_report(files, report, warehouse, Store.temporary(spark))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sqlinlay.plans import folders, ingest
-from sqlinlay.sources.store import Store
+from sqlinlay.sources.store import Store, Version
 from sqlinlay.sources.tables import Tables
 
 
@@ -27,16 +27,29 @@ def setup_uploaded_reports(
     return done.read("query_files")
 
 
+def extract_folder_tree(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """Unpack the uploads and extract them into a new tree: each file's size and checksum."""
+    done = folders.extract_folder_tree(_unpacked(spark, data_dir), Store.temporary(spark), report)
+    return _exported_files(done)
+
+
+def format_folder_tree(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """Unpack the uploads and format them into a new tree: each file's size and checksum."""
+    done = folders.format_folder_tree(_unpacked(spark, data_dir), Store.temporary(spark), report)
+    return _exported_files(done)
+
+
 def sync_folder_tree(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """Unpack the uploads and sync them into a new tree: each file's size and checksum."""
     done = folders.sync_folder_tree(_unpacked(spark, data_dir), Store.temporary(spark), report)
-    return done.read("reports_export").dropna(subset="content_md5").drop("error")
+    return _exported_files(done)
 
 
 def merge_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge uploaded reports into the stored model files: what happened to each path."""
     tables = Tables(spark, data_dir)
-    return ingest.merge_uploads(tables.files, tables.uploads, Store.temporary(spark)).read("actions")
+    done = ingest.merge_uploads(tables.files, tables.uploads, Store.temporary(spark))
+    return done.read("actions")
 
 
 def apply_file_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +62,7 @@ def apply_file_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def _unpacked(spark: SparkSession, data_dir: str) -> str:
     done = folders.unpack_uploads(Tables(spark, data_dir).uploads, Store.temporary(spark))
     return done.tree("reports")
+
+
+def _exported_files(done: Version) -> DataFrame:
+    return done.read("reports_export").dropna(subset="content_md5").drop("error")

@@ -28,7 +28,8 @@ def stream_model_sql_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_format_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved revision, formatted once in the house style."""
-    job = commits.format_edits(Tables(spark, data_dir).feed("query_revisions"), Store.temporary(spark))
+    feed = Tables(spark, data_dir).feed("query_revisions")
+    job = commits.format_edits(feed, Store.temporary(spark))
     return job.catch_up().read("formatted").drop("error")
 
 
@@ -48,8 +49,8 @@ def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_edit_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which edits a refresh checked within a day, and with what outcome."""
-    tables, store = Tables(spark, data_dir), Store.temporary(spark)
-    job = commits.edit_validation(tables.feed("query_revisions"), tables.feed("refresh_runs"), store)
+    feeds = map(Tables(spark, data_dir).feed, ["query_revisions", "refresh_runs"])
+    job = commits.edit_validation(*feeds, Store.temporary(spark))
     return job.catch_up().read("verdicts")
 
 

@@ -40,7 +40,7 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made in the block when it ends, as an endless stream must."""
+    """Remove the scratch tables made in the block when it ends."""
     run_folder, name = Folder(spark, _run_folder(spark)), _unique("scope")
     token = _scope.set(f"{run_folder.location}/{name}")
     try:

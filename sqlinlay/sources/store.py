@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from sqlinlay.session import run_concurrently
 from sqlinlay.sources import tree
-from sqlinlay.sources.scratch import scratch_path
+from sqlinlay.sources.scratch import scratch_path, scratch_scope
 from sqlinlay.sources.storage import Folder, literal_path
 
 MANIFEST = "_manifest.json"
@@ -88,6 +88,7 @@ class Draft(Version):
     def __init__(self, previous: Version, name: str):
         super().__init__(previous.spark, previous._location, previous._tables, previous._trees)
         self._name = name
+        self._attached: dict[str, DataFrame] = {}
         self._n_writes: Counter[str] = Counter()
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
@@ -95,9 +96,9 @@ class Draft(Version):
         self._tables.pop(name, None)
         return self.append(name, rows)
 
-    def write_all(self, **tables: DataFrame) -> None:
-        """:meth:`write` several independent tables side by side."""
-        run_concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
+    def attach(self, **tables: DataFrame) -> None:
+        """Add tables that the job does not read again. The commit writes them side by side."""
+        self._attached |= tables
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to the table."""
@@ -121,20 +122,22 @@ class Draft(Version):
             layer = layer.unionByName(_flagged(groups, False, True), allowMissingColumns=True)
         return self._add_layer(name, layer, groups.columns)
 
-    def export(self, name: str, files: DataFrame, copy_from: str | None = None) -> DataFrame:
-        """Write a folder tree from rows that start with a path and a content.
+    def export(self, name: str, files: DataFrame, copy_from: str | None = None) -> None:
+        """Attach a folder tree, given as rows that start with a path and a content.
 
         The receipts of :func:`tree.write_files` become the table ``<name>_export``.
         """
         files = files.toDF("path", "content", *files.columns[2:])
-        return self.write(f"{name}_export", tree.write_files(files, self.new_tree(name), copy_from))
+        self._attached[f"{name}_export"] = tree.write_files(files, self.new_tree(name), copy_from)
 
     def new_tree(self, name: str) -> str:
         """An unused folder for the caller to fill, which is committed under this name."""
         self._trees[name] = f"{self._name}/{name}"
         return self.tree(name)
 
-    def manifest(self) -> str:
+    def finish(self) -> str:
+        """Write what was attached, and return the manifest."""
+        run_concurrently(self.spark, lambda table: self.write(*table), self._attached.items())
         return json.dumps({"tables": self._tables, "trees": self._trees})
 
     def _add_layer(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -184,13 +187,17 @@ class Store:
 
     @contextmanager
     def commit(self) -> Iterator[Draft]:
-        """A draft that becomes the latest version if the block ends without an error."""
+        """A draft that becomes the latest version if the block ends without an error.
+
+        Scratch tables made inside the block are removed when it ends.
+        """
         numbers = self._numbers()
         name = _version_name(max(numbers, default=0) + 1)
         self._folder.make(name)
         draft = Draft(self._last_committed(numbers), name)
-        yield draft
-        self._folder.write_text(f"{name}/{MANIFEST}", draft.manifest())
+        with scratch_scope(self.spark):
+            yield draft
+            self._folder.write_text(f"{name}/{MANIFEST}", draft.finish())
 
     def _numbers(self) -> list[int]:
         return [int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d+", name)]

@@ -115,7 +115,7 @@ def _descend(base: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Itera
                 elif info.is_file:
                     rows.append({"path": path, "is_dir": False, "unopened": False})
         rows += ({"path": path, "is_dir": True, "unopened": True} for path in stack)
-        yield pa.RecordBatch.from_pylist(rows)
+        yield from pa.Table.from_pylist(rows).to_batches(ENTRIES_PER_DESCENT)
 
 
 def _read(base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

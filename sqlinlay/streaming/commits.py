@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sqlinlay.distributed.skew import rows_in_groups
 from sqlinlay.operators import formatting, layout, matching, revisions, runs, sync
+from sqlinlay.operators.revisions import REVISION_ORDER
 from sqlinlay.operators.uploads import with_query_location
 from sqlinlay.plans.incremental import keep_latest, keep_once
 from sqlinlay.sources.scratch import materialize
@@ -21,7 +22,7 @@ def format_edits(
         outcomes = formatting.format_queries(batch, formatter).drop("sql_text")
         written = draft.upsert("formatted", outcomes, ["revision_id"])
         failed = written.filter(F.col("status") == "failed")
-        draft.upsert("failures", failed.select("revision_id", "query_path", "error"), ["revision_id"])
+        draft.upsert("failures", failed.drop("status", "new_sql"), ["revision_id"])
 
     saves = feed.filter(~F.col("is_delete")).select("revision_id", "query_path", "sql_text")
     return StreamJob(saves.dropDuplicates(["revision_id"]), store, apply)
@@ -36,7 +37,7 @@ def sync_edits(feed: DataFrame, queries: DataFrame, files: DataFrame, store: Sto
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        deciding = keep_latest(draft, "last_revisions", batch, ["query_path"], revisions.REVISION_ORDER)
+        deciding = keep_latest(draft, "last_revisions", batch, ["query_path"], REVISION_ORDER)
         current = revisions.apply_revisions(queries, draft.read("last_revisions"))
         revised = deciding.select("query_path")
         if draft.has("links"):
@@ -50,8 +51,8 @@ def sync_edits(feed: DataFrame, queries: DataFrame, files: DataFrame, store: Sto
         outcomes = sync.sync_links(links, current, files).join(
             draft.read("last_revisions").select("query_path", "revision_id"), "query_path", "left"
         )
-        judged = revised.union(links.select("query_path")).distinct()
-        outcomes = draft.replace_groups("outcomes", outcomes, judged)
+        synced = revised.union(links.select("query_path")).distinct()
+        outcomes = draft.replace_groups("outcomes", outcomes, synced)
         draft.replace_groups("patched_models", sync.updates(outcomes), contested)
 
     return StreamJob(feed, store, apply)
@@ -75,9 +76,9 @@ def edit_validation(revision_feed: DataFrame, run_feed: DataFrame, store: Store)
     """Keep ``verdicts``: for each saved revision, how the first refresh after it went.
 
     A stream-to-stream join could report an unchecked edit only behind a watermark and could never
-    take that back. Both feeds are logged instead, and the files a batch touches are judged again.
+    take that back. Both feeds are logged instead, and the files a batch touches are checked anew.
     """
-    edits = revision_feed.filter(~F.col("is_delete")).select("query_path", *revisions.REVISION_ORDER)
+    edits = revision_feed.filter(~F.col("is_delete")).select("query_path", *REVISION_ORDER)
     checks = runs.decided(run_feed).select("query_path", *runs.RUN_ORDER, "outcome")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
@@ -94,7 +95,7 @@ def edit_validation(revision_feed: DataFrame, run_feed: DataFrame, store: Store)
 
 
 def _relink(draft: Draft, deciding: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Update ``links`` for revised files; return those to judge again, and their model files."""
+    """Update ``links`` for revised files; return those to sync again, and their model files."""
     revised = deciding.select("query_path")
     saved = with_query_location(deciding.filter(~F.col("is_delete")))
     stored = draft.read("links")
@@ -105,5 +106,6 @@ def _relink(draft: Draft, deciding: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     outdated = stored.join(revised, "query_path", "left_semi")
     contested = materialize(fresh.unionByName(outdated).select("path").dropna().distinct())
-    rivals = rows_in_groups(stored.join(revised, "query_path", "left_anti"), contested, by="query_path")
+    untouched = stored.join(revised, "query_path", "left_anti")
+    rivals = rows_in_groups(untouched, contested, by="query_path")
     return materialize(fresh.unionByName(rivals)), contested

@@ -3,7 +3,6 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sqlinlay.distributed.skew import rows_in_groups
 from sqlinlay.functions import paths
@@ -63,7 +62,7 @@ def model_sql_changes(feed: DataFrame, files: DataFrame, store: Store) -> Stream
     """Keep ``alerts``: the events that change a model file's SQL in more than layout.
 
     A late event can raise or withdraw the alert of the one after it, so the paths that a batch
-    touches are judged again, from the digests in ``states`` and not from their texts.
+    touches are worked out again, from the digests in ``states`` and not from their texts.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:

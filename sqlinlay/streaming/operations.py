@@ -10,7 +10,7 @@ from sqlinlay.streaming.runner import StreamJob
 
 
 def retarget_requests(feed: DataFrame, files: DataFrame, store: Store) -> StreamJob:
-    """Keep each tenant's ``parameter_files`` as requests arrive, with ``active`` and ``rejected``."""
+    """Keep each tenant's ``parameter_files``, and the ``active`` and ``rejected`` requests."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         activated = record_requests(draft, materialize(tenants.screen_targets(batch, files)))

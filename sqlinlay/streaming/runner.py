@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sqlinlay.sources.scratch import scratch_scope
 from sqlinlay.sources.store import Draft, Store, Version
 
 
@@ -41,5 +40,5 @@ class StreamJob:
         return self.store.latest()
 
     def _commit(self, batch: DataFrame, _batch_id: int | None = None) -> None:
-        with scratch_scope(self.store.spark), self.store.commit() as draft:
+        with self.store.commit() as draft:
             self.apply(draft, batch)

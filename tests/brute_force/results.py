@@ -12,7 +12,6 @@ from tests.brute_force import text
 from tests.brute_force.corpus import (
     Corpus,
     aliases,
-    calls,
     canonical,
     dir_of_query,
     dir_of_root,
@@ -333,7 +332,8 @@ class Expected:
         for path, sql in corpus.queries.items():
             status = corpus.outcomes[path][1]
             status = status if status in ("updated", "unchanged", "unmatched") else "skipped"
-            marks += [(report_of(path), m) for m in ("checked", "format " + formatted(sql)[0], status)]
+            own = "checked", "format " + formatted(sql)[0], status
+            marks += [(report_of(path), mark) for mark in own]
         counts = Counter(marks) + Counter(("", mark) for _, mark in marks)
         names = ["extracted", "checked", "format changed", "format failed"]
         names += ["updated", "unchanged", "unmatched", "skipped"]
@@ -355,18 +355,32 @@ class Expected:
     @exact
     def setup_uploaded_reports(self):
         published = self.uploaded.published
-        results = {path: formatted(sql and text.newlines(sql)) for path, (sql, _) in published.items()}
+        results = {p: formatted(sql and text.newlines(sql)) for p, (sql, _) in published.items()}
         synced = self.uploaded.with_queries({path: sql for path, (_, sql) in results.items()})
         for query_path, (status, sql) in results.items():
             path, sync_status, _ = synced.outcomes[query_path]
             yield query_path, published[query_path][1], sql, status, sync_status, path
 
+    def tree_with(self, new_texts, without=()):
+        contents = self.contents | {path: body.encode() for path, body in new_texts.items()}
+        for path in contents.keys() - without:
+            yield path, path in new_texts, len(contents[path]), text.md5(contents[path])
+
+    @exact
+    def extract_folder_tree(self):
+        published = self.uploaded.published
+        written = {path: sql for path, (sql, origin) in published.items() if origin == "written"}
+        return self.tree_with(written, without=self.uploaded.queries.keys() - published.keys())
+
+    @exact
+    def format_folder_tree(self):
+        results = {path: formatted(sql) for path, sql in self.uploaded.queries.items()}
+        changed = {path: sql for path, (status, sql) in results.items() if status == "changed"}
+        return self.tree_with(changed)
+
     @exact
     def sync_folder_tree(self):
-        for path, content in self.contents.items():
-            update = self.uploaded.updates.get(path)
-            content = update[1].encode() if update else content
-            yield path, bool(update), len(content), text.md5(content)
+        return self.tree_with({path: body for path, (_, body) in self.uploaded.updates.items()})
 
     @exact
     def merge_uploads(self):
@@ -422,7 +436,8 @@ class Expected:
     def validate_targets(self):
         servable, accepted = set(map(report_of, self.stored.parameter_files)), []
         for row in self.rows("deploy_targets"):
-            if not all((value or "").strip() for value in (row.report, row.env, row.url, row.db_name)):
+            fields = row.report, row.env, row.url, row.db_name
+            if not all((value or "").strip() for value in fields):
                 yield row.target_id, "incomplete", None
             elif row.report not in servable:
                 known = row.report in self.stored.reports
@@ -468,7 +483,8 @@ class Expected:
                 new = path in corpus.parameter_files and text.retarget(synced, r.url, r.db_name)
                 new = new or synced
                 if new != stored:
-                    change = "sql" if new == synced else "parameters" if synced == stored else "both"
+                    change = "parameters" if synced == stored else "both"
+                    change = "sql" if new == synced else change
                     yield r.target_id, path, r.env, r.db_name, change, new
 
     @exact
@@ -478,11 +494,12 @@ class Expected:
             path: [run.outcome for run in runs if run.outcome in ("ok", "failed")]
             for path, runs in self.runs.items()
         }
+        broken = "missing", "wrong_case", "not_text"
         problems = (
             [call.path for call in corpus.calls if call.status == "malformed"],
             [min(row.report for row in rows) for rows in corpus.conflicts.values()],
             [p for p, o in corpus.outcomes.items() if o[1] not in ("unchanged", "not_syncable")],
-            [r[0] for r in self.audit_placeholders() if r[5] in ("missing", "wrong_case", "not_text")],
+            [r[0] for r in self.audit_placeholders() if r[5] in broken],
             [path for path, decided in outcomes.items() if decided[-1:] == ["failed"]],
         )
         counters = [Counter(map(report_of, paths)) for paths in problems]
@@ -545,7 +562,8 @@ class Expected:
     def frequent_sql_lines(self):
         texts = [sql for sql in self.stored.queries.values() if sql is not None]
         counts = Counter(line for sql in texts for line in set(map(str.lower, text.lines(sql))))
-        return [(line, n) for line, n in counts.items() if len(line) >= 20 and 200 * n >= len(texts)]
+        least = len(texts) / 200
+        return [(line, n) for line, n in counts.items() if len(line) >= 20 and n >= least]
 
     @cached_property
     def readers(self):
@@ -571,7 +589,7 @@ class Expected:
     @exact
     def rename_source_tables(self):
         renames = {"core.parcels": "core.packages", "core.calendar": "mart.fiscal_days"}
-        edits = {path: text.rename(sql, renames) for path, sql in self.stored.queries.items() if sql}
+        edits = {p: text.rename(sql, renames) for p, sql in self.stored.queries.items() if sql}
         edited = self.stored.queries | {path: sql for path, (sql, _) in edits.items()}
         outcomes = self.stored.with_queries(edited).outcomes
         return [(p, n, sql, outcomes[p][1], outcomes[p][0]) for p, (sql, n) in edits.items() if n]
@@ -662,9 +680,11 @@ class Expected:
     def blame_failed_refreshes(self):
         for path, runs in self.runs.items():
             for run in (run for run in runs if run.outcome == "failed"):
-                edits = [r for r in self.revisions.get(path, []) if r.committed_at <= run.started_at]
+                revisions = self.revisions.get(path, [])
+                edits = [r for r in revisions if r.committed_at <= run.started_at]
                 earlier = [r for r in runs if r.env == run.env and r.started_at < run.started_at]
-                edit, ok = [None, *edits][-1], [None, *(r for r in earlier if r.outcome == "ok")][-1]
+                successes = [r for r in earlier if r.outcome == "ok"]
+                edit, ok = [None, *edits][-1], [None, *successes][-1]
                 suspect = bool(edit and ok and edit.committed_at > ok.started_at)
                 yield run.run_id, path, edit and edit.revision_id, ok and ok.run_id, suspect
 

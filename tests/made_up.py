@@ -15,7 +15,7 @@ SQL_FRAGMENTS = [
     *"' \" '' 'Lit' \"Id\" -- /* */ {{ }} { } {{p}} {{Q}} {{F(x)}} #(lf) $1 \\".split(),
     *", ( ) = <> + / - * ; .".split(),
     *[" "] * 14,
-    *["\n", "\n", "\r\n", "\r", "\t", "\xa0", "\x1f", " ", "\x85", "﻿"],
+    *["\n", "\n", "\r\n", "\r", "\t", "\xa0", "\x1f", " ", "\x85", "\ufeff"],
     *["{{ p }}", " as (", " from ", " join ", "'a  b\n c'"],
 ]
 FORMULA_FRAGMENTS = [
@@ -33,7 +33,7 @@ PARAMETER_FRAGMENTS = [
 ]
 NAME_FRAGMENTS = [
     *["table", "Table ", "QUERY\n", "name:", "name: ", "stable ", "étable ", "İ", " ", "\n", "\r"],
-    *["'", '"', ">", "Lane Mix", "a_2", "_٣", "b", "売上", "K", "-"],
+    *["'", '"', ">", "Lane Mix", "a_2", "_٣", "b", "売上", "\u212a", "-"],
 ]
 
 FOLDERS = [
@@ -53,16 +53,18 @@ FOLDERS = [
 ]
 REPORT_DIRS = ["A", "A", "A/A.SemanticModel/old", "A b", "Plain", "Twins", "Loose", "Nowhere", ""]
 REPORT_DIRS += ["_Deep/.v1/100% & more"]
-STEMS = ["Sales", "Sales 2024", "sales_2", "Lane Mix", "Lane-Mix", "_Measures", "Café", "Café"]
-STEMS += ["売上", "😀", "a.b", 'Say "hi"', "b", "expressions"]
+STEMS = ["Sales", "Sales 2024", "sales_2", "Lane Mix", "Lane-Mix", "_Measures"]
+STEMS += ["Café", "Cafe\u0301", "売上", "😀", "a.b", 'Say "hi"', "b", "expressions"]
 SUFFIXES = [".tmdl", ".tmdl", ".TMDL", ".m", ".pq", ".json", ".txt"]
 QUERY_FILES = ["sales", "sales_2", "sales_10", "sales_2024", "lane_mix", "measures", "café", "売上"]
-QUERY_FILES += ["", "a_b", "b", "b_3", "cafe", "say_hi", "expressions", "gone", "old/sales", "queries/b"]
+QUERY_FILES += ["", "a_b", "b", "b_3", "cafe", "say_hi", "expressions", "gone"]
+QUERY_FILES += ["old/sales", "queries/b"]
 STATEMENTS = [
     "SELECT a FROM core.parcels",
     "select  a\nfrom CORE.PARCELS",
     "SELECT a FROM core.parcels WHERE b = '{{p}}' AND c > {{Q}} LIMIT {{F(x)}}",
-    "-- it's a note\nWITH t AS (SELECT 1 FROM core.calendar) SELECT * FROM t JOIN \"My T\" ON 1 = 1",
+    "-- it's a note\n"
+    'WITH t AS (SELECT 1 FROM core.calendar) SELECT * FROM t JOIN "My T" ON 1 = 1',
     "SELECT 'two\nlines' FROM {{q}}.t WHERE {{P}} = {{url}}",
     "SELECT a,\r\nb FROM mart.lanes",
     "DELETE FROM core.parcels",
@@ -78,7 +80,8 @@ def model_text(sql, name="T", fenced=False):
     literal = sql.replace('"', '""').replace("{{", '" & ').replace("}}", ' & "')
     literal = literal.replace("\r", "#(cr)").replace("\n", "\n" if fenced else "#(lf)")
     call = f'Value.NativeQuery(Db(url, database), "{literal}", null)'
-    return f"table '{name}'\n\tsource = " + (f"```\n\t\t{call}\n\t\t```\n" if fenced else f"{call}\n")
+    source = f"```\n\t\t{call}\n\t\t```" if fenced else call
+    return f"table '{name}'\n\tsource = {source}\n"
 
 
 def awkward_tables(seed):
@@ -104,7 +107,7 @@ def awkward_tables(seed):
     def encoded(content):
         data = content and content.replace("\n", pick(["\n", "\r\n", "\r"])).encode()
         cut = rng.randint(0, len(data or b""))
-        damage = pick([b""] * 4 + [b"\xff", b"\xe2\x82", "�%r".encode()])
+        damage = pick([b""] * 4 + [b"\xff", b"\xe2\x82", "\ufffd%r".encode()])
         return None if content is None else (data or b"")[:cut] + damage + (data or b"")[cut:]
 
     def some(pool, n):
@@ -114,10 +117,12 @@ def awkward_tables(seed):
         return path.partition("/")[0]
 
     models = {f"{pick(FOLDERS)}/{pick(STEMS)}{pick(SUFFIXES)}" for _ in range(110)}
-    models |= {"A/.m", "Bare/File.SemanticModel", "Odd/Model/tables", "Odd/x.m", "Solo/Model/tables/b.m"}
+    models |= {"A/.m", "Bare/File.SemanticModel", "Solo/Model/tables/b.m"}
+    models |= {"Odd/Model/tables", "Odd/x.m"}
     named = ["A/A", "A/A.SemanticModel/old/Inner", "Twins/X", "Twins/Y", "Top"]
     settings = [f"{root}.SemanticModel/definition/expressions.tmdl" for root in named]
-    queries = {f"{pick(REPORT_DIRS)}/queries/{pick(QUERY_FILES)}.sql".lstrip("/") for _ in range(150)}
+    drawn = (f"{pick(REPORT_DIRS)}/queries/{pick(QUERY_FILES)}.sql" for _ in range(150))
+    queries = {path.removeprefix("/") for path in drawn}
     queries |= {"Bare/queries/b.sql", "Solo/queries/stale.sql", "Solo/queries/old/b.sql"}
     busy_models, busy_queries = some(models, 40), some(queries, 25)
 
@@ -127,32 +132,35 @@ def awkward_tables(seed):
 
     def event_row(number):
         path, deleted = pick(busy_models), rng.random() < 0.2
-        author = pick([1, 2, None])
-        return number, report(path), path, deleted, None if deleted else body(path), author, time(), time()
+        author, content = pick([1, 2, None]), None if deleted else body(path)
+        return number, report(path), path, deleted, content, author, time(), time()
 
     def revision_row(number):
         path, deleted = pick(busy_queries), rng.random() < 0.2
         parent = pick([None, number - 1, number - 1, number - 1, number + rng.randint(-200, 5)])
-        content = None if deleted else sql()
-        return number, parent, report(path), path, deleted, content, pick([1, 2, None]), time(), time()
+        content, author = None if deleted else sql(), pick([1, 2, None])
+        return number, parent, report(path), path, deleted, content, author, time(), time()
 
     def run_row(number):
         path, outcome = pick(busy_queries), pick(["ok", "ok", "failed", "cancelled", "OK", None])
         where = pick(["DEV", "dev"]), pick(["db", None])
-        return number, report(path), path, *where, outcome, pick([None, -1, 0, 7, 900]), time(), time()
+        duration = pick([None, -1, 0, 7, 900])
+        return number, report(path), path, *where, outcome, duration, time(), time()
 
     def target_row(number):
         name = pick(["A", "A", "Twins", "Twins", "Top.SemanticModel", "Loose", "a", " ", None])
         url = pick(["host", "host", 'x"$1\\', 'a\nexpression database = "b"', "\xa0", None])
-        return number, name, pick(["DEV", "../up"]), url, pick(["db", "db ", ""]), pick([time(), None])
+        env, db_name = pick(["DEV", "../up"]), pick(["db", "db ", ""])
+        return number, name, env, url, db_name, pick([time(), None])
 
     def feed(make, n):
         rows = [make(10**6 + number) for number in range(n)]
         return rows + rng.sample(rows, n // 5)
 
     folders = ["A", "Empty/E.SemanticModel", "Hollow/Model/tables", "A b/Model/tables/Dir.tmdl"]
+    stored = some(models, 95) + settings
     return {
-        "report_files": [(p, report(p), False, body(p), time()) for p in some(models, 95) + settings]
+        "report_files": [(p, report(p), False, body(p), time()) for p in stored]
         + [(p, report(p), True, None, None) for p in folders],
         "query_files": [query_row(path) for path in some(queries, 90)],
         "upload_files": [(p, encoded(body(p)), time()) for p in some(models, 45)]

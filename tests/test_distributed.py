@@ -69,7 +69,8 @@ def test_adaptive_execution_can_split_a_spread_join_further(spark, hot_rows):
     }
     with settings(spark, NO_BROADCAST | eager):
         assert "skew=true" not in final_plan(hot_rows.join(counts, "key"))
-        assert "skew=true" in final_plan(skew.spread_join(hot_rows, counts, ["key"], by="id", ways=2))
+        spread = skew.spread_join(hot_rows, counts, ["key"], by="id", ways=2)
+        assert "skew=true" in final_plan(spread)
 
 
 def test_running_values_equal_those_of_one_window_per_key(spark):
@@ -105,7 +106,8 @@ def test_long_chains_and_cycles_take_few_passes(spark, passes):
     assert_rows(graphs.chain_ends(edges), [(node, 0, node) for node in range(1, n)])
     longest = [(node, node if node >= 0 else None) for node in range(-5, n)]
     assert_rows(graphs.longest_paths(edges), longest)
-    reached = [(node, 7, node) for node in range(n)] + [(-1, 8, 0), (-2, 8, 2), (-3, 8, 1), (-4, 8, 1)]
+    reached = [(node, 7, node) for node in range(n)]
+    reached += [(-1, 8, 0), (-2, 8, 2), (-3, 8, 1), (-4, 8, 1)]
     assert_rows(graphs.shortest_paths(edges, pairs_frame(spark, [(0, 7), (-1, 8)])), reached)
     assert len(passes) <= 36
 
@@ -148,7 +150,8 @@ def test_similarity_joins_miss_nothing(spark, threshold, block_size):
         if sets[a] & sets[b]
     ]
     pairs = [pair for pair in pairs if pair[2] >= threshold]
-    frame = spark.createDataFrame([(n, list(s)) for n, s in sets.items()], "id int, tokens array<long>")
+    rows = [(n, list(tokens)) for n, tokens in sets.items()]
+    frame = spark.createDataFrame(rows, "id int, tokens array<long>")
     assert_rows(similarity.similar_pairs(frame, threshold, block_size), pairs)
 
     groups = components(sets, [pair[:2] for pair in pairs])

@@ -73,13 +73,13 @@ def test_durations_beat_the_median_and_the_saved_model_needs_no_outcomes(large,
 
 
 def test_every_row_is_scored_even_without_anything_to_learn_from(tables, store):
-    before_all = datetime(2000, 1, 1)
+    too_early = datetime(2000, 1, 1)
     n_runs = tables.runs.distinct().count()
-    done = refreshes.predict_refresh_failure(tables.runs, tables.queries, before_all, store)
+    done = refreshes.predict_refresh_failure(tables.runs, tables.queries, too_early, store)
     assert done.read("predictions").filter("risk BETWEEN 0 AND 1").count() == n_runs
-    done = refreshes.predict_refresh_duration(tables.runs, tables.queries, before_all, store)
+    done = refreshes.predict_refresh_duration(tables.runs, tables.queries, too_early, store)
     assert done.read("predictions").filter("predicted_ms BETWEEN 0 AND 1e15").count() == n_runs
-    done = links.predict_query_links(tables.reviews, tables.queries, tables.files, before_all, store)
+    done = links.predict_query_links(tables.reviews, tables.queries, tables.files, too_early, store)
     assert done.read("scores").filter("score BETWEEN 0 AND 1").count() == tables.reviews.count()
 
 

@@ -3,10 +3,50 @@
 import pytest
 
 from sqlinlay import queries
+from sqlinlay.operators import catalog, sync
 from tests.brute_force.results import EXACT
-from tests.support import assert_rows
+from tests.made_up import model_text
+from tests.support import assert_rows, files_frame, queries_frame
 
 
 @pytest.mark.parametrize("name", EXACT)
 def test_query_matches_brute_force(spark, data_dir, expected, name):
     assert_rows(queries.by_name()[name](spark, data_dir), getattr(expected, name)())
+
+
+def test_a_regular_corpus_gives_the_counts_that_follow_from_its_recipe(spark):
+    """Fifteen made-up reports in three layouts, each with one file of every kind."""
+    models, edits = {}, {}
+    for number in range(15):
+        report = f"R{number}"
+        layout = [f"{report}.SemanticModel/definition", "Model", "SemanticModel"][number % 3]
+        sqls = [f"SELECT a FROM orders WHERE id = {number}{n}" for n in range(7)]
+        sqls[4] += " AND state = '{{state}}'"
+        second_call = model_text(sqls[5] + " LIMIT 1") if number % 5 == 0 else ""
+        kinds = {
+            "Same.tmdl": (model_text(sqls[0]), sqls[0]),
+            "Layout.tmdl": (model_text(sqls[1]), sqls[1].lower().replace(" from", "\nfrom")),
+            "Inline.tmdl": (model_text(sqls[2]), sqls[2] + " LIMIT 5"),
+            "Fenced.tmdl": (model_text(sqls[3], fenced=True), sqls[3] + " LIMIT 5"),
+            "Bound.tmdl": (model_text(sqls[4]), sqls[4] + " LIMIT 5"),
+            "Twin.tmdl": (model_text(sqls[0]), None),
+            "Write.tmdl": (model_text("DELETE FROM orders"), None),
+            "Plain.tmdl": ("table Plain", sqls[0]),
+            "Several.tmdl": (model_text(sqls[5]) + second_call, sqls[5]),
+            "Notes.txt": (model_text(sqls[6]), None),
+        }
+        for name, (body, edit) in kinds.items():
+            models[f"{report}/{layout}/tables/{name}"] = body
+            if edit:
+                edits[f"{report}/queries/{name.lower().replace('.tmdl', '.sql')}"] = edit
+    files = files_frame(spark, models)
+    extracted = catalog.extract_catalog(files)
+    assert (extracted.count(), catalog.name_conflicts(extracted).count()) == (93, 3)
+    statuses = sync.sync_queries(queries_frame(spark, edits), files).groupBy("status").count()
+    assert dict(statuses.collect()) == {
+        "not_syncable": 35,
+        "unmatched": 10,
+        "multi_call": 2,
+        "unchanged": 28,
+        "updated": 30,
+    }

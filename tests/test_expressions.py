@@ -198,8 +198,8 @@ def test_parameters_and_retargeting_on_jumbled_text(spark):
 
 def test_decoding_drops_exactly_the_invalid_bytes(spark):
     # Made-up corruption: stray, cut-off, overlong and surrogate sequences between valid ones.
-    parts = [bytes([byte]) for byte in b"a%rp\x00\x80\xbf\xbd\xc0\xc3\xe0\xed\xa0\xef\xf0\x90\xf4\xff"]
-    parts += [char.encode() for char in "é😀�﻿"]
+    singles = b"a%rp\x00\x80\xbf\xbd\xc0\xc3\xe0\xed\xa0\xef\xf0\x90\xf4\xff"
+    parts = [bytes([byte]) for byte in singles] + [char.encode() for char in "é😀\ufffd\ufeff"]
     rng = random.Random(7)
     contents = [b"".join(rng.choices(parts, k=rng.randint(0, 8))) for _ in range(20000)]
     decoded = text.decode_leniently("value")

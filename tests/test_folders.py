@@ -8,7 +8,8 @@ import pytest
 from sqlinlay.cli import main
 from sqlinlay.plans import folders
 from sqlinlay.sources import tree
-from sqlinlay.sources.store import Draft, Store
+from sqlinlay.sources.storage import Folder
+from sqlinlay.sources.store import Store
 from sqlinlay.sources.tables import UnknownReportError
 from tests.brute_force.text import house_style
 from tests.made_up import model_text
@@ -62,7 +63,7 @@ def test_impossible_names_are_reported_and_nothing_leaves_the_tree(spark, tmp_pa
 
 def test_sync_rewrites_one_file_and_copies_every_other_byte(project, store):
     synced = folders.sync_folder_tree(project, store).tree("reports")
-    rewritten = "﻿" + model_text("\nselect 2\n") + "\n"
+    rewritten = "\ufeff" + model_text("\nselect 2\n") + "\n"
     assert tree_contents(synced) == PROJECT | {f"{TABLES}/_Measures.tmdl": rewritten.encode()}
     assert Path(synced.removeprefix("file:"), "Hollow/Model/tables").is_dir()
     assert tree_contents(project) == PROJECT
@@ -79,7 +80,7 @@ def test_a_named_report_without_a_model_folder_is_its_own_root(project, store):
 
 def test_setup_gives_the_same_tree_after_a_stop(project, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Draft, "manifest", lambda _: 1 / 0)
+        patch.setattr(Folder, "write_text", lambda _: 1 / 0)
         folders.setup_reports(project, store)
     assert not store.latest().tree_names()
 
@@ -89,10 +90,9 @@ def test_setup_gives_the_same_tree_after_a_stop(project, store, monkeypatch):
         "R/queries/measures.sql": b"SELECT 1\n",
         "R/queries/lanes.sql": b"SELECT a\nFROM lanes\n",
     }
-    assert [row.query_path for row in done.read("format_failures").collect()] == [
-        "R/queries/old/bad.sql"
-    ]
-    assert_rows(done.read("counts").filter("scope = 'total'"), [("total", "", 2, 3, 2, 1, 0, 2, 0, 1)])
+    assert_rows(done.read("format_failures").select("query_path"), [("R/queries/old/bad.sql",)])
+    totals = done.read("counts").filter("scope = 'total'")
+    assert_rows(totals, [("total", "", 2, 3, 2, 1, 0, 2, 0, 1)])
 
 
 def test_extract_format_edit_and_sync_from_the_command_line(spark, project, tmp_path, capsys):

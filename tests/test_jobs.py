@@ -159,7 +159,10 @@ def test_sync_examples_and_that_a_second_sync_updates_nothing(spark):
 
 def test_renaming_writes_only_edited_files_and_the_models_they_update(spark, store):
     files = files_frame(spark, {f"R/Model/tables/{n}.m": model_text("SELECT 0") for n in "ab"})
-    sqls = {"R/queries/a.sql": "SELECT 'old.t' FROM OLD.T", "R/queries/b.sql": "SELECT 1 FROM old.t2"}
+    sqls = {
+        "R/queries/a.sql": "SELECT 'old.t' FROM OLD.T",
+        "R/queries/b.sql": "SELECT 1 FROM old.t2",
+    }
     done = edits.rename_source_tables(queries_frame(spark, sqls), files, {"Old.T": "new.T"}, store)
     edited = {"R/queries/a.sql": b"SELECT 'old.t' FROM new.T"}
     assert tree_contents(done.tree("query_files")) == edited
@@ -230,7 +233,7 @@ def test_retargeting_one_report_from_the_command_line(spark, data_dir, store):
     assert b'expression database = "tenant_7" meta' in content
 
 
-@pytest.mark.parametrize("command", ["extract-catalog", "publish", "format-queries", "sync-queries"])
-def test_the_command_line_refuses_an_unknown_report(spark, data_dir, store, capsys, command):
-    assert main([command, data_dir, store.location, "--report", "No Such"], spark) == 1
+@pytest.mark.parametrize("job", ["extract-catalog", "publish", "format-queries", "sync-queries"])
+def test_the_command_line_refuses_an_unknown_report(spark, data_dir, store, capsys, job):
+    assert main([job, data_dir, store.location, "--report", "No Such"], spark) == 1
     assert "unknown report: 'No Such'" in capsys.readouterr().err

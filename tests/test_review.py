@@ -13,6 +13,10 @@ def merge(spark, triples):
     return review.merge_three_ways(frame).collect()
 
 
+def unspaced(sql):
+    return "".join(text.canonical(sql).split())
+
+
 def test_each_diff_is_a_shortest_one(spark, data_dir, expected):
     drifted = {path: pair for path, pair in expected.stored.pairs.items() if pair.drifted}
     rows = editing.drift_line_diff(spark, data_dir).collect()
@@ -40,7 +44,8 @@ def test_edits_in_different_places_merge_in_the_layout_of_the_query_file(spark):
 
 
 def test_only_the_place_that_both_sides_changed_is_marked(spark):
-    [row] = merge(spark, [("SELECT a FROM t LIMIT 1", "SELECT b FROM t LIMIT 1", "SELECT c FROM t")])
+    base, query, model = "SELECT a FROM t LIMIT 1", "SELECT b FROM t LIMIT 1", "SELECT c FROM t"
+    [row] = merge(spark, [(base, query, model)])
     assert (row.status, row.n_conflicts) == ("conflict", 1)
     assert row.merged_sql == "SELECT" + review.CONFLICT_LAYOUT % ("b", "a", "c") + " FROM t\n"
 
@@ -54,7 +59,7 @@ def test_an_edit_on_one_side_or_alike_on_both_comes_through_whole(spark):
         edits += [edit] * 3
     for row, edit in zip(merge(spark, triples), edits):
         assert row.status == "merged"
-        assert "".join(text.canonical(row.merged_sql).split()) == "".join(text.canonical(edit).split())
+        assert unspaced(row.merged_sql) == unspaced(edit)
 
 
 def test_every_conflicting_pair_is_merged_or_marked(spark, data_dir, expected):

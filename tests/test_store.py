@@ -16,7 +16,8 @@ def test_an_interrupted_commit_is_invisible_and_a_rerun_succeeds(spark, store):
     with store.commit() as draft:
         draft.write("numbers", spark.range(2))
     with pytest.raises(KeyboardInterrupt), store.commit() as draft:
-        draft.write_all(numbers=spark.range(5), others=spark.range(1))
+        draft.write("numbers", spark.range(5))
+        draft.write("others", spark.range(1))
         assert_rows(store.latest().read("numbers"), [(0,), (1,)])
         raise KeyboardInterrupt
     assert store.latest().table_names() == ["numbers"]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sqlinlay.cli import STREAMS
-from sqlinlay.sources.store import Draft
+from sqlinlay.sources.storage import Folder
 from sqlinlay.sources.tables import Tables
 from sqlinlay.streaming.runner import StreamJob
 from tests.support import assert_rows
@@ -87,7 +87,7 @@ def test_a_batch_that_stops_before_its_commit_is_redone(
 ):
     job = STREAMS["calls"](Tables(spark, data_dir), store)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Draft, "manifest", lambda _: 1 / 0)
+        patch.setattr(Folder, "write_text", lambda _: 1 / 0)
         job.catch_up()
     assert not store.latest().table_names()
     assert_rows(job.catch_up().read("calls"), expected.stream_call_index())
