@@ -35,8 +35,9 @@ def parameters(text: ColumnOrName) -> Column:
 
 
 def values(text: ColumnOrName) -> Column:
-    """The parameters as a map from name to value."""
-    return F.map_from_entries(F.transform(parameters(text), lambda p: F.struct(p["name"], p.value)))
+    """The parameters as a map from name to value; empty for null text."""
+    entries = F.transform(parameters(text), lambda each: F.struct(each["name"], each.value))
+    return F.map_from_entries(F.coalesce(entries, F.array()))
 
 
 @built_once

@@ -148,7 +148,7 @@ def awkward_tables(seed):
         return number, report(path), path, *where, outcome, duration, time(), time()
 
     def target_row(number):
-        name = pick(["A", "A", "Twins", "Twins", "Top.SemanticModel", "Loose", "a", " ", None])
+        name = pick(["A", "A", "Twins", "Top.SemanticModel", "Locked", "Loose", "a", " ", None])
         url = pick(["host", "host", 'x"$1\\', 'a\nexpression database = "b"', "\xa0", None])
         env, db_name = pick(["DEV", "../up"]), pick(["db", "db ", ""])
         return number, name, env, url, db_name, pick([time(), None])
@@ -158,9 +158,14 @@ def awkward_tables(seed):
         return rows + rng.sample(rows, n // 5)
 
     folders = ["A", "Empty/E.SemanticModel", "Hollow/Model/tables", "A b/Model/tables/Dir.tmdl"]
+    locked = {
+        "Locked/L.SemanticModel/definition/expressions.tmdl": None,
+        "Locked/L.SemanticModel/t.m": model_text("SELECT {{p}}"),
+    }
     stored = some(models, 95) + settings
     return {
         "report_files": [(p, report(p), False, body(p), time()) for p in stored]
+        + [(p, report(p), False, content, None) for p, content in locked.items()]
         + [(p, report(p), True, None, None) for p in folders],
         "query_files": [query_row(path) for path in some(queries, 90)],
         "upload_files": [(p, encoded(body(p)), time()) for p in some(models, 45)]
