@@ -11,7 +11,7 @@ from fractions import Fraction
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import with_fields
@@ -76,23 +76,21 @@ def _postings(sets: DataFrame, least: Fraction) -> tuple[DataFrame, int]:
     ``remaining`` counts a set's tokens from this one on. All postings probe the index; only the
     ``indexed`` ones, a shorter prefix that suffices for the smaller set of a pair, are in it.
     """
-    members = sets.select("id", F.explode("tokens").alias("token"))
-    ranked = (
-        with_group_values(members, ["token"], by="id", frequency=F.count("*"))
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("size"),
-            F.sort_array(F.collect_list(F.struct("frequency", "token"))).alias("ranked"),
-            *(F.bit_xor(_bit(word)).alias(f"bits{word}") for word in range(BITMAP_WORDS)),
-        )
+    members = sets.withColumn("size", F.size("tokens")).select(
+        "id", "size", F.explode("tokens").alias("token")
+    )
+    bitmaps = members.groupBy("id").agg(
+        *(F.bit_xor(_bit(word)).alias(f"bits{word}") for word in range(BITMAP_WORDS))
     )
+    rarest_first = Window.partitionBy("id").orderBy("frequency", "token")
     remaining, size = F.col("remaining"), F.col("size")
     prefixes = materialize(
-        ranked.select("*", F.posexplode("ranked").alias("position", "entry"))
-        .withColumns({"token": F.col("entry.token"), "remaining": size - F.col("position")})
-        .filter((F.col("entry.frequency") > 1) & _at_least(remaining, least, size))
+        with_group_values(members, ["token"], by="id", frequency=F.count("*"))
+        .withColumn("remaining", size + 1 - F.row_number().over(rarest_first))
+        .filter((F.col("frequency") > 1) & _at_least(remaining, least, size))
         .withColumn("indexed", _at_least(remaining, 2 * least / (1 + least), size))
-        .drop("ranked", "position", "entry")
+        .drop("frequency")
+        .join(bitmaps, "id")
     )
     counted = with_group_values(
         prefixes,

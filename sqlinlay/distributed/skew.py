@@ -1,14 +1,20 @@
-"""Joins for keys that may hold a large share of all rows, such as one enormous report."""
+"""Joins for keys that may hold a large share of all rows, such as one enormous report.
+
+Rows are salted with the hash of a column ``by`` that tells them apart, which divides each key among
+several tasks. Salting also gives both sides of the join a shuffle of their own. Adaptive execution
+needs that to split whatever is still too large: it cannot if one side was just grouped by the key.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALT = "_salt"
-
 LOOKUP_WAYS = 8
-GROUP_WAYS = 1024
+
+# A group notes the salts that its rows have as the bits of one long, in this column.
+SALTS = "_salts"
+GROUP_WAYS = 64
 
 
 def spread_join(
@@ -20,18 +26,8 @@ def spread_join(
     by: str,
     ways: int = LOOKUP_WAYS,
 ) -> DataFrame:
-    """Join ``rows`` to a smaller table, dividing each key's rows among several tasks.
-
-    Rows are salted with the hash of their column ``by``, and ``lookup`` is repeated once per salt.
-    Both sides then have a shuffle of their own, which adaptive execution needs to split further
-    what is still too large: it cannot do so when one side was just grouped by the join key.
-    """
-    salts = F.explode(F.sequence(F.lit(0), F.lit(ways - 1)))
-    return (
-        rows.withColumn(_SALT, _salt(by, ways))
-        .join(lookup.withColumn(_SALT, salts), [*on, _SALT], how)
-        .drop(_SALT)
-    )
+    """Join ``rows`` to a table that is repeated once per salt, so a large one wants few ways."""
+    return _join_by_salt(rows, _with_each_salt(lookup, ways), on, how, _salt(by, ways))
 
 
 def rows_in_groups(rows: DataFrame, groups: DataFrame, *, by: str) -> DataFrame:
@@ -44,14 +40,24 @@ def with_group_values(
 ) -> DataFrame:
     """Give each row aggregates of its group, which a window would do in one task per group.
 
-    A group's values are sent only to the salts that its rows have, so small groups cost nothing
-    extra. ``rows`` is read twice, and rows with a null key get null values.
+    ``rows`` is read twice, and rows with a null key get null values.
     """
-    salted = rows.withColumn(_SALT, _salt(by, GROUP_WAYS))
+    return join_groups(rows, salted_groups(rows, keys, by=by, **aggregates), keys, by=by)
+
+
+def salted_groups(
+    rows: DataFrame, keys: Sequence[str], *, by: str, **aggregates: Column
+) -> DataFrame:
+    """One row per group, with its aggregates and the :data:`SALTS` for :func:`join_groups`."""
+    salts = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt(by, GROUP_WAYS)))
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    groups = salted.groupBy(*keys).agg(F.collect_set(_SALT).alias(_SALT), *named)
-    per_salt = groups.withColumn(_SALT, F.explode(_SALT))
-    return salted.join(per_salt, [*keys, _SALT], "left").drop(_SALT)
+    return rows.groupBy(*keys).agg(salts.alias(SALTS), *named)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], *, by: str) -> DataFrame:
+    """Left-join rows to their groups. A group is repeated only for the salts that its rows have."""
+    copies = _with_each_salt(groups, GROUP_WAYS).filter(F.bit_get(SALTS, "_salt") == 1)
+    return _join_by_salt(rows, copies.drop(SALTS), keys, "left", _salt(by, GROUP_WAYS))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -63,3 +69,13 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def _salt(by: str, ways: int) -> Column:
     return F.pmod(F.xxhash64(by), F.lit(ways)).cast("int")
+
+
+def _with_each_salt(table: DataFrame, ways: int) -> DataFrame:
+    return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+
+
+def _join_by_salt(
+    rows: DataFrame, copies: DataFrame, on: Sequence[str], how: str, salt: Column
+) -> DataFrame:
+    return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")

@@ -41,21 +41,24 @@ def column_lineage(catalog: DataFrame) -> DataFrame:
     ``position`` counts the select items from 1. A column that is computed from no other, such as
     a constant or ``count(*)``, has one row with a null ``source``.
     """
+    catalog = materialize(catalog.select("root", "fingerprint", "sql_text"))
     feeds = materialize(_feeds(materialize(_items(_placed(_tokens(catalog))))))
     output = ["query", "position", "output_column"]
     has_source = F.col("source").isNotNull()
-    return (
+    per_text = (
         _traced(feeds)
         .groupBy(*output, "source", F.when(has_source, F.col("column")).alias("source_column"))
         .agg(F.bool_or("certain").alias("certain"))
         .withColumn("is_fed", F.bool_or(has_source).over(Window.partitionBy(*output)))
         .filter(has_source | ~F.col("is_fed"))
-        .select("query.*", "position", "output_column", "source", "source_column", "certain")
+        .drop("is_fed")
+        .withColumnRenamed("query", "fingerprint")
     )
+    return catalog.join(per_text, "fingerprint").select("root", *per_text.columns)
 
 
 def _tokens(catalog: DataFrame) -> DataFrame:
-    """Each query's tokens, with their position ``at``, their neighbours and their ``depth``.
+    """The tokens of each distinct text, with their position ``at``, neighbours and ``depth``.
 
     On a parenthesis, ``holds`` says what the pair encloses: a ``block``, one ``branch`` of a set
     operation, or a mere ``value``.
@@ -69,7 +72,8 @@ def _tokens(catalog: DataFrame) -> DataFrame:
         .otherwise("block")
     )
     return (
-        catalog.select(F.struct("root", "fingerprint").alias("query"), "sql_text")
+        catalog.select(F.col("fingerprint").alias("query"), "sql_text")
+        .distinct()
         .repartition(task_count(catalog.sparkSession), "query")
         .select("query", F.posexplode(words).alias("at", "token"))
         .withColumns(

@@ -8,7 +8,7 @@ any path beneath one shows that it exists.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sqlinlay.distributed.skew import rows_in_groups, spread_join
+from sqlinlay.distributed.skew import SALTS, join_groups, rows_in_groups, salted_groups
 from sqlinlay.functions import paths
 
 
@@ -83,17 +83,17 @@ def with_folders_above(
     so the rows themselves are joined once and never multiplied. Where ``rows`` is costly to
     compute, ``listing`` may be any cheaper table that has all of its paths.
     """
-    listing = rows if listing is None else listing
-    parents = listing.select(paths.parent("path").alias("_parent")).distinct()
+    parent = paths.parent("path")
+    listed = (rows if listing is None else listing).withColumn("_parent", parent)
     chain = F.array_append(paths.ancestors("_parent"), F.col("_parent"))
-    steps = parents.withColumn("folder", F.explode(chain))
+    steps = salted_groups(listed, ["_parent"], by="path").withColumn("folder", F.explode(chain))
     above = (
         rows_in_groups(steps, folders.toDF("folder"), by="_parent")
-        .groupBy("_parent")
+        .groupBy("_parent", SALTS)
         .agg(F.sort_array(F.collect_set("folder")).alias("above"))
     )
-    placed = rows.withColumn("_parent", paths.parent("path"))
-    return spread_join(placed, above, ["_parent"], "left", by="path").drop("_parent")
+    placed = join_groups(rows.withColumn("_parent", parent), above, ["_parent"], by="path")
+    return placed.drop("_parent")
 
 
 def _markers(files: DataFrame) -> DataFrame:

@@ -17,21 +17,13 @@ MIN_SIMILARITY = 0.8
 
 def shared_queries(catalog: DataFrame) -> DataFrame:
     """The canonical forms that two or more reports embed: candidates for one shared view."""
-    spellings = (
-        _with_form(catalog)
-        .groupBy("canon_md5", "report", "fingerprint")
-        .agg(
-            F.first("canon_sql").alias("canon_sql"),
-            F.count("*").alias("n_queries"),
-            paths.first_path("path").alias("path"),
-        )
-    )
     return (
-        spellings.groupBy("canon_md5")
+        _with_form(catalog)
+        .groupBy("canon_md5")
         .agg(
-            F.first("canon_sql", ignorenulls=True).alias("canon_sql"),
+            F.min("canon_sql").alias("canon_sql"),
             F.count_distinct("report").alias("n_reports"),
-            F.sum("n_queries").alias("n_queries"),
+            F.count("*").alias("n_queries"),
             F.count_distinct("fingerprint").alias("n_spellings"),
             paths.first_path("path").alias("first_path"),
         )
@@ -74,7 +66,14 @@ def report_families(catalog: DataFrame) -> DataFrame:
 
 def near_duplicate_queries(catalog: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """All pairs of canonical forms whose three-token shingles mostly agree."""
-    return similar_pairs(_shingled_forms(catalog), threshold).toDF("md5_a", "md5_b", "similarity")
+    forms = _shingled_forms(catalog)
+    md5s = forms.select("id", "canon_md5")
+    return (
+        similar_pairs(forms, threshold)
+        .join(md5s.toDF("id_a", "a"), "id_a")
+        .join(md5s.toDF("id_b", "b"), "id_b")
+        .select(F.least("a", "b").alias("md5_a"), F.greatest("a", "b").alias("md5_b"), "similarity")
+    )
 
 
 def near_duplicate_groups(catalog: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
@@ -84,10 +83,10 @@ def near_duplicate_groups(catalog: DataFrame, threshold: float = MIN_SIMILARITY)
         _with_component(forms.drop("tokens"), "id", similar_groups(forms, threshold)),
         ["component"],
         by="id",
-        standard_md5=F.min_by("id", F.struct(-F.col("n_queries"), "id")),
+        standard_md5=F.min_by("canon_md5", F.struct(-F.col("n_queries"), "canon_md5")),
         group_size=F.count("*"),
     )
-    return groups.select(F.col("id").alias("canon_md5"), "n_queries", "standard_md5", "group_size")
+    return groups.select("canon_md5", "n_queries", "standard_md5", "group_size")
 
 
 def frequent_sql_lines(queries: DataFrame, share: float = 0.005, min_length: int = 20) -> DataFrame:
@@ -111,11 +110,18 @@ def _with_form(catalog: DataFrame) -> DataFrame:
 
 
 def _shingled_forms(catalog: DataFrame) -> DataFrame:
-    """``(id, n_queries, tokens)`` per form, so that exact copies are compared only once."""
-    forms = _with_form(catalog).groupBy(F.col("canon_md5").alias("id"))
-    counted = forms.agg(F.count("*").alias("n_queries"), F.first("canon_sql").alias("canon_sql"))
-    tokens = sql_text.shingles("canon_sql").alias("tokens")
-    return materialize(counted.select("id", "n_queries", tokens))
+    """One set per form, so that exact copies are compared only once. Writing it fixes the ids."""
+    return materialize(
+        _with_form(catalog)
+        .groupBy("canon_md5")
+        .agg(F.count("*").alias("n_queries"), F.first("canon_sql").alias("canon_sql"))
+        .select(
+            F.monotonically_increasing_id().alias("id"),
+            "canon_md5",
+            "n_queries",
+            sql_text.shingles("canon_sql").alias("tokens"),
+        )
+    )
 
 
 def _with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
