@@ -10,10 +10,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sqlinlay.distributed.skew import with_group_values
 from sqlinlay.sources.scratch import materialize, materialize_and_measure
 
 JUMPS_PER_PASS = 3
 
+# A path search holds no more open routes than the graph has edges, or than this if it has fewer.
+SPARE_ROUTES = 1_000_000
+
 # Lengths keep doubling on a cycle. They stop here, far above that of any real path.
 _ENDLESS = 2**60
 
@@ -72,71 +76,78 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
-    """``(node, steps)``: the longest path from each node that has an edge ``(node, target)``.
+    """``(node, steps)``: the longest path from each node along edges ``(node, target)``.
 
     ``steps`` is null where a cycle can be reached.
     """
-    edges = edges.toDF("node", "target")
-    stops = edges.select(F.col("target").alias("node"), F.lit(None).alias("target"))
-    n_open = None
-    for routes, measured in _lengthened_routes(edges, stops, F.max):
-        if measured["n_open"] in (0, n_open):
-            steps = F.when(F.bool_and("closed"), F.max("steps")).alias("steps")
-            return routes.groupBy("node").agg(steps)
-        n_open = measured["n_open"]
+    stops = edges.toDF("node", "target").select("target", F.lit(None))
+    # Each pass settles some node, until only those on or behind a cycle are left.
+    n_unsettled = F.count_distinct(F.when(~F.col("closed"), F.col("node")))
+    routes = _best_routes(edges, stops, F.max, progress=n_unsettled)
+    return routes.groupBy("node").agg(F.when(F.bool_and("closed"), F.max("steps")).alias("steps"))
 
 
 def shortest_paths(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """``(node, goal, steps)`` for each goal that a node reaches along edges ``(node, target)``.
 
-    ``goals`` is ``(node, goal)``: a label, of the nodes' type, and the node where it is found.
+    ``goals`` is ``(node, goal)``: where a goal is found, and its label, of the nodes' type.
     """
-    known = None
-    for routes, measured in _lengthened_routes(edges, goals, F.min):
-        if not measured["n_open"] or known == (measured["n_closed"], measured["closed_steps"]):
-            return routes.filter("closed").select("node", F.col("target").alias("goal"), "steps")
-        known = measured["n_closed"], measured["closed_steps"]
+    known = F.struct(F.count_if("closed"), F.sum(F.when(F.col("closed"), F.col("steps"))))
+    routes = _best_routes(edges, goals, F.min, progress=known)
+    return routes.filter("closed").select("node", F.col("target").alias("goal"), "steps")
 
 
-def _lengthened_routes(
-    edges: DataFrame, stops: DataFrame, best: Callable[[str], Column]
-) -> Iterator[tuple[DataFrame, dict]]:
-    """Ever more complete tables of the best routes ``(node, target, steps, closed)``.
+def _best_routes(
+    edges: DataFrame, stops: DataFrame, best: Callable[[str], Column], progress: Column
+) -> DataFrame:
+    """Routes ``(node, target, steps, closed)``, lengthened until ``progress`` stands still.
 
-    A closed route has arrived at one of ``stops``. An open one goes on from ``target``: each pass
-    joins it to that node's closed routes, and moves it past the node unless the way forks there.
-    Open routes therefore never grow in number, as they would in a transitive closure.
+    A closed route has arrived at one of ``stops``; an open one goes on from its ``target``.
     """
-    routes = materialize(
+    n_open = F.count_if(~F.col("closed"))
+    routes, measured = materialize_and_measure(
         edges.toDF("node", "target")
         .select("*", _steps(1), F.lit(False).alias("closed"))
         .union(stops.select("*", _steps(0), F.lit(True)))
-        .distinct()
+        .distinct(),
+        n_open=n_open,
+        progress=progress,
     )
-    while True:
-        closed, unfinished = routes.filter("closed"), routes.filter(~F.col("closed"))
-        forks = F.count("*") > 1
-        onward = unfinished.groupBy("node").agg(
-            F.when(forks, F.col("node")).otherwise(F.first("target")),
-            F.when(forks, 0).otherwise(F.first("steps")),
-            F.lit(False),
-        )
-        continuations = closed.union(onward).toDF("target", "next_target", "next_steps", "closed")
-        extended = (
-            unfinished.drop("closed")
-            .join(continuations, "target")
-            .select("node", "next_target", _steps(F.col("steps") + F.col("next_steps")), "closed")
-        )
-        routes, measured = materialize_and_measure(
-            closed.union(extended)
-            .groupBy("node", "target", "closed")
-            .agg(best("steps").alias("steps"))
-            .select(routes.columns),
-            n_open=F.count_if(~F.col("closed")),
-            n_closed=F.count_if("closed"),
-            closed_steps=F.sum(F.when(F.col("closed"), F.col("steps"))),
+    room, earlier = max(measured["n_open"], SPARE_ROUTES), None
+    while measured["n_open"] and measured["progress"] != earlier:
+        earlier = measured["progress"]
+        longer = _lengthened(routes, best, widest_fork=room // measured["n_open"])
+        routes, measured = materialize_and_measure(longer, n_open=n_open, progress=progress)
+    return routes
+
+
+def _lengthened(routes: DataFrame, best: Callable[[str], Column], widest_fork: int) -> DataFrame:
+    """Continue each open route with the routes of its target.
+
+    At a target with more than ``widest_fork`` open routes it takes just the closed ones and waits
+    for the rest. That bounds the open routes, which in a transitive closure would be all pairs.
+    """
+    closed, unfinished = routes.filter("closed"), routes.filter(~F.col("closed"))
+    waits = F.col("n_open") > widest_fork
+    forks = {"n_open": F.count("*"), "one": F.min("target")}
+    onward = (
+        with_group_values(unfinished, ["node"], by="target", **forks)
+        .filter(~waits | (F.col("target") == F.col("one")))
+        .select(
+            "node",
+            F.when(waits, F.col("node")).otherwise(F.col("target")),
+            F.when(waits, 0).otherwise(F.col("steps")),
+            "closed",
         )
-        yield routes, measured
+    )
+    continuations = closed.union(onward).toDF("target", "next_target", "next_steps", "closed")
+    extended = (
+        unfinished.drop("closed")
+        .join(continuations, "target")
+        .select("node", "next_target", _steps(F.col("steps") + F.col("next_steps")), "closed")
+    )
+    merged = closed.union(extended).groupBy("node", "target", "closed")
+    return merged.agg(best("steps").alias("steps")).select(routes.columns)
 
 
 def _steps(count: Column | int) -> Column:

@@ -42,7 +42,8 @@ def fit(documents: DataFrame, n_clusters: int = N_CLUSTERS) -> PipelineModel:
         HashingTF(inputCol="terms", outputCol="present", numFeatures=N_FEATURES, binary=True),
         IDF(inputCol="present", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=n_clusters, seed=SEED, maxIter=50, tol=1e-3),
+        # The block solver fails when there are fewer distinct vectors than clusters.
+        KMeans(k=n_clusters, seed=SEED, maxIter=50, tol=1e-3, solver="row"),
     ]
     return Pipeline(stages=stages).fit(training)
 

@@ -162,7 +162,7 @@ def awkward_tables(seed):
         "Locked/L.SemanticModel/definition/expressions.tmdl": None,
         "Locked/L.SemanticModel/t.m": model_text("SELECT {{p}}"),
     }
-    stored = some(models, 95) + settings
+    stored = some(models - set(settings), 95) + settings
     return {
         "report_files": [(p, report(p), False, body(p), time()) for p in stored]
         + [(p, report(p), False, content, None) for p, content in locked.items()]

@@ -112,7 +112,9 @@ def test_long_chains_and_cycles_take_few_passes(spark, passes):
     assert len(passes) <= 36
 
 
-def test_paths_in_a_graph_that_forks(spark):
+@pytest.mark.parametrize("spare_routes", [0, 10_000])
+def test_paths_in_a_graph_that_forks(spark, monkeypatch, spare_routes):
+    monkeypatch.setattr(graphs, "SPARE_ROUTES", spare_routes)
     rng = random.Random(4)
     edges = {(node, rng.randrange(node)) for node in range(1, 80) for _ in range(rng.randint(1, 3))}
     longest, shortest = {0: 0}, {0: 0}

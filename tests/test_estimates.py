@@ -14,7 +14,7 @@ from sqlinlay.queries.predictions import CUTOFF
 from sqlinlay.sources.tables import Tables
 from tests.brute_force.corpus import grouped
 from tests.brute_force.results import durations
-from tests.support import assert_rows
+from tests.support import assert_rows, queries_frame
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +109,13 @@ def test_clusters_are_tight_by_exact_term_weights(spark, samples, store):
     assert_rows(again.select("query_path", "cluster"), cluster_of.items())
 
 
+@pytest.mark.parametrize("sqls", [[None, "1 + 1"], ["SELECT a", "select  A, a", ""]])
+def test_clustering_takes_fewer_texts_than_clusters(spark, store, sqls):
+    queries = queries_frame(spark, {f"R/queries/{n}.sql": sql for n, sql in enumerate(sqls)})
+    assigned = subjects.cluster_queries(queries, store).read("assignments").select("cluster")
+    assert_rows(assigned, [(0 if "a" in (sql or "") else None,) for sql in sqls])
+
+
 def test_quantiles_are_durations_near_their_rank(spark, data_dir, expected):
     groups = grouped(expected.rows("refresh_runs"), lambda run: (run.report, run.env))
     rows = history.refresh_duration_quantiles(spark, data_dir).collect()
