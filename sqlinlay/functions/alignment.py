@@ -2,7 +2,8 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, takewhile
+from operator import eq
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -22,9 +23,23 @@ def partners(old: ColumnOrName, new: ColumnOrName) -> Column:
 
 
 def align(old: Sequence, new: Sequence, offset: int = 0) -> list[int | None]:
-    """:func:`partners` for one pair, by Hirschberg's halving, which needs no table of all cells."""
-    if old == new:
-        return list(range(offset, offset + len(new)))
+    """:func:`partners` for one pair of lists."""
+    n_first = _n_alike(old, new)
+    n_last = _n_alike(old[n_first:][::-1], new[n_first:][::-1])
+    old_end, new_end = len(old) - n_last, len(new) - n_last
+    return [
+        *range(offset, offset + n_first),
+        *_align_halves(old[n_first:old_end], new[n_first:new_end], offset + n_first),
+        *range(offset + new_end, offset + len(new)),
+    ]
+
+
+def _n_alike(old: Sequence, new: Sequence) -> int:
+    return sum(takewhile(bool, map(eq, old, new)))
+
+
+def _align_halves(old: Sequence, new: Sequence, offset: int) -> list[int | None]:
+    """Hirschberg's method, which needs no table of all pairs of elements."""
     if len(old) <= 1 or not new:
         return [offset + new.index(item) if item in new else None for item in old]
     head, tail = old[: len(old) // 2], old[len(old) // 2 :]

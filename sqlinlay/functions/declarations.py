@@ -3,7 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sqlinlay.functions.text import ColumnOrName, built_once, find_all, let, record, substitute
+from sqlinlay.functions.text import (
+    ColumnOrName,
+    built_once,
+    find_all,
+    let,
+    occurrences,
+    record,
+    substitute,
+)
 
 # The parameters that say where a model connects to.
 URL = "url"
@@ -20,17 +28,15 @@ def parameters(text: ColumnOrName) -> Column:
     """
     declaration = f"{_head('([A-Za-z0-9_]++)')}({_LITERAL})?"
 
-    def summary(found: Column, name: Column) -> Column:
-        literal = F.element_at(found.literals, F.array_position(found.names, name).cast("int"))
+    def summary(found: Column, named: Column) -> Column:
+        first = F.array_position(found.names, named.value).cast("int")
+        literal = F.element_at(found.literals, first)
         content = substitute(F.regexp_extract(literal, '(?s)"(.*)"', 1), {'""': '"'})
-        n_declared = F.size(found.names) - F.size(F.array_remove(found.names, name))
-        return record(
-            name=name, value=F.when(literal != "", content), n_declared=n_declared.cast("long")
-        )
+        return record(name=named.value, value=F.when(literal != "", content), n_declared=named.n)
 
     return let(
         record(names=find_all(text, declaration, 1), literals=find_all(text, declaration, 2)),
-        lambda found: F.transform(F.array_distinct(found.names), lambda n: summary(found, n)),
+        lambda found: F.transform(occurrences(found.names), lambda named: summary(found, named)),
     )
 
 

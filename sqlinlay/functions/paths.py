@@ -40,12 +40,14 @@ def child(folder: ColumnOrName, name: Column) -> Column:
     return F.concat_ws("/", F.nullif(folder, F.lit("")), name)
 
 
+def prefix(path: ColumnOrName, depth: Column) -> Column:
+    """The first ``depth`` components."""
+    return F.call_function("substring_index", column(path), F.lit("/"), depth)
+
+
 def ancestors(path: ColumnOrName) -> Column:
     """Every folder above the path, from the empty top level down to its parent."""
-    return F.transform(
-        components(path),
-        lambda _, depth: F.call_function("substring_index", column(path), F.lit("/"), depth),
-    )
+    return F.transform(components(path), lambda _, depth: prefix(path, depth))
 
 
 def components(path: ColumnOrName) -> Column:

@@ -52,13 +52,15 @@ def count_where(array: Column, condition: Callable[[Column], Column]) -> Column:
 
 
 def occurrences(array: ColumnOrName) -> Column:
-    """One ``(value, count)`` per distinct element."""
+    """One ``(value, n)`` per distinct element."""
 
-    def counted(elements: Column, value: Column) -> Column:
-        count = F.size(elements) - F.size(F.array_remove(elements, value))
-        return record(value=value, count=count.cast("long"))
+    def counted(items: Column) -> Column:
+        def n_equal(value: Column) -> Column:
+            return (F.size(items) - F.size(F.array_remove(items, value))).cast("long")
 
-    return let(array, lambda all_: F.transform(F.array_distinct(all_), lambda v: counted(all_, v)))
+        return F.transform(F.array_distinct(items), lambda v: record(value=v, n=n_equal(v)))
+
+    return let(array, counted)
 
 
 def find_all(text: ColumnOrName, pattern: str, group: int = 0) -> Column:

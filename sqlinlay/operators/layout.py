@@ -5,7 +5,7 @@ A root is a folder whose name ends in ``.SemanticModel`` (layout ``named``), or
 any path beneath one shows that it exists.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.skew import SALTS, join_groups, rows_in_groups, salted_groups
@@ -98,25 +98,18 @@ def with_folders_above(
 
 def _markers(files: DataFrame) -> DataFrame:
     """``(holder, entry, is_folder, kind)`` for each path component that marks a model."""
-
-    def prefix(extra: int) -> Column:
-        return F.call_function("substring_index", F.col("path"), F.lit("/"), F.col("depth") + extra)
-
-    name = F.col("name")
+    depth, name = F.col("depth"), F.col("name")
     outer, inner = paths.TABLES_FOLDER.split("/")
+    holder, entry, below = (paths.prefix("path", depth + extra) for extra in range(3))
     kind = (
         F.when(name.endswith(paths.NAMED_MODEL_SUFFIX), "named")
         .when(name == paths.PLAIN_MODEL_FOLDER, "plain")
-        .when((name == outer) & (prefix(2) == F.concat(prefix(1), F.lit(f"/{inner}"))), "tables")
+        .when((name == outer) & (below == paths.child(entry, F.lit(inner))), "tables")
     )
     steps = F.posexplode(paths.components("path")).alias("depth", "name")
     return (
         files.select("path", "is_dir", steps)
-        .select(
-            prefix(0).alias("holder"),
-            prefix(1).alias("entry"),
-            (F.col("is_dir") | (prefix(1) != F.col("path"))).alias("is_folder"),
-            kind.alias("kind"),
-        )
-        .filter(F.col("kind").isNotNull())
+        .select(holder, entry, F.col("is_dir") | (entry != F.col("path")), kind)
+        .toDF("holder", "entry", "is_folder", "kind")
+        .dropna(subset="kind")
     )

@@ -14,6 +14,7 @@ from sqlinlay.functions.text import record
 from sqlinlay.operators.calls import files_with_calls
 from sqlinlay.operators.layout import model_files
 from sqlinlay.operators.matching import link_queries
+from sqlinlay.sources.scratch import materialize
 
 OUTCOME_COLUMNS = ("query_path", "report", "report_dir", "path", "status", "new_text")
 
@@ -29,7 +30,7 @@ def sync_links(links: DataFrame, queries: DataFrame, files: DataFrame) -> DataFr
     Of several readable query files aimed at one model file, the greatest path wins.
     """
     ranked = with_group_values(links, ["path"], by="query_path", winner=F.max("query_path"))
-    judged = ranked.withColumn(
+    decided = ranked.withColumn(
         "status",
         F.when(~F.col("syncable"), "not_syncable")
         .when(F.col("query_form").isNull(), "unreadable")
@@ -39,8 +40,8 @@ def sync_links(links: DataFrame, queries: DataFrame, files: DataFrame) -> DataFr
         .when(F.col("query_path") != F.col("winner"), "superseded")
         .when(F.col("query_form") == F.col("model_form"), "unchanged"),
     )
-    settled = judged.filter(F.col("status").isNotNull()).withColumn("new_text", F.lit(None))
-    drifted = judged.filter(F.col("status").isNull()).drop("status")
+    settled = decided.filter(F.col("status").isNotNull()).withColumn("new_text", F.lit(None))
+    drifted = decided.filter(F.col("status").isNull()).drop("status")
 
     differs = F.col("patched") != F.col("text")
     verdict = record(
@@ -85,10 +86,15 @@ def drifted_links(links: DataFrame) -> DataFrame:
 
 
 def with_texts(links: DataFrame, queries: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the query's ``sql_text``, the model's ``text`` and its only ``call`` to links."""
-    edited = links.join(queries.select("query_path", "sql_text"), "query_path")
-    models = files_with_calls(files).select("path", "text")
-    return models.join(edited, "path").withColumn("call", formula.only_call("text"))
+    """Add the query's ``sql_text``, the model's ``text`` and its only ``call`` to some links.
+
+    The links are written first, so that Spark knows their true size. When they are few, as after
+    an ordinary day's edits, both tables of text are filtered as they are read and not shuffled.
+    """
+    links = materialize(links)
+    models = files_with_calls(files).select("path", "text").join(links, "path")
+    edited = queries.select("query_path", "sql_text").join(links, "query_path", "left_semi")
+    return with_fields(models, record(call=formula.only_call("text"))).join(edited, "query_path")
 
 
 def detect_drift(queries: DataFrame, files: DataFrame) -> DataFrame:

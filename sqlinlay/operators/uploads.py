@@ -27,19 +27,18 @@ def failed_transfers(uploads: DataFrame) -> DataFrame:
 
 
 def as_report_files(raw: DataFrame) -> DataFrame:
-    """Raw files as report files. Only model files get a ``text``; the rest show the layout.
+    """Add the columns of report files. Only model files get a ``text``; the rest show layout.
 
     Invalid bytes are dropped and counted in ``n_dropped``, and line ends become LF.
     """
     decoded = F.when(paths.has_model_suffix("path"), decode_leniently("content"))
-    return raw.withColumn("decoded", decoded).select(
-        "path",
-        paths.report_of("path").alias("report"),
-        "is_dir",
-        unix_newlines("decoded").alias("text"),
-        F.length("content").cast("long").alias("n_bytes"),
-        (F.length("content") - F.octet_length("decoded")).cast("long").alias("n_dropped"),
-    )
+    described = {
+        "report": paths.report_of("path"),
+        "text": unix_newlines("decoded"),
+        "n_bytes": F.length("content"),
+        "n_dropped": F.length("content") - F.octet_length("decoded"),
+    }
+    return raw.withColumn("decoded", decoded).withColumns(described).drop("decoded")
 
 
 def as_query_files(raw: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def extract_named_reports(names: DataFrame | str, files: DataFrame, store: Store
         names = files
     with store.commit() as draft:
         reports = materialize(catalog.look_up_reports(names, files))
-        chosen = materialize(catalog.files_of_reports(reports, files))
+        chosen = catalog.files_of_reports(reports, files)
         extracted = record_catalog(draft, chosen, reports.filter("found").select("report"))
         file_names = extracted.groupBy("report", "report_dir", "query_file").count()
         counts = tally(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sqlinlay.functions import paths
 from sqlinlay.functions.text import unix_newlines
@@ -12,6 +13,14 @@ from sqlinlay.sources import tree
 from sqlinlay.sources.scratch import materialize
 from sqlinlay.sources.store import Draft, Store, Version
 
+MODEL_FILES_SCHEMA = (
+    "path string, report string, is_dir boolean, text string, n_bytes bigint, n_dropped bigint"
+)
+QUERY_FILES_SCHEMA = (
+    "query_path string, report string, report_dir string, query_file string, direct boolean, "
+    "sql_text string"
+)
+
 
 def unpack_uploads(uploaded: DataFrame, store: Store) -> Version:
     """Write the files of a drop table whose transfer worked as the tree ``reports``."""
@@ -22,18 +31,19 @@ def unpack_uploads(uploaded: DataFrame, store: Store) -> Version:
 
 def scan_model_files(folder: str, store: Store, report: str | None = None) -> Version:
     """Land the model files beneath a folder as the table ``model_files``."""
-    entries = layout.model_files(tree.list_entries(store.spark, folder, report))
     with store.commit() as draft:
-        draft.write("model_files", uploads.as_report_files(tree.read_files(entries, folder)))
+        entries = layout.model_files(tree.list_entries(store.spark, folder, report))
+        models = uploads.as_report_files(tree.read_files(entries, folder))
+        draft.write("model_files", models.to(StructType.fromDDL(MODEL_FILES_SCHEMA)))
     return draft
 
 
 def scan_query_files(folder: str, store: Store, report: str | None = None) -> Version:
     """Land the query files beneath a folder as ``query_files``, and list the ``undecodable``."""
-    entries = tree.list_entries(store.spark, folder, report).filter(paths.is_query_file("path"))
     with store.commit() as draft:
-        raw = tree.read_files(entries, folder)
-        queries = draft.write("query_files", uploads.as_query_files(raw))
+        entries = tree.list_entries(store.spark, folder, report).filter(paths.is_query_file("path"))
+        queries = uploads.as_query_files(tree.read_files(entries, folder))
+        queries = draft.write("query_files", queries.to(StructType.fromDDL(QUERY_FILES_SCHEMA)))
         draft.attach(undecodable=queries.filter(F.col("sql_text").isNull()).select("query_path"))
     return draft
 
@@ -43,8 +53,10 @@ def read_reports(
 ) -> tuple[DataFrame, DataFrame]:
     """The query files and the report files beneath a folder, as the table jobs take them."""
     entries = tree.list_entries(spark, folder, report)
-    raw = materialize(tree.read_files(entries, folder, uploads.is_text_file()))
-    return uploads.as_query_files(raw), materialize(uploads.as_report_files(raw))
+    files = uploads.as_report_files(tree.read_files(entries, folder, uploads.is_text_file()))
+    undecoded = F.when(F.col("text").isNull(), F.col("content"))
+    files = materialize(files.withColumn("content", undecoded))
+    return uploads.as_query_files(files), files.select("path", "report", "is_dir", "text")
 
 
 def extract_folder_tree(folder: str, store: Store, report: str | None = None) -> Version:

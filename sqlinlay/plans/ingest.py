@@ -6,18 +6,24 @@ from pyspark.sql import functions as F
 from sqlinlay.functions import paths
 from sqlinlay.operators import uploads
 from sqlinlay.operators.events import EVENT_ORDER, as_files
+from sqlinlay.operators.layout import model_files
 from sqlinlay.plans.incremental import keep_latest
 from sqlinlay.sources.store import Draft, Store, Version
 
 
 def merge_uploads(files: DataFrame, uploaded: DataFrame, store: Store) -> Version:
-    """Write the merged ``model_files``, each path's ``actions`` and the ``failed_transfers``."""
+    """Write the merged ``model_files``, each with its ``action``.
+
+    Also lists the files that were ``deleted``, and the ``failed_transfers``.
+    """
+    remaining = uploads.merge_uploads(files, uploaded).filter(F.col("action") != "deleted")
+    file_columns = {"report": paths.report_of("path"), "is_dir": F.lit(False)}
     with store.commit() as draft:
-        actions = draft.write("actions", uploads.merge_uploads(files, uploaded))
-        merged = actions.filter(F.col("action") != "deleted").select(
-            "path", paths.report_of("path").alias("report"), F.lit(False).alias("is_dir"), "text"
+        merged = draft.write("model_files", remaining.withColumns(file_columns))
+        draft.attach(
+            deleted=model_files(files).select("path").join(merged, "path", "left_anti"),
+            failed_transfers=uploads.failed_transfers(uploaded),
         )
-        draft.attach(model_files=merged, failed_transfers=uploads.failed_transfers(uploaded))
     return draft
 
 

@@ -1,6 +1,7 @@
 """Uploaded report folders, and keeping the stored files current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sqlinlay.plans import folders, ingest
 from sqlinlay.sources.store import Store, Version
@@ -49,7 +50,8 @@ def merge_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge uploaded reports into the stored model files: what happened to each path."""
     tables = Tables(spark, data_dir)
     done = ingest.merge_uploads(tables.files, tables.uploads, Store.temporary(spark))
-    return done.read("actions")
+    deleted = done.read("deleted").select("path", F.lit("deleted"), F.lit(None))
+    return done.read("model_files").select("path", "action", "text").union(deleted)
 
 
 def apply_file_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pathlib import Path
 from sqlinlay.operators.uploads import with_query_location
 
 
-def assert_rows(frame, expected_rows):
-    """The frame has exactly these rows, each as often, in any order."""
-    actual, wanted = Counter(map(tuple, frame.collect())), Counter(map(tuple, expected_rows))
+def assert_rows(result, expected_rows):
+    """A frame or a list has exactly these rows, each as often, in any order."""
+    collected = result if isinstance(result, list) else result.collect()
+    actual, wanted = Counter(map(tuple, collected)), Counter(map(tuple, expected_rows))
     surplus, missing = (sorted(rows, key=repr)[:3] for rows in (actual - wanted, wanted - actual))
     assert not surplus and not missing, f"surplus: {surplus}\nmissing: {missing}"
 

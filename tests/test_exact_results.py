@@ -1,17 +1,55 @@
-"""Every query with an exact result agrees with its brute-force version."""
+"""Every query with an exact result agrees with its brute-force version, and with its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
+import duckdb
 import pytest
 
 from sqlinlay import queries
 from sqlinlay.operators import catalog, sync
+from sqlinlay.queries import sql
 from tests.brute_force.results import EXACT
 from tests.made_up import model_text
 from tests.support import assert_rows, files_frame, queries_frame
 
 
+def duckdb_rows(name, folder):
+    database = duckdb.connect()
+    for table in Path(folder).glob("*.parquet"):
+        database.read_parquet(str(table)).create_view(table.stem)
+    return database.sql(sql.statement(name)).fetchall()
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """The selected queries' rows, as futures. On such small tables a query mostly waits."""
+
+    def rows_of(name):
+        return queries.by_name()[name](spark, data_dir).collect()
+
+    tests = [item for item in request.session.items if "running" in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(rows_of, name) for name in dict.fromkeys(names)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_brute_force(spark, data_dir, expected, name):
-    assert_rows(queries.by_name()[name](spark, data_dir), getattr(expected, name)())
+def test_query_matches_brute_force(running, expected, name):
+    assert_rows(running[name].result(), getattr(expected, name)())
+
+
+@pytest.mark.parametrize("name", [name for name in sql.names() if name in EXACT])
+def test_query_matches_its_sql_statement(running, data_dir, name):
+    assert_rows(running[name].result(), duckdb_rows(name, data_dir))
+
+
+def test_the_query_with_placeholders_matches_its_sql_statement(spark, samples):
+    folder = str(samples / "sf0.01")
+    rows = queries.deployment.run_query(spark, folder).collect()
+    wanted = {row[:3]: row[3] for row in duckdb_rows("run_query", folder)}
+    assert {row[:3]: row.amount for row in rows} == pytest.approx(wanted)
 
 
 def test_a_regular_corpus_gives_the_counts_that_follow_from_its_recipe(spark):

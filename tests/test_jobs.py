@@ -1,10 +1,12 @@
 """What the batch jobs write besides their result, and how they take batches and reruns."""
 
+import os
 import sys
 from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -109,7 +111,8 @@ def test_merging_the_same_uploads_again_changes_nothing(tables, store):
     done = ingest.merge_uploads(tables.files, tables.uploads, store)
     assert done.read("failed_transfers").count() == tables.uploads.filter("content IS NULL").count()
     again = ingest.merge_uploads(done.read("model_files"), tables.uploads, store)
-    assert_rows(again.read("actions").select("action").distinct(), [("kept",), ("unchanged",)])
+    assert_rows(again.read("model_files").select("action").distinct(), [("kept",), ("unchanged",)])
+    assert_rows(again.read("deleted"), [])
 
 
 def test_sync_exports_only_the_updated_models(tables, expected, store):
@@ -178,6 +181,19 @@ def test_a_failing_formatter_affects_only_its_own_file(spark, store):
     assert_rows(done.read("counts"), [("report", "R", 6, 1, 4), ("total", "", 6, 1, 4)])
 
 
+def test_a_job_survives_workers_that_die_midway(spark, store):
+    def dies_once(sql):
+        if sql.endswith("7") and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return sql.upper()
+
+    sqls = {f"R/queries/{number}.sql": f"select {number}" for number in range(40)}
+    done = edits.format_queries(queries_frame(spark, sqls), store, formatter=dies_once)
+    formatted = [(path, sql.upper()) for path, sql in sqls.items()]
+    assert_rows(done.read("outcomes").select("query_path", "new_sql"), formatted)
+    assert tree_contents(done.tree("query_files")) == as_tree(formatted)
+
+
 def test_formatting_with_a_program(spark):
     script = "import sys; s = input(); sys.exit('no good') if s == 'bad' else print(s.strip('x'))"
     formatter = formatting.command_formatter([sys.executable, "-c", script])
