@@ -223,7 +223,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(f"sqlinlay: {error}", file=sys.stderr)
         return 1
     for name in version.table_names():
-        print(f"table {name}: {version.read(name).count()} rows")
+        print(f"table {name}: {version.read(name).count()} rows in", *version.layers(name))
     for name in version.tree_names():
         print(f"tree {name}: {version.tree(name)}")
     if version.has("counts"):

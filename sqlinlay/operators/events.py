@@ -69,13 +69,13 @@ def stored_sql_states(files: DataFrame) -> DataFrame:
     return files_with_calls(files).select("path", _forms().alias("forms"))
 
 
-def sql_changes(states: DataFrame, stored: DataFrame) -> DataFrame:
+def sql_changes(states: DataFrame, initial: DataFrame) -> DataFrame:
     """The events that ``added``, ``removed`` or ``edited`` SQL, beyond its layout.
 
-    ``states`` must have no repeated rows. A stored state has no time, and so comes first.
+    ``states`` must have no repeated rows. ``initial`` has the ``forms`` of each path before them.
     """
     timeline = with_running(
-        states.unionByName(stored, allowMissingColumns=True),
+        states.unionByName(initial, allowMissingColumns=True),
         ["path"],
         EVENT_ORDER,
         previous=before(F.max, F.struct(*EVENT_ORDER, "forms")),

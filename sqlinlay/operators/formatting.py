@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sqlinlay.distributed.evaluation import on_all_cores, with_fields
 from sqlinlay.functions import sql_text
 from sqlinlay.functions.text import let, record
+from sqlinlay.session import task_count
 
 Formatter = Callable[[str], str]
 
@@ -48,21 +49,20 @@ def format_queries(queries: DataFrame, formatter: Formatter | None = None) -> Da
     ``formatter`` is any function from text to text. Without one, the house style is applied
     inside the JVM. A row that fails keeps its ``sql_text`` as ``new_sql``.
     """
-    attempt = _house_style() if formatter is None else _isolated(formatter)("sql_text")
+    if formatter is None:
+        attempted = with_fields(on_all_cores(queries), _house_style())
+    else:
+        # A formatter may take far longer per byte than Spark assumes when it sizes its tasks.
+        spread = queries.repartition(task_count(queries.sparkSession))
+        attempted = with_fields(spread, _isolated(formatter)("sql_text"))
     formatted = F.col("formatted")
-    return (
-        with_fields(on_all_cores(queries), attempt)
-        .withColumns(
-            {
-                "status": F.when(formatted.isNull(), "failed")
-                .when(formatted == F.col("sql_text"), "unchanged")
-                .otherwise("changed"),
-                "new_sql": F.coalesce(formatted, "sql_text"),
-                "error": F.nvl2("sql_text", "error", F.lit("the file is not valid UTF-8")),
-            }
-        )
-        .drop("formatted")
-    )
+    status = F.when(formatted == F.col("sql_text"), "unchanged").otherwise("changed")
+    outcome = {
+        "status": F.nvl2(formatted, status, F.lit("failed")),
+        "new_sql": F.coalesce(formatted, "sql_text"),
+        "error": F.nvl2("sql_text", "error", F.lit("the file is not valid UTF-8")),
+    }
+    return attempted.withColumns(outcome).select(*queries.columns, *outcome)
 
 
 def _house_style() -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.skew import last_per_key
@@ -25,5 +25,15 @@ def keep_once(draft: Draft, name: str, batch: DataFrame, key: str) -> DataFrame:
     """Append the rows whose ``key`` the table does not have yet, and return them."""
     unseen = batch.dropDuplicates([key])
     if draft.has(name):
-        unseen = unseen.join(draft.read(name).select(key), key, "left_anti").select(batch.columns)
+        stored = draft.read(name).select(key).filter(F.col(key) >= least(batch, key))
+        unseen = unseen.join(stored, key, "left_anti").select(batch.columns)
     return draft.append(name, unseen)
+
+
+def least(rows: DataFrame, value: Column | str) -> Column:
+    """The least value in a batch, as a bound for reading a stored table.
+
+    Tables grow roughly in the order of their ids and times, so a filter on this bound lets the
+    scan skip their old files, and a batch's cost does not grow with the whole past.
+    """
+    return rows.select(F.min(value)).scalar()

@@ -5,7 +5,8 @@ says where each output now lies. A version without a manifest was interrupted an
 Nothing is overwritten or deleted, so readers see the old state or the new one and a stopped job
 is simply run again. A store has one writer at a time.
 
-An update writes only the rows that changed, as a layer on top of the table's earlier layers.
+A table that is written whole is a plain Parquet folder. An update writes only the rows that
+changed, as a further layer, and reading leaves out the rows that a later layer has replaced.
 """
 
 import json
@@ -15,7 +16,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,8 +31,8 @@ MANIFEST = "_manifest.json"
 # logarithmically many layers, and each row is rewritten logarithmically often.
 LAYERS_PER_MERGE = 8
 
-# Two flags on each row of a layer: it is data, and it hides older rows that have its key.
-_IS_DATA, _HIDES = "_is_data", "_hides"
+# In an update, this column marks the rows that replace or delete the older rows with their key.
+_CHANGE, _REPLACE, _DELETE = "_change", "replace", "delete"
 
 
 class Version:
@@ -48,36 +49,35 @@ class Version:
         return sorted(self._trees)
 
     def has(self, name: str) -> bool:
+        """Whether there is a table of that name."""
         return name in self._tables
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
-        rows = self._visible(name, self._tables[name]["layers"])
-        return rows.filter(_IS_DATA).drop(_IS_DATA, _HIDES)
+        return _data(self._visible(name, self._tables[name]["layers"]))
+
+    def layers(self, name: str) -> list[str]:
+        """The Parquet folders of a table, oldest first."""
+        return [f"{self._location}/{layer['path']}" for layer in self._tables[name]["layers"]]
 
     def tree(self, name: str) -> str:
         """The folder that holds an exported tree."""
         return f"{self._location}/{self._trees[name]}"
 
     def _visible(self, name: str, layers: list[dict]) -> DataFrame:
-        """The rows of consecutive layers that no later one among them hides."""
+        """The rows of consecutive layers that no later one among them has replaced or deleted."""
         table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
-        parts = [
-            self._read_parquet(layer["path"], schema).withColumn("_layer", F.lit(index))
-            for index, layer in enumerate(layers)
-        ]
+        reader = self.spark.read.schema(StructType.fromJson(table["schema"]).add(_CHANGE, "string"))
+        folders = (literal_path(f"{self._location}/{layer['path']}") for layer in layers)
+        parts = [reader.parquet(f).withColumn("_layer", F.lit(n)) for n, f in enumerate(folders)]
         rows = reduce(DataFrame.union, parts)
         if len(parts) > 1 and table["key"]:
-            hiding = reduce(DataFrame.union, parts[1:]).filter(_HIDES)
-            hidden = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in table["key"]]
-            hidden.append(F.col("old._layer") < F.col("new._layer"))
-            rows = rows.alias("old").join(hiding.alias("new"), hidden, "left_anti")
+            changes = reduce(DataFrame.union, parts[1:]).filter(F.col(_CHANGE).isNotNull())
+            outdated = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in table["key"]]
+            outdated.append(F.col("old._layer") < F.col("new._layer"))
+            rows = rows.alias("old").join(changes.alias("new"), outdated, "left_anti")
         return rows.drop("_layer")
 
-    def _read_parquet(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(literal_path(f"{self._location}/{path}"))
-
 
 class Draft(Version):
     """A version being written. It reads its own writes; nobody else sees them yet.
@@ -85,8 +85,8 @@ class Draft(Version):
     The writing methods return the rows they wrote, read back from storage.
     """
 
-    def __init__(self, previous: Version, name: str):
-        super().__init__(previous.spark, previous._location, previous._tables, previous._trees)
+    def __init__(self, spark: SparkSession, location: str, name: str, tables: dict, trees: dict):
+        super().__init__(spark, location, tables, trees)
         self._name = name
         self._attached: dict[str, DataFrame] = {}
         self._n_writes: Counter[str] = Counter()
@@ -96,13 +96,9 @@ class Draft(Version):
         self._tables.pop(name, None)
         return self.append(name, rows)
 
-    def attach(self, **tables: DataFrame) -> None:
-        """Add tables that the job does not read again. The commit writes them side by side."""
-        self._attached |= tables
-
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to the table."""
-        return self._add_layer(name, _flagged(rows, True, False), key=())
+        return self._add_layer(name, rows, key=[])
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], delete_if: str | None = None
@@ -112,15 +108,20 @@ class Draft(Version):
         ``delete_if`` names a flag, itself not stored, on the rows that only delete their key.
         """
         if delete_if is None:
-            return self._add_layer(name, _flagged(rows, True, True), key)
-        return self._add_layer(name, _flagged(rows, ~F.col(delete_if), True).drop(delete_if), key)
+            return self._add_layer(name, rows.withColumn(_CHANGE, F.lit(_REPLACE)), list(key))
+        change = F.when(F.col(delete_if), _DELETE).otherwise(_REPLACE)
+        return self._add_layer(name, rows.withColumn(_CHANGE, change).drop(delete_if), list(key))
 
     def replace_groups(self, name: str, rows: DataFrame, groups: DataFrame) -> DataFrame:
         """Remove all rows that agree with a row of ``groups`` in its columns, then add ``rows``."""
-        layer = _flagged(rows, True, False)
         if self.has(name):
-            layer = layer.unionByName(_flagged(groups, False, True), allowMissingColumns=True)
-        return self._add_layer(name, layer, groups.columns)
+            deletions = groups.withColumn(_CHANGE, F.lit(_DELETE))
+            rows = rows.unionByName(deletions, allowMissingColumns=True)
+        return self._add_layer(name, rows, groups.columns)
+
+    def attach(self, **tables: DataFrame) -> None:
+        """Add tables that the job does not read again. The commit writes them side by side."""
+        self._attached |= tables
 
     def export(self, name: str, files: DataFrame, copy_from: str | None = None) -> None:
         """Attach a folder tree, given as rows that start with a path and a content.
@@ -140,32 +141,34 @@ class Draft(Version):
         run_concurrently(self.spark, lambda table: self.write(*table), self._attached.items())
         return json.dumps({"tables": self._tables, "trees": self._trees})
 
-    def _add_layer(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        table = self._tables.get(name, {"schema": rows.schema.jsonValue(), "key": [], "layers": []})
-        if key and table["key"] and list(key) != table["key"]:
-            raise ValueError(f"table {name} is updated by {table['key']}, not by {list(key)}")
-        path = self._write_parquet(name, rows)
-        table["key"] = table["key"] or list(key)
-        table["layers"].append({"path": path, "generation": 0})
-        self._tables[name] = table
+    def _add_layer(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        schema = rows.drop(_CHANGE).schema
+        table = self._tables.get(name, {"schema": schema.jsonValue(), "key": [], "layers": []})
+        if set(StructType.fromJson(table["schema"]).names) != set(schema.names):
+            raise ValueError(f"table {name} already exists with other columns")
+        if key and table["key"] not in ([], key):
+            raise ValueError(f"table {name} is updated by {table['key']}, not by {key}")
+        layer = self._write_layer(name, rows, generation=0)
+        layers = [*table["layers"], layer]
+        self._tables[name] = table | {"key": table["key"] or key, "layers": layers}
         self._merge_layers(name)
-        return self._read_parquet(path, rows.schema).filter(_IS_DATA).drop(_IS_DATA, _HIDES)
-
-    def _write_parquet(self, name: str, rows: DataFrame) -> str:
-        self._n_writes[name] += 1
-        path = f"{self._name}/{name}.{self._n_writes[name]}.parquet"
-        rows.write.parquet(f"{self._location}/{path}")
-        return path
+        return _data(self._visible(name, [layer]))
 
     def _merge_layers(self, name: str) -> None:
         """Merge the newest layers while enough are alike. The first, usually the largest, stays."""
         layers = self._tables[name]["layers"]
         while len(layers) > LAYERS_PER_MERGE:
-            newest = layers[-LAYERS_PER_MERGE:]
-            if newest[0]["generation"] != newest[-1]["generation"]:
+            newest, generation = layers[-LAYERS_PER_MERGE:], layers[-1]["generation"]
+            if newest[0]["generation"] != generation:
                 return
-            path = self._write_parquet(name, self._visible(name, newest))
-            layers[-LAYERS_PER_MERGE:] = [{"path": path, "generation": newest[0]["generation"] + 1}]
+            merged = self._write_layer(name, self._visible(name, newest), generation + 1)
+            layers[-LAYERS_PER_MERGE:] = [merged]
+
+    def _write_layer(self, name: str, rows: DataFrame, generation: int) -> dict:
+        self._n_writes[name] += 1
+        path = f"{self._name}/{name}.{self._n_writes[name]}.parquet"
+        rows.write.parquet(f"{self._location}/{path}")
+        return {"path": path, "generation": generation}
 
 
 class Store:
@@ -175,6 +178,8 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.location
+        versions = (name for name in self._folder.names() if re.fullmatch(r"v\d+", name))
+        self._last_seen = max((int(name[1:]) for name in versions), default=0)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
@@ -183,7 +188,7 @@ class Store:
 
     def latest(self) -> Version:
         """The last committed version, which is empty for a new store."""
-        return self._last_committed(self._numbers())
+        return Version(self.spark, self.location, **self._last_manifest())
 
     @contextmanager
     def commit(self) -> Iterator[Draft]:
@@ -191,29 +196,29 @@ class Store:
 
         Scratch tables made inside the block are removed when it ends.
         """
-        numbers = self._numbers()
-        name = _version_name(max(numbers, default=0) + 1)
+        name = _version_name(self._last_number() + 1)
         self._folder.make(name)
-        draft = Draft(self._last_committed(numbers), name)
+        draft = Draft(self.spark, self.location, name, **self._last_manifest())
         with scratch_scope(self.spark):
             yield draft
             self._folder.write_text(f"{name}/{MANIFEST}", draft.finish())
 
-    def _numbers(self) -> list[int]:
-        return [int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d+", name)]
+    def _last_number(self) -> int:
+        while self._folder.has(_version_name(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
 
-    def _last_committed(self, numbers: list[int]) -> Version:
-        for number in sorted(numbers, reverse=True):
+    def _last_manifest(self) -> dict:
+        for number in range(self._last_number(), 0, -1):
             manifest = f"{_version_name(number)}/{MANIFEST}"
             if self._folder.has(manifest):
-                outputs = json.loads(self._folder.read_text(manifest))
-                return Version(self.spark, self.location, **outputs)
-        return Version(self.spark, self.location, {}, {})
+                return json.loads(self._folder.read_text(manifest))
+        return {"tables": {}, "trees": {}}
 
 
 def _version_name(number: int) -> str:
     return f"v{number:06d}"
 
 
-def _flagged(rows: DataFrame, is_data: Column | bool, hides: bool) -> DataFrame:
-    return rows.withColumns({_IS_DATA: F.lit(is_data), _HIDES: F.lit(hides)})
+def _data(rows: DataFrame) -> DataFrame:
+    return rows.filter(~F.col(_CHANGE).eqNullSafe(_DELETE)).drop(_CHANGE)

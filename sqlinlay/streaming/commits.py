@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlinlay.distributed.skew import rows_in_groups
+from sqlinlay.distributed.skew import rows_in_groups, spread_join
 from sqlinlay.operators import formatting, layout, matching, revisions, runs, sync
 from sqlinlay.operators.revisions import REVISION_ORDER
 from sqlinlay.operators.uploads import with_query_location
-from sqlinlay.plans.incremental import keep_latest, keep_once
+from sqlinlay.plans.incremental import keep_latest, keep_once, least
 from sqlinlay.sources.scratch import materialize
 from sqlinlay.sources.store import Draft, Store
 from sqlinlay.streaming.runner import StreamJob
@@ -59,13 +59,28 @@ def sync_edits(feed: DataFrame, queries: DataFrame, files: DataFrame, store: Sto
 
 
 def edit_sessions(feed: DataFrame, store: Store) -> StreamJob:
-    """Keep ``sessions``. An author's are rebuilt per report, as a late commit can join two."""
+    """Keep ``sessions``.
+
+    A late commit can extend a session or join two. For each author and report in a batch, the
+    sessions that reach into the batch's time are therefore withdrawn and built again.
+    """
+    keys = ["author_id", "report"]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         added = keep_once(draft, "commits", batch, "revision_id")
-        touched = added.select("author_id", "report").distinct()
-        commits = rows_in_groups(draft.read("commits"), touched, by="revision_id")
-        draft.replace_groups("sessions", revisions.edit_sessions(commits), touched)
+        if not draft.has("sessions"):
+            draft.write("sessions", revisions.edit_sessions(added))
+            return
+        in_reach = F.col("last_at") >= least(added, F.col("committed_at") - revisions.SESSION_GAP)
+        touched = added.select(keys).distinct()
+        reopened = rows_in_groups(draft.read("sessions").filter(in_reach), touched, by="first_at")
+        reopened = reopened.select(*keys, "first_at")
+        openings = reopened.union(added.select(*keys, "committed_at"))
+        starts = materialize(openings.groupBy(keys).agg(F.min("first_at").alias("start")))
+        recent = draft.read("commits").filter(F.col("committed_at") >= least(starts, "start"))
+        commits = spread_join(recent, starts, keys, by="revision_id")
+        rebuilt = revisions.edit_sessions(commits.filter("committed_at >= start"))
+        draft.replace_groups("sessions", rebuilt, reopened)
 
     authored = feed.dropna(subset="author_id")
     narrow = authored.select("revision_id", "author_id", "report", "query_path", "committed_at")
@@ -76,7 +91,8 @@ def edit_validation(revision_feed: DataFrame, run_feed: DataFrame, store: Store)
     """Keep ``verdicts``: for each saved revision, how the first refresh after it went.
 
     A stream-to-stream join could report an unchecked edit only behind a watermark and could never
-    take that back. Both feeds are logged instead, and the files a batch touches are checked anew.
+    take that back. Both feeds are logged instead, and for the files in a batch, the edits since a
+    day before its earliest row are checked anew.
     """
     edits = revision_feed.filter(~F.col("is_delete")).select("query_path", *REVISION_ORDER)
     checks = runs.decided(run_feed).select("query_path", *runs.RUN_ORDER, "outcome")
@@ -85,11 +101,14 @@ def edit_validation(revision_feed: DataFrame, run_feed: DataFrame, store: Store)
         new_edits = keep_once(draft, "edits", batch.select(edits.columns).dropna(), "revision_id")
         new_checks = keep_once(draft, "checks", batch.select(checks.columns).dropna(), "run_id")
         touched = new_edits.select("query_path").union(new_checks.select("query_path")).distinct()
+        since = least(batch, F.coalesce("committed_at", "started_at") - runs.CHECK_WITHIN)
+        recent_edits = draft.read("edits").filter(F.col("committed_at") >= since)
+        recent_checks = draft.read("checks").filter(F.col("started_at") >= since)
         verdicts = runs.validate_edits(
-            rows_in_groups(draft.read("edits"), touched, by="revision_id"),
-            rows_in_groups(draft.read("checks"), touched, by="run_id"),
+            rows_in_groups(recent_edits, touched, by="revision_id"),
+            rows_in_groups(recent_checks, touched, by="run_id"),
         )
-        draft.replace_groups("verdicts", verdicts, touched)
+        draft.upsert("verdicts", verdicts, ["revision_id"])
 
     return StreamJob(edits.unionByName(checks, allowMissingColumns=True), store, apply)
 

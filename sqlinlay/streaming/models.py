@@ -3,12 +3,13 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sqlinlay.distributed.skew import rows_in_groups
 from sqlinlay.functions import paths
 from sqlinlay.operators import catalog, events, layout, uploads
 from sqlinlay.operators.calls import extract_calls, malformed_calls
-from sqlinlay.plans.incremental import keep_latest, keep_once
+from sqlinlay.plans.incremental import keep_latest, keep_once, least
 from sqlinlay.sources.scratch import materialize
 from sqlinlay.sources.store import Draft, Store
 from sqlinlay.streaming.runner import StreamJob
@@ -61,19 +62,22 @@ def call_index(feed: DataFrame, store: Store) -> StreamJob:
 def model_sql_changes(feed: DataFrame, files: DataFrame, store: Store) -> StreamJob:
     """Keep ``alerts``: the events that change a model file's SQL in more than layout.
 
-    A late event can raise or withdraw the alert of the one after it, so the paths that a batch
-    touches are worked out again, from the digests in ``states`` and not from their texts.
+    A late event can raise or withdraw the alert of the one after it. For the paths in a batch, the
+    events from its earliest on are therefore compared again, by the digests kept in ``states``.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         if not draft.has("stored_states"):
             draft.write("stored_states", events.stored_sql_states(files))
         added = keep_once(draft, "states", events.sql_states(batch), "event_id")
-        touched = added.select("path").distinct()
-        alerts = events.sql_changes(
-            rows_in_groups(draft.read("states"), touched, by="event_id"),
-            draft.read("stored_states").join(touched, "path", "left_semi"),
-        )
-        draft.replace_groups("alerts", alerts, touched)
+        stored = draft.read("stored_states")
+        known = draft.read("states").unionByName(stored, allowMissingColumns=True)
+        touched = rows_in_groups(known, added.select("path").distinct(), by="event_id")
+        is_recent = F.coalesce(F.col("event_at") >= least(added, "event_at"), F.lit(False))
+        touched = materialize(touched.withColumn("recent", is_recent))
+        recent = touched.filter("recent")
+        settled = events.last_events(touched.filter(~F.col("recent")))
+        alerts = events.sql_changes(recent, settled.select("path", "forms"))
+        draft.replace_groups("alerts", alerts, recent.select("event_id"))
 
     return StreamJob(feed, store, apply)

@@ -80,7 +80,7 @@ def test_a_named_report_without_a_model_folder_is_its_own_root(project, store):
 
 def test_setup_gives_the_same_tree_after_a_stop(project, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Folder, "write_text", lambda _: 1 / 0)
+        patch.setattr(Folder, "write_text", lambda *_: 1 / 0)
         folders.setup_reports(project, store)
     assert not store.latest().tree_names()
 

@@ -45,14 +45,23 @@ def test_updates_agree_with_a_dictionary_across_merges_of_layers(spark, store, m
                 draft.upsert("table", frame, ["key"], delete_if="gone")
         state |= {key: [row for row in rows if row[0] == key] for key in keys}
         assert_rows(store.latest().read("table"), sum(state.values(), []))
-    assert len({Path(file).parent for file in store.latest().read("table").inputFiles()}) <= 4
+    assert len(store.latest().layers("table")) <= 4
 
 
-def test_a_table_has_one_key(spark, store):
+def test_a_table_keeps_its_key_and_its_columns(spark, store):
     rows = spark.createDataFrame([(1, 2)], "a int, b int")
     with pytest.raises(ValueError, match="updated by"), store.commit() as draft:
         draft.upsert("table", rows, ["a"])
         draft.upsert("table", rows, ["b"])
+    with pytest.raises(ValueError, match="other columns"), store.commit() as draft:
+        draft.append("table", rows)
+        draft.append("table", rows.drop("b"))
+
+
+def test_a_table_written_whole_is_plain_parquet(spark, store):
+    with store.commit() as draft:
+        draft.attach(numbers=spark.range(2))
+    assert_rows(spark.read.parquet(*store.latest().layers("numbers")), [(0,), (1,)])
 
 
 def test_a_store_may_lie_under_an_awkward_name(spark, tmp_path):

@@ -13,7 +13,13 @@ from sqlinlay.sources.tables import Tables
 from sqlinlay.streaming.runner import StreamJob
 from tests.support import assert_rows
 
-FEEDS = ("upload_files", "file_events", "query_revisions", "refresh_runs", "deploy_targets")
+FEEDS = {
+    "upload_files": "uploaded_at",
+    "file_events": "event_at",
+    "query_revisions": "committed_at",
+    "refresh_runs": "started_at",
+    "deploy_targets": "requested_at",
+}
 N_PARTS = 3
 
 # For each job: the brute-force result, the table that must equal it, and that table's columns.
@@ -45,11 +51,14 @@ def inbox(data_dir, tmp_path):
     return folder
 
 
-def deliver(data_dir, inbox, part):
-    for name in FEEDS:
-        table = pq.read_table(f"{data_dir}/{name}.parquet")
-        order = random.Random(5).sample(range(len(table)), len(table))
-        pq.write_table(table.take(order[part::N_PARTS]), inbox / f"{name}.parquet/{part}.parquet")
+def deliver(data_dir, inbox, part, disorder=100.0):
+    """Add a part of each feed, whose rows are late by up to ``disorder`` times its length."""
+    for name, time in FEEDS.items():
+        table, rng = pq.read_table(f"{data_dir}/{name}.parquet").sort_by(time), random.Random(5)
+        n = len(table)
+        order = sorted(range(n), key=lambda row: row + rng.random() * disorder * n)
+        rows = table.take(order[part * n // N_PARTS : (part + 1) * n // N_PARTS])
+        pq.write_table(rows, inbox / f"{name}.parquet/{part}.parquet")
 
 
 @pytest.mark.parametrize("job", RESULTS)
@@ -82,12 +91,23 @@ def test_shuffled_batches_with_stops(spark, data_dir, expected, inbox, store, mo
         assert_rows(done.read("failures").select("revision_id"), failed)
 
 
+@pytest.mark.parametrize("job", ["alerts", "sessions", "validation"])
+def test_batches_nearly_in_order_mend_only_the_recent_past(
+    spark, data_dir, expected, inbox, store, job
+):
+    for part in range(N_PARTS):
+        deliver(data_dir, inbox, part, disorder=0.15)
+        done = STREAMS[job](Tables(spark, str(inbox)), store).catch_up()
+    result, table, _ = RESULTS[job]
+    assert_rows(done.read(table), getattr(expected, result)())
+
+
 def test_a_batch_that_stops_before_its_commit_is_redone(
     spark, data_dir, expected, store, monkeypatch
 ):
     job = STREAMS["calls"](Tables(spark, data_dir), store)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Folder, "write_text", lambda _: 1 / 0)
+        patch.setattr(Folder, "write_text", lambda *_: 1 / 0)
         job.catch_up()
     assert not store.latest().table_names()
     assert_rows(job.catch_up().read("calls"), expected.stream_call_index())
