@@ -222,14 +222,21 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except (FileNotFoundError, FormatterUnavailableError, UnknownReportError) as error:
         print(f"sqlinlay: {error}", file=sys.stderr)
         return 1
+    _describe(version)
+    return 0
+
+
+def _describe(version: Version) -> None:
     for name in version.table_names():
         print(f"table {name}: {version.read(name).count()} rows in", *version.layers(name))
     for name in version.tree_names():
         print(f"tree {name}: {version.tree(name)}")
+        receipts = f"{name}_export"
+        if version.has(receipts) and not version.read(receipts).dropna(subset="error").isEmpty():
+            print(f"sqlinlay: some names could not be written, see {receipts}", file=sys.stderr)
     if version.has("counts"):
         totals = version.read("counts").filter("scope = 'total'").first().asDict()
         print(", ".join(f"{name} = {n}" for name, n in totals.items() if name.startswith("n_")))
-    return 0
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from sqlinlay.functions import paths
 from sqlinlay.functions.text import (
     SPACE,
-    WORD,
     WORD_CHARS,
     ColumnOrName,
+    at_word_start,
     built_once,
     find_all,
     substitute,
@@ -42,7 +42,7 @@ def aliases(path: ColumnOrName, text: ColumnOrName) -> Column:
     # alone would turn into something that ends in no letter, so it gets a spelling that does.
     lowered = F.lower(substitute(text, {"\u0130": "i\u0131"}))
     declared = (
-        find_all(lowered, f"{marker}(?<!{WORD}{marker}){spacing}{MARKED_NAME}", 1)
+        find_all(lowered, at_word_start(marker) + spacing + MARKED_NAME, 1)
         for marker, spacing in NAME_MARKERS.items()
     )
     names = F.array_distinct(F.concat(F.array(paths.stem(path)), *declared))

@@ -15,6 +15,7 @@ from sqlinlay.functions.text import (
     WORD,
     WORD_CHARS,
     ColumnOrName,
+    at_word_start,
     built_once,
     column,
     count_where,
@@ -46,7 +47,7 @@ DOTTED_NAME = rf"{NAME_PART}(?:\.{NAME_PART})*+"
 
 _OPENERS = "'\"{/-"
 _GAP = f"(?:{SPACE}++|{COMMENT})*+"
-_SOURCE_KEYWORD = f"(?i:from|join)(?<!{WORD}....)(?!{WORD})"
+_SOURCE_KEYWORD = at_word_start("(?i:from|join)") + f"(?!{WORD})"
 # Text up to and including the next FROM or JOIN; group 1 looks ahead at the name after it.
 _UP_TO_SOURCE = (
     f"(?:[^fFjJ{_OPENERS}]++|{NOT_PLAIN}|(?!{_SOURCE_KEYWORD}).)*+"

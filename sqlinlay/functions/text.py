@@ -18,15 +18,24 @@ WORD = f"[{WORD_CHARS}]"
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
+def at_word_start(pattern: str) -> str:
+    """A pattern of fixed length, where no word character precedes it.
+
+    Looking behind only after a match is much faster. Java looks behind by whole code points only
+    if it meets a supplementary character there, hence the letter U+10000.
+    """
+    return f"{pattern}(?<![{WORD_CHARS}\U00010000]{pattern})"
+
+
 def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
     """Reuse a large expression over named columns; building it takes hundreds of JVM calls."""
-    cached = lru_cache(maxsize=32)(lambda _context, *names: build(*names))
+    cached = lru_cache(maxsize=32)(lambda _context, *args, **named: build(*args, **named))
 
     @wraps(build)
-    def reuse(*columns: ColumnOrName) -> Column:
-        if all(isinstance(each, str) for each in columns):
-            return cached(SparkSession.active().sparkContext, *columns)
-        return build(*columns)
+    def reuse(*args: ColumnOrName, **named: ColumnOrName) -> Column:
+        if all(isinstance(each, str) for each in (*args, *named.values())):
+            return cached(SparkSession.active().sparkContext, *args, **named)
+        return build(*args, **named)
 
     return reuse
 

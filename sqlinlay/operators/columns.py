@@ -8,6 +8,8 @@ No schemas are known. A ``*`` over a table therefore stays ``*``, and a column t
 several relations is listed under each of them with ``certain`` false.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -279,10 +281,11 @@ def _traced(feeds: DataFrame) -> DataFrame:
     everything = {"output_position": None, "output_column": "*", "wanted": "*", "certain": True}
     start = feeds.filter(F.col("block") == _OUTER_BLOCK)
     reached = followed(start.withColumns({key: F.lit(value) for key, value in everything.items()}))
-    below, seen = feeds.withColumnRenamed("query", "in_query"), reached.limit(0)
+    below, passes = feeds.withColumnRenamed("query", "in_query"), []
     while True:
         reached, measured = materialize_and_measure(reached, n_open=F.count("inner"))
-        seen = seen.union(reached)
+        passes.append(reached)
+        seen = reduce(DataFrame.union, passes)
         if not measured["n_open"]:
             return seen.filter(F.col("inner").isNull())
         waiting = reached.dropna(subset="inner").withColumnsRenamed(

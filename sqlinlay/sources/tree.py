@@ -11,6 +11,8 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import batched
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from sqlinlay.session import task_count
 from sqlinlay.sources.scratch import materialize_and_measure
+from sqlinlay.sources.storage import Folder
 from sqlinlay.sources.tables import UnknownReportError
 
 # A task descends from one folder until it has seen this many entries, then hands the folders it
@@ -40,6 +43,7 @@ def list_entries(
     entries_per_descent: int = ENTRIES_PER_DESCENT,
 ) -> DataFrame:
     """``(path, is_dir)`` for everything beneath ``base``, or for one report's folder."""
+    base = Folder(spark, base).location
     filesystem, folder = _resolve(base)
     if filesystem.get_file_info(folder).type != fs.FileType.Directory:
         raise FileNotFoundError(f"no such folder: {base}")
@@ -51,6 +55,7 @@ def list_entries(
         raise UnknownReportError(report)
 
     unopened = spark.range(1, numPartitions=1).select(F.lit(report or "").alias("path"))
+    # The first pass opens just the top folder, so that the reports in it are shared out.
     passes, budget = [], 0
     while True:
         found = unopened.mapInArrow(
@@ -68,6 +73,7 @@ def list_entries(
 
 def read_files(entries: DataFrame, base: str, wanted: Column | bool = True) -> DataFrame:
     """``(path, is_dir, content)`` for each entry. Only the ``wanted`` files are opened."""
+    base = Folder(entries.sparkSession, base).location
     marked = entries.select("path", "is_dir", (~F.col("is_dir") & wanted).alias("wanted"))
     return marked.repartition(task_count(entries.sparkSession), "path").mapInArrow(
         partial(_read, base), "path string, is_dir boolean, content binary"
@@ -83,6 +89,8 @@ def write_files(files: DataFrame, base: str, copy_from: str | None = None) -> Da
     into place whole, so a repeated or killed task leaves no half of one.
     """
     schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_RECEIPT)])
+    base = Folder(files.sparkSession, base).location
+    copy_from = copy_from and Folder(files.sparkSession, copy_from).location
     filesystem, folder = _resolve(base)
     filesystem.create_dir(folder)
     return (
@@ -93,29 +101,35 @@ def write_files(files: DataFrame, base: str, copy_from: str | None = None) -> Da
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it."""
-    location = str(location).rstrip("/")
-    if location.startswith("file:") or "://" not in location:
-        local = posixpath.abspath(location.removeprefix("file:").removeprefix("//"))
-        return fs.LocalFileSystem(), local
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    """Arrow's file system and path for a fully qualified Hadoop location."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), location.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
 def _descend(base: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, folder = _resolve(base)
-    for start in (path for batch in batches for path in batch["path"].to_pylist()):
-        rows, stack = [], [start]
-        while stack and len(rows) + len(stack) <= budget + 1:
-            current = stack.pop()
-            rows.append({"path": current, "is_dir": True, "unopened": False})
-            for info in filesystem.get_file_info(fs.FileSelector(posixpath.join(folder, current))):
-                path = posixpath.join(current, info.base_name)
-                if info.type == fs.FileType.Directory:
-                    stack.append(path)
-                elif info.is_file:
-                    rows.append({"path": path, "is_dir": False, "unopened": False})
-        rows += ({"path": path, "is_dir": True, "unopened": True} for path in stack)
-        yield from pa.Table.from_pylist(rows).to_batches(ENTRIES_PER_DESCENT)
+    starts = (path for batch in batches for path in batch["path"].to_pylist())
+    entries = (entry for start in starts for entry in _walk(filesystem, folder, start, budget))
+    for some in batched(entries, ENTRIES_PER_DESCENT):
+        yield pa.record_batch(list(zip(*some)), names=["path", "is_dir", "unopened"])
+
+
+def _walk(
+    filesystem: fs.FileSystem, folder: str, start: str, budget: int
+) -> Iterator[tuple[str, bool, bool]]:
+    stack = [start]
+    while stack and budget >= 0:
+        current = stack.pop()
+        yield current, True, False
+        for info in filesystem.get_file_info(fs.FileSelector(posixpath.join(folder, current))):
+            budget -= 1
+            path = posixpath.join(current, info.base_name)
+            if info.type == fs.FileType.Directory:
+                stack.append(path)
+            elif info.is_file:
+                yield path, False, False
+    yield from ((path, True, True) for path in stack)
 
 
 def _read(base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ SQL_FRAGMENTS = [
     *", ( ) = <> + / - * ; .".split(),
     *[" "] * 14,
     *["\n", "\n", "\r\n", "\r", "\t", "\xa0", "\x1f", " ", "\x85", "\ufeff"],
-    *["{{ p }}", " as (", " from ", " join ", "'a  b\n c'"],
+    *["{{ p }}", " as (", " from ", " join ", "\U00020000", "'a  b\n c'"],
 ]
 FORMULA_FRAGMENTS = [
     *["Value.NativeQuery(", "Value.NativeQuery(s, ", "Value.NativeQuery"] * 2,
@@ -32,8 +32,9 @@ PARAMETER_FRAGMENTS = [
     *["\n"] * 14,
 ]
 NAME_FRAGMENTS = [
-    *["table", "Table ", "QUERY\n", "name:", "name: ", "stable ", "étable ", "İ", " ", "\n", "\r"],
+    *["table", "Table ", "QUERY\n", "name:", "name: ", "stable ", "étable ", " ", "\n", "\r"],
     *["'", '"', ">", "Lane Mix", "a_2", "_٣", "b", "売上", "\u212a", "-"],
+    *["İ", "\U00020000", "😀"],
 ]
 
 FOLDERS = [
