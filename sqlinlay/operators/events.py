@@ -1,15 +1,19 @@
 """Saves and deletions of report files, from a feed whose rows may be late or repeated."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import on_all_cores
 from sqlinlay.distributed.skew import last_per_key
-from sqlinlay.distributed.timeline import before, with_running
-from sqlinlay.functions import formula, paths, sql_text
+from sqlinlay.distributed.timeline import before, with_nearest_event, with_running
+from sqlinlay.functions import formula, names, paths, sql_text
 from sqlinlay.operators.calls import files_with_calls
+from sqlinlay.sources.scratch import materialize
 
 EVENT_ORDER = ("event_at", "event_id")
+RENAME_WITHIN = timedelta(hours=1)
 
 
 def last_events(events: DataFrame) -> DataFrame:
@@ -73,6 +77,7 @@ def sql_changes(states: DataFrame, initial: DataFrame) -> DataFrame:
     """The events that ``added``, ``removed`` or ``edited`` SQL, beyond its layout.
 
     ``states`` must have no repeated rows. ``initial`` has the ``forms`` of each path before them.
+    The result keeps an event's ``forms`` and the ``old_forms`` that they replace.
     """
     timeline = with_running(
         states.unionByName(initial, allowMissingColumns=True),
@@ -80,12 +85,36 @@ def sql_changes(states: DataFrame, initial: DataFrame) -> DataFrame:
         EVENT_ORDER,
         previous=before(F.max, F.struct(*EVENT_ORDER, "forms")),
     )
-    old = F.coalesce("previous.forms", F.array())
-    change = (
-        F.when(F.size(old) == 0, "added").when(F.size("forms") == 0, "removed").otherwise("edited")
+    old, new = F.col("old_forms"), F.col("forms")
+    change = F.when(F.size(old) == 0, "added").when(F.size(new) == 0, "removed").otherwise("edited")
+    return (
+        timeline.withColumn("old_forms", F.coalesce("previous.forms", F.array()))
+        .filter(F.col("event_id").isNotNull() & (old != new))
+        .select("event_id", "path", "event_at", "author_id", change.alias("change"), old, new)
     )
-    return timeline.filter(F.col("event_id").isNotNull() & (old != F.col("forms"))).select(
-        "event_id", "path", "event_at", "author_id", change.alias("change")
+
+
+def renamed_models(events: DataFrame, files: DataFrame) -> DataFrame:
+    """Model files whose SQL turned up in another file of the report as it left them.
+
+    The feed knows no renames, only deletions and saves. After one, the query file has to go from
+    ``old_query_file`` to ``new_query_file``, or sync may no longer find its model.
+    """
+    initial = stored_sql_states(files.join(events.select("path").distinct(), "path", "left_semi"))
+    changes = sql_changes(materialize(sql_states(events).distinct()), materialize(initial))
+    changes = materialize(changes.withColumn("report", paths.report_of("path")))
+    departures = changes.filter("change = 'removed'").withColumn("forms", F.col("old_forms"))
+    arrivals = changes.filter("change = 'added'").select(
+        "report", "forms", F.struct(*EVENT_ORDER, "path").alias("arrival")
+    )
+    paired = with_nearest_event(departures, arrivals, ["report", "forms"], "event_at", later=True)
+    soon = F.col("arrival.event_at") - F.col("event_at") <= F.lit(RENAME_WITHIN)
+    return paired.filter(soon & (F.col("arrival.path") != F.col("path"))).select(
+        "event_id",
+        F.col("path").alias("old_path"),
+        F.col("arrival.path").alias("new_path"),
+        names.query_file_name("path").alias("old_query_file"),
+        names.query_file_name("arrival.path").alias("new_query_file"),
     )
 
 

@@ -61,6 +61,23 @@ def audit_placeholders(calls: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def unused_parameters(calls: DataFrame, files: DataFrame) -> DataFrame:
+    """The declared parameters, connection aside, that none of their model's embedded SQL inserts.
+
+    A name counts as used wherever a placeholder holds it as a word, as in ``Text.From(name)``.
+    """
+    words = F.array_distinct(sql_text.tokens(F.array_join("placeholders", " ")))
+    uses = calls.select("path", F.explode(words).alias("name"))
+    placed = layout.with_folders_above(uses, parameter_files(files).select("root"), listing=files)
+    used = placed.select(F.explode("above").alias("root"), "name").distinct()
+    return (
+        model_parameters(files)
+        .filter(~F.col("name").isin(declarations.URL, declarations.DATABASE))
+        .join(used, ["root", "name"], "left_anti")
+        .select("path", "name", "root", "value")
+    )
+
+
 def bind_parameters(catalog: DataFrame, files: DataFrame) -> DataFrame:
     """Add the ``bound_sql`` that each catalog query would send, ``n_bound`` and ``n_unbound``."""
     filled = sql_text.fill_placeholders("sql_text", "parameters")

@@ -14,6 +14,7 @@ QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 QUANTILE_ACCURACY = 1000
 LATE_AFTER = timedelta(hours=1)
 CHECK_WITHIN = timedelta(hours=24)
+RETRY_WITHIN = timedelta(minutes=15)
 
 
 def decided(runs: DataFrame) -> DataFrame:
@@ -74,6 +75,28 @@ def validate_edits(
     )
 
 
+def refresh_retries(runs: DataFrame) -> DataFrame:
+    """Per query and environment, its failures and how a prompt retry of each ended.
+
+    A retry is the next decided run against the same database. A query whose retries succeed is
+    flaky; one whose retries fail too is broken.
+    """
+    keys = ["query_path", "env", "db_name"]
+    attempts = decided(runs).select(*keys, *RUN_ORDER, "outcome")
+    failures = attempts.filter(F.col("outcome") == "failed").distinct()
+    retries = attempts.select(*keys, F.struct(*RUN_ORDER, "outcome").alias("retry"))
+    prompt = F.col("retry.started_at") - F.col("started_at") <= F.lit(RETRY_WITHIN)
+    return (
+        with_nearest_event(failures, retries, keys, "started_at", later=True, inclusive=False)
+        .groupBy("query_path", "env")
+        .agg(
+            F.count("*").alias("n_failed"),
+            F.count_if(prompt & (F.col("retry.outcome") == "ok")).alias("n_recovered"),
+            F.count_if(prompt & (F.col("retry.outcome") == "failed")).alias("n_failed_again"),
+        )
+    )
+
+
 def hourly_failures(runs: DataFrame) -> DataFrame:
     """Runs, failures and late arrivals per environment and hour, for a table or a stream."""
     late = F.col("received_at") - F.col("started_at") > F.lit(LATE_AFTER)

@@ -40,6 +40,12 @@ def audit_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     return parameters.audit_placeholders(extract_calls(files), files)
 
 
+def unused_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared parameters that no embedded SQL of their model uses."""
+    files = Tables(spark, data_dir).files
+    return parameters.unused_parameters(extract_calls(files), files)
+
+
 def bind_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL that each catalog query would send, with its model's values filled in."""
     files = Tables(spark, data_dir).files

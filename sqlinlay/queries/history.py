@@ -1,10 +1,10 @@
-"""The past of query files and of refreshes."""
+"""The past of query files, model files and refreshes."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sqlinlay.operators import revisions, runs
+from sqlinlay.operators import events, revisions, runs
 from sqlinlay.plans import history
 from sqlinlay.sources.store import Store
 from sqlinlay.sources.tables import Tables
@@ -41,6 +41,17 @@ def revision_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_origins(Tables(spark, data_dir).revisions)
 
 
+def renamed_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The renames hidden in the file events, with the query files that have to follow them."""
+    tables = Tables(spark, data_dir)
+    return events.renamed_models(tables.events, tables.files)
+
+
+def refresh_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each query's failures ended when they were retried, to tell flaky from broken."""
+    return runs.refresh_retries(Tables(spark, data_dir).runs)
+
+
 def blame_failed_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failed refresh with the revision in force, flagged if it follows an edit."""
     tables = Tables(spark, data_dir)

@@ -78,6 +78,6 @@ def model_sql_changes(feed: DataFrame, files: DataFrame, store: Store) -> Stream
         recent = touched.filter("recent")
         settled = events.last_events(touched.filter(~F.col("recent")))
         alerts = events.sql_changes(recent, settled.select("path", "forms"))
-        draft.replace_groups("alerts", alerts, recent.select("event_id"))
+        draft.replace_groups("alerts", alerts.drop("old_forms", "forms"), recent.select("event_id"))
 
     return StreamJob(feed, store, apply)

@@ -12,6 +12,7 @@ from tests.brute_force import text
 from tests.brute_force.corpus import (
     Corpus,
     aliases,
+    ancestors,
     canonical,
     dir_of_query,
     dir_of_root,
@@ -426,6 +427,18 @@ class Expected:
                 status = next(filter(checks.get, checks))
                 yield call.path, call.call_idx, name, call.root, n_uses, status
 
+    @exact
+    def unused_parameters(self):
+        used = {
+            (folder, word)
+            for call in self.stored.calls
+            for _, word in text.runs(" ".join(call.slots), text.is_word)
+            for folder in ancestors(call.path)
+        }
+        for path, name, root, value, _ in self.model_parameters():
+            if name not in ("url", "database") and (root, name) not in used:
+                yield path, name, root, value
+
     @exact
     def bind_parameters(self):
         for row in self.stored.catalog:
@@ -698,15 +711,50 @@ class Expected:
         for path, call_idx, sql, _, error in self.extract_calls(Corpus(saved)):
             yield path, call_idx, self.events[path][-1].event_id, sql, error
 
-    @exact
-    def stream_model_sql_changes(self):
+    def sql_changes(self):
+        """``(event, old forms, new forms)`` wherever the two differ."""
         for path, events in self.events.items():
             bodies = [self.stored.models.get(path), *(not e.is_delete and e.text for e in events)]
             states = [[canonical(call["sql"]) for call in sql_calls(body)] for body in bodies]
             for event, old, new in zip(events, states, states[1:]):
                 if old != new and text.is_model_name(path):
-                    change = "added" if not old else "removed" if not new else "edited"
-                    yield event.event_id, path, event.event_at, event.author_id, change
+                    yield event, old, new
+
+    @exact
+    def stream_model_sql_changes(self):
+        for event, old, new in self.sql_changes():
+            change = "added" if not old else "removed" if not new else "edited"
+            yield event.event_id, event.path, event.event_at, event.author_id, change
+
+    @exact
+    def renamed_models(self):
+        changes = sorted(self.sql_changes(), key=lambda change: by_event(change[0]))
+        for event, forms, _ in (change for change in changes if not change[2]):
+            arrivals = [
+                other.path
+                for other, old, new in changes
+                if (other.report, old, new) == (event.report, [], forms)
+                and timedelta(0) <= other.event_at - event.event_at <= timedelta(hours=1)
+            ]
+            if arrivals and arrivals[0] != event.path:
+                paths = event.path, arrivals[0]
+                yield event.event_id, *paths, *map(text.query_file, paths)
+
+    @exact
+    def refresh_retries(self):
+        def retry(run):
+            outcomes = (
+                other.outcome
+                for other in self.runs[run.query_path]
+                if (other.env, other.db_name) == (run.env, run.db_name)
+                and timedelta(0) < other.started_at - run.started_at <= timedelta(minutes=15)
+            )
+            return next((outcome for outcome in outcomes if outcome in ("ok", "failed")), None)
+
+        failed = [run for run in self.rows("refresh_runs") if run.outcome == "failed"]
+        for key, runs in grouped(failed, lambda run: (run.query_path, run.env)).items():
+            retries = Counter(map(retry, runs))
+            yield *key, len(runs), retries["ok"], retries["failed"]
 
     @exact
     def stream_format_edits(self):
