@@ -1,57 +1,46 @@
 """Running values along each key's events, without one task per key.
 
-A window partitioned by key would sort a busy key's whole history in one task. Here every key is
-cut into hours. The hours are reduced to one row each, a window over those few rows finds what
-each hour inherits from the others, and the hours are then finished independently.
+A window partitioned by key would sort a busy key's whole history in one task. Here the rows are
+first cut into ranges of equal size, by key and order, and windows run within a range. Only a key
+at the edge of a range can span several; for those, one summary row per range passes on what the
+range inherits from the others.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SECONDS_PER_SLICE = 3600
+from sqlinlay.session import task_count
+from sqlinlay.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Running:
     """``combine`` (``F.min``, ``F.max`` or ``F.sum``) of ``value`` on one side of each row."""
 
-    combine: Callable[[Column | str], Column]
+    combine: Callable[[str], Column]
     value: Column
     looks_back: bool
 
 
-def before(combine: Callable[[Column | str], Column], value: Column) -> Running:
+def before(combine: Callable[[str], Column], value: Column) -> Running:
     """The aggregate over the key's earlier rows."""
     return Running(combine, value, looks_back=True)
 
 
-def after(combine: Callable[[Column | str], Column], value: Column) -> Running:
+def after(combine: Callable[[str], Column], value: Column) -> Running:
     """The aggregate over the key's later rows."""
     return Running(combine, value, looks_back=False)
 
 
-def moment(at: datetime) -> Column:
-    """A literal time without a zone, the same whatever the zone of the session or the machine."""
-    in_utc = at.astimezone(UTC).replace(tzinfo=None) if at.tzinfo else at
-    return F.lit(in_utc.isoformat()).cast("timestamp_ntz")
-
-
-def time_slice(time: str, seconds: int) -> Column:
-    """The number of the period that a time without a zone falls into."""
-    elapsed = F.col(time) - moment(datetime.min)
-    return F.floor(elapsed.cast("long") / seconds)
-
-
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """Add running aggregates, which skip nulls and never include the row itself.
 
-    ``order`` starts with a timestamp column; its other columns break ties. ``rows`` is read twice.
+    ``rows`` is read twice, once to find the ranges.
     """
 
     def running(partition: Sequence[str], leading: Sequence[str], by: Sequence[str]) -> dict:
@@ -63,19 +52,27 @@ def with_running(
             results[name] = spec.combine(name).over(frame)
         return results
 
-    values = {name: spec.value for name, spec in columns.items()}
-    sliced = rows.withColumns({**values, "_slice": time_slice(order[0], SECONDS_PER_SLICE)})
+    # Ranges come from a sample, so they are written down before anything relies on them.
+    ranged = materialize(
+        rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .withColumns({name: spec.value for name, spec in columns.items()})
+    )
+    summary = F.struct(*keys, *columns)
     inherited = (
-        sliced.groupBy(*keys, "_slice")
+        ranged.groupBy(*keys, "_range")
         .agg(*(spec.combine(name).alias(name) for name, spec in columns.items()))
-        .withColumns(running(keys, [], ["_slice"]))
+        .groupBy("_range")
+        .agg(F.array_distinct(F.array(F.min(summary), F.max(summary))).alias("edges"))
+        .select("_range", F.inline("edges"))
+        .withColumns(running(keys, [], ["_range"]))
     )
     return (
-        sliced.withColumn("_is_event", F.lit(True))
+        ranged.withColumn("_is_event", F.lit(True))
         .unionByName(inherited.withColumn("_is_event", F.lit(False)), allowMissingColumns=True)
-        .withColumns(running([*keys, "_slice"], ["_is_event"], order))
+        .withColumns(running([*keys, "_range"], ["_is_event"], order))
         .filter("_is_event")
-        .drop("_slice", "_is_event")
+        .drop("_range", "_is_event")
     )
 
 
@@ -101,6 +98,8 @@ def with_nearest_event(
         events.withColumns({time: event_time, "_turn": F.lit(1 if events_sort_last else -1)}),
         allowMissingColumns=True,
     )
+    # The lot lets even the rows of a single instant fall into several ranges.
+    drawn = merged.withColumn("_lot", F.xxhash64(*merged.columns))
     nearest = after(F.min, F.col(name)) if later else before(F.max, F.col(name))
-    joined = with_running(merged, keys, [time, "_turn"], **{name: nearest})
-    return joined.filter(F.col("_turn") == 0).drop("_turn")
+    joined = with_running(drawn, keys, [time, "_turn", "_lot"], **{name: nearest})
+    return joined.filter(F.col("_turn") == 0).drop("_turn", "_lot")

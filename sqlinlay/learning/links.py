@@ -7,8 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sqlinlay.distributed.timeline import moment
 from sqlinlay.functions import formula, names, paths, sql_text
+from sqlinlay.functions.times import moment
 from sqlinlay.learning.classifier import chance, fit_classifier, ranking_quality
 from sqlinlay.sources.scratch import materialize
 from sqlinlay.sources.store import Store, Version

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import on_all_cores
-from sqlinlay.distributed.timeline import moment
 from sqlinlay.functions import formula, sql_text
 from sqlinlay.functions.text import SPACE, find_all
+from sqlinlay.functions.times import moment
 from sqlinlay.learning.classifier import PENALTY, chance, fit_classifier, ranking_quality
 from sqlinlay.operators.runs import decided, has_usable_duration
 from sqlinlay.sources.scratch import materialize

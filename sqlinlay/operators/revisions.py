@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import on_all_cores
 from sqlinlay.distributed.graphs import chain_ends
-from sqlinlay.distributed.skew import last_per_key
-from sqlinlay.distributed.timeline import after, before, moment, time_slice, with_running
+from sqlinlay.distributed.skew import SALTS, join_groups, last_per_key, salted_groups
+from sqlinlay.distributed.timeline import after, before, with_running
 from sqlinlay.functions import sql_text
 from sqlinlay.functions.text import digest, record
+from sqlinlay.functions.times import moment, period_number
 from sqlinlay.operators.uploads import with_query_location
 from sqlinlay.sources.scratch import materialize
 
@@ -41,13 +42,13 @@ def restore_queries(queries: DataFrame, revisions: DataFrame, at: datetime) -> D
 
 
 def query_history(revisions: DataFrame) -> DataFrame:
-    """Each distinct successive text of each query file, with the period in which it was current."""
-    revisions = revisions.dropDuplicates(["revision_id"])
+    """Each distinct successive text of each query file, with the period in which it was current.
+
+    ``revisions`` must have no repeated rows.
+    """
     state = record(deleted="is_delete", text=F.when(~F.col("is_delete"), digest("sql_text")))
     states = materialize(revisions.select("query_path", *REVISION_ORDER, state.alias("state")))
-    turns = materialize(
-        _with_previous(states).filter(~F.col("state").eqNullSafe(F.col("previous.state")))
-    )
+    turns = _with_previous(states).filter(~F.col("state").eqNullSafe(F.col("previous.state")))
     periods = with_running(
         turns.drop("previous"),
         ["query_path"],
@@ -134,19 +135,19 @@ def edit_sessions(revisions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     sees one row per slice, however busy an author is. ``revisions`` must have no repeated rows.
     """
     keys = ["author_id", "report"]
-    sliced = revisions.dropna(subset="author_id").withColumn(
-        "slice", time_slice("committed_at", int(gap.total_seconds()))
-    )
+    slices = [*keys, "slice"]
+    authored = revisions.dropna(subset="author_id")
+    sliced = authored.withColumn("slice", period_number("committed_at", gap))
+    span = {"earliest": F.min("committed_at"), "latest": F.max("committed_at")}
     in_order = Window.partitionBy(*keys).orderBy("slice")
     continues = F.col("earliest") - F.lag("latest").over(in_order) <= F.lit(gap)
     sessions = (
-        sliced.groupBy(*keys, "slice")
-        .agg(F.min("committed_at").alias("earliest"), F.max("committed_at").alias("latest"))
+        salted_groups(sliced, slices, by="revision_id", **span)
         .withColumn("opening", F.when(continues, None).otherwise(F.col("earliest")))
-        .select(*keys, "slice", F.max("opening").over(in_order).alias("first_at"))
+        .select(*slices, SALTS, F.max("opening").over(in_order).alias("first_at"))
     )
     return (
-        sliced.join(sessions, [*keys, "slice"])
+        join_groups(sliced, sessions, slices, by="revision_id")
         .groupBy(*keys, "first_at")
         .agg(
             F.max("committed_at").alias("last_at"),

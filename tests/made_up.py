@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 
 from sqlinlay.sources.tables import SCHEMAS
 
+FIRST_ID = 1_000_000
+
 SQL_FRAGMENTS = [
     *"select SELECT With as AS from FROM Join on where group by order limit union fromage".split(),
     *"a B t x_1 core.parcels Core.Calendar é İ ſelect 売上 😀 42".split(),
@@ -139,6 +141,7 @@ def awkward_tables(seed):
     def revision_row(number):
         path, deleted = pick(busy_queries), rng.random() < 0.2
         parent = pick([None, number - 1, number - 1, number - 1, number + rng.randint(-200, 5)])
+        parent = {FIRST_ID: FIRST_ID + 1, FIRST_ID + 1: FIRST_ID}.get(number, parent)
         content, author = None if deleted else sql(), pick([1, 2, None])
         return number, parent, report(path), path, deleted, content, author, time(), time()
 
@@ -155,7 +158,7 @@ def awkward_tables(seed):
         return number, name, env, url, db_name, pick([time(), None])
 
     def feed(make, n):
-        rows = [make(10**6 + number) for number in range(n)]
+        rows = [make(FIRST_ID + number) for number in range(n)]
         return rows + rng.sample(rows, n // 5)
 
     folders = ["A", "Empty/E.SemanticModel", "Hollow/Model/tables", "A b/Model/tables/Dir.tmdl"]
@@ -176,7 +179,7 @@ def awkward_tables(seed):
         "query_revisions": feed(revision_row, 120),
         "refresh_runs": feed(run_row, 150),
         "link_reviews": [
-            (10**6 + n, pick(busy_queries), pick(busy_models), None, datetime(2026, 3, 1))
+            (FIRST_ID + n, pick(busy_queries), pick(busy_models), None, datetime(2026, 3, 1))
             for n in range(20)
         ],
     }

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed import graphs, similarity, skew, timeline
+from sqlinlay.functions.times import moment
 from tests.brute_force.results import components
 from tests.support import assert_rows, final_plan, settings
 
@@ -97,6 +98,21 @@ def test_running_values_equal_those_of_one_window_per_key(spark):
     assert_rows(running, windowed.collect())
 
 
+def test_an_as_of_join_divides_even_one_instant_of_one_key(spark):
+    noon, night = (moment(datetime(2026, 1, 1, hour)) for hour in (12, 23))
+    rows = spark.range(40_000).withColumns({"key": F.lit(None).cast("string"), "at": noon})
+    event = F.struct(F.when(F.col("id") < 2, noon).otherwise(night), "id").alias("n")
+    events = rows.filter("id < 4").select("key", event)
+    cases = {(False, True): 1, (False, False): None, (True, True): 0, (True, False): 2}
+    with settings(spark, NO_BROADCAST):
+        for (later, inclusive), nearest in cases.items():
+            joined = timeline.with_nearest_event(
+                rows, events, ["key"], "at", later=later, inclusive=inclusive
+            )
+            assert_rows(joined.groupBy("n.id").count(), [(nearest, 40_000)])
+        assert largest_share(joined) < 0.5
+
+
 def test_long_chains_and_cycles_take_few_passes(spark, passes):
     n = 1500
     chain = [(node, node - 1) for node in range(1, n)]

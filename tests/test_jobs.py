@@ -130,6 +130,7 @@ def test_sync_examples_and_that_a_second_sync_updates_nothing(spark):
         "Fenced.tmdl": model_text("SELECT 1", fenced=True),
         "Twice.tmdl": model_text("SELECT 1") * 2,
         "Empty.tmdl": model_text(""),
+        "Trimmed.tmdl": model_text("\nSELECT 'a\nb'\n"),
         "a b/x.m": model_text("SELECT 1", "Foo"),
         "a/x.m": model_text("select\n1", "Foo"),
     }
@@ -141,6 +142,7 @@ def test_sync_examples_and_that_a_second_sync_updates_nothing(spark):
         "fenced": ("SELECT 'a\nb'", "Fenced.tmdl", "unsafe_patch"),
         "twice": ("SELECT 6", "Twice.tmdl", "multi_call"),
         "empty": ("SELECT 7", "Empty.tmdl", "no_call"),
+        "trimmed": ("SELECT 'a  \nb'", "Trimmed.tmdl", "no_text_change"),
         "foo": ("SELECT 1\n", "a/x.m", "unchanged"),
         "other": ("SELECT 8", None, "unmatched"),
         "foo_2": (None, None, "unreadable"),
