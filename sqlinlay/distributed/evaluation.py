@@ -1,5 +1,6 @@
-"""Keeping costly text expressions from being evaluated twice, or on too few cores."""
+"""Adding costly results to rows: once per row, and on every core."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +25,9 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     is_small = SMALLEST_PARALLEL_INPUT < size < cores * INPUT_BYTES_PER_CORE
     return rows.repartition(cores) if is_small else rows
+
+
+def beside(batch: pa.RecordBatch, results: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    """Inside ``mapInArrow``: the batch with one result per row as further columns."""
+    added = pa.RecordBatch.from_pylist(results, schema)
+    return pa.record_batch(batch.columns + added.columns, batch.column_names + added.column_names)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sqlinlay.distributed.evaluation import with_fields
+from sqlinlay.distributed.evaluation import beside, with_fields
 from sqlinlay.distributed.skew import spread_join
 from sqlinlay.functions import declarations, sql_text
 from sqlinlay.functions.sql_text import COMMENT, PLACEHOLDER
@@ -171,9 +171,7 @@ def _probe_batches(connect: Connect, batches: Iterator[pa.RecordBatch]) -> Itera
                 outcomes += [{"status": blocked}] * len(probes)
             else:
                 outcomes += _probe_database(partial(connect, url, db_name), probes)
-        kept = batch.drop_columns(["blocked", "probe"])
-        added = pa.RecordBatch.from_pylist(outcomes, schema)
-        yield pa.record_batch(kept.columns + added.columns, kept.column_names + added.column_names)
+        yield beside(batch.drop_columns(["blocked", "probe"]), outcomes, schema)
 
 
 def _probe_database(connect: Callable[[], Any], probes: list[str | None]) -> list[dict]:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sqlinlay.distributed.evaluation import beside
 from sqlinlay.session import task_count
 from sqlinlay.sources.scratch import materialize_and_measure
 from sqlinlay.sources.storage import Folder
@@ -159,10 +160,10 @@ def _write(
     base: str, copy_from: str | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     filesystem, folder = _resolve(base)
-    source_filesystem, source_folder = _resolve(copy_from) if copy_from else (None, None)
-    unfinished = f"{folder}.{uuid.uuid4().hex}.partial"
+    source_filesystem, source_folder = _resolve(copy_from or base)
+    staging = f"{folder}.{uuid.uuid4().hex}.partial"
 
-    def write_one(path: str, content: bytes | None) -> dict:
+    def write(path: str, content: bytes | None) -> dict:
         if "\0" in path or {"", ".", ".."} & set(path.removesuffix("/").split("/")):
             raise OSError(errno.EINVAL, "the path is not a plain relative one")
         filesystem.create_dir(posixpath.dirname(f"{folder}/{path}"))
@@ -171,26 +172,26 @@ def _write(
         copied = content is None
         chunks = _chunks(source_filesystem, f"{source_folder}/{path}") if copied else [content]
         md5, n_bytes = hashlib.md5(usedforsecurity=False), 0
-        with filesystem.open_output_stream(unfinished, compression=None) as file:
+        with filesystem.open_output_stream(f"{staging}/file") as file:
             for chunk in chunks:
                 n_bytes += file.write(chunk)
                 md5.update(chunk)
-        try:
-            filesystem.move(unfinished, f"{folder}/{path}")
-        except OSError:
-            filesystem.delete_file(unfinished)
-            raise
+        filesystem.move(f"{staging}/file", f"{folder}/{path}")
         return {"n_bytes": n_bytes, "content_md5": md5.hexdigest()}
 
+    def receipt(path: pa.Scalar, content: pa.Scalar) -> dict:
+        try:
+            return write(path.as_py(), content.as_py())
+        except OSError as error:
+            if error.errno not in _BAD_NAME_ERRORS:
+                raise
+            return {"error": str(error)}
+
     schema = pa.schema({"n_bytes": pa.int64(), "content_md5": pa.string(), "error": pa.string()})
-    for batch in batches:
-        receipts = []
-        for path, content in zip(batch["path"], batch["content"]):
-            try:
-                receipts.append(write_one(path.as_py(), content.as_py()))
-            except OSError as error:
-                if error.errno not in _BAD_NAME_ERRORS:
-                    raise
-                receipts.append({"error": str(error)})
-        kept, added = batch.drop_columns("content"), pa.RecordBatch.from_pylist(receipts, schema)
-        yield pa.record_batch(kept.columns + added.columns, kept.column_names + added.column_names)
+    filesystem.create_dir(staging)
+    try:
+        for batch in batches:
+            receipts = list(map(receipt, batch["path"], batch["content"]))
+            yield beside(batch.drop_columns("content"), receipts, schema)
+    finally:
+        filesystem.delete_dir(staging)
