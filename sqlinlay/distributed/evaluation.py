@@ -4,10 +4,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Compressed input between these sizes is worth parsing in parallel, yet may have too few row
-# groups to occupy every core. Larger input is parallel as it is read and is never shuffled.
-SMALLEST_PARALLEL_INPUT = 256 << 10
-INPUT_BYTES_PER_CORE = 4 << 20
+# Compressed input that is worth a task of its own, and input so large that it is sure to have a
+# row group for a core. With that much for every core, it is parallel as it is read.
+LEAST_BYTES_PER_TASK = 128 << 10
+AMPLE_BYTES_PER_CORE = 4 << 20
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -20,11 +20,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small table over the cores before its texts are parsed."""
+    """Spread a small table over the cores before its texts are parsed; leave a large one."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    is_small = SMALLEST_PARALLEL_INPUT < size < cores * INPUT_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+    n_tasks = min(cores, size // LEAST_BYTES_PER_TASK)
+    is_worthwhile = n_tasks > 1 and size < cores * AMPLE_BYTES_PER_CORE
+    return rows.repartition(n_tasks) if is_worthwhile else rows
 
 
 def beside(batch: pa.RecordBatch, results: list[dict], schema: pa.Schema) -> pa.RecordBatch:

@@ -69,7 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = edges.groupBy("high").agg(F.min("low")).toDF("node", "target")
         merges = chain_ends(lowest).select("node", F.col("target").alias("component"))
         passes.append(merges)
-        edges = relabelled(relabelled(edges, "high", merges), "low", merges)
+        edges = relabelled(relabelled(edges, "low", merges), "high", merges)
     if not passes:
         return edges.toDF("node", "component")
     return reduce(lambda done, merges: relabelled(done, "component", merges).union(merges), passes)

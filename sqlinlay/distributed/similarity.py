@@ -18,45 +18,40 @@ from sqlinlay.distributed.evaluation import with_fields
 from sqlinlay.distributed.graphs import connected_components
 from sqlinlay.distributed.skew import with_group_values
 from sqlinlay.functions.text import record
-from sqlinlay.sources.scratch import materialize, materialize_and_measure
+from sqlinlay.sources.scratch import materialize
 
 BITMAP_WORDS = 4
 
 # A token's index entries are cut into blocks of about this size, which are joined independently.
 BLOCK_SIZE = 1000
 
+# Up to this many comparisons per posting, grouping simply lists all similar pairs.
+CROWD_SIZE = 32
 
-def similar_pairs(sets: DataFrame, threshold: float, block_size: int = BLOCK_SIZE) -> DataFrame:
+
+def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """``(id_a, id_b, similarity)`` with ``id_a < id_b`` for all pairs from the threshold up."""
     least = _exact(threshold)
-    postings, _ = _postings(sets, least)
-    return _verified(_candidates(_in_blocks(postings, block_size), least), sets, least)
+    return _verified(_candidates(_ungrouped(_postings(sets, least)), least), sets, least)
 
 
-def similar_groups(sets: DataFrame, threshold: float, block_size: int = BLOCK_SIZE) -> DataFrame:
+def similar_groups(sets: DataFrame, threshold: float) -> DataFrame:
     """:func:`connected_components` of the similar pairs, without listing the pairs of a crowd.
 
-    Where a token has more than a block of entries, each is first compared with one pivot. That
-    joins a crowd of near copies in linear time, and its members then skip each other.
+    Where a token has many entries, each is first compared with one of them, the pivot. That joins
+    a crowd of near copies in linear time, and its members then skip each other.
     """
     least = _exact(threshold)
-    postings, largest = _postings(sets, least)
-    if largest <= block_size:
-        links = _verified(_candidates(_in_blocks(postings, block_size), least), sets, least)
-        return connected_components(links.select("id_a", "id_b"))
-
-    to_pivots = postings.filter(F.col("n_indexed") > block_size).select("id", "pivot")
-    first_links = materialize(_verified(to_pivots, sets, least).select("id_a", "id_b"))
-    groups = materialize(connected_components(first_links))
-    marked = (
-        postings.join(groups.toDF("id", "own_group"), "id", "left")
-        .join(groups.toDF("pivot", "pivot_group"), "pivot", "left")
-        .withColumn("in_crowd", F.coalesce("own_group", "id") == F.coalesce("pivot_group", "pivot"))
-    )
-    n_crowd = F.count_if(F.col("indexed") & F.col("in_crowd"))
-    counted = materialize(with_group_values(marked, ["token"], by="id", n_crowd=n_crowd))
-    blocked = _in_blocks(counted, block_size, F.col("in_crowd"), F.col("n_crowd"))
-    other_links = _verified(_candidates(blocked, least), sets, least).select("id_a", "id_b")
+    postings = _postings(sets, least)
+
+    def links(candidates: DataFrame) -> DataFrame:
+        return _verified(candidates, sets, least).drop("similarity")
+
+    if (postings.agg(F.avg("n_indexed")).first()[0] or 0) <= CROWD_SIZE:
+        return connected_components(links(_candidates(_ungrouped(postings), least)))
+    to_pivots = postings.filter(F.col("n_indexed") > CROWD_SIZE).select("id", "pivot")
+    groups = materialize(connected_components(links(to_pivots)))
+    other_links = links(_candidates(_grouped(postings, groups), least))
     return connected_components(groups.union(other_links))
 
 
@@ -70,8 +65,8 @@ def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part.cast("long") * share.denominator >= whole.cast("long") * share.numerator
 
 
-def _postings(sets: DataFrame, least: Fraction) -> tuple[DataFrame, int]:
-    """Each set's leading tokens, and the largest number of index entries that one token has.
+def _postings(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Each set's leading tokens, with each token's number of index entries and random pivot.
 
     ``remaining`` counts a set's tokens from this one on. All postings probe the index; only the
     ``indexed`` ones, a shorter prefix that suffices for the smaller set of a pair, are in it.
@@ -99,10 +94,7 @@ def _postings(sets: DataFrame, least: Fraction) -> tuple[DataFrame, int]:
         n_indexed=F.count_if("indexed"),
         pivot=F.min_by("id", F.xxhash64("token", "id")),
     )
-    postings, measured = materialize_and_measure(
-        counted.filter(F.col("n_indexed") > 0), largest=F.max("n_indexed")
-    )
-    return postings, measured["largest"] or 0
+    return materialize(counted.filter(F.col("n_indexed") > 0))
 
 
 def _bit(word: int) -> Column:
@@ -110,34 +102,36 @@ def _bit(word: int) -> Column:
     return F.expr(f"IF(pmod(token >> 6, {BITMAP_WORDS}) = {word}, 1L << (token & 63), 0L)")
 
 
-def _in_blocks(
-    postings: DataFrame,
-    block_size: int,
-    in_crowd: Column | bool = False,
-    n_crowd: Column | int = 0,
-) -> DataFrame:
-    """Add the ``block`` that indexes each posting and the range of blocks that it probes.
-
-    A token's crowd has the negative blocks, which only postings outside the crowd visit.
-    """
-    in_crowd, n_crowd = F.lit(in_crowd), F.lit(n_crowd)
-    crowd_blocks = F.ceil(n_crowd / block_size)
-    other_blocks = F.greatest(F.ceil((F.col("n_indexed") - n_crowd) / block_size), F.lit(1))
-    lot = F.xxhash64("id")
-    crowd_block = -1 - F.pmod(lot, F.greatest(crowd_blocks, F.lit(1)))
-    return postings.withColumns(
-        {
-            "block": F.when(in_crowd, crowd_block).otherwise(F.pmod(lot, other_blocks)),
-            "first_block": F.when(in_crowd, 0).otherwise(-crowd_blocks),
-            "last_block": other_blocks - 1,
-        }
+def _grouped(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each posting's known ``group``. A token's crowd are the postings in its pivot's group."""
+    marked = (
+        postings.join(groups.toDF("id", "group"), "id", "left")
+        .join(groups.toDF("pivot", "pivot_group"), "pivot", "left")
+        .withColumn("group", F.coalesce("group", "id"))
+        .withColumn("in_crowd", F.col("group") == F.coalesce("pivot_group", "pivot"))
     )
+    n_crowd = F.count_if(F.col("indexed") & F.col("in_crowd"))
+    return materialize(with_group_values(marked, ["token"], by="id", n_crowd=n_crowd))
+
 
+def _ungrouped(postings: DataFrame) -> DataFrame:
+    alone = {"group": F.col("id"), "in_crowd": F.lit(False), "n_crowd": F.lit(0)}
+    return postings.withColumns(alone)
 
-def _candidates(blocked: DataFrame, least: Fraction) -> DataFrame:
-    small = blocked.filter("indexed").alias("small")
-    visits = F.explode(F.sequence("first_block", "last_block"))
-    large = blocked.withColumn("block", visits).alias("large")
+
+def _candidates(postings: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs of ids from different groups that pass all filters at some token.
+
+    A token's crowd is indexed in negative blocks, which only postings outside the crowd visit.
+    """
+    in_crowd, n_crowd, lot = F.col("in_crowd"), F.col("n_crowd"), F.xxhash64("id")
+    crowd_blocks = F.ceil(n_crowd / BLOCK_SIZE)
+    other_blocks = F.floor((F.col("n_indexed") - n_crowd) / BLOCK_SIZE) + 1
+    crowd_block = -1 - F.pmod(lot, F.greatest(crowd_blocks, F.lit(1)))
+    home = F.when(in_crowd, crowd_block).otherwise(F.pmod(lot, other_blocks))
+    visited = F.sequence(F.when(in_crowd, 0).otherwise(-crowd_blocks), other_blocks - 1)
+    small = postings.filter("indexed").withColumn("block", home).alias("small")
+    large = postings.withColumn("block", F.explode(visited)).alias("large")
 
     total = F.col("small.size") + F.col("large.size")
     differing_bits = (
@@ -151,6 +145,7 @@ def _candidates(blocked: DataFrame, least: Fraction) -> DataFrame:
     return (
         small.join(large, ["token", "block"])
         .filter(_at_least(overlap_bound, least / (1 + least), total) & ordered)
+        .filter(F.col("small.group") != F.col("large.group"))
         .select("small.id", "large.id")
     )
 

@@ -34,6 +34,9 @@ CONNECTING_WORDS = (
 ).split()
 DATE_FIELDS = "year quarter month week day dow doy hour minute second epoch".split()
 
+# Extraction leaves escapes like #(cr,lf) as they are, but the database receives white space.
+_COMBINED_ESCAPE = r"#\((?:cr|lf|tab|,)++\)"
+
 _OUTER_BLOCK = -1
 
 
@@ -65,7 +68,8 @@ def _tokens(catalog: DataFrame) -> DataFrame:
     On a parenthesis, ``holds`` says what the pair encloses: a ``block``, one ``branch`` of a set
     operation, or a mere ``value``.
     """
-    pattern = rf"{COMMENT}|((?:{SINGLE_QUOTED})++|{DOTTED_NAME}(?:\.\*)?|::|{NON_SPACE})"
+    token = rf"(?:{SINGLE_QUOTED})++|{DOTTED_NAME}(?:\.\*)?|::|{NON_SPACE}"
+    pattern = f"{COMMENT}|{_COMBINED_ESCAPE}|({token})"
     words = F.array_remove(find_all(sql_text.canonical("sql_text"), pattern, 1), "")
     operator = F.when(F.col("previous") == "all", F.col("earlier")).otherwise(F.col("previous"))
     holds = (

@@ -10,27 +10,22 @@ TOTAL = "total"
 
 def tally(key: str, **tables: DataFrame) -> DataFrame:
     """For each value of ``key`` in any of the tables, its number of rows in each of them."""
-    return add_up(key, *(marks(rows, key, **{name: F.lit(True)}) for name, rows in tables.items()))
+    stacked = _stack([marks(rows, key, **{name: F.lit(True)}) for name, rows in tables.items()])
+    return stacked.groupBy(key).agg(*_counts(stacked, key))
 
 
 def marks(rows: DataFrame, key: str, **conditions: Column) -> DataFrame:
-    """Input for :func:`add_up`: the key, and for each count whether the row adds to it."""
+    """The key of each row and, for each named count, whether the row adds to it."""
     return rows.select(key, *(test.alias(name) for name, test in conditions.items()))
 
 
-def add_up(key: str, *marked: DataFrame) -> DataFrame:
-    """One row per key with every count of the :func:`marks`; zero where nothing adds to it."""
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marked)
-    return stacked.groupBy(key).agg(*_counts(stacked, key))
-
-
 def add_up_with_total(key: str, *marked: DataFrame) -> DataFrame:
-    """:func:`add_up` and a row of totals, which has an empty key and exists even for no input.
+    """Every count of the :func:`marks` per key, and a row of totals that exists even for no input.
 
-    The column ``scope`` is ``total`` on that row and the key's name on the others.
+    The column ``scope`` is ``total`` on that row, whose key is empty, and else the key's name.
     """
     seed = marked[0].sparkSession.range(1, numPartitions=1).select(F.lit(None).alias(key))
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [*marked, seed])
+    stacked = _stack([*marked, seed])
     scope = F.when(F.grouping(key) == 1, TOTAL).otherwise(key).alias("scope")
     counted = stacked.rollup(key).agg(scope, *_counts(stacked, key))
     return (
@@ -40,5 +35,9 @@ def add_up_with_total(key: str, *marked: DataFrame) -> DataFrame:
     )
 
 
+def _stack(marked: list[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), marked)
+
+
 def _counts(stacked: DataFrame, key: str) -> list[Column]:
     return [F.count_if(name).alias(name) for name in stacked.columns if name != key]

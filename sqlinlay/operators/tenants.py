@@ -16,6 +16,13 @@ DEPLOYMENT = ("report", "env", "db_name")
 REQUEST_ORDER = ("requested_at", "target_id")
 
 
+def deployment_files(files: DataFrame) -> DataFrame:
+    """The part of the report files that requests depend on: parameter files and report folders."""
+    folders = files.select(F.col("report").alias("path"), "report", F.lit(True).alias("is_dir"))
+    settings = files.filter(is_parameter_file()).select(*folders.columns, "text")
+    return settings.unionByName(folders.distinct(), allowMissingColumns=True)
+
+
 def screen_targets(targets: DataFrame, files: DataFrame) -> DataFrame:
     """Each request once, with the ``reason`` why it cannot be served, or null if it can."""
     reports = files.groupBy("report").agg(F.bool_or(is_parameter_file()).alias("has_parameters"))

@@ -13,8 +13,11 @@ def retarget_requests(feed: DataFrame, files: DataFrame, store: Store) -> Stream
     """Keep each tenant's ``parameter_files``, and the ``active`` and ``rejected`` requests."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        activated = record_requests(draft, materialize(tenants.screen_targets(batch, files)))
-        retargeted = tenants.retarget_parameters(activated, files)
+        if not draft.has("deployment_files"):
+            draft.write("deployment_files", tenants.deployment_files(files))
+        needed = draft.read("deployment_files")
+        activated = record_requests(draft, materialize(tenants.screen_targets(batch, needed)))
+        retargeted = tenants.retarget_parameters(activated, needed)
         draft.upsert("parameter_files", retargeted, ["env", "db_name", "path"])
 
     return StreamJob(feed, store, apply)

@@ -41,6 +41,7 @@ CASES = {
     ),
     "WITH c (p, q) AS (SELECT a, b FROM x) SELECT q FROM c": "1 q < x.b",
     "WITH c AS (SELECT a FROM x) (SELECT a FROM c) UNION (SELECT b FROM y)": "1 a < x.a; 1 a < y.b",
+    "SELECT#(cr,lf)a#(cr,lf)FROM x": "1 a < x.a",
     "SELECT a, (b FROM": "1 a; 2 None",
 }
 

@@ -154,7 +154,9 @@ def test_components_of_a_shuffled_chain_a_star_and_loose_edges(spark):
 
 
 @pytest.mark.parametrize(("threshold", "block_size"), [(0.8, 4), (0.5, 1000)])
-def test_similarity_joins_miss_nothing(spark, threshold, block_size):
+def test_similarity_joins_miss_nothing(spark, monkeypatch, threshold, block_size):
+    monkeypatch.setattr(similarity, "BLOCK_SIZE", block_size)
+    monkeypatch.setattr(similarity, "CROWD_SIZE", block_size)
     rng = random.Random(8)
     universe = [rng.getrandbits(64) - 2**63 for _ in range(60)]
     originals = [rng.sample(universe, rng.randint(0, 25)) for _ in range(12)]
@@ -170,8 +172,22 @@ def test_similarity_joins_miss_nothing(spark, threshold, block_size):
     pairs = [pair for pair in pairs if pair[2] >= threshold]
     rows = [(n, list(tokens)) for n, tokens in sets.items()]
     frame = spark.createDataFrame(rows, "id int, tokens array<long>")
-    assert_rows(similarity.similar_pairs(frame, threshold, block_size), pairs)
+    assert_rows(similarity.similar_pairs(frame, threshold), pairs)
 
     groups = components(sets, [pair[:2] for pair in pairs])
     labels = [(node, min(group)) for node, group in groups.items() if node != min(group)]
-    assert_rows(similarity.similar_groups(frame, threshold, block_size), labels)
+    assert_rows(similarity.similar_groups(frame, threshold), labels)
+
+
+def test_a_crowd_of_near_copies_is_grouped_without_its_pairs(spark, monkeypatch):
+    n, compared, verify = 3000, [], similarity._verified
+
+    def counting(candidates, *rest):
+        compared.append(candidates.count())
+        return verify(candidates, *rest)
+
+    monkeypatch.setattr(similarity, "_verified", counting)
+    tokens = F.expr("transform(array_append(sequence(-30L, -1L), id), word -> xxhash64(word))")
+    groups = similarity.similar_groups(spark.range(n).withColumn("tokens", tokens), 0.8)
+    assert_rows(groups, [(node, 0) for node in range(1, n)])
+    assert sum(compared) < 10 * n
