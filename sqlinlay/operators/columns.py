@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sqlinlay.functions import sql_text
 from sqlinlay.functions.sql_text import COMMENT, DOTTED_NAME, NAME_PART, SINGLE_QUOTED
-from sqlinlay.functions.text import NON_SPACE, WORD_CHARS, find_all
+from sqlinlay.functions.text import NON_SPACE, WORD_CHARS, find_all, substitute
 from sqlinlay.session import task_count
 from sqlinlay.sources.scratch import materialize, materialize_and_measure
 
@@ -34,8 +34,8 @@ CONNECTING_WORDS = (
 ).split()
 DATE_FIELDS = "year quarter month week day dow doy hour minute second epoch".split()
 
-# Extraction leaves escapes like #(cr,lf) as they are, but the database receives white space.
-_COMBINED_ESCAPE = r"#\((?:cr|lf|tab|,)++\)"
+# Extraction leaves this escape as it is written, but the database receives a line break.
+_COMBINED_ESCAPES = {"#(cr,lf)": "\r\n"}
 
 _OUTER_BLOCK = -1
 
@@ -69,8 +69,8 @@ def _tokens(catalog: DataFrame) -> DataFrame:
     operation, or a mere ``value``.
     """
     token = rf"(?:{SINGLE_QUOTED})++|{DOTTED_NAME}(?:\.\*)?|::|{NON_SPACE}"
-    pattern = f"{COMMENT}|{_COMBINED_ESCAPE}|({token})"
-    words = F.array_remove(find_all(sql_text.canonical("sql_text"), pattern, 1), "")
+    sent = sql_text.canonical(substitute("sql_text", _COMBINED_ESCAPES))
+    words = F.array_remove(find_all(sent, f"{COMMENT}|({token})", 1), "")
     operator = F.when(F.col("previous") == "all", F.col("earlier")).otherwise(F.col("previous"))
     holds = (
         F.when(~F.col("next").isin("select", "with"), "value")

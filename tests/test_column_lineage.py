@@ -5,6 +5,7 @@ import pytest
 from sqlinlay.operators.columns import column_lineage
 from sqlinlay.queries import insight
 from tests.brute_force.corpus import grouped
+from tests.brute_force.text import source_spans
 
 # Each answer reads "position output < source.column", with "?" where the source is not certain.
 CASES = {
@@ -41,7 +42,7 @@ CASES = {
     ),
     "WITH c (p, q) AS (SELECT a, b FROM x) SELECT q FROM c": "1 q < x.b",
     "WITH c AS (SELECT a FROM x) (SELECT a FROM c) UNION (SELECT b FROM y)": "1 a < x.a; 1 a < y.b",
-    "SELECT#(cr,lf)a#(cr,lf)FROM x": "1 a < x.a",
+    "SELECT#(cr,lf)a -- b#(cr,lf)FROM x": "1 a < x.a",
     "SELECT a, (b FROM": "1 a; 2 None",
 }
 
@@ -66,4 +67,8 @@ def test_every_query_is_traced_and_only_to_tables_that_it_names(spark, data_dir,
     rows = insight.column_lineage(spark, data_dir).collect()
     assert {row[:2] for row in rows} == {row[:2] for row in expected.extract_catalog()}
     fed = {(row.root, row.fingerprint, row.source) for row in rows if row.source}
-    assert fed <= {row[:3] for row in expected.source_tables()}
+    assert fed <= {
+        (query.root, query.fingerprint, source)
+        for query in expected.stored.catalog
+        for source, _, _ in source_spans(query.sql.replace("#(cr,lf)", "\r\n"))
+    }
