@@ -7,6 +7,7 @@ so the tasks use Arrow's file systems instead.
 
 import errno
 import hashlib
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -123,16 +124,28 @@ def _walk(
     while stack and budget >= 0:
         current = stack.pop()
         yield current, True, False
-        for info in filesystem.get_file_info(fs.FileSelector(posixpath.join(folder, current))):
+        for name, is_dir in _children(filesystem, posixpath.join(folder, current)):
             budget -= 1
-            path = posixpath.join(current, info.base_name)
-            if info.type == fs.FileType.Directory:
-                stack.append(path)
-            elif info.is_file:
-                yield path, False, False
+            if is_dir:
+                stack.append(posixpath.join(current, name))
+            else:
+                yield posixpath.join(current, name), False, False
     yield from ((path, True, True) for path in stack)
 
 
+def _children(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """``(name, is_dir)`` for a folder's entries, as a stream where the storage allows it."""
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        infos = filesystem.get_file_info(fs.FileSelector(folder))
+        yield from ((info.base_name, not info.is_file) for info in infos)
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            # A link to a folder is not followed, as it could lead in a circle.
+            if entry.is_file() or entry.is_dir(follow_symlinks=False):
+                yield entry.name, not entry.is_file()
+
+
 def _read(base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, folder = _resolve(base)
     schema = pa.schema({"path": pa.string(), "is_dir": pa.bool_(), "content": pa.binary()})

@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
 from sqlinlay.cli import main
 from sqlinlay.plans import folders
@@ -46,6 +47,18 @@ def test_listing_finds_every_entry_once(spark, project, entries_per_descent):
     assert_rows(tree.list_entries(spark, project, None, entries_per_descent), entries)
 
 
+def test_listing_works_on_other_file_systems_too(project):
+    other = fs.SubTreeFileSystem(project, fs.LocalFileSystem())
+    local = tree._walk(fs.LocalFileSystem(), project, "R", budget=1000)
+    assert sorted(tree._walk(other, "", "R", budget=1000)) == sorted(local)
+
+
+def test_a_circular_link_is_not_followed(spark, project):
+    Path(project, "Loose/again").symlink_to(project)
+    entries = tree.list_entries(spark, project, "Loose")
+    assert_rows(entries, [("Loose", True), ("Loose/100% a&b.m", False)])
+
+
 @pytest.mark.parametrize("name", ["Missing", "r", "..", "R/queries", ""])
 def test_an_unknown_report_is_an_error(project, store, name):
     with pytest.raises(UnknownReportError):
