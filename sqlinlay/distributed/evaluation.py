@@ -21,14 +21,30 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small table over the cores before its texts are parsed; leave a large one."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _input_bytes(rows)
     n_tasks = min(cores, size // LEAST_BYTES_PER_TASK)
     is_worthwhile = n_tasks > 1 and size < cores * AMPLE_BYTES_PER_CORE
     return rows.repartition(n_tasks) if is_worthwhile else rows
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to use for work that is slow per row, such as opening a file for each.
+
+    One per core at least, and up to the session's number of shuffle partitions for large input.
+    """
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(most, _input_bytes(rows) // LEAST_BYTES_PER_TASK)
+    return max(spark.sparkContext.defaultParallelism, wanted)
+
+
 def beside(batch: pa.RecordBatch, results: list[dict], schema: pa.Schema) -> pa.RecordBatch:
     """Inside ``mapInArrow``: the batch with one result per row as further columns."""
     added = pa.RecordBatch.from_pylist(results, schema)
     return pa.record_batch(batch.columns + added.columns, batch.column_names + added.column_names)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are computed from, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))

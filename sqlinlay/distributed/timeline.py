@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sqlinlay.session import task_count
+from sqlinlay.distributed.evaluation import task_count
 from sqlinlay.sources.scratch import materialize
 
 
@@ -54,7 +54,7 @@ def with_running(
 
     # Ranges come from a sample, so they are written down before anything relies on them.
     ranged = materialize(
-        rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+        rows.repartitionByRange(task_count(rows), *keys, *order)
         .withColumn("_range", F.spark_partition_id())
         .withColumns({name: spec.value for name, spec in columns.items()})
     )

@@ -13,10 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sqlinlay.distributed.evaluation import task_count
 from sqlinlay.functions import sql_text
 from sqlinlay.functions.sql_text import COMMENT, DOTTED_NAME, NAME_PART, SINGLE_QUOTED
 from sqlinlay.functions.text import NON_SPACE, WORD_CHARS, find_all, substitute
-from sqlinlay.session import task_count
 from sqlinlay.sources.scratch import materialize, materialize_and_measure
 
 # SQL's own words: those that start a clause, those that are or end a value, those that connect
@@ -80,7 +80,7 @@ def _tokens(catalog: DataFrame) -> DataFrame:
     return (
         catalog.select(F.col("fingerprint").alias("query"), "sql_text")
         .distinct()
-        .repartition(task_count(catalog.sparkSession), "query")
+        .repartition(task_count(catalog), "query")
         .select("query", F.posexplode(words).alias("at", "token"))
         .withColumns(
             {

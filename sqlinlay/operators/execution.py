@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sqlinlay.distributed.evaluation import beside, with_fields
+from sqlinlay.distributed.evaluation import beside, task_count, with_fields
 from sqlinlay.distributed.skew import spread_join
 from sqlinlay.functions import declarations, sql_text
 from sqlinlay.functions.sql_text import COMMENT, PLACEHOLDER
 from sqlinlay.operators.parameters import with_parameters
-from sqlinlay.session import task_count
 from sqlinlay.sources.storage import literal_path
 
 # Opens a DB-API connection, given a request's url and database name.
@@ -150,7 +149,7 @@ def run_on_tenants(
     prepared = (
         queries.withColumn("probe", sql_text.row_count_query("bound_sql"))
         .drop("bound_sql")
-        .repartition(task_count(queries.sparkSession), "url", "db_name", lane)
+        .repartition(task_count(queries), "url", "db_name", lane)
         .sortWithinPartitions("url", "db_name", "blocked")
     )
     added = StructType.fromDDL("status string, n_rows bigint, error string")

@@ -8,10 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sqlinlay.distributed.evaluation import on_all_cores, with_fields
+from sqlinlay.distributed.evaluation import on_all_cores, task_count, with_fields
 from sqlinlay.functions import sql_text
 from sqlinlay.functions.text import let, record
-from sqlinlay.session import task_count
 
 Formatter = Callable[[str], str]
 
@@ -53,7 +52,7 @@ def format_queries(queries: DataFrame, formatter: Formatter | None = None) -> Da
         attempted = with_fields(on_all_cores(queries), _house_style())
     else:
         # A formatter may take far longer per byte than Spark assumes when it sizes its tasks.
-        spread = queries.repartition(task_count(queries.sparkSession))
+        spread = queries.repartition(task_count(queries))
         attempted = with_fields(spread, _isolated(formatter)("sql_text"))
     formatted = F.col("formatted")
     status = F.when(formatted == F.col("sql_text"), "unchanged").otherwise("changed")

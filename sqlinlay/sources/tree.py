@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sqlinlay.distributed.evaluation import beside
-from sqlinlay.session import task_count
+from sqlinlay.distributed.evaluation import beside, task_count
 from sqlinlay.sources.scratch import materialize_and_measure
 from sqlinlay.sources.storage import Folder
 from sqlinlay.sources.tables import UnknownReportError
@@ -67,7 +66,7 @@ def list_entries(
         passes.append(found)
         if not measured["n_unopened"]:
             break
-        unopened = found.filter("unopened").select("path").repartition(task_count(spark), "path")
+        unopened = found.filter("unopened").select("path").repartition(task_count(found), "path")
         budget = entries_per_descent
     entries = reduce(DataFrame.union, passes)
     return entries.filter(~F.col("unopened") & (F.col("path") != "")).drop("unopened")
@@ -77,7 +76,7 @@ def read_files(entries: DataFrame, base: str, wanted: Column | bool = True) -> D
     """``(path, is_dir, content)`` for each entry. Only the ``wanted`` files are opened."""
     base = Folder(entries.sparkSession, base).location
     marked = entries.select("path", "is_dir", (~F.col("is_dir") & wanted).alias("wanted"))
-    return marked.repartition(task_count(entries.sparkSession), "path").mapInArrow(
+    return marked.repartition(task_count(entries), "path").mapInArrow(
         partial(_read, base), "path string, is_dir boolean, content binary"
     )
 
@@ -97,7 +96,7 @@ def write_files(files: DataFrame, base: str, copy_from: str | None = None) -> Da
     filesystem.create_dir(folder)
     return (
         files.withColumn("content", F.col("content").cast("binary"))
-        .repartition(task_count(files.sparkSession), "path")
+        .repartition(task_count(files), "path")
         .mapInArrow(partial(_write, base, copy_from), schema)
     )
 
