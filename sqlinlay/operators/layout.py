@@ -80,8 +80,9 @@ def with_folders_above(
     """Add ``above``: those ``folders`` that a row's ``path`` lies beneath, outermost first.
 
     This prefix join is solved once per distinct parent folder, as an equi-join on its ancestors,
-    so the rows themselves are joined once and never multiplied. Where ``rows`` is costly to
-    compute, ``listing`` may be any cheaper table that has all of its paths.
+    so the rows themselves are joined once and never multiplied. ``above`` has at most one folder
+    per level of the path, and is null without any. Where ``rows`` is costly to compute,
+    ``listing`` may be any cheaper table that has all of its paths.
     """
     parent = paths.parent("path")
     listed = (rows if listing is None else listing).withColumn("_parent", parent)
