@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from sqlinlay.cli import STREAMS
 from sqlinlay.sources.storage import Folder
+from sqlinlay.sources.store import LAYERS_PER_MERGE
 from sqlinlay.sources.tables import Tables
+from sqlinlay.streaming.models import call_index
 from sqlinlay.streaming.runner import StreamJob
 from tests.support import assert_rows
 
@@ -51,13 +53,13 @@ def inbox(data_dir, tmp_path):
     return folder
 
 
-def deliver(data_dir, inbox, part, disorder=100.0):
+def deliver(data_dir, inbox, part, disorder=100.0, n_parts=N_PARTS):
     """Add a part of each feed, whose rows are late by up to ``disorder`` times its length."""
     for name, time in FEEDS.items():
         table, rng = pq.read_table(f"{data_dir}/{name}.parquet").sort_by(time), random.Random(5)
         n = len(table)
         order = sorted(range(n), key=lambda row: row + rng.random() * disorder * n)
-        rows = table.take(order[part * n // N_PARTS : (part + 1) * n // N_PARTS])
+        rows = table.take(order[part * n // n_parts : (part + 1) * n // n_parts])
         pq.write_table(rows, inbox / f"{name}.parquet/{part}.parquet")
 
 
@@ -102,6 +104,16 @@ def test_batches_nearly_in_order_mend_only_the_recent_past(
     assert_rows(done.read(table), getattr(expected, result)())
 
 
+def test_many_small_batches_leave_few_layers(spark, data_dir, expected, inbox, store):
+    n_parts = LAYERS_PER_MERGE + 3
+    for part in range(n_parts):
+        deliver(data_dir, inbox, part, n_parts=n_parts)
+    feed = Tables(spark, str(inbox)).feed("file_events", files_per_batch=1)
+    done = call_index(feed, store).catch_up()
+    assert_rows(done.read("calls"), expected.stream_call_index())
+    assert len(done.layers("calls")) == 4
+
+
 def test_a_batch_that_stops_before_its_commit_is_redone(
     spark, data_dir, expected, store, monkeypatch
 ):
