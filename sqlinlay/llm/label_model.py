@@ -1,8 +1,9 @@
 """A generative model of voters that fire or abstain, fitted to counts of their vote patterns.
 
-Given the hidden label, each voter depends on at most one other. These dependencies form the forest
-of highest conditional mutual information, so voters that say the same thing are not counted twice.
-Expectation maximisation learns it together with the voters' rates; known labels anchor the result.
+Given the hidden label, each voter depends on at most one other, so voters that say the same thing
+are not counted twice. Expectation maximisation learns the voters' rates, anchored by any known labels.
+The dependency of highest conditional mutual information is then added and the rates are learned
+again, until no further one is worth its parameters.
 """
 
 import warnings
@@ -47,47 +48,62 @@ def fit_label_model(
     labels = np.concatenate([labels, trust, [0.0]])
     is_unknown = np.isnan(labels)
     beliefs = np.where(is_unknown, 1 - np.prod(1 - trust * votes, axis=1), labels)
-    for _ in range(max_iterations):
-        model = _maximized(votes, counts * np.stack([1 - beliefs, beliefs]))
-        earlier, beliefs = beliefs, np.where(is_unknown, model.posterior(votes), labels)
-        if np.average(np.abs(beliefs - earlier), weights=counts) < 1e-6:
+    parents = np.full(n_voters, -1)
+    while True:
+        for _ in range(max_iterations):
+            weights = counts * np.stack([1 - beliefs, beliefs])
+            model = _maximized(votes, weights, parents)
+            earlier, beliefs = beliefs, np.where(is_unknown, model.posterior(votes), labels)
+            if np.average(np.abs(beliefs - earlier), weights=counts) < 1e-6:
+                break
+        else:
+            warnings.warn(f"the label model has not settled after {max_iterations} iterations")
+        if (parents := _with_best_dependency(parents, _joint(votes, weights))) is None:
             return model
-    warnings.warn(f"the label model has not settled after {max_iterations} iterations")
-    return model
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _maximized(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
-    """The most likely model if each pattern occurs ``weights[label]`` times with each label."""
-    states, voters = np.stack([1 - votes, votes]), np.arange(votes.shape[1])
-    joint = np.einsum("yn,anp,bnv->yabpv", weights, states, states, optimize=True) + _SMOOTHING
-    expected = joint.sum(2, keepdims=True) * joint.sum(1, keepdims=True)
-    expected /= joint.sum((1, 2), keepdims=True)
-    information = (joint * np.log(joint / expected)).sum((0, 1, 2))
-    parents = _spanning_forest(information - np.log(weights.sum()))
+def _joint(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Counts by label, two votes and the two voters, if each pattern occurs ``weights[label]`` times."""
+    states = np.stack([1 - votes, votes])
+    weighted = weights[:, None, None, None] * states.transpose(0, 2, 1)[:, None]
+    return weighted @ states + _SMOOTHING
 
+
+def _if_independent(joint: np.ndarray) -> np.ndarray:
+    product = joint.sum(2, keepdims=True) * joint.sum(1, keepdims=True)
+    return product / joint.sum((1, 2), keepdims=True)
+
+
+def _maximized(votes: np.ndarray, weights: np.ndarray, parents: np.ndarray) -> LabelModel:
+    joint = _joint(votes, weights)
     fired, totals = weights @ votes + _SMOOTHING, weights.sum(1, keepdims=True) + 2 * _SMOOTHING
-    with_parent = joint[:, :, :, parents, voters]
+    with_parent = joint[:, :, :, parents, np.arange(len(parents))]
     rates = np.where(
         parents >= 0, with_parent[:, :, 1] / with_parent.sum(2), (fired / totals)[:, None]
     )
-    covariance = (joint - expected)[:, 1, 1].sum(0)
+    covariance = (joint - _if_independent(joint))[:, 1, 1].sum(0)
     spread = np.sqrt((fired * (1 - fired / totals)).sum(0))
     correlations = np.clip(covariance / np.outer(spread, spread), -1, 1)
     prevalence = float(totals[1, 0] / totals.sum())
     return LabelModel(prevalence, parents, rates, fired[1] / fired.sum(0), correlations)
 
 
-def _spanning_forest(gains: np.ndarray) -> np.ndarray:
-    """Prim's algorithm over the edges of positive gain: each voter's parent, or -1."""
-    parents, best = np.full(len(gains), -1), np.zeros(len(gains))
-    is_open = np.ones(len(gains), bool)
-    while is_open.any():
-        voter = np.where(is_open, best, -1).argmax()
-        is_open[voter] = False
-        is_closer = is_open & (gains[voter] > best)
-        parents[is_closer], best[is_closer] = voter, gains[voter, is_closer]
-    return parents
+def _with_best_dependency(parents: np.ndarray, joint: np.ndarray) -> np.ndarray | None:
+    """Join two trees of the forest by the edge that explains most, if it pays for its parameters."""
+
+    def path_to_root(voter: int) -> list[int]:
+        return [voter] if parents[voter] < 0 else [voter, *path_to_root(parents[voter])]
+
+    information = (joint * np.log(joint / _if_independent(joint))).sum((0, 1, 2))
+    roots = np.array([path_to_root(voter)[-1] for voter in range(len(parents))])
+    information[roots[:, None] == roots] = 0
+    if information.max() <= np.log(joint[..., 0, 0].sum()):
+        return None
+    parent, child = np.unravel_index(information.argmax(), information.shape)
+    path, joined = path_to_root(child), parents.copy()
+    joined[path] = [parent, *path[:-1]]
+    return joined

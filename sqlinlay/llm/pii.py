@@ -77,17 +77,13 @@ def redacted(tagger: Tagger, text: Column | str = "text") -> Column:
 def pattern_spans(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
     """Per text and kind, the leftmost matches that do not overlap, less those that are invalid."""
     patterns = {kind: regex.compile(pattern) for kind, pattern in PATTERNS.items()}
-    suspects = pc.if_else(pc.match_substring_regex(texts, "[0-9@]"), texts, None)
-    return [
-        [
-            (kind, *match.span())
-            for kind, pattern in patterns.items()
-            if text and (kind != "email" or "@" in text)
-            for match in pattern.finditer(text)
-            if _is_valid(kind, match[0])
-        ]
-        for text in suspects.to_pylist()
-    ]
+    spans = [[] for _ in range(len(texts))]
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist():
+        text = texts[row].as_py()
+        for kind, pattern in patterns.items():
+            matches = pattern.finditer(text) if kind != "email" or "@" in text else ()
+            spans[row] += [(kind, *match.span()) for match in matches if _is_valid(kind, match[0])]
+    return spans
 
 
 def _spans(tagger: Tagger, texts: pa.Array) -> list[list[tuple[str, int, int]]]:

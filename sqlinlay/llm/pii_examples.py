@@ -62,12 +62,12 @@ def _excerpt(luck: random.Random, backgrounds: Sequence[str]) -> list[str]:
     start = luck.randrange(max(1, len(text) - _EXCERPT_CHARS))
     excerpt = text[start : start + _EXCERPT_CHARS]
     words = [] if _INTRODUCTION.search(excerpt) else excerpt.split(" ")[1:-1]
-    words = [word for word in words if not re.search("[0-9]", word)]
+    words = [word for word in words if not re.search("@|(?:[0-9].*){3}", word)]
     return words + [_word(luck) + luck.choice(("", "", "", ",", ".")) for _ in range(30 - len(words))]
 
 
 def _example(luck: random.Random, words: list[str]) -> Example:
-    parts = [("{}", word, None) for word in words]
+    mentions = []
     for _ in range(luck.randint(1, 3)):
         kind = luck.choice(("name", "name", "identifier", "secret"))
         value, *short_forms = _FORMS[kind](luck)
@@ -77,12 +77,14 @@ def _example(luck: random.Random, words: list[str]) -> Example:
             # A number that the patterns find needs no introduction.
             local = f"{_digits(luck, 3)}-{_digits(luck, 4)}"
             value, short_forms, phrases = f"+1 ({_digits(luck, 3)}) {local}", [local], ("{}",)
-        mentions = [(luck.choice(phrases), value, label)]
+        mentions.append((luck.choice(phrases), value, label))
         for _ in range(luck.choice((0, 0, 1, 1, 2, 5))):
-            phrase = luck.choice(("{}", "{}", "{}", "{},", "{}.", "\n{}", "{}'s"))
+            phrase = luck.choice(("{}", "{}", "{}", "{}'s", "so. {}", "so, {}", "\n{}"))
             mentions.append((phrase, luck.choice(short_forms or [value]), label))
-        for mention in mentions:
-            parts.insert(luck.randint(0, len(parts)), mention)
+    parts = [("{}", word, None) for word in words]
+    places = luck.sample(range(len(words) + 1), len(mentions))
+    for place, (phrase, value, label) in sorted(zip(places, mentions), reverse=True):
+        parts.insert(place, (phrase + luck.choice(("", "", "", ".", ",")), value, label))
     text, entities = "", []
     for phrase, value, label in parts:
         before, after = phrase.split("{}")

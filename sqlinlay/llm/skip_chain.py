@@ -21,14 +21,17 @@ LABELS = ("outside", "identifier", "name", "secret")
 
 # A fixed number of sweeps keeps a text's result independent of the texts beside it.
 SWEEPS = 6
-FEATURE_BITS = 17
+FEATURE_BITS = 19
 MIN_SKIP_CHARS = 3
 
+# A feature of fewer training texts is not learned, or the field would memorise their rare words.
+MIN_TEXTS = 4
+
 _LOWER, _TITLE, _UPPER, _DIGITS, _ALPHANUMERIC, _OTHER = range(6)
 _SPACED, _JOINED, _APART, _SAME, _SIMILAR = range(5)
 
-# Two filler words at each end stand in for the neighbours that a text does not have.
-_BEFORE, _AFTER = "qzx qzx\n", "\nqzx qzx "
+# Filler words at each end stand in for the neighbours that a text does not have.
+_BEFORE, _AFTER = "qzx qzx qzx\n", "\nqzx "
 
 # Per text, ``(label, start, end)`` in code points.
 Spans = Sequence[Sequence[tuple[str, int, int]]]
@@ -71,16 +74,21 @@ def fit_tagger(
         np.zeros((_SIMILAR + 1, n_labels, n_labels), np.float32),
     )
     token_squares, edge_squares = (np.ones_like(weights) for weights in tagger)
-    prepared = []
+    prepared, n_texts = [], np.zeros(1 << FEATURE_BITS, np.int64)
     for first in range(0, len(texts), batch_size):
         part = slice(first, first + batch_size)
         graph = _graph(pa.array(texts[part], pa.string()), known[part])
-        truth = np.eye(n_labels)[:, _labels_at(graph.origins, graph.starts, graph.ends, entities[part])]
-        prepared.append((graph, truth, *np.unique(graph.features.ravel(), return_inverse=True)))
+        labels = _labels_at(graph.origins, graph.starts, graph.ends, entities[part])
+        used = np.unique(graph.features.ravel(), return_inverse=True)
+        prepared.append((graph, np.eye(n_labels)[:, labels], *used))
+        rows = np.searchsorted(graph.origins, graph.starts, side="right") - 1
+        in_texts = batches.distinct((graph.features * batch_size + rows).ravel())
+        np.add.at(n_texts, in_texts // batch_size, 1)
     for graph, truth, used, places in prepared * epochs:
         beliefs, cavities = _propagate(tagger, graph)
         errors = np.tile(truth - _normalized(beliefs), len(graph.features))
         gradient = np.stack([np.bincount(places, each, len(used)) for each in errors], axis=1)
+        gradient[n_texts[used] < MIN_TEXTS] = 0
         token_squares[used] += gradient**2
         tagger.token_weights[used] += learning_rate * gradient / np.sqrt(token_squares[used])
         gradient = _edge_gradient(tagger, graph, truth, cavities)
@@ -155,7 +163,7 @@ def _graph(texts: pa.Array, known: Spans) -> _Graph:
     is_known = _labels_at(origins, starts, ends, identifiers) > 0
 
     # Even distances are tokens and odd ones the gaps between them.
-    key = {distance: keys[ids[at + distance]] for distance in (-4, -2, -1, 0, 1, 2)}
+    key = {distance: keys[ids[at + distance]] for distance in (-6, -4, -2, -1, 0, 1, 2)}
     shape = {distance: shapes[ids[at + distance]] for distance in (-2, 0, 2)}
     size = np.digitize(lengths[ids[at]], (2, 3, 5, 8, 12, 20))
     templates = [
@@ -167,6 +175,8 @@ def _graph(texts: pa.Array, known: Spans) -> _Graph:
         (shape[0], shape[-2], shape[2]),
         (shape[0], key[-2]),
         (shape[0], key[-4], key[-2]),
+        (shape[0], shape[-2], key[-1], key[-4]),
+        (shape[0], shape[-2], key[-1], key[-4], key[-6]),
         (shape[0], key[1], key[2]),
         (key[-2], key[-1]),
         (key[0] == key[-2], key[0] == key[2]),
@@ -177,6 +187,8 @@ def _graph(texts: pa.Array, known: Spans) -> _Graph:
         for part in parts:
             hashes = batches.combine_hashes(hashes, part)
         features[number] = hashes >> np.uint64(64 - FEATURE_BITS)
+    # A known span needs no other evidence, and so teaches nothing about what merely looks like it.
+    features[:, is_known] = features[0, is_known]
 
     chained = np.flatnonzero(np.diff(at) == 2)
     rows = np.searchsorted(origins, starts, side="right")

@@ -94,14 +94,7 @@ def train_toxicity(
     sample = sample_texts(docs, ballots, max_examples, seed=1)
     sample = sample.withColumn("target", F.arrow_udf(posterior, "double")("target"))
     stems = _telling_stems(sample, max_stems)
-    features, targets, counts = _examples(sample, voters, stems)
-    # A voter that never fires in the sample keeps the accuracy that the label model gives it.
-    alone = np.eye(len(voters) + 1, features.shape[1], -1)
-    weights = _logistic_regression(
-        _inputs(np.vstack([features, alone])),
-        np.concatenate([targets, [0.0], label_model.accuracies]),
-        np.concatenate([counts, [len(voters)], np.ones(len(voters))]),
-    )
+    weights = _fit_classifier(*_examples(sample, voters, stems), label_model)
     return ToxicityModel(voters, label_model, stems, weights)
 
 
@@ -232,6 +225,23 @@ def _unpacked(ballots: np.ndarray, n_voters: int) -> np.ndarray:
     return (ballots[:, None] >> np.arange(n_voters)) & 1
 
 
+def _fit_classifier(
+    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, label_model: LabelModel
+) -> np.ndarray:
+    """Each example is also shown without its votes, so that the stems learn to stand alone.
+
+    One more example per voter keeps its accuracy in force even if it never fires in the sample.
+    """
+    n_voters = len(label_model.accuracies)
+    stems_only = features * (np.arange(features.shape[1]) >= n_voters)
+    has_stems, alone = stems_only.any(axis=1), np.eye(n_voters + 1, features.shape[1], -1)
+    return _logistic_regression(
+        _inputs(np.vstack([features, stems_only[has_stems], alone])),
+        np.concatenate([targets, targets[has_stems], [0.0], label_model.accuracies]),
+        np.concatenate([counts, counts[has_stems], [n_voters], np.ones(n_voters)]),
+    )
+
+
 def _logistic_regression(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Newton's method on soft labels, halving any step that would raise the loss."""
 

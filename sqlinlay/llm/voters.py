@@ -73,9 +73,11 @@ def count_stems(words: batches.Words, stems: Sequence[str]) -> np.ndarray:
     is_possible = batches.places_in(*heads) >= 0
     places, possible = np.flatnonzero(is_possible[words.ids]), closed.filter(is_possible)
     rows, ids = words.rows[places], (np.cumsum(is_possible) - 1)[words.ids[places]]
+    sizes = pc.utf8_length(possible).to_numpy()[ids]
     for length in lengths:
         found = batches.places_in(pc.utf8_slice_codeunits(possible, 0, length), known)[ids]
-        np.add.at(counts, (rows[found >= 0], found[found >= 0]), 1)
+        is_hit = (found >= 0) & (sizes >= length)
+        np.add.at(counts, (rows[is_hit], found[is_hit]), 1)
     return counts
 
 
