@@ -3,12 +3,13 @@
 A call looks like ``Value.NativeQuery(source, "SELECT ... " & name & " ...", options)``. Its SQL
 is the second argument, and each operand that is not a literal shows as ``{{name}}``.
 
-One regular expression reads the usual call, whose brackets nest only a few levels deep. Any other
-is cut into pieces, and a fold over those counts its brackets. Every repeated group is possessive,
-so texts of any length use no stack.
+One regular expression reads the usual call, whose brackets nest only a few levels deep. For any
+other, the text's brackets and commas are listed once and sorted by depth. Every repeated group is
+possessive, so texts of any length use no stack.
 """
 
 import re
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -68,12 +69,11 @@ def call_sites(text: ColumnOrName) -> Column:
         lambda before, argument: F.when(argument != "", _site("found", F.length(before), argument)),
     )
 
-    def numbered(site: Column, index: Column) -> Column:
-        tail = F.substr(text, argument_position(text, index, F.lit(0)))
-        found = F.coalesce(site, let(tail, _site_by_counting))
-        return let(found, lambda fields: fields.withField("call_idx", index))
+    def completed(sites: Column) -> Column:
+        counted = F.when(F.exists(sites, F.isnull), _sites_by_counting(text))
+        return F.coalesce(counted, sites)
 
-    return F.transform(shallow, numbered)
+    return F.transform(let(shallow, completed), lambda site, n: site.withField("call_idx", n))
 
 
 @built_once
@@ -184,36 +184,83 @@ def _site(status: str, offset: Column | None = None, argument: Column | None = N
     return record(status=F.lit(status), offset=F.lit(offset), argument=F.lit(argument))
 
 
-def _site_by_counting(tail: Column) -> Column:
-    """The site of any call, from the text after its name."""
+def _sites_by_counting(text: ColumnOrName) -> Column:
+    """The sites of all calls, however deep or cut off, from one reading of the text."""
 
-    def step(state: Column, piece: Column) -> Column:
-        opens, comma = piece.mark.isin("(", "[", "{"), piece.mark == ","
-        outermost, end = state.depth == 1, state.end + piece.width
-        moved = record(
-            depth=state.depth + F.when(opens, 1).when(comma, 0).otherwise(-1),
-            start=F.coalesce(state.start, F.when(outermost & comma, end)),
-            end=end,
-            closer=F.when(outermost & ~opens & (~comma | state.start.isNotNull()), piece.mark),
-        )
-        return F.when(state.closer.isNull(), moved).otherwise(state)
+    def site(pieces: Column, opening: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(pieces, start.at + 2, end.at - start.at), "")
 
-    def finish(state: Column) -> Column:
-        closed = state.closer.isin(",", ")")
-        argument = tail.substr(state.start + 1, state.end - state.start - 1)
+        first, second = opening.first, opening.second
+        argument = let(between(first, second), lambda closed: F.left(closed, F.length(closed) - 1))
+        found = _site("found", F.length(between(opening, first)), argument)
         return (
-            F.when(closed & state.start.isNull(), _site("no_argument"))
-            .when(closed, _site("found", state.start, argument))
+            F.when(first.mark == ")", _site("no_argument"))
+            .when((first.mark == ",") & second.mark.isin(",", ")"), found)
             .otherwise(_site("malformed"))
         )
 
-    pieces = F.transform(
-        find_all(tail, rf'\A[^(]*+\(|\G(?!\A)(?:[^",{_BRACKETS}]++|{_STRING})*+[,{_BRACKETS}]'),
-        lambda piece: record(mark=F.substring(piece, -1, 1), width=F.length(piece)),
-    )
-    zero, unknown = F.lit(0), F.lit(None)
-    initial = record(depth=zero, start=unknown.cast("int"), end=zero, closer=unknown.cast("string"))
-    return F.aggregate(pieces, initial, step, finish)
+    def sites(pieces: Column) -> Column:
+        def before_parenthesis(stretch: Column, opening: Column) -> Column:
+            def shifted(found: Column, gap: Column) -> Column:
+                return found.withField("offset", found.offset + F.length(gap) + 1)
+
+            gaps = find_all(stretch, f"(?s){re.escape(CALL_NAME)}(?=(.*+))", 1)
+            return F.transform(
+                gaps, lambda gap: let(site(pieces, opening), lambda x: shifted(x, gap))
+            )
+
+        return F.flatten(F.zip_with(F.split(text, r"\("), _openings(pieces), before_parenthesis))
+
+    return let(find_all(text, rf'\G[^",{_BRACKETS}]*+[",{_BRACKETS}]'), sites)
+
+
+def _openings(pieces: Column) -> Column:
+    """For each ``(``, the ``first`` and ``second`` comma or closing bracket directly inside it.
+
+    ``pieces`` each end in a quote, comma or bracket. A call's name may itself stand in a string, so
+    the marks after an even and after an odd number of quotes are nested separately.
+    """
+
+    def in_order(marks: Column, keys: Callable[[Column], dict[str, Column]]) -> Column:
+        keyed = F.transform(marks, lambda mark: record(**keys(mark), value=mark))
+        return F.sort_array(keyed)["value"]
+
+    def with_count(marks: Column, name: str, chars: str) -> Column:
+        """Add how many marks up to this one are among ``chars``: the difference of two ranks."""
+
+        def counted(placed: Column) -> Column:
+            own = F.filter(placed, lambda each: each.mark.isin(*chars))
+            others = F.filter(placed, lambda each: ~each.mark.isin(*chars))
+            return F.concat(
+                F.transform(own, lambda each, n: each.withField(name, n + 1)),
+                F.transform(others, lambda each, n: each.withField(name, each.place - n)),
+            )
+
+        placed = F.transform(marks, lambda each, n: each.withField("place", n))
+        return in_order(let(placed, counted), lambda each: {"place": each.place})
+
+    def level(each: Column) -> Column:
+        depth = each.opened - each.closed + each.mark.isin(*")]}").cast("int")
+        return 2 * depth + each.quotes % 2
+
+    def with_neighbours(marks: Column) -> Column:
+        def opening(each: Column, n: Column) -> Column:
+            first, second = (F.get(marks, n + ahead) for ahead in (1, 2))
+            return record(
+                at=each.at,
+                mark=each.mark,
+                first=F.when(level(first) == level(each), first),
+                second=F.when(level(second) == level(each), second),
+            )
+
+        return F.sort_array(F.filter(F.transform(marks, opening), lambda each: each.mark == "("))
+
+    marks = F.transform(pieces, lambda piece, n: record(at=n, mark=F.substring(piece, -1, 1)))
+    marks = F.filter(with_count(marks, "quotes", '"'), lambda each: each.mark != '"')
+    marks = in_order(marks, lambda each: {"side": each.quotes % 2, "at": each.at})
+    marks = with_count(with_count(marks, "opened", "([{"), "closed", ")]}")
+    return let(in_order(marks, lambda each: {"level": level(each), "at": each.at}), with_neighbours)
 
 
 def _operands(argument: ColumnOrName) -> Column:

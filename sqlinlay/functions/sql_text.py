@@ -24,6 +24,7 @@ from sqlinlay.functions.text import (
     let,
     record,
     strip,
+    substitute,
 )
 
 SINGLE_QUOTED = "'[^']*+'"
@@ -46,6 +47,8 @@ NAME_PART = f"(?:{WORD}++|(?:{DOUBLE_QUOTED})++|{PLACEHOLDER})"
 DOTTED_NAME = rf"{NAME_PART}(?:\.{NAME_PART})*+"
 
 _OPENERS = "'\"{/-"
+# Two noncharacters, which stand in for "{" and "*" where those open something that never closes.
+_HIDDEN_BRACE, _HIDDEN_STAR = "\ufdd0", "\ufdd1"
 _GAP = f"(?:{SPACE}++|{COMMENT})*+"
 _SOURCE_KEYWORD = at_word_start("(?i:from|join)") + f"(?!{WORD})"
 # Text up to and including the next FROM or JOIN; group 1 looks ahead at the name after it.
@@ -76,11 +79,9 @@ def canonical(sql: ColumnOrName) -> Column:
             .otherwise(squeezed(piece))
         )
 
-    loose = f"(?:[^{_OPENERS}]++|{BLOCK_COMMENT}|/|-(?!-))++"
-    pieces = find_all(
-        sql, f"{loose}|{SINGLE_QUOTED}|{DOUBLE_QUOTED}|{PLACEHOLDER}|{LINE_COMMENT}{SPACE}*+|."
-    )
-    return F.btrim(F.array_join(F.transform(pieces, reduced), ""), F.lit(" \n"))
+    loose = f"(?:[^{_HIDDEN_BRACE}{_OPENERS}]++|{BLOCK_COMMENT}|/|-(?!-))++"
+    piece = f"{loose}|{SINGLE_QUOTED}|{DOUBLE_QUOTED}|{PLACEHOLDER}|{LINE_COMMENT}{SPACE}*+|."
+    return F.btrim(F.array_join(F.transform(_find_pieces(sql, piece), reduced), ""), F.lit(" \n"))
 
 
 def form_digest(sql: ColumnOrName) -> Column:
@@ -115,7 +116,7 @@ def house_style(sql: ColumnOrName) -> Column:
         return F.when(protected, piece).otherwise(F.array_join(runs, ""))
 
     return let(
-        find_all(sql, f"[^{_OPENERS}]++|{NOT_PLAIN}|."),
+        _find_pieces(sql, f"[^{_HIDDEN_BRACE}{_OPENERS}]++|{NOT_PLAIN}|."),
         lambda pieces: F.when(
             ~F.arrays_overlap(pieces, F.lit(["'", '"'])),
             F.concat(strip(F.array_join(F.transform(pieces, styled), "")), F.lit("\n")),
@@ -128,13 +129,13 @@ def fill_placeholders(sql: ColumnOrName, values: ColumnOrName) -> Column:
     """``(bound_sql, n_bound, n_unbound)`` after inserting a map's non-null values verbatim."""
 
     def looked_up(piece: Column) -> Column:
-        is_slot = piece.startswith("{{")
+        is_slot = piece.startswith("{{") & piece.endswith("}}")
         name = piece.substr(F.lit(3), F.length(piece) - 4)
         value = F.when(is_slot, F.try_element_at(values, name))
         return record(text=piece, is_slot=is_slot, value=value)
 
     return let(
-        F.transform(find_all(sql, rf"[^{{]++|{PLACEHOLDER}|\{{"), looked_up),
+        F.transform(find_all(sql, rf"[^{{]++|{PLACEHOLDER}|\{{\{{(?s:.*+)|\{{"), looked_up),
         lambda pieces: record(
             bound_sql=F.array_join(F.transform(pieces, lambda p: F.coalesce(p.value, p.text)), ""),
             n_bound=count_where(pieces, lambda p: p.value.isNotNull()),
@@ -153,7 +154,7 @@ def row_count_query(sql: ColumnOrName) -> Column:
 @built_once
 def sources(sql: ColumnOrName) -> Column:
     """The canonical names after FROM and JOIN, repeats kept, less those the query defines."""
-    named = F.transform(F.array_remove(find_all(sql, _UP_TO_SOURCE, 1), ""), canonical)
+    named = F.transform(F.array_remove(_find_pieces(sql, _UP_TO_SOURCE, 1), ""), canonical)
     return let(
         _defined_names(sql), lambda own: F.filter(named, lambda name: ~F.array_contains(own, name))
     )
@@ -176,8 +177,8 @@ def rename_sources(sql: ColumnOrName, renames: Mapping[str, str]) -> Column:
             return record(before=stretch, after=F.concat(new, rest))
 
         # Each stretch starts with the name that the one before it looked ahead at.
-        leading_names = F.concat(F.lit([""]), find_all(sql, _UP_TO_SOURCE, 1))
-        return F.zip_with(find_all(sql, _UP_TO_SOURCE), leading_names, edit)
+        leading_names = F.concat(F.lit([""]), _find_pieces(sql, _UP_TO_SOURCE, 1))
+        return F.zip_with(_find_pieces(sql, _UP_TO_SOURCE), leading_names, edit)
 
     return let(
         let(record(own=_defined_names(sql), new_names=new_names), rewritten),
@@ -202,7 +203,7 @@ def spaced_tokens(sql: ColumnOrName) -> Column:
         rf"{LINE_COMMENT}(?:\r\n?|\n)|(?:{SINGLE_QUOTED})++|{DOTTED_NAME}|{BLOCK_COMMENT}"
         f"|[<>=!|:]++|{NON_SPACE}"
     )
-    return find_all(F.concat(sql, F.lit("\n")), rf"\G{SPACE}*+(?:{unit})")
+    return _find_pieces(F.concat(sql, F.lit("\n")), rf"\G{SPACE}*+(?:{unit})")
 
 
 def shingles(sql: ColumnOrName, width: int = 3) -> Column:
@@ -218,7 +219,37 @@ def shingles(sql: ColumnOrName, width: int = 3) -> Column:
 def _defined_names(sql: ColumnOrName) -> Column:
     """The canonical names that stand before ``AS (``, as common table expressions do."""
     definition = rf"({NAME_PART})(?={_GAP}(?i:as){_GAP}\()"
-    found = find_all(sql, f"(?:(?!{definition})(?:{WORD}++|{NOT_PLAIN}|(?s:.)))*+({NAME_PART})?", 2)
+    up_to_definition = f"(?:(?!{definition})(?:{WORD}++|{NOT_PLAIN}|(?s:.)))*+({NAME_PART})?"
+    found = _find_pieces(sql, up_to_definition, 2)
     may_define = column(sql).rlike(rf"(?i:as){_GAP}\(")
     names = F.transform(F.array_remove(found, ""), canonical)
     return F.when(may_define, names).otherwise(F.array())
+
+
+def _find_pieces(sql: ColumnOrName, pattern: str, group: int = 0) -> Column:
+    """:func:`find_all` in linear time, for a pattern that reads placeholders and comments.
+
+    Every opener after the last closer would be followed to the end of the text, so those are hidden
+    while the pattern runs. A text that holds the stand-ins itself is read as it is.
+    """
+
+    def hidden(text: Column, opener: str, closer: str, stand_in: str) -> Column:
+        tail = F.substring_index(text, closer, -1)
+        head = F.left(text, F.length(text) - F.length(tail))
+        return F.concat(head, substitute(tail, {opener: stand_in}))
+
+    def found(text: Column) -> Column:
+        is_open = F.substring_index(text, "}}", -1).contains("{{")
+        is_open |= F.substring_index(text, "*/", -1).contains("/*")
+        can_hide = is_open & ~text.contains(_HIDDEN_BRACE) & ~text.contains(_HIDDEN_STAR)
+        masked = let(
+            hidden(text, "{", "}}", _HIDDEN_BRACE),
+            lambda half: hidden(half, "/*", "*/", f"/{_HIDDEN_STAR}"),
+        )
+        restored = F.transform(
+            find_all(masked, pattern, group),
+            lambda piece: substitute(piece, {_HIDDEN_BRACE: "{", _HIDDEN_STAR: "*"}),
+        )
+        return F.when(can_hide, restored).otherwise(find_all(text, pattern, group))
+
+    return let(sql, found)
