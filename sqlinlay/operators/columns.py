@@ -5,7 +5,8 @@ its subqueries and its common table expressions), their select items and the rel
 Joins then follow every output column down through the blocks until it reaches a table.
 
 No schemas are known. A ``*`` over a table therefore stays ``*``, and a column that could come from
-several relations is listed under each of them with ``certain`` false.
+several relations is listed under each of them with ``certain`` false. Nor is anything certain in a
+query with a construct that is not known here.
 """
 
 from functools import reduce
@@ -28,9 +29,9 @@ CLAUSE_WORDS = SET_WORDS + (
 ).split()
 VALUE_WORDS = "end null true false current_date current_time current_timestamp".split()
 CONNECTING_WORDS = (
-    "all and any as asc between both by case collate cross desc distinct else escape exists filter "
-    "following full ilike in inner interval is lateral leading left like natural not or outer over "
-    "partition preceding recursive right rows then trailing unbounded when within"
+    "all and any array as asc between both by case collate cross desc distinct else escape exists "
+    "filter following full ilike in inner interval is lateral leading left like natural not or "
+    "outer over partition preceding recursive right rows then trailing unbounded when within"
 ).split()
 DATE_FIELDS = "year quarter month week day dow doy hour minute second epoch".split()
 
@@ -39,15 +40,33 @@ _COMBINED_ESCAPES = {"#(cr,lf)": "\r\n"}
 
 _OUTER_BLOCK = -1
 
+_END = f"(?![{WORD_CHARS}])"
+_SIZE = r"(?:\([\d,]++\))?"
+_LONG_TYPE = (
+    rf"(?:time(?:stamp)?{_SIZE} ?with(?:out)? time zone|double precision|(?:character|bit) varying)"
+    + _END
+)
+_LIST = reduce(lambda inner, _: rf"\((?:[^()']++|{SINGLE_QUOTED}|{inner})*+\)", range(4), "(?!)")
+
+# What has no bearing on where values come from: casts, and the phrases that only choose rows.
+_IGNORED = (
+    rf"{COMMENT}|:: ?(?:{_LONG_TYPE}|{DOTTED_NAME}){_SIZE}(?: ?\[\d*+\])*+|distinct on{_LIST}"
+    rf"|(?<=select |distinct )top(?: \d++|\(\d++\))(?: ?percent{_END})?(?: ?with ties{_END})?"
+    rf"|nulls (?:first|last){_END}"
+)
+_OPERATOR_PHRASES = ("at time zone", "similar to")
+_KNOWN_MARKS = "(),[]*/%+-<>=!|&^~"
+
 
 def column_lineage(catalog: DataFrame) -> DataFrame:
     """One row per catalog row, output column and database column that feeds it.
 
-    ``position`` counts the select items from 1. A column that is computed from no other, such as
-    a constant or ``count(*)``, has one row with a null ``source``.
+    ``position`` counts the output columns from 1, where a ``*`` over tables counts as one. A column
+    that is computed from no other, such as a constant or ``count(*)``, has one row with a null
+    ``source``.
     """
     catalog = materialize(catalog.select("root", "fingerprint", "sql_text"))
-    feeds = materialize(_feeds(materialize(_items(_placed(_tokens(catalog))))))
+    feeds = _with_stars_expanded(_feeds(materialize(_items(_placed(_tokens(catalog))))))
     output = ["query", "position", "output_column"]
     has_source = F.col("source").isNotNull()
     per_text = (
@@ -66,14 +85,18 @@ def _tokens(catalog: DataFrame) -> DataFrame:
     """The tokens of each distinct text, with their position ``at``, neighbours and ``depth``.
 
     On a parenthesis, ``holds`` says what the pair encloses: a ``block``, one ``branch`` of a set
-    operation, or a mere ``value``.
+    operation or a join, or a mere ``value``.
     """
-    token = rf"(?:{SINGLE_QUOTED})++|{DOTTED_NAME}(?:\.\*)?|::|{NON_SPACE}"
+    phrase = f"{_LONG_TYPE}|(?:{'|'.join(_OPERATOR_PHRASES)}){_END}"
+    token = rf"(?:{SINGLE_QUOTED})++|{phrase}|{DOTTED_NAME}(?:\.\*)?|{NON_SPACE}"
     sent = sql_text.canonical(substitute("sql_text", _COMBINED_ESCAPES))
-    words = F.array_remove(find_all(sent, f"{COMMENT}|({token})", 1), "")
+    words = F.array_remove(find_all(sent, f"{_IGNORED}|({token})", 1), "")
     operator = F.when(F.col("previous") == "all", F.col("earlier")).otherwise(F.col("previous"))
+    starts_relation = F.col("token").isin("from", "join") & (F.col("previous") != "distinct")
+    groups_joins = _latest(F.when(F.col("token") != "(", starts_relation))
     holds = (
-        F.when(~F.col("next").isin("select", "with"), "value")
+        F.when(groups_joins & ~F.col("next").isin("select", "with", "values"), "branch")
+        .when(~F.col("next").isin("select", "with"), "value")
         .when(operator.isin(")", *SET_WORDS), "branch")
         .otherwise("block")
     )
@@ -106,6 +129,7 @@ def _placed(tokens: DataFrame) -> DataFrame:
     inner = F.when(of_block & (token == "("), at)
     start = F.when(F.col("opened").isNotNull(), F.struct("opened", "depth"))
     in_phrase = F.concat_ws(" ", "previous", token).isin("distinct from", "within group")
+    brackets = F.sum((token == "[").cast("int") - (token == "]").cast("int")).over(_in_order())
     starts_clause = top & token.isin(CLAUSE_WORDS) & ~in_phrase
     return (
         tokens.filter(~(token.isin("(", ")") & F.col("holds").eqNullSafe("branch")))
@@ -121,7 +145,7 @@ def _placed(tokens: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "block": F.coalesce("start.opened", F.lit(_OUTER_BLOCK)),
-                "top": F.col("depth") == F.zeroifnull("start.depth"),
+                "top": (F.col("depth") == F.zeroifnull("start.depth")) & (brackets == 0),
             }
         )
         .withColumns(
@@ -135,17 +159,20 @@ def _placed(tokens: DataFrame) -> DataFrame:
 
 
 def _items(tokens: DataFrame) -> DataFrame:
-    """One row per select item, relation or common table expression, and per other clause."""
+    """One row per select item, relation or common table expression.
+
+    ``is_understood`` says whether the whole query keeps to the constructs that are known here.
+    """
     token, previous, following = F.col("token"), F.col("previous"), F.col("next")
     at, top, clause = F.col("at"), F.col("top"), F.col("clause")
-    connecting = CLAUSE_WORDS + CONNECTING_WORDS
+    connecting = [*CLAUSE_WORDS, *CONNECTING_WORDS, *_OPERATOR_PHRASES]
     is_name = token.rlike(r'\A(?:[\p{L}_"]|\{\{)') & ~token.isin(connecting + VALUE_WORDS)
-    follows_value = previous.rlike(f"[{WORD_CHARS}'\")}}]\\z") & ~previous.isin(connecting)
+    follows_value = previous.rlike(rf"[{WORD_CHARS}'\")}}\]]\z") & ~previous.isin(connecting)
     is_alias = is_name & ((previous == "as") | follows_value)
     is_other_name = (
         (following == "(")
         | following.startswith("'")
-        | previous.isin("::", "over")
+        | previous.isin("collate", "over")
         | (token.isin(DATE_FIELDS) & (previous == "(") & (following == "from"))
         | (token.startswith("{{") & token.endswith("}}"))
         | ((token == "current") & (following == "row"))
@@ -158,25 +185,56 @@ def _items(tokens: DataFrame) -> DataFrame:
     # After a join's condition, a comma goes on with the list of relations.
     resumes_from = clause.isin("on", "using") & (F.min_by(token, at) == ",")
     listed = F.when(is_name & ~top & clause.isin("with", "from", "join"), F.struct(at, token))
-    per_block = Window.partitionBy("query", "block")
+    # A bare unit might be an interval's, a function's or a column, and a name amid a value is
+    # syntax.
+    is_doubtful_name = (token.isin(DATE_FIELDS) & (previous == "(") & (following == ",")) | (
+        is_alias & ~top & ~previous.isin("as", "current")
+    )
+    is_strange = (
+        (~token.rlike(f"[{WORD_CHARS}]|(?s:..)") & ~token.isin(*_KNOWN_MARKS))
+        | ((token == "[") & ~follows_value & (previous != "array"))
+        | ((following == "") & (F.col("depth") != 0))
+        | (top & token.isin("insert", "update", "delete", "values", "into", "apply", "only"))
+        | (token.isin(SET_WORDS) & (~top | (previous == "*") | previous.endswith(".*")))
+        | (F.concat_ws(" ", previous, token) == "distinct on")
+        | ((clause == "select") & is_doubtful_name)
+        | ((F.col("earlier") == "interval") & token.isin(DATE_FIELDS) & (clause == "select"))
+        | ((F.col("earlier") == "extract") & (following == "from") & is_column)
+    )
+    per_block, per_query = Window.partitionBy("query", "block"), Window.partitionBy("query")
+    reads_no_block = F.size("inners") == 0
+    is_odd = (
+        F.col("is_strange")
+        | (F.col("is_relation") & reads_no_block & (F.col("head").isNull() | F.col("has_list")))
+        | (F.col("is_relation") & ((F.col("n_aliases") > 1) | (F.size("inners") > 1)))
+        | ((clause == "select") & (F.col("n_aliases") > F.nvl2("last_alias", F.lit(1), F.lit(0))))
+        | ((clause == "with") & reads_no_block)
+    )
     return (
-        tokens.groupBy("query", "block", "branch", "item", "clause")
+        tokens.filter((token != ";") | (following != ""))
+        .groupBy("query", "block", "branch", "item", "clause")
         .agg(
             (clause.isin("from", "join") | resumes_from).alias("is_relation"),
             F.min_by(F.when(is_name, token), F.when(is_content, at)).alias("head"),
             F.min_by(token, F.when(top & is_alias, at)).alias("first_alias"),
             F.max_by(F.when(is_alias, token), at).alias("last_alias"),
+            F.count_if(top & is_alias).alias("n_aliases"),
             F.count_if(is_content).alias("n_tokens"),
             F.collect_set(F.when((clause == "select") & is_column, token)).alias("columns"),
             F.sort_array(F.collect_list(listed)).token.alias("column_list"),
             F.collect_set("inner").alias("inners"),
             F.bool_or(token == "recursive").alias("recursive"),
+            F.bool_or(token.isin("using", "natural")).alias("merges_columns"),
+            F.bool_or(token == "(").alias("has_list"),
+            F.bool_or(is_strange).alias("is_strange"),
             F.max(at).alias("end"),
         )
         .withColumns(
             {
                 "block_end": F.max("end").over(per_block),
                 "recursive": F.bool_or("recursive").over(per_block),
+                "merges_columns": F.bool_or("merges_columns").over(per_block),
+                "is_understood": F.count_if(is_odd).over(per_query) == 0,
             }
         )
         .filter(F.col("is_relation") | clause.isin("with", "select"))
@@ -202,6 +260,7 @@ def _relations(items: DataFrame) -> DataFrame:
         .select(
             F.col("query").alias("from_query"),
             F.col("branch").alias("from_branch"),
+            F.col("item").alias("relation"),
             F.coalesce("first_alias", _part("head", -1)).alias("alias"),
             F.when(F.col("inner").isNull(), F.col("head")).alias("source"),
             "inner",
@@ -209,43 +268,45 @@ def _relations(items: DataFrame) -> DataFrame:
     )
 
 
-def _outputs(items: DataFrame) -> DataFrame:
-    """Select items with their ``position``, their ``name`` and, on a ``*``, the block's ``names``.
+def _feeds(items: DataFrame) -> DataFrame:
+    """What each select item of each ``block`` reads: a ``column`` of ``source`` or ``inner``.
 
-    A name comes from the block's column list, or else from the first branch of a set operation.
+    ``order`` sorts a branch's outputs, and ``is_open`` marks a ``*`` over a block.
     """
     column_lists = items.filter(F.size("column_list") > 0).select(
         "query", F.array_min("inners").alias("block"), "column_list"
     )
     lone_column = F.when(F.col("n_tokens") == 1, _part(F.get("columns", 0), -1))
-    own_name = F.coalesce("last_alias", lone_column)
-    listed_name = F.when(~own_name.eqNullSafe("*"), F.try_element_at("column_list", "position"))
-    per_block, per_branch = (Window.partitionBy("query", scope) for scope in ("block", "branch"))
-    per_position = Window.partitionBy("query", "block", "position").orderBy("branch")
-    return (
+    outputs = (
         items.filter(F.col("clause") == "select")
         .drop("column_list")
         .repartition("query")
         .join(column_lists, ["query", "block"], "left")
-        .withColumn("position", F.rank().over(per_branch.orderBy("item")))
-        .withColumn("name", F.first(F.coalesce(listed_name, own_name)).over(per_position))
-        .withColumn("names", F.when(F.col("name") == "*", F.collect_set("name").over(per_block)))
+        .withColumn("own_name", F.coalesce("last_alias", lone_column))
     )
-
-
-def _feeds(items: DataFrame) -> DataFrame:
-    """What each output of each ``block`` reads: a ``column`` of ``source`` or ``inner``."""
-    outputs, identity = _outputs(items), ["query", "block", "position", "name", "names"]
+    identity = ["query", "block", "branch", "own_name", "column_list"]
     subqueries = outputs.select(
-        *identity, F.explode("inners").alias("inner"), F.lit("*").alias("column")
+        *identity,
+        F.array("item").alias("order"),
+        F.explode("inners").alias("inner"),
+        F.lit("*").alias("column"),
+        (~F.col("is_understood")).alias("ambiguous"),
+        F.lit(False).alias("is_open"),
+        F.lit(None).cast("int").alias("inner_position"),
     )
 
     # An unqualified column may come from any relation of its own SELECT. A qualifier that is not
     # among those belongs to an enclosing query.
-    uses = outputs.select(*identity, "branch", "item", F.explode_outer("columns").alias("use"))
+    use = F.explode_outer("columns").alias("use")
+    uses = outputs.select(*identity, "item", "is_understood", "merges_columns", use)
     qualifier, own = F.col("qualifier"), F.col("branch") == F.col("from_branch")
     fits = F.col("use").isNotNull() & F.nvl2(qualifier, qualifier == F.col("alias"), own)
-    per_use = Window.partitionBy("query", "item", "use")
+    per_use, is_star = Window.partitionBy("query", "item", "use"), F.col("own_name").eqNullSafe("*")
+    spans_blocks = is_star & (F.count("inner").over(per_use) > 0)
+    has_choice = F.count("*").over(per_use) > 1
+    is_unsure = has_choice & (~is_star | spans_blocks & F.col("merges_columns"))
+    order = F.array_compact(F.array("item", F.when(spans_blocks, F.col("relation"))))
+    is_lost = F.col("use").isNotNull() & F.col("relation").isNull()
     columns = (
         uses.withColumn("qualifier", _part("use", -2))
         .join(_relations(items), (F.col("query") == F.col("from_query")) & fits, "left")
@@ -253,38 +314,97 @@ def _feeds(items: DataFrame) -> DataFrame:
         .filter(F.col("nearness") == 1)
         .select(
             *identity,
+            order.alias("order"),
             "source",
             "inner",
             _part("use", -1).alias("column"),
-            (F.count("*").over(per_use) > 1).alias("ambiguous"),
+            (is_unsure | is_lost | ~F.col("is_understood")).alias("ambiguous"),
+            (is_star & F.col("inner").isNotNull()).alias("is_open"),
+        )
+    )
+    return columns.unionByName(subqueries, allowMissingColumns=True)
+
+
+def _with_stars_expanded(feeds: DataFrame) -> DataFrame:
+    """Put a block's outputs in place of each ``*`` over it, innermost first, and number them."""
+    n_waiting = None
+    while True:
+        numbered, measured = materialize_and_measure(_numbered(feeds), n=F.count_if("is_open"))
+        if measured["n"] in (0, n_waiting):
+            return numbered
+        n_waiting = measured["n"]
+        outputs = F.struct("position", "name").alias("output")
+        settled = numbered.filter("is_settled").select("query", "block", F.lit(True), outputs)
+        settled = settled.toDF("query", "inner", "is_open", "output").distinct()
+        expansion = {
+            "order": F.array_append("order", F.col("output.position")),
+            "own_name": F.col("output.name"),
+            "column": F.col("output.name"),
+            "inner_position": F.col("output.position"),
+            "is_open": F.lit(False),
+        }
+        expanded = numbered.join(settled, ["query", "inner", "is_open"], "left").withColumns(
+            {name: F.nvl2("output", value, F.col(name)) for name, value in expansion.items()}
+        )
+        feeds = expanded.select(feeds.columns)
+
+
+def _numbered(feeds: DataFrame) -> DataFrame:
+    """Add each output's ``position``, its ``name`` and, on a ``*``, the block's ``names``.
+
+    A name comes from the block's column list, or else from the first branch of a set operation.
+    Both go by position, which a ``*`` of unknown width leaves ``misaligned``.
+    """
+    is_star = F.col("own_name").eqNullSafe("*")
+    listed_name = F.when(~is_star, F.try_element_at("column_list", "position"))
+    per_block, per_branch = (Window.partitionBy("query", scope) for scope in ("block", "branch"))
+    per_position = Window.partitionBy("query", "block", "position").orderBy("branch")
+    has_branches = F.min("branch").over(per_block) != F.max("branch").over(per_block)
+    is_lone_star = is_star & (F.col("position") == 1)
+    goes_by_position = has_branches & ~F.bool_and(is_lone_star).over(per_block)
+    return (
+        feeds.repartition("query")
+        .withColumn("position", F.dense_rank().over(per_branch.orderBy("order")))
+        .withColumn("name", F.first(F.coalesce(listed_name, "own_name")).over(per_position))
+        .withColumns(
+            {
+                "names": F.when(F.col("name") == "*", F.collect_set("name").over(per_block)),
+                "is_settled": ~F.bool_or("is_open").over(per_block),
+                "misaligned": F.bool_or(is_star).over(per_block)
+                & (goes_by_position | F.col("column_list").isNotNull()),
+            }
         )
     )
-    return columns.unionByName(subqueries, allowMissingColumns=True).fillna({"ambiguous": False})
 
 
 def _traced(feeds: DataFrame) -> DataFrame:
     """The outer block's outputs, followed until they reach a table or nothing."""
-    wanted, name, output = F.col("wanted"), F.col("name"), F.col("output_column")
-    column = F.when(name == "*", wanted).otherwise(F.col("column"))
-    certain = F.col("certain") & (~F.col("ambiguous") | (column == "*"))
+    wanted, name = F.col("wanted"), F.col("name")
     passes_through = (name == "*") & ~F.array_contains("names", wanted)
-    provides = (wanted == "*") | (name == wanted) | passes_through
+    by_name = (wanted == "*") | (name == wanted) | passes_through
+    provides = F.nvl2("wanted_position", F.col("wanted_position") == F.col("position"), by_name)
     same_block = (F.col("query") == F.col("in_query")) & (F.col("in_block") == F.col("block"))
+    n_stars = F.count_if(F.col("own_name") == "*").over(Window.partitionBy("query", "branch"))
+    is_guess = (name == "*") & (wanted != "*") & (F.col("n_stars") > 1)
+    in_doubt = F.col("ambiguous") | F.col("misaligned") | is_guess.eqNullSafe(True)
+    column = F.when((name == "*") & (F.col("column") == "*"), wanted).otherwise(F.col("column"))
 
     def followed(matches: DataFrame) -> DataFrame:
         return matches.select(
             "query",
-            F.coalesce("output_position", "position").alias("position"),
-            F.when(output == "*", F.nvl2("block", name, output)).otherwise(output),
+            F.col("output_position").alias("position"),
+            "output_column",
             "source",
             "inner",
-            column,
-            F.coalesce(certain, F.lit(False)),
-        ).toDF("query", "position", "output_column", "source", "inner", "column", "certain")
+            "inner_position",
+            column.alias("column"),
+            F.coalesce(F.col("certain") & ~in_doubt, F.lit(False)).alias("certain"),
+        )
 
-    everything = {"output_position": None, "output_column": "*", "wanted": "*", "certain": True}
-    start = feeds.filter(F.col("block") == _OUTER_BLOCK)
-    reached = followed(start.withColumns({key: F.lit(value) for key, value in everything.items()}))
+    feeds = feeds.withColumn("n_stars", n_stars)
+    everything = {"output_position": F.col("position"), "output_column": name}
+    everything |= {"wanted": F.lit("*"), "certain": ~F.col("is_open")}
+    reached = followed(feeds.filter(F.col("block") == _OUTER_BLOCK).withColumns(everything))
     below, passes = feeds.withColumnRenamed("query", "in_query"), []
     while True:
         reached, measured = materialize_and_measure(reached, n_open=F.count("inner"))
@@ -293,7 +413,12 @@ def _traced(feeds: DataFrame) -> DataFrame:
         if not measured["n_open"]:
             return seen.filter(F.col("inner").isNull())
         waiting = reached.dropna(subset="inner").withColumnsRenamed(
-            {"position": "output_position", "inner": "in_block", "column": "wanted"}
+            {
+                "position": "output_position",
+                "inner": "in_block",
+                "inner_position": "wanted_position",
+                "column": "wanted",
+            }
         )
         matches = waiting.drop("source").join(below, same_block & provides, "left")
         # Leaving out what was seen ends the search in a recursive common table expression.

@@ -30,7 +30,7 @@ CASES = {
     ),
     "WITH x AS (SELECT a + 1 AS b, * FROM x) SELECT b, c FROM x": "1 b < x.a; 2 c < x.c",
     "SELECT * FROM (SELECT a, max(b) AS m FROM (SELECT * FROM x) i GROUP BY a) o": (
-        "1 a < x.a; 1 m < x.b"
+        "1 a < x.a; 2 m < x.b"
     ),
     "SELECT *, r.* FROM x JOIN y r USING (k)": "1 * < x.*; 1 * < y.*; 2 * < y.*",
     "SELECT a, 1 AS n FROM x UNION ALL SELECT b, c FROM y": "1 a < x.a; 1 a < y.b; 2 n < y.c",
@@ -44,12 +44,45 @@ CASES = {
     "WITH c AS (SELECT a FROM x) (SELECT a FROM c) UNION (SELECT b FROM y)": "1 a < x.a; 1 a < y.b",
     "SELECT#(cr,lf)a -- b#(cr,lf)FROM x": "1 a < x.a",
     "SELECT a, (b FROM": "1 a; 2 None",
+    "SELECT a::timestamp with time zone AS t, b FROM x;": "1 t < x.a; 2 b < x.b",
+    "SELECT a::double precision, CAST(b AS time(3) with time zone) c FROM x": (
+        "1 a < x.a; 2 c < x.b"
+    ),
+    "SELECT a AT TIME ZONE z AS t, b::numeric(9, 2)[] FROM x": "1 t < x.a; 1 t < x.z; 2 b < x.b",
+    "SELECT DISTINCT ON (k, f(l)) a, b FROM x": "1 a < x.a; 2 b < x.b",
+    "SELECT TOP 10 a, top FROM x": "1 a < x.a; 2 top < x.top",
+    "SELECT arr[1] v, ARRAY[a, b] w FROM x": "1 v < x.arr; 2 w < x.a; 2 w < x.b",
+    "SELECT a, y.b FROM (x JOIN y ON 1=1)": "1 a < x.a?; 1 a < y.a?; 2 b < y.b",
+    "SELECT *, 1 n FROM (SELECT * FROM (SELECT a, b + 1 FROM x) i) o UNION SELECT c, d, e FROM y": (
+        "1 a < x.a; 1 a < y.c; 2 None < x.b; 2 None < y.d; 3 n < y.e"
+    ),
+    "SELECT * FROM (SELECT a FROM x) i, y": "1 a < x.a; 2 * < y.*",
+    "SELECT * FROM x UNION SELECT * FROM y": "1 * < x.*; 1 * < y.*",
+    "SELECT a FROM (SELECT * FROM x, y) i": "1 a < x.a?; 1 a < y.a?",
 }
 
+NOT_UNDERSTOOD = [
+    "SELECT *, a FROM x UNION SELECT b, c, d FROM y",
+    "SELECT * FROM (SELECT k, a FROM x) i JOIN (SELECT k FROM y) j USING (k)",
+    "SELECT [a b], c FROM x",
+    "SELECT `a` FROM x",
+    "SELECT a FROM x WITH (NOLOCK)",
+    "SELECT a FROM x TABLESAMPLE BERNOULLI (1)",
+    "SELECT x.a FROM x, unnest(x.b) u",
+    "SELECT a FROM x PIVOT (sum(b) FOR c IN ('a'))",
+    "SELECT * EXCEPT (a) FROM x",
+    "SELECT a INTO t FROM x",
+    "SELECT dateadd(day, 1, a) d FROM x",
+    "SELECT last_value(a IGNORE NULLS) OVER w FROM x",
+    "SELECT a b c FROM x",
+    "SELECT a FROM x; SELECT b FROM y",
+    "SELECT q.a FROM x",
+]
+
 
 @pytest.fixture(scope="module")
 def traced(spark):
-    rows = [("root", sql, sql) for sql in CASES]
+    rows = [("root", sql, sql) for sql in [*CASES, *NOT_UNDERSTOOD]]
     catalog = spark.createDataFrame(rows, "root string, fingerprint string, sql_text string")
     return grouped(column_lineage(catalog).collect(), lambda row: row.fingerprint)
 
@@ -63,6 +96,11 @@ def test_worked_example(traced, sql):
     assert "; ".join(sorted(map(spelled, traced[sql]))) == CASES[sql]
 
 
+@pytest.mark.parametrize("sql", NOT_UNDERSTOOD)
+def test_unknown_syntax_is_never_certain(traced, sql):
+    assert traced[sql] and not any(row.certain for row in traced[sql])
+
+
 def test_every_query_is_traced_and_only_to_tables_that_it_names(spark, data_dir, expected):
     rows = insight.column_lineage(spark, data_dir).collect()
     assert {row[:2] for row in rows} == {row[:2] for row in expected.extract_catalog()}
