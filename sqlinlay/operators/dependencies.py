@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.graphs import longest_paths, shortest_paths
-from sqlinlay.distributed.skew import with_group_values
+from sqlinlay.distributed.skew import spread_join, with_group_values
 from sqlinlay.functions import paths
 from sqlinlay.functions.text import find_all
 from sqlinlay.operators import layout
-from sqlinlay.sources.scratch import materialize
+from sqlinlay.sources.scratch import materialize, materialize_and_measure
 
 
 def refresh_order(files: DataFrame) -> DataFrame:
@@ -55,14 +55,35 @@ def downstream_tables(files: DataFrame, changed: DataFrame) -> DataFrame:
 
 def _tables(files: DataFrame) -> DataFrame:
     """``(path, root, stem, mentions)`` for each model file that has a root."""
-    models = layout.model_files(files).withColumn("stem", paths.stem("path"))
-    # A mention ends at the next quote, unless some stem holds quotes itself.
-    most_quotes = models.agg(F.max(F.regexp_count("stem", F.lit('"')))).first()[0] or 0
-    patterns = (f'#(?="((?:[^"]*+"){{{n}}}[^"]*+)")' for n in range(most_quotes + 1))
-    found = F.concat(*(find_all("text", pattern, 1) for pattern in patterns))
-    described = models.withColumn("mentions", F.coalesce(F.array_distinct(found), F.array()))
+    found = F.array_distinct(find_all("text", '#(?="([^"]*+)")', 1))
+    described = layout.model_files(files).withColumns(
+        {"stem": paths.stem("path"), "mentions": F.coalesce(found, F.array())}
+    )
     rooted = layout.with_root(described, layout.all_roots(files)).dropna(subset="root")
-    return materialize(rooted.select("path", "root", "stem", "mentions"))
+    tables, measured = materialize_and_measure(
+        rooted.select("path", "root", "stem", "mentions"),
+        has_quotes=F.bool_or(F.col("stem").contains('"')),
+    )
+    return materialize(_with_quoted_stems(tables, files)) if measured["has_quotes"] else tables
+
+
+def _with_quoted_stems(tables: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the mentions of stems that hold a quote, which were read only up to that quote.
+
+    Just the files of the same root that mention such a beginning are looked at again.
+    """
+    quoted = tables.filter(F.col("stem").contains('"')).select("root", "stem").distinct()
+    quoted = quoted.withColumn("beginning", F.substring_index("stem", '"', 1))
+    mentions = tables.select("path", "root", F.explode("mentions").alias("beginning"))
+    suspects = materialize(spread_join(mentions, quoted, ["root", "beginning"], by="path"))
+    confirmed = (
+        files.join(suspects, "path")
+        .filter(F.contains("text", F.concat(F.lit('#"'), "stem", F.lit('"'))))
+        .groupBy("path")
+        .agg(F.collect_list("stem").alias("more"))
+    )
+    every = F.concat("mentions", F.coalesce("more", F.array()))
+    return tables.join(confirmed, "path", "left").withColumn("mentions", every).drop("more")
 
 
 def _needs(tables: DataFrame) -> DataFrame:
