@@ -1,19 +1,19 @@
 """The parts that the yes-or-no predictions share."""
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sqlinlay.distributed.timeline import before, with_running
 from sqlinlay.sources.scratch import materialize_and_measure
 
 # The ridge penalty in units of examples, so that it fades as the training set grows.
 PENALTY = 5.0
-MAX_ITERATIONS = 50
-
-# Quality is measured on a histogram of the scores, so its one window sees at most this many rows.
-SCORE_STEPS = 10_000
+MAX_ITERATIONS = 100
 
 
 def fit_classifier(
@@ -36,7 +36,14 @@ def fit_classifier(
         maxIter=MAX_ITERATIONS,
         tol=1e-4,
     )
-    return Pipeline(stages=[featurizer, regression]).fit(training)
+    model = Pipeline(stages=[featurizer, regression]).fit(training)
+    warn_if_unsettled(model.stages[-1].summary.totalIterations, MAX_ITERATIONS)
+    return model
+
+
+def warn_if_unsettled(n_iterations: int, limit: int) -> None:
+    if n_iterations >= limit:
+        warnings.warn(f"the fit was stopped after {limit} iterations and may not have settled")
 
 
 def chance() -> Column:
@@ -46,10 +53,11 @@ def chance() -> Column:
 
 def ranking_quality(scored: DataFrame, score: str, label: Column) -> DataFrame:
     """One row with ``n_yes``, ``n_no`` and ``auc``, the chance that a yes outscores a no."""
-    steps = scored.groupBy(F.floor(F.col(score) * SCORE_STEPS).alias("step")).agg(
+    steps = scored.groupBy(score).agg(
         F.count_if(label).alias("n_yes"), F.count_if(~label).alias("n_no")
     )
-    beaten = F.sum("n_no").over(Window.orderBy("step")) - F.col("n_no") / 2
+    steps = with_running(steps, [], [score], n_lower=before(F.sum, F.col("n_no")))
+    beaten = F.zeroifnull("n_lower") + F.col("n_no") / 2
     return steps.withColumn("wins", F.col("n_yes") * beaten).agg(
         F.zeroifnull(F.sum("n_yes")).alias("n_yes"),
         F.zeroifnull(F.sum("n_no")).alias("n_no"),

@@ -20,17 +20,22 @@ from sqlinlay.operators.runs import decided, has_usable_duration
 from sqlinlay.sources.scratch import materialize
 from sqlinlay.sources.store import Store, Version
 
+# Traits are hashed into so many buckets by default. Raise it where there are hundreds of schemas.
 N_FEATURES = 1024
 
 # The words that tell how much work a query is.
 STRUCTURE_WORDS = "select|distinct|with|join|where|and|or|like|group|having|over|order|limit|union"
 
-# ln(1 + ms) for about 300 years, which keeps any prediction finite.
-_LONGEST = 30.0
+# About 300 years. The model is linear in the logarithm, so huge SQL could else predict infinity.
+LONGEST_MS = 1e13
 
 
 def predict_refresh_failure(
-    runs: DataFrame, queries: DataFrame, cutoff: datetime, store: Store
+    runs: DataFrame,
+    queries: DataFrame,
+    cutoff: datetime,
+    store: Store,
+    n_features: int = N_FEATURES,
 ) -> Version:
     """Train on the decided runs before ``cutoff`` and give every later run a ``risk``.
 
@@ -41,7 +46,7 @@ def predict_refresh_failure(
         examples = materialize(with_traits(runs.distinct(), queries))
         model = fit_classifier(
             decided(examples.filter(is_past)).withColumn("label", failed.cast("long")),
-            _hasher(),
+            _hasher(n_features),
             blank={"traits": F.array().cast("array<string>")},
         )
         model.save(draft.new_tree("model"))
@@ -51,7 +56,11 @@ def predict_refresh_failure(
 
 
 def predict_refresh_duration(
-    runs: DataFrame, queries: DataFrame, cutoff: datetime, store: Store
+    runs: DataFrame,
+    queries: DataFrame,
+    cutoff: datetime,
+    store: Store,
+    n_features: int = N_FEATURES,
 ) -> Version:
     """Train on the timed successes before ``cutoff`` and give every later run a ``predicted_ms``.
 
@@ -62,7 +71,7 @@ def predict_refresh_duration(
     with store.commit() as draft:
         examples = materialize(with_traits(runs.distinct(), queries))
         timed = examples.filter(is_past & has_usable_duration())
-        model, median = _fit_regression(timed.select("traits", label.alias("label")))
+        model, median = _fit_regression(timed.select("traits", label.alias("label")), n_features)
         model.save(draft.new_tree("model"))
         predictions = draft.write("predictions", with_duration(model, examples.filter(~is_past)))
         quality = predictions.filter(has_usable_duration()).agg(
@@ -80,10 +89,12 @@ def with_risk(model: PipelineModel, examples: DataFrame) -> DataFrame:
     return model.transform(examples).select(*examples.columns, risk).drop("traits")
 
 
-def with_duration(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """Put ``predicted_ms`` in place of ``traits``."""
-    bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LONGEST))
-    predicted_ms = F.expm1(bounded).alias("predicted_ms")
+def with_duration(
+    model: PipelineModel, examples: DataFrame, longest_ms: float = LONGEST_MS
+) -> DataFrame:
+    """Put ``predicted_ms``, from 0 to ``longest_ms``, in place of ``traits``."""
+    duration = F.greatest(F.expm1("prediction"), F.lit(0.0))
+    predicted_ms = F.least(duration, F.lit(longest_ms)).alias("predicted_ms")
     return model.transform(examples).select(*examples.columns, predicted_ms).drop("traits")
 
 
@@ -115,16 +126,14 @@ def _tagged(tag: str, words: Column) -> Column:
     return F.transform(F.array_distinct(words), lambda word: F.concat(F.lit(f"{tag}:"), word))
 
 
-def _fit_regression(training: DataFrame) -> tuple[PipelineModel, float]:
+def _fit_regression(training: DataFrame, n_features: int) -> tuple[PipelineModel, float]:
     """A ridge regression on ``label``, and the median label, which also serves as its prior."""
     median_label = F.zeroifnull(F.percentile_approx("label", 0.5))
     n_examples, median = training.agg(F.count("*"), median_label).first()
     prior = training.sparkSession.range(1, numPartitions=1).select(F.array(), F.lit(median))
-    regression = LinearRegression(
-        regParam=PENALTY / (n_examples + 1), standardization=False, solver="normal"
-    )
-    return Pipeline(stages=[_hasher(), regression]).fit(training.union(prior)), median
+    regression = LinearRegression(regParam=PENALTY / (n_examples + 1), standardization=False)
+    return Pipeline(stages=[_hasher(n_features), regression]).fit(training.union(prior)), median
 
 
-def _hasher() -> HashingTF:
-    return HashingTF(inputCol="traits", outputCol="features", numFeatures=N_FEATURES)
+def _hasher(n_features: int) -> HashingTF:
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=n_features)

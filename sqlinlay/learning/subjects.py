@@ -1,13 +1,17 @@
 """Grouping query files into subject areas by the words they use."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from typing import NamedTuple
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import on_all_cores
-from sqlinlay.functions.text import find_all
+from sqlinlay.distributed.skew import spread_join
+from sqlinlay.distributed.timeline import before, with_running
+from sqlinlay.functions.text import find_all, record
+from sqlinlay.learning.classifier import warn_if_unsettled
 from sqlinlay.sources.scratch import materialize
 from sqlinlay.sources.store import Store, Version
 
@@ -15,37 +19,44 @@ N_CLUSTERS = 8
 N_TELLING_TERMS = 10
 SEED = 1
 
-# Terms are hashed, so the model's size does not depend on the vocabulary's.
-N_FEATURES = 1 << 14
 
+class SubjectModel(NamedTuple):
+    """``vocabulary`` has each term's ``index`` in the vectors and its ``weight``."""
+
+    vocabulary: DataFrame
+    centres: KMeansModel
+
+    @classmethod
+    def load(cls, version: Version) -> "SubjectModel":
+        return cls(version.read("vocabulary"), KMeansModel.load(version.tree("model")))
 
-def cluster_queries(queries: DataFrame, store: Store, n_clusters: int = N_CLUSTERS) -> Version:
+
+def cluster_queries(
+    queries: DataFrame, store: Store, n_clusters: int = N_CLUSTERS, max_iterations: int = 100
+) -> Version:
     """Run k-means on the files' unit-length vectors of inverse document frequencies.
 
-    Writes ``assignments``, the ``model``, and ``clusters`` with each one's size and telling terms.
+    Writes ``assignments``, ``clusters`` with each one's size and telling terms, and the
+    ``vocabulary`` and ``model`` that :meth:`SubjectModel.load` reads.
     """
     with store.commit() as draft:
         documents = materialize(with_terms(queries))
-        model = fit(documents, n_clusters)
-        model.save(draft.new_tree("model"))
-        assignments = draft.write("assignments", assign(model, documents))
+        vocabulary = draft.write("vocabulary", term_weights(documents))
+        vectors = _vectors(documents, vocabulary)
+        centres = _fit(vectors, n_clusters, max_iterations)
+        centres.save(draft.new_tree("model"))
+        assignments = draft.write("assignments", _assigned(documents, vectors, centres))
         draft.attach(clusters=describe_clusters(assignments))
     return draft
 
 
-def fit(documents: DataFrame, n_clusters: int = N_CLUSTERS) -> PipelineModel:
-    """The term weights and cluster centres for rows of :func:`with_terms`."""
-    training = documents.filter(F.size("terms") > 0)
-    if training.isEmpty():
-        training = documents.sparkSession.sql("SELECT CAST(array() AS array<string>) AS terms")
-    stages = [
-        HashingTF(inputCol="terms", outputCol="present", numFeatures=N_FEATURES, binary=True),
-        IDF(inputCol="present", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        # The block solver fails when there are fewer distinct vectors than clusters.
-        KMeans(k=n_clusters, seed=SEED, maxIter=50, tol=1e-3, solver="row"),
-    ]
-    return Pipeline(stages=stages).fit(training)
+def term_weights(documents: DataFrame) -> DataFrame:
+    """``(term, index, weight)``, with every term's exact inverse document frequency."""
+    n_files = documents.filter(F.size("terms") > 0).count()
+    counted = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
+    numbered = with_running(counted, [], ["term"], index=before(F.sum, F.lit(1)))
+    index, weight = F.zeroifnull("index").cast("int"), F.log(n_files / F.col("count"))
+    return numbered.select("term", index.alias("index"), weight.alias("weight"))
 
 
 def with_terms(queries: DataFrame) -> DataFrame:
@@ -54,10 +65,9 @@ def with_terms(queries: DataFrame) -> DataFrame:
     return on_all_cores(queries).select("query_path", terms.alias("terms"))
 
 
-def assign(model: PipelineModel, documents: DataFrame) -> DataFrame:
-    """Add ``cluster`` to rows of :func:`with_terms`; null for a file without terms."""
-    cluster = F.when(F.size("terms") > 0, F.col("prediction")).alias("cluster")
-    return model.transform(documents).select(*documents.columns, cluster)
+def assign(model: SubjectModel, documents: DataFrame) -> DataFrame:
+    """Add ``cluster`` to rows of :func:`with_terms`; null for a file without any known term."""
+    return _assigned(documents, _vectors(documents, model.vocabulary), model.centres)
 
 
 def describe_clusters(assignments: DataFrame) -> DataFrame:
@@ -77,3 +87,35 @@ def describe_clusters(assignments: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).term.alias("terms"))
     )
     return clustered.groupBy("cluster").agg(F.count("*").alias("n_files")).join(telling, "cluster")
+
+
+def _vectors(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``(query_path, features)``. A sparse vector is stored as a struct, and read as a vector."""
+    uses = documents.select("query_path", F.explode("terms").alias("term"))
+    entries = F.sort_array(F.collect_list(F.struct("index", "weight"))).alias("entries")
+    files = spread_join(uses, vocabulary, ["term"], by="query_path").groupBy("query_path")
+    norm = F.sqrt(F.aggregate("entries.weight", F.lit(0.0), lambda total, x: total + x * x))
+    sparse = record(
+        type=F.lit(0).cast("byte"),
+        size=F.lit(max(1, vocabulary.count())),
+        indices="entries.index",
+        values=F.transform("entries.weight", lambda x: F.zeroifnull(F.try_divide(x, "norm"))),
+    )
+    rows = files.agg(entries).withColumn("norm", norm)
+    rows = rows.select("query_path", sparse.alias("features"))
+    return materialize(rows, rows.select("query_path").schema.add("features", VectorUDT()))
+
+
+def _fit(vectors: DataFrame, n_clusters: int, max_iterations: int) -> KMeansModel:
+    if vectors.isEmpty():
+        vectors = vectors.sparkSession.createDataFrame([(Vectors.dense(0.0),)], ["features"])
+    # The block solver fails when there are fewer distinct vectors than clusters.
+    kmeans = KMeans(k=n_clusters, seed=SEED, maxIter=max_iterations, tol=1e-3, solver="row")
+    centres = kmeans.fit(vectors)
+    warn_if_unsettled(centres.summary.numIter, max_iterations)
+    return centres
+
+
+def _assigned(documents: DataFrame, vectors: DataFrame, centres: KMeansModel) -> DataFrame:
+    clusters = centres.transform(vectors).select("query_path", F.col("prediction").alias("cluster"))
+    return documents.join(clusters, "query_path", "left")

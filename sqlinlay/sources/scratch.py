@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sqlinlay.sources.storage import Folder, literal_path
 
@@ -19,8 +20,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope.get() or _run_folder(spark)}/{_unique(label)}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows once and read them back.
+def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Write the rows once and read them back, if given as another ``schema`` of the same layout.
 
     This cuts the lineage, and unlike a checkpoint it lets later steps prune columns and choose
     joins by the table's true size.
@@ -28,7 +29,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return spark.read.schema(schema or rows.schema).parquet(literal_path(path))
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -1,8 +1,12 @@
 """The learned models on held-out rows, and the quantile estimates against sorted lists."""
 
 import math
+import random
 import re
+import string
+from collections import Counter
 from datetime import datetime
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -40,7 +44,7 @@ def test_links_are_ranked_well_and_the_saved_model_needs_no_verdicts(large, stor
     by_verdict = grouped(done.read("scores").collect(), lambda row: row.accepted)
     quality = auc(*([row.score for row in by_verdict[verdict]] for verdict in (True, False)))
     assert quality >= 0.8
-    assert done.read("quality").first().auc == pytest.approx(quality, abs=0.005)
+    assert done.read("quality").first().auc == pytest.approx(quality)
 
     pairs = from_cutoff(large.reviews, "proposed_at").drop("accepted")
     examples = links.with_features(pairs, large.queries, large.files)
@@ -53,7 +57,7 @@ def test_failures_are_ranked_well_and_the_saved_model_needs_no_outcomes(large, s
     by_outcome = grouped(done.read("predictions").collect(), lambda row: row.outcome)
     quality = auc(*([row.risk for row in by_outcome[outcome]] for outcome in ("failed", "ok")))
     assert quality >= 0.72
-    assert done.read("quality").first().auc == pytest.approx(quality, abs=0.005)
+    assert done.read("quality").first().auc == pytest.approx(quality)
 
     rescored = refreshes.with_risk(PipelineModel.load(done.tree("model")), unlabelled_runs(large))
     assert_rows(rescored, done.read("predictions").select(rescored.columns).collect())
@@ -83,8 +87,22 @@ def test_every_row_is_scored_even_without_anything_to_learn_from(tables, store):
     assert done.read("scores").filter("score BETWEEN 0 AND 1").count() == tables.reviews.count()
 
 
-def test_clusters_are_tight_by_exact_term_weights(spark, samples, store):
-    queries = Tables(spark, str(samples / "sf0.01")).queries
+def made_up_subjects(spark):
+    """Files about eight subjects, with over 100,000 terms in all."""
+    luck = random.Random(1)
+
+    def words(n):
+        return ["".join(luck.choices(string.ascii_lowercase, k=9)) for _ in range(n)]
+
+    themes = [words(400) for _ in range(8)]
+    sqls = [" ".join(luck.sample(themes[n % 8], 350) + words(90)) for n in range(1200)]
+    return queries_frame(spark, {f"R/queries/{n}.sql": sql for n, sql in enumerate(sqls)})
+
+
+@pytest.mark.parametrize("corpus", ["sample", "made up"])
+def test_clusters_are_tight_by_exact_term_weights(spark, samples, store, corpus):
+    sample = Tables(spark, str(samples / "sf0.01")).queries
+    queries = sample if corpus == "sample" else made_up_subjects(spark)
     done = subjects.cluster_queries(queries, store)
     cluster_of = dict(done.read("assignments").select("query_path", "cluster").collect())
     terms = {
@@ -93,19 +111,30 @@ def test_clusters_are_tight_by_exact_term_weights(spark, samples, store):
     }
     assert all((cluster_of[path] is None) == (not own) for path, own in terms.items())
 
-    paths, vocabulary = [path for path in terms if terms[path]], set().union(*terms.values())
-    holds = np.array([[term in terms[path] for term in vocabulary] for path in paths])
-    vectors = holds * np.log(len(paths) / holds.sum(axis=0))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    paths, frequencies = [path for path in terms if terms[path]], Counter(chain(*terms.values()))
+    weights = {term: math.log(len(paths) / n) for term, n in frequencies.items()}
+    stored = dict(done.read("vocabulary").select("term", "weight").collect())
+    assert stored.keys() == weights.keys()
+    assert np.allclose([*map(stored.get, weights)], [*weights.values()])
+    index = {term: n for n, term in enumerate(weights)}
+    entries = [
+        (n, index[term], weights[term]) for n, path in enumerate(paths) for term in terms[path]
+    ]
+    rows, columns, values = map(np.array, zip(*entries))
+    values /= np.sqrt(np.bincount(rows, values**2))[rows]
+
+    def distances_to_mean(members):
+        mean = np.bincount(columns, values * members[rows]) / members.sum()
+        return 1 - 2 * np.bincount(rows, values * mean[columns]) + mean @ mean
+
     labels = np.array([cluster_of[path] for path in paths])
-    means = [vectors[labels == cluster].mean(axis=0) for cluster in range(8)]
-    distances = np.array([((vectors - mean) ** 2).sum(axis=1) for mean in means])
+    distances = np.array([distances_to_mean(labels == cluster) for cluster in range(8)])
     assert (distances.argmin(axis=0) == labels).mean() >= 0.95
-    assert labels.choose(distances).sum() <= 0.9 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
+    assert labels.choose(distances).sum() <= 0.9 * distances_to_mean(labels >= 0).sum()
 
     sizes = [(cluster, int(n), 10) for cluster, n in enumerate(np.bincount(labels))]
     assert_rows(done.read("clusters").selectExpr("cluster", "n_files", "size(terms)"), sizes)
-    again = subjects.assign(PipelineModel.load(done.tree("model")), subjects.with_terms(queries))
+    again = subjects.assign(subjects.SubjectModel.load(done), subjects.with_terms(queries))
     assert_rows(again.select("query_path", "cluster"), cluster_of.items())
 
 
