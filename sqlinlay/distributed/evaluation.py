@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # row group for a core. With that much for every core, it is parallel as it is read.
 LEAST_BYTES_PER_TASK = 128 << 10
 AMPLE_BYTES_PER_CORE = 4 << 20
+MOST_BYTES_PER_TASK = 256 << 20
+
+# What Spark gives as the size of a table that it knows nothing about.
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -27,15 +31,18 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_tasks) if is_worthwhile else rows
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame, n_bytes: int | None = None) -> int:
     """How many tasks to use for work that is slow per row, such as opening a file for each.
 
-    One per core at least, and up to the session's number of shuffle partitions for large input.
+    One per core at least, up to the session's number of shuffle partitions for large input, and
+    more where a task would otherwise get too much of ``n_bytes``, by default the input's size.
     """
     spark = rows.sparkSession
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(most, _input_bytes(rows) // LEAST_BYTES_PER_TASK)
-    return max(spark.sparkContext.defaultParallelism, wanted)
+    n_bytes = _input_bytes(rows) if n_bytes is None else n_bytes
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    usual = min(n_partitions, n_bytes // LEAST_BYTES_PER_TASK)
+    needed = n_bytes // MOST_BYTES_PER_TASK if n_bytes < _UNKNOWN_SIZE else 0
+    return max(spark.sparkContext.defaultParallelism, usual, needed)
 
 
 def beside(batch: pa.RecordBatch, results: list[dict], schema: pa.Schema) -> pa.RecordBatch:

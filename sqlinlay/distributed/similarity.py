@@ -1,12 +1,16 @@
-"""Exact Jaccard similarity joins over sets of 64-bit tokens.
+"""Jaccard similarity joins over sets of 64-bit tokens.
 
 Sets are ``(id, tokens)``. With each set's tokens ordered from rare to common, two similar sets
 must share one of their first few, so only those are indexed (prefix and positional filters: Xiao
 et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). A small bitmap per set
 bounds the difference of a pair and rejects most of the rest inside the join (Sandes et al.,
 "Bitmap Filter", 2020). None of the filters can lose a similar pair.
+
+Where a few pairs may be missed, MinHash bands find the candidates instead. Their number follows the
+similar pairs, while that of shared rare tokens grows faster than the data.
 """
 
+import math
 from fractions import Fraction
 from functools import reduce
 from operator import add
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import with_fields
 from sqlinlay.distributed.graphs import connected_components
-from sqlinlay.distributed.skew import with_group_values
+from sqlinlay.distributed.skew import pair_join, with_group_values
 from sqlinlay.functions.text import record
 from sqlinlay.sources.scratch import materialize
 
@@ -28,6 +32,9 @@ BLOCK_SIZE = 1000
 # Up to this many comparisons per posting, grouping simply lists all similar pairs.
 CROWD_SIZE = 32
 
+# A band has as many hashes as leave a pair at the threshold this chance of agreeing in all of them.
+BAND_CHANCE = 0.2
+
 
 def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """``(id_a, id_b, similarity)`` with ``id_a < id_b`` for all pairs from the threshold up."""
@@ -35,6 +42,26 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     return _verified(_candidates(_ungrouped(_postings(sets, least)), least), sets, least)
 
 
+def likely_similar_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.005) -> DataFrame:
+    """:func:`similar_pairs`, where a pair at the very threshold is missed at ``miss_rate``.
+
+    More similar pairs are missed far less often. Every pair is verified, so none is false.
+    """
+    least, chance = _exact(threshold), min(threshold, 0.9)
+    width = max(1, int(math.log(BAND_CHANCE) / math.log(chance)))
+    n_bands = math.ceil(math.log(miss_rate) / math.log(1 - chance**width))
+    minima = [f"min(xxhash64({seed}, token))" for seed in range(n_bands * width)]
+    bands = (F.expr(f"xxhash64({n}, {', '.join(minima[n::n_bands])})") for n in range(n_bands))
+    signed = sets.select("id", F.explode("tokens").alias("token")).groupBy("id")
+    size = F.count("*").alias("size")
+    signed = materialize(signed.agg(size, *_bitmaps(), F.array(*bands).alias("bands")))
+    entries = signed.select(F.explode("bands"), "id", F.struct(*signed.columns[:-1]))
+    sides = entries.toDF("band", "a", "small"), entries.toDF("band", "b", "large")
+    pairs = pair_join(*sides, "band", by=("a", "b")).filter("a < b")
+    possible = pairs.filter(_may_overlap(least, "small.size", "large.size"))
+    return _verified(possible.select("a", "b"), sets, least)
+
+
 def similar_groups(sets: DataFrame, threshold: float) -> DataFrame:
     """:func:`connected_components` of the similar pairs, without listing the pairs of a crowd.
 
@@ -74,9 +101,7 @@ def _postings(sets: DataFrame, least: Fraction) -> DataFrame:
     members = sets.withColumn("size", F.size("tokens")).select(
         "id", "size", F.explode("tokens").alias("token")
     )
-    bitmaps = members.groupBy("id").agg(
-        *(F.bit_xor(_bit(word)).alias(f"bits{word}") for word in range(BITMAP_WORDS))
-    )
+    bitmaps = members.groupBy("id").agg(*_bitmaps())
     rarest_first = Window.partitionBy("id").orderBy("frequency", "token")
     remaining, size = F.col("remaining"), F.col("size")
     prefixes = materialize(
@@ -97,6 +122,21 @@ def _postings(sets: DataFrame, least: Fraction) -> DataFrame:
     return materialize(counted.filter(F.col("n_indexed") > 0))
 
 
+def _bitmaps() -> list[Column]:
+    return [F.bit_xor(_bit(word)).alias(f"bits{word}") for word in range(BITMAP_WORDS)]
+
+
+def _may_overlap(least: Fraction, *bounds: str) -> Column:
+    """Whether the bitmaps of ``small`` and ``large``, and these bounds, allow enough overlap."""
+    total = F.col("small.size") + F.col("large.size")
+    differing_bits = (
+        F.bit_count(F.col(f"small.bits{word}").bitwiseXOR(F.col(f"large.bits{word}")))
+        for word in range(BITMAP_WORDS)
+    )
+    most = F.least(*bounds, F.shiftright(total - reduce(add, differing_bits), 1))
+    return _at_least(most, least / (1 + least), total)
+
+
 def _bit(word: int) -> Column:
     """The token's bit if it falls into this word of the bitmap."""
     return F.expr(f"IF(pmod(token >> 6, {BITMAP_WORDS}) = {word}, 1L << (token & 63), 0L)")
@@ -133,18 +173,10 @@ def _candidates(postings: DataFrame, least: Fraction) -> DataFrame:
     small = postings.filter("indexed").withColumn("block", home).alias("small")
     large = postings.withColumn("block", F.explode(visited)).alias("large")
 
-    total = F.col("small.size") + F.col("large.size")
-    differing_bits = (
-        F.bit_count(F.col(f"small.bits{word}").bitwiseXOR(F.col(f"large.bits{word}")))
-        for word in range(BITMAP_WORDS)
-    )
-    overlap_bound = F.least(
-        "small.remaining", "large.remaining", F.shiftright(total - reduce(add, differing_bits), 1)
-    )
     ordered = F.expr("small.size < large.size OR (small.size = large.size AND small.id < large.id)")
     return (
         small.join(large, ["token", "block"])
-        .filter(_at_least(overlap_bound, least / (1 + least), total) & ordered)
+        .filter(_may_overlap(least, "small.remaining", "large.remaining") & ordered)
         .filter(F.col("small.group") != F.col("large.group"))
         .select("small.id", "large.id")
     )

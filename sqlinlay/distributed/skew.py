@@ -10,7 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sqlinlay.distributed.evaluation import task_count
+
 LOOKUP_WAYS = 8
+ROWS_PER_BLOCK = 256
 
 # A group notes the salts that its rows have as the bits of one long, in this column.
 SALTS = "_salts"
@@ -30,6 +33,31 @@ def spread_join(
     return _join_by_salt(rows, _with_each_salt(lookup, ways), on, how, _salt(by, ways))
 
 
+def pair_join(left: DataFrame, right: DataFrame, key: str, *, by: tuple[str, str]) -> DataFrame:
+    """An inner join in which a key may have very many rows on either side, or on both.
+
+    A key's rows are dealt into blocks by the two columns ``by``, and each pair of blocks is a unit
+    of work. A side is thus repeated only as often as the other has blocks. Both are read twice.
+    """
+    sides = left.select(key, F.lit(0).alias("_side")).union(right.select(key, F.lit(1)))
+    n_blocks = [F.ceil(F.count_if(F.col("_side") == side) / ROWS_PER_BLOCK) for side in (0, 1)]
+    grids = sides.groupBy(key).agg(F.array(*n_blocks).alias("_grid"))
+    grids = grids.filter(F.array_min("_grid") > 0)
+    # Adaptive execution would merge these tasks by their small input, blind to what they emit.
+    n_tasks = task_count(sides)
+
+    def dealt(rows: DataFrame, side: int) -> DataFrame:
+        def cell(other: Column) -> Column:
+            blocks = {side: F.pmod(F.xxhash64(by[side]), F.col("_grid")[side]), 1 - side: other}
+            return F.concat_ws("/", blocks[0], blocks[1], key)
+
+        cells = F.transform(F.sequence(F.lit(0), F.col("_grid")[1 - side] - 1), cell)
+        placed = spread_join(rows, grids, [key], by=by[side]).withColumn("_cell", F.explode(cells))
+        return placed.drop("_grid").repartition(n_tasks, "_cell")
+
+    return dealt(left, 0).join(dealt(right, 1).drop(key), "_cell").drop("_cell")
+
+
 def rows_in_groups(rows: DataFrame, groups: DataFrame, *, by: str) -> DataFrame:
     """The rows that agree with some row of ``groups`` in all of its columns."""
     return spread_join(rows, groups, groups.columns, "left_semi", by=by).select(rows.columns)

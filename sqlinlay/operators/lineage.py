@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import on_all_cores, with_fields
-from sqlinlay.distributed.skew import spread_join, with_group_values
+from sqlinlay.distributed.skew import pair_join
 from sqlinlay.functions import sql_text
 from sqlinlay.functions.text import occurrences
+from sqlinlay.sources.scratch import materialize
 
 # 2^14 registers: at most 8 KiB per sketch, with a standard error below 1%.
 SKETCH_PRECISION = 14
@@ -27,16 +28,14 @@ def source_impact(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """
     usage = source_tables(catalog).groupBy("source", "report").agg(F.count("*").alias("n_queries"))
     served = requests.groupBy("report", "db_name").agg(F.count("*").alias("n_targets"))
-    first_database = F.min("db_name")
-    served = with_group_values(served, ["report"], by="db_name", first_database=first_database)
-    # The join repeats a report's usage for each of its databases; one of those rows counts it.
-    counts_usage = F.col("db_name").eqNullSafe(F.col("first_database"))
+    usage, served = materialize(usage), materialize(served)
+    deployed = pair_join(usage.drop("n_queries"), served, "report", by=("source", "db_name"))
     return (
-        spread_join(usage, served, ["report"], "left", by="source")
+        usage.unionByName(deployed, allowMissingColumns=True)
         .groupBy("source")
         .agg(
-            F.sum(F.when(counts_usage, F.col("n_queries"))).alias("n_queries"),
-            F.count_if(counts_usage).alias("n_reports"),
+            F.sum("n_queries").alias("n_queries"),
+            F.count("n_queries").alias("n_reports"),
             F.zeroifnull(F.sum("n_targets")).alias("n_targets"),
             F.count_distinct("db_name").alias("n_databases"),
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import on_all_cores, with_fields
 from sqlinlay.distributed.graphs import connected_components
-from sqlinlay.distributed.similarity import similar_groups, similar_pairs
+from sqlinlay.distributed.similarity import likely_similar_pairs, similar_groups
 from sqlinlay.distributed.skew import with_group_values
 from sqlinlay.functions import paths, sql_text
 from sqlinlay.functions.text import record, stripped_lines
@@ -65,11 +65,11 @@ def report_families(catalog: DataFrame) -> DataFrame:
 
 
 def near_duplicate_queries(catalog: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
-    """All pairs of canonical forms whose three-token shingles mostly agree."""
+    """Pairs of canonical forms whose three-token shingles mostly agree; under 1% are missed."""
     forms = _shingled_forms(catalog)
     md5s = forms.select("id", "canon_md5")
     return (
-        similar_pairs(forms, threshold)
+        likely_similar_pairs(forms, threshold)
         .join(md5s.toDF("id_a", "a"), "id_a")
         .join(md5s.toDF("id_b", "b"), "id_b")
         .select(F.least("a", "b").alias("md5_a"), F.greatest("a", "b").alias("md5_b"), "similarity")

@@ -3,13 +3,13 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import with_fields
-from sqlinlay.distributed.skew import last_per_key, spread_join
+from sqlinlay.distributed.skew import last_per_key, pair_join, spread_join
 from sqlinlay.functions import declarations, paths
-from sqlinlay.functions.text import is_blank, record
+from sqlinlay.functions.text import is_blank, let, record
 from sqlinlay.operators.parameters import is_parameter_file, parameter_files
 
 DEPLOYMENT = ("report", "env", "db_name")
@@ -61,18 +61,28 @@ def target_statuses(screened: DataFrame, active: DataFrame) -> DataFrame:
     )
 
 
+def with_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each row, which has a ``path`` and a ``report``, once per request for that report."""
+    return pair_join(rows, requests, "report", by=("path", "target_id"))
+
+
 def retarget_parameters(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Each request's version of each parameter file of its report."""
-    status = (
-        F.when(F.col("new_text").isNull(), "missing_parameter")
-        .when(F.col("new_text") == F.col("text"), "unchanged")
-        .otherwise("retargeted")
-    )
     return _retargeted(parameter_files(files), requests).select(
-        "target_id", "path", *DEPLOYMENT, status.alias("status"), "new_text"
+        "target_id", "path", *DEPLOYMENT, _status(), "new_text"
     )
 
 
+def set_connection(files: DataFrame, url: str, db_name: str) -> DataFrame:
+    """``(path, report, status, new_text)`` for each parameter file, pointed at one database."""
+    filled = let(
+        declarations.connection_template("text"),
+        lambda template: declarations.fill_connection(template, F.lit(url), F.lit(db_name)),
+    )
+    retargeted = with_fields(parameter_files(files), record(new_text=filled))
+    return retargeted.select("path", "report", _status(), "new_text")
+
+
 def tenant_copies(requests: DataFrame, files: DataFrame, updated: DataFrame) -> DataFrame:
     """Each request's synced model files and parameter files, as they are in its copy of the report.
 
@@ -101,7 +111,7 @@ def tenant_copies(requests: DataFrame, files: DataFrame, updated: DataFrame) ->
     )
     tables = synced.filter(~F.col("path").endswith(paths.PARAMETER_FILE_SUFFIX))
     return retargeted.union(
-        spread_join(tables, requests, ["report"], by="path").select(
+        with_requests(tables, requests).select(
             "target_id", "path", "env", "db_name", F.lit("sql"), "synced", F.lit(False)
         )
     )
@@ -147,5 +157,13 @@ def _retargeted(settings: DataFrame, requests: DataFrame) -> DataFrame:
     """Pair parameter files with their report's requests, parsing each file only once."""
     templates = with_fields(settings, record(template=declarations.connection_template("text")))
     filled = declarations.fill_connection(F.col("template"), F.col("url"), F.col("db_name"))
-    pairs = spread_join(templates, requests, ["report"], by="path")
-    return with_fields(pairs, record(new_text=filled))
+    return with_fields(with_requests(templates, requests), record(new_text=filled))
+
+
+def _status() -> Column:
+    return (
+        F.when(F.col("new_text").isNull(), "missing_parameter")
+        .when(F.col("new_text") == F.col("text"), "unchanged")
+        .otherwise("retargeted")
+        .alias("status")
+    )

@@ -173,6 +173,8 @@ def test_similarity_joins_miss_nothing(spark, monkeypatch, threshold, block_size
     rows = [(n, list(tokens)) for n, tokens in sets.items()]
     frame = spark.createDataFrame(rows, "id int, tokens array<long>")
     assert_rows(similarity.similar_pairs(frame, threshold), pairs)
+    likely = set(map(tuple, similarity.likely_similar_pairs(frame, threshold).collect()))
+    assert likely <= set(pairs) and len(likely) >= 0.95 * len(pairs)
 
     groups = components(sets, [pair[:2] for pair in pairs])
     labels = [(node, min(group)) for node, group in groups.items() if node != min(group)]
