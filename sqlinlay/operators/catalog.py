@@ -86,15 +86,17 @@ def name_conflicts(catalog: DataFrame) -> DataFrame:
     """
     in_order = F.sort_array(F.transform(F.collect_set("path"), paths.components))
     listing = F.array_join(F.transform(in_order, lambda parts: F.array_join(parts, "/")), "\n")
+    named = materialize(catalog.select("report_dir", "query_file", "report", "root", "path"))
+    contested = contested_names(named).drop("report")
     return (
-        catalog.groupBy("report_dir", "query_file")
+        rows_in_groups(named, contested, by="path")
+        .groupBy("report_dir", "query_file")
         .agg(
             F.count("*").alias("n_queries"),
             F.size(F.collect_set("path")).cast("long").alias("n_files"),
             F.size(F.collect_set("root")).cast("long").alias("n_roots"),
             listing.alias("paths"),
         )
-        .filter(F.col("n_queries") > 1)
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sqlinlay.distributed.evaluation import on_all_cores
 from sqlinlay.distributed.skew import spread_join
 from sqlinlay.functions import formula, names, paths, sql_text
-from sqlinlay.functions.text import let, record
+from sqlinlay.functions.text import digest, let, record
 from sqlinlay.operators import layout
 from sqlinlay.operators.calls import files_with_calls
 from sqlinlay.sources.scratch import materialize
@@ -45,24 +45,47 @@ def model_aliases(files: DataFrame) -> DataFrame:
     return files_with_calls(files).select("path", aliases.alias("alias"))
 
 
-def model_index(files: DataFrame, model_dirs: DataFrame) -> DataFrame:
-    """One row per ``report_dir`` and ``handle``, describing the files beneath that answer to it.
+def handles() -> Column:
+    """What a query file looks a model file up by: its own name, and then that name's key."""
+    return F.array("query_file", names.query_key("query_file"))
 
-    ``path`` is the first of them, and ``model`` that file's number of calls with SQL and the
-    digest of its first. ``n_files`` leaves a file out of its name's count where the name's key is
-    among its aliases too, so a query's two counts add up to its distinct candidates.
+
+def describe_models(files: DataFrame) -> DataFrame:
+    """``(path, name, aliases, n_calls, call_idx, model_canon)`` for each model file with a call.
+
+    ``n_calls`` counts its calls with SQL, and the last two columns are about the first of them.
     """
-    model = let(
+    first_call = let(
         formula.calls_with_sql("text"),
         lambda calls: record(
-            n_calls=F.size(calls), form=sql_text.form_digest(F.get(calls, 0).sql_text)
+            n_calls=F.size(calls),
+            call_idx=F.get(calls, 0).call_idx,
+            model_canon=sql_text.canonical(F.get(calls, 0).sql_text),
         ),
     )
-    described = files_with_calls(files).select(
+    return files_with_calls(files).select(
         "path",
         names.query_file_name("path").alias("name"),
         names.aliases("path", "text").alias("aliases"),
-        model.alias("model"),
+        F.inline(F.array(first_call)),
+    )
+
+
+def model_index(
+    files: DataFrame, model_dirs: DataFrame, models: DataFrame | None = None
+) -> DataFrame:
+    """One row per ``report_dir`` and ``handle``, describing the files beneath that answer to it.
+
+    ``path`` is the first of them, and ``model`` that file's number of calls with SQL and the
+    digest of its first. ``n_files`` leaves a file out of its name's count where the name's key is
+    among its aliases too, so a query's two counts add up to its distinct candidates. ``models``
+    spares parsing ``files`` where :func:`describe_models` has already been written.
+    """
+    described = (describe_models(files) if models is None else models).select(
+        "path",
+        "name",
+        "aliases",
+        record(n_calls="n_calls", form=digest("model_canon")).alias("model"),
     )
     counted_as_alias = (F.col("handle") == F.col("name")) & F.array_contains(
         "aliases", names.query_key("name")
@@ -84,30 +107,24 @@ def with_match(queries: DataFrame, index: DataFrame) -> DataFrame:
     """Add ``path``, ``model``, ``match_kind`` and ``n_candidates`` from a :func:`model_index`.
 
     An exact name beats an alias. ``path`` is null for a file that is unmatched or not syncable.
+    ``queries`` is shuffled with all its columns, and so should carry no text.
     """
-    matched = queries
-    for kind, handle in ("name", F.col("query_file")), ("alias", names.query_key("query_file")):
-        entries = index.withColumnsRenamed({c: f"{kind}_{c}" for c in ("path", "model", "n_files")})
-        matched = spread_join(
-            matched.withColumn("handle", handle),
-            entries,
-            ["report_dir", "handle"],
-            "left",
-            by="query_path",
-            ways=2,
-        )
-    return matched.select(
-        *queries.columns,
-        F.when(is_direct(), F.coalesce("name_path", "alias_path")).alias("path"),
-        F.when(is_direct(), F.coalesce("name_model", "alias_model")).alias("model"),
-        F.when(F.col("name_path").isNotNull(), "name").otherwise("alias").alias("match_kind"),
-        (F.zeroifnull("name_n_files") + F.zeroifnull("alias_n_files")).alias("n_candidates"),
+    probes = queries.select("*", F.posexplode(handles()).alias("choice", "handle"))
+    found = spread_join(probes, index, ["report_dir", "handle"], "left", by="query_path", ways=2)
+    hit = F.when(F.col("path").isNotNull() & is_direct(), F.struct("choice", "path", "model"))
+    matched = found.groupBy(queries.columns).agg(
+        F.min(hit).alias("best"), F.zeroifnull(F.sum("n_files")).alias("n_candidates")
     )
+    kind = F.when(F.col("best.choice") == 0, "name").otherwise("alias").alias("match_kind")
+    return matched.select(*queries.columns, "best.path", "best.model", kind, "n_candidates")
 
 
-def match_queries(queries: DataFrame, files: DataFrame) -> DataFrame:
+def match_queries(
+    queries: DataFrame, files: DataFrame, models: DataFrame | None = None
+) -> DataFrame:
     """The model file of each syncable query file that has one."""
-    matched = with_match(queries, model_index(files, layout.model_dirs(files)))
+    located = queries.select("query_path", "report_dir", "query_file")
+    matched = with_match(located, model_index(files, layout.model_dirs(files), models))
     return matched.filter(F.col("path").isNotNull()).select(
         "query_path", "path", "match_kind", "n_candidates"
     )
@@ -130,7 +147,7 @@ def link_to_index(queries: DataFrame, index: DataFrame, model_dirs: DataFrame) -
         "report",
         "report_dir",
         "query_file",
-        sql_text.form_digest("sql_text").alias("query_form"),
+        F.inline(F.array(record(query_form=sql_text.form_digest("sql_text")))),
     )
     matched = with_match(with_has_model(digested, model_dirs, by="query_path"), index)
     readable = F.col("query_form").isNotNull()

@@ -13,7 +13,7 @@ from sqlinlay.functions import formula, paths, sql_text
 from sqlinlay.functions.text import record
 from sqlinlay.operators.calls import files_with_calls
 from sqlinlay.operators.layout import model_files
-from sqlinlay.operators.matching import link_queries
+from sqlinlay.operators.matching import describe_models, link_queries, match_queries
 from sqlinlay.sources.scratch import materialize
 
 OUTCOME_COLUMNS = ("query_path", "report", "report_dir", "path", "status", "new_text")
@@ -88,25 +88,30 @@ def drifted_links(links: DataFrame) -> DataFrame:
 def with_texts(links: DataFrame, queries: DataFrame, files: DataFrame) -> DataFrame:
     """Add the query's ``sql_text``, the model's ``text`` and its only ``call`` to some links.
 
-    The links are written first, so that Spark knows their true size. When they are few, as after
-    an ordinary day's edits, both tables of text are filtered as they are read and not shuffled.
+    Each text moves once at most. The edited SQL is written first, so that Spark knows its true
+    size. When there is little, as after an ordinary day's edits, the model texts do not move at
+    all.
     """
-    links = materialize(links)
-    models = files_with_calls(files).select("path", "text").join(links, "path")
-    edited = queries.select("query_path", "sql_text").join(links, "query_path", "left_semi")
-    return with_fields(models, record(call=formula.only_call("text"))).join(edited, "query_path")
+    edited = materialize(links.join(queries.select("query_path", "sql_text"), "query_path"))
+    models = files_with_calls(files).select("path", "text").join(edited, "path")
+    return with_fields(models, record(call=formula.only_call("text")))
 
 
 def detect_drift(queries: DataFrame, files: DataFrame) -> DataFrame:
-    """The canonical SQL on both sides of each comparable link, and whether it differs."""
-    pairs = with_texts(comparable_links(link_queries(queries, files)), queries, files)
-    return pairs.select(
-        "query_path",
-        "path",
-        "call.call_idx",
-        sql_text.canonical("call.sql_text").alias("model_canon"),
-        sql_text.canonical("sql_text").alias("query_canon"),
-        (F.col("query_form") != F.col("model_form")).alias("drifted"),
+    """The canonical SQL on both sides of each comparable link, and whether it differs.
+
+    Nearly every link needs its texts here, so each side is reduced once and no digest is used.
+    """
+    models = materialize(describe_models(files))
+    readable = queries.dropna(subset="sql_text")
+    query_canon = record(query_canon=sql_text.canonical("sql_text"))
+    edited = with_fields(on_all_cores(readable), query_canon).select("query_path", "query_canon")
+    return (
+        match_queries(readable, files, models)
+        .join(models.filter(F.col("n_calls") == 1), "path")
+        .join(edited, "query_path")
+        .select("query_path", "path", "call_idx", "model_canon", "query_canon")
+        .withColumn("drifted", F.col("query_canon") != F.col("model_canon"))
     )
 
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sqlinlay.functions.formula import CALL_NAME
 from sqlinlay.operators import calls, catalog, formatting, layout, matching, runs, sync
@@ -14,17 +15,29 @@ OPERATORS = {
     "catalog": lambda t: catalog.extract_catalog(t.files),
     "format": lambda t: formatting.format_queries(t.queries),
     "match": lambda t: matching.match_queries(t.queries, t.files),
+    "drift": lambda t: sync.detect_drift(t.queries, t.files),
     "sync": lambda t: sync.updates(sync.sync_queries(t.queries, t.files)),
     "blame": lambda t: runs.blame_failed_refreshes(t.runs, t.revisions),
 }
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_core_work_stays_in_the_jvm_joins_by_equality_and_parses_once(spark, tables, name):
+def test_core_work_stays_in_the_jvm_joins_by_equality_and_parses_once(
+    spark, tables, monkeypatch, name
+):
+    steps, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *args):
+        steps.append(plan_of(writer._df))
+        write(writer, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(OPERATORS[name](tables))
-    assert not re.search("Python|InArrow|Cartesian|Broadcast|SinglePartition", plan)
-    assert plan.count(re.escape(CALL_NAME) + "(?=(") <= 1
+        steps.append(plan_of(OPERATORS[name](tables)))
+    assert not re.search("Python|InArrow|Cartesian|Broadcast|SinglePartition", "".join(steps))
+    # Sync reads the few models that it patches a second time.
+    n_parses = [plan.count(re.escape(CALL_NAME) + "(?=([^(]") for plan in steps]
+    assert max(n_parses) <= 1 and sum(n_parses) <= 1 + (name == "sync")
 
 
 def test_the_layout_is_found_without_reading_any_text(tables):
