@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from sqlinlay.distributed.skew import rows_in_groups
+from sqlinlay.distributed.lookup import Keys
 from sqlinlay.operators import revisions
 from sqlinlay.plans.incremental import keep_once
 from sqlinlay.sources.store import Store, Version
@@ -21,7 +21,7 @@ def merge_history(batch: DataFrame, store: Store) -> Version:
         log = keep_once(draft, "revisions", batch, "revision_id")
         touched = log.select("query_path").distinct()
         if not is_first:
-            log = rows_in_groups(draft.read("revisions"), touched, by="revision_id")
+            log = draft.read("revisions", Keys(touched, "query_path"))
         draft.replace_groups("history", revisions.query_history(log), touched)
     return draft
 

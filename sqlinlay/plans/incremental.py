@@ -1,10 +1,14 @@
-"""Ways to fold a batch into a stored table such that repeats and arrival order do not matter."""
+"""Ways to fold a batch into a stored table such that repeats and arrival order do not matter.
+
+Only the stored rows with the batch's own keys are joined, so a batch shuffles what it touches.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sqlinlay.distributed.lookup import Keys
 from sqlinlay.distributed.skew import last_per_key
 from sqlinlay.sources.store import Draft
 
@@ -15,7 +19,7 @@ def keep_latest(
     """Keep each key's last row by ``order`` in the table, and return the rows that took over."""
     latest = last_per_key(batch, key, order)
     if draft.has(name):
-        stored = draft.read(name).select(*key, F.struct(*order).alias("_stored"))
+        stored = draft.read(name, Keys(batch, *key)).select(*key, F.struct(*order).alias("_stored"))
         is_later = F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))
         latest = latest.join(stored, list(key), "left").filter(is_later).select(batch.columns)
     return draft.upsert(name, latest, key)
@@ -25,7 +29,7 @@ def keep_once(draft: Draft, name: str, batch: DataFrame, key: str) -> DataFrame:
     """Append the rows whose ``key`` the table does not have yet, and return them."""
     unseen = batch.dropDuplicates([key])
     if draft.has(name):
-        stored = draft.read(name).select(key).filter(F.col(key) >= least(batch, key))
+        stored = draft.read(name, Keys(batch, key)).select(key)
         unseen = unseen.join(stored, key, "left_anti").select(batch.columns)
     return draft.append(name, unseen)
 

@@ -32,6 +32,10 @@ class Folder:
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._child(name))
 
+    def claim(self, name: str) -> bool:
+        """Create an empty file, and tell whether it was not there yet."""
+        return self._fs.createNewFile(self._child(name))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

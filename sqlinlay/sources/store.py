@@ -3,7 +3,7 @@
 Every commit writes a new folder ``v000001``, ``v000002``, ... and finishes with a manifest that
 says where each output now lies. A version without a manifest was interrupted and is ignored.
 Nothing is overwritten or deleted, so readers see the old state or the new one and a stopped job
-is simply run again. A store has one writer at a time.
+is simply run again. Of two commits that overlap, the one that finishes second fails.
 
 A table that is written whole is a plain Parquet folder. An update writes only the rows that
 changed, as a further layer, and reading leaves out the rows that a later layer has replaced.
@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sqlinlay.distributed.lookup import Keys
 from sqlinlay.session import run_concurrently
 from sqlinlay.sources import tree
 from sqlinlay.sources.scratch import scratch_path, scratch_scope
 from sqlinlay.sources.storage import Folder, literal_path
 
 MANIFEST = "_manifest.json"
+_CLAIM = "_started"
 
 # This many layers of one generation are merged into one of the next. A table then has
 # logarithmically many layers, and each row is rewritten logarithmically often.
@@ -35,6 +37,21 @@ LAYERS_PER_MERGE = 8
 _CHANGE, _REPLACE, _DELETE = "_change", "replace", "delete"
 
 
+class ConcurrentCommitError(RuntimeError):
+    """Another commit finished while this one was being written, so this one was not applied."""
+
+
+class UnwrittenFilesError(OSError):
+    """The storage cannot hold some files of an export, so nothing was committed.
+
+    ``quarantine`` is a Parquet folder with the ``tree``, ``path`` and ``error`` of each.
+    """
+
+    def __init__(self, n_files: int, example: str, quarantine: str):
+        super().__init__(f"{n_files} file(s) could not be written ({example}); see {quarantine}")
+        self.quarantine = quarantine
+
+
 class Version:
     """The outputs of a store at one moment."""
 
@@ -52,9 +69,9 @@ class Version:
         """Whether there is a table of that name."""
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows."""
-        return _data(self._visible(name, self._tables[name]["layers"]))
+    def read(self, name: str, only: Keys | None = None) -> DataFrame:
+        """The table's current rows, or ``only`` those with some keys, without moving the rest."""
+        return _data(self._visible(name, self._tables[name]["layers"], only))
 
     def layers(self, name: str) -> list[str]:
         """The Parquet folders of a table, oldest first."""
@@ -64,15 +81,20 @@ class Version:
         """The folder that holds an exported tree."""
         return f"{self._location}/{self._trees[name]}"
 
-    def _visible(self, name: str, layers: list[dict]) -> DataFrame:
+    def _visible(self, name: str, layers: list[dict], only: Keys | None = None) -> DataFrame:
         """The rows of consecutive layers that no later one among them has replaced or deleted."""
         table = self._tables[name]
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]).add(_CHANGE, "string"))
         folders = (literal_path(f"{self._location}/{layer['path']}") for layer in layers)
         parts = [reader.parquet(f).withColumn("_layer", F.lit(n)) for n, f in enumerate(folders)]
         rows = reduce(DataFrame.union, parts)
+        if only is not None:
+            rows = only.select_from(rows)
         if len(parts) > 1 and table["key"]:
             changes = reduce(DataFrame.union, parts[1:]).filter(F.col(_CHANGE).isNotNull())
+            if only is not None:
+                is_by_key = set(only.columns) <= set(table["key"])
+                changes = (only if is_by_key else Keys(rows, *table["key"])).select_from(changes)
             outdated = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in table["key"]]
             outdated.append(F.col("old._layer") < F.col("new._layer"))
             rows = rows.alias("old").join(changes.alias("new"), outdated, "left_anti")
@@ -89,6 +111,7 @@ class Draft(Version):
         super().__init__(spark, location, tables, trees)
         self._name = name
         self._attached: dict[str, DataFrame] = {}
+        self._exported: list[str] = []
         self._n_writes: Counter[str] = Counter()
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
@@ -126,8 +149,10 @@ class Draft(Version):
     def export(self, name: str, files: DataFrame, copy_from: str | None = None) -> None:
         """Attach a folder tree, given as rows that start with a path and a content.
 
-        The receipts of :func:`tree.write_files` become the table ``<name>_export``.
+        The receipts of :func:`tree.write_files` become the table ``<name>_export``. If any file
+        cannot be written, the commit fails with :class:`UnwrittenFilesError`.
         """
+        self._exported.append(name)
         files = files.toDF("path", "content", *files.columns[2:])
         self._attached[f"{name}_export"] = tree.write_files(files, self.new_tree(name), copy_from)
 
@@ -139,8 +164,20 @@ class Draft(Version):
     def finish(self) -> str:
         """Write what was attached, and return the manifest."""
         run_concurrently(self.spark, lambda table: self.write(*table), self._attached.items())
+        if self._exported:
+            self._check_receipts()
         return json.dumps({"tables": self._tables, "trees": self._trees})
 
+    def _check_receipts(self) -> None:
+        receipts = (
+            self.read(f"{name}_export").select(F.lit(name).alias("tree"), "path", "error")
+            for name in self._exported
+        )
+        failures = reduce(DataFrame.union, receipts).dropna(subset="error")
+        if n_failures := failures.count():
+            example = self.write("unwritten_files", failures).first().error
+            raise UnwrittenFilesError(n_failures, example, *self.layers("unwritten_files"))
+
     def _add_layer(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
         schema = rows.drop(_CHANGE).schema
         table = self._tables.get(name, {"schema": schema.jsonValue(), "key": [], "layers": []})
@@ -148,7 +185,7 @@ class Draft(Version):
             raise ValueError(f"table {name} already exists with other columns")
         if key and table["key"] not in ([], key):
             raise ValueError(f"table {name} is updated by {table['key']}, not by {key}")
-        layer = self._write_layer(name, rows, generation=0)
+        layer = self._write_layer(name, rows, key, generation=0)
         layers = [*table["layers"], layer]
         self._tables[name] = table | {"key": table["key"] or key, "layers": layers}
         self._merge_layers(name)
@@ -156,15 +193,17 @@ class Draft(Version):
 
     def _merge_layers(self, name: str) -> None:
         """Merge the newest layers while enough are alike. The first, usually the largest, stays."""
-        layers = self._tables[name]["layers"]
+        layers, key = self._tables[name]["layers"], self._tables[name]["key"]
         while len(layers) > LAYERS_PER_MERGE:
             newest, generation = layers[-LAYERS_PER_MERGE:], layers[-1]["generation"]
             if newest[0]["generation"] != generation:
                 return
-            merged = self._write_layer(name, self._visible(name, newest), generation + 1)
+            merged = self._write_layer(name, self._visible(name, newest), key, generation + 1)
             layers[-LAYERS_PER_MERGE:] = [merged]
 
-    def _write_layer(self, name: str, rows: DataFrame, generation: int) -> dict:
+    def _write_layer(self, name: str, rows: DataFrame, key: list[str], generation: int) -> dict:
+        """Rows lie in the order of their key, so that a read of some keys skips most pages."""
+        rows = rows.sortWithinPartitions(key) if key else rows
         self._n_writes[name] += 1
         path = f"{self._name}/{name}.{self._n_writes[name]}.parquet"
         rows.write.parquet(f"{self._location}/{path}")
@@ -188,7 +227,7 @@ class Store:
 
     def latest(self) -> Version:
         """The last committed version, which is empty for a new store."""
-        return Version(self.spark, self.location, **self._last_manifest())
+        return Version(self.spark, self.location, **self._manifest(self._last_committed()))
 
     @contextmanager
     def commit(self) -> Iterator[Draft]:
@@ -197,23 +236,30 @@ class Store:
         Scratch tables made inside the block are removed when it ends.
         """
         name = _version_name(self._last_number() + 1)
-        self._folder.make(name)
-        draft = Draft(self.spark, self.location, name, **self._last_manifest())
+        if not self._folder.claim(f"{name}/{_CLAIM}"):
+            raise ConcurrentCommitError(f"another job has just started {self.location}/{name}")
+        base = self._last_committed()
+        draft = Draft(self.spark, self.location, name, **self._manifest(base))
         with scratch_scope(self.spark):
             yield draft
-            self._folder.write_text(f"{name}/{MANIFEST}", draft.finish())
+            manifest = draft.finish()
+            if self._last_committed() != base:
+                raise ConcurrentCommitError(f"{self.location} changed while {name} was written")
+            self._folder.write_text(f"{name}/{MANIFEST}", manifest)
 
     def _last_number(self) -> int:
         while self._folder.has(_version_name(self._last_seen + 1)):
             self._last_seen += 1
         return self._last_seen
 
-    def _last_manifest(self) -> dict:
-        for number in range(self._last_number(), 0, -1):
-            manifest = f"{_version_name(number)}/{MANIFEST}"
-            if self._folder.has(manifest):
-                return json.loads(self._folder.read_text(manifest))
-        return {"tables": {}, "trees": {}}
+    def _last_committed(self) -> str | None:
+        names = map(_version_name, range(self._last_number(), 0, -1))
+        return next((name for name in names if self._folder.has(f"{name}/{MANIFEST}")), None)
+
+    def _manifest(self, version: str | None) -> dict:
+        if version is None:
+            return {"tables": {}, "trees": {}}
+        return json.loads(self._folder.read_text(f"{version}/{MANIFEST}"))
 
 
 def _version_name(number: int) -> str:

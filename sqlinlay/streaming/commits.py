@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlinlay.distributed.skew import rows_in_groups, spread_join
+from sqlinlay.distributed.lookup import Keys
+from sqlinlay.distributed.skew import spread_join
 from sqlinlay.operators import formatting, layout, matching, revisions, runs, sync
 from sqlinlay.operators.revisions import REVISION_ORDER
 from sqlinlay.operators.uploads import with_query_location
@@ -38,22 +39,27 @@ def sync_edits(feed: DataFrame, queries: DataFrame, files: DataFrame, store: Sto
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         deciding = keep_latest(draft, "last_revisions", batch, ["query_path"], REVISION_ORDER)
-        current = revisions.apply_revisions(queries, draft.read("last_revisions"))
-        revised = deciding.select("query_path")
         if draft.has("links"):
             links, contested = _relink(draft, deciding)
+            linked = Keys(links, "query_path")
+            last = materialize(draft.read("last_revisions", linked))
+            current = revisions.apply_revisions(linked.select_from(queries), last)
+            models = contested.select_from(files)
         else:
+            last, models = deciding, files
+            current = revisions.apply_revisions(queries, last)
             model_dirs = draft.write("model_dirs", layout.model_dirs(files))
-            index = draft.write("model_index", matching.model_index(files, model_dirs))
-            links = draft.write("links", matching.link_to_index(current, index, model_dirs))
-            contested = links.select("path").dropna().distinct()
+            index = matching.model_index(files, model_dirs).sortWithinPartitions("report_dir")
+            links = matching.link_to_index(current, draft.write("model_index", index), model_dirs)
+            links = draft.upsert("links", links, ["query_path"])
+            contested = Keys(links.dropna(subset="path"), "path")
 
-        outcomes = sync.sync_links(links, current, files).join(
-            draft.read("last_revisions").select("query_path", "revision_id"), "query_path", "left"
+        outcomes = sync.sync_links(links, current, models).join(
+            last.select("query_path", "revision_id"), "query_path", "left"
         )
-        synced = revised.union(links.select("query_path")).distinct()
+        synced = deciding.select("query_path").union(links.select("query_path")).distinct()
         outcomes = draft.replace_groups("outcomes", outcomes, synced)
-        draft.replace_groups("patched_models", sync.updates(outcomes), contested)
+        draft.replace_groups("patched_models", sync.updates(outcomes), contested.rows)
 
     return StreamJob(feed, store, apply)
 
@@ -72,12 +78,12 @@ def edit_sessions(feed: DataFrame, store: Store) -> StreamJob:
             draft.write("sessions", revisions.edit_sessions(added))
             return
         in_reach = F.col("last_at") >= least(added, F.col("committed_at") - revisions.SESSION_GAP)
-        touched = added.select(keys).distinct()
-        reopened = rows_in_groups(draft.read("sessions").filter(in_reach), touched, by="first_at")
-        reopened = reopened.select(*keys, "first_at")
+        touched = Keys(added, *keys)
+        reopened = draft.read("sessions", touched).filter(in_reach).select(*keys, "first_at")
         openings = reopened.union(added.select(*keys, "committed_at"))
         starts = materialize(openings.groupBy(keys).agg(F.min("first_at").alias("start")))
-        recent = draft.read("commits").filter(F.col("committed_at") >= least(starts, "start"))
+        is_recent = F.col("committed_at") >= least(starts, "start")
+        recent = draft.read("commits", touched).filter(is_recent)
         commits = spread_join(recent, starts, keys, by="revision_id")
         rebuilt = revisions.edit_sessions(commits.filter("committed_at >= start"))
         draft.replace_groups("sessions", rebuilt, reopened)
@@ -100,31 +106,28 @@ def edit_validation(revision_feed: DataFrame, run_feed: DataFrame, store: Store)
     def apply(draft: Draft, batch: DataFrame) -> None:
         new_edits = keep_once(draft, "edits", batch.select(edits.columns).dropna(), "revision_id")
         new_checks = keep_once(draft, "checks", batch.select(checks.columns).dropna(), "run_id")
-        touched = new_edits.select("query_path").union(new_checks.select("query_path")).distinct()
+        touched = Keys(new_edits.unionByName(new_checks, allowMissingColumns=True), "query_path")
         since = least(batch, F.coalesce("committed_at", "started_at") - runs.CHECK_WITHIN)
-        recent_edits = draft.read("edits").filter(F.col("committed_at") >= since)
-        recent_checks = draft.read("checks").filter(F.col("started_at") >= since)
         verdicts = runs.validate_edits(
-            rows_in_groups(recent_edits, touched, by="revision_id"),
-            rows_in_groups(recent_checks, touched, by="run_id"),
+            draft.read("edits", touched).filter(F.col("committed_at") >= since),
+            draft.read("checks", touched).filter(F.col("started_at") >= since),
         )
         draft.upsert("verdicts", verdicts, ["revision_id"])
 
     return StreamJob(edits.unionByName(checks, allowMissingColumns=True), store, apply)
 
 
-def _relink(draft: Draft, deciding: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _relink(draft: Draft, deciding: DataFrame) -> tuple[DataFrame, Keys]:
     """Update ``links`` for revised files; return those to sync again, and their model files."""
-    revised = deciding.select("query_path")
+    revised = Keys(deciding, "query_path")
     saved = with_query_location(deciding.filter(~F.col("is_delete")))
-    stored = draft.read("links")
-    fresh = draft.replace_groups(
-        "links",
-        matching.link_to_index(saved, draft.read("model_index"), draft.read("model_dirs")),
-        revised,
+    handles = Keys(
+        saved.withColumn("handle", F.explode(matching.handles())), "report_dir", "handle"
     )
-    outdated = stored.join(revised, "query_path", "left_semi")
-    contested = materialize(fresh.unionByName(outdated).select("path").dropna().distinct())
-    untouched = stored.join(revised, "query_path", "left_anti")
-    rivals = rows_in_groups(untouched, contested, by="query_path")
-    return materialize(fresh.unionByName(rivals)), contested
+    model_dirs = draft.read("model_dirs", Keys(saved, "report_dir"))
+    outdated = draft.read("links", revised)
+    fresh = matching.link_to_index(saved, draft.read("model_index", handles), model_dirs)
+    fresh = draft.replace_groups("links", fresh, revised.rows)
+    contested = Keys(fresh.unionByName(outdated).dropna(subset="path"), "path")
+    unmatched = fresh.filter(F.col("path").isNull())
+    return materialize(unmatched.unionByName(draft.read("links", contested))), contested

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlinlay.distributed.skew import rows_in_groups
+from sqlinlay.distributed.lookup import Keys
 from sqlinlay.functions import paths
 from sqlinlay.operators import catalog, events, layout, uploads
 from sqlinlay.operators.calls import extract_calls, malformed_calls
@@ -31,17 +31,16 @@ def upload_catalog(uploaded: DataFrame, store: Store) -> StreamJob:
 
         affected = []
         if draft.has("reads"):
-            earlier = draft.read("reads")
-            rerooted = new_roots.select(paths.report_of("root").alias("report")).distinct()
-            affected += [rows_in_groups(earlier, rerooted, by="path")]
-            affected += [earlier.join(arrived, "path", "left_semi")]
+            rerooted = Keys(new_roots.withColumn("report", paths.report_of("root")), "report")
+            affected += [draft.read("reads", rerooted), draft.read("reads", Keys(arrived, "path"))]
         reads = catalog.fingerprinted_reads(calls).withColumn("report", paths.report_of("path"))
         affected += [draft.replace_groups("reads", reads, arrived)]
 
-        texts = reduce(DataFrame.unionByName, affected).select("report", "fingerprint").distinct()
-        rivals = materialize(rows_in_groups(draft.read("reads"), texts, by="path"))
-        rooted = layout.with_root(rivals, draft.read("roots")).dropna(subset="root")
-        draft.replace_groups("catalog", catalog.deduplicate(rooted), texts)
+        texts = Keys(reduce(DataFrame.unionByName, affected), "report", "fingerprint")
+        rivals = materialize(draft.read("reads", texts))
+        above = Keys(rivals.withColumn("root", F.explode(paths.ancestors("path"))), "root")
+        rooted = layout.with_root(rivals, draft.read("roots", above)).dropna(subset="root")
+        draft.replace_groups("catalog", catalog.deduplicate(rooted), texts.rows)
         draft.replace_groups("malformed_calls", malformed_calls(calls), arrived)
         draft.upsert("failed_transfers", uploads.failed_transfers(batch), ["path"])
 
@@ -70,9 +69,9 @@ def model_sql_changes(feed: DataFrame, files: DataFrame, store: Store) -> Stream
         if not draft.has("stored_states"):
             draft.write("stored_states", events.stored_sql_states(files))
         added = keep_once(draft, "states", events.sql_states(batch), "event_id")
-        stored = draft.read("stored_states")
-        known = draft.read("states").unionByName(stored, allowMissingColumns=True)
-        touched = rows_in_groups(known, added.select("path").distinct(), by="event_id")
+        saved = Keys(added, "path")
+        stored = draft.read("stored_states", saved)
+        touched = draft.read("states", saved).unionByName(stored, allowMissingColumns=True)
         is_recent = F.coalesce(F.col("event_at") >= least(added, "event_at"), F.lit(False))
         touched = materialize(touched.withColumn("recent", is_recent))
         recent = touched.filter("recent")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from sqlinlay.distributed.lookup import Keys
 from sqlinlay.operators import runs, tenants
 from sqlinlay.plans.deploy import record_requests
 from sqlinlay.sources.scratch import materialize
@@ -15,7 +16,7 @@ def retarget_requests(feed: DataFrame, files: DataFrame, store: Store) -> Stream
     def apply(draft: Draft, batch: DataFrame) -> None:
         if not draft.has("deployment_files"):
             draft.write("deployment_files", tenants.deployment_files(files))
-        needed = draft.read("deployment_files")
+        needed = materialize(draft.read("deployment_files", Keys(batch, "report")))
         activated = record_requests(draft, materialize(tenants.screen_targets(batch, needed)))
         retargeted = tenants.retarget_parameters(activated, needed)
         draft.upsert("parameter_files", retargeted, ["env", "db_name", "path"])

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from sqlinlay.distributed.lookup import Keys
 from sqlinlay.sources import scratch
 from sqlinlay.sources import store as store_module
-from sqlinlay.sources.store import Store
+from sqlinlay.sources.store import ConcurrentCommitError, Store
 from tests.support import assert_rows, tree_contents
 
 
@@ -46,6 +47,19 @@ def test_updates_agree_with_a_dictionary_across_merges_of_layers(spark, store, m
         state |= {key: [row for row in rows if row[0] == key] for key in keys}
         assert_rows(store.latest().read("table"), sum(state.values(), []))
     assert len(store.latest().layers("table")) <= 4
+    wanted = spark.createDataFrame([(key, key * 30) for key in range(4)], "key int, value int")
+    for place, name in enumerate(wanted.columns):
+        chosen = {row[name] for row in wanted.collect()}
+        rows = [row for row in sum(state.values(), []) if row[place] in chosen]
+        assert_rows(store.latest().read("table", Keys(wanted, name)), rows)
+
+
+def test_of_two_overlapping_commits_the_second_fails(spark, store):
+    with pytest.raises(ConcurrentCommitError), store.commit() as slow:
+        slow.write("slow", spark.range(1))
+        with Store(spark, store.location).commit() as quick:
+            quick.write("quick", spark.range(1))
+    assert store.latest().table_names() == ["quick"]
 
 
 def test_a_table_keeps_its_key_and_its_columns(spark, store):
