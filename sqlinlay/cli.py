@@ -5,11 +5,13 @@ store, which gains one version per run.
 """
 
 import argparse
+import json
 import shlex
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -19,8 +21,9 @@ from sqlinlay.operators.execution import warehouse_session
 from sqlinlay.operators.formatting import Formatter, FormatterUnavailableError, command_formatter
 from sqlinlay.plans import deploy, edits, extract, folders, history, ingest, refresh
 from sqlinlay.session import build_session
-from sqlinlay.sources.store import Store, Version
+from sqlinlay.sources.store import ConcurrentCommitError, Store, UnwrittenFilesError, Version
 from sqlinlay.sources.tables import Tables, UnknownReportError, select_report
+from sqlinlay.sources.tree import require_folder
 from sqlinlay.streaming import commits, models, operations
 
 Command = Callable[[Tables, Store, Namespace], Version]
@@ -29,7 +32,9 @@ STREAMS = {
     "catalog": lambda t, store: models.upload_catalog(t.feed("upload_files"), store),
     "calls": lambda t, store: models.call_index(t.feed("file_events"), store),
     "alerts": lambda t, store: models.model_sql_changes(t.feed("file_events"), t.files, store),
-    "format": lambda t, store: commits.format_edits(t.feed("query_revisions"), store),
+    "format": lambda t, store, formatter=None: commits.format_edits(
+        t.feed("query_revisions"), store, formatter
+    ),
     "sync": lambda t, store: commits.sync_edits(
         t.feed("query_revisions"), t.queries, t.files, store
     ),
@@ -46,17 +51,34 @@ STREAMS = {
 OPTIONS = {
     "report": {"help": "work on this report only"},
     "tool": {"help": "a formatter that reads standard input, such as 'pg_format -'"},
+    "timeout": {"type": float, "help": "seconds after which the formatter fails a file"},
+    "reports": {"nargs": "+", "required": True, "metavar": "REPORT"},
+    "env": {"required": True},
+    "db": {"required": True, "help": "the tenant's database"},
+    "urls": {"type": Path, "required": True, "help": "a JSON file with each environment's url"},
+    "at-once": {"type": int, "default": refresh.QUERIES_AT_ONCE, "help": "queries side by side"},
     "rename": {"nargs": 2, "action": "append", "required": True, "metavar": ("OLD", "NEW")},
     "request": {"nargs": 4, "metavar": ("REPORT", "ENV", "URL", "DATABASE")},
     "at": {"type": datetime.fromisoformat, "required": True, "help": "a moment, in UTC"},
     "of": {"required": True, "metavar": "REPORT"},
-    "tables": {"nargs": "+", "required": True, "help": "the tables of INPUT that SQL may read"},
+    "tables": {"nargs": "+", "required": True, "help": "the tables that SQL may read"},
+    "warehouse": {"required": True, "help": "the folder that holds those tables"},
     "model": {"choices": ["links", "failure", "duration"], "required": True},
     "job": {"choices": list(STREAMS), "required": True},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "name": {"choices": sorted(queries.by_name()), "required": True, "metavar": "QUERY"},
 }
 
+# Errors that are told in one line, without a traceback.
+_USER_ERRORS = (
+    ConcurrentCommitError,
+    FileNotFoundError,
+    FormatterUnavailableError,
+    folders.UnknownEnvironmentError,
+    UnknownReportError,
+    UnwrittenFilesError,
+)
+
 _commands: dict[Command, tuple[str, ...]] = {}
 
 
@@ -70,7 +92,7 @@ def command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("report", "tool")
+@command("report", "tool", "timeout")
 def setup_folder(_: Tables, store: Store, args: Namespace) -> Version:
     """Extract, format and sync a folder of report projects."""
     return folders.setup_reports(args.input, store, args.report, _formatter(args))
@@ -82,7 +104,7 @@ def extract_folder(_: Tables, store: Store, args: Namespace) -> Version:
     return folders.extract_folder_tree(args.input, store, args.report)
 
 
-@command("report", "tool")
+@command("report", "tool", "timeout")
 def format_folder(_: Tables, store: Store, args: Namespace) -> Version:
     """Format the query files of a folder of report projects."""
     return folders.format_folder_tree(args.input, store, args.report, _formatter(args))
@@ -94,6 +116,22 @@ def sync_folder(_: Tables, store: Store, args: Namespace) -> Version:
     return folders.sync_folder_tree(args.input, store, args.report)
 
 
+@command("reports", "env", "db", "urls")
+def retarget_folder(_: Tables, store: Store, args: Namespace) -> Version:
+    """Point some reports of a folder of report projects at a tenant's database."""
+    for report in args.reports:
+        require_folder(store.spark, args.input, report)
+    urls = json.loads(args.urls.read_text())
+    return folders.retarget_folder_tree(args.input, store, args.reports, args.env, args.db, urls)
+
+
+@command("of", "warehouse", "tables", "at-once")
+def refresh_folder(_: Tables, store: Store, args: Namespace) -> Version:
+    """Sync one report of a folder of report projects, then run all its calls."""
+    warehouse = warehouse_session(store.spark, args.warehouse, args.tables)
+    return refresh.refresh_folder_tree(args.input, args.of, warehouse, store, args.at_once)
+
+
 @command("report")
 def scan_folder(_: Tables, store: Store, args: Namespace) -> Version:
     """Land the model files and query files of a folder of report projects as tables."""
@@ -121,7 +159,7 @@ def publish(tables: Tables, store: Store, args: Namespace) -> Version:
     return extract.publish_query_files(tables.queries, tables.files, store, args.report)
 
 
-@command("report", "tool")
+@command("report", "tool", "timeout")
 def format_queries(tables: Tables, store: Store, args: Namespace) -> Version:
     """Format the query files."""
     return edits.format_queries(tables.queries, store, args.report, _formatter(args))
@@ -155,11 +193,11 @@ def onboard(tables: Tables, store: Store, _: Namespace) -> Version:
     return deploy.onboard_tenants(tables.targets, tables.queries, tables.files, store)
 
 
-@command("of", "tables")
+@command("of", "tables", "at-once")
 def run_queries(tables: Tables, store: Store, args: Namespace) -> Version:
     """Refresh one report: run each of its queries and keep the results."""
     warehouse = warehouse_session(store.spark, args.input, args.tables)
-    return refresh.refresh_report(tables.files, args.of, warehouse, store)
+    return refresh.refresh_report(tables.files, args.of, warehouse, store, args.at_once)
 
 
 @command()
@@ -196,10 +234,11 @@ def cluster(tables: Tables, store: Store, _: Namespace) -> Version:
     return subjects.cluster_queries(tables.queries, store)
 
 
-@command("job", "every")
+@command("job", "every", "tool", "timeout")
 def stream(tables: Tables, store: Store, args: Namespace) -> Version:
     """Start or resume a streaming job; without an interval, stop once it has caught up."""
-    job = STREAMS[args.job](tables, store)
+    options = {"formatter": _formatter(args)} if args.job == "format" else {}
+    job = STREAMS[args.job](tables, store, **options)
     if args.every is None:
         return job.catch_up()
     job.start(processingTime=args.every).awaitTermination()
@@ -219,7 +258,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session()
     try:
         version = args.run(Tables(spark, args.input), Store(spark, args.output), args)
-    except (FileNotFoundError, FormatterUnavailableError, UnknownReportError) as error:
+    except _USER_ERRORS as error:
         print(f"sqlinlay: {error}", file=sys.stderr)
         return 1
     _describe(version)
@@ -231,9 +270,6 @@ def _describe(version: Version) -> None:
         print(f"table {name}: {version.read(name).count()} rows in", *version.layers(name))
     for name in version.tree_names():
         print(f"tree {name}: {version.tree(name)}")
-        receipts = f"{name}_export"
-        if version.has(receipts) and not version.read(receipts).dropna(subset="error").isEmpty():
-            print(f"sqlinlay: some names could not be written, see {receipts}", file=sys.stderr)
     if version.has("counts"):
         totals = version.read("counts").filter("scope = 'total'").first().asDict()
         print(", ".join(f"{name} = {n}" for name, n in totals.items() if name.startswith("n_")))
@@ -255,4 +291,4 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _formatter(args: Namespace) -> Formatter | None:
-    return command_formatter(shlex.split(args.tool)) if args.tool else None
+    return command_formatter(shlex.split(args.tool), args.timeout) if args.tool else None

@@ -9,6 +9,7 @@ from sqlinlay.distributed.evaluation import on_all_cores
 from sqlinlay.distributed.skew import last_per_key
 from sqlinlay.distributed.timeline import before, with_nearest_event, with_running
 from sqlinlay.functions import formula, names, paths, sql_text
+from sqlinlay.functions.text import record
 from sqlinlay.operators.calls import files_with_calls
 from sqlinlay.sources.scratch import materialize
 
@@ -97,8 +98,9 @@ def sql_changes(states: DataFrame, initial: DataFrame) -> DataFrame:
 def renamed_models(events: DataFrame, files: DataFrame) -> DataFrame:
     """Model files whose SQL turned up in another file of the report as it left them.
 
-    The feed knows no renames, only deletions and saves. After one, the query file has to go from
-    ``old_query_file`` to ``new_query_file``, or sync may no longer find its model.
+    The feed knows no renames, only deletions and saves, in either order. The save nearest in time
+    counts, the later one on a tie, if it is within :data:`RENAME_WITHIN`. The query file then has
+    to go from ``old_query_file`` to ``new_query_file``, or sync may no longer find its model.
     """
     initial = stored_sql_states(files.join(events.select("path").distinct(), "path", "left_semi"))
     changes = sql_changes(materialize(sql_states(events).distinct()), materialize(initial))
@@ -107,9 +109,18 @@ def renamed_models(events: DataFrame, files: DataFrame) -> DataFrame:
     arrivals = changes.filter("change = 'added'").select(
         "report", "forms", F.struct(*EVENT_ORDER, "path").alias("arrival")
     )
-    paired = with_nearest_event(departures, arrivals, ["report", "forms"], "event_at", later=True)
-    soon = F.col("arrival.event_at") - F.col("event_at") <= F.lit(RENAME_WITHIN)
-    return paired.filter(soon & (F.col("arrival.path") != F.col("path"))).select(
+    for side, later in ("after", True), ("before", False):
+        nearest, keys = arrivals.withColumnRenamed("arrival", side), ["report", "forms"]
+        departures = with_nearest_event(departures, nearest, keys, "event_at", later=later)
+
+    def candidate(side: str, preference: int) -> Column:
+        gap = F.abs(F.col(side)["event_at"] - F.col("event_at"))
+        fits = (gap <= F.lit(RENAME_WITHIN)) & (F.col(side)["path"] != F.col("path"))
+        return F.when(fits, record(gap=gap, preference=F.lit(preference), arrival=side))
+
+    arrival = F.least(candidate("after", 0), candidate("before", 1))["arrival"]
+    renames = departures.withColumn("arrival", arrival).dropna(subset="arrival")
+    return renames.select(
         "event_id",
         F.col("path").alias("old_path"),
         F.col("arrival.path").alias("new_path"),

@@ -1,6 +1,5 @@
 """Running catalog SQL: on Spark, or on each tenant's own database."""
 
-import re
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import closing, suppress
 from functools import partial
@@ -14,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sqlinlay.distributed.evaluation import beside, task_count, with_fields
-from sqlinlay.distributed.skew import spread_join
 from sqlinlay.functions import declarations, sql_text
-from sqlinlay.functions.sql_text import COMMENT, PLACEHOLDER
+from sqlinlay.operators.binding import bind
 from sqlinlay.operators.parameters import with_parameters
+from sqlinlay.operators.tenants import with_requests
 from sqlinlay.sources.storage import literal_path
 
 # Opens a DB-API connection, given a request's url and database name.
@@ -25,30 +24,18 @@ Connect = Callable[[str, str], Any]
 
 CONNECTIONS_PER_DATABASE = 16
 
-# In Spark's dialect both kinds of quote delimit text, and a backslash escapes the next character.
-_LITERAL = r"""(?:'(?:[^'\\]|\\.)*+')++|(?:"(?:[^"\\]|\\.)*+")++"""
-_BINDABLE = re.compile(
-    rf"{COMMENT}|`[^`]*+`"
-    rf"|(?:(?P<type>date|timestamp(?:_ntz)?)\s*+)?(?P<literal>{_LITERAL})"
-    rf"|(?P<word>(?:[\w.]|{PLACEHOLDER})++)",
-    re.DOTALL | re.IGNORECASE,
-)
-
-
-class MissingValueError(KeyError):
-    """A query has a placeholder for which the caller gave no value."""
-
 
 class NotAQueryError(ValueError):
     """A statement does not parse as a pure query, and so was not run."""
 
 
 def warehouse_session(spark: SparkSession, folder: str, tables: Collection[str]) -> SparkSession:
-    """A separate session with the caller's settings, in which SQL can name these tables."""
+    """A separate session with the caller's settings, in which SQL can read only these tables."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(key):
             session.conf.set(key, value)
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
     for name in tables:
         session.read.parquet(literal_path(f"{folder}/{name}.parquet")).createTempView(name)
     return session
@@ -72,36 +59,9 @@ def run_query(
 ) -> DataFrame:
     """Run a query with ``{{name}}`` placeholders over the session's tables.
 
-    Values are passed as parameters and never become SQL, whether a placeholder is bare, quoted or
-    inside a longer literal. Those named in ``identifiers`` are all or part of a table's or a
-    column's name.
+    Values never become SQL; see :func:`sqlinlay.operators.binding.bind`.
     """
-    args: dict[str, Any] = {}
-
-    def marker(slot: re.Match) -> str:
-        name, parameter = slot[0][2:-2].strip(), f"p{len(args)}"
-        if name not in values:
-            raise MissingValueError(name)
-        args[parameter] = values[name]
-        return f" :{parameter} "
-
-    def concatenated(literal: str) -> str:
-        quote = literal[0]
-        parts = re.sub(PLACEHOLDER, lambda at: f"{quote}, string({marker(at)}), {quote}", literal)
-        return f" concat({parts})"
-
-    def bound(match: re.Match) -> str:
-        literal, word = match["literal"], match["word"]
-        names = {slot[2:-2].strip() for slot in re.findall(PLACEHOLDER, literal or word or "")}
-        if not names:
-            return match[0]
-        if literal:
-            return f" CAST({concatenated(literal)} AS {match['type'] or 'string'})"
-        if names.isdisjoint(identifiers):
-            return re.sub(PLACEHOLDER, marker, word)
-        return " IDENTIFIER(" + concatenated(f"'{word}'") + ")"
-
-    return read_only_sql(spark, _BINDABLE.sub(bound, sql), args)
+    return read_only_sql(spark, *bind(sql, values, identifiers))
 
 
 def tenant_queries(requests: DataFrame, catalog: DataFrame, files: DataFrame) -> DataFrame:
@@ -110,8 +70,7 @@ def tenant_queries(requests: DataFrame, catalog: DataFrame, files: DataFrame) ->
     ``blocked`` is ``not_retargeted`` if the query's model lacks a connection parameter,
     ``unbound`` if a placeholder has no value, and null if the query can be sent.
     """
-    declared = with_parameters(catalog, files)
-    pairs = spread_join(declared, requests, ["report"], by="path")
+    pairs = with_requests(with_parameters(catalog, files), requests)
     connection = {declarations.URL: "url", declarations.DATABASE: "db_name"}
     requested = F.map_from_arrays(F.lit(list(connection)), F.array(*connection.values()))
     values = F.transform_values(

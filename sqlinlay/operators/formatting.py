@@ -21,8 +21,13 @@ class FormatterUnavailableError(RuntimeError):
     """The formatter cannot run at all. Unlike its other errors, this one stops the job."""
 
 
-def command_formatter(command: Sequence[str] = DEFAULT_COMMAND, timeout: float = 300) -> Formatter:
-    """A formatter that pipes each query through a program installed on every machine."""
+def command_formatter(
+    command: Sequence[str] = DEFAULT_COMMAND, timeout: float | None = None
+) -> Formatter:
+    """A formatter that pipes each query through a program installed on every machine.
+
+    With a ``timeout``, a query that takes more seconds than that fails.
+    """
     command = list(command)
     if shutil.which(command[0]) is None:
         raise FormatterUnavailableError(f"{command[0]} is not installed")

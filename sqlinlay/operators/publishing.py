@@ -40,9 +40,25 @@ def publish_query_files(queries: DataFrame, catalog: DataFrame, folders: DataFra
         "left_anti",
         by="query_path",
     )
-    return written.select(*_QUERY_COLUMNS, F.lit("written").alias("origin")).union(
-        kept.select(*_QUERY_COLUMNS, F.lit("kept").alias("origin"))
-    )
+    written = written.select(*_QUERY_COLUMNS, F.lit("written").alias("origin"))
+    return written.union(kept_query_files(kept))
+
+
+def kept_query_files(queries: DataFrame) -> DataFrame:
+    """Query files that no extract has touched, as rows of :func:`publish_query_files`."""
+    return queries.select(*_QUERY_COLUMNS, F.lit("kept").alias("origin"))
+
+
+def queries_folders(folders: DataFrame) -> DataFrame:
+    """``(report_dir, path)`` of the ``queries`` folder that each output folder gets, even empty."""
+    path = paths.child("report_dir", F.lit(paths.QUERIES_FOLDER))
+    return folders.select("report_dir", path.alias("path"))
+
+
+def empty_folders(folders: DataFrame, published: DataFrame) -> DataFrame:
+    """Those :func:`queries_folders` that have no query file at any depth."""
+    used = published.select(F.explode(paths.ancestors("query_path")).alias("path")).distinct()
+    return folders.join(used, "path", "left_anti")
 
 
 def preview_extract(queries: DataFrame, published: DataFrame) -> DataFrame:

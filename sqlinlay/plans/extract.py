@@ -1,9 +1,11 @@
 """The extract job: from model files to the catalog, and from the catalog to query files."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlinlay.distributed.skew import rows_in_groups
+from sqlinlay.distributed.lookup import Keys
 from sqlinlay.operators import catalog, layout, lineage, publishing
 from sqlinlay.operators.calls import extract_calls, malformed_calls
 from sqlinlay.operators.counting import add_up_with_total, marks, tally
@@ -86,10 +88,9 @@ def update_catalog(events: DataFrame, store: Store) -> Version:
     ``catalog`` then equals a full rebuild, and ``changes`` lists how it differs from before.
     """
     with store.commit() as draft:
-        reports = record_events(draft, events).select("report").distinct()
-        old = rows_in_groups(draft.read("catalog"), reports, by="path")
-        touched = materialize(rows_in_groups(draft.read("files"), reports, by="path"))
-        new = draft.replace_groups("catalog", catalog.extract_catalog(touched), reports)
+        reports = Keys(record_events(draft, events), "report")
+        old, touched = draft.read("catalog", reports), materialize(draft.read("files", reports))
+        new = draft.replace_groups("catalog", catalog.extract_catalog(touched), reports.rows)
         draft.attach(changes=catalog_changes(old, new))
     return draft
 
@@ -99,17 +100,47 @@ def publish_query_files(
 ) -> Version:
     """Write the query files after an extract, as the table and the tree ``query_files``.
 
-    The tree holds every readable file, kept or written, and none of the stale ones. ``held_back``
-    lists the folders that keep their old files because names clash.
+    The tree holds every readable file, kept or written, none of the stale ones, and all the
+    ``queries_folders``. ``held_back`` lists the folders that keep their old files because names
+    clash. With a ``report``, this is :func:`publish_named_reports`.
     """
-    queries, files = select_report(report, queries, files)
+    if report is not None:
+        return publish_named_reports(report, queries, files, store)
     with store.commit() as draft:
-        extracted = materialize(catalog.extract_catalog(files))
-        folders = materialize(publishing.output_folders(extracted, files))
-        published = publishing.publish_query_files(queries, extracted, folders)
-        readable = draft.write("query_files", published).dropna(subset="sql_text")
-        draft.export("query_files", readable.select("query_path", "sql_text"))
-        draft.attach(held_back=folders.filter(F.col("n_conflicts") > 0))
+        published, folders = _published(draft, queries, files)
+        draft.write("query_files", published)
+        draft.write("queries_folders", folders)
+        _export_query_files(draft)
+    return draft
+
+
+def publish_named_reports(
+    names: DataFrame | str, queries: DataFrame, files: DataFrame, store: Store
+) -> Version:
+    """:func:`publish_query_files` for some reports, named as for :func:`extract_named_reports`.
+
+    All other reports stay as the store has them or, in a new store, as ``queries`` has them. Names
+    without a report are listed in ``unknown_reports``.
+    """
+    if isinstance(names, str):
+        [files] = select_report(names, files)
+        names = files
+    with store.commit() as draft:
+        reports = materialize(catalog.look_up_reports(names, files))
+        unknown = reports.filter(~F.col("found")).select("report")
+        draft.attach(unknown_reports=unknown.withColumn("error", F.lit("unknown report")))
+        if not draft.has("query_files"):
+            draft.write("query_files", publishing.kept_query_files(queries))
+        published, folders = _published(draft, queries, catalog.files_of_reports(reports, files))
+
+        named = Keys(reports.filter("found"), "report")
+        owned = folders, named.select_from(queries), draft.read("query_files", named)
+        renewed = Keys(
+            reduce(DataFrame.union, (x.select("report_dir") for x in owned)), "report_dir"
+        )
+        draft.replace_groups("query_files", renewed.select_from(published), renewed.rows)
+        draft.replace_groups("queries_folders", folders, renewed.rows)
+        _export_query_files(draft)
     return draft
 
 
@@ -128,3 +159,18 @@ def extend_source_reach(extracted: DataFrame, batch: str, store: Store) -> Versi
         draft.write("summaries", summaries)
         draft.append("batches", name)
     return draft
+
+
+def _published(draft: Draft, queries: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The query files after extracting ``files``, and the ``queries`` folders of those."""
+    extracted = materialize(catalog.extract_catalog(files))
+    folders = materialize(publishing.output_folders(extracted, files))
+    draft.attach(held_back=folders.filter(F.col("n_conflicts") > 0))
+    published = publishing.publish_query_files(queries, extracted, folders)
+    return published, publishing.queries_folders(folders)
+
+
+def _export_query_files(draft: Draft) -> None:
+    readable = draft.read("query_files").select("query_path", "sql_text").dropna()
+    folders = draft.read("queries_folders").select(F.concat("path", F.lit("/")), F.lit(None))
+    draft.export("query_files", readable.union(folders))

@@ -1,13 +1,22 @@
-"""Jobs that go from a folder of real report projects to tables, or to another folder."""
+"""Jobs that go from a folder of real report projects to tables, or to another folder.
 
-from pyspark.sql import DataFrame, SparkSession
+A job from folder to folder always writes the whole tree. Where it is asked for some reports only,
+the others are copied byte for byte.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sqlinlay.distributed.lookup import Keys
 from sqlinlay.functions import paths
 from sqlinlay.functions.text import unix_newlines
-from sqlinlay.operators import catalog, layout, publishing, summaries, sync, uploads
+from sqlinlay.operators import catalog, layout, publishing, summaries, sync, tenants, uploads
 from sqlinlay.operators.formatting import Formatter, format_queries
+from sqlinlay.operators.parameters import is_parameter_file
 from sqlinlay.plans.extract import record_catalog
 from sqlinlay.sources import tree
 from sqlinlay.sources.scratch import materialize
@@ -22,6 +31,27 @@ QUERY_FILES_SCHEMA = (
 )
 
 
+class UnknownEnvironmentError(LookupError):
+    """No url is set for the environment that a job was asked for."""
+
+
+class Project(NamedTuple):
+    """All entries of a folder, and what was read of them, as the table jobs take it."""
+
+    entries: DataFrame
+    queries: DataFrame
+    files: DataFrame
+
+
+def unpack_tables(queries: DataFrame, files: DataFrame, store: Store) -> Version:
+    """Write the folders and the files with text of these two tables as the tree ``reports``."""
+    listed = files.filter(F.col("is_dir") | F.col("text").isNotNull())
+    entries = listed.select(_export_path(), F.when(~F.col("is_dir"), F.col("text")))
+    with store.commit() as draft:
+        draft.export("reports", entries.union(queries.select("query_path", "sql_text").dropna()))
+    return draft
+
+
 def unpack_uploads(uploaded: DataFrame, store: Store) -> Version:
     """Write the files of a drop table whose transfer worked as the tree ``reports``."""
     with store.commit() as draft:
@@ -48,27 +78,29 @@ def scan_query_files(folder: str, store: Store, report: str | None = None) -> Ve
     return draft
 
 
-def read_reports(
-    spark: SparkSession, folder: str, report: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The query files and the report files beneath a folder, as the table jobs take them."""
-    entries = tree.list_entries(spark, folder, report)
-    files = uploads.as_report_files(tree.read_files(entries, folder, uploads.is_text_file()))
+def read_project(spark: SparkSession, folder: str, report: str | None = None) -> Project:
+    """List a folder of reports, and read the files of all of them or of one."""
+    tree.require_folder(spark, folder, report)
+    entries = tree.list_entries(spark, folder)
+    chosen = entries if report is None else entries.filter(paths.report_of("path") == report)
+    files = uploads.as_report_files(tree.read_files(chosen, folder, uploads.is_text_file()))
     undecoded = F.when(F.col("text").isNull(), F.col("content"))
     files = materialize(files.withColumn("content", undecoded))
-    return uploads.as_query_files(files), files.select("path", "report", "is_dir", "text")
+    models = files.select("path", "report", "is_dir", "text")
+    return Project(entries.select("path", "is_dir"), uploads.as_query_files(files), models)
 
 
 def extract_folder_tree(folder: str, store: Store, report: str | None = None) -> Version:
     """Write the tree ``reports``: the folder with freshly extracted query files.
 
-    Also writes the ``catalog``, ``malformed_calls`` and ``name_conflicts``.
+    Every model gets a ``queries`` folder, even an empty one. Also writes the ``catalog``,
+    ``malformed_calls`` and ``name_conflicts``.
     """
-    queries, files = read_reports(store.spark, folder, report)
+    entries, queries, files = read_project(store.spark, folder, report)
     with store.commit() as draft:
-        published = materialize(_publish(draft, queries, files, report))
+        published, entries = _publish(draft, Project(entries, queries, files), report)
         written = published.filter(F.col("origin") == "written").select("query_path", "sql_text")
-        _export_tree(draft, folder, _without_stale(files, queries, published), written)
+        _export_tree(draft, folder, entries, written)
     return draft
 
 
@@ -79,11 +111,11 @@ def format_folder_tree(
 
     Also writes each query file's ``outcomes`` and the ``counts`` per report.
     """
-    queries, files = read_reports(store.spark, folder, report)
+    entries, queries, files = read_project(store.spark, folder, report)
     with store.commit() as draft:
         outcomes = draft.write("outcomes", format_queries(queries, formatter).drop("sql_text"))
         changed = outcomes.filter(F.col("status") == "changed").select("query_path", "new_sql")
-        _export_tree(draft, folder, files, changed)
+        _export_tree(draft, folder, entries, changed)
         draft.attach(counts=summaries.format_counts(outcomes))
     return draft
 
@@ -93,10 +125,10 @@ def sync_folder_tree(folder: str, store: Store, report: str | None = None) -> Ve
 
     Also writes each query file's ``outcomes`` and the ``counts`` per ``report_dir``.
     """
-    queries, files = read_reports(store.spark, folder, report)
+    entries, queries, files = read_project(store.spark, folder, report)
     with store.commit() as draft:
         outcomes = draft.write("outcomes", sync.sync_queries(queries, files))
-        _export_tree(draft, folder, files, sync.updates(outcomes).select("path", "new_text"))
+        _export_tree(draft, folder, entries, sync.updates(outcomes).select("path", "new_text"))
         draft.attach(counts=summaries.sync_counts(outcomes))
     return draft
 
@@ -109,9 +141,10 @@ def setup_reports(
     ``query_files`` says what happened to each of those. ``malformed_calls``, ``name_conflicts``
     and ``format_failures`` list the problems, and ``counts`` has each stage's numbers.
     """
-    queries, files = read_reports(store.spark, folder, report)
+    entries, queries, files = read_project(store.spark, folder, report)
     with store.commit() as draft:
-        read_back = _publish(draft, queries, files, report).withColumns(
+        published, entries = _publish(draft, Project(entries, queries, files), report)
+        read_back = published.withColumns(
             {"published_sql": F.col("sql_text"), "sql_text": unix_newlines("sql_text")}
         )
         formatted = materialize(format_queries(read_back, formatter))
@@ -123,7 +156,7 @@ def setup_reports(
         )
         new_texts = sync.updates(outcomes).select("path", "new_text")
         new_texts = new_texts.union(formatted.select("query_path", new_sql)).dropna()
-        _export_tree(draft, folder, _without_stale(files, queries, formatted), new_texts)
+        _export_tree(draft, folder, entries, new_texts)
 
         described = current.select(
             "query_path", "origin", "sql_text", F.col("status").alias("format_status")
@@ -137,24 +170,60 @@ def setup_reports(
     return draft
 
 
-def _publish(draft: Draft, queries: DataFrame, files: DataFrame, report: str | None) -> DataFrame:
-    """Extract into the draft, and return the query files that exist afterwards."""
+def retarget_folder_tree(
+    folder: str,
+    store: Store,
+    reports: DataFrame | Sequence[str],
+    env: str,
+    db_name: str,
+    urls: Mapping[str, str],
+) -> Version:
+    """Write the tree ``reports``: the folder with some reports pointed at a tenant's database.
+
+    ``reports`` are names, or a table with a column ``report``, and ``urls`` has each environment's
+    url. Also writes the ``outcomes`` of their parameter files, those that lack a connection
+    parameter as ``unset_parameters``, and the names without a folder as ``unknown_reports``.
+    """
+    if env not in urls:
+        raise UnknownEnvironmentError(f"unknown environment {env!r}; there are {sorted(urls)}")
+    if not isinstance(reports, DataFrame):
+        reports = store.spark.createDataFrame([(name,) for name in reports], "report string")
+    entries = tree.list_entries(store.spark, folder).withColumn("report", paths.report_of("path"))
+    with store.commit() as draft:
+        named = Keys(reports.dropna(subset="report"), "report")
+        wanted = named.select_from(entries.filter(is_parameter_file()))
+        settings = uploads.as_report_files(tree.read_files(wanted, folder))
+        outcomes = draft.write("outcomes", tenants.set_connection(settings, urls[env], db_name))
+        retargeted = outcomes.filter(F.col("status") == "retargeted")
+        _export_tree(draft, folder, entries, retargeted.select("path", "new_text"))
+        present = entries.filter(F.col("is_dir") & (F.col("path") == F.col("report")))
+        draft.attach(
+            unset_parameters=outcomes.filter(F.col("new_text").isNull()).select("path", "report"),
+            unknown_reports=named.rows.join(present, "report", "left_anti"),
+        )
+    return draft
+
+
+def _publish(draft: Draft, project: Project, report: str | None) -> tuple[DataFrame, DataFrame]:
+    """Extract into the draft. Returns the query files afterwards, and the entries to carry over."""
+    entries, queries, files = project
     if report is not None:
         files = catalog.files_of_reports(materialize(catalog.look_up_reports(files, files)), files)
     extracted = record_catalog(draft, files)
-    folders = publishing.output_folders(extracted, files)
-    return publishing.publish_query_files(queries, extracted, folders)
-
-
-def _without_stale(files: DataFrame, queries: DataFrame, published: DataFrame) -> DataFrame:
+    folders = materialize(publishing.output_folders(extracted, files))
+    published = materialize(publishing.publish_query_files(queries, extracted, folders))
     stale = queries.join(published, "query_path", "left_anti").select("query_path").toDF("path")
-    return files.join(stale, "path", "left_anti")
+    made = publishing.queries_folders(folders).select("path", F.lit(True))
+    return published, entries.join(stale, "path", "left_anti").union(made).distinct()
 
 
-def _export_tree(draft: Draft, folder: str, files: DataFrame, new_texts: DataFrame) -> None:
-    """Write ``new_texts``, rows of a path and a text, and copy the rest of ``files``."""
+def _export_tree(draft: Draft, folder: str, entries: DataFrame, new_texts: DataFrame) -> None:
+    """Write ``new_texts``, rows of a path and a text, and copy the rest of ``entries``."""
     texts = new_texts.toDF("path", "new_text").withColumn("is_dir", F.lit(False))
-    merged = files.select("path", "is_dir").join(texts, ["path", "is_dir"], "full")
-    path = F.concat("path", F.when(F.col("is_dir"), "/").otherwise(""))
+    merged = entries.select("path", "is_dir").join(texts, ["path", "is_dir"], "full")
     rewritten = F.col("new_text").isNotNull().alias("rewritten")
-    draft.export("reports", merged.select(path, "new_text", rewritten), copy_from=folder)
+    draft.export("reports", merged.select(_export_path(), "new_text", rewritten), copy_from=folder)
+
+
+def _export_path() -> Column:
+    return F.concat("path", F.when(F.col("is_dir"), "/").otherwise(""))

@@ -1,51 +1,85 @@
 """Refreshes: running a report's queries to confirm that they and their parameters still work."""
 
+import re
 from functools import partial
 from itertools import batched
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
-from sqlinlay.operators import execution
+from sqlinlay.operators import execution, layout, sync
+from sqlinlay.operators.calls import extract_calls
 from sqlinlay.operators.catalog import extract_catalog
 from sqlinlay.operators.counting import add_up_with_total, marks
 from sqlinlay.operators.parameters import bind_parameters
+from sqlinlay.plans import folders
 from sqlinlay.plans.deploy import requests_to_serve
 from sqlinlay.session import run_concurrently
-from sqlinlay.sources.scratch import materialize
+from sqlinlay.sources.scratch import materialize, scratch_path
+from sqlinlay.sources.storage import literal_path
 from sqlinlay.sources.store import Draft, Store, Version
 from sqlinlay.sources.tables import select_report
 
+QUERIES_AT_ONCE = 8
 QUERIES_PER_STEP = 1000
 
-_OUTCOME = (
-    "root string, fingerprint string, query_file string, status string, n_rows bigint, "
-    "error string, result string"
-)
+_ATTEMPT = "sql_md5 string, status string, n_rows bigint, failure string, result string"
 
+# Signs of an outage: the SQLSTATE classes of connections, resources, the system and file reads, and
+# Java's own errors. Signs of a faulty query: any other SQLSTATE, and what its functions throw.
+_OUTAGE = re.compile(r"SQLSTATE: (?:08|53|57|58|KD)|java\.(?:io|net|nio)\.|FetchFailed|OutOfMemory")
+_QUERY_FAULT = re.compile(r"SQLSTATE: |java\.(?:lang|time|util)\.[\w.]*Exception")
 
-def refresh_report(files: DataFrame, report: str, warehouse: SparkSession, store: Store) -> Version:
+# The types that Parquet cannot hold, as they appear in a type's JSON.
+_UNSTORABLE = re.compile(r'(?:^|[tT]ype":)"interval"|"fields":\[\]')
+
+
+def refresh_report(
+    files: DataFrame,
+    report: str,
+    warehouse: SparkSession,
+    store: Store,
+    queries_at_once: int = QUERIES_AT_ONCE,
+) -> Version:
     """Run each of a report's queries over the tables that the session ``warehouse`` knows.
 
-    ``outcomes`` says whether a query is ``ok``, ``failed`` or ``unbound``, and in ``result`` names
-    the table that holds its rows. Every query is a Spark job of its own, so their texts, and
-    nothing else, are fetched to submit them.
+    ``outcomes`` says whether a query is ``ok``, ``failed`` or ``unbound``, and has in ``result``
+    the Parquet folder with its rows. An error of the storage or the cluster stops the job.
     """
     [files] = select_report(report, files)
-    result = F.concat(F.lit("result_"), F.md5(F.concat("root", "fingerprint"))).alias("result")
     with store.commit() as draft:
-        bound = materialize(bind_parameters(extract_catalog(files), files))
-        unbound = bound.filter(F.col("n_unbound") > 0).withColumn("status", F.lit("unbound"))
-        draft.write("outcomes", unbound.to(StructType.fromDDL(_OUTCOME)))
-        runnable = bound.filter(F.col("n_unbound") == 0).select(
-            "root", "fingerprint", "query_file", "bound_sql", result
-        )
-        for some in batched(runnable.toLocalIterator(), QUERIES_PER_STEP):
-            outcomes = run_concurrently(warehouse, partial(_attempt, warehouse, draft), some)
-            draft.append("outcomes", store.spark.createDataFrame(outcomes, _OUTCOME))
+        bound = bind_parameters(extract_catalog(files), files).withColumn("error", F.lit(None))
+        keys = ["root", "fingerprint", "query_file"]
+        draft.write("outcomes", _run_all(bound, keys, warehouse, draft, queries_at_once))
+    return draft
+
+
+def refresh_folder_tree(
+    folder: str,
+    report: str,
+    warehouse: SparkSession,
+    store: Store,
+    queries_at_once: int = QUERIES_AT_ONCE,
+) -> Version:
+    """Sync one report of a folder, then run every call of its models as they now are on disk.
+
+    Besides the outputs of :func:`folders.sync_folder_tree`, writes ``calls``, with outcomes as in
+    :func:`refresh_report`. ``rewritten`` marks the calls in files that the sync has updated.
+    """
+    synced = folders.sync_folder_tree(folder, store, report)
+    rewritten = sync.updates(synced.read("outcomes")).select("path", F.lit(True).alias("rewritten"))
+    with store.commit() as draft:
+        files = folders.read_project(store.spark, synced.tree("reports"), report).files
+        calls = layout.with_root(extract_calls(files), layout.all_roots(files), listing=files)
+        bound = bind_parameters(calls.dropna(subset="root"), files)
+        bound = bound.join(rewritten, "path", "left").fillna({"rewritten": False})
+        keys = ["path", "call_idx", "rewritten"]
+        draft.write("calls", _run_all(bound, keys, warehouse, draft, queries_at_once))
     return draft
 
 
@@ -58,7 +92,7 @@ def refresh_all_tenants(
     """
     with store.commit() as draft:
         requests = requests_to_serve(draft, targets, files)
-        queries = execution.tenant_queries(requests, extract_catalog(files), files)
+        queries = execution.tenant_queries(requests, materialize(extract_catalog(files)), files)
         outcomes = draft.write("outcomes", execution.run_on_tenants(queries, connect))
         works, has_parameters = F.col("status") == "ok", F.col("n_bound") + F.col("n_unbound") > 0
         counted = marks(
@@ -73,14 +107,74 @@ def refresh_all_tenants(
     return draft
 
 
-def _attempt(warehouse: SparkSession, draft: Draft, query: Row) -> tuple:
-    identity = query.root, query.fingerprint, query.query_file
+def _run_all(
+    bound: DataFrame, keys: list[str], warehouse: SparkSession, draft: Draft, at_once: int
+) -> DataFrame:
+    """The ``keys`` with ``status``, ``n_rows``, ``error`` and ``result``.
+
+    A query is a Spark job of its own, so each distinct text is fetched, a step at a time, to submit
+    it. A row that comes with an ``error`` fails without running.
+    """
+    spark, log = draft.spark, scratch_path(draft.spark, "attempts")
+    sql = F.when((F.col("n_unbound") == 0) & F.col("error").isNull(), F.col("bound_sql"))
+    rows = materialize(bound.select(*keys, "error", sql.alias("sql"), F.md5(sql).alias("sql_md5")))
+    attempt = partial(_attempt, warehouse, draft.new_tree("results"))
+    texts = rows.select("sql_md5", "sql").dropna().distinct().toLocalIterator()
+    attempts = _attempts_table(spark, [])
+    for some in batched(texts, QUERIES_PER_STEP):
+        done = _attempts_table(spark, run_concurrently(warehouse, attempt, some, at_once))
+        done.write.parquet(log, mode="append")
+        attempts = spark.read.schema(_ATTEMPT).parquet(literal_path(log))
+    not_run = F.nvl2("error", F.lit("failed"), F.lit("unbound"))
+    return rows.join(attempts, "sql_md5", "left").select(
+        *keys,
+        F.coalesce("status", not_run).alias("status"),
+        "n_rows",
+        F.coalesce("failure", "error").alias("error"),
+        "result",
+    )
+
+
+def _attempts_table(spark: SparkSession, attempts: list[dict]) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(_ATTEMPT))
+    return spark.createDataFrame(pa.Table.from_pylist(attempts, schema)).coalesce(1)
+
+
+def _attempt(warehouse: SparkSession, results: str, query: Row) -> dict:
+    def failure(error: Exception) -> dict:
+        if _is_outage(error):
+            raise error
+        return {"sql_md5": query.sql_md5, "status": "failed", "failure": str(error).strip()}
+
     try:
-        rows = execution.read_only_sql(warehouse, query.bound_sql)
-        n_rows = draft.write(query.result, rows.toDF(*_unique_names(rows.columns))).count()
+        rows = execution.read_only_sql(warehouse, query.sql)
     except (execution.NotAQueryError, PySparkException, Py4JJavaError) as error:
-        return *identity, "failed", None, str(error).strip(), None
-    return *identity, "ok", n_rows, None, query.result
+        return failure(error)
+    rows, counted = rows.toDF(*_unique_names(rows.columns)), Observation()
+    rows, location = rows.select(*map(_storable, rows.schema)), f"{results}/{query.sql_md5}.parquet"
+    try:
+        rows.observe(counted, F.count("*").alias("n_rows")).write.parquet(location)
+    except (PySparkException, Py4JJavaError):
+        # The query is to blame only if it also fails where nothing is stored.
+        try:
+            rows.write.save(format="noop", mode="append")
+        except (PySparkException, Py4JJavaError) as error:
+            return failure(error)
+        raise
+    return {"sql_md5": query.sql_md5, "status": "ok", "result": location, **counted.get}
+
+
+def _is_outage(error: Exception) -> bool:
+    """Whether storage or the cluster failed. PySpark's own classes are for query errors."""
+    if not isinstance(error, Py4JJavaError):
+        return False
+    message = error.java_exception.toString().partition("\n")[0]
+    return bool(_OUTAGE.search(message) or not _QUERY_FAULT.search(message))
+
+
+def _storable(field: StructField) -> Column:
+    value = F.col("`" + field.name.replace("`", "``") + "`")
+    return value.cast("string") if _UNSTORABLE.search(field.dataType.json()) else value
 
 
 def _unique_names(names: list[str]) -> list[str]:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sqlinlay.operators import execution, parameters, summaries, tenants
 from sqlinlay.operators.calls import extract_calls
 from sqlinlay.operators.catalog import extract_catalog
-from sqlinlay.plans import deploy, refresh
+from sqlinlay.plans import deploy, folders, refresh
 from sqlinlay.sources.store import Store
-from sqlinlay.sources.tables import Tables
+from sqlinlay.sources.tables import Tables, select_report
 
 # The report that is refreshed unless another is named, and the tables its SQL may read.
 DEFAULT_REPORT = "Trade Overview"
@@ -95,6 +95,18 @@ def refresh_report(spark: SparkSession, data_dir: str, report: str = DEFAULT_REP
     return done.read("outcomes").drop("result")
 
 
+def refresh_folder_tree(
+    spark: SparkSession, data_dir: str, report: str = DEFAULT_REPORT
+) -> DataFrame:
+    """Lay a report out as a folder, sync it and run every call: each one's outcome."""
+    tables = Tables(spark, data_dir)
+    queries, files = select_report(report, tables.queries, tables.files)
+    folder = folders.unpack_tables(queries, files, Store.temporary(spark)).tree("reports")
+    warehouse = execution.warehouse_session(spark, data_dir, WAREHOUSE_TABLES)
+    done = refresh.refresh_folder_tree(folder, report, warehouse, Store.temporary(spark))
+    return done.read("calls").drop("result")
+
+
 def run_query(
     spark: SparkSession,
     data_dir: str,

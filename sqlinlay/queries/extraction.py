@@ -84,6 +84,16 @@ def publish_query_files(spark: SparkSession, data_dir: str, report: str | None =
     return done.read("query_files").select("query_path", "report_dir", "sql_text", "origin")
 
 
+def publish_named_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renew the requested reports' queries folders: the files and empty folders afterwards."""
+    tables, store = Tables(spark, data_dir), Store.temporary(spark)
+    done = extract.publish_named_reports(tables.targets, tables.queries, tables.files, store)
+    published = done.read("query_files").select("query_path", "origin", "sql_text")
+    empty = publishing.empty_folders(done.read("queries_folders"), published)
+    listed = published.union(empty.select("path", F.lit("empty_folder"), F.lit(None)))
+    return listed.toDF("path", "kind", "sql_text")
+
+
 def preview_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of publishing: the files it would add or remove and the edits it would lose."""
     tables = Tables(spark, data_dir)

@@ -1,5 +1,7 @@
 """Uploaded report folders, and keeping the stored files current."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from sqlinlay.plans import folders, ingest
 from sqlinlay.sources.store import Store, Version
 from sqlinlay.sources.tables import Tables
 
+DEFAULT_URLS = {"DEV": "dev.example.test", "UAT": "uat.example.test", "PROD": "prod.example.test"}
+
 
 def scan_model_files(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """Unpack the uploads and read the model files of that tree, dropping invalid bytes."""
@@ -46,6 +50,22 @@ def sync_folder_tree(spark: SparkSession, data_dir: str, report: str | None = No
     return _exported_files(done)
 
 
+def retarget_folder_tree(
+    spark: SparkSession,
+    data_dir: str,
+    env: str = "DEV",
+    db_name: str = "tenant_17",
+    urls: Mapping[str, str] = DEFAULT_URLS,
+) -> DataFrame:
+    """Unpack the uploads and point the requested reports at one tenant: each file's status."""
+    names, store = Tables(spark, data_dir).targets, Store.temporary(spark)
+    done = folders.retarget_folder_tree(
+        _unpacked(spark, data_dir), store, names, env, db_name, urls
+    )
+    files = _exported_files(done).join(done.read("outcomes"), "path", "left")
+    return files.fillna({"status": "untouched"}).select("path", "status", "n_bytes", "content_md5")
+
+
 def merge_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge uploaded reports into the stored model files: what happened to each path."""
     tables = Tables(spark, data_dir)

@@ -11,7 +11,7 @@ import os
 import posixpath
 import uuid
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 from itertools import batched
 from urllib.parse import quote
 
@@ -34,6 +34,7 @@ BYTES_PER_BATCH = 16 << 20
 # Errors that are down to a file's name. All others fail the task, so that Spark retries it.
 _BAD_NAME_ERRORS = {errno.EEXIST, errno.EINVAL, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR}
 
+_ENTRY = "path string, is_dir boolean, n_bytes bigint, unopened boolean"
 _RECEIPT = "n_bytes bigint, content_md5 string, error string"
 
 
@@ -43,25 +44,14 @@ def list_entries(
     report: str | None = None,
     entries_per_descent: int = ENTRIES_PER_DESCENT,
 ) -> DataFrame:
-    """``(path, is_dir)`` for everything beneath ``base``, or for one report's folder."""
+    """``(path, is_dir, n_bytes)`` for everything beneath ``base``, or for one report's folder."""
+    require_folder(spark, base, report)
     base = Folder(spark, base).location
-    filesystem, folder = _resolve(base)
-    if filesystem.get_file_info(folder).type != fs.FileType.Directory:
-        raise FileNotFoundError(f"no such folder: {base}")
-    if report is not None and (
-        report in ("", ".", "..")
-        or "/" in report
-        or filesystem.get_file_info(f"{folder}/{report}").type != fs.FileType.Directory
-    ):
-        raise UnknownReportError(report)
-
     unopened = spark.range(1, numPartitions=1).select(F.lit(report or "").alias("path"))
     # The first pass opens just the top folder, so that the reports in it are shared out.
     passes, budget = [], 0
     while True:
-        found = unopened.mapInArrow(
-            partial(_descend, base, budget), "path string, is_dir boolean, unopened boolean"
-        )
+        found = unopened.mapInArrow(partial(_descend, base, budget), _ENTRY)
         found, measured = materialize_and_measure(found, n_unopened=F.count_if("unopened"))
         passes.append(found)
         if not measured["n_unopened"]:
@@ -72,11 +62,26 @@ def list_entries(
     return entries.filter(~F.col("unopened") & (F.col("path") != "")).drop("unopened")
 
 
+def require_folder(spark: SparkSession, base: str, report: str | None = None) -> None:
+    """Raise unless ``base`` is a folder and, if one is named, has a folder for that report."""
+    filesystem, folder = _resolve(Folder(spark, base).location)
+    if filesystem.get_file_info(folder).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"no such folder: {base}")
+    if report is not None and (
+        report in ("", ".", "..")
+        or "/" in report
+        or filesystem.get_file_info(f"{folder}/{report}").type != fs.FileType.Directory
+    ):
+        raise UnknownReportError(report)
+
+
 def read_files(entries: DataFrame, base: str, wanted: Column | bool = True) -> DataFrame:
     """``(path, is_dir, content)`` for each entry. Only the ``wanted`` files are opened."""
     base = Folder(entries.sparkSession, base).location
-    marked = entries.select("path", "is_dir", (~F.col("is_dir") & wanted).alias("wanted"))
-    return marked.repartition(task_count(entries), "path").mapInArrow(
+    is_wanted = ~F.col("is_dir") & wanted
+    marked = entries.select("path", "is_dir", "n_bytes", is_wanted.alias("wanted"))
+    n_bytes = marked.filter("wanted").agg(F.sum("n_bytes")).first()[0]
+    return marked.repartition(task_count(entries, n_bytes), "path").mapInArrow(
         partial(_read, base), "path string, is_dir boolean, content binary"
     )
 
@@ -97,6 +102,7 @@ def write_files(files: DataFrame, base: str, copy_from: str | None = None) -> Da
     return (
         files.withColumn("content", F.col("content").cast("binary"))
         .repartition(task_count(files), "path")
+        .sortWithinPartitions("path")
         .mapInArrow(partial(_write, base, copy_from), schema)
     )
 
@@ -113,36 +119,38 @@ def _descend(base: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Itera
     starts = (path for batch in batches for path in batch["path"].to_pylist())
     entries = (entry for start in starts for entry in _walk(filesystem, folder, start, budget))
     for some in batched(entries, ENTRIES_PER_DESCENT):
-        yield pa.record_batch(list(zip(*some)), names=["path", "is_dir", "unopened"])
+        yield pa.record_batch(list(zip(*some)), names=["path", "is_dir", "n_bytes", "unopened"])
 
 
 def _walk(
     filesystem: fs.FileSystem, folder: str, start: str, budget: int
-) -> Iterator[tuple[str, bool, bool]]:
+) -> Iterator[tuple[str, bool, int, bool]]:
     stack = [start]
     while stack and budget >= 0:
         current = stack.pop()
-        yield current, True, False
-        for name, is_dir in _children(filesystem, posixpath.join(folder, current)):
+        yield current, True, 0, False
+        for name, is_dir, n_bytes in _children(filesystem, posixpath.join(folder, current)):
             budget -= 1
             if is_dir:
                 stack.append(posixpath.join(current, name))
             else:
-                yield posixpath.join(current, name), False, False
-    yield from ((path, True, True) for path in stack)
+                yield posixpath.join(current, name), False, n_bytes, False
+    yield from ((path, True, 0, True) for path in stack)
 
 
-def _children(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
-    """``(name, is_dir)`` for a folder's entries, as a stream where the storage allows it."""
+def _children(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int]]:
+    """``(name, is_dir, n_bytes)`` for a folder's entries, as a stream where storage allows it."""
     if not isinstance(filesystem, fs.LocalFileSystem):
         infos = filesystem.get_file_info(fs.FileSelector(folder))
-        yield from ((info.base_name, not info.is_file) for info in infos)
+        yield from ((info.base_name, not info.is_file, info.size or 0) for info in infos)
         return
     with os.scandir(folder) as entries:
         for entry in entries:
             # A link to a folder is not followed, as it could lead in a circle.
-            if entry.is_file() or entry.is_dir(follow_symlinks=False):
-                yield entry.name, not entry.is_file()
+            if entry.is_dir(follow_symlinks=False):
+                yield entry.name, True, 0
+            elif entry.is_file():
+                yield entry.name, False, entry.stat().st_size
 
 
 def _read(base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,11 +182,12 @@ def _write(
     filesystem, folder = _resolve(base)
     source_filesystem, source_folder = _resolve(copy_from or base)
     staging = f"{folder}.{uuid.uuid4().hex}.partial"
+    create_folder = lru_cache(maxsize=64)(filesystem.create_dir)
 
     def write(path: str, content: bytes | None) -> dict:
         if "\0" in path or {"", ".", ".."} & set(path.removesuffix("/").split("/")):
             raise OSError(errno.EINVAL, "the path is not a plain relative one")
-        filesystem.create_dir(posixpath.dirname(f"{folder}/{path}"))
+        create_folder(posixpath.dirname(f"{folder}/{path}"))
         if path.endswith("/"):
             return {}
         copied = content is None

@@ -204,6 +204,20 @@ class Expected:
     def publish_query_files(self):
         return [(path, dir_of_query(path), *rest) for path, rest in self.stored.published.items()]
 
+    @exact
+    def publish_named_reports(self):
+        stored, names = self.stored, {row.report for row in self.rows("deploy_targets")}
+        named = Corpus(
+            {path: body for path, body in stored.files.items() if report_of(path) in names},
+            [path for path in stored.listed_folders if report_of(path) in names],
+            stored.queries,
+        )
+        named.roots.update(dict.fromkeys(named.reports - set(map(report_of, named.roots)), "own"))
+        yield from ((path, origin, sql) for path, (sql, origin) in named.published.items())
+        folders = {inside(dir_of_root(x), "queries") for x in named.roots if not named.root_of(x)}
+        used = {folder for path in named.published for folder in ancestors(path)}
+        yield from ((path, "empty_folder", None) for path in folders - used)
+
     @exact
     def preview_extract(self):
         old, new = self.stored.queries, self.stored.published
@@ -383,6 +397,19 @@ class Expected:
     def sync_folder_tree(self):
         return self.tree_with({path: body for path, (_, body) in self.uploaded.updates.items()})
 
+    @exact
+    def retarget_folder_tree(self):
+        names, statuses, new_texts = {row.report for row in self.rows("deploy_targets")}, {}, {}
+        for path, body in self.uploaded.parameter_files.items():
+            if report_of(path) in names:
+                new = text.retarget(body, "dev.example.test", "tenant_17")
+                statuses[path] = {
+                    None: "missing_parameter", body: "unchanged"
+                }.get(new, "retargeted")
+                new_texts |= {path: new} if statuses[path] == "retargeted" else {}
+        for path, _, *receipt in self.tree_with(new_texts):
+            yield path, statuses.get(path, "untouched"), *receipt
+
     @exact
     def merge_uploads(self):
         old, new = self.stored.models, self.uploaded.models
@@ -731,13 +758,15 @@ class Expected:
         changes = sorted(self.sql_changes(), key=lambda change: by_event(change[0]))
         for event, forms, _ in (change for change in changes if not change[2]):
             arrivals = [
-                other.path
-                for other, old, new in changes
-                if (other.report, old, new) == (event.report, [], forms)
-                and timedelta(0) <= other.event_at - event.event_at <= timedelta(hours=1)
+                x for x, old, new in changes if (x.report, old, new) == (event.report, [], forms)
             ]
-            if arrivals and arrivals[0] != event.path:
-                paths = event.path, arrivals[0]
+            later = [other for other in arrivals if other.event_at >= event.event_at][:1]
+            earlier = [other for other in arrivals if other.event_at <= event.event_at][-1:]
+            others = [other for other in later + earlier if other.path != event.path]
+            gaps = [(abs(other.event_at - event.event_at), other.path) for other in others]
+            gaps = [(gap, path) for gap, path in gaps if gap <= timedelta(hours=1)]
+            if gaps:
+                paths = event.path, min(gaps, key=lambda each: each[0])[1]
                 yield event.event_id, *paths, *map(text.query_file, paths)
 
     @exact

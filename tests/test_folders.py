@@ -10,18 +10,20 @@ from sqlinlay.cli import main
 from sqlinlay.plans import folders
 from sqlinlay.sources import tree
 from sqlinlay.sources.storage import Folder
-from sqlinlay.sources.store import Store
+from sqlinlay.sources.store import Store, UnwrittenFilesError
 from sqlinlay.sources.tables import UnknownReportError
 from tests.brute_force.text import house_style
 from tests.made_up import model_text
-from tests.support import assert_rows, tree_contents
+from tests.support import assert_rows, files_frame, queries_frame, tree_contents
 
 TABLES = "R/R.SemanticModel/definition/tables"
+SETTINGS = "R/R.SemanticModel/definition/expressions.tmdl"
 
 # A made-up project, with deliberately invalid bytes.
 PROJECT = {
     f"{TABLES}/_Measures.tmdl": b"\xef\xbb\xbf\xff" + model_text("select 1").encode() + b"\r\n",
     f"{TABLES}/Lanes.tmdl": model_text("select a from lanes").encode() + b"\r\n\xff",
+    SETTINGS: b'expression url = "old"\r\nexpression database = "one"\r\n',
     "R/queries/measures.sql": b"select 2\r\n",
     "R/queries/stale.sql": b"select 3",
     "R/queries/old/bad.sql": b"\xff",
@@ -43,7 +45,8 @@ def project(tmp_path):
 
 @pytest.mark.parametrize("entries_per_descent", [0, 3, 1000])
 def test_listing_finds_every_entry_once(spark, project, entries_per_descent):
-    entries = [(str(p.relative_to(project)), p.is_dir()) for p in Path(project).rglob("*")]
+    names = [(str(p.relative_to(project)), p.is_dir()) for p in Path(project).rglob("*")]
+    entries = [(path, is_dir, len(PROJECT.get(path, b""))) for path, is_dir in names]
     assert_rows(tree.list_entries(spark, project, None, entries_per_descent), entries)
 
 
@@ -55,7 +58,7 @@ def test_listing_works_on_other_file_systems_too(project):
 
 def test_a_circular_link_is_not_followed(spark, project):
     Path(project, "Loose/again").symlink_to(project)
-    entries = tree.list_entries(spark, project, "Loose")
+    entries = tree.list_entries(spark, project, "Loose").drop("n_bytes")
     assert_rows(entries, [("Loose", True), ("Loose/100% a&b.m", False)])
 
 
@@ -87,8 +90,33 @@ def test_sync_rewrites_one_file_and_copies_every_other_byte(project, store):
 
 def test_a_named_report_without_a_model_folder_is_its_own_root(project, store):
     extracted = tree_contents(folders.extract_folder_tree(project, store, "Loose").tree("reports"))
-    assert extracted.keys() == {"Loose/100% a&b.m", "Loose/queries/100_a_b.sql"}
-    assert extracted["Loose/queries/100_a_b.sql"] == b"select 4\n"
+    assert extracted == PROJECT | {"Loose/queries/100_a_b.sql": b"select 4\n"}
+
+
+@pytest.mark.parametrize(
+    "job", ["extract_folder_tree", "format_folder_tree", "sync_folder_tree", "setup_reports"]
+)
+def test_a_job_for_one_report_carries_the_others_through(project, store, job):
+    done = getattr(folders, job)(project, store, "Hollow").tree("reports")
+    assert tree_contents(done) == PROJECT
+    extracts = job in ("extract_folder_tree", "setup_reports")
+    assert Path(done.removeprefix("file:"), "Hollow/queries").is_dir() == extracts
+
+
+def test_a_name_that_the_storage_cannot_hold_fails_the_job(spark, store, tmp_path, capsys):
+    path = f"R/Model/tables/{'表' * 90}.tmdl"
+    uploaded = spark.createDataFrame([(path, b"x"), ("R/a.m", b"y")], "path string, content binary")
+    with pytest.raises(UnwrittenFilesError, match="1 file") as raised:
+        folders.unpack_uploads(uploaded, store)
+    assert_rows(spark.read.parquet(raised.value.quarantine).drop("error"), [("reports", path)])
+
+    files_frame(
+        spark, {path: model_text("SELECT 1")}
+    ).write.parquet(f"{tmp_path}/report_files.parquet")
+    queries_frame(spark, {}).write.parquet(f"{tmp_path}/query_files.parquet")
+    assert main(["publish", str(tmp_path), store.location], spark) == 1
+    assert "could not be written" in capsys.readouterr().err
+    assert not store.latest().table_names()
 
 
 def test_setup_gives_the_same_tree_after_a_stop(project, store, monkeypatch):
@@ -108,16 +136,41 @@ def test_setup_gives_the_same_tree_after_a_stop(project, store, monkeypatch):
     assert_rows(totals, [("total", "", 2, 3, 2, 1, 0, 2, 0, 1)])
 
 
-def test_extract_format_edit_and_sync_from_the_command_line(spark, project, tmp_path, capsys):
-    def run(command, folder):
-        assert main([command, str(folder), str(tmp_path / command)], spark) == 0
+def test_the_whole_workflow_on_a_folder_from_the_command_line(spark, project, tmp_path, capsys):
+    def run(command, folder, *options):
+        assert main([command, str(folder), str(tmp_path / command), *map(str, options)], spark) == 0
         return Store(spark, tmp_path / command).latest().tree("reports").removeprefix("file:")
 
     work = shutil.copytree(run("format-folder", run("extract-folder", project)), tmp_path / "work")
     query = work / "R/queries/lanes.sql"
     assert query.read_text() == house_style("select a from lanes")
-    query.write_text("SELECT a FROM lanes WHERE b = '{{site}}'\n")
+    query.write_text("SELECT a FROM lanes WHERE b = '{{database}}'\n")
 
-    model = tree_contents(run("sync-folder", work))[f"{TABLES}/Lanes.tmdl"].decode()
-    assert model == model_text("\nSELECT a FROM lanes WHERE b = '{{site}}'\n") + "\n"
+    synced = run("sync-folder", work)
+    model = tree_contents(synced)[f"{TABLES}/Lanes.tmdl"].decode()
+    assert model == model_text("\nSELECT a FROM lanes WHERE b = '{{database}}'\n") + "\n"
     assert "n_updated = 1, n_unchanged = 1" in capsys.readouterr().out
+
+    (tmp_path / "urls.json").write_text('{"UAT": "uat.example.test"}')
+    tenant = "--db", "two", "--urls", str(tmp_path / "urls.json")
+    for report, env in ("R", "PROD"), ("r", "UAT"):
+        request = synced, str(tmp_path / "refused"), "--reports", report, "--env", env, *tenant
+        assert main(["retarget-folder", *request], spark) == 1
+    retargeted = run("retarget-folder", synced, "--reports", "R", "--env", "UAT", *tenant)
+    settings = b'expression url = "uat.example.test"\nexpression database = "two"\n'
+    assert tree_contents(retargeted) == tree_contents(synced) | {SETTINGS: settings}
+
+    Path(retargeted, "R/queries/measures.sql").write_text("SELECT missing FROM lanes")
+    Path(retargeted, TABLES, "Cut.m").write_text('Value.NativeQuery(s, "SELECT 1')
+    lanes = spark.createDataFrame([(1, "one"), (2, "two"), (3, "two")], "a int, b string")
+    lanes.write.parquet(str(tmp_path / "lanes.parquet"))
+    run("refresh-folder", retargeted, "--of", "R", "--warehouse", tmp_path, "--tables", "lanes")
+    calls = Store(spark, tmp_path / "refresh-folder").latest().read("calls")
+    assert_rows(
+        calls.selectExpr("substring_index(path, '/', -1)", "rewritten", "status", "n_rows"),
+        [
+            ("Lanes.tmdl", False, "ok", 2),
+            ("_Measures.tmdl", True, "failed", None),
+            ("Cut.m", False, "failed", None),
+        ],
+    )

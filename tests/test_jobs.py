@@ -11,10 +11,10 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from sqlinlay.cli import main
-from sqlinlay.operators import formatting, lineage, sync
+from sqlinlay.operators import events, formatting, lineage, sync
 from sqlinlay.operators.catalog import extract_catalog
 from sqlinlay.plans import deploy, edits, extract, history, ingest
-from sqlinlay.sources.tables import UnknownReportError
+from sqlinlay.sources.tables import SCHEMAS, UnknownReportError
 from tests.made_up import model_text
 from tests.support import assert_rows, files_frame, queries_frame, tree_contents
 
@@ -107,6 +107,33 @@ def test_publishing_exports_the_new_set_and_is_settled_by_one_run(tables, expect
     assert tree_contents(again.tree("query_files")) == files
 
 
+def test_publishing_one_report_leaves_the_others_in_place(spark, store):
+    def files(sql):
+        return files_frame(spark, {f"{name}/Model/tables/t.m": model_text(sql) for name in "AB"})
+
+    queries = queries_frame(spark, {"A/queries/stale.sql": "old", "C/queries/own.sql": "own"})
+    before = extract.publish_query_files(queries, files("SELECT 1"), store)
+    done = extract.publish_query_files(queries, files("SELECT 2"), store, "A")
+    others = before.read("query_files").filter("report != 'A'").collect()
+    assert_rows(done.read("query_files").filter("report != 'A'"), others)
+    renewed = tree_contents(before.tree("query_files")) | {"A/queries/t.sql": b"SELECT 2\n"}
+    assert tree_contents(done.tree("query_files")) == renewed and len(renewed) == 3
+
+    emptied = extract.publish_query_files(queries, files("DELETE"), store, "A").tree("query_files")
+    assert os.listdir(f"{emptied}/A/queries".removeprefix("file:")) == []
+
+
+def test_a_rename_may_save_before_it_deletes(spark):
+    saved, deleted = datetime(2026, 1, 1, 9, 0, 0), datetime(2026, 1, 1, 9, 0, 1)
+    rows = [
+        (1, "R", "R/New.m", False, model_text("SELECT 1"), 7, saved, saved),
+        (2, "R", "R/Old.m", True, None, 7, deleted, deleted),
+    ]
+    feed = spark.createDataFrame(rows, SCHEMAS["file_events"])
+    renames = events.renamed_models(feed, files_frame(spark, {"R/Old.m": model_text("select 1")}))
+    assert_rows(renames, [(2, "R/Old.m", "R/New.m", "old.sql", "new.sql")])
+
+
 def test_merging_the_same_uploads_again_changes_nothing(tables, store):
     done = ingest.merge_uploads(tables.files, tables.uploads, store)
     assert done.read("failed_transfers").count() == tables.uploads.filter("content IS NULL").count()
