@@ -1 +1 @@
-"""Operators that turn a raw text corpus into training data. Nothing else in the library needs them."""
+"""Operators that turn a raw text corpus into training data. No other package needs them."""

@@ -2,8 +2,8 @@
 
 A passage of ``m`` characters that occurs with at most ``k`` edits shares ``m + 1 - q * (k + 1)``
 q-grams or more with that place, all on ``k + 1`` neighbouring diagonals. Shared q-grams are counted
-in overlapping bands of diagonals, and only bands that reach this bound are aligned. The filter loses
-no match within the edit budget.
+in overlapping bands of diagonals, and only bands that reach this bound are aligned. The filter
+loses no match within the edit budget.
 
 The benchmark is indexed in blocks of bounded size, and each block goes to the documents, so the
 corpus is not shuffled.

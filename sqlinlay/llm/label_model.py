@@ -1,9 +1,9 @@
 """A generative model of voters that fire or abstain, fitted to counts of their vote patterns.
 
 Given the hidden label, each voter depends on at most one other, so voters that say the same thing
-are not counted twice. Expectation maximisation learns the voters' rates, anchored by any known labels.
-The dependency of highest conditional mutual information is then added and the rates are learned
-again, until no further one is worth its parameters.
+are not counted twice. Expectation maximisation learns the voters' rates, anchored by any known
+labels. The dependency of highest conditional mutual information is then added and the rates are
+learned again, until no further one is worth its parameters.
 """
 
 import warnings
@@ -67,7 +67,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _joint(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Counts by label, two votes and the two voters, if each pattern occurs ``weights[label]`` times."""
+    """Counts by label, two votes and the two voters, from each pattern's weight per label."""
     states = np.stack([1 - votes, votes])
     weighted = weights[:, None, None, None] * states.transpose(0, 2, 1)[:, None]
     return weighted @ states + _SMOOTHING
@@ -93,7 +93,7 @@ def _maximized(votes: np.ndarray, weights: np.ndarray, parents: np.ndarray) -> L
 
 
 def _with_best_dependency(parents: np.ndarray, joint: np.ndarray) -> np.ndarray | None:
-    """Join two trees of the forest by the edge that explains most, if it pays for its parameters."""
+    """Join two trees of the forest by the edge that explains most, if that is enough."""
 
     def path_to_root(voter: int) -> list[int]:
         return [voter] if parents[voter] < 0 else [voter, *path_to_root(parents[voter])]

@@ -1,4 +1,4 @@
-"""Inside a task: shingle sets, their MinHash signatures, and the walk through a part of the forest."""
+"""Inside a task: shingle sets, their MinHash signatures, and the walk through the forest."""
 
 import math
 from typing import NamedTuple
@@ -54,7 +54,9 @@ def sketch(texts: pa.Array, similarity: Similarity, *, with_shingles: bool) -> p
         n_shingles=sizes,
         digest=pa.array([xxhash.xxh3_128_digest(each) for each in sets], pa.binary()),
         signature=pa.array([row.tobytes() for row in signatures], pa.binary()),
-        shingles=pa.array([each.tobytes() if with_shingles else None for each in sets], pa.binary()),
+        shingles=pa.array(
+            [each.tobytes() if with_shingles else None for each in sets], pa.binary()
+        ),
     )
 
 

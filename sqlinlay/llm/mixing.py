@@ -123,7 +123,7 @@ def plan_mix(
 def _targets(
     totals: DataFrame, weight: Column, budgets: Sequence[float], max_epochs: float
 ) -> DataFrame:
-    """Water-filling: sources fill up in the order of capacity per weight, the rest share a level."""
+    """Water-filling: sources fill up in order of room per weight, and the rest share a level."""
     rows = totals.withColumns(
         {"weight": F.greatest(weight, F.lit(0.0)), "room": F.col("source_size") * float(max_epochs)}
     ).withColumn("budget", F.explode(F.lit(sorted({float(budget) for budget in budgets}))))

@@ -1,8 +1,8 @@
 """Near-duplicate groups from an LSH forest of MinHash signatures.
 
 1. Texts with the same shingle set become one node, so exact copies cost nothing further.
-2. Each tree orders the nodes by a path of MinHash values, and a region is the nodes below one prefix.
-   A region that is too heavy for a task is divided by a longer prefix, so its depth follows the data.
+2. Each tree orders the nodes by a path of MinHash values, and a region is the nodes below one
+   prefix. One that is too heavy for a task is divided by a longer prefix: depth follows the data.
 3. A region's sets meet in a cell. Neighbours by longest common prefix are the candidates there, and
    every link is confirmed on the full sets. Regions with the same first node share a cell, which is
    why a set travels a few times and not once per tree.
@@ -38,9 +38,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """``(doc_id, doc_key, n_shingles, component_id, kept)`` for every row of ``(doc_id, text)``.
 
-    Words are split at ASCII white space, with A-Z in lower case, and shingles are compared as 64-bit
-    hashes. A text with fewer words than a shingle is one shingle. ``component_id`` is the lowest id
-    that links lead to, and ``kept`` marks that document.
+    Words are split at ASCII white space, with A-Z in lower case, and shingles are compared as
+    64-bit hashes. A text with fewer words than a shingle is one shingle. ``component_id`` is the
+    lowest id that links lead to, and ``kept`` marks that document.
 
     A null or wordless text has no shingles and no links. Null ids come after all others. Every row
     is judged by its own text, and rows that agree in id and text get the same result. Other columns
@@ -137,7 +137,7 @@ def _grow_forest(nodes: DataFrame, similarity: Similarity, region_weight: int) -
 
 
 def _region_cells(levels: list[DataFrame], region_weight: int) -> DataFrame:
-    """``(cell, node)``. What is crowded at the last depth is cut in blocks, each with its leader."""
+    """``(cell, node)``. A region that stays crowded is cut in blocks, each with its leader."""
     leaves = reduce(DataFrame.union, (x.filter("not is_crowded") for x in levels[:-1]), levels[-1])
     # Powers of two make the blocks of one crowd coincide from tree to tree.
     n_blocks = F.pow(2, F.ceil(F.log2(F.ceil(F.col("load") / region_weight)))).cast("long")

@@ -63,7 +63,9 @@ def _excerpt(luck: random.Random, backgrounds: Sequence[str]) -> list[str]:
     excerpt = text[start : start + _EXCERPT_CHARS]
     words = [] if _INTRODUCTION.search(excerpt) else excerpt.split(" ")[1:-1]
     words = [word for word in words if not re.search("@|(?:[0-9].*){3}", word)]
-    return words + [_word(luck) + luck.choice(("", "", "", ",", ".")) for _ in range(30 - len(words))]
+    return words + [
+        _word(luck) + luck.choice(("", "", "", ",", ".")) for _ in range(30 - len(words))
+    ]
 
 
 def _example(luck: random.Random, words: list[str]) -> Example:

@@ -71,7 +71,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's spans as ``kind:start:end``, with counts and a digest of the patterns' own."""
+    """Each document's spans as ``kind:start:end``, with the patterns' counts and digest."""
     docs = _documents(spark, folder)
     found = docs.select("doc_id", pii.personal_data(pii.train_tagger(docs)).alias("found"))
 

@@ -231,7 +231,9 @@ def _matches(forms: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(forms, pattern).to_numpy(zero_copy_only=False)
 
 
-def _labels_at(origins: np.ndarray, starts: np.ndarray, ends: np.ndarray, spans: Spans) -> np.ndarray:
+def _labels_at(
+    origins: np.ndarray, starts: np.ndarray, ends: np.ndarray, spans: Spans
+) -> np.ndarray:
     """The label of a span that each token overlaps, or 0."""
     labels = np.zeros(len(starts), np.int64)
     for origin, own in zip(origins, spans):

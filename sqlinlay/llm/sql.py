@@ -23,7 +23,8 @@ WITH lines AS (
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ), windows AS (
     SELECT doc_id, line,
-           content || chr(10) || lead(content) OVER own || chr(10) || lead(content, 2) OVER own AS run
+           content || chr(10) || lead(content) OVER own
+                   || chr(10) || lead(content, 2) OVER own AS run
     FROM lines
     WINDOW own AS (PARTITION BY doc_id ORDER BY line)
 ), later AS (
@@ -34,7 +35,9 @@ WITH lines AS (
     SELECT DISTINCT doc_id, line + unnest([0, 1, 2]) AS line FROM later
 ), cuts AS (
     SELECT doc_id, min(line) AS first_line, count(*) AS n
-    FROM (SELECT *, line - row_number() OVER (PARTITION BY doc_id ORDER BY line) AS cut FROM removed)
+    FROM (
+        SELECT *, line - row_number() OVER (PARTITION BY doc_id ORDER BY line) AS cut FROM removed
+    )
     GROUP BY doc_id, cut
 )
 SELECT doc_id,

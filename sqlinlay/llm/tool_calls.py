@@ -1,8 +1,8 @@
 """Formatting chats with tool calls as canonical JSON, in DataFrame operations alone.
 
 A message's calls are put in dependency order and validated where they stand. Calls and results are
-then linked by a hash join on their identifier, which carries no text, and each result moves directly
-behind its call. Texts are gathered into records of a bounded number of turns.
+then linked by a hash join on their identifier, which carries no text, and each result moves
+directly behind its call. Texts are gathered into records of a bounded number of turns.
 """
 
 from collections.abc import Mapping
@@ -31,13 +31,14 @@ def format_chats(
     ``part`` is ``turn // turns_per_record``, so most conversations are one record. The JSON has
     sorted keys, no spacing and no null fields; arguments that are not JSON stay as a string.
 
-    No message is dropped. What is wrong is listed in ``problems``, mostly as ``"<call id>: <what>"``.
-    An identifier links its first call to its first result, and any other result stays where it is.
+    No message is dropped. What is wrong is listed in ``problems``, mostly as ``"<call id>:
+    <what>"``. An identifier links its first call to its first result, and any other result stays
+    where it is.
 
     Repeated rows count once. A message with a null ``conv_id`` or ``turn`` is a record of its own
     with a null ``part``, as are all but one of the different messages that claim the same turn. A
-    null role is a problem and a null text is left out. Other columns are ignored, and an empty table
-    gives an empty one.
+    null role is a problem and a null text is left out. Other columns are ignored, and an empty
+    table gives an empty one.
     """
     messages = _with_places(messages)
     placed = messages.filter("is_placed")
@@ -60,8 +61,8 @@ def format_chats(
 
     part = F.when(F.col("is_placed"), F.floor(F.col("turn") / turns_per_record))
     entry = F.when(F.col("json").isNotNull(), F.struct("turn", "rank", "json", "n_calls"))
-    records = rows.groupBy("conv_id", part.alias("part"), F.when(~F.col("is_placed"), F.col("digest")))
-    records = records.agg(
+    alone = F.when(~F.col("is_placed"), F.col("digest"))
+    records = rows.groupBy("conv_id", part.alias("part"), alone).agg(
         F.sort_array(F.collect_set(entry)).alias("entries"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
     )
@@ -71,7 +72,7 @@ def format_chats(
         F.size("entries").alias("n_messages"),
         F.aggregate("entries.n_calls", F.lit(0), lambda total, n: total + n).alias("n_calls"),
         "problems",
-        F.concat(F.lit('{"messages":['), F.array_join("entries.json", ","), F.lit("]}")).alias("json"),
+        F.format_string('{"messages":[%s]}', F.array_join("entries.json", ",")).alias("json"),
     )
 
 
@@ -166,7 +167,7 @@ def _serialised(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFram
 
 
 def _links(calls: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per identifier that is called, the place of its first call and the turn of its first result."""
+    """Per called identifier, the place of its first call and the turn of its first result."""
     firsts = calls.dropna(subset="call_id").groupBy(_LINK)
     firsts = firsts.agg(F.min(F.struct("turn", "rank")).alias("call"))
     answers = messages.dropna(subset="call_id").groupBy(_LINK).agg(F.min("turn").alias("answer"))
@@ -195,14 +196,16 @@ def _link_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
         .when(F.struct("turn", "rank") != F.col("call"), "identifier used again")
         .when(F.col("answer").isNull(), "no result")
     )
-    own = calls.join(links, _LINK, "left").select("conv_id", "turn", _problem(F.col("call_id"), what))
+    own = calls.join(links, _LINK, "left")
+    own = own.select("conv_id", "turn", _problem(F.col("call_id"), what))
     needs = calls.select(
         "conv_id", "turn", F.col("call_id").alias("needy"), F.explode("depends_on").alias("call_id")
     )
     what = F.when(F.col("call").isNull(), "depends on an unknown call").when(
         F.col("call.turn") > F.col("turn"), "depends on a later turn"
     )
-    unmet = needs.join(links, _LINK, "left").select("conv_id", "turn", _problem(F.col("needy"), what))
+    unmet = needs.join(links, _LINK, "left")
+    unmet = unmet.select("conv_id", "turn", _problem(F.col("needy"), what))
     found = own.union(unmet).toDF("conv_id", "turn", "problem").dropna()
     return found.select("conv_id", "turn", F.array("problem").alias("problems"))
 

@@ -82,7 +82,8 @@ def threshold_search(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.
     """Each query's ``k`` best rows, ties to the earlier one, and the number of scores computed.
 
     A result is ``score * len(rows) - row``, so that one comparison settles both; the best is last.
-    Queries share their accesses: a row that one of them has come to is scored for all that are open.
+    Queries share their accesses: a row that one of them has come to is scored for all that are
+    open.
     """
     n_rows, dimensions = len(rows), np.arange(rows.shape[1])
     lists = np.argsort(rows, axis=0)

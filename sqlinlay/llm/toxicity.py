@@ -166,12 +166,11 @@ def _stem_evidence(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             is_own = np.vstack([np.ones(len(words.ids), bool), ids[1:] != ids[0]])
             pairs, n = np.unique((words.rows * n_stems + ids)[is_own], return_counts=True)
             (row, stem), evidence = np.divmod(pairs, n_stems), np.minimum(n, MAX_EVIDENCE)
-            sums = (np.bincount(stem, each, n_stems) for each in (evidence, evidence * permille[row]))
-            total, toxic = (each.astype(np.int64) for each in sums)
+            total = np.bincount(stem, evidence, n_stems).astype(np.int64)
+            toxic = np.bincount(stem, evidence * permille[row], n_stems).astype(np.int64)
             used = np.flatnonzero(total)
-            yield pa.record_batch(
-                {"stem": stems.dictionary.take(used), "evidence": total[used], "permille": toxic[used]}
-            )
+            columns = stems.dictionary.take(used), total[used], toxic[used]
+            yield pa.record_batch(list(columns), names=["stem", "evidence", "permille"])
             permille = permille[len(texts) :]
 
 

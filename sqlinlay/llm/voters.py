@@ -13,8 +13,8 @@ from sqlinlay.llm import batches
 class Voter(NamedTuple):
     """Fires where ``pattern`` (RE2 syntax) matches, or else where enough words begin with a stem.
 
-    Stems are in lower case, and one that ends in a space is a whole word. ``trust`` is a first guess
-    at how often the voter is right.
+    Stems are in lower case, and one that ends in a space is a whole word. ``trust`` is a first
+    guess at how often the voter is right.
     """
 
     name: str

@@ -33,7 +33,9 @@ def test_held_out_documents_are_predicted_without_their_labels(spark, samples, t
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % n_folds == fold)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= threshold)
     # Some junk documents are labelled toxic for words that they no longer hold.
-    fair = [row for row in rows if row.held_out and (label == "quality" or row.quality or not row.toxic)]
+    fair = [
+        row for row in rows if row.held_out and (label == "quality" or row.quality or not row.toxic)
+    ]
     for truth in (0, 1):
         right = [row.predicted == truth for row in fair if row[label] == truth]
         assert np.mean(right) > 0.95
@@ -64,12 +66,16 @@ def test_training_on_empty_tables(spark, label, wanted):
 
 def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     luck = random.Random(2)
-    abuse = ["you are an idiot", "stupid “loser”", "worthless scum", "shut up, moron", "pathetic trash"]
+    abuse = [
+        "you are an idiot", "stupid “loser”", "worthless scum", "shut up, moron", "pathetic trash"
+    ]
     rows = [(n, prose(luck, 40)) for n in range(600)]
     rows += [(-n, f"{prose(luck, 30)} {luck.choice(abuse)} grubwit grubwit") for n in range(1, 100)]
     docs = documents(spark, rows)
     model = toxicity.train_toxicity(docs)
-    assert {row.doc_id for row in toxicity.drop_toxic(docs, model, 0.7).collect()} == set(range(600))
+    assert {
+        row.doc_id for row in toxicity.drop_toxic(docs, model, 0.7).collect()
+    } == set(range(600))
     unseen = documents(spark, [(1, "what a grubwit, a real grubwit")])
     assert unseen.select(model.score()).first()[0] > 0.7
 

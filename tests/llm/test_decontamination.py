@@ -54,7 +54,9 @@ def test_the_filter_loses_no_match_within_the_budget(
     for doc_id, text in rows:
         for item_id, item in enumerate(items):
             costs = [(fewest_edits(each, text), len(each)) for each in passages(item)]
-            rates = [edits / size for edits, size in costs if edits <= min(size // 10, size // 8 - 1)]
+            rates = [
+                edits / size for edits, size in costs if edits <= min(size // 10, size // 8 - 1)
+            ]
             wanted += [(doc_id, item_id, min(rates))] if rates else []
     assert 40 < len(wanted) < len(rows)
     table = benchmark(spark, list(enumerate(items)))
@@ -63,8 +65,11 @@ def test_the_filter_loses_no_match_within_the_budget(
 
 
 def test_spans_excerpts_and_odd_rows(spark):
-    item = "Which river flows through the old town, and in what year was its first stone bridge built? "
-    item += "Answer with the name of the river, a comma, and then the year as four digits, nothing more."
+    item = (
+        "Which river flows through the old town, and in what year was its first stone bridge "
+        "built? Answer with the name of the river, a comma, and then the year as four digits, "
+        "nothing more."
+    )
     leaky = [
         (1, f"😀é {item} end"),
         (1, f"😀é {item} end"),
@@ -91,4 +96,6 @@ def test_the_sample_corpus_is_flagged_where_it_holds_an_item(spark, samples):
     docs = spark.read.parquet(str(folder / "documents.parquet")).collect()
     wanted = [(doc.doc_id, any(item in doc.text for item in items)) for doc in docs]
     assert any(flag for _, flag in wanted)
-    assert_rows(queries.benchmark_leaks(spark, str(folder)).select("doc_id", "contaminated"), wanted)
+    assert_rows(
+        queries.benchmark_leaks(spark, str(folder)).select("doc_id", "contaminated"), wanted
+    )

@@ -10,7 +10,10 @@ from sqlinlay.llm.json_schema import violations
 from sqlinlay.llm.tool_calls import CALLS_TYPE, format_chats
 from tests.support import assert_rows, plan_of
 
-SCHEMA = f"conv_id long, turn long, role string, text string, tool_calls {CALLS_TYPE}, tool_call_id string"
+SCHEMA = (
+    "conv_id long, turn long, role string, text string, "
+    f"tool_calls {CALLS_TYPE}, tool_call_id string"
+)
 TOOLS = {"echo": {"type": "object", "properties": {"n": {"type": "integer"}}}}
 
 
@@ -79,7 +82,9 @@ def test_every_problem_is_named_and_no_message_is_lost(spark):
         call(None, name="other"),
     ]
     answers = [result(turn, name) for turn, name in enumerate(["x", "y", "bad", "x", "stray"], 1)]
-    rows = [calling(0, *faulty, None), *answers, calling(6, call("late"), call("x")), result(7, "late")]
+    rows = [
+        calling(0, *faulty, None), *answers, calling(6, call("late"), call("x")), result(7, "late")
+    ]
     record = formatted(spark, rows).first()
     assert (record.n_messages, record.n_calls) == (len(rows), 7)
     assert record.problems == [
