@@ -40,9 +40,13 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return join_by_document(docs, broadcast_if_small(keys), "left_anti")
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Mark a written table of narrow rows for broadcast if its count allows; else it is shuffled."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+def broadcast_if_small(keys: DataFrame, lists: str | None = None) -> DataFrame:
+    """Mark a written table of narrow rows for broadcast if its count allows; else it is shuffled.
+
+    Each element of the column ``lists`` counts as a row.
+    """
+    n_rows = (keys.select(F.explode(lists)) if lists else keys).count()
+    return F.broadcast(keys) if n_rows <= BROADCAST_ROWS else keys
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

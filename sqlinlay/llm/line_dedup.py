@@ -1,6 +1,7 @@
 """Removing runs of lines that occur earlier in the corpus.
 
-Only hashes take part in the search. Texts move once at most, to meet their list of cuts.
+Only hashes take part in the search. The lists of cuts then go to the texts or, if there are too
+many for that, the texts move once to meet them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sqlinlay.distributed.skew import join_groups, salted_groups
 from sqlinlay.functions.text import let
-from sqlinlay.llm.corpus import doc_key, join_by_document, unused_name
+from sqlinlay.llm.corpus import broadcast_if_small, doc_key, join_by_document, unused_name
 from sqlinlay.sources.scratch import materialize
 
 WINDOW_LINES = 3
@@ -35,7 +36,8 @@ def remove_repeated_lines(
     changes = {"text": F.when(cuts.isNull(), F.col("text")).otherwise(_without_lines(cuts))}
     if cuts_column:
         changes[cuts_column] = F.coalesce(cuts, F.array().cast(_CUTS_TYPE))
-    return join_by_document(docs, found, "left").withColumns(changes).drop(name)
+    joined = join_by_document(docs, broadcast_if_small(found, lists=name), "left")
+    return joined.withColumns(changes).drop(name)
 
 
 def repeated_line_ranges(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
