@@ -34,7 +34,7 @@ def train_tagger(
     docs: DataFrame,
     annotated: Sequence[Example] = (),
     *,
-    n_planted: int = 2_000,
+    n_planted: int = 3_000,
     max_docs: int = 500,
     max_chars: int = 4_000_000,
 ) -> Tagger:

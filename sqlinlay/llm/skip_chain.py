@@ -23,6 +23,7 @@ LABELS = ("outside", "identifier", "name", "secret")
 SWEEPS = 6
 FEATURE_BITS = 19
 MIN_SKIP_CHARS = 3
+PLAIN_MENTIONS_VOTE = 0.1
 
 # A feature of fewer training texts is not learned, or the field would memorise their rare words.
 MIN_TEXTS = 4
@@ -39,12 +40,13 @@ Spans = Sequence[Sequence[tuple[str, int, int]]]
 
 class Tagger(NamedTuple):
     token_weights: np.ndarray  # by feature and label
-    edge_weights: np.ndarray  # by kind of edge, first label and second label
+    edge_weights: np.ndarray  # by kind of edge, for ends whose labels differ
 
     def tag(self, texts: pa.Array, known: Spans) -> list[list[tuple[str, int, int]]]:
         """The entities of each text outside its ``known`` spans, which count as evidence."""
         graph = _graph(texts, known)
-        labels = _propagate(self, graph)[0].argmax(axis=0) * ~graph.is_known
+        beliefs, _ = _propagate(_potentials(self, graph), graph.edges)
+        labels = beliefs.argmax(axis=0) * ~graph.is_known
         first, second = graph.edges[:, graph.edge_kinds < _APART]
         continues = np.zeros(len(labels) + 1, bool)
         continues[second] = labels[first] == labels[second]
@@ -63,15 +65,15 @@ def fit_tagger(
     known: Spans,
     entities: Spans,
     *,
-    epochs: int = 8,
+    epochs: int = 6,
     batch_size: int = 100,
-    learning_rate: float = 0.3,
+    learning_rate: float = 0.5,
 ) -> Tagger:
     """Raise the likelihood of the ``entities`` with AdaGrad, taking beliefs for marginals."""
     n_labels = len(LABELS)
     tagger = Tagger(
         np.zeros((1 << FEATURE_BITS, n_labels), np.float32),
-        np.zeros((_SIMILAR + 1, n_labels, n_labels), np.float32),
+        np.zeros(_SIMILAR + 1, np.float32),
     )
     token_squares, edge_squares = (np.ones_like(weights) for weights in tagger)
     prepared, n_texts = [], np.zeros(1 << FEATURE_BITS, np.int64)
@@ -85,13 +87,16 @@ def fit_tagger(
         in_texts = batches.distinct((graph.features * batch_size + rows).ravel())
         np.add.at(n_texts, in_texts // batch_size, 1)
     for graph, truth, used, places in prepared * epochs:
-        beliefs, cavities = _propagate(tagger, graph)
-        errors = np.tile(truth - _normalized(beliefs), len(graph.features))
+        potentials = _potentials(tagger, graph)
+        beliefs, cavities = _propagate(potentials, graph.edges)
+        errors = (truth - _normalized(beliefs)) * potentials.token_factors
+        errors[LABELS.index("outside")] = 0
+        errors = np.tile(errors, len(graph.features))
         gradient = np.stack([np.bincount(places, each, len(used)) for each in errors], axis=1)
         gradient[n_texts[used] < MIN_TEXTS] = 0
         token_squares[used] += gradient**2
         tagger.token_weights[used] += learning_rate * gradient / np.sqrt(token_squares[used])
-        gradient = _edge_gradient(tagger, graph, truth, cavities)
+        gradient = _edge_gradient(graph, potentials, truth, cavities)
         edge_squares += gradient**2
         tagger.edge_weights[:] += learning_rate * gradient / np.sqrt(edge_squares)
     return tagger
@@ -104,22 +109,53 @@ class _Graph(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     is_known: np.ndarray
+    firsts: np.ndarray  # each token's first mention in its text
     features: np.ndarray  # by template and token
     edges: np.ndarray  # the earlier tokens, and the later ones
     edge_kinds: np.ndarray
 
 
-def _propagate(tagger: Tagger, graph: _Graph) -> tuple[np.ndarray, np.ndarray]:
+class _Potentials(NamedTuple):
+    """Log scores by label and token, and each edge's potential for two different labels.
+
+    Each comes with the factor by which it follows the weights.
+    """
+
+    tokens: np.ndarray
+    token_factors: np.ndarray
+    edges: np.ndarray
+    edge_factors: np.ndarray
+
+
+def _potentials(tagger: Tagger, graph: _Graph) -> _Potentials:
+    """Most mentions of an entity have nothing to show for it, and must not outvote one that has.
+
+    For each label a token's most telling mention therefore counts in full, and the others share a
+    small vote. So do the chain edges of plain mentions.
+    """
+    scores = sum(tagger.token_weights.take(each, axis=0) for each in graph.features).T
+    shares = 1 / np.bincount(graph.firsts)[graph.firsts].astype(np.float32)
+    factors = np.tile(PLAIN_MENTIONS_VOTE * shares, (len(LABELS), 1))
+    for own_scores, own_factors in zip(scores[1:], factors[1:]):
+        best = own_scores.copy()
+        np.maximum.at(best, graph.firsts, own_scores)
+        tied = np.flatnonzero(own_scores == best[graph.firsts])
+        own_factors[tied] = 1 / np.bincount(graph.firsts[tied])[graph.firsts[tied]]
+    is_telling = (scores > 0).any(axis=0)[graph.edges].any(axis=0) | (graph.edge_kinds >= _SAME)
+    edge_factors = np.where(is_telling, 1, shares[graph.edges].min(axis=0))
+    edges = tagger.edge_weights[graph.edge_kinds] * edge_factors
+    return _Potentials(scores * factors, factors, np.exp(edges), edge_factors)
+
+
+def _propagate(potentials: _Potentials, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sum-product: each token's log belief, and what each end of an edge believes without it."""
-    local = sum(tagger.token_weights.take(each, axis=0) for each in graph.features).T
-    senders, receivers = graph.edges.ravel(), graph.edges[::-1].ravel()
-    forward = np.exp(tagger.edge_weights).transpose(1, 2, 0).take(graph.edge_kinds, axis=2)
-    potentials = np.concatenate([forward, forward.transpose(1, 0, 2)], axis=2)
+    senders, receivers, local = edges.ravel(), edges[::-1].ravel(), potentials.tokens
+    if_different = np.tile(potentials.edges, 2)
     beliefs, messages = local, np.zeros((len(LABELS), len(senders)), np.float32)
     for _ in range(SWEEPS):
-        answers = np.roll(messages, len(graph.edge_kinds), axis=1)
+        answers = np.roll(messages, edges.shape[1], axis=1)
         cavities = _normalized(beliefs.take(senders, axis=1) - answers)
-        messages = np.log(sum(chance * row for chance, row in zip(cavities, potentials)))
+        messages = np.log(cavities + if_different * (1 - cavities))
         messages -= messages[0]
         received = [np.bincount(receivers, each, local.shape[1]) for each in messages]
         beliefs = local + np.array(received, np.float32)
@@ -127,16 +163,13 @@ def _propagate(tagger: Tagger, graph: _Graph) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _edge_gradient(
-    tagger: Tagger, graph: _Graph, truth: np.ndarray, cavities: np.ndarray
+    graph: _Graph, potentials: _Potentials, truth: np.ndarray, cavities: np.ndarray
 ) -> np.ndarray:
-    potentials = np.exp(tagger.edge_weights)[graph.edge_kinds]
-    joint = np.einsum("ae,be->eab", *np.hsplit(cavities, 2)) * potentials
-    joint /= joint.sum(axis=(1, 2), keepdims=True)
-    errors = np.einsum("ae,be->eab", truth[:, graph.edges[0]], truth[:, graph.edges[1]]) - joint
-    gradient = np.stack([errors[graph.edge_kinds == n].sum(0) for n in range(_SIMILAR + 1)])
-    # It does not matter which of two mentions comes first.
-    gradient[_SAME:] += gradient[_SAME:].transpose(0, 2, 1)
-    return gradient
+    alike = np.multiply(*np.hsplit(cavities, 2)).sum(axis=0)
+    expected = alike / (alike + potentials.edges * np.maximum(1 - alike, 0))
+    observed = (truth[:, graph.edges[0]] * truth[:, graph.edges[1]]).sum(axis=0)
+    errors = (expected - observed) * potentials.edge_factors
+    return np.bincount(graph.edge_kinds, errors, _SIMILAR + 1)
 
 
 def _normalized(logs: np.ndarray) -> np.ndarray:
@@ -158,6 +191,8 @@ def _graph(texts: pa.Array, known: Spans) -> _Graph:
     gap_kinds[gaps[_matches(forms.take(gaps), r"^ $")]] = _SPACED
     gap_kinds[gaps[_matches(forms.take(gaps), r"^(?:[-./'’+]|\) )$")]] = _JOINED
     at = 2 + 2 * np.flatnonzero((shapes[ids[2::2]] != _LOWER) | opens_value[ids[1:-1:2]])
+    # Inside a run of one token there is nothing to find, and its tight loops would echo messages.
+    at = at[(ids[at] != ids[at - 2]) | (ids[at] != ids[at + 2]) | (shapes[ids[at]] == _DIGITS)]
     starts, ends = positions[at], positions[at + 1]
     identifiers = [[("identifier", start, end) for _, start, end in own] for own in known]
     is_known = _labels_at(origins, starts, ends, identifiers) > 0
@@ -196,7 +231,9 @@ def _graph(texts: pa.Array, known: Spans) -> _Graph:
     skip_kinds = np.where(np.equal(*ids[at[skips]]), _SAME, _SIMILAR)
     edges = np.hstack([np.stack([chained, chained + 1]), skips])
     kinds = np.concatenate([gap_kinds[ids[at[chained] + 1]], skip_kinds])
-    return _Graph(origins, starts, ends, is_known, features, edges, kinds)
+    firsts = np.arange(len(at))
+    firsts[skips[1]] = skips[0]
+    return _Graph(origins, starts, ends, is_known, firsts, features, edges, kinds)
 
 
 def _skip_edges(rows: np.ndarray, keys: np.ndarray, is_linkable: np.ndarray) -> np.ndarray:
