@@ -2,8 +2,8 @@
 
 Given the hidden label, each voter depends on at most one other, so voters that say the same thing
 are not counted twice. Expectation maximisation learns the voters' rates, anchored by any known
-labels. The dependency of highest conditional mutual information is then added and the rates are
-learned again, until no further one is worth its parameters.
+labels. Dependencies are added one at a time, while they raise the likelihood by more than their
+parameters cost.
 """
 
 import warnings
@@ -14,6 +14,7 @@ import numpy as np
 # A voter's stated trust counts as much as this many documents on which it alone fired.
 PRIOR_DOCUMENTS = 2.0
 _SMOOTHING = 0.05
+_TOLERANCE = 1e-9
 
 
 class LabelModel(NamedTuple):
@@ -25,10 +26,15 @@ class LabelModel(NamedTuple):
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of 0/1 votes."""
+        negative, positive = self.log_chances(votes)
+        return sigmoid(positive - negative)
+
+    def log_chances(self, votes: np.ndarray) -> np.ndarray:
+        """The log chance of each label together with each row of votes."""
         given = np.where(self.parents >= 0, votes[:, self.parents], 0).astype(np.int64)
         firing = self.rates[:, given, np.arange(votes.shape[1])]
-        negative, positive = np.log(np.where(votes > 0, firing, 1 - firing)).sum(axis=2)
-        return sigmoid(positive - negative + np.log(self.prevalence / (1 - self.prevalence)))
+        of_votes = np.log(np.where(votes > 0, firing, 1 - firing)).sum(axis=2)
+        return of_votes + np.log([[1 - self.prevalence], [self.prevalence]])
 
 
 def fit_label_model(
@@ -47,25 +53,48 @@ def fit_label_model(
     counts = np.concatenate([counts, PRIOR_DOCUMENTS * np.append(np.ones(n_voters), n_voters)])
     labels = np.concatenate([labels, trust, [0.0]])
     is_unknown = np.isnan(labels)
-    beliefs = np.where(is_unknown, 1 - np.prod(1 - trust * votes, axis=1), labels)
-    parents = np.full(n_voters, -1)
-    while True:
+    guesses = np.where(is_unknown, 1 - np.prod(1 - trust * votes, axis=1), labels)
+    guessed_weights = counts * np.stack([1 - guesses, guesses])
+
+    def fitted(parents: np.ndarray) -> _Fit:
+        weights, likelihood = guessed_weights, -np.inf
         for _ in range(max_iterations):
-            weights = counts * np.stack([1 - beliefs, beliefs])
             model = _maximized(votes, weights, parents)
-            earlier, beliefs = beliefs, np.where(is_unknown, model.posterior(votes), labels)
-            if np.average(np.abs(beliefs - earlier), weights=counts) < 1e-6:
+            negative, positive = model.log_chances(votes)
+            beliefs = np.where(is_unknown, sigmoid(positive - negative), labels)
+            if_known = negative + beliefs * (positive - negative)
+            rows = np.where(is_unknown, np.logaddexp(negative, positive), if_known)
+            weights, earlier = counts * np.stack([1 - beliefs, beliefs]), likelihood
+            likelihood = counts @ rows
+            if is_settled := likelihood - earlier < _TOLERANCE * counts.sum():
                 break
-        else:
-            warnings.warn(f"the label model has not settled after {max_iterations} iterations")
-        if (parents := _with_best_dependency(parents, _joint(votes, weights))) is None:
-            return model
+        return _Fit(likelihood, model, weights, is_settled)
+
+    best = fitted(np.full(n_voters, -1))
+    while True:
+        # A fit may take two copies of one voter for the label itself, so the guesses propose too.
+        joints = (_joint(votes, weights) for weights in (best.weights, guessed_weights))
+        trials = (fitted(_with_best_dependency(best.model.parents, joint)) for joint in joints)
+        trial = max(trials, key=lambda fit: fit.likelihood)
+        if trial.likelihood <= best.likelihood + np.log(counts.sum()):
+            break
+        best = trial
+    if not best.is_settled:
+        warnings.warn(f"the label model has not settled after {max_iterations} iterations")
+    return best.model
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
+class _Fit(NamedTuple):
+    likelihood: float
+    model: LabelModel
+    weights: np.ndarray
+    is_settled: bool
+
+
 def _joint(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Counts by label, two votes and the two voters, from each pattern's weight per label."""
     states = np.stack([1 - votes, votes])
@@ -92,8 +121,8 @@ def _maximized(votes: np.ndarray, weights: np.ndarray, parents: np.ndarray) -> L
     return LabelModel(prevalence, parents, rates, fired[1] / fired.sum(0), correlations)
 
 
-def _with_best_dependency(parents: np.ndarray, joint: np.ndarray) -> np.ndarray | None:
-    """Join two trees of the forest by the edge that explains most, if that is enough."""
+def _with_best_dependency(parents: np.ndarray, joint: np.ndarray) -> np.ndarray:
+    """Join two trees of the forest by the edge of highest conditional mutual information."""
 
     def path_to_root(voter: int) -> list[int]:
         return [voter] if parents[voter] < 0 else [voter, *path_to_root(parents[voter])]
@@ -101,8 +130,8 @@ def _with_best_dependency(parents: np.ndarray, joint: np.ndarray) -> np.ndarray
     information = (joint * np.log(joint / _if_independent(joint))).sum((0, 1, 2))
     roots = np.array([path_to_root(voter)[-1] for voter in range(len(parents))])
     information[roots[:, None] == roots] = 0
-    if information.max() <= np.log(joint[..., 0, 0].sum()):
-        return None
+    if information.max() <= 0:
+        return parents
     parent, child = np.unravel_index(information.argmax(), information.shape)
     path, joined = path_to_root(child), parents.copy()
     joined[path] = [parent, *path[:-1]]
