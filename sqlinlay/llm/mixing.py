@@ -6,7 +6,8 @@ read from a histogram of tokens by the draw's leading bits. Only the bucket in w
 crossed is looked at again, by the next bits, so documents are never sorted.
 
 Draws do not depend on the budget. The mix for a smaller budget is therefore part of the mix for a
-larger one, and several budgets share the same passes.
+larger one, and several budgets share the same passes. Windows run only over a row per source, or
+over the buckets of one source.
 """
 
 from collections.abc import Callable, Mapping, Sequence

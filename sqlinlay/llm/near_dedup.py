@@ -34,7 +34,11 @@ CROWDED_TREES = 3
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, region_weight: int = REGION_WEIGHT
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    region_weight: int = REGION_WEIGHT,
+    complete_crowds: bool = True,
 ) -> DataFrame:
     """``(doc_id, doc_key, n_shingles, component_id, kept)`` for every row of ``(doc_id, text)``.
 
@@ -42,6 +46,9 @@ def near_duplicate_groups(
     64-bit hashes. A text with fewer words than a shingle is one shingle. ``component_id`` is the
     lowest id that links lead to, and ``kept`` marks that document.
 
+    The work of step 4 is a crowd's size times its strays. Without ``complete_crowds`` all work is
+    linear, and a stray whose only links lie in other blocks stays a group of its own.
+
     A null or wordless text has no shingles and no links. Null ids come after all others. Every row
     is judged by its own text, and rows that agree in id and text get the same result. Other columns
     are ignored, and an empty table gives an empty one.
@@ -65,7 +72,8 @@ def near_duplicate_groups(
     cells = _region_cells(levels, region_weight).withColumn("component", F.col("node"))
     components = materialize(connected_components(_links(cells, sets, similarity)))
     labelled = _relabelled(nodes.withColumn("component", F.col("node")), components)
-    if not (crowded := levels[0].filter("is_crowded")).isEmpty():
+    crowded = levels[0].filter("is_crowded")
+    if complete_crowds and not crowded.isEmpty():
         cells = _crowd_cells(crowded, components, region_weight)
         labelled = _relabelled(labelled, connected_components(_links(cells, sets, similarity)))
 
