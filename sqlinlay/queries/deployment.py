@@ -5,10 +5,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sqlinlay.operators import execution, parameters, summaries, tenants
+from sqlinlay.operators import execution, parameters, schemas, summaries, tenants
 from sqlinlay.operators.calls import extract_calls
 from sqlinlay.operators.catalog import extract_catalog
 from sqlinlay.plans import deploy, folders, refresh
+from sqlinlay.sources.scratch import materialize
 from sqlinlay.sources.store import Store
 from sqlinlay.sources.tables import Tables, select_report
 
@@ -81,6 +82,16 @@ def onboard_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     return done.read("changed_files")
 
 
+def check_tenant_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each tenant's database lists the tables and columns that its queries read."""
+    tables = Tables(spark, data_dir)
+    requests = tenants.active_targets(tenants.screen_targets(tables.targets, tables.files))
+    catalog = extract_catalog(tables.files)
+    return schemas.check_tenant_schemas(
+        materialize(requests), catalog, tables.files, tables.listings
+    )
+
+
 def release_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each report extracts cleanly, is in sync, has its parameters and refreshes."""
     tables = Tables(spark, data_dir)

@@ -39,6 +39,10 @@ SCHEMAS = {
         "review_id bigint, query_path string, path string, accepted boolean, "
         "proposed_at timestamp_ntz"
     ),
+    "tenant_tables": (
+        "listing_id bigint, env string, db_name string, schema_name string, table_name string, "
+        "column_names array<string>"
+    ),
 }
 
 
@@ -99,6 +103,10 @@ class Tables:
     def reviews(self) -> DataFrame:
         return self.read("link_reviews")
 
+    @property
+    def listings(self) -> DataFrame:
+        return self.read("tenant_tables")
+
 
 def select_report(report: str | None, *tables: DataFrame) -> list[DataFrame]:
     """The tables restricted to one report, or whole for ``None``.

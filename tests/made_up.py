@@ -190,6 +190,6 @@ def write_awkward_tables(sample_dir: Path, folder: Path, seed: int):
     added = awkward_tables(seed)
     for name in SCHEMAS:
         sample = pq.read_table(sample_dir / f"{name}.parquet")
-        rows = [dict(zip(sample.column_names, row)) for row in added[name]]
+        rows = [dict(zip(sample.column_names, row)) for row in added.get(name, [])]
         both = pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)])
         pq.write_table(both, folder / f"{name}.parquet")
