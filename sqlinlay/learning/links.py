@@ -7,6 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sqlinlay.distributed.evaluation import on_all_cores
+from sqlinlay.distributed.skew import spread_join
 from sqlinlay.functions import formula, names, paths, sql_text
 from sqlinlay.functions.times import moment
 from sqlinlay.learning.classifier import chance, fit_classifier, ranking_quality
@@ -55,17 +57,19 @@ def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
 def with_features(pairs: DataFrame, queries: DataFrame, files: DataFrame) -> DataFrame:
     """Describe how alike the names, places and SQL of each ``query_path`` and ``path`` are."""
     model_sql = F.array_join(formula.calls_with_sql("text").sql_text, "\n")
-    described = (
-        pairs.join(queries.select("query_path", "sql_text"), "query_path", "left")
-        .join(files.select("path", "text"), "path", "left")
-        .withColumns(
-            {
-                "query_key": names.query_key("query_path"),
-                "model_key": names.query_key(names.query_file_name("path")),
-                "query_tokens": _shingles(F.col("sql_text")),
-                "model_tokens": _shingles(model_sql),
-            }
-        )
+    queries, files = on_all_cores(queries), on_all_cores(files)
+    query_tokens = queries.select("query_path", _shingles(F.col("sql_text")).alias("query_tokens"))
+    model_tokens = files.select("path", _shingles(model_sql).alias("model_tokens"))
+    # One file may be proposed for very many others, so each join is salted by the other side.
+    described = spread_join(pairs, query_tokens, ["query_path"], "left", by="path", ways=2)
+    described = spread_join(described, model_tokens, ["path"], "left", by="query_path", ways=2)
+    described = described.withColumns(
+        {
+            "query_key": names.query_key("query_path"),
+            "model_key": names.query_key(names.query_file_name("path")),
+            "query_tokens": F.coalesce("query_tokens", F.array()),
+            "model_tokens": F.coalesce("model_tokens", F.array()),
+        }
     )
     query_name, model_name = (F.replace(key, F.lit("_")) for key in ("query_key", "model_key"))
     longer = F.greatest(F.length(query_name), F.length(model_name), F.lit(1))
