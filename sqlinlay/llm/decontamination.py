@@ -28,6 +28,7 @@ from sqlinlay.sources.scratch import materialize
 Q = 8
 
 _MATCH_TYPE = "array<struct<item_id: long, start: long, end: long, edits: int, length: int>>"
+_FILLER = chr(0xFFFF)
 _POSITIONS_AT_ONCE = 1 << 18
 _HITS_AT_ONCE = 1 << 21
 _BANDS_AT_ONCE = 1 << 12
@@ -166,7 +167,8 @@ def _search(index: _Index, texts: pa.Array) -> pa.Array:
     """Per text, the best occurrence of each passage that it holds."""
     # More filler than any edit budget keeps an alignment from reaching into the next text.
     gap = index.band_step()
-    chars, offsets = _folded(batches.wrapped(texts, "", chr(0xFFFF) * gap))
+    chars, offsets = _folded(batches.wrapped(texts, _FILLER, _FILLER * gap))
+    origins = offsets + len(_FILLER)
     found = [np.empty((4, 0), np.int64)]
     for start in range(0, len(chars), _POSITIONS_AT_ONCE):
         for passages, diagonals in _full_bands(index, chars, start, _POSITIONS_AT_ONCE):
@@ -180,8 +182,8 @@ def _search(index: _Index, texts: pa.Array) -> pa.Array:
     rows, passages = rows[best], passages[best]
     matches = batches.struct_of(
         item_id=index.item_ids.take(passages),
-        start=np.maximum(starts[best] - offsets[rows], 0),
-        end=np.minimum(ends[best], offsets[rows + 1] - gap) - offsets[rows],
+        start=np.maximum(starts[best] - origins[rows], 0),
+        end=np.minimum(ends[best], offsets[rows + 1] - gap) - origins[rows],
         edits=edits[best].astype(np.int32),
         length=index.lengths[passages].astype(np.int32),
     )
@@ -230,7 +232,7 @@ def _align(
     cells = np.repeat(lanes, len(passages), axis=1)
     found, n_read = [], 0
     while len(passages):
-        seen = chars.take(diagonals + n_read + lanes, mode="wrap")
+        seen = chars.take(diagonals + n_read + lanes, mode="clip")
         differs = seen != index.chars[index.starts[passages] + n_read]
         row = cells + differs * np.int32(width)
         np.minimum(row[:-1], cells[1:] + width, out=row[:-1])
