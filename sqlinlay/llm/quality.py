@@ -2,10 +2,12 @@
 
 A text is the average of the vectors of its hashed words, word pairs and character n-grams, and a
 softmax layer turns that into classes (Joulin et al., 2017). Vectors and layer are trained together
-by stochastic gradient descent. Scoring is one pass without a shuffle, in which each distinct word of
-a chunk is looked up once.
+by stochastic gradient descent. Scoring is one pass without a shuffle, in which each distinct word
+of a chunk is looked up once.
 """
 
+from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +23,6 @@ NGRAM_LENGTHS = (3, 4, 5)
 # A word that follows itself has this bucket whatever the word, so that repetition can be learned.
 _REPEATED_WORD = 0
 
-_BAG_TYPE = "struct<buckets: array<int>, shares: array<float>>"
-
 
 class Training(NamedTuple):
     """The sample has at most ``max_examples`` whole texts of ``max_chars`` characters together.
@@ -64,16 +64,11 @@ def train_quality(
     labels = labels.toDF("doc_id", "label")
     labels = labels.filter(labels["label"].between(0, n_classes - 1))
     sample = sample_texts(docs, labels, training.max_examples, training.seed)
-    sample = within_characters(sample, training.max_chars, training.seed)
+    table = within_characters(sample, training.max_chars, training.seed).toArrow().sort_by("doc_id")
     # Listing every n-gram of a text takes far more room than scoring it, hence the small chunks.
-    bag = batches.map_texts(_bags, _BAG_TYPE, chunk_bytes=batches.CHUNK_BYTES // 8)
-    table = sample.withColumn("bag", bag).select("doc_id", "target", "bag.*").toArrow()
-    examples = [
-        (table["buckets"][row].values.to_numpy(), table["shares"][row].values.to_numpy(), label)
-        for _, row, label in sorted(
-            zip(table["doc_id"].to_pylist(), range(len(table)), table["target"].to_pylist())
-        )
-    ]
+    chunks = batches.chunks(table["text"].combine_chunks(), batches.CHUNK_BYTES // 16)
+    bags = chain.from_iterable(map(_bags, chunks))
+    examples = [(*bag, label) for bag, label in zip(bags, table["target"].to_pylist())]
     return _descend(examples, n_classes, training)
 
 
@@ -98,7 +93,8 @@ def _descend(
         error = _softmax(mean @ output + bias)
         error[label] -= 1
         error *= training.learning_rate * (1 - step / len(order))
-        # Dividing by the squared shares moves the mean of a long text as far as that of a short one.
+        # Dividing by the squared shares moves the mean of a long text as far as that of a short
+        # one.
         own -= np.outer(shares / (shares @ shares), (output @ error).astype(np.float32))
         vectors[buckets] = own.view(vectors.dtype)[:, 0]
         output -= np.outer(mean, error) / (1 + mean @ mean)
@@ -146,7 +142,7 @@ def _features(texts: pa.Array) -> _Features:
     return _Features(words, buckets[is_used], offsets, pairs, words.rows[1:][is_pair])
 
 
-def _bags(texts: pa.Array) -> pa.Array:
+def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct buckets and their shares of its average."""
     features = _features(texts)
     ids, offsets = features.words.ids, features.word_offsets
@@ -157,10 +153,8 @@ def _bags(texts: pa.Array) -> pa.Array:
     keys, n = np.unique(keys, return_counts=True)
     rows, buckets = np.divmod(keys, 1 << BUCKET_BITS)
     shares = (n / features.counts()[rows]).astype(np.float32)
-    return batches.struct_of(
-        buckets=batches.lists_by_row(pa.array(buckets.astype(np.int32)), rows, len(texts)),
-        shares=batches.lists_by_row(pa.array(shares), rows, len(texts)),
-    )
+    cuts = np.searchsorted(rows, np.arange(1, len(texts)))
+    return zip(np.split(buckets.astype(np.int32), cuts), np.split(shares, cuts))
 
 
 def _chances(logits: np.ndarray, bias: np.ndarray, texts: pa.Array) -> np.ndarray:
