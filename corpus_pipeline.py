@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from sqlinlay.distributed.evaluation import on_all_cores
 from sqlinlay.llm import decontamination, line_dedup, near_dedup, queries, toxicity
 from sqlinlay.llm.corpus import read_table, unused_name
-from sqlinlay.sources.scratch import materialize
+from sqlinlay.sources.scratch import scratch_path, scratch_scope
+from sqlinlay.sources.storage import literal_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +60,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
+    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet.
+
+    A stage's own working tables are removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(literal_path(result))
     return docs
