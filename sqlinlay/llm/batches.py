@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sqlinlay.llm.corpus import whole_text
@@ -15,6 +15,10 @@ from sqlinlay.llm.corpus import whole_text
 CHUNK_BYTES = 2 << 20
 _BYTES_PER_ROW = 256
 
+# A batch is held several times over outside the executor's heap, so Spark's 64 MB are too much.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def separator_table(separators: bytes, *, lower: bool) -> bytes:
     """A byte translation that turns ``separators`` into spaces and, if asked, A-Z into a-z."""
@@ -41,19 +45,33 @@ class Words(NamedTuple):
 
 
 def map_texts(
-    function: Callable[[pa.Array], pa.Array],
-    result_type: str,
-    text: Column | str = "text",
-    chunk_bytes: int = CHUNK_BYTES,
+    function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text"
 ) -> Column:
     """A column computed by ``function`` from chunks of whole, non-null texts."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(texts, chunk_bytes)])
+        return pa.concat_arrays([function(chunk) for chunk in chunks(texts)])
 
+    _use_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(whole_text(text))
 
 
+def map_batches(
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    rows: DataFrame,
+) -> DataFrame:
+    """``mapInArrow`` for rows with texts."""
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Give the session :data:`BATCH_BYTES`, unless its owner has chosen a limit."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Slices of about ``n_bytes``, or of one longer text, so that working memory stays flat."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW)
@@ -63,6 +81,7 @@ def chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, room, side="right")))
         yield texts[start:stop]
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:

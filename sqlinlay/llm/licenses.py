@@ -110,7 +110,9 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.n
             counts += np.append(np.bincount(pairs % max(size, 1), minlength=size), len(texts))
         yield pa.record_batch({"word": np.arange(size + 1), "n": counts})
 
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "word long, n long")
+    partial = batches.map_batches(
+        count, "word long, n long", docs.select(whole_text().alias("text"))
+    )
     totals = partial.groupBy("word").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(size + 1)
     counts[totals["word"].to_numpy()] = totals["n"].to_numpy()

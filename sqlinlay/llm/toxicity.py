@@ -143,7 +143,9 @@ def _telling_stems(sample: DataFrame, max_stems: int) -> tuple[str, ...]:
     share = (sample.agg(F.avg("permille")).first()[0] or 0) / 1000
     if not 0 < share < 1:
         return ()
-    counts = sample.mapInArrow(_stem_evidence, "stem string, evidence long, permille long")
+    counts = batches.map_batches(
+        _stem_evidence, "stem string, evidence long, permille long", sample
+    )
     toxic = F.sum("permille") / 1000
     totals = counts.groupBy("stem").agg(toxic.alias("a"), (F.sum("evidence") - toxic).alias("b"))
     toxic, clean = F.col("a"), F.col("b")
