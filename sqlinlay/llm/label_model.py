@@ -48,12 +48,22 @@ def fit_label_model(
 
     ``trust`` is how often each voter is believed to be right before any data is seen.
     """
-    n_voters = len(trust)
+    n_given, n_voters = len(counts), len(trust)
     votes = np.vstack([votes, np.eye(n_voters + 1, n_voters)])
     counts = np.concatenate([counts, PRIOR_DOCUMENTS * np.append(np.ones(n_voters), n_voters)])
     labels = np.concatenate([labels, trust, [0.0]])
     is_unknown = np.isnan(labels)
-    guesses = np.where(is_unknown, 1 - np.prod(1 - trust * votes, axis=1), labels)
+    patterns = np.unique(votes, axis=0, return_inverse=True)[1].ravel()
+    labelled = np.where(is_unknown | (np.arange(len(counts)) >= n_given), 0, counts)
+    n_known = np.bincount(patterns, labelled)[patterns]
+    n_positive = np.bincount(patterns, labelled * np.nan_to_num(labels))[patterns]
+
+    def believed(chances: np.ndarray) -> np.ndarray:
+        """Unlabelled rows follow the labelled ones of their pattern, however many they are."""
+        blended = (n_positive + PRIOR_DOCUMENTS * chances) / (n_known + PRIOR_DOCUMENTS)
+        return np.where(is_unknown, blended, labels)
+
+    guesses = believed(1 - np.prod(1 - trust * votes, axis=1))
     guessed_weights = counts * np.stack([1 - guesses, guesses])
 
     def fitted(parents: np.ndarray) -> _Fit:
@@ -61,12 +71,12 @@ def fit_label_model(
         for _ in range(max_iterations):
             model = _maximized(votes, weights, parents)
             negative, positive = model.log_chances(votes)
-            beliefs = np.where(is_unknown, sigmoid(positive - negative), labels)
+            beliefs = believed(sigmoid(positive - negative))
             if_known = negative + beliefs * (positive - negative)
             rows = np.where(is_unknown, np.logaddexp(negative, positive), if_known)
             weights, earlier = counts * np.stack([1 - beliefs, beliefs]), likelihood
             likelihood = counts @ rows
-            if is_settled := likelihood - earlier < _TOLERANCE * counts.sum():
+            if is_settled := abs(likelihood - earlier) < _TOLERANCE * counts.sum():
                 break
         return _Fit(likelihood, model, weights, is_settled)
 

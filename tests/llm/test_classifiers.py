@@ -93,3 +93,13 @@ def test_the_label_model_recovers_accuracies_and_a_dependency_without_labels():
     assert model.parents[4] == 3 or model.parents[3] == 4
     assert model.correlations[3, 4] > 0.8 > 0.05 > abs(model.correlations[0, 1])
     assert model.posterior(np.array([[0, 0, 0, 1, 1]]))[0] < 0.1
+
+
+def test_unlabelled_rows_do_not_overrule_the_labels_of_their_pattern():
+    """Lexicons of four languages never fire together, which no forest of dependencies can say."""
+    toxic = np.hstack([np.eye(4), np.ones((4, 3))])
+    patterns = np.vstack([toxic, np.zeros((1, 7))] * 2)
+    counts = np.outer([1, 30], [900, 150, 150, 150, 12_000]).ravel()
+    labels = np.append([1, 1, 1, 1, 0], np.full(5, np.nan))
+    model = fit_label_model(patterns, counts, labels, np.full(7, 0.7))
+    assert model.posterior(patterns[:5]) == pytest.approx(labels[:5], abs=0.01)
