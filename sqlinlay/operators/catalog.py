@@ -1,5 +1,7 @@
 """The catalog: each root's distinct read queries, named after the file they come from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,20 @@ def rooted_reads(calls: DataFrame, files: DataFrame) -> DataFrame:
     return reads.filter(F.col("root").isNotNull())
 
 
-def deduplicate(reads: DataFrame) -> DataFrame:
+def catalog_of_reads(reads: DataFrame, files: DataFrame) -> DataFrame:
+    """The catalog from :func:`fingerprinted_reads` that are cheap to read twice.
+
+    The survivors are chosen without their SQL, which then moves once at most.
+    """
+    placed = layout.with_root(reads.drop("sql_text"), layout.all_roots(files), listing=files)
+    texts = reads.select("path", "call_idx", "sql_text")
+    survivors = deduplicate(placed.dropna(subset="root"), carried=())
+    return survivors.join(texts, ["path", "call_idx"]).select(*survivors.columns, "sql_text")
+
+
+def deduplicate(reads: DataFrame, carried: Sequence[str] = ("sql_text",)) -> DataFrame:
     """Catalog rows: of each exact text within a root, the first call in path order."""
-    first = reads.groupBy("root", "fingerprint").agg(_first_call("sql_text").alias("first"))
+    first = reads.groupBy("root", "fingerprint").agg(_first_call(*carried).alias("first"))
     path = F.array_join("first.components", "/")
     return first.select(
         "root",
@@ -40,7 +53,7 @@ def deduplicate(reads: DataFrame) -> DataFrame:
         path.alias("path"),
         "first.call_idx",
         names.query_file_name(path).alias("query_file"),
-        "first.sql_text",
+        *(f"first.{name}" for name in carried),
     )
 
 

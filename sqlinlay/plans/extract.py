@@ -63,7 +63,7 @@ def record_catalog(draft: Draft, files: DataFrame, reports: DataFrame | None = N
     The problems that were met become ``malformed_calls`` and ``name_conflicts``.
     """
     calls = materialize(extract_calls(files).drop("placeholders"))
-    extracted = catalog.deduplicate(catalog.rooted_reads(calls, files))
+    extracted = catalog.catalog_of_reads(catalog.fingerprinted_reads(calls), files)
     if reports is None:
         extracted = draft.write("catalog", extracted)
     else:
@@ -163,7 +163,8 @@ def extend_source_reach(extracted: DataFrame, batch: str, store: Store) -> Versi
 
 def _published(draft: Draft, queries: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The query files after extracting ``files``, and the ``queries`` folders of those."""
-    extracted = materialize(catalog.extract_catalog(files))
+    reads = materialize(catalog.fingerprinted_reads(extract_calls(files)))
+    extracted = materialize(catalog.catalog_of_reads(reads, files))
     folders = materialize(publishing.output_folders(extracted, files))
     draft.attach(held_back=folders.filter(F.col("n_conflicts") > 0))
     published = publishing.publish_query_files(queries, extracted, folders)
