@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import task_count
+from sqlinlay.sources.scratch import materialize
 
 LOOKUP_WAYS = 8
 ROWS_PER_BLOCK = 256
@@ -42,7 +43,7 @@ def pair_join(left: DataFrame, right: DataFrame, key: str, *, by: tuple[str, str
     sides = left.select(key, F.lit(0).alias("_side")).union(right.select(key, F.lit(1)))
     n_blocks = [F.ceil(F.count_if(F.col("_side") == side) / ROWS_PER_BLOCK) for side in (0, 1)]
     grids = sides.groupBy(key).agg(F.array(*n_blocks).alias("_grid"))
-    grids = grids.filter(F.array_min("_grid") > 0)
+    grids = materialize(grids.filter(F.array_min("_grid") > 0))
     # Adaptive execution would merge these tasks by their small input, blind to what they emit.
     n_tasks = task_count(sides)
 

@@ -9,7 +9,6 @@ possessive, so texts of any length use no stack.
 """
 
 import re
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -191,7 +190,7 @@ def _sites_by_counting(text: ColumnOrName) -> Column:
         def between(start: Column, end: Column) -> Column:
             return F.array_join(F.slice(pieces, start.at + 2, end.at - start.at), "")
 
-        first, second = opening.first, opening.second
+        first, second = F.get(opening.inside, 0), F.get(opening.inside, 1)
         argument = let(between(first, second), lambda closed: F.left(closed, F.length(closed) - 1))
         found = _site("found", F.length(between(opening, first)), argument)
         return (
@@ -216,51 +215,53 @@ def _sites_by_counting(text: ColumnOrName) -> Column:
 
 
 def _openings(pieces: Column) -> Column:
-    """For each ``(``, the ``first`` and ``second`` comma or closing bracket directly inside it.
+    """For each ``(``, the first two commas or closing brackets directly ``inside`` it.
 
     ``pieces`` each end in a quote, comma or bracket. A call's name may itself stand in a string, so
     the marks after an even and after an odd number of quotes are nested separately.
     """
 
-    def in_order(marks: Column, keys: Callable[[Column], dict[str, Column]]) -> Column:
-        keyed = F.transform(marks, lambda mark: record(**keys(mark), value=mark))
-        return F.sort_array(keyed)["value"]
+    def counts(marks: Column, chars: str) -> Column:
+        """Per mark, its place and how many up to it are among ``chars``, from two rankings."""
+        places = F.sequence(F.lit(0), F.size(marks))
+        own = F.filter(places, lambda n: F.lit(chars).contains(F.get(marks, n).mark))
 
-    def with_count(marks: Column, name: str, chars: str) -> Column:
-        """Add how many marks up to this one are among ``chars``: the difference of two ranks."""
-
-        def counted(placed: Column) -> Column:
-            own = F.filter(placed, lambda each: each.mark.isin(*chars))
-            others = F.filter(placed, lambda each: ~each.mark.isin(*chars))
-            return F.concat(
-                F.transform(own, lambda each, n: each.withField(name, n + 1)),
-                F.transform(others, lambda each, n: each.withField(name, each.place - n)),
+        def counted(own: Column) -> Column:
+            ranked = F.transform(own, lambda place, n: F.array(place, n + 1))
+            others = F.transform(
+                F.array_except(places, own), lambda place, n: F.array(place, place - n)
             )
+            return F.slice(F.sort_array(F.concat(ranked, others)), 1, F.size(marks))
 
-        placed = F.transform(marks, lambda each, n: each.withField("place", n))
-        return in_order(let(placed, counted), lambda each: {"place": each.place})
+        return let(own, counted)
 
-    def level(each: Column) -> Column:
-        depth = each.opened - each.closed + each.mark.isin(*")]}").cast("int")
-        return 2 * depth + each.quotes % 2
+    def keyed(key: Column, each: Column) -> Column:
+        return record(key=key, at=each.at, mark=each.mark)
 
-    def with_neighbours(marks: Column) -> Column:
-        def opening(each: Column, n: Column) -> Column:
-            first, second = (F.get(marks, n + ahead) for ahead in (1, 2))
-            return record(
-                at=each.at,
-                mark=each.mark,
-                first=F.when(level(first) == level(each), first),
-                second=F.when(level(second) == level(each), second),
+    def by_side(marks: Column) -> Column:
+        sided = F.zip_with(marks, counts(marks, '"'), lambda each, n: keyed(n[1] % 2, each))
+        return F.filter(sided, lambda each: each.mark != '"')
+
+    def by_level(marks: Column) -> Column:
+        def levelled(each: Column, depth: Column) -> Column:
+            return keyed(
+                2 * (depth + F.lit(")]}").contains(each.mark).cast("int")) + each.key, each
             )
 
-        return F.sort_array(F.filter(F.transform(marks, opening), lambda each: each.mark == "("))
+        depths = F.zip_with(counts(marks, "([{"), counts(marks, ")]}"), lambda a, b: a[1] - b[1])
+        return F.zip_with(marks, depths, levelled)
+
+    def openings(marks: Column) -> Column:
+        def opening(each: Column, n: Column) -> Column:
+            inside = F.filter(F.slice(marks, n + 2, 2), lambda later: later.key == each.key)
+            return F.when(each.mark == "(", record(at=each.at, inside=inside))
+
+        return F.array_compact(F.transform(marks, opening))
 
     marks = F.transform(pieces, lambda piece, n: record(at=n, mark=F.substring(piece, -1, 1)))
-    marks = F.filter(with_count(marks, "quotes", '"'), lambda each: each.mark != '"')
-    marks = in_order(marks, lambda each: {"side": each.quotes % 2, "at": each.at})
-    marks = with_count(with_count(marks, "opened", "([{"), "closed", ")]}")
-    return let(in_order(marks, lambda each: {"level": level(each), "at": each.at}), with_neighbours)
+    for step in by_side, by_level, openings:
+        marks = F.sort_array(let(marks, step))
+    return marks
 
 
 def _operands(argument: ColumnOrName) -> Column:

@@ -40,6 +40,7 @@ def sync_links(links: DataFrame, queries: DataFrame, files: DataFrame) -> DataFr
         .when(F.col("query_path") != F.col("winner"), "superseded")
         .when(F.col("query_form") == F.col("model_form"), "unchanged"),
     )
+    decided = materialize(decided)
     settled = decided.filter(F.col("status").isNotNull()).withColumn("new_text", F.lit(None))
     drifted = decided.filter(F.col("status").isNull()).drop("status")
 
