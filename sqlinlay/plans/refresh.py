@@ -168,7 +168,7 @@ def _is_outage(error: Exception) -> bool:
     """Whether storage or the cluster failed. PySpark's own classes are for query errors."""
     if not isinstance(error, Py4JJavaError):
         return False
-    message = error.java_exception.toString().partition("\n")[0]
+    message = error.java_exception.toString().partition("\n\tat ")[0]
     return bool(_OUTAGE.search(message) or not _QUERY_FAULT.search(message))
 
 
