@@ -91,8 +91,11 @@ def train_toxicity(
     def posterior(ballots: pa.Array) -> pa.Array:
         return pa.array(label_model.posterior(_unpacked(ballots.to_numpy(), len(voters))))
 
-    sample = sample_texts(docs, ballots, max_examples, seed=1)
-    sample = sample.withColumn("target", F.arrow_udf(posterior, "double")("target"))
+    posteriors = ballots.select(
+        "doc_id", F.arrow_udf(posterior, "double")("ballot").alias("chance")
+    )
+    # Written down first, as Python steps in a row would each keep a worker of their own.
+    sample = sample_texts(docs, materialize(posteriors), max_examples, seed=1)
     stems = _telling_stems(sample, max_stems)
     weights = _fit_classifier(*_examples(sample, voters, stems), label_model)
     return ToxicityModel(voters, label_model, stems, weights)
