@@ -1,7 +1,8 @@
 """Graph searches as repeated joins.
 
 Chains are shortened by a constant factor in each pass, so their length costs only its logarithm.
-Every pass is written to the shared scratch folder, and there is no limit on their number.
+Every pass is written to the shared scratch folder, and there is no limit on their number. Most
+rows may lead to one hub, so every join is salted.
 """
 
 from collections.abc import Callable
@@ -10,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sqlinlay.distributed.skew import with_group_values
+from sqlinlay.distributed.skew import lookup_join, spread_join, with_group_values
 from sqlinlay.sources.scratch import materialize, materialize_and_measure
 
 JUMPS_PER_PASS = 3
@@ -33,7 +34,7 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
         onward = chains.toDF("target", "next_target", "next_steps", "next_ended")
         unfinished = chains.filter(~F.col("ended"))
         for _ in range(JUMPS_PER_PASS):
-            unfinished = unfinished.join(onward, "target", "left").select(
+            unfinished = spread_join(unfinished, onward, ["target"], "left", by="node").select(
                 "node",
                 F.coalesce("next_target", "target").alias("target"),
                 _steps(F.col("steps") + F.zeroifnull("next_steps")),
@@ -54,11 +55,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named by its lowest node, which itself has no row. Each pass hangs every node
     on its lowest neighbour and merges each of the resulting trees into one node.
     """
-
-    def relabelled(rows: DataFrame, name: str, merges: DataFrame) -> DataFrame:
-        joined = rows.join(merges.toDF(name, "_merged"), name, "left")
-        return joined.withColumn(name, F.coalesce("_merged", name)).select(rows.columns)
-
     edges = edges.toDF("high", "low")
     passes = []
     while True:
@@ -69,10 +65,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = edges.groupBy("high").agg(F.min("low")).toDF("node", "target")
         merges = chain_ends(lowest).select("node", F.col("target").alias("component"))
         passes.append(merges)
-        edges = relabelled(relabelled(edges, "low", merges), "high", merges)
+        edges = edges.withColumn("edge", F.xxhash64("high", "low"))
+        edges = relabelled(relabelled(edges, merges, "low", by="edge"), merges, "high", by="edge")
     if not passes:
         return edges.toDF("node", "component")
-    return reduce(lambda done, merges: relabelled(done, "component", merges).union(merges), passes)
+    return reduce(lambda done, merges: relabelled(done, merges).union(merges), passes)
+
+
+def relabelled(
+    rows: DataFrame, merges: DataFrame, name: str = "component", *, by: str = "node"
+) -> DataFrame:
+    """Replace the labels in the column ``name`` that ``merges`` lists as ``(old, new)``."""
+    joined = spread_join(rows, merges.toDF(name, "_merged"), [name], "left", by=by)
+    return joined.withColumn(name, F.coalesce("_merged", name)).select(rows.columns)
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
@@ -141,10 +146,8 @@ def _lengthened(routes: DataFrame, best: Callable[[str], Column], widest_fork: i
         )
     )
     continuations = closed.union(onward).toDF("target", "next_target", "next_steps", "closed")
-    extended = (
-        unfinished.drop("closed")
-        .join(continuations, "target")
-        .select("node", "next_target", _steps(F.col("steps") + F.col("next_steps")), "closed")
+    extended = lookup_join(unfinished.drop("closed"), continuations, ["target"], by="node").select(
+        "node", "next_target", _steps(F.col("steps") + F.col("next_steps")), "closed"
     )
     merged = closed.union(extended).groupBy("node", "target", "closed")
     return merged.agg(best("steps").alias("steps")).select(routes.columns)

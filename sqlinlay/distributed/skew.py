@@ -34,6 +34,15 @@ def spread_join(
     return _join_by_salt(rows, _with_each_salt(lookup, ways), on, how, _salt(by, ways))
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], *, by: str) -> DataFrame:
+    """An inner join to a table that is too large to repeat once per salt.
+
+    Each of its rows is repeated only for the salts that ask for its key. ``rows`` is read twice.
+    """
+    wanted = salted_groups(rows, on, by=by).join(table, list(on))
+    return _join_by_salt(rows, _with_own_salts(wanted), on, "inner", _salt(by, GROUP_WAYS))
+
+
 def pair_join(left: DataFrame, right: DataFrame, key: str, *, by: tuple[str, str]) -> DataFrame:
     """An inner join in which a key may have very many rows on either side, or on both.
 
@@ -85,8 +94,7 @@ def salted_groups(
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], *, by: str) -> DataFrame:
     """Left-join rows to their groups. A group is repeated only for the salts that its rows have."""
-    copies = _with_each_salt(groups, GROUP_WAYS).filter(F.bit_get(SALTS, "_salt") == 1)
-    return _join_by_salt(rows, copies.drop(SALTS), keys, "left", _salt(by, GROUP_WAYS))
+    return _join_by_salt(rows, _with_own_salts(groups), keys, "left", _salt(by, GROUP_WAYS))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -104,6 +112,10 @@ def _with_each_salt(table: DataFrame, ways: int) -> DataFrame:
     return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
 
 
+def _with_own_salts(groups: DataFrame) -> DataFrame:
+    return _with_each_salt(groups, GROUP_WAYS).filter(F.bit_get(SALTS, "_salt") == 1).drop(SALTS)
+
+
 def _join_by_salt(
     rows: DataFrame, copies: DataFrame, on: Sequence[str], how: str, salt: Column
 ) -> DataFrame:

@@ -55,6 +55,7 @@ def test_a_hot_key_is_divided_among_tasks(spark, hot_rows):
         assert largest_share(plain) > 0.5
         for joined in (
             skew.spread_join(hot_rows, counts, ["key"], by="id"),
+            skew.lookup_join(hot_rows, counts, ["key"], by="id"),
             skew.with_group_values(hot_rows, ["key"], by="id", n=F.count("*")),
         ):
             assert largest_share(joined) < 0.3
@@ -153,6 +154,18 @@ def test_components_of_a_shuffled_chain_a_star_and_loose_edges(spark):
     assert_rows(graphs.connected_components(pairs_frame(spark, edges)), labels)
 
 
+def test_the_rows_that_lead_to_one_hub_are_divided_among_tasks(spark):
+    n = 20_000
+    star = spark.range(1, n + 1).selectExpr("id AS node", f"id DIV {n + 1} AS component")
+    with settings(spark, NO_BROADCAST):
+        per_task = graphs.chain_ends(star.toDF("node", "target")).select(F.input_file_name())
+        sizes = [size for _, size in per_task.toDF("file").groupBy("file").count().collect()]
+        assert sum(sizes) == n and max(sizes) < n / 2
+        merged = graphs.relabelled(star, pairs_frame(spark, [(0, -1)]))
+        assert largest_share(merged.withColumnRenamed("component", "n")) < 0.5
+        assert_rows(merged.groupBy("component").count(), [(-1, n)])
+
+
 @pytest.mark.parametrize(("threshold", "block_size"), [(0.8, 4), (0.5, 1000)])
 def test_similarity_joins_miss_nothing(spark, monkeypatch, threshold, block_size):
     monkeypatch.setattr(similarity, "BLOCK_SIZE", block_size)
