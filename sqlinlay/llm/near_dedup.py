@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sqlinlay.distributed.graphs import connected_components
+from sqlinlay.distributed.graphs import connected_components, relabelled
 from sqlinlay.distributed.skew import SALTS, join_groups, salted_groups, with_group_values
 from sqlinlay.llm import batches, minhash
 from sqlinlay.llm.corpus import broadcast_if_small, doc_key, join_by_document, without_documents
@@ -71,11 +71,11 @@ def near_duplicate_groups(
     sets = _sets(docs, nodes.join(levels[0].select("node").distinct(), "node"), similarity)
     cells = _region_cells(levels, region_weight).withColumn("component", F.col("node"))
     components = materialize(connected_components(_links(cells, sets, similarity)))
-    labelled = _relabelled(nodes.withColumn("component", F.col("node")), components)
+    labelled = _with_components(nodes, components)
     crowded = levels[0].filter("is_crowded")
     if complete_crowds and not crowded.isEmpty():
         cells = _crowd_cells(crowded, components, region_weight)
-        labelled = _relabelled(labelled, connected_components(_links(cells, sets, similarity)))
+        labelled = relabelled(labelled, connected_components(_links(cells, sets, similarity)))
 
     labelled = materialize(
         labelled.select("node", "component", "first", "digest", F.col(SALTS).alias("salts"))
@@ -158,7 +158,7 @@ def _crowd_cells(crowded: DataFrame, components: DataFrame, region_weight: int)
     """``(cell, node, component)``: each block of a crowd's strays with each block of the crowd."""
     members = crowded.groupBy("node", "weight").agg(F.collect_list("region").alias("regions"))
     members = members.filter(F.size("regions") >= CROWDED_TREES)
-    members = _relabelled(members.withColumn("component", F.col("node")), components)
+    members = _with_components(members, components)
     members = materialize(members.select("*", F.explode("regions").alias("region")).drop("regions"))
     parts = salted_groups(members, ["region", "component"], by="node", n=F.count("*"))
     mains = parts.groupBy("region").agg(
@@ -200,9 +200,9 @@ def _links(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     )
 
 
-def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.toDF("component", "merged"), "component", "left")
-    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    joined = nodes.join(components, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
 
 
 def _own_block(n_blocks: Column) -> Column:
