@@ -3,6 +3,8 @@
 A message's calls are put in dependency order and validated where they stand. Calls and results are
 then linked by a hash join on their identifier, which carries no text, and each result moves
 directly behind its call. Texts are gathered into records of a bounded number of turns.
+
+One conversation, turn or identifier may hold most of the rows, so the joins on them are salted.
 """
 
 from collections.abc import Mapping
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import with_fields
+from sqlinlay.distributed.skew import SALTS, join_groups, salted_groups
 from sqlinlay.functions.text import let, record
 from sqlinlay.llm.json_schema import violations
 from sqlinlay.sources.scratch import materialize
@@ -19,6 +22,7 @@ from sqlinlay.sources.scratch import materialize
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
 _LINK = ["conv_id", "call_id"]
+_PLACE = ["conv_id", "turn"]
 
 
 def format_chats(
@@ -87,12 +91,12 @@ def _with_places(messages: DataFrame) -> DataFrame:
         F.col("tool_call_id").alias("call_id"),
     )
     rows = rows.withColumn("digest", F.unhex(F.md5(F.to_json(F.struct("*")))))
-    turns = rows.dropna(subset=["conv_id", "turn"]).groupBy("conv_id", "turn")
-    claims = turns.agg(F.min("digest").alias("holder"), F.max("digest").alias("rival"))
+    claimants = {"holder": F.min("digest"), "rival": F.max("digest")}
+    claims = salted_groups(rows.dropna(subset=_PLACE), _PLACE, by="digest", **claimants)
     contested = materialize(claims.filter("holder != rival").drop("rival"))
     holds_turn = F.col("digest") == F.coalesce("holder", "digest")
     is_placed = F.col("conv_id").isNotNull() & F.col("turn").isNotNull() & holds_turn
-    return rows.join(contested, ["conv_id", "turn"], "left").withColumn("is_placed", is_placed)
+    return join_groups(rows, contested, _PLACE, by="digest").withColumn("is_placed", is_placed)
 
 
 def _in_dependency_order(calls: Column) -> Column:
@@ -167,13 +171,28 @@ def _serialised(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFram
 
 
 def _links(calls: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per called identifier, the place of its first call and the turn of its first result."""
-    firsts = calls.dropna(subset="call_id").groupBy(_LINK)
-    firsts = firsts.agg(F.min(F.struct("turn", "rank")).alias("call"))
-    answers = messages.dropna(subset="call_id").groupBy(_LINK).agg(F.min("turn").alias("answer"))
+    """Per called identifier, the place of its first call and the turn of its first result.
+
+    It has the salts of the turns that call it or depend on it, and ``answer_salts`` for results.
+    """
+
+    def per_identifier(rows: DataFrame, **first: Column) -> DataFrame:
+        return salted_groups(rows.dropna(subset="call_id"), _LINK, by="turn", **first)
+
+    made = calls.withColumn("call", F.struct("turn", "rank"))
+    named = made.unionByName(_needs(calls), allowMissingColumns=True)
+    firsts = per_identifier(named, call=F.min("call")).filter(F.col("call").isNotNull())
+    answers = per_identifier(messages, answer=F.min("turn"))
+    answers = answers.withColumnRenamed(SALTS, "answer_salts")
     return firsts.join(answers.hint("shuffle_hash"), _LINK, "left")
 
 
+def _needs(calls: DataFrame) -> DataFrame:
+    """A row for each ``call_id`` that the call ``needy`` depends on."""
+    needed = F.explode("depends_on").alias("call_id")
+    return calls.select(*_PLACE, F.col("call_id").alias("needy"), needed)
+
+
 def _behind_their_calls(results: DataFrame, links: DataFrame) -> DataFrame:
     what = (
         F.when(F.col("call").isNull(), "result without a call")
@@ -185,7 +204,7 @@ def _behind_their_calls(results: DataFrame, links: DataFrame) -> DataFrame:
         for name in ("turn", "rank")
     }
     problems = F.array_compact(F.array_append("problems", _problem(F.col("call_id"), what)))
-    linked = results.join(links, _LINK, "left")
+    linked = join_groups(results, links.withColumn(SALTS, F.col("answer_salts")), _LINK, by="turn")
     return linked.withColumns({**moved, "problems": problems}).select(results.columns)
 
 
@@ -196,15 +215,12 @@ def _link_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
         .when(F.struct("turn", "rank") != F.col("call"), "identifier used again")
         .when(F.col("answer").isNull(), "no result")
     )
-    own = calls.join(links, _LINK, "left")
+    own = join_groups(calls, links, _LINK, by="turn")
     own = own.select("conv_id", "turn", _problem(F.col("call_id"), what))
-    needs = calls.select(
-        "conv_id", "turn", F.col("call_id").alias("needy"), F.explode("depends_on").alias("call_id")
-    )
     what = F.when(F.col("call").isNull(), "depends on an unknown call").when(
         F.col("call.turn") > F.col("turn"), "depends on a later turn"
     )
-    unmet = needs.join(links, _LINK, "left")
+    unmet = join_groups(_needs(calls), links, _LINK, by="turn")
     unmet = unmet.select("conv_id", "turn", _problem(F.col("needy"), what))
     found = own.union(unmet).toDF("conv_id", "turn", "problem").dropna()
     return found.select("conv_id", "turn", F.array("problem").alias("problems"))

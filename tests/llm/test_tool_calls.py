@@ -2,13 +2,14 @@
 
 import json
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from sqlinlay.llm.json_schema import violations
 from sqlinlay.llm.tool_calls import CALLS_TYPE, format_chats
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, settings
 
 SCHEMA = (
     "conv_id long, turn long, role string, text string, "
@@ -120,6 +121,27 @@ def test_long_chats_are_divided_and_odd_rows_stand_alone(spark):
     assert formatted(spark, []).isEmpty()
 
 
+def test_a_turn_or_identifier_that_most_rows_share_is_joined_by_salt(spark):
+    n = 300
+    rows = [calling(2 * k, call("same"), call(f"own {k}", "same", "own 0")) for k in range(1, n)]
+    rows += [calling(0, call("same"), call("own 0"))]
+    rows += [result(2 * k + 1, "same") for k in range(n)]
+    rows += [(2, 0, "user", f"claim {k}", None, None) for k in range(n)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        records = formatted(spark, rows, turns_per_record=1)
+        joins = [line for line in plan_of(records).splitlines() if "LeftOuter" in line]
+        collected = records.collect()
+    assert joins and all("_salt" in line for line in joins)
+    assert sum(record.n_messages for record in collected) == len(rows)
+    kinds = Counter(text.split(": ")[-1] for record in collected for text in record.problems)
+    assert kinds == {
+        "identifier used again": n - 1,
+        "second result": n - 1,
+        "no result": n,
+        "message without a turn of its own": n - 1,
+    }
+
+
 def test_schema_keywords(spark):
     schema = {
         "type": "object",
