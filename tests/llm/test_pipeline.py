@@ -9,9 +9,8 @@ from tests.llm.support import documents, odd_rows, prose
 
 def write_tables(spark, folder, docs, items):
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(
-        items, "item_id long, text string"
-    ).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     labels = docs.selectExpr("doc_id", "int(doc_id < 0) AS toxic")
     labels.write.parquet(f"{folder}/labels.parquet")
 
