@@ -60,11 +60,8 @@ def made_up_tables(spark, ids):
     def table(name, **own):
         fields = [field.split() for field in SCHEMAS[name].split(",")]
         blank = {"boolean": F.lit(False), "string": F.lit("x"), "timestamp_ntz": F.lit(MOMENT)}
-        columns = (
-            (values | own).get(
-                field, blank.get(kind)
-            ).cast(kind).alias(field) for field, kind in fields
-        )
+        given = values | own
+        columns = (given.get(key, blank.get(kind)).cast(kind).alias(key) for key, kind in fields)
         return spark.range(*ids, numPartitions=1).select(*columns)
 
     settings_path = F.concat(report, F.lit("/M.SemanticModel/definition/expressions.tmdl"))
