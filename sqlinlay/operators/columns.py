@@ -1,4 +1,4 @@
-"""Which database columns each output column of a query is computed from.
+"""Which database columns a query reads, and which of them each output column is computed from.
 
 Queries become a table of tokens. Windows over each query's own tokens find its blocks (the query,
 its subqueries and its common table expressions), their select items and the relations they read.
@@ -35,6 +35,12 @@ CONNECTING_WORDS = (
 ).split()
 DATE_FIELDS = "year quarter month week day dow doy hour minute second epoch".split()
 
+# Bare words that never name a column, and those that do so only in some dialects.
+SESSION_WORDS = (
+    "current_user current_role current_schema current_catalog session_user localtime localtimestamp"
+).split()
+DIALECT_WORDS = "user system_user sysdate systimestamp rownum rowid ctid unknown symmetric".split()
+
 # Extraction leaves this escape as it is written, but the database receives a line break.
 _COMBINED_ESCAPES = {"#(cr,lf)": "\r\n"}
 
@@ -66,7 +72,9 @@ def column_lineage(catalog: DataFrame) -> DataFrame:
     ``source``.
     """
     catalog = materialize(catalog.select("root", "fingerprint", "sql_text"))
-    feeds = _with_stars_expanded(_feeds(materialize(_items(_placed(_tokens(catalog))))))
+    items = _items(_placed(_tokens(catalog)))
+    items = items.filter(F.col("is_relation") | F.col("clause").isin("with", "select"))
+    feeds = _with_stars_expanded(_feeds(materialize(items)))
     output = ["query", "position", "output_column"]
     has_source = F.col("source").isNotNull()
     per_text = (
@@ -81,15 +89,52 @@ def column_lineage(catalog: DataFrame) -> DataFrame:
     return catalog.join(per_text, "fingerprint").select("root", *per_text.columns)
 
 
-def _tokens(catalog: DataFrame) -> DataFrame:
+def column_references(texts: DataFrame) -> DataFrame:
+    """What each column name in any clause of the ``(fingerprint, sql_text)`` rows may stand for.
+
+    The rows of one ``reference`` are alternatives: the query needs one ``source`` among them to
+    have the ``source_column``. A null ``source`` is an alternative that cannot be followed to a
+    table, as with an unknown qualifier, a placeholder or syntax that is not known here.
+    """
+    items = materialize(_items(_placed(_tokens(texts, with_distinct_keys=True))))
+    uses = materialize(_uses(items))
+    in_first_branch = F.col("branch") == F.min("branch").over(Window.partitionBy("query", "block"))
+    outputs = items.filter(F.col("clause") == "select").withColumn("is_naming", in_first_branch)
+    outputs = outputs.filter("is_naming")
+    names = outputs.select("query", "block", _own_name().alias("column")).union(
+        items.select("query", F.array_min("inners"), F.explode("column_list"))
+    )
+    stars = outputs.filter(_own_name() == "*").select("query", "item", "block")
+    stars = stars.join(uses, ["query", "item"]).select("query", "block", "source", "inner")
+
+    # A block's named outputs are references themselves. Any other name goes on through its stars.
+    reached = uses.filter(~F.col("column").eqNullSafe("*") | F.col("is_lost"))
+    reached = seen = reached.select("query", "reference", "column", "source", "inner")
+    while True:
+        waiting = reached.dropna(subset="inner").drop("source").withColumnRenamed("inner", "block")
+        unnamed = waiting.join(names, ["query", "block", "column"], "left_anti")
+        followed = unnamed.join(stars, ["query", "block"], "left").select(seen.columns)
+        reached, measured = materialize_and_measure(
+            followed.subtract(seen.dropna(subset="inner")), n_open=F.count("inner")
+        )
+        seen = seen.union(reached)
+        if not measured["n_open"]:
+            ends = seen.filter(F.col("inner").isNull()).drop("inner")
+            return ends.withColumnsRenamed({"query": "fingerprint", "column": "source_column"})
+
+
+def _tokens(catalog: DataFrame, *, with_distinct_keys: bool = False) -> DataFrame:
     """The tokens of each distinct text, with their position ``at``, neighbours and ``depth``.
 
     On a parenthesis, ``holds`` says what the pair encloses: a ``block``, one ``branch`` of a set
-    operation or a join, or a mere ``value``.
+    operation or a join, or a mere ``value``. ``with_distinct_keys`` keeps the keys of DISTINCT ON,
+    as one more select item without a name.
     """
     phrase = f"{_LONG_TYPE}|(?:{'|'.join(_OPERATOR_PHRASES)}){_END}"
     token = rf"(?:{SINGLE_QUOTED})++|{phrase}|{DOTTED_NAME}(?:\.\*)?|{NON_SPACE}"
     sent = sql_text.canonical(substitute("sql_text", _COMBINED_ESCAPES))
+    if with_distinct_keys:
+        sent = F.regexp_replace(sent, f"distinct on({_LIST})", "distinct$1,")
     words = F.array_remove(find_all(sent, f"{_IGNORED}|({token})", 1), "")
     operator = F.when(F.col("previous") == "all", F.col("earlier")).otherwise(F.col("previous"))
     starts_relation = F.col("token").isin("from", "join") & (F.col("previous") != "distinct")
@@ -159,9 +204,10 @@ def _placed(tokens: DataFrame) -> DataFrame:
 
 
 def _items(tokens: DataFrame) -> DataFrame:
-    """One row per select item, relation or common table expression.
+    """One row per select item, relation, common table expression, condition or key.
 
-    ``is_understood`` says whether the whole query keeps to the constructs that are known here.
+    ``is_understood`` says whether the whole query keeps to the constructs that are known here, and
+    ``is_doubtful`` that the item's columns cannot all be told from its other words.
     """
     token, previous, following = F.col("token"), F.col("previous"), F.col("next")
     at, top, clause = F.col("at"), F.col("top"), F.col("clause")
@@ -190,6 +236,17 @@ def _items(tokens: DataFrame) -> DataFrame:
     is_doubtful_name = (token.isin(DATE_FIELDS) & (previous == "(") & (following == ",")) | (
         is_alias & ~top & ~previous.isin("as", "current")
     )
+    holds_values = ~clause.isin("with", "from", "join", "limit", "offset", "fetch")
+    names_window = ((clause == "window") & top) | (
+        F.col("earlier").isin("over", "as") & (previous == "(")
+    )
+    is_reference = is_column & holds_values & ~names_window & ~token.isin(SESSION_WORDS)
+    is_unit = (F.col("earlier") == "interval") & token.isin(DATE_FIELDS)
+    is_doubtful = (is_name & token.contains("{{")) | (
+        (is_doubtful_name & ~is_unit)
+        | (is_alias & top & (clause != "select") & ~is_unit)
+        | (is_name & previous.isin("asc", "desc"))
+    )
     is_strange = (
         (~token.rlike(f"[{WORD_CHARS}]|(?s:..)") & ~token.isin(*_KNOWN_MARKS))
         | ((token == "[") & ~follows_value & (previous != "array"))
@@ -221,6 +278,9 @@ def _items(tokens: DataFrame) -> DataFrame:
             F.count_if(top & is_alias).alias("n_aliases"),
             F.count_if(is_content).alias("n_tokens"),
             F.collect_set(F.when((clause == "select") & is_column, token)).alias("columns"),
+            F.collect_set(F.when(is_reference, token)).alias("references"),
+            F.bool_or(is_doubtful & holds_values).alias("is_doubtful"),
+            F.bool_or(token == "lateral").alias("is_lateral"),
             F.sort_array(F.collect_list(listed)).token.alias("column_list"),
             F.collect_set("inner").alias("inners"),
             F.bool_or(token == "recursive").alias("recursive"),
@@ -237,7 +297,6 @@ def _items(tokens: DataFrame) -> DataFrame:
                 "is_understood": F.count_if(is_odd).over(per_query) == 0,
             }
         )
-        .filter(F.col("is_relation") | clause.isin("with", "select"))
     )
 
 
@@ -268,6 +327,86 @@ def _relations(items: DataFrame) -> DataFrame:
     )
 
 
+def _uses(items: DataFrame) -> DataFrame:
+    """Each ``reference`` to a ``column``, once per ``source`` or ``inner`` block that may hold it.
+
+    A row with neither ``is_lost``: the name may be no column of any of them.
+    """
+    clause, use, item = F.col("clause"), F.col("use"), F.col("item")
+    per_block = Window.partitionBy("query", "block")
+    selects = F.when(clause == "select", F.col("branch"))
+    first_branch, last_branch = F.min(selects).over(per_block), F.max(selects).over(per_block)
+    # The ORDER BY of a set operation goes by the names of its first branch.
+    sorts_all = (clause == "order") & (F.col("branch") == last_branch)
+    values = items.withColumn("naming", F.when(sorts_all, first_branch).otherwise(F.col("branch")))
+    values = values.filter(~F.col("is_relation")).withColumn("use", F.explode("references"))
+    outputs = (
+        items.filter(clause == "select")
+        .groupBy("query", F.col("branch").alias("naming"), _own_name().alias("use"))
+        .agg(F.min(F.when(F.isnotnull("last_alias"), item)).alias("alias_at"))
+        .withColumn("is_output", F.lit(True))
+    )
+    is_key = clause.isin("group", "order") & ~F.col("has_list") & (F.size("references") == 1)
+    is_bare, is_understood = F.col("qualifier").isNull(), F.col("is_understood")
+    may_be_other = (
+        F.col("is_doubtful")
+        | (F.col("alias_at") < item).eqNullSafe(True)
+        | (F.col("naming") != F.col("branch"))
+        | use.isin(DIALECT_WORDS)
+    )
+    uses = (
+        values.join(outputs, ["query", "naming", "use"], "left")
+        .filter(~(is_key & F.isnotnull("is_output")))
+        .withColumns({"qualifier": _part("use", -2), "column": _part("use", -1)})
+        .select(
+            *("query", "branch", "item", "clause", "use", "qualifier", "column"),
+            (~is_understood | use.contains("{{") | (is_bare & may_be_other)).alias("is_open"),
+            ((clause == "select") & (F.size("references") == 1)).alias("is_returned"),
+        )
+    )
+
+    # A subquery sees the relations of the SELECT around it, unless it is one of them.
+    shows_relations = (clause != "with") & (~F.col("is_relation") | F.col("is_lateral"))
+    hosts = items.filter((F.size("inners") > 0) & shows_relations)
+    hosts = hosts.select("query", F.col("branch").alias("scope"), item.alias("start"), "end")
+    enclosed = uses.join(hosts, "query").filter((item > F.col("start")) & (item < F.col("end")))
+    scoped = uses.withColumn("scope", F.col("branch")).unionByName(enclosed.drop("start", "end"))
+    relation, scope, is_shared = F.col("relation"), F.col("scope"), clause == "using"
+    fits = [
+        F.col("query") == F.col("from_query"),
+        scope == F.col("from_branch"),
+        is_bare | (F.col("qualifier") == F.col("alias")),
+        ~is_shared | (relation < item),
+    ]
+    per_use = Window.partitionBy("query", "item", "use")
+    nearest = F.coalesce(F.max("from_branch").over(per_use), F.col("branch"))
+    # A subquery is there to return a column of its own, even if an outer one has the same name.
+    looks_further = is_bare & ~is_shared & ~F.col("is_returned") & relation.isNotNull()
+    # USING needs its column twice: in the relation just joined, and in one of those before it.
+    is_right = is_shared & relation.eqNullSafe(F.max("relation").over(per_use))
+    found = (
+        scoped.join(_relations(items), fits, "left")
+        .withColumns({"nearest": nearest, "is_right": is_right})
+        .filter(scope.eqNullSafe(F.col("nearest")) | looks_further)
+    )
+    may_be_lost = relation.isNull() | F.col("is_open") | use.eqNullSafe(F.col("alias"))
+    outcomes = F.array_distinct(F.array(relation.isNull(), F.coalesce(may_be_lost, F.lit(True))))
+    alternatives = found.withColumn("is_lost", F.explode(outcomes)).select(
+        *("query", "item", "column", "is_lost"),
+        F.concat_ws(" ", "item", "use", "is_right").alias("reference"),
+        *(F.when(~F.col("is_lost"), F.col(name)).alias(name) for name in ("source", "inner")),
+    )
+    unread = items.filter(~is_understood | (F.col("is_doubtful") & ~F.col("is_relation")))
+    unread = unread.select("query", F.lit("").alias("reference"), F.lit(True).alias("is_lost"))
+    return alternatives.unionByName(unread.distinct(), allowMissingColumns=True)
+
+
+def _own_name() -> Column:
+    """The name that a select item gives its output, if any."""
+    lone_column = F.when(F.col("n_tokens") == 1, _part(F.get("columns", 0), -1))
+    return F.coalesce("last_alias", lone_column)
+
+
 def _feeds(items: DataFrame) -> DataFrame:
     """What each select item of each ``block`` reads: a ``column`` of ``source`` or ``inner``.
 
@@ -276,13 +415,12 @@ def _feeds(items: DataFrame) -> DataFrame:
     column_lists = items.filter(F.size("column_list") > 0).select(
         "query", F.array_min("inners").alias("block"), "column_list"
     )
-    lone_column = F.when(F.col("n_tokens") == 1, _part(F.get("columns", 0), -1))
     outputs = (
         items.filter(F.col("clause") == "select")
         .drop("column_list")
         .repartition("query")
         .join(column_lists, ["query", "block"], "left")
-        .withColumn("own_name", F.coalesce("last_alias", lone_column))
+        .withColumn("own_name", _own_name())
     )
     identity = ["query", "block", "branch", "own_name", "column_list"]
     subqueries = outputs.select(

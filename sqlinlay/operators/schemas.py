@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sqlinlay.distributed.skew import spread_join
 from sqlinlay.functions import sql_text
 from sqlinlay.functions.text import find_all, record, substitute
-from sqlinlay.operators.columns import column_lineage
+from sqlinlay.operators.columns import column_references
 from sqlinlay.operators.parameters import bind_parameters
 from sqlinlay.operators.tenants import with_requests
 from sqlinlay.sources.scratch import materialize
@@ -18,51 +18,89 @@ def check_tenant_schemas(
     """For each request and query of its report, the ``status`` and what is ``missing``.
 
     The status is the first that applies of ``no_database``, ``missing_table``, ``missing_column``,
-    ``unchecked`` (some table is not named as ``schema.table``) and ``present``. Columns are checked
-    where they certainly feed the query's output. Names without quotes are taken in lower case.
+    ``unchecked`` and ``present``. Columns are checked in every clause and subquery. One that could
+    belong to several tables is missing, under each of them, if none lists it. ``unchecked`` means
+    that a table is not named as ``schema.table``, that a name could not be followed to a listed
+    column, or that some syntax is not understood. Names without quotes are taken in lower case.
     """
     pairs = with_requests(_needs(catalog, files), requests)
-    probes = pairs.withColumn("need", F.explode("needs")).drop("needs")
+    probes = pairs.select("*", F.inline("needs")).drop("needs")
     found = spread_join(
         probes, _offers(listings), ["env", "db_name", "need"], "left", by="path", ways=2
     )
-    gap = F.when(F.col("is_offered").isNull(), record(depth=F.size("need"), need="need"))
+    is_offered = F.col("is_offered").isNotNull()
+    gap = record(depth=F.size("need"), need="need", choice="choice", is_sure="is_sure")
     keys = "target_id", "root", "fingerprint", "query_file", "env", "db_name"
-    checked = found.groupBy(*keys, "is_complete").agg(
-        F.sort_array(F.collect_list(gap)).alias("gaps")
+    unmet = F.filter("absent", lambda each: ~F.array_contains("met", each["choice"]))
+    sure = F.filter("unmet", lambda each: each["is_sure"])
+    gaps = F.array_distinct(F.transform(sure, lambda each: each.dropFields("choice")))
+    checked = (
+        found.groupBy(*keys, "is_complete")
+        .agg(
+            F.collect_list(F.when(~is_offered, gap)).alias("absent"),
+            F.collect_set(F.when(is_offered, F.nullif("choice", F.lit("")))).alias("met"),
+        )
+        .withColumn("unmet", unmet)
+        .withColumn("gaps", F.sort_array(gaps))
     )
     depth = F.get("gaps", 0)["depth"]
     failure = F.get(F.lit(["no_database", None, "missing_table", "missing_column"]), depth)
     worst = F.filter("gaps", lambda each: each["depth"] == depth)
     missing = F.array_join(F.transform(worst, lambda each: F.array_join(each["need"], ".")), ", ")
-    status = F.coalesce(failure, F.when(F.col("is_complete"), "present").otherwise("unchecked"))
+    is_present = F.col("is_complete") & (F.size("unmet") == 0)
+    status = F.coalesce(failure, F.when(is_present, "present").otherwise("unchecked"))
     return checked.select(*keys, status.alias("status"), missing.alias("missing"))
 
 
 def _needs(catalog: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``needs``, lists of names: none for the database, two per table, three per column."""
+    """Add ``needs``, lists of names: none for the database, two per table, three per column.
+
+    Of the needs that share a ``choice``, one is enough. One that is not ``is_sure`` proves nothing
+    by its absence.
+    """
     bound = bind_parameters(catalog, files).withColumn("bound_md5", F.md5("bound_sql"))
     bound = materialize(bound.drop("sql_text"))
-    texts = bound.select(F.lit(""), "bound_md5", "bound_sql").distinct()
-    traced = column_lineage(texts.toDF("root", "fingerprint", "sql_text"))
+    texts = bound.select("bound_md5", "bound_sql").toDF("fingerprint", "sql_text")
     column = F.concat(_table("source"), F.array(_as_stored(F.col("source_column"))))
+    choice = F.when(F.size("options") > 1, F.md5(F.to_json("options"))).otherwise("")
+    options = F.transform("options", lambda names: _need(names, choice, F.col("is_sure")))
     columns = (
-        traced.filter(F.col("certain") & (F.col("source_column") != "*"))
-        .groupBy(F.col("fingerprint").alias("bound_md5"))
-        .agg(F.collect_set(column).alias("columns"))
+        column_references(texts)
+        .withColumn("column", column)
+        .groupBy(F.col("fingerprint").alias("bound_md5"), "reference")
+        .agg(
+            F.sort_array(F.collect_set("column")).alias("options"),
+            F.bool_and(F.isnotnull("column")).alias("is_sure"),
+        )
+        .groupBy("bound_md5")
+        .agg(
+            F.flatten(F.collect_set(options)).alias("columns"),
+            F.bool_and(F.size("options") > 0).alias("is_traced"),
+        )
     )
-    named = bound.withColumn("tables", F.transform(sql_text.sources("bound_sql"), _table))
+    # With its list of columns, a common table expression would be taken for a table.
+    unlisted = F.regexp_replace("bound_sql", r"\([^()']*+\)(?=\s*+(?i:as)\s*+\()", " ")
+    named = bound.withColumn("tables", F.transform(sql_text.sources(unlisted), _table))
     database = F.array(F.array().cast("array<string>"))
-    needs = F.concat(database, F.array_compact("tables"), F.coalesce("columns", F.array()))
+    places = F.transform(
+        F.concat(database, F.array_compact("tables")),
+        lambda names: _need(names, F.lit(""), F.lit(True)),
+    )
+    needs = F.concat(places, F.coalesce("columns", F.array()))
+    is_complete = F.forall("tables", F.isnotnull) & F.coalesce("is_traced", F.lit(True))
     return materialize(
         spread_join(named, columns, ["bound_md5"], "left", by="path").select(
             *("report", "root", "fingerprint", "path", "query_file"),
-            F.forall("tables", F.isnotnull).alias("is_complete"),
+            is_complete.alias("is_complete"),
             F.array_distinct(needs).alias("needs"),
         )
     )
 
 
+def _need(names: Column, choice: Column, is_sure: Column) -> Column:
+    return record(need=names, choice=choice, is_sure=is_sure)
+
+
 def _offers(listings: DataFrame) -> DataFrame:
     table = F.array("schema_name", "table_name")
     names = F.coalesce(F.array_compact("column_names"), F.array())

@@ -1,5 +1,7 @@
 """Queries against the listings of made-up tenant databases."""
 
+import pytest
+
 from sqlinlay.operators.catalog import extract_catalog
 from sqlinlay.operators.schemas import check_tenant_schemas
 from sqlinlay.sources.tables import SCHEMAS
@@ -13,7 +15,8 @@ QUERIES = {
     "whole": ('SELECT A, "B" FROM {{schema}}.T', "present", ""),
     "column": ("SELECT a, b, t.c FROM s.t", "missing_column", "s.t.b, s.t.c"),
     "table": ('SELECT t.gone FROM s.t JOIN s."U" ON 1 = 1', "missing_table", "s.U"),
-    "bare": ("SELECT * FROM s.u JOIN v USING (k)", "unchecked", ""),
+    "shared": ("SELECT * FROM s.u JOIN v USING (k)", "missing_column", "s.u.k"),
+    "bare": ("SELECT * FROM s.t JOIN v USING (a)", "unchecked", ""),
 }
 
 
@@ -32,3 +35,54 @@ def test_missing_databases_tables_and_columns_are_named(spark):
     wanted = [(1, f"{name}.sql", *case[1:]) for name, case in QUERIES.items()]
     wanted += [(2, f"{name}.sql", "no_database", "") for name in QUERIES]
     assert_rows(checked.select("target_id", "query_file", "status", "missing"), wanted)
+
+
+# Against the tables s.t (k, a) and s.u (k, b): what is missing, or else the status.
+CLAUSES = {
+    "SELECT a FROM s.t WHERE t.x = 'y' AND k > 1": "s.t.x",
+    "SELECT a FROM s.t JOIN s.u r ON r.x = t.k": "s.u.x",
+    "SELECT b FROM s.t JOIN s.u USING (k, a)": "s.u.a",
+    "SELECT count(*) FROM s.t GROUP BY x HAVING sum(y) > 1 ORDER BY z DESC": "s.t.x, s.t.y, s.t.z",
+    "SELECT DISTINCT ON (x) a FROM s.t": "s.t.x",
+    "SELECT sum(a) OVER w FROM s.t WINDOW w AS (PARTITION BY x)": "s.t.x",
+    "SELECT a FROM s.t WHERE a IN (SELECT a FROM s.u)": "s.u.a",
+    "SELECT a FROM s.t r WHERE EXISTS (SELECT 1 FROM s.u WHERE r.b) UNION SELECT b FROM s.u r": (
+        "s.t.b"
+    ),
+    "WITH c AS (SELECT a, x FROM s.t) SELECT a FROM c": "s.t.x",
+    "WITH c AS (SELECT * FROM s.t) SELECT 1 FROM (SELECT * FROM c) d WHERE d.x = 1": "s.t.x",
+    "SELECT x FROM s.t, s.u": "s.t.x, s.u.x",
+    "SELECT a, b FROM s.t JOIN s.u USING (k)": "present",
+    "SELECT DISTINCT ON (k, abs(a)) a, t.* FROM s.t": "present",
+    "SELECT a + 1 n, count(*) m FROM s.t GROUP BY n ORDER BY m DESC NULLS LAST LIMIT 5": "present",
+    "SELECT a FROM s.t UNION SELECT b FROM s.u ORDER BY a": "present",
+    "SELECT k FROM s.t WHERE EXISTS (SELECT 1 FROM s.u WHERE b = a)": "present",
+    "WITH c (p) AS (SELECT a FROM s.t) SELECT 1 FROM c WHERE p > 0": "present",
+    "SELECT k FROM s.t WHERE a = current_user AND k::date > now() - INTERVAL '1' DAY": "present",
+    "SELECT a FROM s.t WHERE q.a = 1": "unchecked",
+    "SELECT a FROM s.t WHERE {{condition}}": "unchecked",
+    "SELECT a FROM s.t WHERE a REGEXP x": "unchecked",
+    "SELECT a FROM s.t WHERE dateadd(day, 1, a) > k": "unchecked",
+    "SELECT a AS n FROM s.t WHERE n > 1": "unchecked",
+    "SELECT `x` FROM s.t": "unchecked",
+}
+
+
+@pytest.fixture(scope="module")
+def by_clause(spark):
+    texts = {f"{MODEL}/q{n}.tmdl": model_text(sql) for n, sql in enumerate(CLAUSES)}
+    files = files_frame(spark, texts)
+    listings = [(1, "DEV", "one", "s", "t", ["k", "a"]), (2, "DEV", "one", "s", "u", ["k", "b"])]
+    checked = check_tenant_schemas(
+        spark.createDataFrame([(1, "R", "DEV", "url", "one", None)], SCHEMAS["deploy_targets"]),
+        extract_catalog(files),
+        files,
+        spark.createDataFrame(listings, SCHEMAS["tenant_tables"]),
+    )
+    found = {row.query_file: (row.status, row.missing) for row in checked.collect()}
+    return {sql: found[f"q{n}.sql"] for n, sql in enumerate(CLAUSES)}
+
+
+@pytest.mark.parametrize(("sql", "answer"), CLAUSES.items())
+def test_columns_are_checked_in_every_clause(by_clause, sql, answer):
+    assert by_clause[sql] == (("missing_column", answer) if "." in answer else (answer, ""))
