@@ -2,8 +2,8 @@
 
 A passage of ``m`` characters that occurs with at most ``k`` edits shares ``m + 1 - q * (k + 1)``
 q-grams or more with that place, all on ``k + 1`` neighbouring diagonals. Shared q-grams are counted
-in overlapping bands of diagonals, and only bands that reach this bound are aligned. The filter
-loses no match within the edit budget.
+in overlapping bands of diagonals, first per item and then per passage, and only bands that reach
+this bound are aligned. The filter loses no match within the edit budget.
 
 The benchmark is indexed in blocks of bounded size, and each block goes to the documents, so the
 corpus is not shuffled.
@@ -37,11 +37,14 @@ _BANDS_AT_ONCE = 1 << 12
 class MatchRule(NamedTuple):
     """What counts as a leak.
 
-    Items are cut into equal passages of at least ``passage_chars``, with further ones across the
-    cuts, so that an excerpt is found as well. A shorter item is one passage, and one below
-    ``min_chars`` is no evidence of a leak. A passage may differ by ``error_rate`` edits per
-    character, as far as one of its q-grams is sure to survive. Case and the kind of white space
-    are ignored.
+    A document leaks an item if it holds one of its passages. A passage may differ by ``error_rate``
+    edits per character, as far as one of its q-grams is sure to survive. Passages of
+    ``passage_chars`` start one edit budget apart, so every verbatim excerpt of that length less the
+    budget is found: 72 characters by default. Longer ones, of up to twice the length, allow for
+    edits that lie close together.
+
+    A shorter item is one passage, and one below ``min_chars`` is no evidence of a leak. Case and
+    the kind of white space are ignored.
     """
 
     error_rate: float = 0.1
@@ -125,7 +128,7 @@ def _scan(docs: DataFrame, items: pa.Table, rule: MatchRule) -> DataFrame:
 
 
 class _Index(NamedTuple):
-    """Passages, and a hash table from q-grams to their places in them."""
+    """Passages in the order of their starts, and a hash table from q-grams to their places."""
 
     chars: np.ndarray
     item_ids: pa.Array
@@ -134,7 +137,7 @@ class _Index(NamedTuple):
     budgets: np.ndarray
     is_used: np.ndarray
     slot_offsets: np.ndarray
-    posting_passages: np.ndarray
+    posting_items: np.ndarray
     posting_places: np.ndarray
 
     def band_step(self) -> int:
@@ -145,22 +148,40 @@ class _Index(NamedTuple):
 def _build_index(items: pa.Table, rule: MatchRule) -> _Index:
     chars, offsets = _folded(items["text"].combine_chunks())
     sizes = np.diff(offsets)
-    halves = 2 * np.maximum(1, sizes // max(Q, rule.passage_chars))
-    item = np.repeat(np.arange(len(sizes)), halves - 1)
-    half = batches.ranges(np.zeros_like(halves), halves - 1)
-    starts, ends = (offsets[item] + n * sizes[item] // halves[item] for n in (half, half + 2))
+    starts, ends = _passages(offsets, rule)
     lengths = ends - starts
-    budgets = np.minimum((lengths * rule.error_rate + 1e-9).astype(np.int64), lengths // Q - 1)
 
-    passages = np.repeat(np.arange(len(starts), dtype=np.int32), lengths - Q + 1)
-    positions = batches.ranges(starts, lengths - Q + 1)
+    owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes - Q + 1)
+    places = batches.ranges(offsets[:-1], sizes - Q + 1).astype(np.int32)
     n_slots = 8 << len(chars).bit_length()
-    slots = _slots(chars, n_slots)[positions]
+    slots = _slots(chars, n_slots)[places]
     order, counts = np.argsort(slots, kind="stable"), np.bincount(slots, minlength=n_slots)
-    places = (positions - starts[passages]).astype(np.int32)
-    table = counts > 0, batches.offsets_of(counts).astype(np.int32), passages[order], places[order]
+    table = counts > 0, batches.offsets_of(counts).astype(np.int32), owners[order], places[order]
+    item = np.searchsorted(offsets, starts, side="right") - 1
     item_ids = items["item_id"].combine_chunks().take(item)
-    return _Index(chars, item_ids, starts, lengths, budgets, *table)
+    return _Index(chars, item_ids, starts, lengths, _budgets(lengths, rule), *table)
+
+
+def _passages(offsets: np.ndarray, rule: MatchRule) -> np.ndarray:
+    """Rows of the starts and ends of the distinct passages of the items between ``offsets``."""
+    sizes, length = np.diff(offsets), max(Q, rule.passage_chars)
+    widths = np.minimum(sizes, length)
+    strides = np.maximum(1, _budgets(widths, rule))
+    counts = -((widths - sizes) // strides) + 1
+    item = np.repeat(np.arange(len(sizes)), counts)
+    steps = batches.ranges(np.zeros_like(counts), counts) * strides[item]
+    starts = offsets[item] + np.minimum(steps, (sizes - widths)[item])
+    sliding = np.stack([starts, starts + widths[item]])
+
+    halves = 2 * np.maximum(1, sizes // length)
+    item = np.repeat(np.arange(len(sizes)), halves - 1)
+    half = batches.ranges(np.zeros_like(halves), halves - 1)
+    longer = np.stack([offsets[item] + n * sizes[item] // halves[item] for n in (half, half + 2)])
+    return np.unique(np.hstack([sliding, longer]), axis=1).copy()
+
+
+def _budgets(lengths: np.ndarray, rule: MatchRule) -> np.ndarray:
+    return np.minimum((lengths * rule.error_rate + 1e-9).astype(np.int64), lengths // Q - 1)
 
 
 def _search(index: _Index, texts: pa.Array) -> pa.Array:
@@ -200,26 +221,46 @@ def _full_bands(
     positions = np.flatnonzero(index.is_used[slots])
     firsts = index.slot_offsets[slots[positions]]
     counts = index.slot_offsets[slots[positions] + 1] - firsts
+    bounds = index.lengths + 1 - Q * (index.budgets + 1)
+    if not len(positions):
+        return
+    if counts.sum() <= _HITS_AT_ONCE or size <= reach:
+        # Passages overlap many times over, so stray hits are dropped before they go to each.
+        postings, positions = batches.ranges(firsts, counts), np.repeat(positions, counts)
+        places = index.posting_places[postings]
+        strips = index.posting_items[postings] * np.int64(1 << 32) + (positions - places) // step
+        order = np.argsort(strips)
+        kept = order[_is_crowded(strips[order], bounds.min())]
+        positions, places = positions[kept], places[kept]
+        firsts = np.searchsorted(np.maximum.accumulate(index.starts + index.lengths), places + Q)
+        counts = np.searchsorted(index.starts, places, side="right") - firsts
     if counts.sum() > _HITS_AT_ONCE and size > reach:
         yield from _full_bands(index, chars, start, size // 2)
         yield from _full_bands(index, chars, start + size // 2, size // 2)
         return
-    if not len(positions):
-        return
-    postings = batches.ranges(firsts, counts)
-    diagonals = np.repeat(positions + reach, counts) - index.posting_places[postings]
+    passages = batches.ranges(firsts, counts)
+    places = np.repeat(places, counts) - index.starts[passages]
+    diagonals = np.repeat(positions + reach, counts) - places
     n_strips = (size + 2 * reach) // step + 2
-    strips = np.sort(index.posting_passages[postings] * np.int64(n_strips) + diagonals // step)
-    bounds = index.lengths + 1 - Q * (index.budgets + 1)
-    later = strips[bounds.min() - 1 :]
-    earlier = strips[: len(later)]
-    crowded = earlier[later - earlier <= 1]
+    is_inside = places + Q <= index.lengths[passages]
+    strips = np.sort((passages * n_strips + diagonals // step)[is_inside])
+    crowded = batches.distinct(strips[_is_crowded(strips, bounds.min())])
     bands = batches.distinct(np.concatenate([crowded - 1, crowded]))
     n_hits = np.searchsorted(strips, bands + 2) - np.searchsorted(strips, bands)
     passages, strip = np.divmod(bands[n_hits >= bounds[bands // n_strips]], n_strips)
     yield passages, start + strip * step - reach
 
 
+def _is_crowded(strips: np.ndarray, bound: int) -> np.ndarray:
+    """Marks the sorted hits that are among ``bound`` or more in two neighbouring strips."""
+    later = strips[bound - 1 :]
+    firsts = np.flatnonzero(later - strips[: len(later)] <= 1)
+    changes = np.zeros(len(strips) + 1, np.int32)
+    changes[firsts] += 1
+    changes[firsts + bound] -= 1
+    return np.cumsum(changes[:-1]) > 0
+
+
 def _align(
     index: _Index, chars: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
 ) -> np.ndarray:

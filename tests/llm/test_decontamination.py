@@ -23,7 +23,8 @@ def fewest_edits(passage, text):
 def passages(item):
     halves = 2 * max(1, len(item) // 80)
     cuts = [n * len(item) // halves for n in range(halves + 1)]
-    return [item[start:end] for start, end in zip(cuts, cuts[2:])]
+    sliding = [item[start : start + 80] for start in range(0, len(item) - 80, 8)] + [item[-80:]]
+    return sliding + [item[start:end] for start, end in zip(cuts, cuts[2:])]
 
 
 def edited(luck, text, n_edits):
@@ -64,6 +65,28 @@ def test_the_filter_loses_no_match_within_the_budget(
     assert_rows(leaks.select("doc_id", "item_id", "error_rate"), wanted)
 
 
+def test_every_excerpt_of_72_characters_is_found(spark):
+    luck = random.Random(2)
+    items = [prose(luck, 200)[: size - 1] + "." for size in (81, 143, 159, 233, 394)]
+    excerpts = [
+        (item_id, item[start : start + 72])
+        for item_id, item in enumerate(items)
+        for start in range(len(item) - 71)
+    ]
+    rows = [(n, "#" * (n % 20) + text + "#" * (n % 11)) for n, (_, text) in enumerate(excerpts)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, list(enumerate(items))))
+    wanted = [(n, item_id) for n, (item_id, _) in enumerate(excerpts)]
+    assert_rows(leaks.select("doc_id", "item_id"), wanted)
+
+
+def test_an_item_with_all_its_edits_in_the_middle_is_found(spark):
+    # The item and its corrupted copy are made up for the test.
+    item = prose(random.Random(3), 50)[:119] + "."
+    docs = documents(spark, [(1, item[:54] + "#" * 12 + item[66:])])
+    leaks = find_leaks(docs, benchmark(spark, [(7, item)]))
+    assert_rows(leaks.select("doc_id", "item_id", "error_rate"), [(1, 7, 0.1)])
+
+
 def test_spans_excerpts_and_odd_rows(spark):
     item = (
         "Which river flows through the old town, and in what year was its first stone bridge "
