@@ -99,7 +99,8 @@ def _example(luck: random.Random, words: list[str]) -> Example:
 def _name(luck: random.Random) -> list[str]:
     """A name, followed by the forms in which it is mentioned again."""
     words = [_word(luck).title() for _ in range(luck.choice((1, 1, 2, 2, 3)))]
-    return [" ".join(words), " ".join(words), words[0], words[-1], words[-1].upper()]
+    whole, last = " ".join(words), words[-1]
+    return [whole, whole, words[0], last, last.upper(), last.lower()]
 
 
 def _identifier(luck: random.Random) -> list[str]:
@@ -110,7 +111,7 @@ def _identifier(luck: random.Random) -> list[str]:
 def _secret(luck: random.Random) -> list[str]:
     alphabet = luck.choice(("0123456789abcdef", string.ascii_letters + string.digits))
     generated = "".join(luck.choices(alphabet, k=luck.choice((12, 20, 32, 40))))
-    return [luck.choice((generated, generated, _word(luck) + _digits(luck, 2)))]
+    return [luck.choice((generated, generated, _word(luck) + _digits(luck, 2), _word(luck)))]
 
 
 def _word(luck: random.Random) -> str:

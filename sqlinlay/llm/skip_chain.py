@@ -4,8 +4,8 @@ Neighbouring tokens are joined by chain edges. Every later mention of a token is
 by a skip edge, however far away that is and whatever its case, so evidence at one mention reaches
 all of them with one edge each. The loops that this makes are handled by belief propagation.
 
-An ordinary word in lower case is never an entity. It has no variable and acts through the features
-of its neighbours, which leaves about one token in seven to infer.
+A word in lower case has a variable if it follows ``:`` or ``=``, or if its text also has it there
+or in another case. Any other is never an entity, and acts through the features of its neighbours.
 """
 
 from collections.abc import Sequence
@@ -190,12 +190,21 @@ def _graph(texts: pa.Array, known: Spans) -> _Graph:
     opens_value[gaps] = _matches(forms.take(gaps), r"""[:=] *["']?$""")
     gap_kinds[gaps[_matches(forms.take(gaps), r"^ $")]] = _SPACED
     gap_kinds[gaps[_matches(forms.take(gaps), r"^(?:[-./'’+]|\) )$")]] = _JOINED
-    at = 2 + 2 * np.flatnonzero((shapes[ids[2::2]] != _LOWER) | opens_value[ids[1:-1:2]])
+    tokens, places = ids[2::2], positions[2:-1:2]
+    is_candidate = (shapes[tokens] != _LOWER) | opens_value[ids[1:-1:2]]
+    # Texts and the filler between them are counted in turn, so that no filler word is a mention.
+    limits = np.stack([origins, origins + pc.utf8_length(texts).to_numpy()], axis=1).ravel()
+    mentions = batches.combine_hashes(keys[tokens], np.searchsorted(limits, places, side="right"))
+    is_repeat = batches.places_in(pa.array(mentions), pa.array(mentions[is_candidate])) >= 0
+    at = 2 + 2 * np.flatnonzero(is_candidate | (is_repeat & (lengths[tokens] >= MIN_SKIP_CHARS)))
     # Inside a run of one token there is nothing to find, and its tight loops would echo messages.
     at = at[(ids[at] != ids[at - 2]) | (ids[at] != ids[at + 2]) | (shapes[ids[at]] == _DIGITS)]
-    starts, ends = positions[at], positions[at + 1]
     identifiers = [[("identifier", start, end) for _, start, end in own] for own in known]
-    is_known = _labels_at(origins, starts, ends, identifiers) > 0
+    is_known = _labels_at(origins, positions[at], positions[at + 1], identifiers) > 0
+    # An ordinary word within an address is masked with it, and says nothing about its other uses.
+    is_needed = is_candidate[at // 2 - 1] | ~is_known
+    at, is_known = at[is_needed], is_known[is_needed]
+    starts, ends = positions[at], positions[at + 1]
 
     # Even distances are tokens and odd ones the gaps between them.
     key = {distance: keys[ids[at + distance]] for distance in (-6, -4, -2, -1, 0, 1, 2)}
