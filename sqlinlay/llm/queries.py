@@ -4,19 +4,25 @@ The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quali
 ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import on_all_cores
 from sqlinlay.functions.text import count_where
 from sqlinlay.llm import (
+    clustering,
     decontamination,
+    filter_audit,
     licenses,
     line_dedup,
     mixing,
     near_dedup,
     pii,
     quality,
+    token_counts,
     top_k,
     toxicity,
 )
@@ -31,6 +37,9 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 512
+
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity. The labels of a third of them are held out of the training."""
@@ -139,6 +148,63 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicate_groups(docs, similarity).drop("doc_key")
 
 
+def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each 64-component vector's place among eight clusters, in steps of 1/1024.
+
+    A centroid is named by the SHA-256 of its components. An inertia beyond 64 bits is null.
+    """
+    embeddings = read_table(spark, folder, "embeddings")
+    found = clustering.k_means(embeddings, 8, dimensions=64, scale=1024, n_rounds=10, seed=3)
+    inertias = found.inertias()
+    spelled = (",".join(map(str, centroid)) for centroid in found.centroids)
+    digests = [hashlib.sha256(components.encode()).hexdigest() for components in spelled]
+
+    def of_cluster(values: list) -> Column:
+        return F.get(F.lit(list(map(str, values))).cast("array<string>"), "cluster")
+
+    return found.members.select(
+        "*",
+        of_cluster(inertias).try_cast("long").alias("cluster_inertia"),
+        F.lit(str(sum(inertias))).try_cast("long").alias("inertia"),
+        of_cluster(digests).alias("centroid_sha256"),
+    )
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows a context of 512 tokens.
+
+    The tokenizer is by default the byte-level one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    docs = _documents(spark, folder).select("doc_id", "text")
+    docs = docs.withColumn("n_bytes", F.zeroifnull(F.octet_length("text")).cast("long"))
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    counted = token_counts.count_tokens(docs, tokenizer)
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what each of five filters removes in each of their 120 orders.
+
+    A fails short texts, B repetitive ones, C those with many capitals, D those with symbols, and E
+    later copies. A document counts as good or toxic if any of its labels says so.
+    """
+    labels = read_table(spark, folder, "labels").groupBy("doc_id")
+    labels = labels.agg(*(F.bool_or(F.col(x) == 1).alias(x) for x in ("quality", "toxic")))
+    traits = filter_audit.text_traits(_documents(spark, folder)).join(labels, "doc_id", "left")
+    fails = {
+        "A": F.col("n_words") < 50,
+        "B": 100 * F.col("n_distinct_words") < 65 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 5 * F.col("n_chars"),
+        "D": F.col("has_symbols"),
+        "E": F.col("is_copy"),
+    }
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    audit = filter_audit.audit_filters(traits, fails, F.col("source"), losses)
+    counts = "kept", "removed", "redundant", "unique_fails", *losses, "shapley"
+    return audit.select("part", "filter_order", "step", *counts, "filter")
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return on_all_cores(read_table(spark, folder, "documents"))
 

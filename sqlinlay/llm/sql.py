@@ -1,4 +1,4 @@
-"""What two of the corpus queries return, stated plainly in DuckDB's SQL."""
+"""What some of the corpus queries return, stated plainly in DuckDB's SQL."""
 
 NEAREST_VECTORS = """
 WITH vectors AS (
@@ -57,3 +57,50 @@ LEFT JOIN (
     GROUP BY doc_id
 ) listed USING (doc_id)
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), chains(filter_order) AS (
+    SELECT letter FROM letters
+    UNION ALL
+    SELECT filter_order || letter FROM chains JOIN letters ON NOT contains(filter_order, letter)
+), steps AS (
+    SELECT filter_order, instr(filter_order, letter)::INTEGER AS step, letter
+    FROM chains, letters
+    WHERE length(filter_order) = 5
+), texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part,
+           concat(
+               if(len(words) < 50, 'A', ''),
+               if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+               if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+               if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+               if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+           ) AS fails,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+), fates AS (
+    SELECT *, coalesce(min(step) FILTER (contains(fails, letter)) OVER chain, 6) AS removed_at
+    FROM (SELECT *, count(*) AS n FROM judged GROUP BY ALL), steps
+    WINDOW chain AS (PARTITION BY part, fails, good, toxic, filter_order)
+), counted AS (
+    SELECT part, filter_order, step, letter,
+           sum(if(removed_at > step, n, 0))::BIGINT AS kept,
+           sum(if(removed_at = step, n, 0))::BIGINT AS removed,
+           sum(if(removed_at < step AND contains(fails, letter), n, 0))::BIGINT AS redundant,
+           sum(if(fails = letter, n, 0))::BIGINT AS unique_fails,
+           sum(if(removed_at = step AND good, n, 0))::BIGINT AS good_lost,
+           sum(if(removed_at = step AND toxic, n, 0))::BIGINT AS toxic_lost
+    FROM fates
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (letter),
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS "filter"
+FROM counted
+"""
