@@ -267,7 +267,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _describe(version: Version) -> None:
     for name in version.table_names():
-        print(f"table {name}: {version.read(name).count()} rows in", *version.layers(name))
+        places = version.folders(name)
+        where = places[0] if len(places) == 1 else f"{len(places)} buckets"
+        print(f"table {name}: {version.read(name).count()} rows in {where}")
     for name in version.tree_names():
         print(f"tree {name}: {version.tree(name)}")
     if version.has("counts"):

@@ -25,7 +25,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small table over the cores before its texts are parsed; leave a large one."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _input_bytes(rows)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
     n_tasks = min(cores, size // LEAST_BYTES_PER_TASK)
     is_worthwhile = n_tasks > 1 and size < cores * AMPLE_BYTES_PER_CORE
     return rows.repartition(n_tasks) if is_worthwhile else rows
@@ -38,7 +38,7 @@ def task_count(rows: DataFrame, n_bytes: int | None = None) -> int:
     more where a task would otherwise get too much of ``n_bytes``, by default the input's size.
     """
     spark = rows.sparkSession
-    n_bytes = _input_bytes(rows) if n_bytes is None else n_bytes
+    n_bytes = input_bytes(rows) if n_bytes is None else n_bytes
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     usual = min(n_partitions, n_bytes // LEAST_BYTES_PER_TASK)
     needed = n_bytes // MOST_BYTES_PER_TASK if n_bytes < _UNKNOWN_SIZE else 0
@@ -51,7 +51,7 @@ def beside(batch: pa.RecordBatch, results: list[dict], schema: pa.Schema) -> pa.
     return pa.record_batch(batch.columns + added.columns, batch.column_names + added.column_names)
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of the tables that the rows are computed from, as far as Spark knows it."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))

@@ -1,25 +1,20 @@
 """Picking the rows that a batch touches out of a large table, without shuffling that table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sqlinlay.sources.scratch import materialize_and_measure
+from sqlinlay.sources.scratch import materialize
 
 
 class Keys:
     """The distinct values of some columns.
 
     They are written down, so Spark knows their true size and sends them to the table when they are
-    few. The range of the first column also reaches the scan, which skips what lies outside it.
+    few. A store reads only the buckets that can hold them.
     """
 
     def __init__(self, rows: DataFrame, *columns: str):
-        self.columns = list(columns)
-        self.rows, self._range = materialize_and_measure(
-            rows.select(*columns).distinct(), low=F.min(columns[0]), high=F.max(columns[0])
-        )
+        self.columns = list(dict.fromkeys(columns))
+        self.rows = materialize(rows.select(self.columns).distinct())
 
     def select_from(self, table: DataFrame) -> DataFrame:
-        in_range = F.col(self.columns[0]).between(self._range["low"], self._range["high"])
-        matching = table.filter(in_range).join(self.rows, self.columns, "left_semi")
-        return matching.select(table.columns)
+        return table.join(self.rows, self.columns, "left_semi").select(table.columns)

@@ -36,8 +36,12 @@ def catalog_of_reads(reads: DataFrame, files: DataFrame) -> DataFrame:
     The survivors are chosen without their SQL, which then moves once at most.
     """
     placed = layout.with_root(reads.drop("sql_text"), layout.all_roots(files), listing=files)
+    return with_sql(deduplicate(placed.dropna(subset="root"), carried=()), reads)
+
+
+def with_sql(survivors: DataFrame, reads: DataFrame) -> DataFrame:
+    """Give catalog rows that were chosen without it the ``sql_text`` of their call."""
     texts = reads.select("path", "call_idx", "sql_text")
-    survivors = deduplicate(placed.dropna(subset="root"), carried=())
     return survivors.join(texts, ["path", "call_idx"]).select(*survivors.columns, "sql_text")
 
 

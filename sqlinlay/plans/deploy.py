@@ -20,7 +20,8 @@ def validate_targets(targets: DataFrame, files: DataFrame, store: Store) -> Vers
     with store.commit() as draft:
         screened = materialize(tenants.screen_targets(targets, files))
         record_requests(draft, screened)
-        draft.attach(statuses=tenants.target_statuses(screened, draft.read("active")))
+        active = draft.read("active", Keys(screened, *tenants.DEPLOYMENT))
+        draft.attach(statuses=tenants.target_statuses(screened, active))
     return draft
 
 

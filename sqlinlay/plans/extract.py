@@ -65,7 +65,7 @@ def record_catalog(draft: Draft, files: DataFrame, reports: DataFrame | None = N
     calls = materialize(extract_calls(files).drop("placeholders"))
     extracted = catalog.catalog_of_reads(catalog.fingerprinted_reads(calls), files)
     if reports is None:
-        extracted = draft.write("catalog", extracted)
+        extracted = draft.write("catalog", extracted, by=["report"])
     else:
         extracted = draft.replace_groups("catalog", extracted, reports)
     draft.attach(
@@ -78,7 +78,8 @@ def record_catalog(draft: Draft, files: DataFrame, reports: DataFrame | None = N
 def start_catalog(files: DataFrame, store: Store) -> Version:
     """Store ``files`` and their ``catalog`` as the starting point for :func:`update_catalog`."""
     with store.commit() as draft:
-        draft.attach(files=start_files(files), catalog=catalog.extract_catalog(files))
+        extracted = catalog.extract_catalog(files)
+        draft.attach(files=start_files(files), catalog=extracted, by=["report"])
     return draft
 
 
@@ -157,7 +158,7 @@ def extend_source_reach(extracted: DataFrame, batch: str, store: Store) -> Versi
         if draft.has("summaries"):
             summaries = lineage.combine_summaries(draft.read("summaries").union(summaries))
         draft.write("summaries", summaries)
-        draft.append("batches", name)
+        draft.append("batches", name, by=["batch"])
     return draft
 
 

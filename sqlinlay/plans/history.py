@@ -18,7 +18,7 @@ def merge_history(batch: DataFrame, store: Store) -> Version:
     """
     with store.commit() as draft:
         is_first = not draft.has("revisions")
-        log = keep_once(draft, "revisions", batch, "revision_id")
+        log = keep_once(draft, "revisions", batch, "revision_id", by=["query_path"])
         touched = log.select("query_path").distinct()
         if not is_first:
             log = draft.read("revisions", Keys(touched, "query_path"))

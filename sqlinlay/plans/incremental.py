@@ -1,6 +1,6 @@
 """Ways to fold a batch into a stored table such that repeats and arrival order do not matter.
 
-Only the stored rows with the batch's own keys are joined, so a batch shuffles what it touches.
+Only the buckets of the batch's own keys are read, so a batch costs what it touches.
 """
 
 from collections.abc import Sequence
@@ -25,19 +25,20 @@ def keep_latest(
     return draft.upsert(name, latest, key)
 
 
-def keep_once(draft: Draft, name: str, batch: DataFrame, key: str) -> DataFrame:
-    """Append the rows whose ``key`` the table does not have yet, and return them."""
+def keep_once(
+    draft: Draft, name: str, batch: DataFrame, key: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Append the rows whose ``key`` the table does not have yet, and return them.
+
+    A log that is read by other columns is bucketed ``by`` those. The key must determine them.
+    """
     unseen = batch.dropDuplicates([key])
     if draft.has(name):
-        stored = draft.read(name, Keys(batch, key)).select(key)
+        stored = draft.read(name, Keys(batch, key, *by)).select(key)
         unseen = unseen.join(stored, key, "left_anti").select(batch.columns)
-    return draft.append(name, unseen)
+    return draft.append(name, unseen, by or [key])
 
 
 def least(rows: DataFrame, value: Column | str) -> Column:
-    """The least value in a batch, as a bound for reading a stored table.
-
-    Tables grow roughly in the order of their ids and times, so a filter on this bound lets the
-    scan skip their old files, and a batch's cost does not grow with the whole past.
-    """
+    """The least value in a batch, as a bound on how much of the past has to be worked out again."""
     return rows.select(F.min(value)).scalar()

@@ -31,7 +31,7 @@ def apply_file_events(files: DataFrame, events: DataFrame, store: Store) -> Vers
     """Apply a batch of events to the stored ``files``. A new store starts from those given."""
     with store.commit() as draft:
         if not draft.has("files"):
-            draft.write("files", start_files(files))
+            draft.write("files", start_files(files), by=["path"])
         record_events(draft, events)
     return draft
 
@@ -48,5 +48,5 @@ def record_events(draft: Draft, events: DataFrame) -> DataFrame:
     ``last_events`` remembers deletions too, so an older save that arrives late revives nothing.
     """
     deciding = keep_latest(draft, "last_events", events, ["path"], EVENT_ORDER)
-    draft.upsert("files", as_files(deciding), ["path"], delete_if="is_delete")
+    draft.upsert("files", as_files(deciding), ["report", "path"], delete_if="is_delete")
     return deciding

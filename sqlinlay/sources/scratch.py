@@ -1,5 +1,6 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -57,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="sqlinlay-"))
     return context.getCheckpointDir()

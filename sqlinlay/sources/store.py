@@ -5,16 +5,17 @@ says where each output now lies. A version without a manifest was interrupted an
 Nothing is overwritten or deleted, so readers see the old state or the new one and a stopped job
 is simply run again. Of two commits that overlap, the one that finishes second fails.
 
-A table that is written whole is a plain Parquet folder. An update writes only the rows that
-changed, as a further layer, and reading leaves out the rows that a later layer has replaced.
+Every table is plain Parquet. One that is updated by key is partitioned into key buckets (see
+:mod:`sqlinlay.sources.buckets`), and an update is an anti-join and a union over the touched ones.
 """
 
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from dataclasses import asdict
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,19 +24,13 @@ from pyspark.sql.types import StructType
 from sqlinlay.distributed.lookup import Keys
 from sqlinlay.session import run_concurrently
 from sqlinlay.sources import tree
-from sqlinlay.sources.scratch import scratch_path, scratch_scope
-from sqlinlay.sources.storage import Folder, literal_path
+from sqlinlay.sources.buckets import StoredTable
+from sqlinlay.sources.scratch import materialize, scratch_path, scratch_scope
+from sqlinlay.sources.storage import Folder
 
 MANIFEST = "_manifest.json"
 _CLAIM = "_started"
 
-# This many layers of one generation are merged into one of the next. A table then has
-# logarithmically many layers, and each row is rewritten logarithmically often.
-LAYERS_PER_MERGE = 8
-
-# In an update, this column marks the rows that replace or delete the older rows with their key.
-_CHANGE, _REPLACE, _DELETE = "_change", "replace", "delete"
-
 
 class ConcurrentCommitError(RuntimeError):
     """Another commit finished while this one was being written, so this one was not applied."""
@@ -56,8 +51,8 @@ class Version:
     """The outputs of a store at one moment."""
 
     def __init__(self, spark: SparkSession, location: str, tables: dict, trees: dict):
-        self.spark = spark
-        self._location, self._tables, self._trees = location, tables, trees
+        self.spark, self._location, self._trees = spark, location, trees
+        self._tables = {name: StoredTable(**table) for name, table in tables.items()}
 
     def table_names(self) -> list[str]:
         return sorted(self._tables)
@@ -70,58 +65,60 @@ class Version:
         return name in self._tables
 
     def read(self, name: str, only: Keys | None = None) -> DataFrame:
-        """The table's current rows, or ``only`` those with some keys, without moving the rest."""
-        return _data(self._visible(name, self._tables[name]["layers"], only))
+        """The table's rows, or ``only`` those with some keys.
+
+        If they include the columns that the table is bucketed by, only their buckets are opened.
+        """
+        table = self._table(name)
+        if only is None:
+            return table.read(self.spark, self._location)
+        return only.select_from(table.read(self.spark, self._location, table.buckets_of(only.rows)))
 
-    def layers(self, name: str) -> list[str]:
-        """The Parquet folders of a table, oldest first."""
-        return [f"{self._location}/{layer['path']}" for layer in self._tables[name]["layers"]]
+    def folders(self, name: str) -> list[str]:
+        """The Parquet folders that together are the table, for any other program to read."""
+        return self._table(name).paths(self._location)
 
     def tree(self, name: str) -> str:
         """The folder that holds an exported tree."""
         return f"{self._location}/{self._trees[name]}"
 
-    def _visible(self, name: str, layers: list[dict], only: Keys | None = None) -> DataFrame:
-        """The rows of consecutive layers that no later one among them has replaced or deleted."""
-        table = self._tables[name]
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]).add(_CHANGE, "string"))
-        folders = (literal_path(f"{self._location}/{layer['path']}") for layer in layers)
-        parts = [reader.parquet(f).withColumn("_layer", F.lit(n)) for n, f in enumerate(folders)]
-        rows = reduce(DataFrame.union, parts)
-        if only is not None:
-            rows = only.select_from(rows)
-        if len(parts) > 1 and table["key"]:
-            changes = reduce(DataFrame.union, parts[1:]).filter(F.col(_CHANGE).isNotNull())
-            if only is not None:
-                is_by_key = set(only.columns) <= set(table["key"])
-                changes = (only if is_by_key else Keys(rows, *table["key"])).select_from(changes)
-            outdated = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in table["key"]]
-            outdated.append(F.col("old._layer") < F.col("new._layer"))
-            rows = rows.alias("old").join(changes.alias("new"), outdated, "left_anti")
-        return rows.drop("_layer")
+    def _table(self, name: str) -> StoredTable:
+        return self._tables[name]
 
 
 class Draft(Version):
     """A version being written. It reads its own writes; nobody else sees them yet.
 
-    The writing methods return the rows they wrote, read back from storage.
+    The writing methods return the rows they were given, read back from storage. ``by`` names the
+    columns that a new table is bucketed by, which every later update must include in its key. An
+    update's buckets are rewritten when the table is next used, or else by the commit.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str, tables: dict, trees: dict):
         super().__init__(spark, location, tables, trees)
         self._name = name
-        self._attached: dict[str, DataFrame] = {}
+        self._pending: dict[str, Callable[[], object]] = {}
         self._exported: list[str] = []
         self._n_writes: Counter[str] = Counter()
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def has(self, name: str) -> bool:
+        return name in self._pending or super().has(name)
+
+    def write(self, name: str, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Make these rows the whole table."""
-        self._tables.pop(name, None)
-        return self.append(name, rows)
+        self.attach(by, **{name: rows})
+        return self.read(name)
+
+    def attach(self, by: Sequence[str] = (), **tables: DataFrame) -> None:
+        """Add whole tables that the job does not read again, to be written side by side."""
+        for name, rows in tables.items():
+            self._pending[name] = partial(self._save, name, StoredTable.empty_like(rows, by), rows)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add rows to the table."""
-        return self._add_layer(name, rows, key=[])
+        if not self.has(name):
+            return self.write(name, rows, by)
+        return self._update(name, materialize(rows), rows.select(*by).limit(0), by)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], delete_if: str | None = None
@@ -130,21 +127,20 @@ class Draft(Version):
 
         ``delete_if`` names a flag, itself not stored, on the rows that only delete their key.
         """
-        if delete_if is None:
-            return self._add_layer(name, rows.withColumn(_CHANGE, F.lit(_REPLACE)), list(key))
-        change = F.when(F.col(delete_if), _DELETE).otherwise(_REPLACE)
-        return self._add_layer(name, rows.withColumn(_CHANGE, change).drop(delete_if), list(key))
-
-    def replace_groups(self, name: str, rows: DataFrame, groups: DataFrame) -> DataFrame:
+        rows = saved = materialize(rows) if self.has(name) else rows
+        if delete_if is not None:
+            saved = rows.filter(~F.col(delete_if).eqNullSafe(True)).drop(delete_if)
+        if not self.has(name):
+            return self.write(name, saved, key)
+        return self._update(name, saved, rows.select(*key), key)
+
+    def replace_groups(
+        self, name: str, rows: DataFrame, groups: DataFrame, by: Sequence[str] = ()
+    ) -> DataFrame:
         """Remove all rows that agree with a row of ``groups`` in its columns, then add ``rows``."""
-        if self.has(name):
-            deletions = groups.withColumn(_CHANGE, F.lit(_DELETE))
-            rows = rows.unionByName(deletions, allowMissingColumns=True)
-        return self._add_layer(name, rows, groups.columns)
-
-    def attach(self, **tables: DataFrame) -> None:
-        """Add tables that the job does not read again. The commit writes them side by side."""
-        self._attached |= tables
+        if not self.has(name):
+            return self.write(name, rows, by or groups.columns)
+        return self._update(name, materialize(rows), groups, by or groups.columns)
 
     def export(self, name: str, files: DataFrame, copy_from: str | None = None) -> None:
         """Attach a folder tree, given as rows that start with a path and a content.
@@ -154,7 +150,7 @@ class Draft(Version):
         """
         self._exported.append(name)
         files = files.toDF("path", "content", *files.columns[2:])
-        self._attached[f"{name}_export"] = tree.write_files(files, self.new_tree(name), copy_from)
+        self.attach(**{f"{name}_export": tree.write_files(files, self.new_tree(name), copy_from)})
 
     def new_tree(self, name: str) -> str:
         """An unused folder for the caller to fill, which is committed under this name."""
@@ -162,11 +158,12 @@ class Draft(Version):
         return self.tree(name)
 
     def finish(self) -> str:
-        """Write what was attached, and return the manifest."""
-        run_concurrently(self.spark, lambda table: self.write(*table), self._attached.items())
+        """Write what is still pending, and return the manifest."""
+        run_concurrently(self.spark, self._table, list(self._pending))
         if self._exported:
             self._check_receipts()
-        return json.dumps({"tables": self._tables, "trees": self._trees})
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        return json.dumps({"tables": tables, "trees": self._trees})
 
     def _check_receipts(self) -> None:
         receipts = (
@@ -176,38 +173,43 @@ class Draft(Version):
         failures = reduce(DataFrame.union, receipts).dropna(subset="error")
         if n_failures := failures.count():
             example = self.write("unwritten_files", failures).first().error
-            raise UnwrittenFilesError(n_failures, example, *self.layers("unwritten_files"))
+            raise UnwrittenFilesError(n_failures, example, *self.folders("unwritten_files"))
+
+    def _table(self, name: str) -> StoredTable:
+        if name in self._pending:
+            self._pending.pop(name)()
+        return super()._table(name)
 
-    def _add_layer(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
-        schema = rows.drop(_CHANGE).schema
-        table = self._tables.get(name, {"schema": schema.jsonValue(), "key": [], "layers": []})
-        if set(StructType.fromJson(table["schema"]).names) != set(schema.names):
+    def _update(
+        self, name: str, rows: DataFrame, groups: DataFrame, by: Sequence[str]
+    ) -> DataFrame:
+        if not self._table(name).by:
+            self.write(name, self.read(name), by)
+        table = self._table(name)
+        fields = StructType.fromJson(table.schema).toNullable()
+        if set(fields.names) != set(rows.columns):
             raise ValueError(f"table {name} already exists with other columns")
-        if key and table["key"] not in ([], key):
-            raise ValueError(f"table {name} is updated by {table['key']}, not by {key}")
-        layer = self._write_layer(name, rows, key, generation=0)
-        layers = [*table["layers"], layer]
-        self._tables[name] = table | {"key": table["key"] or key, "layers": layers}
-        self._merge_layers(name)
-        return _data(self._visible(name, [layer]))
-
-    def _merge_layers(self, name: str) -> None:
-        """Merge the newest layers while enough are alike. The first, usually the largest, stays."""
-        layers, key = self._tables[name]["layers"], self._tables[name]["key"]
-        while len(layers) > LAYERS_PER_MERGE:
-            newest, generation = layers[-LAYERS_PER_MERGE:], layers[-1]["generation"]
-            if newest[0]["generation"] != generation:
-                return
-            merged = self._write_layer(name, self._visible(name, newest), key, generation + 1)
-            layers[-LAYERS_PER_MERGE:] = [merged]
-
-    def _write_layer(self, name: str, rows: DataFrame, key: list[str], generation: int) -> dict:
-        """Rows lie in the order of their key, so that a read of some keys skips most pages."""
-        rows = rows.sortWithinPartitions(key) if key else rows
+        if not set(table.by) <= set(groups.columns):
+            raise ValueError(f"table {name} is updated by {table.by}, not by {groups.columns}")
+
+        def rewrite_touched_buckets() -> None:
+            if touched := table.buckets_of(rows.select(table.by).union(groups.select(table.by))):
+                old = table.read(self.spark, self._location, touched).alias("old")
+                same = [F.col(f"old.{x}").eqNullSafe(F.col(f"new.{x}")) for x in groups.columns]
+                kept = old.join(groups.alias("new"), same, "left_anti")
+                self._save(name, table, kept.union(rows.to(fields)), touched)
+
+        self._pending[name] = rewrite_touched_buckets
+        return rows
+
+    def _save(
+        self, name: str, table: StoredTable, rows: DataFrame, buckets: Collection[int] = ()
+    ) -> None:
         self._n_writes[name] += 1
-        path = f"{self._name}/{name}.{self._n_writes[name]}.parquet"
-        rows.write.parquet(f"{self._location}/{path}")
-        return {"path": path, "generation": generation}
+        folder = f"{self._name}/{name}.{self._n_writes[name]}.parquet"
+        self._tables[name] = table = table.rewritten(rows, self._location, folder, buckets)
+        if roomier := table.roomier():
+            self._save(name, roomier, table.read(self.spark, self._location))
 
 
 class Store:
@@ -264,7 +266,3 @@ class Store:
 
 def _version_name(number: int) -> str:
     return f"v{number:06d}"
-
-
-def _data(rows: DataFrame) -> DataFrame:
-    return rows.filter(~F.col(_CHANGE).eqNullSafe(_DELETE)).drop(_CHANGE)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sqlinlay.distributed.lookup import Keys
 from sqlinlay.distributed.skew import spread_join
 from sqlinlay.operators import formatting, layout, matching, revisions, runs, sync
+from sqlinlay.operators.calls import files_with_calls
 from sqlinlay.operators.revisions import REVISION_ORDER
 from sqlinlay.operators.uploads import with_query_location
 from sqlinlay.plans.incremental import keep_latest, keep_once, least
@@ -32,34 +33,18 @@ def format_edits(
 def sync_edits(feed: DataFrame, queries: DataFrame, files: DataFrame, store: Store) -> StreamJob:
     """Keep the sync ``outcomes`` of the current query files, and the ``patched_models``.
 
-    The models stand still, so the first batch indexes them once and syncs everything. A later
-    batch syncs only the files it revises and their rivals for the same model files. Patches
-    always start from the stored model text, and are withdrawn when they no longer apply.
+    The models stand still, so the first batch stores and indexes them and syncs everything. A later
+    batch reads neither input table, and syncs only the files it revises and their rivals for the
+    same model files. Patches always start from the stored model text, and are withdrawn when they
+    no longer apply.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         deciding = keep_latest(draft, "last_revisions", batch, ["query_path"], REVISION_ORDER)
         if draft.has("links"):
-            links, contested = _relink(draft, deciding)
-            linked = Keys(links, "query_path")
-            last = materialize(draft.read("last_revisions", linked))
-            current = revisions.apply_revisions(linked.select_from(queries), last)
-            models = contested.select_from(files)
+            _sync_revised(draft, deciding)
         else:
-            last, models = deciding, files
-            current = revisions.apply_revisions(queries, last)
-            model_dirs = draft.write("model_dirs", layout.model_dirs(files))
-            index = matching.model_index(files, model_dirs).sortWithinPartitions("report_dir")
-            links = matching.link_to_index(current, draft.write("model_index", index), model_dirs)
-            links = draft.upsert("links", links, ["query_path"])
-            contested = Keys(links.dropna(subset="path"), "path")
-
-        outcomes = sync.sync_links(links, current, models).join(
-            last.select("query_path", "revision_id"), "query_path", "left"
-        )
-        synced = deciding.select("query_path").union(links.select("query_path")).distinct()
-        outcomes = draft.replace_groups("outcomes", outcomes, synced)
-        draft.replace_groups("patched_models", sync.updates(outcomes), contested.rows)
+            _sync_everything(draft, revisions.apply_revisions(queries, deciding), files)
 
     return StreamJob(feed, store, apply)
 
@@ -73,9 +58,9 @@ def edit_sessions(feed: DataFrame, store: Store) -> StreamJob:
     keys = ["author_id", "report"]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        added = keep_once(draft, "commits", batch, "revision_id")
+        added = keep_once(draft, "commits", batch, "revision_id", by=keys)
         if not draft.has("sessions"):
-            draft.write("sessions", revisions.edit_sessions(added))
+            draft.write("sessions", revisions.edit_sessions(added), by=keys)
             return
         in_reach = F.col("last_at") >= least(added, F.col("committed_at") - revisions.SESSION_GAP)
         touched = Keys(added, *keys)
@@ -104,8 +89,9 @@ def edit_validation(revision_feed: DataFrame, run_feed: DataFrame, store: Store)
     checks = runs.decided(run_feed).select("query_path", *runs.RUN_ORDER, "outcome")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        new_edits = keep_once(draft, "edits", batch.select(edits.columns).dropna(), "revision_id")
-        new_checks = keep_once(draft, "checks", batch.select(checks.columns).dropna(), "run_id")
+        new_edits, new_checks = (batch.select(feed.columns).dropna() for feed in (edits, checks))
+        new_edits = keep_once(draft, "edits", new_edits, "revision_id", by=["query_path"])
+        new_checks = keep_once(draft, "checks", new_checks, "run_id", by=["query_path"])
         touched = Keys(new_edits.unionByName(new_checks, allowMissingColumns=True), "query_path")
         since = least(batch, F.coalesce("committed_at", "started_at") - runs.CHECK_WITHIN)
         verdicts = runs.validate_edits(
@@ -117,17 +103,44 @@ def edit_validation(revision_feed: DataFrame, run_feed: DataFrame, store: Store)
     return StreamJob(edits.unionByName(checks, allowMissingColumns=True), store, apply)
 
 
-def _relink(draft: Draft, deciding: DataFrame) -> tuple[DataFrame, Keys]:
-    """Update ``links`` for revised files; return those to sync again, and their model files."""
-    revised = Keys(deciding, "query_path")
-    saved = with_query_location(deciding.filter(~F.col("is_delete")))
-    handles = Keys(
-        saved.withColumn("handle", F.explode(matching.handles())), "report_dir", "handle"
+def _sync_everything(draft: Draft, queries: DataFrame, files: DataFrame) -> None:
+    current = draft.write("query_files", queries, by=["query_path"])
+    model_dirs = draft.write("model_dirs", layout.model_dirs(files), by=["report_dir"])
+    index = matching.model_index(files, model_dirs)
+    index = draft.write("model_index", index, by=["report_dir", "handle"])
+    links = materialize(matching.link_to_index(current, index, model_dirs))
+    outcomes = draft.write("outcomes", _outcomes(links, current, files), by=["query_path"])
+    draft.attach(
+        model_files=files_with_calls(files).select("path", "is_dir", "text"),
+        links=links.dropna(subset="path"),
+        patched_models=sync.updates(outcomes),
+        by=["path"],
     )
+
+
+def _sync_revised(draft: Draft, deciding: DataFrame) -> None:
+    """A query file's path decides which model file it aims at, before and after any revision."""
+    revised = with_query_location(deciding)
+    handles = revised.withColumn("handle", F.explode(matching.handles()))
+    index = materialize(draft.read("model_index", Keys(handles, "report_dir", "handle")))
+    aims = matching.with_match(revised.select("query_path", "report_dir", "query_file"), index)
+    contested = Keys(aims.dropna(subset="path"), "path")
+
+    saved = revised.filter(~F.col("is_delete"))
     model_dirs = draft.read("model_dirs", Keys(saved, "report_dir"))
-    outdated = draft.read("links", revised)
-    fresh = matching.link_to_index(saved, draft.read("model_index", handles), model_dirs)
-    fresh = draft.replace_groups("links", fresh, revised.rows)
-    contested = Keys(fresh.unionByName(outdated).dropna(subset="path"), "path")
-    unmatched = fresh.filter(F.col("path").isNull())
-    return materialize(unmatched.unionByName(draft.read("links", contested))), contested
+    rivals = draft.read("links", contested).join(deciding, "query_path", "left_anti")
+    links = materialize(matching.link_to_index(saved, index, model_dirs).unionByName(rivals))
+    stored = draft.read("query_files", Keys(links, "query_path"))
+    current = stored.join(deciding, "query_path", "left_anti").union(saved.select(stored.columns))
+    outcomes = _outcomes(links, current, draft.read("model_files", contested))
+
+    synced = deciding.select("query_path").union(links.select("query_path"))
+    outcomes = draft.replace_groups("outcomes", outcomes, synced)
+    draft.replace_groups("patched_models", sync.updates(outcomes), contested.rows)
+    draft.replace_groups("links", links.dropna(subset="path"), contested.rows)
+    draft.replace_groups("query_files", saved.select(stored.columns), deciding.select("query_path"))
+
+
+def _outcomes(links: DataFrame, queries: DataFrame, files: DataFrame) -> DataFrame:
+    applied = queries.select("query_path", "revision_id")
+    return sync.sync_links(links, queries, files).join(applied, "query_path")

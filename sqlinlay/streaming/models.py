@@ -20,7 +20,8 @@ def upload_catalog(uploaded: DataFrame, store: Store) -> StreamJob:
 
     A file is parsed once, into ``reads``. A later file can displace a duplicate or reveal a root
     above earlier files, so a batch decides again the texts that it brings or replaces, and all
-    texts of the reports in which it finds a new root.
+    texts of the reports in which it finds a new root. That is done on ``places``, the reads without
+    their SQL, so a large report's texts are not rewritten whenever one of its files arrives.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
@@ -32,15 +33,19 @@ def upload_catalog(uploaded: DataFrame, store: Store) -> StreamJob:
         affected = []
         if draft.has("reads"):
             rerooted = Keys(new_roots.withColumn("report", paths.report_of("root")), "report")
-            affected += [draft.read("reads", rerooted), draft.read("reads", Keys(arrived, "path"))]
+            affected += [draft.read("places", rerooted), draft.read("reads", Keys(arrived, "path"))]
         reads = catalog.fingerprinted_reads(calls).withColumn("report", paths.report_of("path"))
-        affected += [draft.replace_groups("reads", reads, arrived)]
+        places = draft.replace_groups("reads", reads, arrived).drop("sql_text")
+        draft.replace_groups("places", places, files.select("report", "path"), by=["report"])
 
-        texts = Keys(reduce(DataFrame.unionByName, affected), "report", "fingerprint")
-        rivals = materialize(draft.read("reads", texts))
+        affected = (rows.select("report", "fingerprint") for rows in (*affected, places))
+        texts = Keys(reduce(DataFrame.union, affected), "report", "fingerprint")
+        rivals = materialize(draft.read("places", texts))
         above = Keys(rivals.withColumn("root", F.explode(paths.ancestors("path"))), "root")
         rooted = layout.with_root(rivals, draft.read("roots", above)).dropna(subset="root")
-        draft.replace_groups("catalog", catalog.deduplicate(rooted), texts.rows)
+        survivors = materialize(catalog.deduplicate(rooted, carried=()))
+        decided = catalog.with_sql(survivors, draft.read("reads", Keys(survivors, "path")))
+        draft.replace_groups("catalog", decided, texts.rows)
         draft.replace_groups("malformed_calls", malformed_calls(calls), arrived)
         draft.upsert("failed_transfers", uploads.failed_transfers(batch), ["path"])
 
@@ -67,8 +72,8 @@ def model_sql_changes(feed: DataFrame, files: DataFrame, store: Store) -> Stream
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         if not draft.has("stored_states"):
-            draft.write("stored_states", events.stored_sql_states(files))
-        added = keep_once(draft, "states", events.sql_states(batch), "event_id")
+            draft.write("stored_states", events.stored_sql_states(files), by=["path"])
+        added = keep_once(draft, "states", events.sql_states(batch), "event_id", by=["path"])
         saved = Keys(added, "path")
         stored = draft.read("stored_states", saved)
         touched = draft.read("states", saved).unionByName(stored, allowMissingColumns=True)
@@ -76,7 +81,8 @@ def model_sql_changes(feed: DataFrame, files: DataFrame, store: Store) -> Stream
         touched = materialize(touched.withColumn("recent", is_recent))
         recent = touched.filter("recent")
         settled = events.last_events(touched.filter(~F.col("recent")))
-        alerts = events.sql_changes(recent, settled.select("path", "forms"))
-        draft.replace_groups("alerts", alerts.drop("old_forms", "forms"), recent.select("event_id"))
+        changes = events.sql_changes(recent, settled.select("path", "forms"))
+        alerts, compared = changes.drop("old_forms", "forms"), recent.select("path", "event_id")
+        draft.replace_groups("alerts", alerts, compared, by=["path"])
 
     return StreamJob(feed, store, apply)

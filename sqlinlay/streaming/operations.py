@@ -15,7 +15,7 @@ def retarget_requests(feed: DataFrame, files: DataFrame, store: Store) -> Stream
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         if not draft.has("deployment_files"):
-            draft.write("deployment_files", tenants.deployment_files(files))
+            draft.write("deployment_files", tenants.deployment_files(files), by=["report"])
         needed = materialize(draft.read("deployment_files", Keys(batch, "report")))
         activated = record_requests(draft, materialize(tenants.screen_targets(batch, needed)))
         retargeted = tenants.retarget_parameters(activated, needed)

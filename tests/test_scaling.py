@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from sqlinlay.functions import formula, sql_text
 from sqlinlay.operators import tenants
+from sqlinlay.plans import deploy, extract, history, ingest
+from sqlinlay.sources.buckets import StoredTable
 from sqlinlay.sources.scratch import materialize
-from sqlinlay.sources.store import Store
 from sqlinlay.sources.tables import SCHEMAS
 from sqlinlay.streaming import commits, models, operations
 from tests.made_up import model_text
@@ -45,7 +46,8 @@ def made_up_tables(spark, ids):
     model = F.replace(
         F.lit(model_text("SELECT 0")), F.lit("SELECT 0"), F.concat(F.lit("SELECT "), "id")
     )
-    values = dict.fromkeys(["event_id", "revision_id", "target_id", "parent_id"], -F.col("id")) | {
+    numbers = "event_id revision_id target_id parent_id run_id duration_ms".split()
+    values = dict.fromkeys(numbers, -F.col("id")) | {
         "report": report,
         "report_dir": report,
         "path": F.concat(report, F.lit("/M.SemanticModel/t.m")),
@@ -71,31 +73,65 @@ def made_up_tables(spark, ids):
     return lambda name: materialize(files if name == "report_files" else table(name))
 
 
+def stream(start, *inputs):
+    def run(batch, tables, store):
+        job = start(batch, *map(tables, inputs), store)
+        job._commit(job.rows)
+
+    return run
+
+
+def update_catalog(batch, tables, store):
+    if not store.latest().has("catalog"):
+        extract.start_catalog(tables("report_files"), store)
+    extract.update_catalog(batch, store)
+
+
+# For each job: its feed, and how it takes a batch of that.
 JOBS = {
-    "upload_files": lambda feed, tables, store: models.upload_catalog(feed, store),
-    "file_events": lambda feed, tables, store: models.model_sql_changes(
-        feed, tables("report_files"), store
-    ),
-    "query_revisions": lambda feed, tables, store: commits.sync_edits(
-        feed, tables("query_files"), tables("report_files"), store
+    "uploads": ("upload_files", stream(models.upload_catalog)),
+    "calls": ("file_events", stream(models.call_index)),
+    "alerts": ("file_events", stream(models.model_sql_changes, "report_files")),
+    "sync": ("query_revisions", stream(commits.sync_edits, "query_files", "report_files")),
+    "sessions": ("query_revisions", stream(commits.edit_sessions)),
+    "validation": ("query_revisions", stream(commits.edit_validation, "refresh_runs")),
+    "retarget": ("deploy_targets", stream(operations.retarget_requests, "report_files")),
+    "catalog": ("file_events", update_catalog),
+    "history": ("query_revisions", lambda batch, _, store: history.merge_history(batch, store)),
+    "files": (
+        "file_events",
+        lambda batch, tables, store: ingest.apply_file_events(tables("report_files"), batch, store),
     ),
-    "deploy_targets": lambda feed, tables, store: operations.retarget_requests(
-        feed, tables("report_files"), store
+    "requests": (
+        "deploy_targets",
+        lambda batch, tables, store: deploy.validate_targets(batch, tables("report_files"), store),
     ),
 }
 
 
-@pytest.mark.parametrize("feed", JOBS)
-def test_a_batch_of_one_row_does_not_shuffle_the_stored_state(spark, tmp_path, feed):
-    n_reports = 5_000
-    tables, one_row = made_up_tables(spark, (0, n_reports)), made_up_tables(spark, (-7, -6))(feed)
-    job = JOBS[feed](one_row, tables, Store(spark, tmp_path))
-    job._commit(tables(feed))
+@pytest.mark.parametrize("job", JOBS)
+def test_a_batch_of_one_row_opens_and_shuffles_little_of_the_stored_state(
+    spark, store, monkeypatch, job
+):
+    n_reports, (feed, run) = 5_000, JOBS[job]
+    tables, of_one_report = made_up_tables(spark, (0, n_reports)), made_up_tables(spark, (-7, -6))
+    run(tables(feed), tables, store)
+    before, n_opened, paths = store.latest(), [], StoredTable.paths
+
+    def counting(*args):
+        n_opened.append(len(paths(*args)))
+        return paths(*args)
+
     # With so low a limit, the stored tables count as large.
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        with shuffled_rows(spark) as counts:
-            job._commit(one_row)
+        with shuffled_rows(spark) as counts, monkeypatch.context() as patch:
+            patch.setattr(StoredTable, "paths", counting)
+            run(of_one_report(feed), of_one_report, store)
     assert 0 < sum(counts) < n_reports / 20
+    # A changed text leaves one bucket of the catalog and enters another.
+    assert 1 <= max(n_opened) <= 2
+    for name in before.table_names():
+        assert len(set(store.latest().folders(name)) - set(before.folders(name))) <= 2
 
 
 def test_many_requests_for_one_report_are_spread_and_not_repeated(spark):

@@ -7,10 +7,18 @@ from types import SimpleNamespace
 import pytest
 
 from sqlinlay.distributed.lookup import Keys
-from sqlinlay.sources import scratch
-from sqlinlay.sources import store as store_module
+from sqlinlay.sources import buckets, scratch
 from sqlinlay.sources.store import ConcurrentCommitError, Store
-from tests.support import assert_rows, tree_contents
+from tests.support import assert_rows, settings, tree_contents
+
+
+def numbered(spark, n_rows):
+    return spark.range(n_rows).selectExpr("id AS key", "md5(string(id)) AS value")
+
+
+def folders_read(frame, store):
+    base = store.location.removeprefix("file:")
+    return {Path(file).parent for file in frame.inputFiles() if base in file}
 
 
 def test_an_interrupted_commit_is_invisible_and_a_rerun_succeeds(spark, store):
@@ -30,8 +38,7 @@ def test_an_interrupted_commit_is_invisible_and_a_rerun_succeeds(spark, store):
     assert_rows(earlier.read("numbers"), [(0,), (1,)])
 
 
-def test_updates_agree_with_a_dictionary_across_merges_of_layers(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "LAYERS_PER_MERGE", 2)
+def test_updates_agree_with_a_dictionary(spark, store):
     rng, state = random.Random(3), {}
     for step in range(12):
         keys = rng.sample(range(8), 3)
@@ -46,7 +53,7 @@ def test_updates_agree_with_a_dictionary_across_merges_of_layers(spark, store, m
                 draft.upsert("table", frame, ["key"], delete_if="gone")
         state |= {key: [row for row in rows if row[0] == key] for key in keys}
         assert_rows(store.latest().read("table"), sum(state.values(), []))
-    assert len(store.latest().layers("table")) <= 4
+    assert_rows(spark.read.parquet(*store.latest().folders("table")), sum(state.values(), []))
     wanted = spark.createDataFrame([(key, key * 30) for key in range(4)], "key int, value int")
     for place, name in enumerate(wanted.columns):
         chosen = {row[name] for row in wanted.collect()}
@@ -54,6 +61,55 @@ def test_updates_agree_with_a_dictionary_across_merges_of_layers(spark, store, m
         assert_rows(store.latest().read("table", Keys(wanted, name)), rows)
 
 
+def test_two_distant_keys_are_read_and_rewritten_in_their_own_buckets(spark, store):
+    with store.commit() as before:
+        before.write("table", numbered(spark, 1000), by=["key"])
+    # Keys of a narrower type than the table's, which Spark would hash differently.
+    changes = spark.createDataFrame([(0, "first"), (999, "last")], "key int, value string")
+    with store.commit() as after:
+        after.upsert("table", changes, ["key"])
+    assert len(set(after.folders("table")) - set(before.folders("table"))) <= 2
+    assert len(after.folders("table")) == buckets.MIN_BUCKETS
+
+    found = after.read("table", Keys(changes, "key"))
+    assert_rows(found, changes.collect())
+    assert len(folders_read(found, store)) <= 2 and after.read("table").count() == 1000
+    with store.commit() as idle:
+        idle.upsert("table", changes.limit(0), ["key"])
+    assert idle.folders("table") == after.folders("table")
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, store, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 30_000)
+    for n_rows in 100, 20_000:
+        with store.commit() as draft:
+            draft.upsert("table", numbered(spark, n_rows), ["key"])
+        assert (len(draft.folders("table")) > buckets.MIN_BUCKETS) == (n_rows > 100)
+    assert store.latest().read("table").count() == 20_000
+    found = store.latest().read("table", Keys(numbered(spark, 1), "key"))
+    assert found.count() == len(folders_read(found, store)) == 1
+
+
+def test_the_bucket_of_a_hot_key_is_written_by_several_tasks(spark, store):
+    rows = numbered(spark, 30_000).selectExpr("if(key % 3 = 0, 0, key) AS key", "value")
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    with settings(spark, small_tasks), store.commit() as draft:
+        draft.write("table", rows, by=["key"])
+    hot = draft.read("table").filter("key = 0")
+    assert hot.select("_metadata.file_name").distinct().count() > 2
+
+
+def test_a_null_key_is_a_key_and_the_last_row_can_be_deleted(spark, store):
+    rows = spark.createDataFrame([(None, 1)], "key string, value int")
+    with store.commit() as draft:
+        draft.write("table", rows)
+        draft.upsert("table", rows.selectExpr("key", "2 AS value"), ["key"])
+    assert_rows(draft.read("table"), [(None, 2)])
+    with store.commit() as draft:
+        draft.upsert("table", rows.selectExpr("*", "true AS gone"), ["key"], delete_if="gone")
+    assert draft.folders("table") == draft.read("table").collect() == []
+
+
 def test_of_two_overlapping_commits_the_second_fails(spark, store):
     with pytest.raises(ConcurrentCommitError), store.commit() as slow:
         slow.write("slow", spark.range(1))
@@ -68,14 +124,14 @@ def test_a_table_keeps_its_key_and_its_columns(spark, store):
         draft.upsert("table", rows, ["a"])
         draft.upsert("table", rows, ["b"])
     with pytest.raises(ValueError, match="other columns"), store.commit() as draft:
-        draft.append("table", rows)
-        draft.append("table", rows.drop("b"))
+        draft.append("table", rows, by=["a"])
+        draft.append("table", rows.drop("b"), by=["a"])
 
 
 def test_a_table_written_whole_is_plain_parquet(spark, store):
     with store.commit() as draft:
         draft.attach(numbers=spark.range(2))
-    assert_rows(spark.read.parquet(*store.latest().layers("numbers")), [(0,), (1,)])
+    assert_rows(spark.read.parquet(*store.latest().folders("numbers")), [(0,), (1,)])
 
 
 def test_a_store_may_lie_under_an_awkward_name(spark, tmp_path):
@@ -96,7 +152,8 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert outside.count() == 1
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sqlinlay.cli import STREAMS
+from sqlinlay.sources.buckets import MIN_BUCKETS
 from sqlinlay.sources.storage import Folder
-from sqlinlay.sources.store import LAYERS_PER_MERGE
 from sqlinlay.sources.tables import Tables
 from sqlinlay.streaming.models import call_index
 from sqlinlay.streaming.runner import StreamJob
@@ -104,14 +104,14 @@ def test_batches_nearly_in_order_mend_only_the_recent_past(
     assert_rows(done.read(table), getattr(expected, result)())
 
 
-def test_many_small_batches_leave_few_layers(spark, data_dir, expected, inbox, store):
-    n_parts = LAYERS_PER_MERGE + 3
+def test_many_small_batches_leave_one_folder_per_bucket(spark, data_dir, expected, inbox, store):
+    n_parts = MIN_BUCKETS + 3
     for part in range(n_parts):
         deliver(data_dir, inbox, part, n_parts=n_parts)
     feed = Tables(spark, str(inbox)).feed("file_events", files_per_batch=1)
     done = call_index(feed, store).catch_up()
     assert_rows(done.read("calls"), expected.stream_call_index())
-    assert len(done.layers("calls")) == 4
+    assert len(done.folders("calls")) == MIN_BUCKETS
 
 
 def test_a_batch_that_stops_before_its_commit_is_redone(
