@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import task_count
-from sqlinlay.sources.scratch import materialize
+from sqlinlay.sources.scratch import materialize_and_measure
 
 LOOKUP_WAYS = 8
 ROWS_PER_BLOCK = 256
 
+# Up to this many heavy keys, their grids are sent to every executor.
+BROADCAST_KEYS = 50_000
+
 # A group notes the salts that its rows have as the bits of one long, in this column.
 SALTS = "_salts"
 GROUP_WAYS = 64
@@ -46,28 +49,43 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], *, by: str
 def pair_join(left: DataFrame, right: DataFrame, key: str, *, by: tuple[str, str]) -> DataFrame:
     """An inner join in which a key may have very many rows on either side, or on both.
 
-    A key's rows are dealt into blocks by the two columns ``by``, and each pair of blocks is a unit
-    of work. A side is thus repeated only as often as the other has blocks. Both are read twice.
+    A light key is one unit of work, as in any join. The rows of a heavy one are dealt into blocks
+    by the two columns ``by``, and each pair of blocks is a unit. A side is thus repeated only as
+    often as the other has blocks. Both are read twice, the first time just for their keys.
     """
-    sides = left.select(key, F.lit(0).alias("_side")).union(right.select(key, F.lit(1)))
-    n_blocks = [F.ceil(F.count_if(F.col("_side") == side) / ROWS_PER_BLOCK) for side in (0, 1)]
-    grids = sides.groupBy(key).agg(F.array(*n_blocks).alias("_grid"))
-    grids = materialize(grids.filter(F.array_min("_grid") > 0))
+    grids, measured = materialize_and_measure(heavy_keys(left, right, key), n_keys=F.count("*"))
     # Adaptive execution would merge these tasks by their small input, blind to what they emit.
-    n_tasks = task_count(sides)
+    n_tasks = max(task_count(left), task_count(right))
+    if not measured["n_keys"]:
+        return left.repartition(n_tasks, key).join(right.repartition(n_tasks, key), key)
 
     def dealt(rows: DataFrame, side: int) -> DataFrame:
+        grid = F.coalesce("_grid", F.lit([1, 1]))
+
         def cell(other: Column) -> Column:
-            blocks = {side: F.pmod(F.xxhash64(by[side]), F.col("_grid")[side]), 1 - side: other}
+            blocks = {side: F.pmod(F.xxhash64(by[side]), grid[side]), 1 - side: other}
             return F.concat_ws("/", blocks[0], blocks[1], key)
 
-        cells = F.transform(F.sequence(F.lit(0), F.col("_grid")[1 - side] - 1), cell)
-        placed = spread_join(rows, grids, [key], by=by[side]).withColumn("_cell", F.explode(cells))
-        return placed.drop("_grid").repartition(n_tasks, "_cell")
+        rows = rows.dropna(subset=key)
+        if measured["n_keys"] <= BROADCAST_KEYS:
+            rows = rows.join(F.broadcast(grids), key, "left")
+        else:
+            rows = spread_join(rows, grids, [key], "left", by=by[side])
+        cells = F.explode(F.transform(F.sequence(F.lit(0), grid[1 - side] - 1), cell))
+        return rows.withColumn("_cell", cells).drop("_grid").repartition(n_tasks, "_cell")
 
     return dealt(left, 0).join(dealt(right, 1).drop(key), "_cell").drop("_cell")
 
 
+def heavy_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The keys with more pairs than two blocks make, and as ``_grid`` each side's blocks."""
+    sides = left.select(key, F.lit(0).alias("_side")).union(right.select(key, F.lit(1)))
+    sizes = [F.count_if(F.col("_side") == side) for side in (0, 1)]
+    is_heavy = sizes[0].cast("double") * sizes[1] > ROWS_PER_BLOCK**2
+    grid = F.when(is_heavy, F.array(*(F.ceil(size / ROWS_PER_BLOCK) for size in sizes)))
+    return sides.groupBy(key).agg(grid.alias("_grid")).dropna()
+
+
 def rows_in_groups(rows: DataFrame, groups: DataFrame, *, by: str) -> DataFrame:
     """The rows that agree with some row of ``groups`` in all of its columns."""
     return spread_join(rows, groups, groups.columns, "left_semi", by=by).select(rows.columns)
