@@ -1,6 +1,8 @@
 """Refreshes: running a report's queries to confirm that they and their parameters still work."""
 
 import re
+from collections.abc import Sequence
+from contextlib import closing
 from functools import partial
 from itertools import batched
 
@@ -19,14 +21,14 @@ from sqlinlay.operators.counting import add_up_with_total, marks
 from sqlinlay.operators.parameters import bind_parameters
 from sqlinlay.plans import folders
 from sqlinlay.plans.deploy import requests_to_serve
-from sqlinlay.session import run_concurrently
+from sqlinlay.session import TimeLimit, as_finished
 from sqlinlay.sources.scratch import materialize, scratch_path
 from sqlinlay.sources.storage import literal_path
 from sqlinlay.sources.store import Draft, Store, Version
 from sqlinlay.sources.tables import select_report
 
 QUERIES_AT_ONCE = 8
-QUERIES_PER_STEP = 1000
+OUTCOMES_PER_WRITE = 1000
 
 _ATTEMPT = "sql_md5 string, status string, n_rows bigint, failure string, result string"
 
@@ -34,6 +36,8 @@ _ATTEMPT = "sql_md5 string, status string, n_rows bigint, failure string, result
 # Java's own errors. Signs of a faulty query: any other SQLSTATE, and what its functions throw.
 _OUTAGE = re.compile(r"SQLSTATE: (?:08|53|57|58|KD)|java\.(?:io|net|nio)\.|FetchFailed|OutOfMemory")
 _QUERY_FAULT = re.compile(r"SQLSTATE: |java\.(?:lang|time|util)\.[\w.]*Exception")
+# The classes that only a query's own values cause: too many rows, bad data and raised errors.
+_DATA_FAULT = re.compile(r"SQLSTATE: (?:21|22|P0)")
 
 # The types that Parquet cannot hold, as they appear in a type's JSON.
 _UNSTORABLE = re.compile(r'(?:^|[tT]ype":)"interval"|"fields":\[\]')
@@ -45,17 +49,20 @@ def refresh_report(
     warehouse: SparkSession,
     store: Store,
     queries_at_once: int = QUERIES_AT_ONCE,
+    timeout: float | None = None,
 ) -> Version:
     """Run each of a report's queries over the tables that the session ``warehouse`` knows.
 
     ``outcomes`` says whether a query is ``ok``, ``failed`` or ``unbound``, and has in ``result``
-    the Parquet folder with its rows. An error of the storage or the cluster stops the job.
+    the Parquet folder with its rows. A query that runs for more than ``timeout`` seconds is
+    cancelled and has failed. An error of the storage or the cluster stops the job, and cancels the
+    queries that are still running.
     """
     [files] = select_report(report, files)
     with store.commit() as draft:
         bound = bind_parameters(extract_catalog(files), files).withColumn("error", F.lit(None))
         keys = ["root", "fingerprint", "query_file"]
-        draft.write("outcomes", _run_all(bound, keys, warehouse, draft, queries_at_once))
+        draft.write("outcomes", _run_all(bound, keys, warehouse, draft, queries_at_once, timeout))
     return draft
 
 
@@ -65,6 +72,7 @@ def refresh_folder_tree(
     warehouse: SparkSession,
     store: Store,
     queries_at_once: int = QUERIES_AT_ONCE,
+    timeout: float | None = None,
 ) -> Version:
     """Sync one report of a folder, then run every call of its models as they now are on disk.
 
@@ -79,7 +87,7 @@ def refresh_folder_tree(
         bound = bind_parameters(calls.dropna(subset="root"), files)
         bound = bound.join(rewritten, "path", "left").fillna({"rewritten": False})
         keys = ["path", "call_idx", "rewritten"]
-        draft.write("calls", _run_all(bound, keys, warehouse, draft, queries_at_once))
+        draft.write("calls", _run_all(bound, keys, warehouse, draft, queries_at_once, timeout))
     return draft
 
 
@@ -108,23 +116,29 @@ def refresh_all_tenants(
 
 
 def _run_all(
-    bound: DataFrame, keys: list[str], warehouse: SparkSession, draft: Draft, at_once: int
+    bound: DataFrame,
+    keys: list[str],
+    warehouse: SparkSession,
+    draft: Draft,
+    at_once: int,
+    timeout: float | None,
 ) -> DataFrame:
     """The ``keys`` with ``status``, ``n_rows``, ``error`` and ``result``.
 
-    A query is a Spark job of its own, so each distinct text is fetched, a step at a time, to submit
-    it. A row that comes with an ``error`` fails without running.
+    A query is a Spark job of its own, so each distinct text is fetched, as a place comes free, to
+    submit it. A row that comes with an ``error`` fails without running.
     """
     spark, log = draft.spark, scratch_path(draft.spark, "attempts")
     sql = F.when((F.col("n_unbound") == 0) & F.col("error").isNull(), F.col("bound_sql"))
     rows = materialize(bound.select(*keys, "error", sql.alias("sql"), F.md5(sql).alias("sql_md5")))
     attempt = partial(_attempt, warehouse, draft.new_tree("results"))
     texts = rows.select("sql_md5", "sql").dropna().distinct().toLocalIterator()
+    limit = timeout and TimeLimit(timeout, partial(_failure, f"cancelled after {timeout} seconds"))
     attempts = _attempts_table(spark, [])
-    for some in batched(texts, QUERIES_PER_STEP):
-        done = _attempts_table(spark, run_concurrently(warehouse, attempt, some, at_once))
-        done.write.parquet(log, mode="append")
-        attempts = spark.read.schema(_ATTEMPT).parquet(literal_path(log))
+    with closing(as_finished(warehouse, attempt, texts, at_once, limit)) as finished:
+        for some in batched(finished, OUTCOMES_PER_WRITE):
+            _attempts_table(spark, some).write.parquet(log, mode="append")
+            attempts = spark.read.schema(_ATTEMPT).parquet(literal_path(log))
     not_run = F.nvl2("error", F.lit("failed"), F.lit("unbound"))
     return rows.join(attempts, "sql_md5", "left").select(
         *keys,
@@ -135,7 +149,7 @@ def _run_all(
     )
 
 
-def _attempts_table(spark: SparkSession, attempts: list[dict]) -> DataFrame:
+def _attempts_table(spark: SparkSession, attempts: Sequence[dict]) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_ATTEMPT))
     return spark.createDataFrame(pa.Table.from_pylist(attempts, schema)).coalesce(1)
 
@@ -144,7 +158,7 @@ def _attempt(warehouse: SparkSession, results: str, query: Row) -> dict:
     def failure(error: Exception) -> dict:
         if _is_outage(error):
             raise error
-        return {"sql_md5": query.sql_md5, "status": "failed", "failure": str(error).strip()}
+        return _failure(str(error).strip(), query)
 
     try:
         rows = execution.read_only_sql(warehouse, query.sql)
@@ -154,8 +168,10 @@ def _attempt(warehouse: SparkSession, results: str, query: Row) -> dict:
     rows, location = rows.select(*map(_storable, rows.schema)), f"{results}/{query.sql_md5}.parquet"
     try:
         rows.observe(counted, F.count("*").alias("n_rows")).write.parquet(location)
-    except (PySparkException, Py4JJavaError):
-        # The query is to blame only if it also fails where nothing is stored.
+    except (PySparkException, Py4JJavaError) as first_error:
+        if _DATA_FAULT.search(_headline(first_error)):
+            return failure(first_error)
+        # Otherwise the query is to blame only if it also fails where nothing is stored.
         try:
             rows.write.save(format="noop", mode="append")
         except (PySparkException, Py4JJavaError) as error:
@@ -164,12 +180,21 @@ def _attempt(warehouse: SparkSession, results: str, query: Row) -> dict:
     return {"sql_md5": query.sql_md5, "status": "ok", "result": location, **counted.get}
 
 
+def _failure(reason: str, query: Row) -> dict:
+    return {"sql_md5": query.sql_md5, "status": "failed", "failure": reason}
+
+
 def _is_outage(error: Exception) -> bool:
     """Whether storage or the cluster failed. PySpark's own classes are for query errors."""
-    if not isinstance(error, Py4JJavaError):
-        return False
-    message = error.java_exception.toString().partition("\n\tat ")[0]
-    return bool(_OUTAGE.search(message) or not _QUERY_FAULT.search(message))
+    message = _headline(error)
+    is_suspect = _OUTAGE.search(message) or not _QUERY_FAULT.search(message)
+    return isinstance(error, Py4JJavaError) and bool(is_suspect)
+
+
+def _headline(error: Exception) -> str:
+    """An error's own message, without its stack and its causes."""
+    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return text.partition("\n\tat ")[0]
 
 
 def _storable(field: StructField) -> Column:

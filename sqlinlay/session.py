@@ -1,8 +1,12 @@
 """Spark sessions for the jobs, and running independent actions side by side."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+import time
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from contextvars import copy_context
+from itertools import islice
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,6 +30,22 @@ SETTINGS = {
 
 CONCURRENT_ACTIONS = 4
 
+# An action may be between two jobs when it is cancelled, so that is repeated at this interval.
+_CANCEL_SECONDS = 0.2
+
+
+class TimeLimit(NamedTuple):
+    """After ``seconds``, an action is cancelled and ``give_up(item)`` is taken for its result."""
+
+    seconds: float
+    give_up: Callable
+
+
+class _Submission(NamedTuple):
+    item: object
+    tag: str
+    started: float
+
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
     """A session with :data:`SETTINGS`. Without ``master``, the launcher's choice applies."""
@@ -34,12 +54,56 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
 
 
 def run_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Apply a Spark action to each item, a few at a time. The results come in any order."""
+    return list(as_finished(spark, action, items, CONCURRENT_ACTIONS))
+
+
+def as_finished(
     spark: SparkSession,
     action: Callable[[Item], Result],
     items: Iterable[Item],
-    at_once: int = CONCURRENT_ACTIONS,
-) -> list[Result]:
-    """Apply a Spark action to each item, a few at a time, under the caller's job group."""
+    at_once: int,
+    limit: TimeLimit | None = None,
+) -> Iterator[Result]:
+    """The results of a Spark action on each item, from a sliding window of submissions.
+
+    An item is taken only when a place is free, so a slow one holds up nothing but its own place.
+    Actions run under the caller's job group, each with a job tag of its own. If one raises, or the
+    iterator is closed, the jobs of those still running are cancelled and no more are started.
+    """
+    context, items = spark.sparkContext, iter(items)
+    running: dict[Future, _Submission] = {}
+
+    def tagged(submission: _Submission) -> Result:
+        context.addJobTag(submission.tag)
+        try:
+            return action(submission.item)
+        finally:
+            context.removeJobTag(submission.tag)
+
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            overdue: set[Future] = set()
+            while True:
+                for item in islice(items, at_once - len(running)):
+                    submission = _Submission(item, f"sqlinlay-{uuid.uuid4().hex}", time.monotonic())
+                    target = inheritable_thread_target(spark)(tagged)
+                    running[pool.submit(copy_context().run, target, submission)] = submission
+                if not running:
+                    return
+                for future in wait(running, _CANCEL_SECONDS, FIRST_COMPLETED).done:
+                    item = running.pop(future).item
+                    was_cut_off = future in overdue and future.exception()
+                    yield limit.give_up(item) if was_cut_off else future.result()
+                if limit:
+                    cutoff = time.monotonic() - limit.seconds
+                    overdue = {future for future, x in running.items() if x.started < cutoff}
+                for future in overdue:
+                    context.cancelJobsWithTag(running[future].tag)
+        finally:
+            while unfinished := [future for future in running if not future.done()]:
+                for future in unfinished:
+                    context.cancelJobsWithTag(running[future].tag)
+                wait(unfinished, _CANCEL_SECONDS)
