@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sqlinlay.distributed.evaluation import on_all_cores
 from sqlinlay.distributed.skew import spread_join
 from sqlinlay.functions import formula, names, paths, sql_text
-from sqlinlay.functions.text import digest, let, record
+from sqlinlay.functions.text import let, record
 from sqlinlay.operators import layout
 from sqlinlay.operators.calls import files_with_calls
 from sqlinlay.sources.scratch import materialize
@@ -50,42 +50,25 @@ def handles() -> Column:
     return F.array("query_file", names.query_key("query_file"))
 
 
-def describe_models(files: DataFrame) -> DataFrame:
-    """``(path, name, aliases, n_calls, call_idx, model_canon)`` for each model file with a call.
+def model_index(files: DataFrame, model_dirs: DataFrame) -> DataFrame:
+    """One row per ``report_dir`` and ``handle``, describing the files beneath that answer to it.
 
-    ``n_calls`` counts its calls with SQL, and the last two columns are about the first of them.
+    ``path`` is the first of them, and ``model`` that file's number of calls with SQL and the
+    digest of its first; no call is parsed unless that column is used. ``n_files`` leaves a file out
+    of its name's count where the name's key is among its aliases too, so a query's two counts add
+    up to its distinct candidates.
     """
-    first_call = let(
+    model = let(
         formula.calls_with_sql("text"),
         lambda calls: record(
-            n_calls=F.size(calls),
-            call_idx=F.get(calls, 0).call_idx,
-            model_canon=sql_text.canonical(F.get(calls, 0).sql_text),
+            n_calls=F.size(calls), form=sql_text.form_digest(F.get(calls, 0).sql_text)
         ),
     )
-    return files_with_calls(files).select(
+    described = files_with_calls(files).select(
         "path",
         names.query_file_name("path").alias("name"),
         names.aliases("path", "text").alias("aliases"),
-        F.inline(F.array(first_call)),
-    )
-
-
-def model_index(
-    files: DataFrame, model_dirs: DataFrame, models: DataFrame | None = None
-) -> DataFrame:
-    """One row per ``report_dir`` and ``handle``, describing the files beneath that answer to it.
-
-    ``path`` is the first of them, and ``model`` that file's number of calls with SQL and the
-    digest of its first. ``n_files`` leaves a file out of its name's count where the name's key is
-    among its aliases too, so a query's two counts add up to its distinct candidates. ``models``
-    spares parsing ``files`` where :func:`describe_models` has already been written.
-    """
-    described = (describe_models(files) if models is None else models).select(
-        "path",
-        "name",
-        "aliases",
-        record(n_calls="n_calls", form=digest("model_canon")).alias("model"),
+        model.alias("model"),
     )
     counted_as_alias = (F.col("handle") == F.col("name")) & F.array_contains(
         "aliases", names.query_key("name")
@@ -119,12 +102,10 @@ def with_match(queries: DataFrame, index: DataFrame) -> DataFrame:
     return matched.select(*queries.columns, "best.path", "best.model", kind, "n_candidates")
 
 
-def match_queries(
-    queries: DataFrame, files: DataFrame, models: DataFrame | None = None
-) -> DataFrame:
+def match_queries(queries: DataFrame, files: DataFrame) -> DataFrame:
     """The model file of each syncable query file that has one."""
     located = queries.select("query_path", "report_dir", "query_file")
-    matched = with_match(located, model_index(files, layout.model_dirs(files), models))
+    matched = with_match(located, model_index(files, layout.model_dirs(files)))
     return matched.filter(F.col("path").isNotNull()).select(
         "query_path", "path", "match_kind", "n_candidates"
     )

@@ -4,16 +4,16 @@ Everything up to the patch is decided on links (see :mod:`sqlinlay.operators.mat
 joined in only for the queries that really changed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import on_all_cores, with_fields
 from sqlinlay.distributed.skew import with_group_values
 from sqlinlay.functions import formula, paths, sql_text
-from sqlinlay.functions.text import record
+from sqlinlay.functions.text import let, record
 from sqlinlay.operators.calls import files_with_calls
 from sqlinlay.operators.layout import model_files
-from sqlinlay.operators.matching import describe_models, link_queries, match_queries
+from sqlinlay.operators.matching import link_queries, match_queries
 from sqlinlay.sources.scratch import materialize
 
 OUTCOME_COLUMNS = ("query_path", "report", "report_dir", "path", "status", "new_text")
@@ -27,7 +27,8 @@ def sync_queries(queries: DataFrame, files: DataFrame) -> DataFrame:
 def sync_links(links: DataFrame, queries: DataFrame, files: DataFrame) -> DataFrame:
     """The outcomes of links, which must include all links to the model files that they name.
 
-    Of several readable query files aimed at one model file, the greatest path wins.
+    Of several readable query files aimed at one model file, the greatest path wins. ``links`` is
+    read several times, and so should be a written table.
     """
     ranked = with_group_values(links, ["path"], by="query_path", winner=F.max("query_path"))
     decided = ranked.withColumn(
@@ -40,7 +41,6 @@ def sync_links(links: DataFrame, queries: DataFrame, files: DataFrame) -> DataFr
         .when(F.col("query_path") != F.col("winner"), "superseded")
         .when(F.col("query_form") == F.col("model_form"), "unchanged"),
     )
-    decided = materialize(decided)
     settled = decided.filter(F.col("status").isNotNull()).withColumn("new_text", F.lit(None))
     drifted = decided.filter(F.col("status").isNull()).drop("status")
 
@@ -101,16 +101,23 @@ def with_texts(links: DataFrame, queries: DataFrame, files: DataFrame) -> DataFr
 def detect_drift(queries: DataFrame, files: DataFrame) -> DataFrame:
     """The canonical SQL on both sides of each comparable link, and whether it differs.
 
-    Nearly every link needs its texts here, so each side is reduced once and no digest is used.
+    Nearly every link needs its texts here, so each side is reduced where it is read and no digest
+    is used. The models are joined last: if they are landed, nothing of their text is shuffled.
     """
-    models = materialize(describe_models(files))
+
+    def only_call(calls: Column) -> Column:
+        described = F.transform(
+            calls, lambda x: record(call_idx=x.call_idx, model_canon=sql_text.canonical(x.sql_text))
+        )
+        return F.when(F.size(calls) == 1, described)
+
+    embedded = F.inline(let(formula.calls_with_sql("text"), only_call))
     readable = queries.dropna(subset="sql_text")
     query_canon = record(query_canon=sql_text.canonical("sql_text"))
     edited = with_fields(on_all_cores(readable), query_canon).select("query_path", "query_canon")
     return (
-        match_queries(readable, files, models)
-        .join(models.filter(F.col("n_calls") == 1), "path")
-        .join(edited, "query_path")
+        edited.join(match_queries(readable, files), "query_path")
+        .join(files_with_calls(files).select("path", embedded), "path")
         .select("query_path", "path", "call_idx", "model_canon", "query_canon")
         .withColumn("drifted", F.col("query_canon") != F.col("model_canon"))
     )
