@@ -87,25 +87,26 @@ def model_index(files: DataFrame, model_dirs: DataFrame) -> DataFrame:
 
 
 def with_match(queries: DataFrame, index: DataFrame) -> DataFrame:
-    """Add ``path``, ``model``, ``match_kind`` and ``n_candidates`` from a :func:`model_index`.
+    """Add ``path``, any ``model``, ``match_kind`` and ``n_candidates`` from a :func:`model_index`.
 
     An exact name beats an alias. ``path`` is null for a file that is unmatched or not syncable.
     ``queries`` is shuffled with all its columns, and so should carry no text.
     """
     probes = queries.select("*", F.posexplode(handles()).alias("choice", "handle"))
     found = spread_join(probes, index, ["report_dir", "handle"], "left", by="query_path", ways=2)
-    hit = F.when(F.col("path").isNotNull() & is_direct(), F.struct("choice", "path", "model"))
+    described = index.drop("report_dir", "handle", "n_files").columns
+    hit = F.when(F.col("path").isNotNull() & is_direct(), F.struct("choice", *described))
     matched = found.groupBy(queries.columns).agg(
         F.min(hit).alias("best"), F.zeroifnull(F.sum("n_files")).alias("n_candidates")
     )
     kind = F.when(F.col("best.choice") == 0, "name").otherwise("alias").alias("match_kind")
-    return matched.select(*queries.columns, "best.path", "best.model", kind, "n_candidates")
+    return matched.select(*queries.columns, "best.*", kind, "n_candidates").drop("choice")
 
 
 def match_queries(queries: DataFrame, files: DataFrame) -> DataFrame:
     """The model file of each syncable query file that has one."""
     located = queries.select("query_path", "report_dir", "query_file")
-    matched = with_match(located, model_index(files, layout.model_dirs(files)))
+    matched = with_match(located, model_index(files, layout.model_dirs(files)).drop("model"))
     return matched.filter(F.col("path").isNotNull()).select(
         "query_path", "path", "match_kind", "n_candidates"
     )
