@@ -24,9 +24,21 @@ def queries_frame(spark, texts):
     return with_query_location(rows)
 
 
+def local_path(location):
+    return Path(str(location).removeprefix("file:"))
+
+
+def write_tree(folder, contents):
+    """Put files, given as ``{relative path: bytes}``, beneath a local folder, and return that."""
+    for path, content in contents.items():
+        Path(folder, path).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder, path).write_bytes(content)
+    return str(folder)
+
+
 def tree_contents(location):
     """``{relative path: bytes}`` for the files beneath a local folder."""
-    folder = Path(str(location).removeprefix("file:"))
+    folder = local_path(location)
     return {str(p.relative_to(folder)): p.read_bytes() for p in folder.rglob("*") if p.is_file()}
 
 
@@ -43,9 +55,9 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
-def plan_of(frame):
+def plan_of(frame, mode="simple"):
     with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
+        frame.explain(mode)
     return printed.getvalue()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sqlinlay.distributed import graphs, similarity, skew, timeline
 from sqlinlay.functions.times import moment
 from tests.brute_force.results import components
-from tests.support import assert_rows, final_plan, settings
+from tests.support import assert_rows, final_plan, plan_of, settings
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -75,6 +75,23 @@ def test_adaptive_execution_can_split_a_spread_join_further(spark, hot_rows):
         assert "skew=true" in final_plan(spread)
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, skew.BROADCAST_KEYS])
+def test_only_heavy_keys_go_through_the_grid_of_a_pair_join(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "ROWS_PER_BLOCK", 8)
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
+    key = "CASE WHEN id < 100 THEN 'hot' WHEN id < 300 THEN string(id % 50) END AS key"
+    left, right = (spark.range(400).selectExpr(key, f"id AS {name}") for name in "nm")
+    assert_rows(skew.heavy_keys(left, right, "key").select("key"), [("hot",)])
+    with settings(spark, NO_BROADCAST):
+        joined = skew.pair_join(left, right, "key", by=("n", "m"))
+        assert largest_share(joined) < 0.3
+        assert_rows(joined, left.join(right, "key").collect())
+
+        light = skew.pair_join(left.filter("key != 'hot'"), right, "key", by=("n", "m"))
+        assert plan_of(light).count("Exchange") == 2 and "Generate" not in plan_of(light)
+        assert light.count() == 800
+
+
 def test_running_values_equal_those_of_one_window_per_key(spark):
     rng = random.Random(2)
     rows = [
