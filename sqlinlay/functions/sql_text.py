@@ -89,6 +89,11 @@ def form_digest(sql: ColumnOrName) -> Column:
     return digest(canonical(sql))
 
 
+def unquoted(name: Column) -> Column:
+    """One part of a canonical name, as the database stores it."""
+    return substitute(F.regexp_replace(name, r'\A"|"\z', ""), {'""': '"'})
+
+
 def first_word(sql: ColumnOrName) -> Column:
     """The lower-cased word after any leading white space and comments; empty if there is none."""
     return F.lower(F.regexp_extract(sql, rf"\A{_GAP}({WORD}*+)", 1))

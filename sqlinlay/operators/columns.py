@@ -123,6 +123,17 @@ def column_references(texts: DataFrame) -> DataFrame:
             return ends.withColumnsRenamed({"query": "fingerprint", "column": "source_column"})
 
 
+def outermost_tokens(texts: DataFrame) -> DataFrame:
+    """The tokens of ``(fingerprint, sql_text)`` rows that stand outside all parentheses.
+
+    Each has its text as ``query``, its position ``at``, its neighbours, and the flags ``is_name``,
+    ``follows_value`` and ``is_alias``. A parenthesis that closes nothing is passed over.
+    """
+    ground = F.least(F.min("depth").over(_in_order()), F.lit(0))
+    tokens = _tokens(texts).withColumns({"ground": ground, **_roles()})
+    return tokens.filter(F.col("depth") == F.col("ground"))
+
+
 def _tokens(catalog: DataFrame, *, with_distinct_keys: bool = False) -> DataFrame:
     """The tokens of each distinct text, with their position ``at``, neighbours and ``depth``.
 
@@ -211,10 +222,7 @@ def _items(tokens: DataFrame) -> DataFrame:
     """
     token, previous, following = F.col("token"), F.col("previous"), F.col("next")
     at, top, clause = F.col("at"), F.col("top"), F.col("clause")
-    connecting = [*CLAUSE_WORDS, *CONNECTING_WORDS, *_OPERATOR_PHRASES]
-    is_name = token.rlike(r'\A(?:[\p{L}_"]|\{\{)') & ~token.isin(connecting + VALUE_WORDS)
-    follows_value = previous.rlike(rf"[{WORD_CHARS}'\")}}\]]\z") & ~previous.isin(connecting)
-    is_alias = is_name & ((previous == "as") | follows_value)
+    is_name, follows_value, is_alias = _roles().values()
     is_other_name = (
         (following == "(")
         | following.startswith("'")
@@ -222,6 +230,7 @@ def _items(tokens: DataFrame) -> DataFrame:
         | (token.isin(DATE_FIELDS) & (previous == "(") & (following == "from"))
         | (token.startswith("{{") & token.endswith("}}"))
         | ((token == "current") & (following == "row"))
+        | token.isin(SESSION_WORDS)
     )
     starts_item = previous.isin("select", "distinct", "all", ",")
     is_star = top & starts_item & ((token == "*") | token.endswith(".*"))
@@ -240,7 +249,7 @@ def _items(tokens: DataFrame) -> DataFrame:
     names_window = ((clause == "window") & top) | (
         F.col("earlier").isin("over", "as") & (previous == "(")
     )
-    is_reference = is_column & holds_values & ~names_window & ~token.isin(SESSION_WORDS)
+    is_reference = is_column & holds_values & ~names_window
     is_unit = (F.col("earlier") == "interval") & token.isin(DATE_FIELDS)
     is_doubtful = (is_name & token.contains("{{")) | (
         (is_doubtful_name & ~is_unit)
@@ -401,6 +410,15 @@ def _uses(items: DataFrame) -> DataFrame:
     return alternatives.unionByName(unread.distinct(), allowMissingColumns=True)
 
 
+def _roles() -> dict[str, Column]:
+    token, previous = F.col("token"), F.col("previous")
+    connecting = [*CLAUSE_WORDS, *CONNECTING_WORDS, *_OPERATOR_PHRASES]
+    is_name = token.rlike(r'\A(?:[\p{L}_"]|\{\{)') & ~token.isin(connecting + VALUE_WORDS)
+    follows_value = previous.rlike(rf"[{WORD_CHARS}'\")}}\]]\z") & ~previous.isin(connecting)
+    is_alias = is_name & ((previous == "as") | follows_value)
+    return {"is_name": is_name, "follows_value": follows_value, "is_alias": is_alias}
+
+
 def _own_name() -> Column:
     """The name that a select item gives its output, if any."""
     lone_column = F.when(F.col("n_tokens") == 1, _part(F.get("columns", 0), -1))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sqlinlay.distributed.skew import spread_join
 from sqlinlay.functions import sql_text
-from sqlinlay.functions.text import find_all, record, substitute
+from sqlinlay.functions.text import find_all, record
 from sqlinlay.operators.columns import column_references
 from sqlinlay.operators.parameters import bind_parameters
 from sqlinlay.operators.tenants import with_requests
@@ -61,7 +61,7 @@ def _needs(catalog: DataFrame, files: DataFrame) -> DataFrame:
     bound = bind_parameters(catalog, files).withColumn("bound_md5", F.md5("bound_sql"))
     bound = materialize(bound.drop("sql_text"))
     texts = bound.select("bound_md5", "bound_sql").toDF("fingerprint", "sql_text")
-    column = F.concat(_table("source"), F.array(_as_stored(F.col("source_column"))))
+    column = F.concat(_table("source"), F.array(sql_text.unquoted(F.col("source_column"))))
     choice = F.when(F.size("options") > 1, F.md5(F.to_json("options"))).otherwise("")
     options = F.transform("options", lambda names: _need(names, choice, F.col("is_sure")))
     columns = (
@@ -115,8 +115,4 @@ def _table(source: Column | str) -> Column:
     """A canonical ``schema.table`` as its two stored names; null for any other source."""
     parts = find_all(source, sql_text.NAME_PART)
     is_plain = (F.size(parts) == 2) & ~F.exists(parts, lambda part: part.startswith("{{"))
-    return F.when(is_plain, F.transform(parts, _as_stored))
-
-
-def _as_stored(name: Column) -> Column:
-    return substitute(F.regexp_replace(name, r'\A"|"\z', ""), {'""': '"'})
+    return F.when(is_plain, F.transform(parts, sql_text.unquoted))

@@ -43,6 +43,7 @@ CASES = {
     "WITH c (p, q) AS (SELECT a, b FROM x) SELECT q FROM c": "1 q < x.b",
     "WITH c AS (SELECT a FROM x) (SELECT a FROM c) UNION (SELECT b FROM y)": "1 a < x.a; 1 a < y.b",
     "SELECT#(cr,lf)a -- b#(cr,lf)FROM x": "1 a < x.a",
+    "SELECT current_user, a, localtimestamp AS t FROM x": "1 None; 2 a < x.a; 3 t",
     "SELECT a, (b FROM": "1 a; 2 None",
     "SELECT a::timestamp with time zone AS t, b FROM x;": "1 t < x.a; 2 b < x.b",
     "SELECT a::double precision, CAST(b AS time(3) with time zone) c FROM x": (
