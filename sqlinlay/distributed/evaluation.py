@@ -41,8 +41,12 @@ def task_count(rows: DataFrame, n_bytes: int | None = None) -> int:
     n_bytes = input_bytes(rows) if n_bytes is None else n_bytes
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     usual = min(n_partitions, n_bytes // LEAST_BYTES_PER_TASK)
-    needed = n_bytes // MOST_BYTES_PER_TASK if n_bytes < _UNKNOWN_SIZE else 0
-    return max(spark.sparkContext.defaultParallelism, usual, needed)
+    return max(spark.sparkContext.defaultParallelism, usual, full_tasks(n_bytes))
+
+
+def full_tasks(n_bytes: int) -> int:
+    """How many tasks so many bytes would fill; none if their number is not known."""
+    return n_bytes // MOST_BYTES_PER_TASK if n_bytes < _UNKNOWN_SIZE else 0
 
 
 def beside(batch: pa.RecordBatch, results: list[dict], schema: pa.Schema) -> pa.RecordBatch:

@@ -1,14 +1,20 @@
 """The input tables, their declared schemas and the choice of one report."""
 
+import json
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlinlay.sources.storage import literal_path
+from sqlinlay.sources.landing import Layout
+from sqlinlay.sources.storage import Folder, literal_path
 
 FILES_PER_BATCH = 10_000
 
+# In a folder of landed tables: their ``layouts``, and the folder that has the ``others``.
+LANDED = "_landed.json"
+
 SCHEMAS = {
     "report_files": (
         "path string, report string, is_dir boolean, text string, modified_at timestamp_ntz"
@@ -55,22 +61,33 @@ class UnknownReportError(LookupError):
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables of one folder. Each is ``<name>.parquet``, which may be a file or a folder."""
+    """The tables of one folder. Each is ``<name>.parquet``, which may be a file or a folder.
+
+    A folder made by :func:`sqlinlay.plans.scans.land_tables` is read in its layout.
+    """
 
     spark: SparkSession
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        path = literal_path(f"{self.folder}/{name}.parquet")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        location = f"{self._folder_of(name)}/{name}.parquet"
+        if layout := self._landed.get("layouts", {}).get(name):
+            location = Folder(self.spark, location).location
+            return Layout(**layout).read(self.spark, location, SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(literal_path(location))
 
     def feed(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as a stream of the Parquet files that it has and that it gains later."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         # As a glob the path may name a single file; otherwise Spark streams only from folders.
-        glob = f"{literal_path(self.folder)}/{{{name}.parquet}}"
+        glob = f"{literal_path(self._folder_of(name))}/{{{name}.parquet}}"
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(glob)
 
+    @property
+    def others(self) -> str:
+        """The folder with the tables that were not landed."""
+        return self._landed.get("others") or self.folder
+
     @property
     def files(self) -> DataFrame:
         return self.read("report_files")
@@ -107,6 +124,14 @@ class Tables:
     def listings(self) -> DataFrame:
         return self.read("tenant_tables")
 
+    @cached_property
+    def _landed(self) -> dict:
+        folder = Folder(self.spark, self.folder)
+        return json.loads(folder.read_text(LANDED)) if folder.has(LANDED) else {}
+
+    def _folder_of(self, name: str) -> str:
+        return self.folder if name in self._landed.get("layouts", {}) else self.others
+
 
 def select_report(report: str | None, *tables: DataFrame) -> list[DataFrame]:
     """The tables restricted to one report, or whole for ``None``.
