@@ -19,7 +19,7 @@ from sqlinlay import queries
 from sqlinlay.learning import links, refreshes, subjects
 from sqlinlay.operators.execution import warehouse_session
 from sqlinlay.operators.formatting import Formatter, FormatterUnavailableError, command_formatter
-from sqlinlay.plans import deploy, edits, extract, folders, history, ingest, refresh
+from sqlinlay.plans import deploy, edits, extract, folders, history, ingest, refresh, scans
 from sqlinlay.session import build_session
 from sqlinlay.sources.store import ConcurrentCommitError, Store, UnwrittenFilesError, Version
 from sqlinlay.sources.tables import Tables, UnknownReportError, select_report
@@ -51,7 +51,7 @@ STREAMS = {
 OPTIONS = {
     "report": {"help": "work on this report only"},
     "tool": {"help": "a formatter that reads standard input, such as 'pg_format -'"},
-    "timeout": {"type": float, "help": "seconds after which the formatter fails a file"},
+    "timeout": {"type": float, "help": "seconds after which a file or a query has failed"},
     "reports": {"nargs": "+", "required": True, "metavar": "REPORT"},
     "env": {"required": True},
     "db": {"required": True, "help": "the tenant's database"},
@@ -66,6 +66,7 @@ OPTIONS = {
     "model": {"choices": ["links", "failure", "duration"], "required": True},
     "job": {"choices": list(STREAMS), "required": True},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "whole-trees": {"action": "store_true", "help": "also link untouched reports into the result"},
     "name": {"choices": sorted(queries.by_name()), "required": True, "metavar": "QUERY"},
 }
 
@@ -125,18 +126,30 @@ def retarget_folder(_: Tables, store: Store, args: Namespace) -> Version:
     return folders.retarget_folder_tree(args.input, store, args.reports, args.env, args.db, urls)
 
 
-@command("of", "warehouse", "tables", "at-once")
+@command("of", "warehouse", "tables", "at-once", "timeout")
 def refresh_folder(_: Tables, store: Store, args: Namespace) -> Version:
     """Sync one report of a folder of report projects, then run all its calls."""
     warehouse = warehouse_session(store.spark, args.warehouse, args.tables)
-    return refresh.refresh_folder_tree(args.input, args.of, warehouse, store, args.at_once)
+    limits = args.at_once, args.timeout
+    return refresh.refresh_folder_tree(args.input, args.of, warehouse, store, *limits)
 
 
 @command("report")
 def scan_folder(_: Tables, store: Store, args: Namespace) -> Version:
-    """Land the model files and query files of a folder of report projects as tables."""
-    folders.scan_model_files(args.input, store, args.report)
-    return folders.scan_query_files(args.input, store, args.report)
+    """Read a folder of report projects into tables; run again, only the files that changed."""
+    return scans.scan_folder(args.input, store, args.report)
+
+
+@command()
+def land_folder(_: Tables, store: Store, args: Namespace) -> Version:
+    """Scan a folder of report projects, and lay it out as input for the table commands."""
+    return scans.land_tables(*scans.scanned_tables(scans.scan_folder(args.input, store)), store)
+
+
+@command()
+def land(tables: Tables, store: Store, _: Namespace) -> Version:
+    """Lay the two large tables out for one-report runs and for joins that move no model text."""
+    return scans.land_tables(tables.queries, tables.files, store, tables.others)
 
 
 @command("report")
@@ -159,6 +172,12 @@ def publish(tables: Tables, store: Store, args: Namespace) -> Version:
     return extract.publish_query_files(tables.queries, tables.files, store, args.report)
 
 
+@command()
+def publish_changes(tables: Tables, store: Store, _: Namespace) -> Version:
+    """Apply file events, and publish again the reports that they change."""
+    return extract.publish_changed_reports(tables.events, tables.queries, tables.files, store)
+
+
 @command("report", "tool", "timeout")
 def format_queries(tables: Tables, store: Store, args: Namespace) -> Version:
     """Format the query files."""
@@ -193,11 +212,12 @@ def onboard(tables: Tables, store: Store, _: Namespace) -> Version:
     return deploy.onboard_tenants(tables.targets, tables.queries, tables.files, store)
 
 
-@command("of", "tables", "at-once")
+@command("of", "tables", "at-once", "timeout")
 def run_queries(tables: Tables, store: Store, args: Namespace) -> Version:
     """Refresh one report: run each of its queries and keep the results."""
     warehouse = warehouse_session(store.spark, args.input, args.tables)
-    return refresh.refresh_report(tables.files, args.of, warehouse, store, args.at_once)
+    limits = args.at_once, args.timeout
+    return refresh.refresh_report(tables.files, args.of, warehouse, store, *limits)
 
 
 @command()
@@ -261,17 +281,22 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except _USER_ERRORS as error:
         print(f"sqlinlay: {error}", file=sys.stderr)
         return 1
-    _describe(version)
+    _describe(version, whole_trees=args.whole_trees)
     return 0
 
 
-def _describe(version: Version) -> None:
+def _describe(version: Version, *, whole_trees: bool) -> None:
     for name in version.table_names():
         places = version.folders(name)
-        where = places[0] if len(places) == 1 else f"{len(places)} buckets"
-        print(f"table {name}: {version.read(name).count()} rows in {where}")
+        if len(places) == 1:
+            print(f"table {name}: {version.read(name).count()} rows in {places[0]}")
+        else:
+            print(f"table {name}: {len(places)} buckets")
     for name in version.tree_names():
-        print(f"tree {name}: {version.tree(name)}")
+        if whole_trees or version.is_whole(name):
+            print(f"tree {name}: {version.tree(name)}")
+        else:
+            print(f"tree {name}, only the renewed reports: {version.last_export(name)}")
     if version.has("counts"):
         totals = version.read("counts").filter("scope = 'total'").first().asDict()
         print(", ".join(f"{name} = {n}" for name, n in totals.items() if name.startswith("n_")))
@@ -286,7 +311,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         subparser.add_argument("input")
         subparser.add_argument("output")
-        for option in options:
+        for option in (*options, "whole-trees"):
             subparser.add_argument(f"--{option}", **OPTIONS[option])
         subparser.set_defaults(run=function)
     return parser

@@ -1,6 +1,7 @@
 """Picking the rows that a batch touches out of a large table, without shuffling that table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sqlinlay.sources.scratch import materialize
 
@@ -18,3 +19,10 @@ class Keys:
 
     def select_from(self, table: DataFrame) -> DataFrame:
         return table.join(self.rows, self.columns, "left_semi").select(table.columns)
+
+
+def report_key(spark: SparkSession, report: str | None) -> Keys | None:
+    """The key of one report. None stands for all reports, as an argument and as the result."""
+    if report is None:
+        return None
+    return Keys(spark.range(1, numPartitions=1).select(F.lit(report).alias("report")), "report")

@@ -35,8 +35,13 @@ def catalog_of_reads(reads: DataFrame, files: DataFrame) -> DataFrame:
 
     The survivors are chosen without their SQL, which then moves once at most.
     """
+    return with_sql(surviving_reads(reads, files), reads)
+
+
+def surviving_reads(reads: DataFrame, files: DataFrame) -> DataFrame:
+    """The catalog rows of :func:`fingerprinted_reads`, still without their SQL."""
     placed = layout.with_root(reads.drop("sql_text"), layout.all_roots(files), listing=files)
-    return with_sql(deduplicate(placed.dropna(subset="root"), carried=()), reads)
+    return deduplicate(placed.dropna(subset="root"), carried=())
 
 
 def with_sql(survivors: DataFrame, reads: DataFrame) -> DataFrame:

@@ -50,9 +50,9 @@ def kept_query_files(queries: DataFrame) -> DataFrame:
 
 
 def queries_folders(folders: DataFrame) -> DataFrame:
-    """``(report_dir, path)`` of the ``queries`` folder that each output folder gets, even empty."""
+    """``(report, report_dir, path)`` of each output folder's ``queries``, even an empty one."""
     path = paths.child("report_dir", F.lit(paths.QUERIES_FOLDER))
-    return folders.select("report_dir", path.alias("path"))
+    return folders.select(paths.report_of(path).alias("report"), "report_dir", path.alias("path"))
 
 
 def empty_folders(folders: DataFrame, published: DataFrame) -> DataFrame:
@@ -61,6 +61,22 @@ def empty_folders(folders: DataFrame, published: DataFrame) -> DataFrame:
     return folders.join(used, "path", "left_anti")
 
 
+def file_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(query_path, change, sql_text)`` for the exported files that differ between two sets.
+
+    ``change`` is ``added``, ``changed`` or ``removed``. An unreadable file is in neither set.
+    """
+    before = old.select("query_path", F.md5("sql_text").alias("old_md5")).dropna()
+    after = new.select("query_path", "sql_text").dropna()
+    change = (
+        F.when(F.col("old_md5").isNull(), "added")
+        .when(F.col("sql_text").isNull(), "removed")
+        .when(F.col("old_md5") != F.md5("sql_text"), "changed")
+    )
+    compared = before.join(after, "query_path", "full")
+    return compared.select("query_path", change.alias("change"), "sql_text").dropna(subset="change")
+
+
 def preview_extract(queries: DataFrame, published: DataFrame) -> DataFrame:
     """What publishing would do to each query file, above all which hand edits it would lose."""
     old = queries.select(

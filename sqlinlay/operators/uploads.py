@@ -41,15 +41,15 @@ def as_report_files(raw: DataFrame) -> DataFrame:
     return raw.withColumn("decoded", decoded).withColumns(described).drop("decoded")
 
 
-def as_query_files(raw: DataFrame) -> DataFrame:
+def as_query_files(raw: DataFrame, *carried: str) -> DataFrame:
     """The raw files that are query files. SQL is never guessed: one bad byte makes it null."""
     queries = raw.filter(~F.col("is_dir") & paths.is_query_file("path")).select(
         F.col("path").alias("query_path"),
         unix_newlines(decode_strictly("content")).alias("sql_text"),
+        *carried,
     )
-    return with_query_location(queries).select(
-        "query_path", "report", "report_dir", "query_file", is_direct().alias("direct"), "sql_text"
-    )
+    location = "query_path", "report", "report_dir", "query_file", is_direct().alias("direct")
+    return with_query_location(queries).select(*location, "sql_text", *carried)
 
 
 def with_query_location(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.lookup import Keys
+from sqlinlay.functions import paths
 from sqlinlay.operators import catalog, layout, lineage, publishing
 from sqlinlay.operators.calls import extract_calls, malformed_calls
 from sqlinlay.operators.counting import add_up_with_total, marks, tally
@@ -108,9 +109,7 @@ def publish_query_files(
     if report is not None:
         return publish_named_reports(report, queries, files, store)
     with store.commit() as draft:
-        published, folders = _published(draft, queries, files)
-        draft.write("query_files", published)
-        draft.write("queries_folders", folders)
+        _write_query_files(draft, queries, files)
         _export_query_files(draft)
     return draft
 
@@ -120,28 +119,47 @@ def publish_named_reports(
 ) -> Version:
     """:func:`publish_query_files` for some reports, named as for :func:`extract_named_reports`.
 
-    All other reports stay as the store has them or, in a new store, as ``queries`` has them. Names
-    without a report are listed in ``unknown_reports``.
+    All other reports stay as the store has them, without being read, or in a new store as
+    ``queries`` has them. ``changes`` lists the files that were added, changed or removed, and
+    ``unknown_reports`` the names without a report.
     """
+    own_queries = queries
     if isinstance(names, str):
         [files] = select_report(names, files)
-        names = files
+        # A report that is itself a named model has its queries beside it, at the top level.
+        is_model = names.endswith(paths.NAMED_MODEL_SUFFIX)
+        owners = [names, paths.QUERIES_FOLDER] if is_model else [names]
+        names, own_queries = files, queries.filter(F.col("report").isin(owners))
     with store.commit() as draft:
         reports = materialize(catalog.look_up_reports(names, files))
         unknown = reports.filter(~F.col("found")).select("report")
         draft.attach(unknown_reports=unknown.withColumn("error", F.lit("unknown report")))
         if not draft.has("query_files"):
-            draft.write("query_files", publishing.kept_query_files(queries))
-        published, folders = _published(draft, queries, catalog.files_of_reports(reports, files))
-
+            draft.attach(query_files=publishing.kept_query_files(queries), by=["report"])
         named = Keys(reports.filter("found"), "report")
-        owned = folders, named.select_from(queries), draft.read("query_files", named)
-        renewed = Keys(
-            reduce(DataFrame.union, (x.select("report_dir") for x in owned)), "report_dir"
-        )
-        draft.replace_groups("query_files", renewed.select_from(published), renewed.rows)
-        draft.replace_groups("queries_folders", folders, renewed.rows)
-        _export_query_files(draft)
+        _publish_reports(draft, named, catalog.files_of_reports(reports, files), own_queries)
+    return draft
+
+
+def publish_changed_reports(
+    events: DataFrame, queries: DataFrame, files: DataFrame, store: Store
+) -> Version:
+    """Apply file events and publish again just the reports that they change.
+
+    A new store first gets a whole :func:`publish_query_files` of ``queries`` and ``files``; later
+    runs read neither. ``changes`` lists the query files that the events added, changed or removed.
+    """
+    with store.commit() as draft:
+        if not draft.has("files"):
+            draft.attach(files=start_files(files), by=["report"])
+            _write_query_files(draft, queries, files)
+        changed = record_events(draft, events).select("report")
+        # Named models at the top level share one folder of queries, and so are published together.
+        is_model = F.col("report").endswith(paths.NAMED_MODEL_SUFFIX)
+        if not changed.filter(is_model).isEmpty():
+            changed = changed.union(draft.read("files").filter(is_model).select("report"))
+        reports = Keys(changed, "report")
+        _publish_reports(draft, reports, materialize(draft.read("files", reports)))
     return draft
 
 
@@ -162,17 +180,47 @@ def extend_source_reach(extracted: DataFrame, batch: str, store: Store) -> Versi
     return draft
 
 
-def _published(draft: Draft, queries: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The query files after extracting ``files``, and the ``queries`` folders of those."""
+def _extracted(draft: Draft, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The catalog of ``files`` and its output folders, of which some are ``held_back``."""
     reads = materialize(catalog.fingerprinted_reads(extract_calls(files)))
-    extracted = materialize(catalog.catalog_of_reads(reads, files))
-    folders = materialize(publishing.output_folders(extracted, files))
+    survivors = materialize(catalog.surviving_reads(reads, files))
+    folders = materialize(publishing.output_folders(survivors, files))
     draft.attach(held_back=folders.filter(F.col("n_conflicts") > 0))
-    published = publishing.publish_query_files(queries, extracted, folders)
-    return published, publishing.queries_folders(folders)
+    return catalog.with_sql(survivors, reads), folders
+
+
+def _write_query_files(draft: Draft, queries: DataFrame, files: DataFrame) -> None:
+    extracted, folders = _extracted(draft, files)
+    draft.attach(
+        query_files=publishing.publish_query_files(queries, extracted, folders),
+        queries_folders=publishing.queries_folders(folders),
+        by=["report"],
+    )
 
 
-def _export_query_files(draft: Draft) -> None:
-    readable = draft.read("query_files").select("query_path", "sql_text").dropna()
-    folders = draft.read("queries_folders").select(F.concat("path", F.lit("/")), F.lit(None))
-    draft.export("query_files", readable.union(folders))
+def _publish_reports(
+    draft: Draft, reports: Keys, files: DataFrame, queries: DataFrame | None = None
+) -> None:
+    """Renew the folders of some reports from their files and ``queries``, or the stored ones."""
+    extracted, folders = _extracted(draft, files)
+    made = publishing.queries_folders(folders)
+    owned = [made, draft.read("query_files", reports)]
+    owned += [] if queries is None else [reports.select_from(queries)]
+    place = "report", "report_dir"
+    renewed = Keys(reduce(DataFrame.union, (rows.select(*place) for rows in owned)), *place)
+
+    old = draft.read("query_files", renewed)
+    given = old if queries is None else renewed.select_from(queries)
+    new = publishing.publish_query_files(given, extracted, folders)
+    new = draft.replace_groups("query_files", new, renewed.rows, by=["report"])
+    draft.replace_groups("queries_folders", made, renewed.rows, by=["report"])
+    draft.attach(changes=publishing.file_changes(old, new))
+    is_exported = "query_files" in draft.tree_names()
+    _export_query_files(draft, Keys(renewed.rows, "report") if is_exported else None)
+
+
+def _export_query_files(draft: Draft, only: Keys | None = None) -> None:
+    draft.flush()
+    readable = draft.read("query_files", only).select("query_path", "sql_text").dropna()
+    folders = draft.read("queries_folders", only).select(F.concat("path", F.lit("/")), F.lit(None))
+    draft.export_reports("query_files", readable.union(folders), only)

@@ -1,20 +1,22 @@
-"""Jobs that go from a folder of real report projects to tables, or to another folder.
+"""Jobs that go from a folder of real report projects to another folder.
 
-A job from folder to folder always writes the whole tree. Where it is asked for some reports only,
-the others are copied byte for byte.
+The resulting tree always has every report; those that a job was not asked for are copied byte for
+byte. Its receipts are a stored listing, which later runs from the same folder reuse. A run for one
+report then lists, reads and writes only that report, and leaves the others as the store has them. A
+run for all takes over, without opening them, the files that it would only copy again.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from sqlinlay.distributed.lookup import Keys
+from sqlinlay.distributed.lookup import Keys, report_key
 from sqlinlay.functions import paths
 from sqlinlay.functions.text import unix_newlines
-from sqlinlay.operators import catalog, layout, publishing, summaries, sync, tenants, uploads
+from sqlinlay.operators import catalog, publishing, summaries, sync, tenants, uploads
 from sqlinlay.operators.formatting import Formatter, format_queries
 from sqlinlay.operators.parameters import is_parameter_file
 from sqlinlay.plans.extract import record_catalog
@@ -22,22 +24,16 @@ from sqlinlay.sources import tree
 from sqlinlay.sources.scratch import materialize
 from sqlinlay.sources.store import Draft, Store, Version
 
-MODEL_FILES_SCHEMA = (
-    "path string, report string, is_dir boolean, text string, n_bytes bigint, n_dropped bigint"
-)
-QUERY_FILES_SCHEMA = (
-    "query_path string, report string, report_dir string, query_file string, direct boolean, "
-    "sql_text string"
-)
-
 
 class UnknownEnvironmentError(LookupError):
     """No url is set for the environment that a job was asked for."""
 
 
 class Project(NamedTuple):
-    """All entries of a folder, and what was read of them, as the table jobs take it."""
+    """A folder's ``entries``, of some reports ``only`` or of all, and what a job has read of it."""
 
+    folder: str
+    only: Keys | None
     entries: DataFrame
     queries: DataFrame
     files: DataFrame
@@ -59,35 +55,14 @@ def unpack_uploads(uploaded: DataFrame, store: Store) -> Version:
     return draft
 
 
-def scan_model_files(folder: str, store: Store, report: str | None = None) -> Version:
-    """Land the model files beneath a folder as the table ``model_files``."""
-    with store.commit() as draft:
-        entries = layout.model_files(tree.list_entries(store.spark, folder, report))
-        models = uploads.as_report_files(tree.read_files(entries, folder))
-        draft.write("model_files", models.to(StructType.fromDDL(MODEL_FILES_SCHEMA)))
-    return draft
-
-
-def scan_query_files(folder: str, store: Store, report: str | None = None) -> Version:
-    """Land the query files beneath a folder as ``query_files``, and list the ``undecodable``."""
-    with store.commit() as draft:
-        entries = tree.list_entries(store.spark, folder, report).filter(paths.is_query_file("path"))
-        queries = uploads.as_query_files(tree.read_files(entries, folder))
-        queries = draft.write("query_files", queries.to(StructType.fromDDL(QUERY_FILES_SCHEMA)))
-        draft.attach(undecodable=queries.filter(F.col("sql_text").isNull()).select("query_path"))
-    return draft
-
+def exported_report(done: Version, report: str) -> tuple[DataFrame, DataFrame]:
+    """The query files and report files of one report of the tree ``reports``, read from its files.
 
-def read_project(spark: SparkSession, folder: str, report: str | None = None) -> Project:
-    """List a folder of reports, and read the files of all of them or of one."""
-    tree.require_folder(spark, folder, report)
-    entries = tree.list_entries(spark, folder)
-    chosen = entries if report is None else entries.filter(paths.report_of("path") == report)
-    files = uploads.as_report_files(tree.read_files(chosen, folder, uploads.is_text_file()))
-    undecoded = F.when(F.col("text").isNull(), F.col("content"))
-    files = materialize(files.withColumn("content", undecoded))
-    models = files.select("path", "report", "is_dir", "text")
-    return Project(entries.select("path", "is_dir"), uploads.as_query_files(files), models)
+    Nothing is listed: the tree's receipts say what there is.
+    """
+    receipts = done.receipts("reports", report_key(done.spark, report))
+    listed = {"path": F.rtrim("path", F.lit("/")), "is_dir": F.col("path").endswith("/")}
+    return _read(receipts.withColumns(listed), done.tree("reports", report))
 
 
 def extract_folder_tree(folder: str, store: Store, report: str | None = None) -> Version:
@@ -96,11 +71,10 @@ def extract_folder_tree(folder: str, store: Store, report: str | None = None) ->
     Every model gets a ``queries`` folder, even an empty one. Also writes the ``catalog``,
     ``malformed_calls`` and ``name_conflicts``.
     """
-    entries, queries, files = read_project(store.spark, folder, report)
-    with store.commit() as draft:
-        published, entries = _publish(draft, Project(entries, queries, files), report)
+    with _working_on(folder, store, report) as (draft, project):
+        published, project = _publish(draft, project, report)
         written = published.filter(F.col("origin") == "written").select("query_path", "sql_text")
-        _export_tree(draft, folder, entries, written)
+        _export_tree(draft, project, written)
     return draft
 
 
@@ -111,11 +85,11 @@ def format_folder_tree(
 
     Also writes each query file's ``outcomes`` and the ``counts`` per report.
     """
-    entries, queries, files = read_project(store.spark, folder, report)
-    with store.commit() as draft:
-        outcomes = draft.write("outcomes", format_queries(queries, formatter).drop("sql_text"))
+    with _working_on(folder, store, report) as (draft, project):
+        formatted = format_queries(project.queries, formatter)
+        outcomes = draft.write("outcomes", formatted.drop("sql_text"))
         changed = outcomes.filter(F.col("status") == "changed").select("query_path", "new_sql")
-        _export_tree(draft, folder, entries, changed)
+        _export_tree(draft, project, changed)
         draft.attach(counts=summaries.format_counts(outcomes))
     return draft
 
@@ -125,10 +99,9 @@ def sync_folder_tree(folder: str, store: Store, report: str | None = None) -> Ve
 
     Also writes each query file's ``outcomes`` and the ``counts`` per ``report_dir``.
     """
-    entries, queries, files = read_project(store.spark, folder, report)
-    with store.commit() as draft:
-        outcomes = draft.write("outcomes", sync.sync_queries(queries, files))
-        _export_tree(draft, folder, entries, sync.updates(outcomes).select("path", "new_text"))
+    with _working_on(folder, store, report) as (draft, project):
+        outcomes = draft.write("outcomes", sync.sync_queries(project.queries, project.files))
+        _export_tree(draft, project, sync.updates(outcomes).select("path", "new_text"))
         draft.attach(counts=summaries.sync_counts(outcomes))
     return draft
 
@@ -141,31 +114,31 @@ def setup_reports(
     ``query_files`` says what happened to each of those. ``malformed_calls``, ``name_conflicts``
     and ``format_failures`` list the problems, and ``counts`` has each stage's numbers.
     """
-    entries, queries, files = read_project(store.spark, folder, report)
-    with store.commit() as draft:
-        published, entries = _publish(draft, Project(entries, queries, files), report)
+    with _working_on(folder, store, report) as (draft, project):
+        published, project = _publish(draft, project, report)
         read_back = published.withColumns(
             {"published_sql": F.col("sql_text"), "sql_text": unix_newlines("sql_text")}
         )
         formatted = materialize(format_queries(read_back, formatter))
         current = formatted.withColumn("sql_text", F.col("new_sql"))
-        outcomes = materialize(sync.sync_queries(current, files))
+        outcomes = materialize(sync.sync_queries(current, project.files))
 
         new_sql = F.when(F.col("status") == "changed", F.col("new_sql")).when(
             F.col("origin") == "written", F.col("published_sql")
         )
         new_texts = sync.updates(outcomes).select("path", "new_text")
         new_texts = new_texts.union(formatted.select("query_path", new_sql)).dropna()
-        _export_tree(draft, folder, entries, new_texts)
+        _export_tree(draft, project, new_texts)
 
         described = current.select(
             "query_path", "origin", "sql_text", F.col("status").alias("format_status")
         )
         synced = outcomes.select("query_path", F.col("status").alias("sync_status"), "path")
+        extracted = draft.read("catalog")
         draft.attach(
             query_files=described.join(synced, "query_path"),
             format_failures=formatted.select("query_path", "error").dropna(),
-            counts=summaries.stage_counts(files, draft.read("catalog"), formatted, outcomes),
+            counts=summaries.stage_counts(project.files, extracted, formatted, outcomes),
         )
     return draft
 
@@ -195,7 +168,8 @@ def retarget_folder_tree(
         settings = uploads.as_report_files(tree.read_files(wanted, folder))
         outcomes = draft.write("outcomes", tenants.set_connection(settings, urls[env], db_name))
         retargeted = outcomes.filter(F.col("status") == "retargeted")
-        _export_tree(draft, folder, entries, retargeted.select("path", "new_text"))
+        resulting = _with_new_texts(entries, retargeted.select("path", "new_text"))
+        draft.export_reports("reports", resulting, copy_from=folder)
         present = entries.filter(F.col("is_dir") & (F.col("path") == F.col("report")))
         draft.attach(
             unset_parameters=outcomes.filter(F.col("new_text").isNull()).select("path", "report"),
@@ -204,25 +178,50 @@ def retarget_folder_tree(
     return draft
 
 
-def _publish(draft: Draft, project: Project, report: str | None) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def _working_on(folder: str, store: Store, report: str | None) -> Iterator[tuple[Draft, Project]]:
+    """A commit, and the folder as far as the store lacks it or the job is to work on it."""
+    tree.require_folder(store.spark, folder, report)
+    with store.commit() as draft:
+        listed = report if draft.has_copy_of(folder, "reports") else None
+        entries = tree.list_entries(store.spark, folder, listed)
+        chosen = entries if report is None else entries.filter(paths.report_of("path") == report)
+        only = report_key(store.spark, listed)
+        yield draft, Project(folder, only, entries, *_read(chosen, folder))
+
+
+def _read(entries: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    files = uploads.as_report_files(tree.read_files(entries, folder, uploads.is_text_file()))
+    undecoded = F.when(F.col("text").isNull(), F.col("content"))
+    files = materialize(files.withColumn("content", undecoded))
+    return uploads.as_query_files(files), files.select("path", "report", "is_dir", "text")
+
+
+def _publish(draft: Draft, project: Project, report: str | None) -> tuple[DataFrame, Project]:
     """Extract into the draft. Returns the query files afterwards, and the entries to carry over."""
-    entries, queries, files = project
+    queries, files = project.queries, project.files
     if report is not None:
         files = catalog.files_of_reports(materialize(catalog.look_up_reports(files, files)), files)
     extracted = record_catalog(draft, files)
     folders = materialize(publishing.output_folders(extracted, files))
     published = materialize(publishing.publish_query_files(queries, extracted, folders))
     stale = queries.join(published, "query_path", "left_anti").select("query_path").toDF("path")
-    made = publishing.queries_folders(folders).select("path", F.lit(True))
-    return published, entries.join(stale, "path", "left_anti").union(made).distinct()
+    made = publishing.queries_folders(folders).select("path", F.lit(True).alias("is_dir"))
+    kept = project.entries.join(stale, "path", "left_anti")
+    return published, project._replace(entries=kept.join(made, ["path", "is_dir"], "full"))
+
+
+def _export_tree(draft: Draft, project: Project, new_texts: DataFrame) -> None:
+    resulting = _with_new_texts(project.entries, new_texts)
+    draft.export_reports("reports", resulting, project.only, copy_from=project.folder)
 
 
-def _export_tree(draft: Draft, folder: str, entries: DataFrame, new_texts: DataFrame) -> None:
-    """Write ``new_texts``, rows of a path and a text, and copy the rest of ``entries``."""
+def _with_new_texts(entries: DataFrame, new_texts: DataFrame) -> DataFrame:
+    """An export that writes ``new_texts``, rows of a path and a text, and copies other entries."""
     texts = new_texts.toDF("path", "new_text").withColumn("is_dir", F.lit(False))
-    merged = entries.select("path", "is_dir").join(texts, ["path", "is_dir"], "full")
+    merged = entries.select("path", "is_dir", "stamp").join(texts, ["path", "is_dir"], "full")
     rewritten = F.col("new_text").isNotNull().alias("rewritten")
-    draft.export("reports", merged.select(_export_path(), "new_text", rewritten), copy_from=folder)
+    return merged.select(_export_path(), "new_text", rewritten, "stamp")
 
 
 def _export_path() -> Column:

@@ -32,12 +32,15 @@ OUTCOMES_PER_WRITE = 1000
 
 _ATTEMPT = "sql_md5 string, status string, n_rows bigint, failure string, result string"
 
-# Signs of an outage: the SQLSTATE classes of connections, resources, the system and file reads, and
-# Java's own errors. Signs of a faulty query: any other SQLSTATE, and what its functions throw.
-_OUTAGE = re.compile(r"SQLSTATE: (?:08|53|57|58|KD)|java\.(?:io|net|nio)\.|FetchFailed|OutOfMemory")
+# Signs of an outage: the SQLSTATE classes of connections, resources, the system and file reads, a
+# cancelled job, and Java's own errors. Signs of a faulty query: any other SQLSTATE, and what its
+# functions throw.
+_OUTAGE = re.compile(
+    r"SQLSTATE: (?:08|53|57|58|KD)|JOB_CANCELLED|java\.(?:io|net|nio)\.|FetchFailed|OutOfMemory"
+)
 _QUERY_FAULT = re.compile(r"SQLSTATE: |java\.(?:lang|time|util)\.[\w.]*Exception")
-# The classes that only a query's own values cause: too many rows, bad data and raised errors.
-_DATA_FAULT = re.compile(r"SQLSTATE: (?:21|22|P0)")
+# What storing a result cannot cause: too many rows, bad data, raised errors, reads and cancelling.
+_NOT_FROM_STORING = re.compile(r"SQLSTATE: (?:21|22|P0|KD)|JOB_CANCELLED")
 
 # The types that Parquet cannot hold, as they appear in a type's JSON.
 _UNSTORABLE = re.compile(r'(?:^|[tT]ype":)"interval"|"fields":\[\]')
@@ -82,7 +85,7 @@ def refresh_folder_tree(
     synced = folders.sync_folder_tree(folder, store, report)
     rewritten = sync.updates(synced.read("outcomes")).select("path", F.lit(True).alias("rewritten"))
     with store.commit() as draft:
-        files = folders.read_project(store.spark, synced.tree("reports"), report).files
+        _, files = folders.exported_report(synced, report)
         calls = layout.with_root(extract_calls(files), layout.all_roots(files), listing=files)
         bound = bind_parameters(calls.dropna(subset="root"), files)
         bound = bound.join(rewritten, "path", "left").fillna({"rewritten": False})
@@ -169,7 +172,7 @@ def _attempt(warehouse: SparkSession, results: str, query: Row) -> dict:
     try:
         rows.observe(counted, F.count("*").alias("n_rows")).write.parquet(location)
     except (PySparkException, Py4JJavaError) as first_error:
-        if _DATA_FAULT.search(_headline(first_error)):
+        if _NOT_FROM_STORING.search(_headline(first_error)):
             return failure(first_error)
         # Otherwise the query is to blame only if it also fails where nothing is stored.
         try:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sqlinlay.operators import coverage, matching, review, summaries, sync
+from sqlinlay.operators import coverage, matching, model_columns, review, summaries, sync
 from sqlinlay.operators.formatting import Formatter
-from sqlinlay.plans import edits
+from sqlinlay.plans import edits, scans
 from sqlinlay.sources.store import Store
 from sqlinlay.sources.tables import Tables
 
@@ -84,6 +84,19 @@ def patch_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.patch_models(tables.queries, tables.files)
 
 
+def patch_landed_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the tables, then :func:`patch_models` by joins that leave the model texts in place."""
+    tables = Tables(spark, data_dir)
+    landed = scans.land_tables(tables.queries, tables.files, Store.temporary(spark))
+    return patch_models(spark, landed.tree("tables"))
+
+
+def audit_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each model about to be synced declares, and which its edit would lose."""
+    tables = Tables(spark, data_dir)
+    return model_columns.audit_model_columns(tables.queries, tables.files)
+
+
 def sync_queries(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """Run the sync job: every query file's outcome, and the new text of each updated model."""
     tables = Tables(spark, data_dir)

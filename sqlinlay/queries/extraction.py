@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sqlinlay.operators import calls, catalog, layout, publishing
-from sqlinlay.plans import extract
+from sqlinlay.plans import extract, scans
 from sqlinlay.sources.scratch import materialize
 from sqlinlay.sources.store import Store
 from sqlinlay.sources.tables import Tables
@@ -70,6 +70,17 @@ def extract_named_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return done.read("reports").drop("error")
 
 
+def extract_landed_report(
+    spark: SparkSession, data_dir: str, report: str | None = None
+) -> DataFrame:
+    """Land the tables, then extract one report, by default the largest, from its partition."""
+    tables, store = Tables(spark, data_dir), Store.temporary(spark)
+    landed = Tables(spark, scans.land_tables(tables.queries, tables.files, store).tree("tables"))
+    sizes = landed.files.groupBy("report").count()
+    report = report or sizes.agg(F.max(F.struct("count", "report"))["report"]).first()[0]
+    return extract.extract_catalog(landed.files, store, report).read("catalog")
+
+
 def update_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog, apply the file events to it, and return the rows that changed."""
     tables, store = Tables(spark, data_dir), Store.temporary(spark)
@@ -94,6 +105,13 @@ def publish_named_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.toDF("path", "kind", "sql_text")
 
 
+def publish_changed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all reports, then those that file events change: the query files that differ."""
+    tables, store = Tables(spark, data_dir), Store.temporary(spark)
+    done = extract.publish_changed_reports(tables.events, tables.queries, tables.files, store)
+    return done.read("changes")
+
+
 def preview_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of publishing: the files it would add or remove and the edits it would lose."""
     tables = Tables(spark, data_dir)

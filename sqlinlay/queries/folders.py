@@ -1,27 +1,50 @@
 """Uploaded report folders, and keeping the stored files current."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlinlay.plans import folders, ingest
+from sqlinlay.functions.times import moment
+from sqlinlay.operators import uploads
+from sqlinlay.plans import folders, ingest, scans
+from sqlinlay.sources.export import write_all
+from sqlinlay.sources.scratch import scratch_path
 from sqlinlay.sources.store import Store, Version
 from sqlinlay.sources.tables import Tables
 
 DEFAULT_URLS = {"DEV": "dev.example.test", "UAT": "uat.example.test", "PROD": "prod.example.test"}
+DEFAULT_FIRST_SCAN = datetime(2026, 3, 1)
 
 
 def scan_model_files(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """Unpack the uploads and read the model files of that tree, dropping invalid bytes."""
-    done = folders.scan_model_files(_unpacked(spark, data_dir), Store.temporary(spark), report)
-    return done.read("model_files").drop("is_dir")
+    done = scans.scan_model_files(_unpacked(spark, data_dir), Store.temporary(spark), report)
+    return done.read("model_files").drop("is_dir", "stamp")
 
 
 def scan_query_files(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """Unpack the uploads and read the query files of that tree, marking undecodable ones."""
-    done = folders.scan_query_files(_unpacked(spark, data_dir), Store.temporary(spark), report)
-    return done.read("query_files")
+    done = scans.scan_query_files(_unpacked(spark, data_dir), Store.temporary(spark), report)
+    return done.read("query_files").drop("stamp")
+
+
+def rescan_folder_tree(
+    spark: SparkSession, data_dir: str, first_scan: datetime = DEFAULT_FIRST_SCAN
+) -> DataFrame:
+    """Scan the drop folder as of a moment and again after all uploads: the stored listing.
+
+    ``opened`` marks the files that the second scan had to read.
+    """
+    uploaded, store = Tables(spark, data_dir).uploads, Store.temporary(spark)
+    drop_folder, is_early = scratch_path(spark, "drop"), F.col("uploaded_at") < moment(first_scan)
+    for arriving in uploaded.filter(is_early), uploaded.filter(~is_early):
+        write_all(uploads.received_files(arriving), drop_folder)
+        done = scans.scan_folder(drop_folder, store)
+    listed = done.read("listing").join(done.read("changes"), ["path", "report"], "left")
+    opened = F.col("change").isNotNull().alias("opened")
+    return listed.select("path", "report", "is_dir", "n_bytes", opened)
 
 
 def setup_uploaded_reports(
@@ -87,4 +110,5 @@ def _unpacked(spark: SparkSession, data_dir: str) -> str:
 
 
 def _exported_files(done: Version) -> DataFrame:
-    return done.read("reports_export").dropna(subset="content_md5").drop("error")
+    files = done.receipts("reports").dropna(subset="content_md5")
+    return files.select("path", "rewritten", "n_bytes", "content_md5")

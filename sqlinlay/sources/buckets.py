@@ -70,30 +70,50 @@ class StoredTable:
         bucket = bucket_of(self.n_buckets, *(F.col(x).cast(types[x].dataType) for x in self.by))
         return set(keys.agg(F.collect_set(bucket)).first()[0])
 
-    def rewritten(
-        self, rows: DataFrame, base: str, folder: str, buckets: Collection[int] = ()
-    ) -> "StoredTable":
-        """Write ``rows`` to a new ``folder`` in place of some ``buckets``; the table afterwards."""
-        spark, location = rows.sparkSession, f"{base}/{folder}"
+    def filled(self, rows: DataFrame, base: str, folder: str) -> "StoredTable":
+        """This table, which is empty, with ``rows`` written to a new ``folder``."""
         if not self.by:
-            rows.write.parquet(location)
+            rows.write.parquet(f"{base}/{folder}")
             return replace(self, folders={folder: []})
-        # Rebalancing lets adaptive execution give a bucket with a hot key to several tasks.
-        placed = rows.withColumn(_BUCKET, bucket_of(self.n_buckets, *self.by))
-        placed = placed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self.by)
-        placed.write.partitionBy(_BUCKET).parquet(location)
-
+        return self._with_buckets(self._rebalanced(rows), base, folder)
+
+    def updated(self, rows: DataFrame, groups: DataFrame, base: str, folder: str) -> "StoredTable":
+        """This table with ``rows`` in place of those that agree with a row of ``groups``.
+
+        The touched buckets are written to a new ``folder``; the others are not even listed.
+        """
+        touched = self.buckets_of(rows.select(self.by).union(groups.select(self.by)))
+        if not touched:
+            return self
+        old = self.read(rows.sparkSession, base, touched)
+        same = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in groups.columns]
+        kept = old.alias("old").join(groups.alias("new"), same, "left_anti")
+        merged = kept.union(rows.to(old.schema))
+        # As little as one bucket may hold is rewritten by one task, without a shuffle.
+        is_little = input_bytes(merged) <= 2 * BUCKET_BYTES
+        placed = self._placed(merged).coalesce(1) if is_little else self._rebalanced(merged)
+        others = {name: sorted(set(held) - touched) for name, held in self.folders.items()}
+        rest = replace(self, n_bytes=self.n_bytes - input_bytes(old), folders=others)
+        return rest._with_buckets(placed, base, folder)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, bucket_of(self.n_buckets, *self.by))
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Gathered by bucket, in a way that lets adaptive execution divide that of a hot key."""
+        return self._placed(rows).hint("rebalance", _BUCKET)
+
+    def _with_buckets(self, placed: DataFrame, base: str, folder: str) -> "StoredTable":
+        spark, location = placed.sparkSession, f"{base}/{folder}"
+        placed.sortWithinPartitions(_BUCKET, *self.by).write.partitionBy(_BUCKET).parquet(location)
         names = (name.partition(f"{_BUCKET}=") for name in Folder(spark, location).names())
-        written = replace(self, folders={folder: sorted(int(n) for _, _, n in names if n)})
-        gained, lost = written.read(spark, base), self.read(spark, base, buckets)
-        kept = {name: [n for n in held if n not in buckets] for name, held in self.folders.items()}
-        return replace(
-            self,
-            n_bytes=self.n_bytes + input_bytes(gained) - input_bytes(lost),
-            folders={name: held for name, held in (kept | written.folders).items() if held},
-        )
-
-    def roomier(self) -> "StoredTable | None":
-        """An empty table with enough buckets for these rows, if they have outgrown their own."""
-        needed = min(self.n_bytes // BUCKET_BYTES, MAX_BUCKETS)
-        return StoredTable(self.schema, self.by, needed) if needed >= 2 * self.n_buckets else None
+        written = {int(number) for _, _, number in names if number}
+        folders = self.folders | {folder: sorted(written)}
+        table = replace(self, folders={name: held for name, held in folders.items() if held})
+        n_bytes = self.n_bytes + input_bytes(table.read(spark, base, written))
+
+        needed = min(n_bytes // BUCKET_BYTES, MAX_BUCKETS)
+        if needed < 2 * self.n_buckets:
+            return replace(table, n_bytes=n_bytes)
+        roomier = StoredTable(self.schema, self.by, needed)
+        return roomier.filled(table.read(spark, base), base, f"{folder}.{needed}")

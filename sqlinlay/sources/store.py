@@ -7,12 +7,15 @@ is simply run again. Of two commits that overlap, the one that finishes second f
 
 Every table is plain Parquet. One that is updated by key is partitioned into key buckets (see
 :mod:`sqlinlay.sources.buckets`), and an update is an anti-join and a union over the touched ones.
+A tree can be renewed report by report in the same way: each report's folder lies, whole, in the
+version that last exported it.
 """
 
 import json
 import re
+import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict
 from functools import partial, reduce
@@ -21,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sqlinlay.distributed.lookup import Keys
+from sqlinlay.distributed.lookup import Keys, report_key
+from sqlinlay.functions import paths
 from sqlinlay.session import run_concurrently
-from sqlinlay.sources import tree
 from sqlinlay.sources.buckets import StoredTable
+from sqlinlay.sources.export import write_all, write_files
 from sqlinlay.sources.scratch import materialize, scratch_path, scratch_scope
 from sqlinlay.sources.storage import Folder
+from sqlinlay.sources.tables import UnknownReportError
 
 MANIFEST = "_manifest.json"
 _CLAIM = "_started"
@@ -78,9 +83,47 @@ class Version:
         """The Parquet folders that together are the table, for any other program to read."""
         return self._table(name).paths(self._location)
 
-    def tree(self, name: str) -> str:
-        """The folder that holds an exported tree."""
-        return f"{self._location}/{self._trees[name]}"
+    def tree(self, name: str, report: str | None = None) -> str:
+        """A folder that holds the whole of an exported tree, or at least all of one ``report``.
+
+        After an export of some reports only, the whole tree is put together from the existing files
+        the first time that it is asked for. That alone takes work for every file.
+        """
+        if self.is_whole(name):
+            return self.last_export(name)
+        receipts = self.receipts(name, report_key(self.spark, report))
+        if report is None:
+            return self._gathered(self._trees[name]["folder"], receipts)
+        if receipt := receipts.first():
+            return receipt.location
+        raise UnknownReportError(report)
+
+    def is_whole(self, name: str) -> bool:
+        """Whether the tree's last export covered all of its reports."""
+        return self._trees[name]["is_whole"]
+
+    def last_export(self, name: str) -> str:
+        """The folder with the reports that the tree's last export covered."""
+        return f"{self._location}/{self._trees[name]['folder']}"
+
+    def receipts(self, name: str, only: Keys | None = None) -> DataFrame:
+        """A row per file and folder of a tree, with the ``location`` beneath which it lies."""
+        location = F.concat(F.lit(f"{self._location}/"), "folder")
+        return self.read(f"{name}_export", only).withColumn("location", location)
+
+    def has_copy_of(self, folder: str, name: str) -> bool:
+        """Whether there is a tree of that name, and it was made from that folder."""
+        return self._trees.get(name, {}).get("source") == Folder(self.spark, folder).location
+
+    def _gathered(self, export: str, receipts: DataFrame) -> str:
+        base, note = Folder(self.spark, self._location), f"{export}.whole"
+        if not base.has(note):
+            whole = f"{note}-{uuid.uuid4().hex}"
+            copies = receipts.withColumns({"content": F.lit(None), "stamp": F.lit(0)})
+            wanted = copies.select("path", "content", F.col("location").alias("source"), "stamp")
+            write_all(wanted, f"{self._location}/{whole}", earlier=copies)
+            base.write_text(note, whole)
+        return f"{self._location}/{base.read_text(note)}"
 
     def _table(self, name: str) -> StoredTable:
         return self._tables[name]
@@ -97,8 +140,8 @@ class Draft(Version):
     def __init__(self, spark: SparkSession, location: str, name: str, tables: dict, trees: dict):
         super().__init__(spark, location, tables, trees)
         self._name = name
-        self._pending: dict[str, Callable[[], object]] = {}
-        self._exported: list[str] = []
+        self._pending: dict[str, Callable[[str, str], StoredTable]] = {}
+        self._exported: dict[str, Keys | None] = {}
         self._n_writes: Counter[str] = Counter()
 
     def has(self, name: str) -> bool:
@@ -112,7 +155,7 @@ class Draft(Version):
     def attach(self, by: Sequence[str] = (), **tables: DataFrame) -> None:
         """Add whole tables that the job does not read again, to be written side by side."""
         for name, rows in tables.items():
-            self._pending[name] = partial(self._save, name, StoredTable.empty_like(rows, by), rows)
+            self._pending[name] = partial(StoredTable.empty_like(rows, by).filled, rows)
 
     def append(self, name: str, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add rows to the table."""
@@ -121,7 +164,12 @@ class Draft(Version):
         return self._update(name, materialize(rows), rows.select(*by).limit(0), by)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], delete_if: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        delete_if: str | None = None,
+        by: Sequence[str] = (),
     ) -> DataFrame:
         """Put each row in place of the one with its key.
 
@@ -131,8 +179,8 @@ class Draft(Version):
         if delete_if is not None:
             saved = rows.filter(~F.col(delete_if).eqNullSafe(True)).drop(delete_if)
         if not self.has(name):
-            return self.write(name, saved, key)
-        return self._update(name, saved, rows.select(*key), key)
+            return self.write(name, saved, by or key)
+        return self._update(name, saved, rows.select(*key), by or key)
 
     def replace_groups(
         self, name: str, rows: DataFrame, groups: DataFrame, by: Sequence[str] = ()
@@ -142,33 +190,64 @@ class Draft(Version):
             return self.write(name, rows, by or groups.columns)
         return self._update(name, materialize(rows), groups, by or groups.columns)
 
-    def export(self, name: str, files: DataFrame, copy_from: str | None = None) -> None:
+    def renew(
+        self, name: str, rows: DataFrame, only: Keys | None = None, by: Sequence[str] = ()
+    ) -> None:
+        """Attach rows as the whole table, or put them in place of those with some keys ``only``."""
+        if only is None:
+            self.attach(by, **{name: rows})
+        else:
+            self.replace_groups(name, rows, only.rows, by)
+
+    def export(self, name: str, files: DataFrame) -> None:
         """Attach a folder tree, given as rows that start with a path and a content.
 
-        The receipts of :func:`tree.write_files` become the table ``<name>_export``. If any file
-        cannot be written, the commit fails with :class:`UnwrittenFilesError`.
+        Files that the tree already had are reused. The receipts of :func:`write_files` become the
+        table ``<name>_export``. If any file cannot be written, the commit fails with
+        :class:`UnwrittenFilesError`.
         """
-        self._exported.append(name)
-        files = files.toDF("path", "content", *files.columns[2:])
-        self.attach(**{f"{name}_export": tree.write_files(files, self.new_tree(name), copy_from)})
+        self._export(name, files, only=None, by=[])
+
+    def export_reports(
+        self, name: str, files: DataFrame, only: Keys | None = None, copy_from: str | None = None
+    ) -> None:
+        """:meth:`export` for a tree of reports, of which ``files`` may be some ``only``.
+
+        The others are not touched. Files without content are copied from the folder ``copy_from``.
+        """
+        source = copy_from and Folder(self.spark, copy_from).location
+        self._export(name, files.withColumn("source", F.lit(source)), only, by=["report"])
+        self._trees[name] |= {"is_whole": only is None, "source": source}
 
     def new_tree(self, name: str) -> str:
         """An unused folder for the caller to fill, which is committed under this name."""
-        self._trees[name] = f"{self._name}/{name}"
-        return self.tree(name)
+        self._trees[name] = {"folder": f"{self._name}/{name}", "is_whole": True}
+        return self.last_export(name)
 
-    def finish(self) -> str:
-        """Write what is still pending, and return the manifest."""
+    def flush(self) -> None:
+        """Write all that is pending, side by side."""
         run_concurrently(self.spark, self._table, list(self._pending))
+
+    def finish(self) -> str:
+        """Complete the version, and return its manifest."""
+        self.flush()
         if self._exported:
             self._check_receipts()
         tables = {name: asdict(table) for name, table in self._tables.items()}
         return json.dumps({"tables": tables, "trees": self._trees})
 
+    def _export(self, name: str, files: DataFrame, only: Keys | None, by: list[str]) -> None:
+        earlier = self.receipts(name, only) if self.has(f"{name}_export") else None
+        files = files.toDF("path", "content", *files.columns[2:])
+        receipts = write_files(files, self.new_tree(name), earlier)
+        place = {"report": paths.report_of("path"), "folder": F.lit(self._trees[name]["folder"])}
+        self.renew(f"{name}_export", receipts.withColumns(place), only, by)
+        self._exported[name] = only
+
     def _check_receipts(self) -> None:
         receipts = (
-            self.read(f"{name}_export").select(F.lit(name).alias("tree"), "path", "error")
-            for name in self._exported
+            self.receipts(name, only).select(F.lit(name).alias("tree"), "path", "error")
+            for name, only in self._exported.items()
         )
         failures = reduce(DataFrame.union, receipts).dropna(subset="error")
         if n_failures := failures.count():
@@ -177,7 +256,9 @@ class Draft(Version):
 
     def _table(self, name: str) -> StoredTable:
         if name in self._pending:
-            self._pending.pop(name)()
+            self._n_writes[name] += 1
+            folder = f"{self._name}/{name}.{self._n_writes[name]}.parquet"
+            self._tables[name] = self._pending.pop(name)(self._location, folder)
         return super()._table(name)
 
     def _update(
@@ -186,31 +267,13 @@ class Draft(Version):
         if not self._table(name).by:
             self.write(name, self.read(name), by)
         table = self._table(name)
-        fields = StructType.fromJson(table.schema).toNullable()
-        if set(fields.names) != set(rows.columns):
+        if set(StructType.fromJson(table.schema).names) != set(rows.columns):
             raise ValueError(f"table {name} already exists with other columns")
         if not set(table.by) <= set(groups.columns):
             raise ValueError(f"table {name} is updated by {table.by}, not by {groups.columns}")
-
-        def rewrite_touched_buckets() -> None:
-            if touched := table.buckets_of(rows.select(table.by).union(groups.select(table.by))):
-                old = table.read(self.spark, self._location, touched).alias("old")
-                same = [F.col(f"old.{x}").eqNullSafe(F.col(f"new.{x}")) for x in groups.columns]
-                kept = old.join(groups.alias("new"), same, "left_anti")
-                self._save(name, table, kept.union(rows.to(fields)), touched)
-
-        self._pending[name] = rewrite_touched_buckets
+        self._pending[name] = partial(table.updated, rows, groups)
         return rows
 
-    def _save(
-        self, name: str, table: StoredTable, rows: DataFrame, buckets: Collection[int] = ()
-    ) -> None:
-        self._n_writes[name] += 1
-        folder = f"{self._name}/{name}.{self._n_writes[name]}.parquet"
-        self._tables[name] = table = table.rewritten(rows, self._location, folder, buckets)
-        if roomier := table.roomier():
-            self._save(name, roomier, table.read(self.spark, self._location))
-
 
 class Store:
     """A folder of versions."""

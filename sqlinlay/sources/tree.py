@@ -1,17 +1,14 @@
-"""Folder trees of real files, listed, read and written by the executors.
+"""Folder trees of real files, listed and read by the executors.
 
-Spark's own file readers skip empty files and names that start with ``_`` or ``.``, and its writers
-choose the file names. A table file called ``_Measures.tmdl`` must neither vanish nor be renamed,
-so the tasks use Arrow's file systems instead.
+Spark's own file readers skip empty files and names that start with ``_`` or ``.``. A table file
+called ``_Measures.tmdl`` must not vanish, so the tasks use Arrow's file systems instead.
 """
 
-import errno
-import hashlib
 import os
 import posixpath
-import uuid
+import time
 from collections.abc import Iterator
-from functools import lru_cache, partial, reduce
+from functools import partial, reduce
 from itertools import batched
 from urllib.parse import quote
 
@@ -19,9 +16,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from sqlinlay.distributed.evaluation import beside, task_count
+from sqlinlay.distributed.evaluation import task_count
 from sqlinlay.sources.scratch import materialize_and_measure
 from sqlinlay.sources.storage import Folder
 from sqlinlay.sources.tables import UnknownReportError
@@ -31,11 +28,14 @@ from sqlinlay.sources.tables import UnknownReportError
 ENTRIES_PER_DESCENT = 10_000
 BYTES_PER_BATCH = 16 << 20
 
-# Errors that are down to a file's name. All others fail the task, so that Spark retries it.
-_BAD_NAME_ERRORS = {errno.EEXIST, errno.EINVAL, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR}
+# A file that is saved again within one tick of the storage's clock keeps its time. The ticks are
+# taken to be this long, for times in whole seconds and for finer ones.
+_SECOND_NS = 10**9
+_COARSE_TICK_NS, _FINE_TICK_NS = 2 * _SECOND_NS, _SECOND_NS // 50
 
-_ENTRY = "path string, is_dir boolean, n_bytes bigint, unopened boolean"
-_RECEIPT = "n_bytes bigint, content_md5 string, error string"
+_LOCATED = {"path": pa.string(), "is_dir": pa.bool_()}
+_ENTRY = pa.schema(_LOCATED | {"n_bytes": pa.int64(), "time": pa.int64(), "unopened": pa.bool_()})
+_FILE = pa.schema(_LOCATED | {"stamp": pa.int64(), "content": pa.binary()})
 
 
 def list_entries(
@@ -44,27 +44,32 @@ def list_entries(
     report: str | None = None,
     entries_per_descent: int = ENTRIES_PER_DESCENT,
 ) -> DataFrame:
-    """``(path, is_dir, n_bytes)`` for everything beneath ``base``, or for one report's folder."""
+    """``(path, is_dir, n_bytes, stamp)`` for all beneath ``base``, or for one report's folder.
+
+    A file's ``stamp`` stays the same while its place, size and modification time do. It is null
+    where those prove nothing: if the storage keeps no times, or the file was saved only just now.
+    """
     require_folder(spark, base, report)
     base = Folder(spark, base).location
     unopened = spark.range(1, numPartitions=1).select(F.lit(report or "").alias("path"))
     # The first pass opens just the top folder, so that the reports in it are shared out.
     passes, budget = [], 0
     while True:
-        found = unopened.mapInArrow(partial(_descend, base, budget), _ENTRY)
+        found = unopened.mapInArrow(partial(_descend, base, budget), from_arrow_schema(_ENTRY))
         found, measured = materialize_and_measure(found, n_unopened=F.count_if("unopened"))
         passes.append(found)
         if not measured["n_unopened"]:
             break
         unopened = found.filter("unopened").select("path").repartition(task_count(found), "path")
         budget = entries_per_descent
-    entries = reduce(DataFrame.union, passes)
-    return entries.filter(~F.col("unopened") & (F.col("path") != "")).drop("unopened")
+    entries = reduce(DataFrame.union, passes).filter(~F.col("unopened") & (F.col("path") != ""))
+    stamp = F.when(F.col("time").isNotNull(), F.xxhash64(F.lit(base), "n_bytes", "time"))
+    return entries.select("path", "is_dir", "n_bytes", stamp.alias("stamp"))
 
 
 def require_folder(spark: SparkSession, base: str, report: str | None = None) -> None:
     """Raise unless ``base`` is a folder and, if one is named, has a folder for that report."""
-    filesystem, folder = _resolve(Folder(spark, base).location)
+    filesystem, folder = resolve(Folder(spark, base).location)
     if filesystem.get_file_info(folder).type != fs.FileType.Directory:
         raise FileNotFoundError(f"no such folder: {base}")
     if report is not None and (
@@ -76,38 +81,23 @@ def require_folder(spark: SparkSession, base: str, report: str | None = None) ->
 
 
 def read_files(entries: DataFrame, base: str, wanted: Column | bool = True) -> DataFrame:
-    """``(path, is_dir, content)`` for each entry. Only the ``wanted`` files are opened."""
+    """``(path, is_dir, stamp, content)`` for each entry. Only the ``wanted`` files are opened."""
     base = Folder(entries.sparkSession, base).location
     is_wanted = ~F.col("is_dir") & wanted
-    marked = entries.select("path", "is_dir", "n_bytes", is_wanted.alias("wanted"))
+    marked = entries.select("path", "is_dir", "n_bytes", "stamp", is_wanted.alias("wanted"))
     n_bytes = marked.filter("wanted").agg(F.sum("n_bytes")).first()[0]
-    return marked.repartition(task_count(entries, n_bytes), "path").mapInArrow(
-        partial(_read, base), "path string, is_dir boolean, content binary"
-    )
+    dealt = marked.repartition(task_count(entries, n_bytes), "path")
+    return dealt.mapInArrow(partial(_read, base), from_arrow_schema(_FILE))
 
 
-def write_files(files: DataFrame, base: str, copy_from: str | None = None) -> DataFrame:
-    """Receipts for writing each row's ``content`` to ``base/path``; computing them does the writes.
+def read_chunks(filesystem: fs.FileSystem, path: str) -> Iterator[bytes]:
+    with filesystem.open_input_file(path) as file:
+        size = file.size()
+        for start in range(0, size, BYTES_PER_BATCH):
+            yield file.read(min(BYTES_PER_BATCH, size - start))
 
-    A row with null content is a folder if its path ends in ``/``, else a copy of the same path
-    beneath ``copy_from``. A receipt is the row without its content, plus ``n_bytes``,
-    ``content_md5`` and, for a name that the storage cannot hold, an ``error``. Each file is moved
-    into place whole, so a repeated or killed task leaves no half of one.
-    """
-    schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_RECEIPT)])
-    base = Folder(files.sparkSession, base).location
-    copy_from = copy_from and Folder(files.sparkSession, copy_from).location
-    filesystem, folder = _resolve(base)
-    filesystem.create_dir(folder)
-    return (
-        files.withColumn("content", F.col("content").cast("binary"))
-        .repartition(task_count(files), "path")
-        .sortWithinPartitions("path")
-        .mapInArrow(partial(_write, base, copy_from), schema)
-    )
-
-
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a fully qualified Hadoop location."""
     if location.startswith("file:"):
         return fs.LocalFileSystem(), location.removeprefix("file:")
@@ -115,104 +105,61 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
 
 
 def _descend(base: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = _resolve(base)
+    filesystem, folder = resolve(base)
     starts = (path for batch in batches for path in batch["path"].to_pylist())
     entries = (entry for start in starts for entry in _walk(filesystem, folder, start, budget))
     for some in batched(entries, ENTRIES_PER_DESCENT):
-        yield pa.record_batch(list(zip(*some)), names=["path", "is_dir", "n_bytes", "unopened"])
+        yield pa.record_batch(list(zip(*some)), schema=_ENTRY)
 
 
 def _walk(
     filesystem: fs.FileSystem, folder: str, start: str, budget: int
-) -> Iterator[tuple[str, bool, int, bool]]:
+) -> Iterator[tuple[str, bool, int, int | None, bool]]:
     stack = [start]
     while stack and budget >= 0:
         current = stack.pop()
-        yield current, True, 0, False
-        for name, is_dir, n_bytes in _children(filesystem, posixpath.join(folder, current)):
+        yield current, True, 0, None, False
+        for name, is_dir, n_bytes, saved in _children(filesystem, posixpath.join(folder, current)):
             budget -= 1
             if is_dir:
                 stack.append(posixpath.join(current, name))
             else:
-                yield posixpath.join(current, name), False, n_bytes, False
-    yield from ((path, True, 0, True) for path in stack)
+                yield posixpath.join(current, name), False, n_bytes, _if_settled(saved), False
+    yield from ((path, True, 0, None, True) for path in stack)
+
 
+def _if_settled(saved_ns: int | None) -> int | None:
+    if not saved_ns:
+        return None
+    tick = _FINE_TICK_NS if saved_ns % _SECOND_NS else _COARSE_TICK_NS
+    return saved_ns if abs(time.time_ns() - saved_ns) > tick else None
 
-def _children(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int]]:
-    """``(name, is_dir, n_bytes)`` for a folder's entries, as a stream where storage allows it."""
+
+def _children(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple]:
+    """Name, kind, size and time of a folder's entries, as a stream where storage allows it."""
     if not isinstance(filesystem, fs.LocalFileSystem):
-        infos = filesystem.get_file_info(fs.FileSelector(folder))
-        yield from ((info.base_name, not info.is_file, info.size or 0) for info in infos)
+        for info in filesystem.get_file_info(fs.FileSelector(folder)):
+            yield info.base_name, not info.is_file, info.size or 0, info.mtime_ns
         return
     with os.scandir(folder) as entries:
         for entry in entries:
             # A link to a folder is not followed, as it could lead in a circle.
             if entry.is_dir(follow_symlinks=False):
-                yield entry.name, True, 0
+                yield entry.name, True, 0, None
             elif entry.is_file():
-                yield entry.name, False, entry.stat().st_size
+                yield entry.name, False, entry.stat().st_size, entry.stat().st_mtime_ns
 
 
 def _read(base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = _resolve(base)
-    schema = pa.schema({"path": pa.string(), "is_dir": pa.bool_(), "content": pa.binary()})
+    filesystem, folder = resolve(base)
     rows, n_bytes = [], 0
     for row in (row for batch in batches for row in batch.to_pylist()):
         if row["wanted"]:
-            row["content"] = b"".join(_chunks(filesystem, f"{folder}/{row['path']}"))
+            row["content"] = b"".join(read_chunks(filesystem, f"{folder}/{row['path']}"))
             n_bytes += len(row["content"])
         rows.append(row)
         n_bytes += len(row["path"])
         if n_bytes >= BYTES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            yield pa.RecordBatch.from_pylist(rows, _FILE)
             rows, n_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _chunks(filesystem: fs.FileSystem, path: str) -> Iterator[bytes]:
-    with filesystem.open_input_file(path) as file:
-        size = file.size()
-        for start in range(0, size, BYTES_PER_BATCH):
-            yield file.read(min(BYTES_PER_BATCH, size - start))
-
-
-def _write(
-    base: str, copy_from: str | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = _resolve(base)
-    source_filesystem, source_folder = _resolve(copy_from or base)
-    staging = f"{folder}.{uuid.uuid4().hex}.partial"
-    create_folder = lru_cache(maxsize=64)(filesystem.create_dir)
-
-    def write(path: str, content: bytes | None) -> dict:
-        if "\0" in path or {"", ".", ".."} & set(path.removesuffix("/").split("/")):
-            raise OSError(errno.EINVAL, "the path is not a plain relative one")
-        create_folder(posixpath.dirname(f"{folder}/{path}"))
-        if path.endswith("/"):
-            return {}
-        copied = content is None
-        chunks = _chunks(source_filesystem, f"{source_folder}/{path}") if copied else [content]
-        md5, n_bytes = hashlib.md5(usedforsecurity=False), 0
-        with filesystem.open_output_stream(f"{staging}/file") as file:
-            for chunk in chunks:
-                n_bytes += file.write(chunk)
-                md5.update(chunk)
-        filesystem.move(f"{staging}/file", f"{folder}/{path}")
-        return {"n_bytes": n_bytes, "content_md5": md5.hexdigest()}
-
-    def receipt(path: pa.Scalar, content: pa.Scalar) -> dict:
-        try:
-            return write(path.as_py(), content.as_py())
-        except OSError as error:
-            if error.errno not in _BAD_NAME_ERRORS:
-                raise
-            return {"error": str(error)}
-
-    schema = pa.schema({"n_bytes": pa.int64(), "content_md5": pa.string(), "error": pa.string()})
-    filesystem.create_dir(staging)
-    try:
-        for batch in batches:
-            receipts = list(map(receipt, batch["path"], batch["content"]))
-            yield beside(batch.drop_columns("content"), receipts, schema)
-    finally:
-        filesystem.delete_dir(staging)
+    yield pa.RecordBatch.from_pylist(rows, _FILE)

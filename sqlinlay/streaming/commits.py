@@ -98,7 +98,7 @@ def edit_validation(revision_feed: DataFrame, run_feed: DataFrame, store: Store)
             draft.read("edits", touched).filter(F.col("committed_at") >= since),
             draft.read("checks", touched).filter(F.col("started_at") >= since),
         )
-        draft.upsert("verdicts", verdicts, ["revision_id"])
+        draft.upsert("verdicts", verdicts, ["query_path", "revision_id"], by=["query_path"])
 
     return StreamJob(edits.unionByName(checks, allowMissingColumns=True), store, apply)
 
