@@ -1,6 +1,7 @@
 """The expected rows of each named query whose result is exact, as tuples in column order."""
 
 import functools
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from functools import cached_property
@@ -218,6 +219,26 @@ class Expected:
         used = {folder for path in named.published for folder in ancestors(path)}
         yield from ((path, "empty_folder", None) for path in folders - used)
 
+    @exact
+    def extract_landed_report(self):
+        sizes = Counter(row.report for row in self.rows("report_files"))
+        largest = max(sizes, key=lambda report: (sizes[report], report))
+        return [row for row in self.extract_catalog() if row[2] == largest]
+
+    @cached_property
+    def republished(self):
+        """The readable query files after a whole extract before the events, and one after them."""
+        first = {path: sql for path, (sql, _) in self.stored.published.items()}
+        second = self.after_events.with_queries(first).published
+        return {path: sql for path, (sql, _) in second.items() if sql is not None}
+
+    @exact
+    def publish_changed_reports(self):
+        for path in self.stored.published.keys() | self.republished.keys():
+            old, new = self.stored.published.get(path, [None])[0], self.republished.get(path)
+            if old != new:
+                yield path, "added" if old is None else "removed" if new is None else "changed", new
+
     @exact
     def preview_extract(self):
         old, new = self.stored.queries, self.stored.published
@@ -312,6 +333,26 @@ class Expected:
         pairs = self.stored.pairs.items()
         return [(query, p.path, p.style, p.new_text, p.safe) for query, p in pairs if p.drifted]
 
+    @exact
+    def patch_landed_models(self):
+        return self.patch_models()
+
+    @exact
+    def audit_model_columns(self):
+        def state(names, column):
+            if names is None:
+                return "no_select"
+            return "returned" if column in names else "star" if "*" in names else "absent"
+
+        for path, (query_path, _) in self.stored.updates.items():
+            sqls = self.stored.pairs[query_path].call["sql"], self.stored.queries[query_path]
+            lists = [text.select_list(sql) for sql in sqls]
+            rests = re.findall(r"(?m)^\s*sourceColumn:(.*)", self.stored.models[path])
+            for column in {re.sub(r"""^(['"])(.*)\1$""", r"\2", x.strip()) for x in rests} - {""}:
+                states = [state(names, column) for names in lists]
+                had, has = (each in ("returned", "star") for each in states)
+                yield path, column, query_path, *states, had and not has
+
     @exact
     def sync_queries(self):
         return [(path, dir_of_query(path), *rest) for path, rest in self.stored.outcomes.items()]
@@ -367,6 +408,15 @@ class Expected:
             name = path.split("/")[-1]
             yield path, report_of(path), dir_of_query(path), name, is_direct(path), sql
 
+    @exact
+    def rescan_folder_tree(self):
+        uploaded, first_scan = self.uploaded, datetime(2026, 3, 1)
+        late = {row.path for row in self.rows("upload_files") if row.uploaded_at >= first_scan}
+        opened = late & {*uploaded.models, *uploaded.queries}
+        yield from ((path, report_of(path), True, 0, False) for path in uploaded.folders - {""})
+        for path, content in self.contents.items():
+            yield path, report_of(path), False, len(content), path in opened
+
     @exact
     def setup_uploaded_reports(self):
         published = self.uploaded.published

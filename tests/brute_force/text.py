@@ -163,6 +163,25 @@ def canonical(sql):
     return "".join(result)
 
 
+def select_list(sql):
+    """The names of the outermost select list, with ``*`` for a star; None if there is no list."""
+    outside, depth = [], 0
+    for opener, text in pieces(sql):
+        tokens = [text] if opener else re.findall(r"\w+|\S", text.lower())
+        for token in [] if opener in ("--", "/*") else tokens:
+            depth = max(0, depth + (token == "(") - (token == ")"))
+            outside += [] if depth else [token]
+    if "select" not in outside:
+        return None
+    ends = "from where group order limit union ;".split()
+    listed = takewhile(lambda token: token not in ends, outside[outside.index("select") + 1 :])
+    items = groupby(listed, lambda token: token in (",", "distinct"))
+    name = r'[^\W\d]\w*|"[^"]*"'
+    named = rf"(?:(?:(?! as ).)+ as |(?:(?:{name}) \. )*)({name}|\*)"
+    found = (re.fullmatch(named, " ".join(item)) for between, item in items if not between)
+    return {match[1].strip('"') for match in found if match}
+
+
 def first_word(sql):
     for opener, text in pieces(sql):
         if opener not in ("--", "/*") and text.strip():

@@ -7,14 +7,14 @@ import pytest
 from pyarrow import fs
 
 from sqlinlay.cli import main
-from sqlinlay.plans import folders
-from sqlinlay.sources import tree
+from sqlinlay.plans import folders, scans
+from sqlinlay.sources import export, tree
 from sqlinlay.sources.storage import Folder
 from sqlinlay.sources.store import Store, UnwrittenFilesError
 from sqlinlay.sources.tables import UnknownReportError
 from tests.brute_force.text import house_style
 from tests.made_up import model_text
-from tests.support import assert_rows, files_frame, queries_frame, tree_contents
+from tests.support import assert_rows, files_frame, queries_frame, tree_contents, write_tree
 
 TABLES = "R/R.SemanticModel/definition/tables"
 SETTINGS = "R/R.SemanticModel/definition/expressions.tmdl"
@@ -35,19 +35,15 @@ PROJECT = {
 
 @pytest.fixture
 def project(tmp_path):
-    for path, content in PROJECT.items():
-        file = tmp_path / "in" / path
-        file.parent.mkdir(parents=True, exist_ok=True)
-        file.write_bytes(content)
     (tmp_path / "in/Hollow/Model/tables").mkdir(parents=True)
-    return str(tmp_path / "in")
+    return write_tree(tmp_path / "in", PROJECT)
 
 
 @pytest.mark.parametrize("entries_per_descent", [0, 3, 1000])
 def test_listing_finds_every_entry_once(spark, project, entries_per_descent):
     names = [(str(p.relative_to(project)), p.is_dir()) for p in Path(project).rglob("*")]
     entries = [(path, is_dir, len(PROJECT.get(path, b""))) for path, is_dir in names]
-    assert_rows(tree.list_entries(spark, project, None, entries_per_descent), entries)
+    assert_rows(tree.list_entries(spark, project, None, entries_per_descent).drop("stamp"), entries)
 
 
 def test_listing_works_on_other_file_systems_too(project):
@@ -58,21 +54,21 @@ def test_listing_works_on_other_file_systems_too(project):
 
 def test_a_circular_link_is_not_followed(spark, project):
     Path(project, "Loose/again").symlink_to(project)
-    entries = tree.list_entries(spark, project, "Loose").drop("n_bytes")
+    entries = tree.list_entries(spark, project, "Loose").drop("n_bytes", "stamp")
     assert_rows(entries, [("Loose", True), ("Loose/100% a&b.m", False)])
 
 
 @pytest.mark.parametrize("name", ["Missing", "r", "..", "R/queries", ""])
 def test_an_unknown_report_is_an_error(project, store, name):
     with pytest.raises(UnknownReportError):
-        folders.scan_model_files(project, store, name)
+        scans.scan_model_files(project, store, name)
 
 
 def test_impossible_names_are_reported_and_nothing_leaves_the_tree(spark, tmp_path):
     names = ["../escaped", "/absolute", "a//b", "x" * 300, "nul\0"]
     rows = [(name, "text") for name in [*names, "fine"]]
     files = spark.createDataFrame(rows, "path string, content string")
-    receipts = tree.write_files(files, str(tmp_path / "out/tree")).collect()
+    receipts = export.write_files(files, str(tmp_path / "out/tree")).collect()
     assert {receipt.path for receipt in receipts if receipt.error} == set(names)
     assert tree_contents(tmp_path) == {"out/tree/fine": b"text"}
 

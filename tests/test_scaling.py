@@ -46,8 +46,7 @@ def made_up_tables(spark, ids):
     model = F.replace(
         F.lit(model_text("SELECT 0")), F.lit("SELECT 0"), F.concat(F.lit("SELECT "), "id")
     )
-    numbers = "event_id revision_id target_id parent_id run_id duration_ms".split()
-    values = dict.fromkeys(numbers, -F.col("id")) | {
+    values = dict.fromkeys(["event_id", "revision_id", "target_id", "parent_id"], -F.col("id")) | {
         "report": report,
         "report_dir": report,
         "path": F.concat(report, F.lit("/M.SemanticModel/t.m")),
@@ -87,6 +86,17 @@ def update_catalog(batch, tables, store):
     extract.update_catalog(batch, store)
 
 
+def validate_targets(batch, tables, store):
+    own_files = tables("report_files").join(batch, "report", "left_semi")
+    deploy.validate_targets(batch, own_files, store)
+
+
+def validate_edits(batch, store):
+    """Each edit comes with a refresh that checks it."""
+    run = {"run_id": F.col("revision_id"), "started_at": F.col("committed_at")}
+    return commits.edit_validation(batch, batch.withColumns(run | {"outcome": F.lit("ok")}), store)
+
+
 # For each job: its feed, and how it takes a batch of that.
 JOBS = {
     "uploads": ("upload_files", stream(models.upload_catalog)),
@@ -94,7 +104,7 @@ JOBS = {
     "alerts": ("file_events", stream(models.model_sql_changes, "report_files")),
     "sync": ("query_revisions", stream(commits.sync_edits, "query_files", "report_files")),
     "sessions": ("query_revisions", stream(commits.edit_sessions)),
-    "validation": ("query_revisions", stream(commits.edit_validation, "refresh_runs")),
+    "validation": ("query_revisions", stream(validate_edits)),
     "retarget": ("deploy_targets", stream(operations.retarget_requests, "report_files")),
     "catalog": ("file_events", update_catalog),
     "history": ("query_revisions", lambda batch, _, store: history.merge_history(batch, store)),
@@ -102,10 +112,7 @@ JOBS = {
         "file_events",
         lambda batch, tables, store: ingest.apply_file_events(tables("report_files"), batch, store),
     ),
-    "requests": (
-        "deploy_targets",
-        lambda batch, tables, store: deploy.validate_targets(batch, tables("report_files"), store),
-    ),
+    "requests": ("deploy_targets", validate_targets),
 }
 
 
@@ -114,7 +121,7 @@ def test_a_batch_of_one_row_opens_and_shuffles_little_of_the_stored_state(
     spark, store, monkeypatch, job
 ):
     n_reports, (feed, run) = 5_000, JOBS[job]
-    tables, of_one_report = made_up_tables(spark, (0, n_reports)), made_up_tables(spark, (-7, -6))
+    tables, one_row = made_up_tables(spark, (0, n_reports)), made_up_tables(spark, (-7, -6))(feed)
     run(tables(feed), tables, store)
     before, n_opened, paths = store.latest(), [], StoredTable.paths
 
@@ -126,12 +133,13 @@ def test_a_batch_of_one_row_opens_and_shuffles_little_of_the_stored_state(
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         with shuffled_rows(spark) as counts, monkeypatch.context() as patch:
             patch.setattr(StoredTable, "paths", counting)
-            run(of_one_report(feed), of_one_report, store)
+            run(one_row, tables, store)
     assert 0 < sum(counts) < n_reports / 20
-    # A changed text leaves one bucket of the catalog and enters another.
-    assert 1 <= max(n_opened) <= 2
+    # An upload looks up its three ancestors among the roots, and its old and its new text.
+    n_keys = 3 if job == "uploads" else 1
+    assert 1 <= max(n_opened) <= n_keys
     for name in before.table_names():
-        assert len(set(store.latest().folders(name)) - set(before.folders(name))) <= 2
+        assert len(set(store.latest().folders(name)) - set(before.folders(name))) <= n_keys
 
 
 def test_many_requests_for_one_report_are_spread_and_not_repeated(spark):
