@@ -32,6 +32,9 @@ BLOCK_SIZE = 1000
 # Up to this many comparisons per posting, grouping simply lists all similar pairs.
 CROWD_SIZE = 32
 
+# A candidate is verified by moving both of its sets, which is cheap for so many per set.
+SPARSE_CANDIDATES = 4
+
 # A band has as many hashes as leave a pair at the threshold this chance of agreeing in all of them.
 BAND_CHANCE = 0.2
 
@@ -82,6 +85,22 @@ def similar_groups(sets: DataFrame, threshold: float) -> DataFrame:
     return connected_components(groups.union(other_links))
 
 
+def sparse_pairs(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The :func:`similar_pairs` that take linear work, and the ``id`` of each set that does not.
+
+    A set is dense if even its rarest tokens are a crowd's or leave it many candidates. Every pair
+    of two other sets is found; those of the dense ones are left to the caller.
+    """
+    least = _exact(threshold)
+    postings, is_crowded = _postings(sets, least), F.col("n_indexed") > CROWD_SIZE
+    pairs = _candidates(_ungrouped(postings.filter(~is_crowded)), least)
+    pairs = materialize(pairs.toDF("id", "other").distinct())
+    busy = pairs.groupBy("id").count().filter(F.col("count") > SPARSE_CANDIDATES).select("id")
+    dense = postings.filter(is_crowded & F.col("indexed")).select("id").union(busy).distinct()
+    dense = materialize(dense)
+    return _verified(pairs.join(dense, "id", "left_anti"), sets, least), dense
+
+
 def _exact(threshold: float) -> Fraction:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
