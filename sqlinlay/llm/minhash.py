@@ -60,6 +60,12 @@ def sketch(texts: pa.Array, similarity: Similarity, *, with_shingles: bool) -> p
     )
 
 
+def as_lists(shingles: pa.Array) -> pa.Array:
+    """The sets of :func:`sketch` as lists of numbers."""
+    sets = [np.frombuffer(each, np.int64) for each in shingles.to_pylist()]
+    return pa.array(sets, pa.list_(pa.int64()))
+
+
 def link_cell(cell: pa.Table, similarity: Similarity) -> pa.Table:
     """Links that join the components of all similar rows that share a region in some tree.
 
@@ -123,12 +129,18 @@ def _link_strays(
 ) -> None:
     sizes = np.array([len(each) for each in sets])
     offsets = batches.offsets_of(sizes)
-    known, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    _, ids, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # A shingle that only one set of the cell has cannot be common to two.
+    n_shared = np.add.reduceat(counts[ids] > 1, offsets[:-1], dtype=np.int64)
+    is_own, numbered = np.zeros(len(counts), bool), np.split(ids, offsets[1:-1])
     for row in strays:
-        is_mate = (regions == regions[:, [row]]).any(axis=0) & (component != component[row])
-        if is_mate.any():
-            is_own = np.zeros(len(known), bool)
-            is_own[ids[offsets[row] : offsets[row + 1]]] = True
-            n_common = np.add.reduceat(is_own[ids], offsets[:-1], dtype=np.int64)
-            linked = component[is_mate & similarity.holds(n_common, sizes, sizes[row])]
+        may_link = similarity.holds(np.minimum(n_shared, n_shared[row]), sizes, sizes[row])
+        mates = np.flatnonzero(may_link & (component != component[row]))
+        mates = mates[(regions[:, mates] == regions[:, [row]]).any(axis=0)]
+        if len(mates):
+            is_own[numbered[row]] = True
+            hits = is_own[np.concatenate([numbered[mate] for mate in mates])]
+            is_own[numbered[row]] = False
+            n_common = np.add.reduceat(hits, batches.offsets_of(sizes[mates])[:-1], dtype=np.int64)
+            linked = component[mates[similarity.holds(n_common, sizes[mates], sizes[row])]]
             component[np.isin(component, linked)] = component[row]

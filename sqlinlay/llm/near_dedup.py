@@ -6,8 +6,10 @@
 3. A region's sets meet in a cell. Neighbours by longest common prefix are the candidates there, and
    every link is confirmed on the full sets. Regions with the same first node share a cell, which is
    why a set travels a few times and not once per tree.
-4. Dividing a crowd of near copies could part two linked nodes. The nodes that are still outside its
-   main component therefore meet all of the crowd, block by block.
+4. Dividing a crowd of near copies could part two linked nodes. The strays, which are still outside
+   its main component, therefore meet all of the crowd, block by block.
+5. Pages of one template may all be strays. Where there are many, an exact filter on their rarest
+   shingles finds the links among them, and only those that it cannot settle meet in blocks.
 
 Only links that join components are ever emitted, never all pairs of a group.
 """
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.graphs import connected_components, relabelled
+from sqlinlay.distributed.similarity import sparse_pairs
 from sqlinlay.distributed.skew import SALTS, join_groups, salted_groups, with_group_values
 from sqlinlay.llm import batches, minhash
 from sqlinlay.llm.corpus import broadcast_if_small, doc_key, join_by_document, without_documents
@@ -32,6 +35,9 @@ REGION_WEIGHT = 1 << 18
 # passage with many others, and its links are found in the remaining trees.
 CROWDED_TREES = 3
 
+# Up to this many blocks of strays, letting all of them meet costs less than filtering them.
+FEW_BLOCKS = 2
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -46,8 +52,9 @@ def near_duplicate_groups(
     64-bit hashes. A text with fewer words than a shingle is one shingle. ``component_id`` is the
     lowest id that links lead to, and ``kept`` marks that document.
 
-    The work of step 4 is a crowd's size times its strays. Without ``complete_crowds`` all work is
-    linear, and a stray whose only links lie in other blocks stays a group of its own.
+    The work of step 4 is a crowd's strays times its main component and unsettled strays. Without
+    ``complete_crowds`` all work is linear, and a stray whose only links lie in other blocks stays a
+    group of its own. A very long text costs some tens of bytes per word in the task that reads it.
 
     A null or wordless text has no shingles and no links. Null ids come after all others. Every row
     is judged by its own text, and rows that agree in id and text get the same result. Other columns
@@ -74,8 +81,9 @@ def near_duplicate_groups(
     labelled = _with_components(nodes, components)
     crowded = levels[0].filter("is_crowded")
     if complete_crowds and not crowded.isEmpty():
-        cells = _crowd_cells(crowded, components, region_weight)
-        labelled = relabelled(labelled, connected_components(_links(cells, sets, similarity)))
+        members = _crowd_members(crowded, components)
+        links = _stray_links(members, sets, similarity, region_weight)
+        labelled = relabelled(labelled, connected_components(links))
 
     labelled = materialize(
         labelled.select("node", "component", "first", "digest", F.col(SALTS).alias("salts"))
@@ -154,33 +162,65 @@ def _region_cells(levels: list[DataFrame], region_weight: int) -> DataFrame:
     return leaves.select(cell.alias("cell"), member.alias("node")).distinct()
 
 
-def _crowd_cells(crowded: DataFrame, components: DataFrame, region_weight: int) -> DataFrame:
-    """``(cell, node, component)``: each block of a crowd's strays with each block of the crowd."""
+def _crowd_members(crowded: DataFrame, components: DataFrame) -> DataFrame:
+    """A row per node and ``crowd``, which is named after a crowded region's largest component.
+
+    A component of one node is no main one: its node ``is_stray`` like all the others.
+    """
     members = crowded.groupBy("node", "weight").agg(F.collect_list("region").alias("regions"))
     members = members.filter(F.size("regions") >= CROWDED_TREES)
     members = _with_components(members, components)
     members = materialize(members.select("*", F.explode("regions").alias("region")).drop("regions"))
     parts = salted_groups(members, ["region", "component"], by="node", n=F.count("*"))
+    largest = F.max(F.struct("n", "component"))
     mains = parts.groupBy("region").agg(
-        F.bit_or(SALTS).alias(SALTS), F.max(F.struct("n", "component"))["component"].alias("crowd")
+        F.bit_or(SALTS).alias(SALTS), largest["component"].alias("crowd"), largest["n"].alias("n")
+    )
+    is_stray = F.bool_and((F.col("component") != F.col("crowd")) | (F.col("n") == 1))
+    members = materialize(
+        join_groups(members, mains, ["region"], by="node")
+        .groupBy("crowd", "node", "weight", "component")
+        .agg(is_stray.alias("is_stray"))
     )
-    members = join_groups(members, mains, ["region"], by="node").drop("region").distinct()
-    is_stray = F.col("component") != F.col("crowd")
+    stray_load = F.sum(F.when(F.col("is_stray"), F.col("weight")))
+    return with_group_values(members, ["crowd"], by="node", stray_load=stray_load).dropna()
+
+
+def _stray_links(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, region_weight: int
+) -> DataFrame:
+    many = members.filter(F.col("is_stray") & (F.col("stray_load") > FEW_BLOCKS * region_weight))
+    if many.isEmpty():
+        unfiltered = members.withColumn("is_settled", F.lit(False))
+        return _links(_crowd_cells(unfiltered, region_weight), sets, similarity)
+
+    tokens = F.arrow_udf(minhash.as_lists, "array<long>")("shingles").alias("tokens")
+    strays = materialize(sets.join(many, "node", "semi").select(F.col("node").alias("id"), tokens))
+    pairs, dense = sparse_pairs(strays, similarity.percent / 100)
+    settled = strays.join(dense, "id", "anti").select("id", F.lit(True)).toDF("node", "is_settled")
+    members = materialize(members.join(settled, "node", "left").fillna({"is_settled": False}))
+    links = _links(_crowd_cells(members, region_weight), sets, similarity)
+    return links.union(pairs.drop("similarity"))
+
+
+def _crowd_cells(members: DataFrame, region_weight: int) -> DataFrame:
+    """``(cell, node, component)``: each block of strays with each block of those it must meet."""
+    is_stray, n_blocks = F.col("is_stray"), F.col("n_blocks")
+    is_met, n_stray_blocks = ~(is_stray & F.col("is_settled")), F.col("n_stray_blocks")
     members = with_group_values(
-        materialize(members),
+        members.withColumn("n_stray_blocks", F.ceil(F.col("stray_load") / region_weight)),
         ["crowd"],
         by="node",
-        n_blocks=F.ceil(F.sum("weight") / region_weight),
-        n_stray_blocks=F.ceil(F.sum(F.when(is_stray, F.col("weight"))) / region_weight),
-    ).filter("n_stray_blocks > 0")
+        n_blocks=F.ceil(F.sum(F.when(is_met, F.col("weight"))) / region_weight),
+    ).filter("n_blocks > 0")
 
     def cell(stray_block: Column, block: Column) -> Column:
         return F.xxhash64("crowd", stray_block, block)
 
-    n_blocks, n_stray_blocks = F.col("n_blocks"), F.col("n_stray_blocks")
-    as_member = F.transform(_all_blocks(n_stray_blocks), lambda n: cell(n, _own_block(n_blocks)))
+    as_met = F.transform(_all_blocks(n_stray_blocks), lambda n: cell(n, _own_block(n_blocks)))
     as_stray = F.transform(_all_blocks(n_blocks), lambda n: cell(_own_block(n_stray_blocks), n))
-    cells = F.when(is_stray, F.array_union(as_member, as_stray)).otherwise(as_member)
+    as_both = F.array_union(as_met, as_stray)
+    cells = F.when(~is_stray, as_met).when(~is_met, as_stray).otherwise(as_both)
     return members.select(F.explode(cells).alias("cell"), "node", "component")
 
 

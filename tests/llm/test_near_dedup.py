@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from sqlinlay.llm import queries
+from sqlinlay.llm import near_dedup, queries
 from sqlinlay.llm.minhash import Similarity
 from sqlinlay.llm.near_dedup import REGION_WEIGHT, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import documents, odd_rows, prose
@@ -55,6 +55,23 @@ def test_crowds_chains_and_shared_passages(spark, n_words, region_weight):
     assert_rows(groups.drop("doc_key"), by_all_pairs(rows, n_words))
 
 
+def test_pages_of_one_template_are_linked_exactly_without_meeting_in_blocks(spark, monkeypatch):
+    luck, n_rows, links = random.Random(3), [], near_dedup._links
+    template = prose(luck, 100)
+    pages = [f"{template} {prose(luck, 16)}" for _ in range(900)]
+    rows = list(enumerate(pages + [variant(luck, page, 5) for page in pages[:100]]))
+
+    def counting(cells, *args):
+        n_rows.append(cells.count())
+        return links(cells, *args)
+
+    monkeypatch.setattr(near_dedup, "_links", counting)
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(2), region_weight=6_000)
+    assert_rows(groups.drop("doc_key"), by_all_pairs(rows, 2))
+    # All pairs of these 62 blocks would take over a hundred rows per page and crowd.
+    assert n_rows[-1] < 40 * len(rows)
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     odd = odd_rows()
     words = [str(n) for n in range(14)]
