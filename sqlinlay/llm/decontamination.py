@@ -5,19 +5,22 @@ q-grams or more with that place, all on ``k + 1`` neighbouring diagonals. Shared
 in overlapping bands of diagonals, first per item and then per passage, and only bands that reach
 this bound are aligned. The filter loses no match within the edit budget.
 
-The benchmark is indexed in blocks of bounded size, and each block goes to the documents, so the
-corpus is not shuffled.
+The benchmark goes to the documents, so the corpus is read once and not shuffled. Tasks index it
+themselves, one block of bounded size at a time.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, partial, reduce
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.llm import batches
@@ -27,7 +30,13 @@ from sqlinlay.sources.scratch import materialize
 # Eight characters, reduced to a byte each, are read as one machine word.
 Q = 8
 
-_MATCH_TYPE = "array<struct<item_id: long, start: long, end: long, edits: int, length: int>>"
+# So much benchmark text is sent to the executors for one scan of the documents.
+BYTES_PER_SCAN = 128 << 20
+
+# With several blocks, each is indexed once for so much text, which takes far longer to search.
+_BYTES_PER_INDEXING = 32 << 20
+
+_MATCH = "item_id long, start long, end long, edits int, length int"
 _FILLER = chr(0xFFFF)
 _POSITIONS_AT_ONCE = 1 << 18
 _HITS_AT_ONCE = 1 << 21
@@ -43,13 +52,18 @@ class MatchRule(NamedTuple):
     budget is found: 72 characters by default. Longer ones, of up to twice the length, allow for
     edits that lie close together.
 
-    A shorter item is one passage, and one below ``min_chars`` is no evidence of a leak. Case and
-    the kind of white space are ignored.
+    A shorter item is one passage. With ``mask_runs``, what merely repeats a few characters, such as
+    a rule of dashes, adds neither to a passage's length nor to its budget. A passage below
+    ``min_chars`` does not count, and an item that is left without any must occur whole and exactly.
+    One of under ``min_bytes`` is no evidence of a leak; see :func:`skipped_items`. Case and the
+    kind of white space are ignored.
     """
 
     error_rate: float = 0.1
     passage_chars: int = 80
     min_chars: int = 24
+    min_bytes: int = 12
+    mask_runs: bool = True
 
 
 def find_leaks(
@@ -62,19 +76,17 @@ def find_leaks(
     """``(doc_id, doc_key, item_id, start, end, n_passages, error_rate)`` per document and item.
 
     ``benchmark`` is ``(item_id, text)``. ``start`` and ``end`` enclose the matching passages, in
-    code points and end exclusive, and ``error_rate`` is that of the best one. Each block of about
-    ``block_chars`` benchmark characters costs one scan of the documents.
+    code points and end exclusive, and ``error_rate`` is that of the best one. A task holds the
+    index of about ``block_chars`` benchmark characters at a time, and a very long text at four
+    bytes per character.
 
     Null and empty texts match nothing, on either side. Null ids are reported like any other.
     Repeated rows count once, other columns are ignored, and an empty table gives no rows.
     """
-    text = F.regexp_replace(whole_text(), r"^\s+|(?<!\s)\s++\z", "")
-    items = benchmark.select(F.col("item_id").cast("long"), text.alias("text")).distinct()
-    items = materialize(items.filter(F.length("text") >= max(Q, rule.min_chars)))
-    n_chars = items.agg(F.sum(F.length("text"))).first()[0] or 1
-    n_blocks = math.ceil(n_chars / block_chars)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    scans = (_scan(docs, items.filter(block == n).toArrow(), rule) for n in range(n_blocks))
+    items = materialize(_items(benchmark).filter(_is_evidence(rule)))
+    n_scans = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / BYTES_PER_SCAN)
+    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_scans))
+    scans = (_scan(docs, items.filter(share == n), rule, block_chars) for n in range(n_scans))
     return (
         reduce(DataFrame.union, scans)
         .distinct()
@@ -117,24 +129,70 @@ def drop_contaminated(
     return without_documents(docs, find_leaks(docs, benchmark, rule))
 
 
-def _scan(docs: DataFrame, items: pa.Table, rule: MatchRule) -> DataFrame:
-    index = docs.sparkSession.sparkContext.broadcast(tuple(_build_index(items, rule)))
-    matches = batches.map_texts(lambda texts: _search(_Index(*index.value), texts), _MATCH_TYPE)
-    searched = docs.select("doc_id", doc_key().alias("doc_key"), matches.alias("matches"))
-    found = searched.select("doc_id", "doc_key", F.inline_outer("matches"))
-    found = materialize(found.filter(F.col("edits").isNotNull()))
-    index.destroy()
+def skipped_items(benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
+    """The ``(item_id, text)`` that are too short to be searched for, null and empty ones too."""
+    return _items(benchmark).filter(~_is_evidence(rule))
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    text = F.regexp_replace(whole_text(), r"^\s+|(?<!\s)\s++\z", "")
+    return benchmark.select(F.col("item_id").cast("long"), text.alias("text")).distinct()
+
+
+def _is_evidence(rule: MatchRule) -> Column:
+    return F.octet_length("text") >= max(1, rule.min_bytes)
+
+
+def _scan(docs: DataFrame, items: DataFrame, rule: MatchRule, block_chars: int) -> DataFrame:
+    table = items.toArrow()
+    numbers = np.cumsum(pc.utf8_length(table["text"]).to_numpy()) // block_chars
+    blocks = [table.filter(numbers == number) for number in batches.distinct(numbers)]
+    sent = docs.sparkSession.sparkContext.broadcast(blocks)
+    texts = docs.select("doc_id", doc_key().alias("doc_key"), whole_text().alias("text"))
+    schema = f"doc_id {texts.dtypes[0][1]}, doc_key long, {_MATCH}"
+    found = materialize(batches.map_batches(partial(_search_blocks, sent, rule), schema, texts))
+    sent.destroy()
     return found
 
 
+def _search_blocks(
+    blocks: Broadcast, rule: MatchRule, parts: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    indexed = lru_cache(maxsize=1)(lambda number: _build_index(blocks.value[number], rule))
+    for held in _in_groups(parts, _BYTES_PER_INDEXING if len(blocks.value) > 1 else 0):
+        for index in map(indexed, range(len(blocks.value))):
+            for part in held:
+                lists = pa.concat_arrays([_search(index, x) for x in batches.chunks(part["text"])])
+                owners = part.select(["doc_id", "doc_key"]).take(lists.value_parent_indices())
+                matches = pa.RecordBatch.from_struct_array(lists.flatten())
+                names = owners.column_names + matches.column_names
+                yield pa.record_batch(owners.columns + matches.columns, names)
+
+
+def _in_groups(parts: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(each.nbytes for each in held) >= n_bytes:
+            yield held
+            held = []
+    if held:
+        yield held
+
+
 class _Index(NamedTuple):
-    """Passages in the order of their starts, and a hash table from q-grams to their places."""
+    """Passages in the order of their starts, and a hash table from q-grams to their places.
+
+    ``whole_items`` finds the items that have no passage, and gives their ids and length.
+    """
 
     chars: np.ndarray
+    whole_items: ahocorasick.Automaton
     item_ids: pa.Array
     starts: np.ndarray
     lengths: np.ndarray
     budgets: np.ndarray
+    bounds: np.ndarray
     is_used: np.ndarray
     slot_offsets: np.ndarray
     posting_items: np.ndarray
@@ -148,18 +206,40 @@ class _Index(NamedTuple):
 def _build_index(items: pa.Table, rule: MatchRule) -> _Index:
     chars, offsets = _folded(items["text"].combine_chunks())
     sizes = np.diff(offsets)
+    places = batches.ranges(offsets[:-1], np.maximum(sizes - Q + 1, 0)).astype(np.int32)
+    if rule.mask_runs:
+        places = places[~_is_in_run(chars, np.repeat(np.arange(len(sizes)), sizes))[places]]
     starts, ends = _passages(offsets, rule)
-    lengths = ends - starts
+    n_grams = np.searchsorted(places, ends - Q, side="right") - np.searchsorted(places, starts)
+    is_telling = n_grams + Q - 1 >= max(Q, rule.min_chars)
+    starts, ends, n_grams = starts[is_telling], ends[is_telling], n_grams[is_telling]
+    budgets = _budgets(n_grams + Q - 1, rule)
+    passages = starts, ends - starts, budgets, n_grams - Q * budgets
 
-    owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes - Q + 1)
-    places = batches.ranges(offsets[:-1], sizes - Q + 1).astype(np.int32)
+    owners, item = (np.searchsorted(offsets, x, side="right") - 1 for x in (places, starts))
     n_slots = 8 << len(chars).bit_length()
     slots = _slots(chars, n_slots)[places]
     order, counts = np.argsort(slots, kind="stable"), np.bincount(slots, minlength=n_slots)
     table = counts > 0, batches.offsets_of(counts).astype(np.int32), owners[order], places[order]
-    item = np.searchsorted(offsets, starts, side="right") - 1
-    item_ids = items["item_id"].combine_chunks().take(item)
-    return _Index(chars, item_ids, starts, lengths, _budgets(lengths, rule), *table)
+
+    item_ids, whole_items = items["item_id"].combine_chunks(), ahocorasick.Automaton()
+    for number in np.setdiff1d(np.arange(len(sizes)), item):
+        text = _spelled(chars[offsets[number] : offsets[number + 1]])
+        entry = item_ids[number].as_py(), len(text)
+        whole_items.add_word(text, [*whole_items.get(text, ()), entry])
+    whole_items.make_automaton()
+    return _Index(chars, whole_items, item_ids.take(item), *passages, *table)
+
+
+def _is_in_run(chars: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Marks the q-grams that stand in their item again, at most their own length away."""
+    is_repeated = np.zeros(len(chars), bool)
+    for period in range(1, Q + 1):
+        agrees = (chars[period:] == chars[:-period]) & (owners[period:] == owners[:-period])
+        n_agreeing = batches.offsets_of(agrees)
+        firsts = np.flatnonzero(n_agreeing[Q:] - n_agreeing[:-Q] == Q)
+        is_repeated[firsts] = is_repeated[firsts + period] = True
+    return is_repeated
 
 
 def _passages(offsets: np.ndarray, rule: MatchRule) -> np.ndarray:
@@ -191,7 +271,7 @@ def _search(index: _Index, texts: pa.Array) -> pa.Array:
     chars, offsets = _folded(batches.wrapped(texts, _FILLER, _FILLER * gap))
     origins = offsets + len(_FILLER)
     found = [np.empty((4, 0), np.int64)]
-    for start in range(0, len(chars), _POSITIONS_AT_ONCE):
+    for start in range(0, len(chars) if len(index.starts) else 0, _POSITIONS_AT_ONCE):
         for passages, diagonals in _full_bands(index, chars, start, _POSITIONS_AT_ONCE):
             for first in range(0, len(passages), _BANDS_AT_ONCE):
                 part = slice(first, first + _BANDS_AT_ONCE)
@@ -208,7 +288,24 @@ def _search(index: _Index, texts: pa.Array) -> pa.Array:
         edits=edits[best].astype(np.int32),
         length=index.lengths[passages].astype(np.int32),
     )
-    return batches.lists_by_row(matches, rows, len(texts))
+    if len(index.whole_items):
+        exact_rows, exact = _whole_matches(index.whole_items, chars, origins)
+        rows = np.append(rows, exact_rows)
+        matches = pa.concat_arrays([matches, pa.array(exact, matches.type)]).take(rows.argsort())
+    return batches.lists_by_row(matches, np.sort(rows), len(texts))
+
+
+def _whole_matches(
+    items: ahocorasick.Automaton, chars: np.ndarray, origins: np.ndarray
+) -> tuple[list[int], list[tuple]]:
+    """The text and the match of each item's first occurrence in it."""
+    firsts, origins = {}, origins.tolist()
+    for last, entries in items.iter(_spelled(chars)):
+        row = bisect_right(origins, last) - 1
+        for item_id, length in entries:
+            end = last + 1 - origins[row]
+            firsts.setdefault((row, item_id, length), (item_id, end - length, end, 0, length))
+    return [row for row, *_ in firsts], list(firsts.values())
 
 
 def _full_bands(
@@ -221,7 +318,7 @@ def _full_bands(
     positions = np.flatnonzero(index.is_used[slots])
     firsts = index.slot_offsets[slots[positions]]
     counts = index.slot_offsets[slots[positions] + 1] - firsts
-    bounds = index.lengths + 1 - Q * (index.budgets + 1)
+    bounds = index.bounds
     if not len(positions):
         return
     if counts.sum() <= _HITS_AT_ONCE or size <= reach:
@@ -294,6 +391,10 @@ def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(chars, ord(" ")), offsets
 
 
+def _spelled(chars: np.ndarray) -> str:
+    return chars.tobytes().decode("utf-32-le")
+
+
 def _slots(chars: np.ndarray, n_slots: int) -> np.ndarray:
     """The table slot of the q-gram at each position. Collisions only add bands to align."""
     if len(chars) < Q:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from sqlinlay.llm import decontamination, queries
-from sqlinlay.llm.decontamination import drop_contaminated, find_leaks
+from sqlinlay.llm.decontamination import MatchRule, drop_contaminated, find_leaks, skipped_items
 from tests.llm.support import by_id, documents, odd_rows, prose
 from tests.support import assert_rows
 
@@ -61,7 +61,9 @@ def test_the_filter_loses_no_match_within_the_budget(
             wanted += [(doc_id, item_id, min(rates))] if rates else []
     assert 40 < len(wanted) < len(rows)
     table = benchmark(spark, list(enumerate(items)))
-    leaks = find_leaks(documents(spark, rows), table, block_chars=block_chars)
+    # Unmasked, the last item gives the filter the greatest number of equal q-grams to count.
+    rule = MatchRule(mask_runs=False)
+    leaks = find_leaks(documents(spark, rows), table, rule, block_chars=block_chars)
     assert_rows(leaks.select("doc_id", "item_id", "error_rate"), wanted)
 
 
@@ -87,6 +89,42 @@ def test_an_item_with_all_its_edits_in_the_middle_is_found(spark):
     assert_rows(leaks.select("doc_id", "item_id", "error_rate"), [(1, 7, 0.1)])
 
 
+def test_short_items_are_matched_exactly_and_the_shortest_are_reported(spark):
+    items = ["Who wrote Middlemarch?", "日本の首都は？", "yes", None, "who wrote middlemarch?"]
+    texts = ["Q: WHO wrote Middlemarch? A: yes", "Who wrote Middlemarsh?", "問題：日本の首都は？"]
+    table = benchmark(spark, list(enumerate(items)))
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), table)
+    wanted = [(0, 0, 3, 25), (0, 4, 3, 25), (2, 1, 3, 10)]
+    assert_rows(leaks.select("doc_id", "item_id", "start", "end"), wanted)
+    assert_rows(skipped_items(table), [(2, "yes"), (3, "")])
+
+
+def test_a_run_of_one_character_is_no_leak_by_itself_and_makes_no_work(spark):
+    before, after = "Fill in the table of the five longest rivers.", "Name each country it crosses."
+    item = f"{before} {'-' * 200} {after}"
+    texts = [item, f"{before.replace('five', 'four')} {'-' * 80}", f"x {'-' * 72}", "-" * 20_000]
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), benchmark(spark, [(1, item)]))
+    assert_rows(leaks.select("doc_id"), [(0,), (1,)])
+    index = decontamination._build_index(benchmark(spark, [(1, item)]).toArrow(), MatchRule())
+    assert not list(decontamination._full_bands(index, np.full(20_000, ord("-")), 0, 20_000))
+
+
+def test_a_benchmark_of_many_blocks_reads_the_documents_once(spark):
+    luck, n_read = random.Random(4), spark.sparkContext.accumulator(0)
+    items = [(n, prose(luck, 30)) for n in range(20)]
+
+    def counting(parts):
+        for part in parts:
+            n_read.add(len(part))
+            yield part
+
+    docs = documents(spark, items)
+    docs = docs.mapInArrow(counting, docs.schema)
+    leaks = find_leaks(docs, benchmark(spark, items), block_chars=250)
+    assert_rows(leaks.select("doc_id", "item_id"), [(n, n) for n in range(20)])
+    assert n_read.value == 20
+
+
 def test_spans_excerpts_and_odd_rows(spark):
     item = (
         "Which river flows through the old town, and in what year was its first stone bridge "
