@@ -2,7 +2,7 @@
 
 A message's calls are put in dependency order and validated where they stand. Calls and results are
 then linked by a hash join on their identifier, which carries no text, and each result moves
-directly behind its call. Texts are gathered into records of a bounded number of turns.
+directly behind its call. A conversation is one record, unless it is too long for one task.
 
 One conversation, turn or identifier may hold most of the rows, so the joins on them are salted.
 """
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import with_fields
-from sqlinlay.distributed.skew import SALTS, join_groups, salted_groups
+from sqlinlay.distributed.skew import SALTS, join_groups, salted_groups, spread_join
+from sqlinlay.distributed.timeline import before, with_running
 from sqlinlay.functions.text import let, record
 from sqlinlay.llm.json_schema import violations
 from sqlinlay.sources.scratch import materialize
@@ -26,14 +27,17 @@ _PLACE = ["conv_id", "turn"]
 
 
 def format_chats(
-    messages: DataFrame, schemas: Mapping[str, Mapping], *, turns_per_record: int = 512
+    messages: DataFrame, schemas: Mapping[str, Mapping], *, turns_per_record: int = 50_000
 ) -> DataFrame:
     """``(conv_id, part, n_messages, n_calls, problems, json)``, one row per record.
 
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` of :data:`CALLS_TYPE`
     and, on results, ``tool_call_id``. ``schemas`` gives each tool the JSON Schema of its arguments.
-    ``part`` is ``turn // turns_per_record``, so most conversations are one record. The JSON has
-    sorted keys, no spacing and no null fields; arguments that are not JSON stay as a string.
+    The JSON has sorted keys, no spacing and no null fields; arguments that are not JSON stay as a
+    string.
+
+    A conversation is one record, ``part`` 0, however its turns are numbered. Only one that really
+    has more than ``turns_per_record`` turns is divided into parts of so many, numbered from 1.
 
     No message is dropped. What is wrong is listed in ``problems``, mostly as ``"<call id>:
     <what>"``. An identifier links its first call to its first result, and any other result stays
@@ -44,7 +48,7 @@ def format_chats(
     null role is a problem and a null text is left out. Other columns are ignored, and an empty
     table gives an empty one.
     """
-    messages = _with_places(messages)
+    given, messages = messages, _with_places(messages)
     placed = messages.filter("is_placed")
     calls = materialize(
         with_fields(placed.select("conv_id", "turn", "calls"), _in_dependency_order(F.col("calls")))
@@ -63,7 +67,8 @@ def format_chats(
     ]
     rows = reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), entries)
 
-    part = F.when(F.col("is_placed"), F.floor(F.col("turn") / turns_per_record))
+    rows = _with_parts(rows, given.select(_PLACE).dropna(), turns_per_record)
+    part = F.when(F.col("is_placed"), F.zeroifnull("part"))
     entry = F.when(F.col("json").isNotNull(), F.struct("turn", "rank", "json", "n_calls"))
     alone = F.when(~F.col("is_placed"), F.col("digest"))
     records = rows.groupBy("conv_id", part.alias("part"), alone).agg(
@@ -99,30 +104,57 @@ def _with_places(messages: DataFrame) -> DataFrame:
     return join_groups(rows, contested, _PLACE, by="digest").withColumn("is_placed", is_placed)
 
 
+def _with_parts(rows: DataFrame, turns: DataFrame, turns_per_record: int) -> DataFrame:
+    """Add the ``part`` of each turn of a conversation that is too long; null for the others."""
+    sized = salted_groups(turns.distinct(), ["conv_id"], by="turn", n=F.count("*"))
+    too_long = materialize(sized.filter(F.col("n") > turns_per_record))
+    if too_long.isEmpty():
+        return rows.withColumn("part", F.lit(None).cast("long"))
+    divided = join_groups(turns.distinct(), too_long, ["conv_id"], by="turn").dropna(subset="n")
+    counted = with_running(divided, ["conv_id"], ["turn"], n_earlier=before(F.sum, F.lit(1)))
+    part = F.floor(F.zeroifnull("n_earlier") / turns_per_record) + 1
+    parts = counted.select(*_PLACE, part.alias("part"))
+    return spread_join(rows, parts, _PLACE, "left", by="digest")
+
+
 def _in_dependency_order(calls: Column) -> Column:
-    """Kahn's algorithm by waves, each in the given order. Calls on or behind a cycle come last."""
+    """Kahn's algorithm by waves, each in the given order. Calls on or behind a cycle come last.
+
+    A waiting call keeps only its open needs, so a wave takes one step for each.
+    """
+
+    def picked(places: Column) -> Column:
+        return F.transform(places, lambda place: F.get(calls, place))
 
     def next_wave(state: Column, _: Column) -> Column:
-        def divided(open_ids: Column) -> Column:
-            def waits(call: Column) -> Column:
-                return F.arrays_overlap(call["depends_on"], open_ids).eqNullSafe(True)
-
-            ready = F.filter(state["waiting"], lambda call: ~waits(call))
-            return record(
-                done=F.concat(state["done"], ready), waiting=F.filter(state["waiting"], waits)
-            )
-
-        is_finished = F.size(state["waiting"]) == 0
-        return F.when(is_finished, state).otherwise(let(state["waiting"]["id"], divided))
-
-    return F.aggregate(
-        calls,
-        record(done=F.slice(calls, 1, 0), waiting=calls),
-        next_wave,
-        lambda state: record(
-            ordered=F.concat(state["done"], state["waiting"]), stuck=state["waiting"]["id"]
-        ),
-    )
+        def advanced(ready: Column, blocked: Column) -> Column:
+            # An identifier is released by the last call that has it.
+            released = F.array_except(picked(ready)["id"], picked(blocked["place"])["id"])
+            waiting = let(released, lambda ids: F.transform(blocked, lambda x: without(x, ids)))
+            return record(done=F.concat(state["done"], ready), waiting=waiting)
+
+        def without(entry: Column, ids: Column) -> Column:
+            fewer = record(place=entry["place"], needs=F.array_except(entry["needs"], ids))
+            return F.when(F.arrays_overlap(entry["needs"], ids), fewer).otherwise(entry)
+
+        ready = F.filter(state["waiting"], lambda x: F.size(x["needs"]) == 0)["place"]
+        blocked = F.filter(state["waiting"], lambda x: F.size(x["needs"]) > 0)
+        step = let(ready, lambda ready: let(blocked, lambda blocked: advanced(ready, blocked)))
+        return F.when(F.size(state["waiting"]) == 0, state).otherwise(step)
+
+    def entries(ids: Column) -> Column:
+        def entry(call: Column, place: Column) -> Column:
+            own = F.filter(call["depends_on"], lambda needed: F.array_contains(ids, needed))
+            return record(place=place, needs=F.coalesce(own, F.array()))
+
+        return F.transform(calls, entry)
+
+    def finish(state: Column) -> Column:
+        stuck = state["waiting"]["place"]
+        return record(ordered=picked(F.concat(state["done"], stuck)), stuck=picked(stuck)["id"])
+
+    start = record(done=F.array().cast("array<int>"), waiting=let(calls["id"], entries))
+    return F.aggregate(calls, start, next_wave, finish)
 
 
 def _serialised(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:

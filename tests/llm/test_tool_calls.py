@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -113,7 +114,7 @@ def test_long_chats_are_divided_and_odd_rows_stand_alone(spark):
     assert_rows(
         records.select("conv_id", "part", "n_messages", F.array_join("problems", ",")),
         [
-            *[(1, 0, 10, ""), (1, 1, 10, ""), (1, 2, 5, ""), (2, 0, 1, "")],
+            *[(1, 1, 10, ""), (1, 2, 10, ""), (1, 3, 5, ""), (2, 0, 1, "")],
             *[(2, None, 1, alone), (None, None, 1, alone)],
             (3, None, 1, f"message without a role,{alone}"),
         ],
@@ -121,6 +122,19 @@ def test_long_chats_are_divided_and_odd_rows_stand_alone(spark):
     assert formatted(spark, []).isEmpty()
 
 
+def test_a_chat_is_one_record_however_its_turns_are_numbered(spark):
+    rows = [(1, turn * 1000, "user", "x", None, None) for turn in range(-5, 600)]
+    assert_rows(formatted(spark, rows).select("conv_id", "part", "n_messages"), [(1, 0, 605)])
+
+
+def test_a_chain_of_a_thousand_calls_is_ordered_in_seconds(spark):
+    chain = [call(f"c{n}", f"c{n - 1}") for n in range(999, 0, -1)] + [call("c0")]
+    records, started = formatted(spark, [calling(0, *chain)]), time.monotonic()
+    [message] = json.loads(records.collect()[0].json)["messages"]
+    assert time.monotonic() - started < 15
+    assert [made["id"] for made in message["tool_calls"]] == [f"c{n}" for n in range(1000)]
+
+
 def test_a_turn_or_identifier_that_most_rows_share_is_joined_by_salt(spark):
     n = 300
     rows = [calling(2 * k, call("same"), call(f"own {k}", "same", "own 0")) for k in range(1, n)]
