@@ -81,13 +81,43 @@ NOTICES = (
     ),
     Template("cc0-1.0", "CC0 1.0"),
     Template("cc-by", "Creative Commons Attribution"),
-    Template("cc-by-nc", "CC BY-NC"),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template("cc-by-nd", "CC BY-ND"),
-    Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    Template("agpl", "GNU Affero General Public License"),
+    Template("lgpl", "GNU Lesser General Public License"),
     Template("all-rights-reserved", "All rights reserved"),
 )
 
-TEMPLATES = FAMILY_NAMES + NOTICES
+# The conditions that Creative Commons adds to attribution: their codes and their names.
+_CC_TERMS = {
+    "nc": "NonCommercial",
+    "nd": "NoDerivatives",
+    "sa": "ShareAlike",
+    "nc-nd": "NonCommercial-NoDerivatives",
+    "nc-sa": "NonCommercial-ShareAlike",
+}
+CC_TERMS = tuple(
+    Template(f"cc-by-{code}", text)
+    for code, name in _CC_TERMS.items()
+    for text in (f"CC BY-{code}", f"Creative Commons Attribution-{name}")
+)
+
+# The GNU licences by their short and long names, with their current versions.
+_GNU_LICENSES = (
+    ("GPL", "GNU General Public License", ("2.0", "3.0")),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+    ("AGPL", "GNU Affero General Public License", ("3.0",)),
+)
+GNU_VERSIONS = tuple(
+    Template(f"{short.lower()}-{version}", f"{name}v{version.removesuffix('.0')}")
+    for short, long, versions in _GNU_LICENSES
+    for version in versions
+    for name in (short, f"{short} ", f"{long} ")
+)
+
+# Common SPDX identifiers. One that goes on with "-only" or "-or-later" matches as well.
+_SPDX_IDS = (
+    "0BSD AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 EPL-2.0 GPL-2.0 GPL-3.0 "
+    "ISC LGPL-2.1 LGPL-3.0 MIT MPL-2.0 Unlicense Zlib"
+).split()
+SPDX_TAGS = tuple(Template(name.lower(), f"SPDX-License-Identifier: {name}") for name in _SPDX_IDS)
+
+TEMPLATES = FAMILY_NAMES + NOTICES + CC_TERMS + GNU_VERSIONS + SPDX_TAGS

@@ -2,11 +2,11 @@
 
 A first pass counts in how many documents each licence word occurs. A template is then posted under
 its words of highest inverse document frequency, with their positions. Only those words of a text
-are looked up. Where enough postings of one template agree on where it would start, its key phrases
-are verified word by word and the rest of its wording is scored.
+are looked up, so a template costs nothing where its rarest word is absent. Where enough postings of
+one template agree on where it would start, its key phrases are verified word by word and the rest
+of its wording is scored.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -41,7 +41,8 @@ def scan_licenses(
     by rarity. Entries are ordered by position.
 
     Each row gives one row, repeated ones too. A null or empty text has no words and no licences.
-    Other columns pass through, but for those two names, which are replaced.
+    Other columns pass through, but for those two names, which are replaced. A very long text costs
+    some tens of bytes per word in the task that reads it.
     """
     index = _build_index(docs, templates)
     name = unused_name(docs, "_scan")
@@ -59,10 +60,21 @@ class _Entry(NamedTuple):
     key_phrases: list[np.ndarray]
 
 
+class _Postings(NamedTuple):
+    """The templates that each word leads to, and by template the rare words and their places."""
+
+    offsets: np.ndarray
+    templates: np.ndarray
+    words: np.ndarray  # negative where a template has fewer
+    places: np.ndarray
+
+
 class _Index(NamedTuple):
     vocabulary: pa.Array
     labels: pa.Array
     entries: list[_Entry]
+    postings: _Postings
+    longest: int
 
 
 class _Occurrences:
@@ -72,11 +84,7 @@ class _Occurrences:
         self.span = span
         self.keys = np.sort(words.astype(np.int64) * span + positions)
 
-    def of(self, word: int) -> np.ndarray:
-        first, last = np.searchsorted(self.keys, [word * self.span, (word + 1) * self.span])
-        return self.keys[first:last] - word * self.span
-
-    def near(self, word: int, positions: np.ndarray, slack: int) -> np.ndarray:
+    def near(self, word: np.ndarray, positions: np.ndarray, slack: int) -> np.ndarray:
         wanted = word * self.span + positions
         beyond = np.searchsorted(self.keys, wanted + slack, side="right")
         return beyond > np.searchsorted(self.keys, wanted - slack)
@@ -95,7 +103,17 @@ def _build_index(docs: DataFrame, templates: Sequence[Template]) -> _Index:
         rare = np.append(lead, by_rarity[by_rarity != lead])[:RARE_WORDS]
         entries.append(_Entry(words, idf[words], rare, phrases))
     labels = pa.array([template.label for template in templates], pa.string())
-    return _Index(vocabulary, labels, entries)
+    postings = _postings(entries, len(vocabulary))
+    return _Index(vocabulary, labels, entries, postings, max(map(len, wordings), default=0))
+
+
+def _postings(entries: list[_Entry], n_words: int) -> _Postings:
+    words, places = np.full((2, len(entries), RARE_WORDS), -2)
+    for number, entry in enumerate(entries):
+        words[number, : len(entry.rare)] = entry.words[entry.rare]
+        places[number, : len(entry.rare)] = entry.rare
+    offsets = batches.offsets_of(np.bincount(words[:, 0], minlength=n_words))
+    return _Postings(offsets, np.argsort(words[:, 0], kind="stable"), words, places)
 
 
 def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
@@ -122,15 +140,15 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.n
 def _scan(index: _Index, texts: pa.Array, min_score: float) -> pa.Array:
     words, places, known = _known_words(texts, index.vocabulary)
     # Texts are set so far apart that no template reaches from one into the next.
-    gap = max((len(entry.words) for entry in index.entries), default=0) + 2 * SLACK
+    gap = index.longest + 2 * SLACK
     origins = batches.offsets_of(words.counts()) + gap * np.arange(1, len(texts) + 2)
     seen = _Occurrences(known, places + gap * (words.rows[places] + 1), int(origins[-1]))
     found = [(np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0))]
-    for number, entry in enumerate(index.entries):
-        starts = seen.of(entry.words[entry.rare[0]]) - entry.rare[0]
-        if len(starts):
-            positions, scores = _verified(entry, seen, starts, min_score)
-            found.append((np.full(len(scores), number, np.int32), positions, scores))
+    candidates, starts = _agreeing(index.postings, seen)
+    for number in batches.distinct(candidates):
+        own = starts[candidates == number]
+        positions, scores = _verified(index.entries[number], seen, own, min_score)
+        found.append((np.full(len(scores), number, np.int32), positions, scores))
     numbers, positions, scores = (np.concatenate(column) for column in zip(*found))
     order = np.argsort(positions, kind="stable")
     rows = np.searchsorted(origins, positions[order], side="right") - 1
@@ -144,6 +162,17 @@ def _scan(index: _Index, texts: pa.Array, min_score: float) -> pa.Array:
     return batches.struct_of(n_words=words.counts(), licenses=licenses)
 
 
+def _agreeing(postings: _Postings, seen: _Occurrences) -> tuple[np.ndarray, np.ndarray]:
+    """Templates and their starts, wherever half of their rare words stand as they should."""
+    words, positions = np.divmod(seen.keys, seen.span)
+    counts = postings.offsets[words + 1] - postings.offsets[words]
+    numbers = postings.templates[batches.ranges(postings.offsets[words], counts)]
+    starts = np.repeat(positions, counts) - postings.places[numbers, 0]
+    rare, expected = postings.words[numbers], starts[:, None] + postings.places[numbers]
+    agrees = 2 * seen.near(rare, expected, SLACK).sum(axis=1) >= (rare >= 0).sum(axis=1)
+    return numbers[agrees], starts[agrees]
+
+
 def _verified(
     entry: _Entry, seen: _Occurrences, starts: np.ndarray, min_score: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -155,8 +184,6 @@ def _verified(
     def has_phrase(phrase: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return np.all([has(place, starts, 0) for place in phrase], axis=0)
 
-    n_agreeing = sum(has(place, starts) for place in entry.rare)
-    starts = starts[n_agreeing >= math.ceil(len(entry.rare) / 2)]
     first, *others = entry.key_phrases
     starts = starts[has_phrase(first, starts)]
     for phrase in others if len(starts) else []:

@@ -3,10 +3,11 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from sqlinlay.llm import queries
-from sqlinlay.llm.license_templates import FAMILY_NAMES, NOTICES, Template
+from sqlinlay.llm import licenses, queries
+from sqlinlay.llm.license_templates import FAMILY_NAMES, NOTICES, TEMPLATES, Template
 from sqlinlay.llm.licenses import scan_licenses
 from tests.llm.support import by_id, documents, odd_rows
 from tests.support import assert_rows
@@ -56,6 +57,45 @@ def test_notices_match_after_small_edits_but_not_without_a_key_phrase(spark):
     assert {match.label for match in scanned[0].licenses} == {"gpl", "gpl-2.0"}
 
 
+def test_tags_versions_and_combined_terms_get_their_labels(spark):
+    labels = {
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "SPDX-License-Identifier: GPL-3.0-only": "gpl-3.0",
+        "the GNU Affero General Public License v3": "agpl agpl-3.0",
+        "under LGPLv2.1": "lgpl-2.1",
+        "CC BY-NC-ND 4.0": "cc-by cc-by-nc cc-by-nc-nd",
+    }
+    for row in scan_licenses(documents(spark, list(enumerate(labels)))).collect():
+        assert sorted(match.label for match in row.licenses) == labels[row.text].split()
+
+
+def test_every_plain_template_is_found_wherever_its_words_stand(spark):
+    def words_of(text):
+        return re.findall("[a-z0-9]+", text.lower())
+
+    luck, plain = random.Random(2), [x for x in TEMPLATES if not x.key_phrases]
+    phrases = [words_of(template.text) for template in plain]
+    pieces = [" ".join(words[start:]) for words in phrases for start in (0, 1, -1)]
+    rows = [(n, " ".join(luck.choices(pieces, k=12))) for n in range(200)]
+    for row in scan_licenses(documents(spark, rows), plain).collect():
+        words = words_of(row.text)
+        assert [(match.word, match.template) for match in row.licenses] == [
+            (start, number)
+            for start in range(len(words))
+            for number, phrase in enumerate(phrases)
+            if words[start : start + len(phrase)] == phrase
+        ]
+
+
+def test_templates_whose_rarest_word_is_absent_are_never_visited(spark, monkeypatch):
+    texts = ["the license of the town", "the town"]
+    many = [Template(f"own-{n}", f"the license number{n}") for n in range(1000)]
+    index = licenses._build_index(documents(spark, list(enumerate(texts))), many)
+    monkeypatch.delattr(licenses, "_verified")
+    assert licenses._scan(index, pa.array(texts), 0.7).field("licenses").to_pylist() == [[], []]
+
+
 def test_an_empty_table_and_a_faulty_template(spark):
     empty = documents(spark, [])
     assert scan_licenses(empty).columns == [*empty.columns, "n_words", "licenses"]
