@@ -72,13 +72,16 @@ class Mix(NamedTuple):
         )
 
     def take(self, docs: DataFrame, budget: float) -> DataFrame:
-        """The mixed corpus: each row once per copy, numbered from 0 in the column ``epoch``."""
+        """The mixed corpus: each row once per copy, numbered from 0 in a last column, ``epoch``.
+
+        If ``docs`` has a column of that name, it stays and the new name gains underscores.
+        """
         quotas = self.quotas.filter(F.col("budget") == budget)
         name, luck = unused_name(docs, "quota"), _draw(self.seed)
         joined = _quota_join(quotas)(docs, quotas, luck, name)
         copies = _copies(F.col(name), luck)
         epochs = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
-        return joined.withColumn("epoch", F.explode(epochs)).drop(name)
+        return joined.withColumn(unused_name(docs, "epoch"), F.explode(epochs)).drop(name)
 
 
 def plan_mix(

@@ -7,7 +7,7 @@ SCHEMA = "doc_id long, text string, source string"
 # Names that the operators use themselves, which an input may have as well.
 CLASHING = (
     "doc_key _doc_key _doc_id cuts _cuts draw quota size target label ballot node weight region "
-    "sketch digest line hash matches item_id start score _scan salt budget kept"
+    "sketch digest line hash matches item_id start score _scan salt budget kept epoch"
 ).split()
 
 _SYLLABLES = "ba co di fe gu ha ji ko lu me ni po qua re si tu vo wa xe yo".split()

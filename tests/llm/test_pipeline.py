@@ -38,8 +38,10 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     assert tuple(docs.filter("doc_id = 202").select("text", "n_chars").first()) == ("own line", 8)
     assert docs.filter("doc_id = 9004").count() == 2
 
-    mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
-    assert mixed.columns == [*docs.columns, "epoch"]
+    assert corpus_pipeline.mix_sources(spark, docs.drop("epoch"), "").columns[-1] == "epoch"
+    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    assert mixed.columns == [*docs.columns, "epoch_"]
+    assert mixed.drop("epoch_").subtract(docs).isEmpty()
     assert mixed.filter("source LIKE 'source %'").count() == 2 * len(clean)
 
 
