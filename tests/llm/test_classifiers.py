@@ -32,6 +32,9 @@ def test_held_out_documents_are_predicted_without_their_labels(spark, samples, t
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % n_folds == fold)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= threshold)
+    for truth in (0, 1):
+        right = [row.predicted == truth for row in rows if row.held_out and row[label] == truth]
+        assert np.mean(right) > 0.9
     # Some junk documents are labelled toxic for words that they no longer hold.
     fair = [
         row for row in rows if row.held_out and (label == "quality" or row.quality or not row.toxic)

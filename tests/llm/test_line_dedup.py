@@ -3,11 +3,12 @@
 import random
 
 import duckdb
+import pytest
 
-from sqlinlay.llm import queries, sql
+from sqlinlay.llm import corpus, queries, sql
 from sqlinlay.llm.line_dedup import remove_repeated_lines
 from tests.llm.support import documents, odd_rows
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, plan_of, settings
 
 
 def in_one_pass(rows, window=3):
@@ -22,7 +23,9 @@ def in_one_pass(rows, window=3):
         yield doc_id, "\n".join(line for n, line in enumerate(lines) if n not in covered)
 
 
-def test_random_documents_with_a_hot_window(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, corpus.BROADCAST_ROWS])
+def test_random_documents_with_a_hot_window(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
     luck = random.Random(1)
     lines = ["", " ", "a", "b", "c", "é", "A", "b\r", *map(str, range(12))]
     footer = ["home", "about", "contact"]
@@ -33,6 +36,7 @@ def test_random_documents_with_a_hot_window(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         cleaned = remove_repeated_lines(documents(spark, rows[::-1]))
         assert_rows(cleaned.select("doc_id", "text"), in_one_pass(rows))
+        assert ("Broadcast" in plan_of(cleaned)) == (broadcast_rows > 0)
 
 
 def test_overlapping_and_touching_windows_merge_into_ranges(spark):
