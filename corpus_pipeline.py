@@ -46,7 +46,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row as often as the mix takes it, numbered in ``epoch``. Null is a source of its own."""
+    """Each row as often as the mix takes it, with null as a source of its own.
+
+    Copies are numbered in a new last column: ``epoch``, or ``epoch_`` if that name is taken.
+    """
     return queries.planned_mix(docs).take(docs, queries.MIX_BUDGET)
 
 
