@@ -8,12 +8,18 @@ it. Each encoder says why that holds for the boundaries it offers.
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
+
+from sqlinlay.llm import batches
 
 Vocabulary = Tokenizer | SentencePieceProcessor
 
@@ -28,6 +34,8 @@ class WordEncoder:
     """
 
     _GUARD_WORDS = 2
+    _WORDS_PER_STRING = 48
+    _TEXTS_AT_ONCE = 16
     _LOCAL_STEPS = frozenset(
         "Sequence NFC NFD NFKC NFKD Lowercase Replace BertNormalizer ByteLevel Split Whitespace "
         "WhitespaceSplit Metaspace Digits Punctuation BertPreTokenizer".split()
@@ -37,8 +45,8 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        specials = tokenizer.get_added_tokens_decoder().values()
-        self._guard_chars = max((len(token.content) for token in specials), default=0)
+        self._specials = tokenizer.get_added_tokens_decoder().values()
+        self._guard_chars = max((len(token.content) for token in self._specials), default=0)
 
     def can_splice(self) -> bool:
         """Whether the tokenizer has only steps for which the argument above holds."""
@@ -47,10 +55,20 @@ class WordEncoder:
         is_known = self._LOCAL_STEPS.issuperset(re.findall(r'"type": "(\w+)"', steps))
         return bool(setup["pre_tokenizer"]) and is_known and not self._LOOKS_FAR.search(steps)
 
+    def count_many(self, texts: pa.Array) -> np.ndarray:
+        """:meth:`count`, which encodes each distinct word only once where that is the same."""
+        if not self._splits_before_blanks():
+            return np.array(self.count(texts.to_pylist()), np.int64)
+        data, ends = batches.text_bytes(texts)
+        codes = np.frombuffer(data, np.uint8)
+        is_cut = (codes[:-1] > ord(" ")) & (codes[:-1] <= ord("~")) & (codes[1:] == ord(" "))
+        cuts = batches.distinct(np.append(np.flatnonzero(is_cut) + 1, ends))
+        words = batches.cut_bytes(data, cuts).dictionary_encode()
+        n_before = batches.offsets_of(self._count_words(words.dictionary)[words.indices.to_numpy()])
+        return np.diff(n_before[np.searchsorted(cuts, ends)])
+
     def count(self, texts: list[str]) -> list[int]:
-        # A task owns one core, while the library would start a thread on each of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+        return list(map(len, self._encode(texts)))
 
     def stable_boundaries(self, excerpt: str) -> tuple[np.ndarray, np.ndarray]:
         """Their places in code points, and the number of tokens before each."""
@@ -63,6 +81,43 @@ class WordEncoder:
         firsts = firsts[clearance >= self._guard_chars][self._GUARD_WORDS : -self._GUARD_WORDS]
         return starts[firsts], firsts
 
+    def _splits_before_blanks(self) -> bool:
+        """The byte-level pattern has no word in which a blank follows a visible character."""
+        split = self._tokenizer.pre_tokenizer
+        is_plain = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+        takes_blanks = any(token.rstrip or " " in token.content for token in self._specials)
+        return is_plain and self._tokenizer.normalizer is None and not takes_blanks
+
+    def _count_words(self, words: pa.Array) -> np.ndarray:
+        """Words from between two such cuts are strung together, and told apart by their bytes."""
+        is_inner = pc.match_substring_regex(words, "(?s)^ .*[!-~]$").to_numpy(zero_copy_only=False)
+        data, ends = batches.text_bytes(words.filter(is_inner))
+        strings = batches.cut_bytes(data, np.append(ends[: -1 : self._WORDS_PER_STRING], ends[-1]))
+        ids = chain.from_iterable(each.ids for each in self._encode(strings.to_pylist()))
+        token_ends = batches.offsets_of(self._token_bytes[np.fromiter(ids, np.int64)])
+        if token_ends[-1] != len(data):
+            return np.array(self.count(words.to_pylist()), np.int64)
+        counts = np.empty(len(words), np.int64)
+        counts[is_inner] = np.diff(np.searchsorted(token_ends, ends))
+        counts[~is_inner] = self.count(words.filter(~is_inner).to_pylist())
+        return counts
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level token is spelled with one character per byte, a special one as it is."""
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token in self._specials:
+            sizes[vocabulary[token.content]] = len(token.content.encode())
+        return sizes
+
+    def _encode(self, texts: list[str]) -> Iterator[Encoding]:
+        # A task owns one core, while the library would start a thread on each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        for some in batched(texts, self._TEXTS_AT_ONCE):
+            yield from self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+
 
 class PieceEncoder:
     """For SentencePiece models, which cut a whole text into pieces of their vocabulary.
@@ -80,6 +135,9 @@ class PieceEncoder:
     def can_splice(self) -> bool:
         return True
 
+    def count_many(self, texts: pa.Array) -> np.ndarray:
+        return np.array(self.count(texts.to_pylist()), np.int64)
+
     def count(self, texts: list[str]) -> list[int]:
         return list(map(len, self._processor.encode(texts, num_threads=1)))
 

@@ -32,7 +32,6 @@ WIDENING = 16
 
 _CHUNK = "key long, start long, stop long, is_last boolean, excerpt string"
 _SHARE = "key long, start long, stop long, n_tokens long"
-_BYTES_AT_ONCE = 1 << 17
 _CHUNKS_PER_BATCH = 32
 
 
@@ -59,7 +58,7 @@ def count_tokens(
         raise ValueError("chunks and overlaps need at least one character")
     loaded = load_vocabulary(str(tokenizer))
     vocabulary = docs.sparkSession.sparkContext.broadcast(loaded)
-    in_one_piece = batches.map_texts(partial(_count_whole, vocabulary), "long")
+    in_one_piece = batches.map_texts(_WholeTexts(vocabulary).count, "long")
     if not encoder_for(loaded).can_splice():
         return docs.withColumn(count_column, in_one_piece)
 
@@ -112,9 +111,15 @@ def chunk_share(encoder: Encoder, excerpt: str, seam: int, is_last: bool) -> int
     return int(counts[own[0]] - next_counts[following[0]]) if len(common) else None
 
 
-def _count_whole(vocabulary: Broadcast, texts: pa.Array) -> pa.Array:
-    encoder, parts = encoder_for(vocabulary.value), batches.chunks(texts, _BYTES_AT_ONCE)
-    return pa.array([n for part in parts for n in encoder.count(part.to_pylist())], pa.int64())
+class _WholeTexts:
+    """Counts the texts of a task with one encoder, which it makes when it first needs it."""
+
+    def __init__(self, vocabulary: Broadcast):
+        self._vocabulary, self._encoder = vocabulary, None
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        self._encoder = self._encoder or encoder_for(self._vocabulary.value)
+        return pa.array(self._encoder.count_many(texts))
 
 
 def _cut(overlap: int, is_retry: bool, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,13 +63,15 @@ def test_a_splice_at_any_character_is_exact_or_refused(name):
 
 
 @pytest.mark.parametrize("name", FILES)
-def test_small_chunks_give_the_counts_of_whole_texts(spark, name):
+def test_chunks_of_any_size_give_the_counts_of_whole_texts(spark, name):
     luck, path = random.Random(2), tokenizer_path(name)
     texts = [awkward_text(luck, n) for n in range(0, 400, 10)]
     texts += ["a" * 3000, " " * 3000, f"{prose(luck, 50)} {'9' * 2000} {prose(luck, 900)}"]
     docs = documents(spark, list(enumerate(texts)))
-    counted = token_counts.count_tokens(docs, path, chunk_chars=101, overlap_chars=40)
-    assert_rows(counted.select("doc_id", "n_tokens"), enumerate(map(whole_counter(path), texts)))
+    wanted = list(enumerate(map(whole_counter(path), texts)))
+    for chunk_chars in 101, token_counts.CHUNK_CHARS:
+        counted = token_counts.count_tokens(docs, path, chunk_chars=chunk_chars, overlap_chars=40)
+        assert_rows(counted.select("doc_id", "n_tokens"), wanted)
 
 
 def test_only_the_overlap_that_fails_is_widened(spark):
