@@ -34,7 +34,7 @@ def train_tagger(
     docs: DataFrame,
     annotated: Sequence[Example] = (),
     *,
-    n_planted: int = 3_000,
+    n_planted: int = 6_000,
     max_docs: int = 500,
     max_chars: int = 4_000_000,
 ) -> Tagger:
@@ -58,7 +58,7 @@ def personal_data(tagger: Tagger, text: Column | str = "text") -> Column:
     kinds follow by name and lie outside of them. Within a kind, spans are ordered by start.
 
     A null or empty text has none. The result depends on the text alone, so repeated rows agree and
-    no other column matters.
+    no other column matters. A text is one graph, which takes about 35 times its bytes.
     """
     return batches.map_texts(
         lambda texts: pa.array(_spans(tagger, texts), pa.list_(_SPAN)), _SPANS_TYPE, text

@@ -10,6 +10,8 @@ import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from sqlinlay.llm.skip_chain import STEM_CHARS
+
 # English phrases around each kind of entity, and around things that only look like one.
 INTRODUCTIONS = {
     "name": (
@@ -33,6 +35,15 @@ LOOK_ALIKES = {
     "secret": ("{}", "commit {}", "checksum: {}", 'colour = "{}"', "mode={}", "note: {}"),
 }
 
+# The introductions after which even a word in lower case is a name.
+SURE_INTRODUCTIONS = ("my name is {}", "Name: {}", "Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}")
+
+# English names that are everyday words as well.
+EVERYDAY_NAMES = (
+    "baker bell bill black brown cook day frank grace grant green hall hill hope king long mark "
+    "may page price rose stone west white will wood young"
+).split()
+
 _EXCERPT_CHARS = 300
 _INTRODUCTION = re.compile(
     "|".join(
@@ -69,7 +80,11 @@ def _excerpt(luck: random.Random, backgrounds: Sequence[str]) -> list[str]:
 
 
 def _example(luck: random.Random, words: list[str]) -> Example:
-    mentions = []
+    # An ordinary word that also opens a sentence has variables as a name does.
+    word = luck.choice(EVERYDAY_NAMES) if luck.random() < 0.2 else _word(luck)
+    mentions = [(luck.choice(("{}", "{}", "{}", "is {}")), word, None)]
+    if word not in EVERYDAY_NAMES:
+        mentions.append(("so. {}", word.title(), None))
     for _ in range(luck.randint(1, 3)):
         kind = luck.choice(("name", "name", "identifier", "secret"))
         value, *short_forms = _FORMS[kind](luck)
@@ -79,6 +94,10 @@ def _example(luck: random.Random, words: list[str]) -> Example:
             # A number that the patterns find needs no introduction.
             local = f"{_digits(luck, 3)}-{_digits(luck, 4)}"
             value, short_forms, phrases = f"+1 ({_digits(luck, 3)}) {local}", [local], ("{}",)
+        if kind == "name" and luck.random() < 0.15:
+            value, short_forms = f"{_word(luck)} {_word(luck)}", []
+            unsure = [x for x in INTRODUCTIONS[kind] if x not in SURE_INTRODUCTIONS]
+            phrases = SURE_INTRODUCTIONS if label else unsure
         mentions.append((luck.choice(phrases), value, label))
         for _ in range(luck.choice((0, 0, 1, 1, 2, 5))):
             phrase = luck.choice(("{}", "{}", "{}", "{}'s", "so. {}", "so, {}", "\n{}"))
@@ -98,9 +117,16 @@ def _example(luck: random.Random, words: list[str]) -> Example:
 
 def _name(luck: random.Random) -> list[str]:
     """A name, followed by the forms in which it is mentioned again."""
-    words = [_word(luck).title() for _ in range(luck.choice((1, 1, 2, 2, 3)))]
+    words = [_name_word(luck).title() for _ in range(luck.choice((1, 1, 2, 2, 3)))]
     whole, last = " ".join(words), words[-1]
-    return [whole, whole, words[0], last, last.upper(), last.lower()]
+    plain = last if last.lower() in EVERYDAY_NAMES else last.lower()
+    misspelled = last[:-1] + luck.choice("aceh") + last[-1] if len(last) > STEM_CHARS else last
+    return [whole, whole, words[0], last, last.upper(), plain, misspelled]
+
+
+def _name_word(luck: random.Random) -> str:
+    word = _word(luck)
+    return luck.choices([word, word[:2], luck.choice(EVERYDAY_NAMES)], weights=(8, 1, 1))[0]
 
 
 def _identifier(luck: random.Random) -> list[str]:
@@ -109,9 +135,9 @@ def _identifier(luck: random.Random) -> list[str]:
 
 
 def _secret(luck: random.Random) -> list[str]:
-    alphabet = luck.choice(("0123456789abcdef", string.ascii_letters + string.digits))
-    generated = "".join(luck.choices(alphabet, k=luck.choice((12, 20, 32, 40))))
-    return [luck.choice((generated, generated, _word(luck) + _digits(luck, 2), _word(luck)))]
+    alphabets = "0123456789abcdef", string.ascii_lowercase, string.ascii_letters + string.digits
+    generated = "".join(luck.choices(luck.choice(alphabets), k=luck.choice((12, 20, 32, 40))))
+    return luck.choices((generated, _word(luck) + _digits(luck, 2), _word(luck)), (2, 1, 2))
 
 
 def _word(luck: random.Random) -> str:

@@ -2,10 +2,12 @@
 
 Neighbouring tokens are joined by chain edges. Every later mention of a token is joined to the first
 by a skip edge, however far away that is and whatever its case, so evidence at one mention reaches
-all of them with one edge each. The loops that this makes are handled by belief propagation.
+all of them with one edge each. Capitalised words that are spelled nearly alike are joined too. The
+loops that this makes are handled by belief propagation.
 
-A word in lower case has a variable if it follows ``:`` or ``=``, or if its text also has it there
-or in another case. Any other is never an entity, and acts through the features of its neighbours.
+Most words are in lower case, and are screened first. One has a variable if it follows ``:``, ``=``
+or a phrase that often introduced an entity in training, or if its text has another mention with a
+variable. Any other is never an entity, and acts through the features of its neighbours.
 """
 
 from collections.abc import Sequence
@@ -22,14 +24,22 @@ LABELS = ("outside", "identifier", "name", "secret")
 # A fixed number of sweeps keeps a text's result independent of the texts beside it.
 SWEEPS = 6
 FEATURE_BITS = 19
-MIN_SKIP_CHARS = 3
+MIN_SKIP_CHARS = 2
 PLAIN_MENTIONS_VOTE = 0.1
 
 # A feature of fewer training texts is not learned, or the field would memorise their rare words.
 MIN_TEXTS = 4
 
+# One or two words are a cue if an entity followed in this share of their uses in training. A cue
+# gives variables to so many words after it.
+CUE_SHARE = 0.25
+CUE_REACH = 3
+
+# Words of more letters than this are spelled nearly alike if so many first ones and the last agree.
+STEM_CHARS = 4
+
 _LOWER, _TITLE, _UPPER, _DIGITS, _ALPHANUMERIC, _OTHER = range(6)
-_SPACED, _JOINED, _APART, _SAME, _SIMILAR = range(5)
+_SPACED, _JOINED, _APART, _SAME, _SIMILAR, _NEAR = range(6)
 
 # Filler words at each end stand in for the neighbours that a text does not have.
 _BEFORE, _AFTER = "qzx qzx qzx\n", "\nqzx "
@@ -38,13 +48,21 @@ _BEFORE, _AFTER = "qzx qzx qzx\n", "\nqzx "
 Spans = Sequence[Sequence[tuple[str, int, int]]]
 
 
+class Lexicon(NamedTuple):
+    """Hashes of the phrases that introduce entities, and of the words common in lower case."""
+
+    cues: np.ndarray
+    common_words: np.ndarray
+
+
 class Tagger(NamedTuple):
+    lexicon: Lexicon
     token_weights: np.ndarray  # by feature and label
     edge_weights: np.ndarray  # by kind of edge, for ends whose labels differ
 
     def tag(self, texts: pa.Array, known: Spans) -> list[list[tuple[str, int, int]]]:
         """The entities of each text outside its ``known`` spans, which count as evidence."""
-        graph = _graph(texts, known)
+        graph = _graph(texts, known, self.lexicon)
         beliefs, _ = _propagate(_potentials(self, graph), graph.edges)
         labels = beliefs.argmax(axis=0) * ~graph.is_known
         first, second = graph.edges[:, graph.edge_kinds < _APART]
@@ -72,14 +90,15 @@ def fit_tagger(
     """Raise the likelihood of the ``entities`` with AdaGrad, taking beliefs for marginals."""
     n_labels = len(LABELS)
     tagger = Tagger(
+        _fit_lexicon(pa.array(texts, pa.string()), entities),
         np.zeros((1 << FEATURE_BITS, n_labels), np.float32),
-        np.zeros(_SIMILAR + 1, np.float32),
+        np.zeros(_NEAR + 1, np.float32),
     )
-    token_squares, edge_squares = (np.ones_like(weights) for weights in tagger)
+    token_squares, edge_squares = (np.ones_like(weights) for weights in tagger[1:])
     prepared, n_texts = [], np.zeros(1 << FEATURE_BITS, np.int64)
     for first in range(0, len(texts), batch_size):
         part = slice(first, first + batch_size)
-        graph = _graph(pa.array(texts[part], pa.string()), known[part])
+        graph = _graph(pa.array(texts[part], pa.string()), known[part], tagger.lexicon)
         labels = _labels_at(graph.origins, graph.starts, graph.ends, entities[part])
         used = np.unique(graph.features.ravel(), return_inverse=True)
         prepared.append((graph, np.eye(n_labels)[:, labels], *used))
@@ -102,6 +121,32 @@ def fit_tagger(
     return tagger
 
 
+def _fit_lexicon(texts: pa.Array, entities: Spans) -> Lexicon:
+    origins, _, ids, _, shapes, keys, positions = _tokenized(texts)
+    tokens, starts = ids[2::2], positions[2:-1:2]
+    in_entity = _labels_at(origins, starts, positions[3::2], entities) > 0
+    phrases = _phrases_before(keys[tokens])
+    cues, n_entities = np.unique(phrases[:, in_entity & ~np.roll(in_entity, 1)], return_counts=True)
+    _, n_uses = np.unique(phrases[np.isin(phrases, cues)], return_counts=True)
+
+    is_plain = ~in_entity & (shapes[tokens] == _LOWER)
+    uses = batches.combine_hashes(keys[tokens], np.searchsorted(origins, starts, side="right"))
+    _, once_per_text = np.unique(uses[is_plain], return_index=True)
+    words, n_texts = np.unique(keys[tokens[is_plain][once_per_text]], return_counts=True)
+    is_cue = n_entities >= np.maximum(MIN_TEXTS, CUE_SHARE * n_uses)
+    return Lexicon(cues[is_cue], words[n_texts >= MIN_TEXTS])
+
+
+def _phrases_before(keys: np.ndarray) -> np.ndarray:
+    """For each token, the hashes of the word before it and of the two words before it."""
+    last = np.roll(keys, 1)
+    return np.stack([last, batches.combine_hashes(np.roll(keys, 2), last)])
+
+
+def _is_among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return (batches.places_in(pa.array(hashes.ravel()), pa.array(known)) >= 0).reshape(hashes.shape)
+
+
 class _Graph(NamedTuple):
     """The tokens that may be entities. Positions run on from text to text."""
 
@@ -169,7 +214,7 @@ def _edge_gradient(
     expected = alike / (alike + potentials.edges * np.maximum(1 - alike, 0))
     observed = (truth[:, graph.edges[0]] * truth[:, graph.edges[1]]).sum(axis=0)
     errors = (expected - observed) * potentials.edge_factors
-    return np.bincount(graph.edge_kinds, errors, _SIMILAR + 1)
+    return np.bincount(graph.edge_kinds, errors, _NEAR + 1)
 
 
 def _normalized(logs: np.ndarray) -> np.ndarray:
@@ -177,14 +222,31 @@ def _normalized(logs: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=0)
 
 
-def _graph(texts: pa.Array, known: Spans) -> _Graph:
+class _Tokens(NamedTuple):
+    """Texts as tokens and gaps in turn, given by the ``ids`` of their distinct ``forms``."""
+
+    origins: np.ndarray
+    forms: pa.Array
+    ids: np.ndarray
+    lengths: np.ndarray  # by form, as are the shapes and the keys
+    shapes: np.ndarray
+    keys: np.ndarray
+    positions: np.ndarray
+
+
+def _tokenized(texts: pa.Array) -> _Tokens:
     padded = batches.wrapped(texts, _BEFORE, _AFTER)
     origins = batches.offsets_of(pc.utf8_length(padded).to_numpy())[:-1] + len(_BEFORE)
     pieces = _pieces(padded).dictionary_encode()
     forms, ids = pieces.dictionary, pieces.indices.to_numpy()
-    lengths, shapes = pc.utf8_length(forms).to_numpy(), _shapes(forms)
-    keys, positions = batches.hash_strings(pc.utf8_lower(forms)), batches.offsets_of(lengths[ids])
+    lengths, keys = pc.utf8_length(forms).to_numpy(), batches.hash_strings(pc.utf8_lower(forms))
+    positions = batches.offsets_of(lengths[ids])
+    return _Tokens(origins, forms, ids, lengths, _shapes(forms), keys, positions)
+
 
+def _graph(texts: pa.Array, known: Spans, lexicon: Lexicon) -> _Graph:
+    origins, forms, ids, lengths, shapes, keys, positions = _tokenized(texts)
+    is_common = _is_among(keys, lexicon.common_words) & (shapes == _LOWER)
     gaps = np.flatnonzero(np.bincount(ids[1::2]))
     opens_value, gap_kinds = np.zeros(len(forms), bool), np.full(len(forms), _APART)
     opens_value[gaps] = _matches(forms.take(gaps), r"""[:=] *["']?$""")
@@ -192,11 +254,19 @@ def _graph(texts: pa.Array, known: Spans) -> _Graph:
     gap_kinds[gaps[_matches(forms.take(gaps), r"^(?:[-./'’+]|\) )$")]] = _JOINED
     tokens, places = ids[2::2], positions[2:-1:2]
     is_candidate = (shapes[tokens] != _LOWER) | opens_value[ids[1:-1:2]]
+    follows_cue = _is_among(_phrases_before(keys[tokens]), lexicon.cues).any(axis=0)
+    for _ in range(CUE_REACH):
+        is_candidate |= follows_cue
+        follows_cue = np.roll(follows_cue, 1) & (gap_kinds[ids[1:-1:2]] != _APART)
     # Texts and the filler between them are counted in turn, so that no filler word is a mention.
     limits = np.stack([origins, origins + pc.utf8_length(texts).to_numpy()], axis=1).ravel()
-    mentions = batches.combine_hashes(keys[tokens], np.searchsorted(limits, places, side="right"))
-    is_repeat = batches.places_in(pa.array(mentions), pa.array(mentions[is_candidate])) >= 0
-    at = 2 + 2 * np.flatnonzero(is_candidate | (is_repeat & (lengths[tokens] >= MIN_SKIP_CHARS)))
+    stretches = np.searchsorted(limits, places, side="right")
+    mentions = batches.combine_hashes(keys[tokens], stretches)
+    is_candidate &= stretches % 2 == 1
+    is_repeat = _is_among(mentions, mentions[is_candidate])
+    # A common word in lower case is just that word, even beside a namesake.
+    is_linkable = (lengths >= MIN_SKIP_CHARS) & ~is_common
+    at = 2 + 2 * np.flatnonzero(is_candidate | (is_repeat & is_linkable[tokens]))
     # Inside a run of one token there is nothing to find, and its tight loops would echo messages.
     at = at[(ids[at] != ids[at - 2]) | (ids[at] != ids[at + 2]) | (shapes[ids[at]] == _DIGITS)]
     identifiers = [[("identifier", start, end) for _, start, end in own] for own in known]
@@ -212,8 +282,9 @@ def _graph(texts: pa.Array, known: Spans) -> _Graph:
     size = np.digitize(lengths[ids[at]], (2, 3, 5, 8, 12, 20))
     templates = [
         (is_known,),
-        (key[0],),
+        (key[0], shape[0] == _LOWER),
         (shape[0], size),
+        (shape[0], is_common[ids[at]]),
         (shape[0], key[-1]),
         (shape[0], key[1]),
         (shape[0], shape[-2], shape[2]),
@@ -234,15 +305,23 @@ def _graph(texts: pa.Array, known: Spans) -> _Graph:
     # A known span needs no other evidence, and so teaches nothing about what merely looks like it.
     features[:, is_known] = features[0, is_known]
 
-    chained = np.flatnonzero(np.diff(at) == 2)
+    # A blank between a word in lower case and another kind of token never lies within an entity.
+    links, is_lower = gap_kinds[ids[at[:-1] + 1]], shape[0] == _LOWER
+    chained = np.flatnonzero((np.diff(at) == 2) & ~(np.diff(is_lower) & (links != _JOINED)))
     rows = np.searchsorted(origins, starts, side="right")
-    skips = _skip_edges(rows, key[0], lengths[ids[at]] >= MIN_SKIP_CHARS)
+    skips = _skip_edges(rows, key[0], is_linkable[ids[at]])
     skip_kinds = np.where(np.equal(*ids[at[skips]]), _SAME, _SIMILAR)
-    edges = np.hstack([np.stack([chained, chained + 1]), skips])
-    kinds = np.concatenate([gap_kinds[ids[at[chained] + 1]], skip_kinds])
     firsts = np.arange(len(at))
     firsts[skips[1]] = skips[0]
-    return _Graph(origins, starts, ends, is_known, firsts, features, edges, kinds)
+    is_first_name = (firsts == np.arange(len(at))) & (shape[0] == _TITLE)
+    named = np.flatnonzero(is_first_name & (lengths[ids[at]] > STEM_CHARS))
+    outlines = pc.utf8_replace_slice(forms.take(ids[at[named]]), STEM_CHARS, -1, "")
+    outlines = outlines.dictionary_encode().indices.to_numpy()
+    near = named[_skip_edges(rows[named], outlines, np.ones(len(named), bool))]
+    firsts[near[1]] = near[0]
+    edges = np.hstack([np.stack([chained, chained + 1]), skips, near])
+    kinds = np.hstack([links[chained], skip_kinds, np.full(len(near.T), _NEAR)])
+    return _Graph(origins, starts, ends, is_known, firsts[firsts], features, edges, kinds)
 
 
 def _skip_edges(rows: np.ndarray, keys: np.ndarray, is_linkable: np.ndarray) -> np.ndarray:
