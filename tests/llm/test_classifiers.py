@@ -1,14 +1,20 @@
 """The toxicity and quality scores, by held-out accuracy. The abusive texts here are made up."""
 
+import math
 import random
+import re
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from sqlinlay.llm import quality, queries, toxicity
+from sqlinlay.llm.batches import combine_hashes
 from sqlinlay.llm.label_model import fit_label_model
+from sqlinlay.llm.voters import VOTERS
 from tests.llm.support import documents, odd_rows, prose
 
 QUERIES = {
@@ -67,6 +73,54 @@ def test_training_on_empty_tables(spark, label, wanted):
     assert wanted[0] <= chance <= wanted[1]
 
 
+def scores_of(spark, model, texts):
+    scored = documents(spark, list(enumerate(texts))).select("doc_id", model.score())
+    return [score for _, score in sorted(scored.collect())]
+
+
+def test_toxicity_is_a_linear_function_of_plainly_counted_votes_and_stems(spark):
+    luck, stems = random.Random(3), ("idi", "you ", "été")
+    pieces = "You are an|idiot|IDIOTS,|jerky|shut up|“loser”|sh!t|GO AWAY!!|Été|trash.".split("|")
+    texts = [" ".join(luck.choices(pieces, k=luck.randint(0, 8))) for _ in range(200)]
+    weights = np.random.default_rng(3).normal(size=1 + len(VOTERS) + len(stems))
+
+    def plain_score(text):
+        def hits(own_stems):
+            return sum(f"{x} ".startswith(own_stems) for x in re.findall(r"\w+", text.lower()))
+
+        votes = (re.search(x.pattern, text, re.A) if x.pattern else hits(x.stems) for x in VOTERS)
+        inputs = [1, *map(bool, votes), *(math.log2(1 + hits(stem)) for stem in stems)]
+        return 1 / (1 + math.exp(-weights @ inputs))
+
+    model = toxicity.ToxicityModel(VOTERS, None, stems, weights)
+    assert scores_of(spark, model, texts) == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_quality_is_the_softmax_of_plainly_averaged_vectors(spark):
+    luck, shift = np.random.default_rng(4), 64 - quality.BUCKET_BITS
+    shapes = (1 << quality.BUCKET_BITS, 3), (3, 2), 2
+    model = quality.QualityModel(*(luck.normal(size=shape) for shape in shapes))
+    texts = ["a", "so so\tÉté 😀😀", *(prose(random.Random(n), n) for n in range(1, 40))]
+
+    def hashed(gram):
+        return (hashed(gram[:-1]) + ord(gram[-1])) * 0x9E3779B97F4A7C15 % 2**64 if gram else 0
+
+    def plain_score(text):
+        words = [xxhash.xxh3_64_intdigest(word.encode()) for word in text.split()]
+        pairs = [combine_hashes(np.uint64([a]), b)[0] * (a != b) for a, b in pairwise(words)]
+        grams = [
+            hashed(f"<{word}>"[start : start + length])
+            for word in text.split()
+            for length in quality.NGRAM_LENGTHS
+            for start in range(len(word) + 3 - length)
+        ]
+        mean = model.embeddings[[int(x) >> shift for x in words + pairs + grams]].mean(axis=0)
+        bad, good = np.exp(mean @ model.output + model.bias)
+        return good / (bad + good)
+
+    assert scores_of(spark, model, texts) == pytest.approx(list(map(plain_score, texts)))
+
+
 def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     luck = random.Random(2)
     abuse = [
