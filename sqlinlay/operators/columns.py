@@ -130,8 +130,7 @@ def outermost_tokens(texts: DataFrame) -> DataFrame:
     ``follows_value`` and ``is_alias``. A parenthesis that closes nothing is passed over.
     """
     ground = F.least(F.min("depth").over(_in_order()), F.lit(0))
-    tokens = _tokens(texts).withColumns({"ground": ground, **_roles()})
-    return tokens.filter(F.col("depth") == F.col("ground"))
+    return _with_roles(_tokens(texts).withColumn("ground", ground).filter("depth = ground"))
 
 
 def _tokens(catalog: DataFrame, *, with_distinct_keys: bool = False) -> DataFrame:
@@ -222,7 +221,7 @@ def _items(tokens: DataFrame) -> DataFrame:
     """
     token, previous, following = F.col("token"), F.col("previous"), F.col("next")
     at, top, clause = F.col("at"), F.col("top"), F.col("clause")
-    is_name, follows_value, is_alias = _roles().values()
+    is_name, follows_value, is_alias = map(F.col, ("is_name", "follows_value", "is_alias"))
     is_other_name = (
         (following == "(")
         | following.startswith("'")
@@ -277,7 +276,7 @@ def _items(tokens: DataFrame) -> DataFrame:
         | ((clause == "with") & reads_no_block)
     )
     return (
-        tokens.filter((token != ";") | (following != ""))
+        _with_roles(tokens.filter((token != ";") | (following != "")))
         .groupBy("query", "block", "branch", "item", "clause")
         .agg(
             (clause.isin("from", "join") | resumes_from).alias("is_relation"),
@@ -410,13 +409,14 @@ def _uses(items: DataFrame) -> DataFrame:
     return alternatives.unionByName(unread.distinct(), allowMissingColumns=True)
 
 
-def _roles() -> dict[str, Column]:
+def _with_roles(tokens: DataFrame) -> DataFrame:
     token, previous = F.col("token"), F.col("previous")
     connecting = [*CLAUSE_WORDS, *CONNECTING_WORDS, *_OPERATOR_PHRASES]
     is_name = token.rlike(r'\A(?:[\p{L}_"]|\{\{)') & ~token.isin(connecting + VALUE_WORDS)
     follows_value = previous.rlike(rf"[{WORD_CHARS}'\")}}\]]\z") & ~previous.isin(connecting)
-    is_alias = is_name & ((previous == "as") | follows_value)
-    return {"is_name": is_name, "follows_value": follows_value, "is_alias": is_alias}
+    is_alias = F.col("is_name") & ((previous == "as") | F.col("follows_value"))
+    roles = {"is_name": is_name, "follows_value": follows_value}
+    return tokens.withColumns(roles).withColumn("is_alias", is_alias)
 
 
 def _own_name() -> Column:
