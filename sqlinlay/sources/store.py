@@ -115,6 +115,15 @@ class Version:
         """Whether there is a tree of that name, and it was made from that folder."""
         return self._trees.get(name, {}).get("source") == Folder(self.spark, folder).location
 
+    def needed_versions(self) -> set[str]:
+        """The names of the versions in whose folders any of these outputs lie."""
+        folders = [folder for table in self._tables.values() for folder in table.folders]
+        for name, tree in self._trees.items():
+            folders.append(tree["folder"])
+            if not tree["is_whole"]:
+                folders += self.receipts(name).agg(F.collect_set("folder")).first()[0]
+        return {folder.partition("/")[0] for folder in folders}
+
     def _gathered(self, export: str, receipts: DataFrame) -> str:
         base, note = Folder(self.spark, self._location), f"{export}.whole"
         if not base.has(note):
@@ -294,6 +303,14 @@ class Store:
         """The last committed version, which is empty for a new store."""
         return Version(self.spark, self.location, **self._manifest(self._last_committed()))
 
+    def outdated_versions(self) -> list[str]:
+        """The folders of earlier versions that the latest does not use, and that may be cleared."""
+        last = self._last_committed()
+        needed = Version(self.spark, self.location, **self._manifest(last)).needed_versions()
+        earlier = map(_version_name, range(1, int(last[1:]) if last else 0))
+        outdated = sorted(set(self._folder.names()).intersection(earlier) - needed)
+        return [f"{self.location}/{name}" for name in outdated]
+
     @contextmanager
     def commit(self) -> Iterator[Draft]:
         """A draft that becomes the latest version if the block ends without an error.

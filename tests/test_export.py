@@ -1,12 +1,14 @@
 """Exports write only the difference, and a run for one report touches only that report."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 from pyarrow import fs
 
 from sqlinlay.cli import main
+from sqlinlay.distributed.lookup import report_key
 from sqlinlay.plans import extract, folders
 from sqlinlay.sources import export
 from sqlinlay.sources.storage import Folder
@@ -101,6 +103,21 @@ def test_republishing_a_report_writes_its_changed_files_and_survives_a_stop(
         done.tree("query_files", "D")
 
 
+def test_a_version_is_outdated_once_no_table_or_report_lies_in_it(spark, store):
+    def renew(report, *names):
+        files = spark.createDataFrame([(f"{x}/f", x) for x in names], "path string, text string")
+        with store.commit() as draft:
+            draft.export_reports("tree", files, report_key(spark, report))
+
+    assert store.outdated_versions() == []
+    renew(None, "A", "B")
+    renew("A", "A")
+    renew("A", "A")
+    assert store.outdated_versions() == [f"{store.location}/v000002"]
+    shutil.rmtree(local_path(*store.outdated_versions()))
+    assert tree_contents(store.latest().tree("tree")) == {"A/f": b"A", "B/f": b"B"}
+
+
 def test_events_republish_their_reports_and_no_others(spark, tables, expected, store):
     before = extract.publish_changed_reports(
         tables.events.limit(0), tables.queries, tables.files, store
