@@ -18,6 +18,11 @@ def extract_catalog(files: DataFrame) -> DataFrame:
     return deduplicate(rooted_reads(extract_calls(files), files))
 
 
+def fingerprint() -> Column:
+    """What tells a read query from others in its root; null for any other call."""
+    return F.when(sql_text.is_read("sql_text"), F.md5("sql_text"))
+
+
 def fingerprinted_reads(calls: DataFrame) -> DataFrame:
     """``(path, call_idx, sql_text, fingerprint)`` for the calls that are read queries."""
     reads = calls.filter(sql_text.is_read("sql_text"))
@@ -30,17 +35,12 @@ def rooted_reads(calls: DataFrame, files: DataFrame) -> DataFrame:
     return reads.filter(F.col("root").isNotNull())
 
 
-def catalog_of_reads(reads: DataFrame, files: DataFrame) -> DataFrame:
-    """The catalog from :func:`fingerprinted_reads` that are cheap to read twice.
+def surviving_reads(reads: DataFrame, roots: DataFrame) -> DataFrame:
+    """The catalog rows of :func:`fingerprinted_reads` that are cheap to read again.
 
-    The survivors are chosen without their SQL, which then moves once at most.
+    They are chosen without their SQL, which :func:`with_sql` then moves once at most.
     """
-    return with_sql(surviving_reads(reads, files), reads)
-
-
-def surviving_reads(reads: DataFrame, files: DataFrame) -> DataFrame:
-    """The catalog rows of :func:`fingerprinted_reads`, still without their SQL."""
-    placed = layout.with_root(reads.drop("sql_text"), layout.all_roots(files), listing=files)
+    placed = layout.with_root(reads.drop("sql_text"), roots)
     return deduplicate(placed.dropna(subset="root"), carried=())
 
 

@@ -7,15 +7,14 @@ from sqlinlay.distributed.skew import rows_in_groups, spread_join
 from sqlinlay.functions import paths, sql_text
 from sqlinlay.operators.catalog import contested_names
 from sqlinlay.operators.counting import tally
-from sqlinlay.operators.layout import outermost_roots
 from sqlinlay.operators.matching import is_direct
 
 _QUERY_COLUMNS = ("query_path", "report", "report_dir", "query_file", "sql_text")
 
 
-def output_folders(catalog: DataFrame, files: DataFrame) -> DataFrame:
-    """``(report_dir, n_roots, n_conflicts)`` per output folder; any conflict holds one back."""
-    return tally("report_dir", n_roots=outermost_roots(files), n_conflicts=contested_names(catalog))
+def output_folders(catalog: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(report_dir, n_roots, n_conflicts)`` for the outermost roots; a conflict holds one back."""
+    return tally("report_dir", n_roots=roots, n_conflicts=contested_names(catalog))
 
 
 def publish_query_files(queries: DataFrame, catalog: DataFrame, folders: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from sqlinlay.operators.calls import extract_calls, malformed_calls
 from sqlinlay.operators.counting import add_up_with_total, marks, tally
 from sqlinlay.operators.events import catalog_changes
 from sqlinlay.plans.ingest import record_events, start_files
-from sqlinlay.sources.scratch import materialize
+from sqlinlay.sources.scratch import materialize, materialize_together
 from sqlinlay.sources.store import Draft, Store, Version
 from sqlinlay.sources.tables import select_report
 
@@ -25,10 +25,9 @@ def extract_catalog(files: DataFrame, store: Store, report: str | None = None) -
     [files] = select_report(report, files)
     with store.commit() as draft:
         reports = None if report is None else files.select("report").distinct()
-        extracted = record_catalog(draft, files, reports)
-        roots = marks(layout.outermost_roots(files), "root")
+        extracted, roots = record_catalog(draft, files, reports)
         queries = marks(extracted, "root", n_queries=F.lit(True))
-        draft.attach(counts=add_up_with_total("root", roots, queries))
+        draft.attach(counts=add_up_with_total("root", marks(roots, "root"), queries))
     return draft
 
 
@@ -44,27 +43,27 @@ def extract_named_reports(names: DataFrame | str, files: DataFrame, store: Store
     with store.commit() as draft:
         reports = materialize(catalog.look_up_reports(names, files))
         chosen = catalog.files_of_reports(reports, files)
-        extracted = record_catalog(draft, chosen, reports.filter("found").select("report"))
+        extracted, roots = record_catalog(draft, chosen, reports.filter("found").select("report"))
         file_names = extracted.groupBy("report", "report_dir", "query_file").count()
-        counts = tally(
-            "report",
-            n_roots=layout.outermost_roots(chosen),
-            n_queries=extracted,
-            n_conflicts=file_names.filter(F.col("count") > 1),
-        )
+        contested = file_names.filter(F.col("count") > 1)
+        counts = tally("report", n_roots=roots, n_queries=extracted, n_conflicts=contested)
         error = F.when(~F.col("found"), "unknown report")
         described = reports.join(counts, "report", "left").fillna(0).withColumn("error", error)
         draft.attach(reports=described)
     return draft
 
 
-def record_catalog(draft: Draft, files: DataFrame, reports: DataFrame | None = None) -> DataFrame:
-    """Extract ``files`` in place of these reports' rows of ``catalog``, or of all; return the rows.
+def record_catalog(
+    draft: Draft, files: DataFrame, reports: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Extract ``files`` in place of these reports' rows of ``catalog``, or of all.
 
-    The problems that were met become ``malformed_calls`` and ``name_conflicts``.
+    Returns the new rows and the outermost roots. The problems that were met become
+    ``malformed_calls`` and ``name_conflicts``.
     """
-    calls = materialize(extract_calls(files).drop("placeholders"))
-    extracted = catalog.catalog_of_reads(catalog.fingerprinted_reads(calls), files)
+    calls, roots = _calls_and_roots(files)
+    reads = _reads(calls)
+    extracted = catalog.with_sql(catalog.surviving_reads(reads, roots), reads)
     if reports is None:
         extracted = draft.write("catalog", extracted, by=["report"])
     else:
@@ -73,7 +72,7 @@ def record_catalog(draft: Draft, files: DataFrame, reports: DataFrame | None = N
         malformed_calls=malformed_calls(calls),
         name_conflicts=catalog.conflicting_queries(extracted),
     )
-    return extracted
+    return extracted, roots
 
 
 def start_catalog(files: DataFrame, store: Store) -> Version:
@@ -180,11 +179,23 @@ def extend_source_reach(extracted: DataFrame, batch: str, store: Store) -> Versi
     return draft
 
 
+def _calls_and_roots(files: DataFrame) -> list[DataFrame]:
+    """The one pass over the texts, and the outermost roots. Only reads have a ``fingerprint``."""
+    calls = extract_calls(files).drop("placeholders")
+    fingerprinted = calls.withColumn("fingerprint", catalog.fingerprint())
+    return materialize_together(fingerprinted, layout.outermost_roots(files))
+
+
+def _reads(calls: DataFrame) -> DataFrame:
+    return calls.dropna(subset="fingerprint").drop("error")
+
+
 def _extracted(draft: Draft, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The catalog of ``files`` and its output folders, of which some are ``held_back``."""
-    reads = materialize(catalog.fingerprinted_reads(extract_calls(files)))
-    survivors = materialize(catalog.surviving_reads(reads, files))
-    folders = materialize(publishing.output_folders(survivors, files))
+    calls, roots = _calls_and_roots(files)
+    reads = _reads(calls)
+    survivors = materialize(catalog.surviving_reads(reads, roots))
+    folders = materialize(publishing.output_folders(survivors, roots))
     draft.attach(held_back=folders.filter(F.col("n_conflicts") > 0))
     return catalog.with_sql(survivors, reads), folders
 

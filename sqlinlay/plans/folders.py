@@ -202,8 +202,8 @@ def _publish(draft: Draft, project: Project, report: str | None) -> tuple[DataFr
     queries, files = project.queries, project.files
     if report is not None:
         files = catalog.files_of_reports(materialize(catalog.look_up_reports(files, files)), files)
-    extracted = record_catalog(draft, files)
-    folders = materialize(publishing.output_folders(extracted, files))
+    extracted, roots = record_catalog(draft, files)
+    folders = materialize(publishing.output_folders(extracted, roots))
     published = materialize(publishing.publish_query_files(queries, extracted, folders))
     stale = queries.join(published, "query_path", "left_anti").select("query_path").toDF("path")
     made = publishing.queries_folders(folders).select("path", F.lit(True).alias("is_dir"))

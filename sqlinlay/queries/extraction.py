@@ -116,6 +116,6 @@ def preview_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of publishing: the files it would add or remove and the edits it would lose."""
     tables = Tables(spark, data_dir)
     extracted = materialize(catalog.extract_catalog(tables.files))
-    folders = publishing.output_folders(extracted, tables.files)
+    folders = publishing.output_folders(extracted, layout.outermost_roots(tables.files))
     published = publishing.publish_query_files(tables.queries, extracted, folders)
     return publishing.preview_extract(tables.queries, published)

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sqlinlay.session import run_concurrently
 from sqlinlay.sources.storage import Folder, literal_path
 
 _run_folders: dict[str, str] = {}
@@ -33,6 +34,13 @@ def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     return spark.read.schema(schema or rows.schema).parquet(literal_path(path))
 
 
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` for tables that do not depend on each other, side by side."""
+    spark, places = tables[0].sparkSession, range(len(tables))
+    written = dict(run_concurrently(spark, lambda n: (n, materialize(tables[n])), places))
+    return [written[place] for place in places]
+
+
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, also returning aggregates over the whole written table."""
     written = materialize(rows)
