@@ -19,6 +19,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every column operation doubles the time to build a query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job repeats the same few hundred stages from step to step and from batch to batch. These let
+    # their generated classes be compiled once, also across the sessions that a stream makes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
