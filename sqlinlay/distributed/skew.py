@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import task_count
+from sqlinlay.functions.text import built_once
 from sqlinlay.sources.scratch import materialize_and_measure
 
 LOOKUP_WAYS = 8
@@ -122,12 +123,13 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(last).select(*keys, "last.*").select(rows.columns)
 
 
+@built_once
 def _salt(by: str, ways: int) -> Column:
     return F.pmod(F.xxhash64(by), F.lit(ways)).cast("int")
 
 
 def _with_each_salt(table: DataFrame, ways: int) -> DataFrame:
-    return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    return table.withColumn("_salt", F.expr(f"explode(sequence(0, {ways - 1}))"))
 
 
 def _with_own_salts(groups: DataFrame) -> DataFrame:

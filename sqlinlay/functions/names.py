@@ -19,6 +19,7 @@ NAME_MARKERS = {"table": f"{SPACE}+", "query": f"{SPACE}+", "name:": f"{SPACE}*"
 MARKED_NAME = r"""['"]?([^'">\r\n]+)"""
 
 
+@built_once
 def query_file_name(path: ColumnOrName) -> Column:
     """The file a model's SQL is exported to: ``Lane Mix.tmdl`` gives ``lane_mix.sql``."""
     slug = _slug(F.lower(paths.stem(path)), keep=WORD_CHARS)
@@ -30,6 +31,7 @@ def name_key(name: ColumnOrName) -> Column:
     return _slug(F.regexp_replace(F.lower(name), rf"_\p{{Nd}}++{SPACE}*+\z", ""), keep="a-z0-9")
 
 
+@built_once
 def query_key(query_file: ColumnOrName) -> Column:
     """The key under which a query file looks for a model file's alias."""
     return name_key(paths.stem(query_file))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sqlinlay.functions.text import ColumnOrName, column
+from sqlinlay.functions.text import ColumnOrName, built_once, column
 
 # File and folder names that the report project format prescribes.
 MODEL_SUFFIXES = (".m", ".pq", ".json", ".tmdl", ".pbism")
@@ -30,6 +30,7 @@ def stem(path: ColumnOrName) -> Column:
     return F.regexp_replace(file_name(path), r"\.[^.]*+\z", "")
 
 
+@built_once
 def parent(path: ColumnOrName) -> Column:
     """The folder that holds the path; empty at the top level."""
     return F.left(path, F.length(path) - F.length(file_name(path)) - 1)
@@ -45,6 +46,7 @@ def prefix(path: ColumnOrName, depth: Column) -> Column:
     return F.call_function("substring_index", column(path), F.lit("/"), depth)
 
 
+@built_once
 def ancestors(path: ColumnOrName) -> Column:
     """Every folder above the path, from the empty top level down to its parent."""
     return F.transform(components(path), lambda _, depth: prefix(path, depth))
@@ -60,12 +62,14 @@ def first_path(path: ColumnOrName) -> Column:
     return F.array_join(F.min(components(path)), "/")
 
 
+@built_once
 def has_model_suffix(path: ColumnOrName) -> Column:
     """Whether the name is a non-empty stem followed by a model suffix in any case."""
     suffixes = "|".join(suffix.removeprefix(".") for suffix in MODEL_SUFFIXES)
     return file_name(path).rlike(rf"(?is).\.(?:{suffixes})\z")
 
 
+@built_once
 def is_query_file(path: ColumnOrName) -> Column:
     """Whether the path names a ``.sql`` file at any depth beneath a ``queries`` folder."""
     beneath = F.concat(F.lit("/"), path).contains(f"/{QUERIES_FOLDER}/")
@@ -77,11 +81,13 @@ def report_dir_of_query(query_path: ColumnOrName) -> Column:
     return F.regexp_extract(query_path, rf"(?s)\A(.*)/{QUERIES_FOLDER}/", 1)
 
 
+@built_once
 def report_dir_of_root(root: ColumnOrName) -> Column:
     """The folder that gets a root's ``queries``: beside a named model, inside any other."""
     return F.when(column(root).endswith(NAMED_MODEL_SUFFIX), parent(root)).otherwise(column(root))
 
 
+@built_once
 def query_path_in(report_dir: ColumnOrName, query_file: ColumnOrName) -> Column:
     """The path of a file that lies directly in the ``queries`` folder of ``report_dir``."""
     return child(report_dir, F.concat(F.lit(f"{QUERIES_FOLDER}/"), query_file))

@@ -3,7 +3,8 @@
 from collections.abc import Callable
 from functools import lru_cache, wraps
 
-from pyspark.sql import Column, SparkSession
+from pyspark import SparkContext
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -28,13 +29,13 @@ def at_word_start(pattern: str) -> str:
 
 
 def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Reuse a large expression over named columns; building it takes hundreds of JVM calls."""
+    """Reuse an expression over named columns; building it takes up to hundreds of JVM calls."""
     cached = lru_cache(maxsize=32)(lambda _context, *args, **named: build(*args, **named))
 
     @wraps(build)
     def reuse(*args: ColumnOrName, **named: ColumnOrName) -> Column:
-        if all(isinstance(each, str) for each in (*args, *named.values())):
-            return cached(SparkSession.active().sparkContext, *args, **named)
+        if all(isinstance(each, str | int) for each in (*args, *named.values())):
+            return cached(SparkContext.getOrCreate(), *args, **named)
         return build(*args, **named)
 
     return reuse

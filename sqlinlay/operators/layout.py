@@ -5,11 +5,12 @@ A root is a folder whose name ends in ``.SemanticModel`` (layout ``named``), or
 any path beneath one shows that it exists.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.skew import SALTS, join_groups, rows_in_groups, salted_groups
 from sqlinlay.functions import paths
+from sqlinlay.functions.text import built_once, record
 
 
 def model_files(files: DataFrame) -> DataFrame:
@@ -99,6 +100,13 @@ def with_folders_above(
 
 def _markers(files: DataFrame) -> DataFrame:
     """``(holder, entry, is_folder, kind)`` for each path component that marks a model."""
+    steps = F.posexplode(paths.components("path")).alias("depth", "name")
+    marked = files.select("path", "is_dir", steps).select(_marker().alias("marker"))
+    return marked.select("marker.*").dropna(subset="kind")
+
+
+@built_once
+def _marker() -> Column:
     depth, name = F.col("depth"), F.col("name")
     outer, inner = paths.TABLES_FOLDER.split("/")
     holder, entry, below = (paths.prefix("path", depth + extra) for extra in range(3))
@@ -107,10 +115,5 @@ def _markers(files: DataFrame) -> DataFrame:
         .when(name == paths.PLAIN_MODEL_FOLDER, "plain")
         .when((name == outer) & (below == paths.child(entry, F.lit(inner))), "tables")
     )
-    steps = F.posexplode(paths.components("path")).alias("depth", "name")
-    return (
-        files.select("path", "is_dir", steps)
-        .select(holder, entry, F.col("is_dir") | (entry != F.col("path")), kind)
-        .toDF("holder", "entry", "is_folder", "kind")
-        .dropna(subset="kind")
-    )
+    is_folder = F.col("is_dir") | (entry != F.col("path"))
+    return record(holder=holder, entry=entry, is_folder=is_folder, kind=kind)

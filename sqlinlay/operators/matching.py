@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sqlinlay.distributed.evaluation import on_all_cores
 from sqlinlay.distributed.skew import spread_join
 from sqlinlay.functions import formula, names, paths, sql_text
-from sqlinlay.functions.text import let, record
+from sqlinlay.functions.text import built_once, let, record
 from sqlinlay.operators import layout
 from sqlinlay.operators.calls import files_with_calls
 from sqlinlay.sources.scratch import materialize
@@ -58,17 +58,11 @@ def model_index(files: DataFrame, model_dirs: DataFrame) -> DataFrame:
     of its name's count where the name's key is among its aliases too, so a query's two counts add
     up to its distinct candidates.
     """
-    model = let(
-        formula.calls_with_sql("text"),
-        lambda calls: record(
-            n_calls=F.size(calls), form=sql_text.form_digest(F.get(calls, 0).sql_text)
-        ),
-    )
     described = files_with_calls(files).select(
         "path",
         names.query_file_name("path").alias("name"),
         names.aliases("path", "text").alias("aliases"),
-        model.alias("model"),
+        _model().alias("model"),
     )
     counted_as_alias = (F.col("handle") == F.col("name")) & F.array_contains(
         "aliases", names.query_key("name")
@@ -143,3 +137,11 @@ def link_to_index(queries: DataFrame, index: DataFrame, model_dirs: DataFrame) -
         F.when(readable, F.col("model.n_calls")).alias("n_calls"),
         F.when(readable, F.col("model.form")).alias("model_form"),
     )
+
+
+@built_once
+def _model() -> Column:
+    def described(calls: Column) -> Column:
+        return record(n_calls=F.size(calls), form=sql_text.form_digest(F.get(calls, 0).sql_text))
+
+    return let(formula.calls_with_sql("text"), described)
