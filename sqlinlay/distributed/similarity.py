@@ -86,10 +86,10 @@ def similar_groups(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def sparse_pairs(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """The :func:`similar_pairs` that take linear work, and the ``id`` of each set that does not.
+    """The :func:`similar_pairs` that take linear work, and ``(id, is_dense)`` for the open sets.
 
-    A set is dense if even its rarest tokens are a crowd's or leave it many candidates. Every pair
-    of two other sets is found; those of the dense ones are left to the caller.
+    A set is dense if even its rarest tokens are a crowd's or leave it many candidates. A similar
+    pair that is not returned is one of two open sets, of which at least one is dense.
     """
     least = _exact(threshold)
     postings, is_crowded = _postings(sets, least), F.col("n_indexed") > CROWD_SIZE
@@ -98,7 +98,11 @@ def sparse_pairs(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFram
     busy = pairs.groupBy("id").count().filter(F.col("count") > SPARSE_CANDIDATES).select("id")
     dense = postings.filter(is_crowded & F.col("indexed")).select("id").union(busy).distinct()
     dense = materialize(dense)
-    return _verified(pairs.join(dense, "id", "left_anti"), sets, least), dense
+    near_dense = pairs.join(dense, "id", "left_semi").select("other")
+    exposed = postings.filter(is_crowded).select("id").union(near_dense)
+    marked = dense.withColumn("is_dense", F.lit(True)).union(exposed.select("id", F.lit(False)))
+    still_open = marked.groupBy("id").agg(F.bool_or("is_dense").alias("is_dense"))
+    return _verified(pairs.join(dense, "id", "left_anti"), sets, least), still_open
 
 
 def _exact(threshold: float) -> Fraction:
