@@ -54,7 +54,7 @@ def near_duplicate_groups(
 
     The work of step 4 is a crowd's strays times its main component and unsettled strays. Without
     ``complete_crowds`` all work is linear, and a stray whose only links lie in other blocks stays a
-    group of its own. A very long text costs some tens of bytes per word in the task that reads it.
+    group of its own. A very long text takes about twelve times its bytes in the task that reads it.
 
     A null or wordless text has no shingles and no links. Null ids come after all others. Every row
     is judged by its own text, and rows that agree in id and text get the same result. Other columns
@@ -182,41 +182,44 @@ def _crowd_members(crowded: DataFrame, components: DataFrame) -> DataFrame:
         .groupBy("crowd", "node", "weight", "component")
         .agg(is_stray.alias("is_stray"))
     )
-    stray_load = F.sum(F.when(F.col("is_stray"), F.col("weight")))
-    return with_group_values(members, ["crowd"], by="node", stray_load=stray_load).dropna()
+    loads = {"load": F.sum("weight"), "stray_load": F.expr("sum(weight) FILTER (WHERE is_stray)")}
+    return with_group_values(members, ["crowd"], by="node", **loads).dropna()
 
 
 def _stray_links(
     members: DataFrame, sets: DataFrame, similarity: Similarity, region_weight: int
 ) -> DataFrame:
-    many = members.filter(F.col("is_stray") & (F.col("stray_load") > FEW_BLOCKS * region_weight))
-    if many.isEmpty():
-        unfiltered = members.withColumn("is_settled", F.lit(False))
-        return _links(_crowd_cells(unfiltered, region_weight), sets, similarity)
-
-    tokens = F.arrow_udf(minhash.as_lists, "array<long>")("shingles").alias("tokens")
-    strays = materialize(sets.join(many, "node", "semi").select(F.col("node").alias("id"), tokens))
-    pairs, dense = sparse_pairs(strays, similarity.percent / 100)
-    settled = strays.join(dense, "id", "anti").select("id", F.lit(True)).toDF("node", "is_settled")
-    members = materialize(members.join(settled, "node", "left").fillna({"is_settled": False}))
-    links = _links(_crowd_cells(members, region_weight), sets, similarity)
-    return links.union(pairs.drop("similarity"))
-
-
-def _crowd_cells(members: DataFrame, region_weight: int) -> DataFrame:
+    """Filter the strays of crowds that have many, and a main component that they outweigh."""
+    is_stray, stray_load = F.col("is_stray"), F.col("stray_load")
+    has_many = stray_load > FEW_BLOCKS * region_weight
+    is_all_filtered = has_many & (2 * stray_load >= F.col("load"))
+    filtered = members.filter(is_all_filtered | (has_many & is_stray))
+    if filtered.isEmpty():
+        return _links(_crowd_cells(members, F.lit(True), region_weight), sets, similarity)
+
+    tokens = F.arrow_udf(minhash.as_lists, "array<long>")("shingles")
+    listed = sets.join(filtered, "node", "semi").select("node", tokens).toDF("id", "tokens")
+    pairs, still_open = sparse_pairs(materialize(listed), similarity.percent / 100)
+    members = materialize(members.join(still_open.toDF("node", "is_dense"), "node", "left"))
+    is_open = ~is_all_filtered | F.col("is_dense").isNotNull()
+    is_met = ~has_many | F.col("is_dense").eqNullSafe(True) | (is_open & ~is_stray)
+    cells = _crowd_cells(members.filter(is_open), is_met, region_weight)
+    return _links(cells, sets, similarity).union(pairs.drop("similarity"))
+
+
+def _crowd_cells(members: DataFrame, is_met: Column, region_weight: int) -> DataFrame:
     """``(cell, node, component)``: each block of strays with each block of those it must meet."""
-    is_stray, n_blocks = F.col("is_stray"), F.col("n_blocks")
-    is_met, n_stray_blocks = ~(is_stray & F.col("is_settled")), F.col("n_stray_blocks")
-    members = with_group_values(
-        members.withColumn("n_stray_blocks", F.ceil(F.col("stray_load") / region_weight)),
-        ["crowd"],
-        by="node",
-        n_blocks=F.ceil(F.sum(F.when(is_met, F.col("weight"))) / region_weight),
-    ).filter("n_blocks > 0")
+
+    def blocks_for(condition: Column) -> Column:
+        return F.ceil(F.sum(F.when(condition, F.col("weight"))) / region_weight)
 
     def cell(stray_block: Column, block: Column) -> Column:
         return F.xxhash64("crowd", stray_block, block)
 
+    is_stray = F.col("is_stray")
+    counts = {"n_blocks": blocks_for(is_met), "n_stray_blocks": blocks_for(is_stray)}
+    members = with_group_values(members, ["crowd"], by="node", **counts).dropna(subset=[*counts])
+    n_blocks, n_stray_blocks = map(F.col, counts)
     as_met = F.transform(_all_blocks(n_stray_blocks), lambda n: cell(n, _own_block(n_blocks)))
     as_stray = F.transform(_all_blocks(n_blocks), lambda n: cell(_own_block(n_stray_blocks), n))
     as_both = F.array_union(as_met, as_stray)

@@ -59,7 +59,9 @@ def test_pages_of_one_template_are_linked_exactly_without_meeting_in_blocks(spar
     luck, n_rows, links = random.Random(3), [], near_dedup._links
     template = prose(luck, 100)
     pages = [f"{template} {prose(luck, 16)}" for _ in range(900)]
-    rows = list(enumerate(pages + [variant(luck, page, 5) for page in pages[:100]]))
+    pages += [variant(luck, page, 5) for page in pages[:100]]
+    # These few are nearly all template, and so are linked by its shingles alone.
+    rows = list(enumerate(pages + [f"{template} {prose(luck, n)}" for n in range(10, 15)]))
 
     def counting(cells, *args):
         n_rows.append(cells.count())
@@ -69,7 +71,7 @@ def test_pages_of_one_template_are_linked_exactly_without_meeting_in_blocks(spar
     groups = near_duplicate_groups(documents(spark, rows), Similarity(2), region_weight=6_000)
     assert_rows(groups.drop("doc_key"), by_all_pairs(rows, 2))
     # All pairs of these 62 blocks would take over a hundred rows per page and crowd.
-    assert n_rows[-1] < 40 * len(rows)
+    assert n_rows[-1] < 10 * len(rows)
 
 
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
