@@ -6,7 +6,8 @@ whose intervals show that it stays where it was is left alone. Only the others a
 to decide them and to move them from one sum to another.
 
 Vectors are never shuffled, and a round keeps nothing on the executors: it returns a sum per
-centroid and dimension.
+centroid and dimension. Parquet is read by whole column chunks, so what a vector that is not fetched
+saves is its way to Python, its unpacking and all arithmetic.
 """
 
 from collections.abc import Iterator

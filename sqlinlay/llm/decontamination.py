@@ -77,8 +77,8 @@ def find_leaks(
 
     ``benchmark`` is ``(item_id, text)``. ``start`` and ``end`` enclose the matching passages, in
     code points and end exclusive, and ``error_rate`` is that of the best one. A task holds the
-    index of about ``block_chars`` benchmark characters at a time, and a very long text at four
-    bytes per character.
+    index of about ``block_chars`` benchmark characters at a time, and a very long text at about
+    eight times its bytes.
 
     Null and empty texts match nothing, on either side. Null ids are reported like any other.
     Repeated rows count once, other columns are ignored, and an empty table gives no rows.

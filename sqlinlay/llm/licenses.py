@@ -41,8 +41,8 @@ def scan_licenses(
     by rarity. Entries are ordered by position.
 
     Each row gives one row, repeated ones too. A null or empty text has no words and no licences.
-    Other columns pass through, but for those two names, which are replaced. A very long text costs
-    some tens of bytes per word in the task that reads it.
+    Other columns pass through, but for those two names, which are replaced. A very long text takes
+    under ten times its bytes in the task that reads it.
     """
     index = _build_index(docs, templates)
     name = unused_name(docs, "_scan")

@@ -45,7 +45,10 @@ class QualityModel(NamedTuple):
     bias: np.ndarray
 
     def score(self, text: Column | str = "text", label: int = 1) -> Column:
-        """The chance that a whole text has the label. Null and wordless texts get its prior."""
+        """The chance that a whole text has the label. Null and wordless texts get its prior.
+
+        A very long text takes under twenty times its bytes in the task that reads it.
+        """
         # The layer is linear, so executors need only its product with the vectors.
         logits, bias = np.ascontiguousarray((self.embeddings @ self.output).T), self.bias
         return batches.map_texts(

@@ -42,7 +42,10 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray  # of the intercept, the votes and the stems
 
     def score(self, text: Column | str = "text") -> Column:
-        """The chance that a whole text is toxic. A null text is scored as an empty one."""
+        """The chance that a whole text is toxic. A null text is scored as an empty one.
+
+        A very long text takes about eight times its bytes in the task that reads it.
+        """
 
         def scores(texts: pa.Array) -> pa.Array:
             inputs = _inputs(_features(self.voters, self.stems, texts))
