@@ -87,14 +87,17 @@ def select_lists(texts: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("query").orderBy("at")
     in_phrase = F.concat_ws(" ", previous, token).isin("distinct from", "within group")
     in_brackets = F.count_if(token == "[").over(so_far) > F.count_if(token == "]").over(so_far)
+    # After AS, even a word of SQL's own is an alias.
+    is_alias = F.col("is_alias") | ((previous == "as") & token.rlike(r"\A(?!from\z)\p{L}"))
+    ends_list = token.isin(_LIST_ENDS) & ~in_phrase & ~is_alias
     is_modifier = token.isin("distinct", "all") & (previous == "select")
     opens_item = (at == F.col("start")) | is_modifier | ((token == ",") & ~in_brackets)
     listed = (
         outermost_tokens(texts)
         .withColumn("start", F.min(F.when(token == "select", at)).over(so_far))
         .dropna(subset="start")
-        .withColumn("has_ended", F.bool_or(token.isin(_LIST_ENDS) & ~in_phrase).over(so_far))
-        .withColumn("opens_item", opens_item)
+        .withColumn("has_ended", F.bool_or(ends_list).over(so_far))
+        .withColumns({"opens_item": opens_item, "is_alias": is_alias})
         .withColumn("item", F.count_if("opens_item").over(so_far))
         .filter(~F.col("has_ended"))
     )

@@ -14,6 +14,7 @@ LISTS = {
     "SELECT CASE WHEN a THEN b END, CASE WHEN a THEN b END c, {{p}}, {{p}} AS d": "c|d",
     "SELECT a b c, d + AS e, , f AS, t.g u.h, ok FROM t WHERE x = 'open": "ok",
     ") SELECT TOP 5 * WHERE (": "*",
+    "SELECT count(*) AS rows, a AS offset, b, c AS FROM t": "rows|offset|b",
     "SELECT FROM t": "",
     "-- SELECT a\n'SELECT b' (SELECT c) selected": None,
     "": None,
