@@ -35,9 +35,6 @@ REGION_WEIGHT = 1 << 18
 # passage with many others, and its links are found in the remaining trees.
 CROWDED_TREES = 3
 
-# Up to this many blocks of strays, letting all of them meet costs less than filtering them.
-FEW_BLOCKS = 2
-
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -189,9 +186,9 @@ def _crowd_members(crowded: DataFrame, components: DataFrame) -> DataFrame:
 def _stray_links(
     members: DataFrame, sets: DataFrame, similarity: Similarity, region_weight: int
 ) -> DataFrame:
-    """Filter the strays of crowds that have many, and a main component that they outweigh."""
+    """Filter strays that fill more than a block, and a main component that they outweigh."""
     is_stray, stray_load = F.col("is_stray"), F.col("stray_load")
-    has_many = stray_load > FEW_BLOCKS * region_weight
+    has_many = stray_load > region_weight
     is_all_filtered = has_many & (2 * stray_load >= F.col("load"))
     filtered = members.filter(is_all_filtered | (has_many & is_stray))
     if filtered.isEmpty():
