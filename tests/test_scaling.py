@@ -135,8 +135,8 @@ def test_a_batch_of_one_row_opens_and_shuffles_little_of_the_stored_state(
             patch.setattr(StoredTable, "paths", counting)
             run(one_row, tables, store)
     assert 0 < sum(counts) < n_reports / 20
-    # An upload looks up its three ancestors among the roots, and its old and its new text.
-    n_keys = 3 if job == "uploads" else 1
+    # An upload looks up its three ancestors among the roots, and a sync a name and an alias.
+    n_keys = {"uploads": 3, "sync": 2}.get(job, 1)
     assert 1 <= max(n_opened) <= n_keys
     for name in before.table_names():
         assert len(set(store.latest().folders(name)) - set(before.folders(name))) <= n_keys
