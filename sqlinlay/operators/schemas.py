@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sqlinlay.distributed.evaluation import with_fields
 from sqlinlay.distributed.skew import spread_join
 from sqlinlay.functions import sql_text
 from sqlinlay.functions.text import find_all, record
 from sqlinlay.operators.columns import column_references
 from sqlinlay.operators.parameters import bind_parameters
 from sqlinlay.operators.tenants import with_requests
-from sqlinlay.sources.scratch import materialize
+from sqlinlay.sources.scratch import materialize, materialize_together
+
+_DATABASE = ("env", "db_name")
+_TABLE = (*_DATABASE, "schema_name", "table_name")
 
 
 def check_tenant_schemas(
@@ -22,38 +26,44 @@ def check_tenant_schemas(
     belong to several tables is missing, under each of them, if none lists it. ``unchecked`` means
     that a table is not named as ``schema.table``, that a name could not be followed to a listed
     column, or that some syntax is not understood. Names without quotes are taken in lower case.
+
+    The work grows with the tables that a request's queries read, not with their columns: a table is
+    looked up once per query, and not at all if its database is missing.
     """
-    pairs = with_requests(_needs(catalog, files), requests)
-    probes = pairs.select("*", F.inline("needs")).drop("needs")
-    found = spread_join(
-        probes, _offers(listings), ["env", "db_name", "need"], "left", by="path", ways=2
-    )
-    is_offered = F.col("is_offered").isNotNull()
-    gap = record(depth=F.size("need"), need="need", choice="choice", is_sure="is_sure")
-    keys = "target_id", "root", "fingerprint", "query_file", "env", "db_name"
+    needs, located = materialize_together(_needs(catalog, files), _located(requests, listings))
+    tables = F.inline_outer(F.when(F.col("has_database"), F.col("tables")))
+    probes = with_requests(needs, located).select("*", tables).drop("tables")
+    found = spread_join(probes, _listed_tables(listings), _TABLE, "left", by="path", ways=2)
+    absent = F.filter("needs", lambda each: ~_is_listed(each))
+    met = F.array_remove(F.filter("needs", _is_listed)["choice"], "")
+    keys = "target_id", "root", "fingerprint", "query_file", *_DATABASE
     unmet = F.filter("absent", lambda each: ~F.array_contains("met", each["choice"]))
     sure = F.filter("unmet", lambda each: each["is_sure"])
     gaps = F.array_distinct(F.transform(sure, lambda each: each.dropFields("choice")))
     checked = (
-        found.groupBy(*keys, "is_complete")
+        found.groupBy(*keys, "has_database", "is_complete")
         .agg(
-            F.collect_list(F.when(~is_offered, gap)).alias("absent"),
-            F.collect_set(F.when(is_offered, F.nullif("choice", F.lit("")))).alias("met"),
+            F.flatten(F.collect_list(absent)).alias("absent"),
+            F.flatten(F.collect_set(met)).alias("met"),
         )
         .withColumn("unmet", unmet)
         .withColumn("gaps", F.sort_array(gaps))
     )
     depth = F.get("gaps", 0)["depth"]
-    failure = F.get(F.lit(["no_database", None, "missing_table", "missing_column"]), depth)
     worst = F.filter("gaps", lambda each: each["depth"] == depth)
     missing = F.array_join(F.transform(worst, lambda each: F.array_join(each["need"], ".")), ", ")
-    is_present = F.col("is_complete") & (F.size("unmet") == 0)
-    status = F.coalesce(failure, F.when(is_present, "present").otherwise("unchecked"))
+    status = (
+        F.when(~F.col("has_database"), "no_database")
+        .when(depth == 2, "missing_table")
+        .when(depth == 3, "missing_column")
+        .when(F.col("is_complete") & (F.size("unmet") == 0), "present")
+        .otherwise("unchecked")
+    )
     return checked.select(*keys, status.alias("status"), missing.alias("missing"))
 
 
 def _needs(catalog: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``needs``, lists of names: none for the database, two per table, three per column.
+    """Each query's ``tables``, with their ``needs``: two names for the table, three per column.
 
     Of the needs that share a ``choice``, one is enough. One that is not ``is_sure`` proves nothing
     by its absence.
@@ -81,34 +91,50 @@ def _needs(catalog: DataFrame, files: DataFrame) -> DataFrame:
     # With its list of columns, a common table expression would be taken for a table.
     unlisted = F.regexp_replace("bound_sql", r"\([^()']*+\)(?=\s*+(?i:as)\s*+\()", " ")
     named = bound.withColumn("tables", F.transform(sql_text.sources(unlisted), _table))
-    database = F.array(F.array().cast("array<string>"))
     places = F.transform(
-        F.concat(database, F.array_compact("tables")),
-        lambda names: _need(names, F.lit(""), F.lit(True)),
+        F.array_compact("tables"), lambda names: _need(names, F.lit(""), F.lit(True))
     )
-    needs = F.concat(places, F.coalesce("columns", F.array()))
+    needs = F.array_distinct(F.concat(places, F.coalesce("columns", F.array())))
     is_complete = F.forall("tables", F.isnotnull) & F.coalesce("is_traced", F.lit(True))
-    return materialize(
-        spread_join(named, columns, ["bound_md5"], "left", by="path").select(
-            *("report", "root", "fingerprint", "path", "query_file"),
-            is_complete.alias("is_complete"),
-            F.array_distinct(needs).alias("needs"),
-        )
+    traced = spread_join(named, columns, ["bound_md5"], "left", by="path")
+    return with_fields(traced, record(needs=needs, is_complete=is_complete)).select(
+        *("report", "root", "fingerprint", "path", "query_file", "is_complete"),
+        _by_table(F.col("needs")).alias("tables"),
     )
 
 
 def _need(names: Column, choice: Column, is_sure: Column) -> Column:
-    return record(need=names, choice=choice, is_sure=is_sure)
+    return record(depth=F.size(names), need=names, choice=choice, is_sure=is_sure)
 
 
-def _offers(listings: DataFrame) -> DataFrame:
-    table = F.array("schema_name", "table_name")
-    names = F.coalesce(F.array_compact("column_names"), F.array())
-    offers = F.concat(
-        F.array(F.array(), table), F.transform(names, lambda x: F.array_append(table, x))
-    )
-    listed = listings.select("env", "db_name", F.explode(offers).alias("need")).distinct()
-    return listed.withColumn("is_offered", F.lit(True))
+def _by_table(needs: Column) -> Column:
+    def table_of(each: Column) -> Column:
+        return F.slice(each["need"], 1, 2)
+
+    def with_needs(table: Column) -> Column:
+        own = F.filter(needs, lambda each: table_of(each) == table)
+        return record(schema_name=table[0], table_name=table[1], needs=own)
+
+    return F.transform(F.array_distinct(F.transform(needs, table_of)), with_needs)
+
+
+def _located(requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """The requests, and whether each one ``has_database``."""
+    databases = listings.select(*_DATABASE).distinct().withColumn("has_database", F.lit(True))
+    located = spread_join(requests, databases, _DATABASE, "left", by="target_id", ways=2)
+    return located.fillna(False, "has_database")
+
+
+def _listed_tables(listings: DataFrame) -> DataFrame:
+    """A row per table, with the ``column_names`` of all of its listings."""
+    columns = listings.select(*_TABLE, F.explode_outer("column_names").alias("name"))
+    return columns.groupBy(*_TABLE).agg(F.collect_set("name").alias("column_names"))
+
+
+def _is_listed(each: Column) -> Column:
+    """Whether a need is met by its table's ``column_names``, which a missing table has none of."""
+    has_column = F.array_contains("column_names", F.get(each["need"], 2)).eqNullSafe(True)
+    return F.when(each["depth"] == 2, F.isnotnull("column_names")).otherwise(has_column)
 
 
 def _table(source: Column | str) -> Column:

@@ -1,4 +1,5 @@
 import io
+import uuid
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -55,6 +56,24 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """A list that, after the block, has the rows which each of its stages wrote to a shuffle."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "")
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)]
+    counts += [
+        scheduler.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in set(stages)
+    ]
+
+
 def plan_of(frame, mode="simple"):
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode)

@@ -1,8 +1,6 @@
 """Work that must follow the batch, the requests or the text, and not grow faster."""
 
 import time
-import uuid
-from contextlib import contextmanager
 from datetime import datetime
 
 import pytest
@@ -16,30 +14,12 @@ from sqlinlay.sources.scratch import materialize
 from sqlinlay.sources.tables import SCHEMAS
 from sqlinlay.streaming import commits, models, operations
 from tests.made_up import model_text
-from tests.support import files_frame, settings
+from tests.support import files_frame, settings, shuffled_rows
 
 SETTINGS = 'expression url = "a"\nexpression database = "b"'
 MOMENT = datetime(2026, 1, 1)
 
 
-@contextmanager
-def shuffled_rows(spark):
-    """A list that, after the block, has the rows which each of its stages wrote to a shuffle."""
-    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
-    context.setJobGroup(group, "")
-    try:
-        yield counts
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    scheduler, tracker = context._jsc.sc(), context.statusTracker()
-    scheduler.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = [stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)]
-    counts += [
-        scheduler.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in set(stages)
-    ]
-
-
 def made_up_tables(spark, ids):
     """One report per id, with a model, a parameter file, a query file and a row in each feed."""
     report = F.concat(F.lit("R"), F.md5(F.abs("id").cast("string")))

@@ -6,7 +6,7 @@ from sqlinlay.operators.catalog import extract_catalog
 from sqlinlay.operators.schemas import check_tenant_schemas
 from sqlinlay.sources.tables import SCHEMAS
 from tests.made_up import model_text
-from tests.support import assert_rows, files_frame
+from tests.support import assert_rows, files_frame, settings, shuffled_rows
 
 MODEL = "R/R.SemanticModel/definition"
 
@@ -37,6 +37,28 @@ def test_missing_databases_tables_and_columns_are_named(spark):
     assert_rows(checked.select("target_id", "query_file", "status", "missing"), wanted)
 
 
+def test_many_requests_for_a_wide_table_shuffle_no_row_per_column(spark):
+    n_requests, names = 3_000, [f"c{n}" for n in range(100)]
+    model = model_text(f"SELECT {', '.join(names)} FROM s.t")
+    files = files_frame(spark, {f"{MODEL}/q.tmdl": model})
+    requests = [(n, "R", "DEV", "url", f"db{n}", None) for n in range(n_requests)]
+    # Of every three databases, the first is whole, the second lacks a column and the third is gone.
+    listed = (n for n in range(n_requests) if n % 3 < 2)
+    listings = [(n, "DEV", f"db{n}", "s", "t", names[n % 3 :]) for n in listed]
+    checked = check_tenant_schemas(
+        spark.createDataFrame(requests, SCHEMAS["deploy_targets"]),
+        extract_catalog(files),
+        files,
+        spark.createDataFrame(listings, SCHEMAS["tenant_tables"]),
+    )
+    answers = [("present", ""), ("missing_column", "s.t.c0"), ("no_database", "")]
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcast), shuffled_rows(spark) as counts:
+        found = checked.select("target_id", "status", "missing").collect()
+    assert_rows(found, [(n, *answers[n % 3]) for n in range(n_requests)])
+    assert 0 < max(counts) <= 2 * n_requests
+
+
 # Against the tables s.t (k, a) and s.u (k, b): what is missing, or else the status.
 CLAUSES = {
     "SELECT a FROM s.t WHERE t.x = 'y' AND k > 1": "s.t.x",
