@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sqlinlay.distributed.evaluation import input_bytes
+from sqlinlay.sources.scratch import materialize
 from sqlinlay.sources.storage import Folder, literal_path
 
 # A table gets more buckets when they average twice this size, so that the cost of changing one key
-# does not grow with the table. The upper limit bounds every list of buckets on the driver.
+# does not grow with the table, and fewer at a quarter of it. The upper limit bounds every list of
+# buckets on the driver.
 BUCKET_BYTES = 32 << 20
 MIN_BUCKETS = 8
 MAX_BUCKETS = 1 << 18
@@ -42,8 +44,9 @@ class StoredTable:
     folders: dict[str, list[int]] = field(default_factory=dict)
 
     @classmethod
-    def empty_like(cls, rows: DataFrame, by: Sequence[str]) -> "StoredTable":
-        return cls(rows.schema.jsonValue(), list(by))
+    def empty_like(cls, rows: DataFrame, by: Sequence[str], room: int = 0) -> "StoredTable":
+        """A table for such rows, with buckets enough for ``room`` bytes."""
+        return cls(rows.schema.jsonValue(), list(by), _buckets_for(room))
 
     def paths(self, base: str, buckets: Collection[int] | None = None) -> list[str]:
         """The Parquet folders of the whole table, or of some buckets."""
@@ -71,11 +74,19 @@ class StoredTable:
         return set(keys.agg(F.collect_set(bucket)).first()[0])
 
     def filled(self, rows: DataFrame, base: str, folder: str) -> "StoredTable":
-        """This table, which is empty, with ``rows`` written to a new ``folder``."""
+        """This table, which is empty, with ``rows`` written to a new ``folder``.
+
+        If no room was made for rows that may be many, they are first written down as they come.
+        Their true size then sets the number of buckets, so they are shuffled and sorted only once.
+        """
         if not self.by:
             rows.write.parquet(f"{base}/{folder}")
             return replace(self, folders={folder: []})
-        return self._with_buckets(self._rebalanced(rows), base, folder)
+        table = self
+        if self.n_buckets == MIN_BUCKETS and not self._fits(input_bytes(rows)):
+            rows = materialize(rows)
+            table = replace(self, n_buckets=_buckets_for(input_bytes(rows)))
+        return table._with_buckets(table._rebalanced(rows), base, folder)
 
     def updated(self, rows: DataFrame, groups: DataFrame, base: str, folder: str) -> "StoredTable":
         """This table with ``rows`` in place of those that agree with a row of ``groups``.
@@ -96,6 +107,9 @@ class StoredTable:
         rest = replace(self, n_bytes=self.n_bytes - input_bytes(old), folders=others)
         return rest._with_buckets(placed, base, folder)
 
+    def _fits(self, n_bytes: int) -> bool:
+        return self.n_buckets / 4 < _buckets_for(n_bytes) < 2 * self.n_buckets
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_BUCKET, bucket_of(self.n_buckets, *self.by))
 
@@ -112,8 +126,11 @@ class StoredTable:
         table = replace(self, folders={name: held for name, held in folders.items() if held})
         n_bytes = self.n_bytes + input_bytes(table.read(spark, base, written))
 
-        needed = min(n_bytes // BUCKET_BYTES, MAX_BUCKETS)
-        if needed < 2 * self.n_buckets:
+        if self._fits(n_bytes):
             return replace(table, n_bytes=n_bytes)
-        roomier = StoredTable(self.schema, self.by, needed)
-        return roomier.filled(table.read(spark, base), base, f"{folder}.{needed}")
+        resized = StoredTable(self.schema, self.by, _buckets_for(n_bytes))
+        return resized.filled(table.read(spark, base), base, f"{folder}.{resized.n_buckets}")
+
+
+def _buckets_for(n_bytes: int) -> int:
+    return max(MIN_BUCKETS, min(n_bytes // BUCKET_BYTES, MAX_BUCKETS))

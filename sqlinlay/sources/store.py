@@ -164,7 +164,8 @@ class Draft(Version):
     def attach(self, by: Sequence[str] = (), **tables: DataFrame) -> None:
         """Add whole tables that the job does not read again, to be written side by side."""
         for name, rows in tables.items():
-            self._pending[name] = partial(StoredTable.empty_like(rows, by).filled, rows)
+            room = self._tables[name].n_bytes if name in self._tables else 0
+            self._pending[name] = partial(StoredTable.empty_like(rows, by, room).filled, rows)
 
     def append(self, name: str, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add rows to the table."""

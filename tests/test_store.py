@@ -9,7 +9,7 @@ import pytest
 from sqlinlay.distributed.lookup import Keys
 from sqlinlay.sources import buckets, scratch
 from sqlinlay.sources.store import ConcurrentCommitError, Store
-from tests.support import assert_rows, settings, tree_contents
+from tests.support import assert_rows, settings, shuffled_rows, tree_contents
 
 
 def numbered(spark, n_rows):
@@ -90,6 +90,28 @@ def test_a_table_that_outgrows_its_buckets_gets_more(spark, store, monkeypatch):
     assert found.count() == len(folders_read(found, store)) == 1
 
 
+def test_a_large_table_is_shuffled_once_and_rebuilt_in_one_write(spark, store, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 30_000)
+    rows = scratch.materialize(numbered(spark, 20_000))
+    for is_rebuild in False, True:
+        if is_rebuild:
+            monkeypatch.setattr(buckets, "materialize", lambda _: pytest.fail("written twice"))
+        with shuffled_rows(spark) as counts, store.commit() as draft:
+            draft.write("table", rows, by=["key"])
+        assert sum(counts) == 20_000 and len(draft.folders("table")) >= 2 * buckets.MIN_BUCKETS
+        assert_rows(draft.read("table"), rows.collect())
+
+
+def test_a_table_that_has_shrunk_gets_fewer_buckets(spark, store, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 20_000)
+    rows = numbered(spark, 40_000)
+    with store.commit() as draft:
+        draft.write("table", rows, by=["key"])
+        draft.upsert("table", rows.selectExpr("*", "key >= 200 AS gone"), ["key"], delete_if="gone")
+    assert len(draft.folders("table")) == buckets.MIN_BUCKETS
+    assert_rows(draft.read("table", Keys(rows, "key")), numbered(spark, 200).collect())
+
+
 def test_the_bucket_of_a_hot_key_is_written_by_several_tasks(spark, store):
     rows = numbered(spark, 30_000).selectExpr("if(key % 3 = 0, 0, key) AS key", "value")
     small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
