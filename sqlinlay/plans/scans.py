@@ -149,6 +149,7 @@ def _update(
     )
     compared = entries.join(known, ["path", "report"], "full").withColumn("change", change)
     changed = materialize(compared.dropna(subset="change").drop("known"))
-    fresh = kind.read(changed.filter(F.col("change") != "removed"), folder)
-    draft.replace_groups(kind.table, fresh, changed.select("report", F.col("path").alias(key)))
+    if not changed.isEmpty():
+        fresh = kind.read(changed.filter(F.col("change") != "removed"), folder)
+        draft.replace_groups(kind.table, fresh, changed.select("report", F.col("path").alias(key)))
     return changed.select("path", "report", "change")
