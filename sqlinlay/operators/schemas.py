@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import with_fields
-from sqlinlay.distributed.skew import spread_join
+from sqlinlay.distributed.skew import rows_in_groups, spread_join
 from sqlinlay.functions import sql_text
 from sqlinlay.functions.text import find_all, record
 from sqlinlay.operators.columns import column_references
 from sqlinlay.operators.parameters import bind_parameters
 from sqlinlay.operators.tenants import with_requests
-from sqlinlay.sources.scratch import materialize, materialize_together
+from sqlinlay.sources.scratch import materialize
 
 _DATABASE = ("env", "db_name")
 _TABLE = (*_DATABASE, "schema_name", "table_name")
@@ -28,9 +28,11 @@ def check_tenant_schemas(
     column, or that some syntax is not understood. Names without quotes are taken in lower case.
 
     The work grows with the tables that a request's queries read, not with their columns: a table is
-    looked up once per query, and not at all if its database is missing.
+    looked up once per query, and not at all if its database is missing. Columns are traced only in
+    the reports for which some requested database is listed.
     """
-    needs, located = materialize_together(_needs(catalog, files), _located(requests, listings))
+    located = materialize(_located(requests, listings))
+    needs = _needs(catalog, files, located.filter("has_database").select("report").distinct())
     tables = F.inline_outer(F.when(F.col("has_database"), F.col("tables")))
     probes = with_requests(needs, located).select("*", tables).drop("tables")
     found = spread_join(probes, _listed_tables(listings), _TABLE, "left", by="path", ways=2)
@@ -62,15 +64,16 @@ def check_tenant_schemas(
     return checked.select(*keys, status.alias("status"), missing.alias("missing"))
 
 
-def _needs(catalog: DataFrame, files: DataFrame) -> DataFrame:
+def _needs(catalog: DataFrame, files: DataFrame, reports: DataFrame) -> DataFrame:
     """Each query's ``tables``, with their ``needs``: two names for the table, three per column.
 
     Of the needs that share a ``choice``, one is enough. One that is not ``is_sure`` proves nothing
-    by its absence.
+    by its absence. Only the queries of ``reports`` are searched for columns.
     """
     bound = bind_parameters(catalog, files).withColumn("bound_md5", F.md5("bound_sql"))
     bound = materialize(bound.drop("sql_text"))
-    texts = bound.select("bound_md5", "bound_sql").toDF("fingerprint", "sql_text")
+    searched = rows_in_groups(bound, reports, by="path")
+    texts = searched.select("bound_md5", "bound_sql").toDF("fingerprint", "sql_text")
     column = F.concat(_table("source"), F.array(sql_text.unquoted(F.col("source_column"))))
     choice = F.when(F.size("options") > 1, F.md5(F.to_json("options"))).otherwise("")
     options = F.transform("options", lambda names: _need(names, choice, F.col("is_sure")))

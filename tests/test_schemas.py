@@ -2,6 +2,7 @@
 
 import pytest
 
+from sqlinlay.operators import schemas
 from sqlinlay.operators.catalog import extract_catalog
 from sqlinlay.operators.schemas import check_tenant_schemas
 from sqlinlay.sources.tables import SCHEMAS
@@ -37,6 +38,27 @@ def test_missing_databases_tables_and_columns_are_named(spark):
     assert_rows(checked.select("target_id", "query_file", "status", "missing"), wanted)
 
 
+def test_only_reports_with_a_listed_database_are_searched_for_columns(spark, monkeypatch):
+    texts = {f"{x}/Model/tables/q.m": model_text(f"SELECT {x} FROM s.t") for x in "ABC"}
+    files, searched, search = files_frame(spark, texts), [], schemas.column_references
+
+    def noting(texts):
+        searched.extend(row.sql_text for row in texts.collect())
+        return search(texts)
+
+    monkeypatch.setattr(schemas, "column_references", noting)
+    requests = [(1, "A", "DEV", "url", "one", None), (2, "B", "DEV", "url", "gone", None)]
+    checked = check_tenant_schemas(
+        spark.createDataFrame(requests, SCHEMAS["deploy_targets"]),
+        extract_catalog(files),
+        files,
+        spark.createDataFrame([(1, "DEV", "one", "s", "t", ["b"])], SCHEMAS["tenant_tables"]),
+    )
+    wanted = [(1, "missing_column", "s.t.a"), (2, "no_database", "")]
+    assert_rows(checked.select("target_id", "status", "missing"), wanted)
+    assert searched == ["SELECT A FROM s.t"]
+
+
 def test_many_requests_for_a_wide_table_shuffle_no_row_per_column(spark):
     n_requests, names = 3_000, [f"c{n}" for n in range(100)]
     model = model_text(f"SELECT {', '.join(names)} FROM s.t")
