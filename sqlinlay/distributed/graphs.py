@@ -2,7 +2,8 @@
 
 Chains are shortened by a constant factor in each pass, so their length costs only its logarithm.
 Every pass is written to the shared scratch folder, and there is no limit on their number. Most
-rows may lead to one hub, so every join is salted.
+rows may lead to one hub, so every join is salted. Tables of pointers and labels compress so well
+that Spark would broadcast millions of their rows, so they are joined by sorting.
 """
 
 from collections.abc import Callable
@@ -31,7 +32,7 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     chains = materialize(pointers.select("node", "target", _steps(1), F.lit(False).alias("ended")))
     n_open = None
     while True:
-        onward = chains.toDF("target", "next_target", "next_steps", "next_ended")
+        onward = chains.toDF("target", "next_target", "next_steps", "next_ended").hint("merge")
         unfinished = chains.filter(~F.col("ended"))
         for _ in range(JUMPS_PER_PASS):
             unfinished = spread_join(unfinished, onward, ["target"], "left", by="node").select(
@@ -76,7 +77,7 @@ def relabelled(
     rows: DataFrame, merges: DataFrame, name: str = "component", *, by: str = "node"
 ) -> DataFrame:
     """Replace the labels in the column ``name`` that ``merges`` lists as ``(old, new)``."""
-    joined = spread_join(rows, merges.toDF(name, "_merged"), [name], "left", by=by)
+    joined = spread_join(rows, merges.toDF(name, "_merged").hint("merge"), [name], "left", by=by)
     return joined.withColumn(name, F.coalesce("_merged", name)).select(rows.columns)
 
 

@@ -129,11 +129,18 @@ def _salt(by: str, ways: int) -> Column:
 
 
 def _with_each_salt(table: DataFrame, ways: int) -> DataFrame:
-    return table.withColumn("_salt", F.expr(f"explode(sequence(0, {ways - 1}))"))
+    """A copy of the table per salt.
+
+    Spark counts unpivoted copies when it decides what to broadcast. Exploded ones it would take for
+    the size of one, and gather them all on the driver.
+    """
+    salts = [F.lit(salt).alias(f"_salt{salt}") for salt in range(ways)]
+    return table.unpivot(table.columns, salts, "_copy", "_salt").drop("_copy")
 
 
 def _with_own_salts(groups: DataFrame) -> DataFrame:
-    return _with_each_salt(groups, GROUP_WAYS).filter(F.bit_get(SALTS, "_salt") == 1).drop(SALTS)
+    copies = groups.withColumn("_salt", F.expr(f"explode(sequence(0, {GROUP_WAYS - 1}))"))
+    return copies.filter(F.bit_get(SALTS, "_salt") == 1).drop(SALTS)
 
 
 def _join_by_salt(

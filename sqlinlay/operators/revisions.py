@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import on_all_cores
 from sqlinlay.distributed.graphs import chain_ends
-from sqlinlay.distributed.skew import SALTS, join_groups, last_per_key, salted_groups
+from sqlinlay.distributed.skew import SALTS, join_groups, last_per_key, salted_groups, spread_join
 from sqlinlay.distributed.timeline import after, before, with_running
 from sqlinlay.functions import sql_text
 from sqlinlay.functions.text import digest, record
@@ -108,19 +108,20 @@ def classify_revisions(revisions: DataFrame, queries: DataFrame) -> DataFrame:
 def revision_origins(revisions: DataFrame) -> DataFrame:
     """The revision that each one descends from, through edits, renames and copies.
 
-    ``complete`` is false where the feed lacks an ancestor or the parents form a cycle.
+    ``complete`` is false where the feed lacks an ancestor or the parents form a cycle. Every
+    table here has a row per revision, so none is broadcast, however small its files are.
     """
     nodes = materialize(revisions.select("revision_id", "parent_id", "query_path").distinct())
     known = nodes.select(F.col("revision_id").alias("parent_id"), F.lit(True).alias("has_parent"))
-    linked = nodes.join(known, "parent_id", "left")
+    linked = spread_join(nodes, known.hint("merge"), ["parent_id"], "left", by="revision_id")
     pointers = linked.filter("has_parent").select("revision_id", "parent_id").toDF("node", "target")
     ends = chain_ends(pointers).toDF("revision_id", "end", "steps")
-    traced = linked.join(ends, "revision_id", "left").select(
+    traced = linked.join(ends.hint("merge"), "revision_id", "left").select(
         "revision_id",
         F.nvl2("has_parent", "end", "revision_id").alias("origin_id"),
         F.nvl2("has_parent", "steps", F.lit(0)).cast("int").alias("depth"),
     )
-    origins = nodes.select("revision_id", "query_path", F.col("parent_id").isNull())
+    origins = nodes.select("revision_id", "query_path", F.col("parent_id").isNull()).hint("merge")
     return (
         traced.join(origins.toDF("origin_id", "origin_path", "complete"), "origin_id", "left")
         .select("revision_id", "origin_id", "origin_path", "depth", "complete")

@@ -3,6 +3,9 @@ import uuid
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
 
 from sqlinlay.operators.uploads import with_query_location
 
@@ -74,6 +77,19 @@ def shuffled_rows(spark):
     ]
 
 
+@contextmanager
+def written_plans():
+    """A list that gains the plan of each table that the block writes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *args):
+        plans.append(plan_of(writer._df))
+        write(writer, *args)
+
+    with patch.object(DataFrameWriter, "parquet", noting_the_plan):
+        yield plans
+
+
 def plan_of(frame, mode="simple"):
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode)

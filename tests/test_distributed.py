@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from sqlinlay.distributed import graphs, similarity, skew, timeline
 from sqlinlay.functions.times import moment
+from sqlinlay.operators.revisions import revision_origins
 from tests.brute_force.results import components
-from tests.support import assert_rows, final_plan, plan_of, settings
+from tests.support import assert_rows, final_plan, plan_of, settings, written_plans
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -75,6 +76,13 @@ def test_adaptive_execution_can_split_a_spread_join_further(spark, hot_rows):
         assert "skew=true" in final_plan(spread)
 
 
+def test_a_repeated_table_is_broadcast_only_if_all_its_copies_fit(spark, hot_rows):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        for n_keys, fits in {100: True, 1000: False}.items():
+            joined = skew.spread_join(hot_rows, spark.range(n_keys).toDF("key"), ["key"], by="id")
+            assert ("Broadcast" in plan_of(joined)) == fits
+
+
 @pytest.mark.parametrize("broadcast_keys", [0, skew.BROADCAST_KEYS])
 def test_only_heavy_keys_go_through_the_grid_of_a_pair_join(spark, monkeypatch, broadcast_keys):
     monkeypatch.setattr(skew, "ROWS_PER_BLOCK", 8)
@@ -146,6 +154,16 @@ def test_long_chains_and_cycles_take_few_passes(spark, passes):
     assert len(passes) <= 36
 
 
+def test_revisions_are_traced_without_passing_through_the_driver(spark):
+    revisions = spark.range(200).selectExpr(
+        "id AS revision_id", "IF(id % 10 = 0, NULL, id - 1) AS parent_id", "string(id) query_path"
+    )
+    with written_plans() as plans:
+        origins = revision_origins(revisions)
+    assert_rows(origins, [(n, n - n % 10, str(n - n % 10), n % 10, True) for n in range(200)])
+    assert plans and "Broadcast" not in "".join([*plans, final_plan(origins)])
+
+
 @pytest.mark.parametrize("spare_routes", [0, 10_000])
 def test_paths_in_a_graph_that_forks(spark, monkeypatch, spare_routes):
     monkeypatch.setattr(graphs, "SPARE_ROUTES", spare_routes)
