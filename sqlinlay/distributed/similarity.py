@@ -4,7 +4,8 @@ Sets are ``(id, tokens)``. With each set's tokens ordered from rare to common, t
 must share one of their first few, so only those are indexed (prefix and positional filters: Xiao
 et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). A small bitmap per set
 bounds the difference of a pair and rejects most of the rest inside the join (Sandes et al.,
-"Bitmap Filter", 2020). None of the filters can lose a similar pair.
+"Bitmap Filter", 2020). None of the filters can lose a similar pair, whatever the order of tokens,
+as long as it is the same in all sets.
 
 Where a few pairs may be missed, MinHash bands find the candidates instead. Their number follows the
 similar pairs, while that of shared rare tokens grows faster than the data.
@@ -15,21 +16,26 @@ from fractions import Fraction
 from functools import reduce
 from operator import add
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sqlinlay.distributed.evaluation import with_fields
+from sqlinlay.distributed.evaluation import task_count, with_fields
 from sqlinlay.distributed.graphs import connected_components
-from sqlinlay.distributed.skew import pair_join, with_group_values
+from sqlinlay.distributed.skew import BROADCAST_KEYS, pair_join, spread_join, with_group_values
 from sqlinlay.functions.text import record
-from sqlinlay.sources.scratch import materialize
+from sqlinlay.sources.scratch import materialize, materialize_and_measure
 
 BITMAP_WORDS = 4
 
-# A token's index entries are cut into blocks of about this size, which are joined independently.
+# Tokens are counted in this many shared counters, which go to every executor to order the sets.
+COUNTERS = 1 << 20
+
+# A token with more than a task's share of the work gets a further block per so many entries.
 BLOCK_SIZE = 1000
 
-# Up to this many comparisons per posting, grouping simply lists all similar pairs.
+# Up to this many index entries, all pairs of a token are simply compared.
 CROWD_SIZE = 32
 
 # A candidate is verified by moving both of its sets, which is cheap for so many per set.
@@ -42,7 +48,8 @@ BAND_CHANCE = 0.2
 def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """``(id_a, id_b, similarity)`` with ``id_a < id_b`` for all pairs from the threshold up."""
     least = _exact(threshold)
-    return _verified(_candidates(_ungrouped(_postings(sets, least)), least), sets, least)
+    postings = _ungrouped(_postings(_prefixes(sets, least), least))
+    return _verified(_candidates(_divided(postings), least), sets, least)
 
 
 def likely_similar_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.005) -> DataFrame:
@@ -72,16 +79,25 @@ def similar_groups(sets: DataFrame, threshold: float) -> DataFrame:
     a crowd of near copies in linear time, and its members then skip each other.
     """
     least = _exact(threshold)
-    postings = _postings(sets, least)
+    prefixes = _prefixes(sets, least)
+    postings = _postings(prefixes, least)
 
     def links(candidates: DataFrame) -> DataFrame:
         return _verified(candidates, sets, least).drop("similarity")
 
-    if (postings.agg(F.avg("n_indexed")).first()[0] or 0) <= CROWD_SIZE:
+    pivot = F.min_by("id", F.xxhash64("token", "id"))
+    crowded = F.when(F.count_if("indexed") > CROWD_SIZE, pivot).alias("id")
+    pivots = materialize(postings.groupBy("token").agg(crowded).dropna())
+    if pivots.isEmpty():
         return connected_components(links(_candidates(_ungrouped(postings), least)))
-    to_pivots = postings.filter(F.col("n_indexed") > CROWD_SIZE).select("id", "pivot")
-    groups = materialize(connected_components(links(to_pivots)))
-    other_links = links(_candidates(_grouped(postings, groups), least))
+    outline = F.struct(*prefixes.drop("prefix").columns)
+    pivots = materialize(pivots.join(prefixes, "id").select("token", outline.alias("small")))
+    met = _with_token_values(postings.select("token", "id", outline.alias("large")), pivots)
+    to_pivots = met.filter(F.isnotnull("small") & _may_overlap(least, "small.size", "large.size"))
+    groups = materialize(connected_components(links(to_pivots.select("id", "small.id"))))
+    members = groups.union(groups.select("component", "component").distinct()).toDF("id", "group")
+    grouped = materialize(prefixes.join(members.hint("merge"), "id", "left"))
+    other_links = links(_candidates(_divided(_postings(grouped, least)), least))
     return connected_components(groups.union(other_links))
 
 
@@ -92,7 +108,7 @@ def sparse_pairs(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFram
     pair that is not returned is one of two open sets, of which at least one is dense.
     """
     least = _exact(threshold)
-    postings, is_crowded = _postings(sets, least), F.col("n_indexed") > CROWD_SIZE
+    postings, is_crowded = _counted_postings(sets, least), F.col("n_indexed") > CROWD_SIZE
     pairs = _candidates(_ungrouped(postings.filter(~is_crowded)), least)
     pairs = materialize(pairs.toDF("id", "other").distinct())
     busy = pairs.groupBy("id").count().filter(F.col("count") > SPARSE_CANDIDATES).select("id")
@@ -115,12 +131,55 @@ def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part.cast("long") * share.denominator >= whole.cast("long") * share.numerator
 
 
-def _postings(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Each set's leading tokens, with each token's number of index entries and random pivot.
+def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Each set's ``size``, its bitmap and its leading tokens as ``prefix``. No set is shuffled."""
+    spare = 1 - least
+    n_leading = F.expr(f"int(size(tokens) * {spare.numerator}L DIV {spare.denominator}) + 1")
+    bitmaps = (
+        F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {_bit(word)}) AS bits{word}")
+        for word in range(BITMAP_WORDS)
+    )
+    size, prefix = F.size("tokens"), F.slice(_rarest_first(sets), 1, n_leading).alias("prefix")
+    return materialize(sets.filter(size > 0).select("id", size.alias("size"), *bitmaps, prefix))
+
+
+def _rarest_first(sets: DataFrame) -> Column:
+    """The ``tokens`` by their counters' values. Sharing one only makes a token look more common."""
+    counters = sets.select(F.explode("tokens").alias("token")).groupBy(F.pmod("token", COUNTERS))
+    places, counts = (each.to_numpy() for each in counters.count().toArrow().columns)
+    frequencies = np.zeros(COUNTERS, np.float32)
+    frequencies[places] = counts
+    sent = sets.sparkSession.sparkContext.broadcast(frequencies)
+
+    @F.arrow_udf("array<long>")
+    def ordered(lists: pa.Array) -> pa.Array:
+        tokens, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((tokens, sent.value[tokens % len(sent.value)], owners))
+        return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), tokens[order])
+
+    return ordered("tokens")
+
+
+def _postings(prefixes: DataFrame, least: Fraction) -> DataFrame:
+    """A row per set and leading token.
 
     ``remaining`` counts a set's tokens from this one on. All postings probe the index; only the
     ``indexed`` ones, a shorter prefix that suffices for the smaller set of a pair, are in it.
     """
+    return (
+        prefixes.select("*", F.posexplode("prefix").alias("place", "token"))
+        .withColumn("remaining", F.col("size") - F.col("place"))
+        .withColumn("indexed", _is_indexed(least))
+        .drop("prefix", "place")
+    )
+
+
+def _counted_postings(sets: DataFrame, least: Fraction) -> DataFrame:
+    """:func:`_postings` by true frequencies, with each token's number of index entries.
+
+    This shuffles every token of every set, but it tells the sets that have no rare token at all.
+    """
     members = sets.withColumn("size", F.size("tokens")).select(
         "id", "size", F.explode("tokens").alias("token")
     )
@@ -131,22 +190,20 @@ def _postings(sets: DataFrame, least: Fraction) -> DataFrame:
         with_group_values(members, ["token"], by="id", frequency=F.count("*"))
         .withColumn("remaining", size + 1 - F.row_number().over(rarest_first))
         .filter((F.col("frequency") > 1) & _at_least(remaining, least, size))
-        .withColumn("indexed", _at_least(remaining, 2 * least / (1 + least), size))
+        .withColumn("indexed", _is_indexed(least))
         .drop("frequency")
         .join(bitmaps, "id")
     )
-    counted = with_group_values(
-        prefixes,
-        ["token"],
-        by="id",
-        n_indexed=F.count_if("indexed"),
-        pivot=F.min_by("id", F.xxhash64("token", "id")),
-    )
+    counted = with_group_values(prefixes, ["token"], by="id", n_indexed=F.count_if("indexed"))
     return materialize(counted.filter(F.col("n_indexed") > 0))
 
 
+def _is_indexed(least: Fraction) -> Column:
+    return _at_least(F.col("remaining"), 2 * least / (1 + least), F.col("size"))
+
+
 def _bitmaps() -> list[Column]:
-    return [F.bit_xor(_bit(word)).alias(f"bits{word}") for word in range(BITMAP_WORDS)]
+    return [F.expr(f"bit_xor({_bit(word)}) AS bits{word}") for word in range(BITMAP_WORDS)]
 
 
 def _may_overlap(least: Fraction, *bounds: str) -> Column:
@@ -160,26 +217,46 @@ def _may_overlap(least: Fraction, *bounds: str) -> Column:
     return _at_least(most, least / (1 + least), total)
 
 
-def _bit(word: int) -> Column:
-    """The token's bit if it falls into this word of the bitmap."""
-    return F.expr(f"IF(pmod(token >> 6, {BITMAP_WORDS}) = {word}, 1L << (token & 63), 0L)")
+def _bit(word: int) -> str:
+    """SQL for the token's bit if it falls into this word of the bitmap."""
+    return f"IF(pmod(token >> 6, {BITMAP_WORDS}) = {word}, 1L << (token & 63), 0L)"
+
+
+def _with_token_values(postings: DataFrame, values: DataFrame) -> DataFrame:
+    """Left-join a table of some tokens. While those are few, the postings stay where they are."""
+    if values.count() <= BROADCAST_KEYS:
+        return postings.join(F.broadcast(values), "token", "left")
+    return spread_join(postings, values, ["token"], "left", by="id")
 
 
-def _grouped(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add each posting's known ``group``. A token's crowd are the postings in its pivot's group."""
-    marked = (
-        postings.join(groups.toDF("id", "group"), "id", "left")
-        .join(groups.toDF("pivot", "pivot_group"), "pivot", "left")
-        .withColumn("group", F.coalesce("group", "id"))
-        .withColumn("in_crowd", F.col("group") == F.coalesce("pivot_group", "pivot"))
+def _divided(postings: DataFrame) -> DataFrame:
+    """Give each token its ``crowd``, the largest ``group`` if that is large, and its ``n_blocks``.
+
+    A token's postings are repeated for each block. Blocks therefore follow its share of all
+    comparisons, which does not grow with the data as its number of entries does.
+    """
+    n_postings, n_indexed = F.col("n_postings").cast("double"), F.col("n_indexed")
+    is_crowd = F.isnotnull("group") & (n_indexed > CROWD_SIZE)
+    crowd = F.max(F.when(is_crowd, record(spared=n_postings * n_indexed, group="group")))
+    work = F.sum(n_postings) * F.sum(n_indexed) - F.zeroifnull(crowd["spared"])
+    common, measured = materialize_and_measure(
+        postings.groupBy("token", "group")
+        .agg(F.count("*").alias("n_postings"), F.count_if("indexed").alias("n_indexed"))
+        .groupBy("token")
+        .agg(F.sum(n_indexed).alias("n_indexed"), crowd["group"].alias("crowd"), work.alias("work"))
+        .filter(n_indexed > CROWD_SIZE),
+        work=F.sum("work"),
     )
-    n_crowd = F.count_if(F.col("indexed") & F.col("in_crowd"))
-    return materialize(with_group_values(marked, ["token"], by="id", n_crowd=n_crowd))
+    n_tasks = F.col("work") / (measured["work"] or 1) * task_count(postings)
+    n_blocks = F.floor(F.least(n_tasks, n_indexed / BLOCK_SIZE)) + 1
+    unusual = common.select("token", "crowd", n_blocks.alias("n_blocks"))
+    unusual = unusual.filter("crowd IS NOT NULL OR n_blocks > 1")
+    return _with_token_values(postings.drop("crowd", "n_blocks"), unusual).fillna(1, "n_blocks")
 
 
 def _ungrouped(postings: DataFrame) -> DataFrame:
-    alone = {"group": F.col("id"), "in_crowd": F.lit(False), "n_crowd": F.lit(0)}
-    return postings.withColumns(alone)
+    nobody = F.lit(None).cast(postings.schema["id"].dataType)
+    return postings.withColumns({"group": nobody, "crowd": nobody, "n_blocks": F.lit(1)})
 
 
 def _candidates(postings: DataFrame, least: Fraction) -> DataFrame:
@@ -187,20 +264,18 @@ def _candidates(postings: DataFrame, least: Fraction) -> DataFrame:
 
     A token's crowd is indexed in negative blocks, which only postings outside the crowd visit.
     """
-    in_crowd, n_crowd, lot = F.col("in_crowd"), F.col("n_crowd"), F.xxhash64("id")
-    crowd_blocks = F.ceil(n_crowd / BLOCK_SIZE)
-    other_blocks = F.floor((F.col("n_indexed") - n_crowd) / BLOCK_SIZE) + 1
-    crowd_block = -1 - F.pmod(lot, F.greatest(crowd_blocks, F.lit(1)))
-    home = F.when(in_crowd, crowd_block).otherwise(F.pmod(lot, other_blocks))
-    visited = F.sequence(F.when(in_crowd, 0).otherwise(-crowd_blocks), other_blocks - 1)
+    in_crowd, n_blocks = F.col("group") == F.col("crowd"), F.col("n_blocks")
+    lot = F.pmod(F.xxhash64("id"), n_blocks)
+    home = F.when(in_crowd, -1 - lot).otherwise(lot)
+    visited = F.sequence(F.when(in_crowd | F.isnull("crowd"), 0).otherwise(-n_blocks), n_blocks - 1)
     small = postings.filter("indexed").withColumn("block", home).alias("small")
     large = postings.withColumn("block", F.explode(visited)).alias("large")
 
     ordered = F.expr("small.size < large.size OR (small.size = large.size AND small.id < large.id)")
     return (
-        small.join(large, ["token", "block"])
+        small.join(large.hint("merge"), ["token", "block"])
         .filter(_may_overlap(least, "small.remaining", "large.remaining") & ordered)
-        .filter(F.col("small.group") != F.col("large.group"))
+        .filter("(small.group = large.group) IS NOT TRUE")
         .select("small.id", "large.id")
     )
 

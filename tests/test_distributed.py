@@ -12,7 +12,7 @@ from sqlinlay.distributed import graphs, similarity, skew, timeline
 from sqlinlay.functions.times import moment
 from sqlinlay.operators.revisions import revision_origins
 from tests.brute_force.results import components
-from tests.support import assert_rows, final_plan, plan_of, settings, written_plans
+from tests.support import assert_rows, final_plan, plan_of, settings, shuffled_rows, written_plans
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -241,3 +241,39 @@ def test_a_crowd_of_near_copies_is_grouped_without_its_pairs(spark, monkeypatch)
     groups = similarity.similar_groups(spark.range(n).withColumn("tokens", tokens), 0.8)
     assert_rows(groups, [(node, 0) for node in range(1, n)])
     assert sum(compared) < 10 * n
+
+
+def unlike_sets(spark, n, n_tokens):
+    """Sets from a vocabulary so small that even their rarest tokens are common."""
+    rng = random.Random(10)
+    vocabulary = [rng.getrandbits(64) - 2**63 for _ in range(4 * n_tokens)]
+    rows = [(place, rng.sample(vocabulary, n_tokens)) for place in range(n)]
+    return spark.createDataFrame(rows, "id int, tokens array<long>")
+
+
+def test_sets_that_only_share_common_tokens_are_not_moved_to_be_compared(spark, monkeypatch):
+    n, compared, verify = 2000, [], similarity._verified
+
+    def counting(candidates, *rest):
+        compared.append(candidates.count())
+        return verify(candidates, *rest)
+
+    monkeypatch.setattr(similarity, "_verified", counting)
+    assert similarity.similar_groups(unlike_sets(spark, n, 40), 0.8).isEmpty()
+    assert sum(compared) < n / 10
+
+
+def test_grouping_shuffles_only_leading_tokens_and_seldom_repeats_them(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_SIZE", 10)
+    n, n_tokens = 2000, 40
+    with settings(spark, NO_BROADCAST), shuffled_rows(spark) as counts:
+        assert similarity.similar_groups(unlike_sets(spark, n, n_tokens), 0.8).isEmpty()
+    assert 0 < max(counts) < n * n_tokens / 2
+
+
+def test_tokens_that_share_a_counter_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "COUNTERS", 4)
+    originals = unlike_sets(spark, 100, 40)
+    copies = originals.selectExpr("id + 100", "reverse(slice(tokens, 1, 32))")
+    pairs = similarity.similar_pairs(originals.union(copies), 0.8)
+    assert_rows(pairs, [(n, n + 100, 0.8) for n in range(100)])
