@@ -2,7 +2,8 @@
 
 Queries become a table of tokens. Windows over each query's own tokens find its blocks (the query,
 its subqueries and its common table expressions), their select items and the relations they read.
-Joins then follow every output column down through the blocks until it reaches a table.
+Joins then follow every output column down through the blocks until it reaches a table. The
+large ones are keyed by the query alone, so that its rows stay together from one step to the next.
 
 No schemas are known. A ``*`` over a table therefore stays ``*``, and a column that could come from
 several relations is listed under each of them with ``certain`` false. Nor is anything certain in a
@@ -14,10 +15,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sqlinlay.distributed.evaluation import task_count
+from sqlinlay.distributed.evaluation import full_tasks, input_bytes, task_count
 from sqlinlay.functions import sql_text
 from sqlinlay.functions.sql_text import COMMENT, DOTTED_NAME, NAME_PART, SINGLE_QUOTED
-from sqlinlay.functions.text import NON_SPACE, WORD_CHARS, find_all, substitute
+from sqlinlay.functions.text import NON_SPACE, WORD_CHARS, find_all, record, substitute
 from sqlinlay.sources.scratch import materialize, materialize_and_measure
 
 # SQL's own words: those that start a clause, those that are or end a value, those that connect
@@ -46,6 +47,9 @@ _COMBINED_ESCAPES = {"#(cr,lf)": "\r\n"}
 
 _OUTER_BLOCK = -1
 
+# About what a byte of compressed SQL takes up while its tokens are sorted.
+_SORTED_BYTES = 200
+
 _END = f"(?![{WORD_CHARS}])"
 _SIZE = r"(?:\([\d,]++\))?"
 _LONG_TYPE = (
@@ -99,13 +103,14 @@ def column_references(texts: DataFrame) -> DataFrame:
     items = materialize(_items(_placed(_tokens(texts, with_distinct_keys=True))))
     uses = materialize(_uses(items))
     in_first_branch = F.col("branch") == F.min("branch").over(Window.partitionBy("query", "block"))
-    outputs = items.filter(F.col("clause") == "select").withColumn("is_naming", in_first_branch)
-    outputs = outputs.filter("is_naming")
+    outputs = items.filter((F.col("clause") == "select") & (F.col("block") != _OUTER_BLOCK))
+    outputs = outputs.withColumn("is_naming", in_first_branch).filter("is_naming")
     names = outputs.select("query", "block", _own_name().alias("column")).union(
         items.select("query", F.array_min("inners"), F.explode("column_list"))
     )
     stars = outputs.filter(_own_name() == "*").select("query", "item", "block")
-    stars = stars.join(uses, ["query", "item"]).select("query", "block", "source", "inner")
+    stars = stars.join(uses.filter(F.col("column") == "*"), ["query", "item"])
+    stars = stars.select("query", "block", "source", "inner")
 
     # A block's named outputs are references themselves. Any other name goes on through its stars.
     reached = uses.filter(~F.col("column").eqNullSafe("*") | F.col("is_lost"))
@@ -155,10 +160,11 @@ def _tokens(catalog: DataFrame, *, with_distinct_keys: bool = False) -> DataFram
         .when(operator.isin(")", *SET_WORDS), "branch")
         .otherwise("block")
     )
+    n_tasks = max(task_count(catalog), full_tasks(_SORTED_BYTES * input_bytes(catalog)))
     return (
         catalog.select(F.col("fingerprint").alias("query"), "sql_text")
         .distinct()
-        .repartition(task_count(catalog), "query")
+        .repartition(n_tasks, "query")
         .select("query", F.posexplode(words).alias("at", "token"))
         .withColumns(
             {
@@ -346,14 +352,17 @@ def _uses(items: DataFrame) -> DataFrame:
     first_branch, last_branch = F.min(selects).over(per_block), F.max(selects).over(per_block)
     # The ORDER BY of a set operation goes by the names of its first branch.
     sorts_all = (clause == "order") & (F.col("branch") == last_branch)
-    values = items.withColumn("naming", F.when(sorts_all, first_branch).otherwise(F.col("branch")))
-    values = values.filter(~F.col("is_relation")).withColumn("use", F.explode("references"))
-    outputs = (
-        items.filter(clause == "select")
-        .groupBy("query", F.col("branch").alias("naming"), _own_name().alias("use"))
-        .agg(F.min(F.when(F.isnotnull("last_alias"), item)).alias("alias_at"))
-        .withColumn("is_output", F.lit(True))
-    )
+    naming = F.when(sorts_all, first_branch).otherwise(F.col("branch"))
+    values = items.repartition("query").withColumn("naming", naming)
+    # An output's name is listed among the references, where those that spell it will meet it.
+    read = F.transform("references", lambda name: record(use=name, is_read=F.lit(True)))
+    own = F.when(clause == "select", record(use=_own_name(), is_read=F.lit(False)))
+    mentions = values.filter(~F.col("is_relation")).select("*", F.inline(F.array_append(read, own)))
+    is_own, per_name = ~F.col("is_read"), Window.partitionBy("query", "naming", "use")
+    outputs = {
+        "alias_at": F.min(F.when(is_own & F.isnotnull("last_alias"), item)).over(per_name),
+        "is_output": F.bool_or(is_own).over(per_name),
+    }
     is_key = clause.isin("group", "order") & ~F.col("has_list") & (F.size("references") == 1)
     is_bare, is_understood = F.col("qualifier").isNull(), F.col("is_understood")
     may_be_other = (
@@ -363,8 +372,9 @@ def _uses(items: DataFrame) -> DataFrame:
         | use.isin(DIALECT_WORDS)
     )
     uses = (
-        values.join(outputs, ["query", "naming", "use"], "left")
-        .filter(~(is_key & F.isnotnull("is_output")))
+        mentions.dropna(subset="use")
+        .withColumns(outputs)
+        .filter(F.col("is_read") & ~(is_key & F.col("is_output")))
         .withColumns({"qualifier": _part("use", -2), "column": _part("use", -1)})
         .select(
             *("query", "branch", "item", "clause", "use", "qualifier", "column"),
@@ -376,13 +386,16 @@ def _uses(items: DataFrame) -> DataFrame:
     # A subquery sees the relations of the SELECT around it, unless it is one of them.
     shows_relations = (clause != "with") & (~F.col("is_relation") | F.col("is_lateral"))
     hosts = items.filter((F.size("inners") > 0) & shows_relations)
-    hosts = hosts.select("query", F.col("branch").alias("scope"), item.alias("start"), "end")
-    enclosed = uses.join(hosts, "query").filter((item > F.col("start")) & (item < F.col("end")))
-    scoped = uses.withColumn("scope", F.col("branch")).unionByName(enclosed.drop("start", "end"))
+    hosts = hosts.groupBy("query").agg(
+        F.collect_list(record(scope="branch", start=item, end="end")).alias("hosts")
+    )
+    around = F.filter("hosts", lambda host: (item > host["start"]) & (item < host["end"]))
+    scopes = F.array_append(F.coalesce(around["scope"], F.array()), F.col("branch"))
+    scoped = uses.join(hosts, "query", "left").withColumn("scope", F.explode(scopes))
     relation, scope, is_shared = F.col("relation"), F.col("scope"), clause == "using"
     fits = [
         F.col("query") == F.col("from_query"),
-        scope == F.col("from_branch"),
+        _agrees("scope", "from_branch"),
         is_bare | (F.col("qualifier") == F.col("alias")),
         ~is_shared | (relation < item),
     ]
@@ -581,6 +594,11 @@ def _traced(feeds: DataFrame) -> DataFrame:
         reached = followed(matches).subtract(seen.dropna(subset="inner"))
 
 
+def _agrees(left: str, right: str) -> Column:
+    """Equality within one query. Unlike ``==`` in a join, it does not scatter the query's rows."""
+    return F.col(left).between(F.col(right), F.col(right))
+
+
 def _nesting(counted: Column) -> Column:
     """How many of the counted parentheses enclose a token; a pair does not enclose itself."""
     opens, closes = (counted & (F.col("token") == mark) for mark in "()")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlinlay.distributed.evaluation import with_fields
-from sqlinlay.distributed.skew import rows_in_groups, spread_join
+from sqlinlay.distributed.skew import join_groups, rows_in_groups, salted_groups, spread_join
 from sqlinlay.functions import sql_text
 from sqlinlay.functions.text import find_all, record
 from sqlinlay.operators.columns import column_references
@@ -34,9 +34,9 @@ def check_tenant_schemas(
     located = materialize(_located(requests, listings))
     needs = _needs(catalog, files, located.filter("has_database").select("report").distinct())
     tables = F.inline_outer(F.when(F.col("has_database"), F.col("tables")))
-    probes = with_requests(needs, located).select("*", tables).drop("tables")
+    probes = with_requests(materialize(needs), located).select("*", tables).drop("tables")
     found = spread_join(probes, _listed_tables(listings), _TABLE, "left", by="path", ways=2)
-    absent = F.filter("needs", lambda each: ~_is_listed(each))
+    absent = F.transform(F.filter("needs", lambda each: ~_is_listed(each)), _with_table_names)
     met = F.array_remove(F.filter("needs", _is_listed)["choice"], "")
     keys = "target_id", "root", "fingerprint", "query_file", *_DATABASE
     unmet = F.filter("absent", lambda each: ~F.array_contains("met", each["choice"]))
@@ -65,7 +65,7 @@ def check_tenant_schemas(
 
 
 def _needs(catalog: DataFrame, files: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each query's ``tables``, with their ``needs``: two names for the table, three per column.
+    """Each query's ``tables``, with their ``needs``: of ``depth`` 2 for the table, 3 per column.
 
     Of the needs that share a ``choice``, one is enough. One that is not ``is_sure`` proves nothing
     by its absence. Only the queries of ``reports`` are searched for columns.
@@ -79,8 +79,10 @@ def _needs(catalog: DataFrame, files: DataFrame, reports: DataFrame) -> DataFram
     options = F.transform("options", lambda names: _need(names, choice, F.col("is_sure")))
     columns = (
         column_references(texts)
+        .withColumnRenamed("fingerprint", "bound_md5")
+        .repartition("bound_md5")
         .withColumn("column", column)
-        .groupBy(F.col("fingerprint").alias("bound_md5"), "reference")
+        .groupBy("bound_md5", "reference")
         .agg(
             F.sort_array(F.collect_set("column")).alias("options"),
             F.bool_and(F.isnotnull("column")).alias("is_sure"),
@@ -99,7 +101,8 @@ def _needs(catalog: DataFrame, files: DataFrame, reports: DataFrame) -> DataFram
     )
     needs = F.array_distinct(F.concat(places, F.coalesce("columns", F.array())))
     is_complete = F.forall("tables", F.isnotnull) & F.coalesce("is_traced", F.lit(True))
-    traced = spread_join(named, columns, ["bound_md5"], "left", by="path")
+    wanted = salted_groups(bound, ["bound_md5"], by="path").join(columns.hint("merge"), "bound_md5")
+    traced = join_groups(named, wanted.hint("merge"), ["bound_md5"], by="path")
     return with_fields(traced, record(needs=needs, is_complete=is_complete)).select(
         *("report", "root", "fingerprint", "path", "query_file", "is_complete"),
         _by_table(F.col("needs")).alias("tables"),
@@ -111,16 +114,26 @@ def _need(names: Column, choice: Column, is_sure: Column) -> Column:
 
 
 def _by_table(needs: Column) -> Column:
+    """The needs under their tables. They go to every request, so none repeats its table's names."""
+
+    def bare(each: Column) -> Column:
+        return each.withField("column", F.get(each["need"], 2)).dropFields("need")
+
     def table_of(each: Column) -> Column:
         return F.slice(each["need"], 1, 2)
 
     def with_needs(table: Column) -> Column:
         own = F.filter(needs, lambda each: table_of(each) == table)
-        return record(schema_name=table[0], table_name=table[1], needs=own)
+        return record(schema_name=table[0], table_name=table[1], needs=F.transform(own, bare))
 
     return F.transform(F.array_distinct(F.transform(needs, table_of)), with_needs)
 
 
+def _with_table_names(each: Column) -> Column:
+    names = F.slice(F.array("schema_name", "table_name", each["column"]), 1, each["depth"])
+    return _need(names, each["choice"], each["is_sure"])
+
+
 def _located(requests: DataFrame, listings: DataFrame) -> DataFrame:
     """The requests, and whether each one ``has_database``."""
     databases = listings.select(*_DATABASE).distinct().withColumn("has_database", F.lit(True))
@@ -130,13 +143,13 @@ def _located(requests: DataFrame, listings: DataFrame) -> DataFrame:
 
 def _listed_tables(listings: DataFrame) -> DataFrame:
     """A row per table, with the ``column_names`` of all of its listings."""
-    columns = listings.select(*_TABLE, F.explode_outer("column_names").alias("name"))
-    return columns.groupBy(*_TABLE).agg(F.collect_set("name").alias("column_names"))
+    names = F.array_distinct(F.flatten(F.collect_set("column_names")))
+    return listings.groupBy(*_TABLE).agg(names.alias("column_names"))
 
 
 def _is_listed(each: Column) -> Column:
     """Whether a need is met by its table's ``column_names``, which a missing table has none of."""
-    has_column = F.array_contains("column_names", F.get(each["need"], 2)).eqNullSafe(True)
+    has_column = F.array_contains("column_names", each["column"]).eqNullSafe(True)
     return F.when(each["depth"] == 2, F.isnotnull("column_names")).otherwise(has_column)
 
 

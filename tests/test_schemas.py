@@ -81,6 +81,22 @@ def test_many_requests_for_a_wide_table_shuffle_no_row_per_column(spark):
     assert 0 < max(counts) <= 2 * n_requests
 
 
+def test_the_columns_of_many_queries_are_not_shuffled_at_every_step(spark):
+    n_queries, names = 40, [f"c{n}" for n in range(100)]
+    texts = (f"SELECT {', '.join(names)} FROM s.t LIMIT {n}" for n in range(n_queries))
+    files = files_frame(spark, {f"{MODEL}/q{n}.tmdl": model_text(x) for n, x in enumerate(texts)})
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcast), shuffled_rows(spark) as counts:
+        checked = check_tenant_schemas(
+            spark.createDataFrame([(1, "R", "DEV", "url", "one", None)], SCHEMAS["deploy_targets"]),
+            extract_catalog(files),
+            files,
+            spark.createDataFrame([(1, "DEV", "one", "s", "t", names)], SCHEMAS["tenant_tables"]),
+        )
+        assert_rows(checked.select("status", "missing"), [("present", "")] * n_queries)
+    assert 0 < sum(counts) < 4 * n_queries * len(names)
+
+
 # Against the tables s.t (k, a) and s.u (k, b): what is missing, or else the status.
 CLAUSES = {
     "SELECT a FROM s.t WHERE t.x = 'y' AND k > 1": "s.t.x",
