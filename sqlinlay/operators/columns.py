@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sqlinlay.distributed.evaluation import full_tasks, input_bytes, task_count
+from sqlinlay.distributed.evaluation import full_tasks, input_bytes, task_count, with_fields
 from sqlinlay.functions import sql_text
 from sqlinlay.functions.sql_text import COMMENT, DOTTED_NAME, NAME_PART, SINGLE_QUOTED
 from sqlinlay.functions.text import NON_SPACE, WORD_CHARS, find_all, record, substitute
@@ -76,13 +76,15 @@ def column_lineage(catalog: DataFrame) -> DataFrame:
     ``source``.
     """
     catalog = materialize(catalog.select("root", "fingerprint", "sql_text"))
-    items = _items(_placed(_tokens(catalog)))
+    items = _items(_placed(catalog))
     items = items.filter(F.col("is_relation") | F.col("clause").isin("with", "select"))
+    items = items.drop("references", "is_doubtful", "is_lateral")
     feeds = _with_stars_expanded(_feeds(materialize(items)))
     output = ["query", "position", "output_column"]
     has_source = F.col("source").isNotNull()
     per_text = (
         _traced(feeds)
+        .repartition("query")
         .groupBy(*output, "source", F.when(has_source, F.col("column")).alias("source_column"))
         .agg(F.bool_or("certain").alias("certain"))
         .withColumn("is_fed", F.bool_or(has_source).over(Window.partitionBy(*output)))
@@ -90,7 +92,7 @@ def column_lineage(catalog: DataFrame) -> DataFrame:
         .drop("is_fed")
         .withColumnRenamed("query", "fingerprint")
     )
-    return catalog.join(per_text, "fingerprint").select("root", *per_text.columns)
+    return catalog.join(per_text.hint("merge"), "fingerprint").select("root", *per_text.columns)
 
 
 def column_references(texts: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def column_references(texts: DataFrame) -> DataFrame:
     have the ``source_column``. A null ``source`` is an alternative that cannot be followed to a
     table, as with an unknown qualifier, a placeholder or syntax that is not known here.
     """
-    items = materialize(_items(_placed(_tokens(texts, with_distinct_keys=True))))
+    items = materialize(_items(_placed(texts, with_distinct_keys=True)))
     uses = materialize(_uses(items))
     in_first_branch = F.col("branch") == F.min("branch").over(Window.partitionBy("query", "block"))
     outputs = items.filter((F.col("clause") == "select") & (F.col("block") != _OUTER_BLOCK))
@@ -134,7 +136,7 @@ def outermost_tokens(texts: DataFrame) -> DataFrame:
     Each has its text as ``query``, its position ``at``, its neighbours, and the flags ``is_name``,
     ``follows_value`` and ``is_alias``. A parenthesis that closes nothing is passed over.
     """
-    ground = F.least(F.min("depth").over(_in_order()), F.lit(0))
+    ground = F.least(F.min("depth").over(_so_far()), F.lit(0))
     return _with_roles(_tokens(texts).withColumn("ground", ground).filter("depth = ground"))
 
 
@@ -155,43 +157,63 @@ def _tokens(catalog: DataFrame, *, with_distinct_keys: bool = False) -> DataFram
     starts_relation = F.col("token").isin("from", "join") & (F.col("previous") != "distinct")
     groups_joins = _latest(F.when(F.col("token") != "(", starts_relation))
     holds = (
-        F.when(groups_joins & ~F.col("next").isin("select", "with", "values"), "branch")
+        F.when(F.col("groups_joins") & ~F.col("next").isin("select", "with", "values"), "branch")
         .when(~F.col("next").isin("select", "with"), "value")
         .when(operator.isin(")", *SET_WORDS), "branch")
         .otherwise("block")
     )
     n_tasks = max(task_count(catalog), full_tasks(_SORTED_BYTES * input_bytes(catalog)))
+    brackets = (F.col("token") == "[").cast("int") - (F.col("token") == "]").cast("int")
+    running = {
+        "depth": _nesting(F.lit(True)),
+        "is_unbracketed": F.sum(brackets).over(_so_far()) == 0,
+        "groups_joins": groups_joins,
+    }
+    texts = catalog.select(F.col("fingerprint").alias("query"), "sql_text").distinct()
+    neighbours = (
+        F.coalesce(F.get("words", F.col("at") + offset), F.lit("")).alias(name)
+        for name, offset in {"earlier": -2, "previous": -1, "next": 1}.items()
+    )
     return (
-        catalog.select(F.col("fingerprint").alias("query"), "sql_text")
-        .distinct()
-        .repartition(n_tasks, "query")
-        .select("query", F.posexplode(words).alias("at", "token"))
-        .withColumns(
-            {
-                "earlier": F.lag("token", 2, "").over(_in_order()),
-                "previous": F.lag("token", 1, "").over(_in_order()),
-                "next": F.lead("token", 1, "").over(_in_order()),
-                "depth": _nesting(F.lit(True)),
-            }
-        )
+        with_fields(texts.repartition(n_tasks, "query"), record(words=words))
+        .select("query", "words", F.posexplode("words").alias("at", "token"))
+        .select("query", "at", "token", *neighbours)
+        .withColumns(running)
         .withColumn("holds", _latest(F.when(F.col("token") == "(", holds), "depth"))
+        .drop("groups_joins")
     )
 
 
-def _placed(tokens: DataFrame) -> DataFrame:
+def _placed(texts: DataFrame, *, with_distinct_keys: bool = False) -> DataFrame:
     """Tokens with their ``block``, ``clause``, ``branch`` (its SELECT) and ``item`` (of a list).
 
     Blocks, branches and items are named by the position where they start. The parentheses around
     a block are tokens of the enclosing one, and the opening one names it in ``inner``. ``top``
     marks the tokens outside any further parentheses of their block.
+
+    Finding blocks takes three more sorts of the tokens, which a text that has only one is spared.
     """
-    token, at, top = F.col("token"), F.col("at"), F.col("top")
-    of_block = F.col("holds").eqNullSafe("block")
-    inner = F.when(of_block & (token == "("), at)
+    may_nest = _may_nest(F.lower("sql_text"))
+    flat, nested = (
+        _tokens(texts.filter(kind), with_distinct_keys=with_distinct_keys)
+        for kind in (~may_nest, may_nest)
+    )
+    flat = _in_clauses(flat.withColumns({"block": F.lit(_OUTER_BLOCK), "top": _is_top(F.lit(0))}))
+    return flat.unionByName(_in_clauses(_in_blocks(nested), "level"), allowMissingColumns=True)
+
+
+def _may_nest(text: Column) -> Column:
+    """True for every text in which parentheses hold a block or a branch, and for some others."""
+    enclosed = F.substr(text, F.instr(F.concat(text, F.lit("(")), "("))
+    no_name = r'(?!\s*+(?!distinct|nulls)[\w"{])'
+    may_group_joins = text.rlike(f"from{no_name}") | text.rlike(f"join{no_name}")
+    return enclosed.contains("select") | enclosed.contains("with") | may_group_joins
+
+
+def _in_blocks(tokens: DataFrame) -> DataFrame:
+    token, of_block = F.col("token"), F.col("holds").eqNullSafe("block")
+    inner = F.when(of_block & (token == "("), F.col("at"))
     start = F.when(F.col("opened").isNotNull(), F.struct("opened", "depth"))
-    in_phrase = F.concat_ws(" ", "previous", token).isin("distinct from", "within group")
-    brackets = F.sum((token == "[").cast("int") - (token == "]").cast("int")).over(_in_order())
-    starts_clause = top & token.isin(CLAUSE_WORDS) & ~in_phrase
     return (
         tokens.filter(~(token.isin("(", ")") & F.col("holds").eqNullSafe("branch")))
         .withColumns(
@@ -206,19 +228,29 @@ def _placed(tokens: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "block": F.coalesce("start.opened", F.lit(_OUTER_BLOCK)),
-                "top": (F.col("depth") == F.zeroifnull("start.depth")) & (brackets == 0),
-            }
-        )
-        .withColumns(
-            {
-                "clause": _latest(F.when(starts_clause, token), "level"),
-                "branch": _latest(F.when(top & (token == "select"), at), "level"),
-                "item": _latest(F.when(starts_clause | (top & (token == ",")), at), "level"),
+                "top": _is_top(F.zeroifnull("start.depth")),
             }
         )
     )
 
 
+def _is_top(ground: Column) -> Column:
+    return (F.col("depth") == ground) & F.col("is_unbracketed")
+
+
+def _in_clauses(tokens: DataFrame, *keys: str) -> DataFrame:
+    token, at, top = F.col("token"), F.col("at"), F.col("top")
+    in_phrase = F.concat_ws(" ", "previous", token).isin("distinct from", "within group")
+    starts_clause = top & token.isin(CLAUSE_WORDS) & ~in_phrase
+    return tokens.withColumns(
+        {
+            "clause": _latest(F.when(starts_clause, token), *keys),
+            "branch": _latest(F.when(top & (token == "select"), at), *keys),
+            "item": _latest(F.when(starts_clause | (top & (token == ",")), at), *keys),
+        }
+    )
+
+
 def _items(tokens: DataFrame) -> DataFrame:
     """One row per select item, relation, common table expression, condition or key.
 
@@ -281,8 +313,16 @@ def _items(tokens: DataFrame) -> DataFrame:
         | ((clause == "select") & (F.col("n_aliases") > F.nvl2("last_alias", F.lit(1), F.lit(0))))
         | ((clause == "with") & reads_no_block)
     )
+    # Inside an aggregate that collects values, these would be interpreted instead of compiled.
+    parts = {
+        "column": F.when((clause == "select") & is_column, token),
+        "reference": F.when(is_reference, token),
+        "listed": listed,
+        "is_strange": is_strange,
+    }
     return (
         _with_roles(tokens.filter((token != ";") | (following != "")))
+        .withColumns(parts)
         .groupBy("query", "block", "branch", "item", "clause")
         .agg(
             (clause.isin("from", "join") | resumes_from).alias("is_relation"),
@@ -291,16 +331,16 @@ def _items(tokens: DataFrame) -> DataFrame:
             F.max_by(F.when(is_alias, token), at).alias("last_alias"),
             F.count_if(top & is_alias).alias("n_aliases"),
             F.count_if(is_content).alias("n_tokens"),
-            F.collect_set(F.when((clause == "select") & is_column, token)).alias("columns"),
-            F.collect_set(F.when(is_reference, token)).alias("references"),
+            F.collect_set("column").alias("columns"),
+            F.collect_set("reference").alias("references"),
             F.bool_or(is_doubtful & holds_values).alias("is_doubtful"),
             F.bool_or(token == "lateral").alias("is_lateral"),
-            F.sort_array(F.collect_list(listed)).token.alias("column_list"),
+            F.sort_array(F.collect_list("listed")).token.alias("column_list"),
             F.collect_set("inner").alias("inners"),
             F.bool_or(token == "recursive").alias("recursive"),
             F.bool_or(token.isin("using", "natural")).alias("merges_columns"),
             F.bool_or(token == "(").alias("has_list"),
-            F.bool_or(is_strange).alias("is_strange"),
+            F.bool_or("is_strange").alias("is_strange"),
             F.max(at).alias("end"),
         )
         .withColumns(
@@ -444,13 +484,14 @@ def _feeds(items: DataFrame) -> DataFrame:
     ``order`` sorts a branch's outputs, and ``is_open`` marks a ``*`` over a block.
     """
     column_lists = items.filter(F.size("column_list") > 0).select(
-        "query", F.array_min("inners").alias("block"), "column_list"
+        F.col("query").alias("of_query"), F.array_min("inners").alias("of_block"), "column_list"
     )
+    is_own_list = (F.col("query") == F.col("of_query")) & _agrees("block", "of_block")
     outputs = (
         items.filter(F.col("clause") == "select")
         .drop("column_list")
         .repartition("query")
-        .join(column_lists, ["query", "block"], "left")
+        .join(column_lists, is_own_list, "left")
         .withColumn("own_name", _own_name())
     )
     identity = ["query", "block", "branch", "own_name", "column_list"]
@@ -495,13 +536,18 @@ def _feeds(items: DataFrame) -> DataFrame:
 
 
 def _with_stars_expanded(feeds: DataFrame) -> DataFrame:
-    """Put a block's outputs in place of each ``*`` over it, innermost first, and number them."""
-    n_waiting = None
+    """Put a block's outputs in place of each ``*`` over it, innermost first, and number them.
+
+    Only the queries that still have such a ``*`` go on to the next pass.
+    """
+    n_waiting, finished = None, []
     while True:
         numbered, measured = materialize_and_measure(_numbered(feeds), n=F.count_if("is_open"))
         if measured["n"] in (0, n_waiting):
-            return numbered
+            return reduce(DataFrame.union, finished, numbered)
         n_waiting = measured["n"]
+        finished.append(numbered.filter(~F.col("is_waiting")))
+        numbered = numbered.filter("is_waiting")
         outputs = F.struct("position", "name").alias("output")
         settled = numbered.filter("is_settled").select("query", "block", F.lit(True), outputs)
         settled = settled.toDF("query", "inner", "is_open", "output").distinct()
@@ -534,6 +580,7 @@ def _numbered(feeds: DataFrame) -> DataFrame:
     return (
         feeds.repartition("query")
         .withColumn("position", F.dense_rank().over(per_branch.orderBy("order")))
+        .withColumn("is_waiting", F.bool_or("is_open").over(Window.partitionBy("query")))
         .withColumn("name", F.first(F.coalesce(listed_name, "own_name")).over(per_position))
         .withColumns(
             {
@@ -570,11 +617,11 @@ def _traced(feeds: DataFrame) -> DataFrame:
             F.coalesce(F.col("certain") & ~in_doubt, F.lit(False)).alias("certain"),
         )
 
-    feeds = feeds.withColumn("n_stars", n_stars)
-    everything = {"output_position": F.col("position"), "output_column": name}
+    everything = {"output_position": F.col("position"), "output_column": name, "n_stars": F.lit(0)}
     everything |= {"wanted": F.lit("*"), "certain": ~F.col("is_open")}
     reached = followed(feeds.filter(F.col("block") == _OUTER_BLOCK).withColumns(everything))
-    below, passes = feeds.withColumnRenamed("query", "in_query"), []
+    nested = feeds.filter(F.col("block") != _OUTER_BLOCK).withColumn("n_stars", n_stars)
+    below, passes = nested.withColumnRenamed("query", "in_query"), []
     while True:
         reached, measured = materialize_and_measure(reached, n_open=F.count("inner"))
         passes.append(reached)
@@ -602,15 +649,19 @@ def _agrees(left: str, right: str) -> Column:
 def _nesting(counted: Column) -> Column:
     """How many of the counted parentheses enclose a token; a pair does not enclose itself."""
     opens, closes = (counted & (F.col("token") == mark) for mark in "()")
-    return F.sum(opens.cast("int") - closes.cast("int")).over(_in_order()) - opens.cast("int")
+    return F.sum(opens.cast("int") - closes.cast("int")).over(_so_far()) - opens.cast("int")
 
 
 def _in_order(*keys: str) -> WindowSpec:
     return Window.partitionBy("query", *keys).orderBy("at")
 
 
+def _so_far(*keys: str) -> WindowSpec:
+    return _in_order(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _latest(value: Column, *keys: str) -> Column:
-    return F.last(value, ignorenulls=True).over(_in_order(*keys))
+    return F.last(value, ignorenulls=True).over(_so_far(*keys))
 
 
 def _part(name: Column | str, index: int) -> Column:

@@ -6,6 +6,7 @@ from sqlinlay.operators.columns import column_lineage
 from sqlinlay.queries import insight
 from tests.brute_force.corpus import grouped
 from tests.brute_force.text import source_spans
+from tests.support import assert_rows, settings, shuffled_rows
 
 # Each answer reads "position output < source.column", with "?" where the source is not certain.
 CASES = {
@@ -60,6 +61,10 @@ CASES = {
     "SELECT * FROM (SELECT a FROM x) i, y": "1 a < x.a; 2 * < y.*",
     "SELECT * FROM x UNION SELECT * FROM y": "1 * < x.*; 1 * < y.*",
     "SELECT a FROM (SELECT * FROM x, y) i": "1 a < x.a?; 1 a < y.a?",
+    "SELECT y.b FROM /* both */ (x JOIN y ON 1=1)": "1 b < y.b",
+    "SELECT z.c FROM x JOIN#(cr,lf)((y JOIN z ON 1=1)) ON 1=1": "1 c < z.c",
+    "SELECT ( -- inner\n SeLeCt max(b) FROM y) m FROM x": "1 m < y.b",
+    "SELECT max(valid_from) AS selected FROM x": "1 selected < x.valid_from",
 }
 
 NOT_UNDERSTOOD = [
@@ -102,6 +107,19 @@ def test_unknown_syntax_is_never_certain(traced, sql):
     assert traced[sql] and not any(row.certain for row in traced[sql])
 
 
+def test_one_nested_query_does_not_shuffle_the_columns_of_all_others_again(spark):
+    n_queries, names = 40, [f"c{n}" for n in range(100)]
+    texts = [f"SELECT {', '.join(names)} FROM x LIMIT {n}" for n in range(n_queries)]
+    texts += ["SELECT * FROM (SELECT * FROM (SELECT c0 FROM x) i) o"]
+    rows = [("root", str(n), sql) for n, sql in enumerate(texts)]
+    catalog = spark.createDataFrame(rows, "root string, fingerprint string, sql_text string")
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcast), shuffled_rows(spark) as counts:
+        found = column_lineage(catalog).select("position", "source_column").collect()
+    assert_rows(found, [*enumerate(names, 1)] * n_queries + [(1, "c0")])
+    assert 0 < sum(counts) < 4 * n_queries * len(names)
+
+
 def test_every_query_is_traced_and_only_to_tables_that_it_names(spark, data_dir, expected):
     rows = insight.column_lineage(spark, data_dir).collect()
     assert {row[:2] for row in rows} == {row[:2] for row in expected.extract_catalog()}
